@@ -1,18 +1,19 @@
 """Find the triangles of an undirected graph by intersecting degree-ordered neighbor lists.
 
 Vertices are ranked by degree, then id, and each edge is stored only at its lower-ranked end. A
-hub therefore keeps almost none of its edges, and with m edges no list is longer than sqrt(2m).
-A triangle is found exactly once, as a neighbor that its two lowest-ranked vertices both list.
+hub therefore keeps almost none of its edges, and from m rows no list grows beyond sqrt(2m). A
+triangle is found exactly once, as a neighbor that its two lowest-ranked vertices both list.
 See Suri and Vassilvitskii, "Counting triangles and the curse of the last reducer" (2011).
 
-``keys`` name non-null columns that split the edges into separate graphs, such as datasets or
-repetitions of an estimate. They join the vertex in every shuffle, so all graphs are processed
+``keys`` name short, non-null columns that split the rows into separate graphs, such as datasets or
+repetitions of an estimate. They go with the vertex into every shuffle, so all graphs are processed
 together and none has to fit in a task.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyspark.operators.skew import salted_join
@@ -22,113 +23,126 @@ from tallyspark.workspace import ensure_checkpoint_dir
 # most vertices out of the degree table.
 LOW_DEGREE = 32
 
+# Scanning a list up to this length is faster than building the hash set of array_intersect.
+SHORT_LIST = 100
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_ROW = 64
 BYTES_PER_VALUE = 8
 
 
-def forward_neighbors(
-    edges: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()
-) -> DataFrame:
-    """Return ``keys``, ``vertex``, ``n_rows`` and ``neighbors``, the higher ones in rank order.
+class Graph(NamedTuple):
+    """Every edge (u, v) and every triangle (u, v, w) once, with vertices in rank order."""
+
+    edges: DataFrame
+    triangles: DataFrame
+
 
-    ``edges`` has 64-bit ids ``u`` and ``v`` and is read twice. Null ends and self-loops are
-    dropped and repeated or reversed edges merge, so each edge is in exactly one list. ``n_rows``
-    is the degree used for ranking, repeats included, or 0 up to ``LOW_DEGREE``.
+def build_graph(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> Graph:
+    """Return the edges and triangles of ``rows``, with integer ends ``u`` and ``v``.
 
-    Each column in ``carry``, which must have one fixed-width value per edge, becomes an array
-    parallel to ``neighbors``. The result is checkpointed, since every use reads it several times.
+    ``rows`` is read twice. Null ends and self-loops are dropped, and repeated or reversed edges
+    count once. Each column in ``carry`` must have one fixed-width value per edge; a triangle gets
+    an array of its three.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    arrays = ("neighbors", *carry)
+    size = Observation()
+    row_bytes = F.size("neighbors") * (BYTES_PER_VALUE * len(arrays)) + BYTES_PER_ROW
+    lists = (
+        forward_neighbors(rows, keys, carry)
+        .observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
+        .checkpoint()
+    )
+
+    # A neighbor can only close triangles with those ranked after it, so it is sent just that
+    # part of the list, and the last neighbor is sent nothing.
+    position = F.col("position")
+    all_but_last = F.slice("neighbors", 1, F.size("neighbors") - 1)
+    at_u = lists.select("*", F.posexplode(all_but_last).alias("position", "v")).select(
+        *keys,
+        "u",
+        "v",
+        *[F.col(name)[position].alias(name) for name in carry],
+        *[F.slice(name, position + 2, F.size(name)).alias(f"u_{name}") for name in arrays],
+    )
+    at_v = lists.withColumnsRenamed({"u": "v", **{name: f"v_{name}" for name in arrays}})
+    if size.get["bytes"] <= MAX_BROADCAST_BYTES:
+        paired = at_u.join(F.broadcast(at_v), ["v", *keys])
+    else:
+        paired = salted_join(at_u, at_v, ["v", *keys], at_v, "inner")
+
+    w, is_long = F.col("w"), F.size("v_neighbors") > SHORT_LIST
+    common = F.array_intersect("v_neighbors", "u_neighbors")
+    triangles = paired.withColumn(
+        "w", F.explode(F.when(is_long, common).otherwise(F.col("u_neighbors")))
+    ).where(is_long | F.array_contains("v_neighbors", w))
+    for name in carry:
+        on_edges_to_w = [
+            F.element_at(f"{end}_{name}", F.array_position(f"{end}_neighbors", w).cast("int"))
+            for end in ("u", "v")
+        ]
+        triangles = triangles.withColumn(name, F.array(name, *on_edges_to_w))
+    return Graph(
+        edges=lists.select(*keys, "u", F.explode("neighbors").alias("v")),
+        triangles=triangles.select(*keys, "u", "v", "w", *carry),
+    )
+
+
+def forward_neighbors(rows: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Return each vertex ``u`` with its higher-ranked ``neighbors``, in rank order.
+
+    ``n_rows`` is the degree used for ranking, repeats included, or 0 up to ``LOW_DEGREE``. The
+    columns in ``carry`` become arrays parallel to ``neighbors``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     u, v = F.col("u"), F.col("v")
-    edges = edges.where(u != v).select(*keys, "u", "v", *carry)
+    edges = rows.where(u != v).select(*keys, u.cast("long"), v.cast("long"), *carry)
+    # Degrees are kept by hash, which makes them small and quick to join. Two vertices that share a
+    # hash only share a rank, and the triangles are the same under any ranking.
+    edges = edges.withColumns({f"{end}_hash": F.xxhash64(end, *keys) for end in ("u", "v")})
+    size = Observation()
     degrees = (
-        edges.select(*keys, F.explode(F.array(u, v)).alias("vertex"))
-        .groupBy(*keys, "vertex")
+        edges.select(F.explode(F.array("u_hash", "v_hash")).alias("hash"))
+        .groupBy("hash")
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > LOW_DEGREE)
+        .observe(size, (F.count("*") * BYTES_PER_ROW).alias("bytes"))
         .checkpoint()
     )
-    degree_bytes = degrees.count() * BYTES_PER_ROW
     for end in ("u", "v"):
-        end_degrees = degrees.withColumnRenamed("vertex", end)
-        if degree_bytes <= MAX_BROADCAST_BYTES:
-            edges = edges.join(F.broadcast(end_degrees), [*keys, end], "left")
+        end_degrees = degrees.withColumnRenamed("hash", f"{end}_hash")
+        if size.get["bytes"] <= MAX_BROADCAST_BYTES:
+            edges = edges.join(F.broadcast(end_degrees), f"{end}_hash", "left")
         else:
-            edges = salted_join(edges, end_degrees, [*keys, end], end_degrees, "left")
-        edges = edges.withColumnRenamed("n_rows", f"{end}_rows")
+            edges = salted_join(edges, end_degrees, [f"{end}_hash"], end_degrees, "left")
+        edges = edges.withColumnRenamed("n_rows", f"{end}_rows").drop(f"{end}_hash")
 
     u_rows, v_rows = F.col("u_rows"), F.col("v_rows")
     u_is_lower = (u_rows < v_rows) | ((u_rows == v_rows) & (u < v))
     higher_end = F.struct(
         F.greatest(u_rows, v_rows), F.when(u_is_lower, v).otherwise(u).alias("neighbors"), *carry
     )
+    # The ids hold no nulls by now. Filling them says so in the schema, which spares every scan of
+    # a list its null checks.
     return (
-        edges.fillna(0, ["u_rows", "v_rows"])
-        .groupBy(
-            *keys,
-            F.when(u_is_lower, u).otherwise(v).alias("vertex"),
-            F.least(u_rows, v_rows).alias("n_rows"),
+        edges.fillna(0, ["u_rows", "v_rows", "u", "v"])
+        .groupBy(F.when(u_is_lower, u).otherwise(v).alias("u"), *keys)
+        .agg(
+            F.max(F.least(u_rows, v_rows)).alias("n_rows"),
+            F.sort_array(F.collect_set(higher_end)).alias("ends"),
         )
-        .agg(F.sort_array(F.collect_set(higher_end)).alias("ends"))
-        .select(*keys, "vertex", "n_rows", *[f"ends.{name}" for name in ("neighbors", *carry)])
-        .checkpoint()
+        .select(*keys, "u", "n_rows", *[f"ends.{name}" for name in ("neighbors", *carry)])
     )
 
 
-def find_triangles(
-    lists: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()
-) -> DataFrame:
-    """Return one row per triangle: ``keys`` and its vertices ``u``, ``v``, ``w`` in rank order.
-
-    ``lists`` comes from ``forward_neighbors``. Each column in ``carry`` is returned as an array
-    of its values on the triangle's three edges.
-    """
-    arrays = ("neighbors", *carry)
-    row_bytes = F.size("neighbors") * (BYTES_PER_VALUE * len(arrays)) + BYTES_PER_ROW
-    fits_broadcast = (lists.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
-
-    at_u = lists.where(F.size("neighbors") > 1)
-    if fits_broadcast:
-        # Small lists can still hide many triangles, so use every core whatever their size.
-        at_u = at_u.repartition(lists.sparkSession.sparkContext.defaultParallelism, "vertex")
-    # A neighbor can only close triangles with those ranked after it, so it is sent just that
-    # part of the list, and the last neighbor is sent nothing.
-    all_but_last = F.slice("neighbors", 1, F.size("neighbors") - 1)
-    at_u = at_u.select("*", F.posexplode(all_but_last).alias("position", "v")).select(
-        *keys,
-        F.col("vertex").alias("u"),
-        "v",
-        *[F.slice(name, F.col("position") + 1, F.size(name)).alias(f"u_{name}") for name in arrays],
-    )
-    at_v = lists.withColumnsRenamed({"vertex": "v", **{name: f"v_{name}" for name in arrays}})
-    if fits_broadcast:
-        paired = at_u.join(F.broadcast(at_v), [*keys, "v"])
-    else:
-        paired = salted_join(at_u, at_v, [*keys, "v"], at_v, "inner")
-
-    triangles = paired.withColumn("w", F.explode(F.array_intersect("v_neighbors", "u_neighbors")))
-    for name in carry:
-        edges_to_w = [
-            F.element_at(
-                f"{end}_{name}", F.array_position(f"{end}_neighbors", F.col("w")).cast("int")
-            )
-            for end in ("u", "v")
-        ]
-        triangles = triangles.withColumn(name, F.array(F.col(f"u_{name}")[0], *edges_to_w))
-    return triangles.select(*keys, "u", "v", "w", *carry)
-
-
-def count_triangles(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Return ``keys``, ``n_edges`` (distinct) and ``triangles`` for every graph with an edge.
+def count_triangles(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Return ``keys``, the distinct ``n_edges`` and the ``triangles`` of every graph with an edge.
 
     Without ``keys`` there is always exactly one row.
     """
-    lists = forward_neighbors(edges, keys)
-    edge_counts = lists.select(*keys, F.size("neighbors").alias("n_edges"))
+    graph = build_graph(rows, keys)
     return (
-        find_triangles(lists, keys)
-        .unionByName(edge_counts, allowMissingColumns=True)
+        graph.triangles.unionByName(graph.edges, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(F.zeroifnull(F.sum("n_edges")).alias("n_edges"), F.count("w").alias("triangles"))
+        .agg(F.count_if(F.col("w").isNull()).alias("n_edges"), F.count("w").alias("triangles"))
     )

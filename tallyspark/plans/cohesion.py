@@ -15,62 +15,81 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.skew import salted_join
-from tallyspark.operators.triangles import find_triangles, forward_neighbors
-from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
+from tallyspark.operators.triangles import build_graph
+from tallyspark.workspace import new_work_dir
 
-MAX_BROADCAST_ROWS = 500_000
+# The members of an edge row and of a triangle row, each given by the columns that identify it.
+# Triangles list their vertices in rank order, so an edge looks the same in all of its triangles.
+ENDS = (("u",), ("v",))
+SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
+
+MAX_BROADCAST_ROWS = 1_000_000
 LINKS_PER_BUCKET = 200_000
 ARROW_BATCHES_PER_SLICE = 100
 
 
-def peel(groups: DataFrame, members: Sequence[Column], min_support: int) -> DataFrame:
-    """Remove members in fewer than ``min_support`` groups, with their groups, until none is left.
+def peel(groups: DataFrame, members: Sequence[Sequence[str]], min_support: int) -> DataFrame:
+    """Remove members that are in too few groups, and their groups, until no such member is left.
+
+    A group is an edge with its two ends or a triangle with its three sides. Returns the surviving
+    members, in the columns of the first, with their ``support``: their surviving groups.
 
-    Each row of ``groups`` has the given ``members``: an edge has two vertices and a triangle has
-    three edges. Returns every surviving ``member`` with its ``support``, its surviving groups.
+    A large wave of removals rewrites the groups. Once the waves are small, which they soon are,
+    the groups stay put and only the growing list of removed members is passed around.
     """
     spark = groups.sparkSession
     work_dir = new_work_dir(spark, "peel")
-    each_member = F.explode(F.array(*members)).alias("member")
+    key = list(members[0])
+    each_member = F.stack(F.lit(len(members)), *itertools.chain(*members)).alias(*key)
     is_weak = F.col("support") < min_support
+    # A member takes fewer than min_support groups with it, so this bounds the losses as well.
+    max_removed = MAX_BROADCAST_ROWS // (min_support * len(members))
 
     for wave in itertools.count():
         groups.write.parquet(f"{work_dir}/groups-{wave}")
         groups = spark.read.schema(groups.schema).parquet(f"{work_dir}/groups-{wave}")
-        supports = groups.select(each_member).groupBy("member").agg(F.count("*").alias("support"))
+        supports = groups.select(each_member).groupBy(key).agg(F.count("*").alias("support"))
         supports.write.parquet(f"{work_dir}/supports-{wave}")
         supports = spark.read.schema(supports.schema).parquet(f"{work_dir}/supports-{wave}")
-        removed = supports.where(is_weak)
+        removed = supports.where(is_weak).select(key)
         n_removed = removed.count()
 
-        while n_removed * min_support * len(members) <= MAX_BROADCAST_ROWS:
+        while n_removed <= max_removed:
+            lookup = F.broadcast(removed.select(F.xxhash64(*key), F.array(F.array(*key))))
+            marks = [f"lost_{number}" for number in range(len(members))]
             marked = groups
-            for number, member in enumerate(members):
-                marks = removed.select(F.col("member").alias(f"removed_{number}"))
-                marked = marked.join(F.broadcast(marks), member == F.col(f"removed_{number}"), "left")
+            for member, mark in zip(members, marks):
+                # A single long is several times faster to look up than two columns, so the hash
+                # is the join key and the columns only confirm a hit.
+                lost = lookup.toDF(f"{mark}_hash", mark)
+                is_hit = F.xxhash64(*member) == F.col(f"{mark}_hash")
+                marked = marked.join(lost, is_hit & F.array_contains(mark, F.array(*member)), "left")
             losses = (
-                marked.dropna(how="all", subset=[f"removed_{n}" for n in range(len(members))])
+                marked.dropna(how="all", subset=marks)
                 .select(each_member)
-                .groupBy("member")
-                .agg(F.count("*").alias("lost"))
+                .groupBy(key)
+                .agg(F.count("*").alias("n_lost"))
             )
-            remaining = supports.join(F.broadcast(losses), "member", "left").select(
-                "member", (F.col("support") - F.zeroifnull("lost")).alias("support")
+            remaining = supports.join(F.broadcast(losses), key, "left").select(
+                *key, (F.col("support") - F.zeroifnull("n_lost")).alias("support")
             )
-            removed = remaining.where(is_weak).checkpoint()
-            n_before, n_removed = n_removed, removed.count()
-            if n_removed == n_before:
+            # A table rather than checkpoint(), which would keep the planner's size estimate; that
+            # is multiplied by every join and overflows after a few dozen rounds.
+            size, removed_dir = Observation(), f"{work_dir}/removed-{wave}-after-{n_removed}"
+            removed = remaining.where(is_weak).select(key)
+            removed.observe(size, F.count("*").alias("n")).write.parquet(removed_dir)
+            removed = spark.read.schema(removed.schema).parquet(removed_dir)
+            if size.get["n"] == n_removed:
                 return remaining.where(~is_weak)
+            n_removed = size.get["n"]
 
-        sizes = supports.withColumnRenamed("support", "n_rows")
         for member in members:
-            groups = salted_join(
-                groups.withColumn("member", member), removed, ["member"], sizes, "left_anti"
-            ).drop("member")
+            sizes = supports.toDF(*member, "n_rows")
+            groups = salted_join(groups, removed.toDF(*member), member, sizes, "left_anti")
 
 
 def k_core(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
@@ -91,8 +110,7 @@ def k_core(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
         .groupBy("vertex")
         .agg(F.count("*").alias("degree"))
     )
-    core = peel(edges, [F.col("u"), F.col("v")], k).toDF("vertex", "core_degree")
-    return degrees.join(core, "vertex")
+    return degrees.join(peel(edges, ENDS, k).toDF("vertex", "core_degree"), "vertex")
 
 
 def k_truss(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -102,87 +120,98 @@ def k_truss(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
-    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    triangles = find_triangles(forward_neighbors(edges))
-    # Corners come in rank order, so an edge has the same two fields in all of its triangles.
-    sides = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("uv", "uw", "vw")]
-    return peel(triangles, sides, k - 2).select(
-        F.least("member.a", "member.b").alias("u"),
-        F.greatest("member.a", "member.b").alias("v"),
+    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    return peel(graph.triangles, SIDES, k - 2).select(
+        F.least("u", "v").alias("u"),
+        F.greatest("u", "v").alias("v"),
         F.col("support").alias("triangles"),
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label the ends of two-column ``links``: ``node`` and ``root``, one node of its component.
+def connected_components(groups: DataFrame, members: Sequence[Sequence[str]]) -> DataFrame:
+    """Connect the members of every group, and label each member with a root of its component.
 
-    Nodes are integers or structs of integers. Tasks solve bounded pieces of the graph in memory
-    and replace each piece by stars around its roots. The links are then regrouped by node, where
-    the different roots given to one node meet and merge. A node that is nobody's root drops out,
-    so the graph shrinks by a large factor per round, however long its paths are.
+    Members are returned in the columns of the first, and roots in those columns with ``root_`` in
+    front. Tasks solve bounded pieces of the graph in memory and replace each piece by links from
+    its nodes to their roots. The links are then regrouped by node, where the different roots given
+    to one node meet and merge. A node that is nobody's root drops out, so the graph shrinks by a
+    large factor per round, however long its paths are.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    node_type = links.schema[0].dataType.simpleString()
-    schema = f"node {node_type}, root {node_type}, is_settled boolean, is_active boolean"
-
-    def contract(table: pa.Table) -> pa.Table:
-        """Link every node of ``table`` to the one with the lowest hash that it is connected to."""
-        ends = pa.concat_arrays([*table["node"].chunks, *table["root"].chunks])
-        fields = ends.flatten() if pa.types.is_struct(ends.type) else [ends]
-        codes = 0
-        for field in fields:
-            field_codes, values = pd.factorize(field.to_numpy())
-            codes, distinct = pd.factorize(codes * len(values) + field_codes)
-        position = np.empty(len(distinct), dtype=np.int64)
+    spark = groups.sparkSession
+    work_dir = new_work_dir(spark, "components")
+    node = list(members[0])
+    root = [f"root_{name}" for name in node]
+    schema = ", ".join(f"{name} long" for name in node + root) + ", settled boolean, active boolean"
+
+    def contract(table: pa.Table, linked: Sequence[Sequence[str]]) -> pa.Table:
+        """Link each node of ``table`` to the one with the lowest hash that it is connected to."""
+        ends = pd.DataFrame(
+            {
+                name: np.concatenate([table[member[n]].to_numpy() for member in linked], dtype="i8")
+                for n, name in enumerate(node)
+            }
+        )
+        codes = ends.groupby(node, sort=False).ngroup().to_numpy()
+        position = np.empty(codes.max() + 1, dtype=np.int64)
         position[codes] = np.arange(len(codes))
-
-        # Renumber by hash: all tasks then favor the same roots, and sorted ids form no long chains.
-        values = [field.to_numpy()[position] for field in fields]
-        hashes = pd.util.hash_pandas_object(pd.DataFrame(dict(enumerate(values))), index=False)
-        by_hash = np.lexsort([*values, hashes.to_numpy()])
-        nodes = ends.take(position[by_hash])
-        left, right = np.split(np.argsort(by_hash)[codes], 2)
-        is_root_elsewhere = np.bincount(right, minlength=len(nodes)) > 0
-
-        root = np.arange(len(nodes))
+        # Number the nodes by hash: all tasks then favor the same roots, and a path of sorted ids
+        # is no harder than any other.
+        nodes = ends.iloc[position]
+        by_hash = np.lexsort([*nodes.to_numpy().T, pd.util.hash_pandas_object(nodes, index=False)])
+        nodes = nodes.to_numpy()[by_hash]
+        *others, last = np.argsort(by_hash)[codes].reshape(len(linked), -1)
+
+        # Hook the larger root of every link under the smaller one, until no link joins two roots.
+        parent = np.arange(len(nodes))
+        left, right = np.concatenate(others), np.tile(last, len(others))
         while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, shortened := root[root]):
-                root = shortened
-            left, right = root[left], root[right]
+            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(parent, grandparent := parent[parent]):
+                parent = grandparent
+            left, right = parent[left], parent[right]
             left, right = left[left != right], right[left != right]
 
-        # A root that met no other root here has nothing new to report.
-        roots_met = np.bincount(root[is_root_elsewhere], minlength=len(nodes))[root] > 1
-        columns = [nodes, nodes.take(root), ~is_root_elsewhere, is_root_elsewhere & roots_met]
-        return pa.table(columns, names=["node", "root", "is_settled", "is_active"])
+        # Only a former root can occur in other tasks, and it has news only if it met another.
+        was_root = np.bincount(last, minlength=len(nodes)) > 0
+        roots_met = np.bincount(parent[was_root], minlength=len(nodes))[parent] > 1
+        columns = [*nodes.T, *nodes[parent].T, ~was_root, was_root & roots_met]
+        return pa.table(columns, names=[*node, *root, "settled", "active"])
 
     def contract_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while batch_slice := list(itertools.islice(batches, ARROW_BATCHES_PER_SLICE)):
-            yield from contract(pa.Table.from_batches(batch_slice)).to_batches()
+            yield from contract(pa.Table.from_batches(batch_slice), members).to_batches()
 
     # Contracting before the first shuffle leaves even a hub with only one link per slice.
-    active = links.toDF("node", "root").mapInArrow(contract_slices, schema).checkpoint()
+    groups.mapInArrow(contract_slices, schema).write.parquet(f"{work_dir}/links-0")
+    active = spark.read.schema(schema).parquet(f"{work_dir}/links-0")
     settled_by_round = []
-    while True:
+    for number in itertools.count(1):
         n_buckets = max(math.ceil(active.count() / LINKS_PER_BUCKET), 1)
-        bucket = F.pmod(F.xxhash64("node", F.lit(len(settled_by_round))), n_buckets)
-        stars = active.groupBy(bucket.alias("bucket")).applyInArrow(contract, schema).checkpoint()
+        (
+            active.select(*node, *root)
+            .groupBy(F.pmod(F.xxhash64(*node, F.lit(number)), n_buckets).alias("bucket"))
+            .applyInArrow(lambda table: contract(table, (node, root)), schema)
+            .write.parquet(f"{work_dir}/links-{number}")
+        )
+        links = spark.read.schema(schema).parquet(f"{work_dir}/links-{number}")
         if n_buckets == 1:
             break
-        settled_by_round.append(stars.where(F.col("is_settled")).select("node", "root"))
-        active = stars.where(F.col("is_active"))
+        settled_by_round.append(links.where(F.col("settled")).select(*node, *root))
+        active = links.where(F.col("active"))
 
     # A node that dropped out belongs wherever its root ended up in the later rounds.
-    labels = stars.where(F.col("node") != F.col("root")).select("node", "root")
-    for settled in reversed(settled_by_round):
-        root_sizes = settled.groupBy("root").agg(F.count("*").alias("n_rows"))
-        resolved = salted_join(settled, labels.toDF("root", "final"), ["root"], root_sizes, "left")
-        labels = labels.unionByName(
-            resolved.select("node", F.coalesce("final", "root").alias("root")).checkpoint()
+    labels = links.where(F.array(*node) != F.array(*root)).select(*node, *root)
+    final = [f"final_{name}" for name in node]
+    for number, settled in enumerate(reversed(settled_by_round)):
+        root_sizes = settled.groupBy(root).agg(F.count("*").alias("n_rows"))
+        (
+            salted_join(settled, labels.toDF(*root, *final), root, root_sizes, "left")
+            .select(*node, *[F.coalesce(new, old).alias(old) for new, old in zip(final, root)])
+            .unionByName(labels)
+            .write.parquet(f"{work_dir}/labels-{number}")
         )
-    roots = labels.select("root").distinct().withColumn("node", F.col("root"))
-    return labels.unionByName(roots)
+        labels = spark.read.schema(labels.schema).parquet(f"{work_dir}/labels-{number}")
+    return labels.union(labels.select(root).distinct().select(*root, *root))
 
 
 def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,28 +219,24 @@ def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A component is named by its smallest vertex.
     """
-    lists = forward_neighbors(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
-    labels = connected_components(lists.select("vertex", F.explode("neighbors")))
-    # Every edge and every triangle is counted at its lowest-ranked vertex.
-    edge_counts = lists.select(F.col("vertex").alias("node"), F.size("neighbors").alias("n_edges"))
-    triangles = find_triangles(lists).select(F.col("u").alias("node"), "w")
+    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    # Every edge and every triangle is counted at its first vertex.
+    counts = (
+        graph.triangles.unionByName(graph.edges, allowMissingColumns=True)
+        .groupBy("u")
+        .agg(F.count_if(F.col("w").isNull()).alias("n_edges"), F.count("w").alias("triangles"))
+    )
     return (
-        labels.unionByName(edge_counts, allowMissingColumns=True)
-        .unionByName(triangles, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("root").alias("root"),
-            F.sum("n_edges").alias("n_edges"),
-            F.count("w").alias("triangles"),
-        )
-        .groupBy("root")
+        connected_components(graph.edges, ENDS)
+        .join(counts, "u", "left")
+        .groupBy("root_u")
         .agg(
-            F.min("node").alias("component"),
+            F.min("u").alias("component"),
             F.count("*").alias("n_vertices"),
             F.sum("n_edges").alias("n_edges"),
             F.sum("triangles").alias("triangles"),
         )
-        .drop("root")
+        .drop("root_u")
     )
 
 
@@ -220,31 +245,27 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A community is named by its smallest edge ``u < v`` and comes with its ``n_vertices``,
     ``n_edges`` and ``triangles``. Communities may share vertices, but never an edge.
-    """
-    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    triangles = find_triangles(forward_neighbors(edges))
-    # Edges are the nodes, and a triangle links its first edge to the other two. Linking the
-    # triangles themselves would pair up all those on a busy edge.
-    first, second, third = (
-        F.struct(F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
-        for a, b in ("uv", "uw", "vw")
-    )
-    labels = connected_components(triangles.select(first, F.explode(F.array(second, third))))
 
-    triangle_counts = triangles.groupBy(first.alias("node")).agg(F.count("*").alias("triangles"))
-    # Each edge appears at both ends, to count vertices, but only carries its numbers at the first.
-    u, v, null = F.col("node.u"), F.col("node.v"), F.lit(None)
-    ends = F.stack(F.lit(2), u, v, "triangles", v, null, null).alias("u", "v", "triangles")
+    They are found as components of edges, which each triangle connects. Connecting the triangles
+    themselves would pair up all those on a busy edge.
+    """
+    triangles = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet")).triangles
+    at_first_side = triangles.groupBy("u", "v").agg(F.count("*").alias("triangles"))
+    # An edge appears at both ends, to count vertices, but brings its numbers only to the smaller.
+    low, high, null = F.least("u", "v"), F.greatest("u", "v"), F.lit(None)
+    ends = F.stack(F.lit(2), low, high, "triangles", high, null, null)
+    root = ["root_u", "root_v"]
     return (
-        labels.join(triangle_counts, "node", "left")
-        .select("root", ends)
-        .groupBy("root", "u")
+        connected_components(triangles, SIDES)
+        .join(at_first_side, ["u", "v"], "left")
+        .select(*root, ends.alias("u", "v", "triangles"))
+        .groupBy(*root, "u")
         .agg(
             F.min("v").alias("v"),
             F.count("v").alias("n_edges"),
             F.sum("triangles").alias("triangles"),
         )
-        .groupBy("root")
+        .groupBy(*root)
         .agg(
             F.min("u").alias("u"),
             F.min_by("v", "u").alias("v"),
@@ -252,7 +273,7 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("n_edges").alias("n_edges"),
             F.sum("triangles").alias("triangles"),
         )
-        .drop("root")
+        .drop(*root)
     )
 
 

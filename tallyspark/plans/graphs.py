@@ -18,7 +18,8 @@ from tallyspark.functions.coloring import (
     affine_color,
     random_edge_group,
 )
-from tallyspark.operators.skew import salted_join
+
+MAX_HUBS = 100_000
 
 
 def edge_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +72,18 @@ def adjacency_blocks(spark: SparkSession, data_dir: str, block_size: int = 50_00
         .withColumn("vertex", F.explode(F.array(u, v)))
         .select("vertex", F.when(F.col("vertex") == u, v).otherwise(u).alias("neighbor"))
     )
+    # The limit bounds the broadcast. A hub beyond it stays in one block, which then holds less
+    # than 1 / MAX_HUBS of the graph.
     hubs = (
-        ends.groupBy("vertex").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > block_size)
+        ends.groupBy("vertex")
+        .agg(F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > block_size)
+        .orderBy(F.desc("n_rows"), "vertex")
+        .limit(MAX_HUBS)
     )
     block = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("n_rows") / block_size))
     return (
-        salted_join(ends, hubs, ["vertex"], hubs, "left")
+        ends.join(F.broadcast(hubs), "vertex", "left")
         .groupBy("vertex", F.zeroifnull(block).cast("int").alias("block"))
         .agg(F.sort_array(F.collect_set("neighbor")).alias("neighbors"))
     )

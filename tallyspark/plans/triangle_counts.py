@@ -10,14 +10,17 @@ rows with a null end never change a count. Unless a job says otherwise, it reads
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import COLOR_HASHES, affine_color
 from tallyspark.functions.parsing import WORD_SEPARATOR, parse_edge
 from tallyspark.operators.skew import salted_join
-from tallyspark.operators.triangles import count_triangles, find_triangles, forward_neighbors
-from tallyspark.workspace import ensure_checkpoint_dir
+from tallyspark.operators.triangles import build_graph, count_triangles
+from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
+
+WORD_HASH_BITS = 62
+MAX_BROADCAST_WORDS = 1_000
 
 # Orders with more parts than this are large: their pairs are formed in blocks of this size, or,
 # for the MAX_BULK_ORDERS largest, not at all.
@@ -28,13 +31,13 @@ MAX_BULK_ORDERS = 8
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return one row with the graph's exact number of ``triangles``."""
     edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    return find_triangles(forward_neighbors(edges)).agg(F.count("*").alias("triangles"))
+    return build_graph(edges).triangles.agg(F.count("*").alias("triangles"))
 
 
 def list_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every triangle once, as ``u < v < w``."""
     edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    return find_triangles(forward_neighbors(edges)).select(
+    return build_graph(edges).triangles.select(
         F.least("u", "v", "w").alias("u"),
         F.greatest(F.least("u", "v"), F.least(F.greatest("u", "v"), "w")).alias("v"),
         F.greatest("u", "v", "w").alias("w"),
@@ -66,8 +69,8 @@ def triangles_by_color_triple(
     corner_colors = [affine_color(F.col(end), colors, coefficients).alias(end) for end in "uvw"]
     triple = F.sort_array(F.array("u", "v", "w"))
     return (
-        find_triangles(forward_neighbors(edges))
-        .groupBy(*corner_colors)
+        build_graph(edges)
+        .triangles.groupBy(*corner_colors)
         .agg(F.count("*").alias("triangles"))
         .groupBy(triple[0].alias("c1"), triple[1].alias("c2"), triple[2].alias("c3"))
         .agg(F.sum("triangles").alias("triangles"))
@@ -91,30 +94,23 @@ def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Clustering is the share of its pairs of neighbors that are joined, null if it has no pair.
     """
-    lists = forward_neighbors(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
-    edge_ends = lists.select("vertex", F.explode("neighbors").alias("neighbor")).select(
-        F.explode(F.array("vertex", "neighbor")).alias("vertex"), F.lit(False).alias("is_corner")
-    )
-    corners = find_triangles(lists).select(
-        F.explode(F.array("u", "v", "w")).alias("vertex"), F.lit(True).alias("is_corner")
-    )
+    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    edge_ends = graph.edges.withColumn("vertex", F.explode(F.array("u", "v")))
+    corners = graph.triangles.withColumn("vertex", F.explode(F.array("u", "v", "w")))
     neighbor_pairs = F.col("degree") / 2 * (F.col("degree") - 1)
     return (
-        edge_ends.unionByName(corners)
+        edge_ends.unionByName(corners, allowMissingColumns=True)
         .groupBy("vertex")
-        .agg(
-            F.count_if(~F.col("is_corner")).alias("degree"),
-            F.count_if("is_corner").alias("triangles"),
-        )
+        .agg(F.count_if(F.col("w").isNull()).alias("degree"), F.count("w").alias("triangles"))
         .withColumn("clustering", F.try_divide("triangles", neighbor_pairs))
     )
 
 
 def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every edge as ``u < v`` with the ``triangles`` that contain it, 0 for a bridge."""
-    lists = forward_neighbors(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
-    edges = lists.select("vertex", F.explode("neighbors"), F.lit(0)).toDF("a", "b", "triangles")
-    sides = find_triangles(lists).select(
+    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    edges = graph.edges.toDF("a", "b").withColumn("triangles", F.lit(0))
+    sides = graph.triangles.select(
         F.stack(F.lit(3), "u", "v", "u", "w", "v", "w").alias("a", "b"),
         F.lit(1).alias("triangles"),
     )
@@ -131,15 +127,17 @@ def graph_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     A wedge is a pair of edges that meet at a vertex, and ``transitivity`` is 3 * ``triangles`` /
     ``wedges``, null without wedges. Malformed lines are skipped.
     """
-    ensure_checkpoint_dir(spark)
     lines = spark.read.parquet(f"{data_dir}/edge_lines.parquet")
     # Malformed lines leave a row of nulls, which keeps a dataset without edges in the result.
     pairs = (
         lines.select("dataset", parse_edge(F.col("line")))
         .select("dataset", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         .distinct()
-        .checkpoint()
     )
+    pairs_dir = new_work_dir(spark, "graph_transitivity")
+    pairs.write.parquet(pairs_dir)
+    pairs = spark.read.schema(pairs.schema).parquet(pairs_dir)
+
     ends = F.explode_outer(F.when(F.col("u") < F.col("v"), F.array("u", "v")))
     degree = F.col("degree")
     shapes = (
@@ -154,8 +152,8 @@ def graph_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     triangles = (
-        find_triangles(forward_neighbors(pairs, ["dataset"]), ["dataset"])
-        .groupBy("dataset")
+        build_graph(pairs, ["dataset"])
+        .triangles.groupBy("dataset")
         .agg(F.count("*").alias("triangles"))
     )
     return (
@@ -174,79 +172,99 @@ def word_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     documents = spark.read.parquet(f"{data_dir}/corpus_lines.parquet")
     words = F.col("words")
-    word, next_word = words[F.col("position")], F.col("next_word")
     pairs = (
-        documents.select(F.array_remove(F.split("text", WORD_SEPARATOR), "").alias("words"))
-        .select("words", F.posexplode(F.slice(words, 2, F.array_size(words))))
-        .toDF("words", "position", "next_word")
-        .where(word != next_word)
-        .select(F.least(word, next_word), F.greatest(word, next_word))
-        .toDF("u_word", "v_word")
-        .distinct()
+        documents.where(F.col("text").isNotNull())
+        .select(F.array_remove(F.split("text", WORD_SEPARATOR), "").alias("words"))
+        .select(words, F.posexplode(F.slice(words, 2, F.size(words))).alias("position", "v_word"))
+        .select(words[F.col("position")].alias("u_word"), "v_word")
+        .where(F.col("u_word") != F.col("v_word"))
     )
-    # Words can be very long, so the neighbor lists hold numbers instead. A hash could merge two
-    # words; these ids cannot, and the checkpoint keeps them the same if a task runs again.
-    vocabulary = (
+
+    # Words can be very long, so vertices are their hashes and no pair of words is ever shuffled.
+    # Among billions of words a few share a hash; all but the first of those get a negative id.
+    hash_range = 2**WORD_HASH_BITS
+    same_hash = Window.partitionBy("hash").orderBy("word")
+    vocabulary = Observation()
+    renumbered = (
         pairs.select(F.explode(F.array("u_word", "v_word")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("id", F.monotonically_increasing_id())
+        .distinct()
+        .withColumn("hash", F.pmod(F.xxhash64("word"), hash_range))
+        .withColumn("place", F.row_number().over(same_hash))
+        .observe(vocabulary, F.count("*").alias("n_words"))
+        .where(F.col("place") > 1)
+        .select("word", -1 - F.monotonically_increasing_id())
         .checkpoint()
     )
+    few_renumbered = renumbered.count() <= MAX_BROADCAST_WORDS
     for end in ("u", "v"):
-        ids = vocabulary.withColumnsRenamed({"word": f"{end}_word", "id": end})
-        pairs = salted_join(pairs, ids.drop("n_rows"), [f"{end}_word"], ids, "left")
-
-    n_vertices = vocabulary.agg(F.count("*")).scalar()
-    return count_triangles(pairs.select("u", "v").checkpoint()).select(
-        n_vertices.alias("n_vertices"), "n_edges", "triangles"
+        ids = renumbered.toDF(f"{end}_word", end)
+        pairs = pairs.join(F.broadcast(ids) if few_renumbered else ids, f"{end}_word", "left")
+        word_hash = F.pmod(F.xxhash64(f"{end}_word"), hash_range)
+        pairs = pairs.withColumn(end, F.coalesce(end, word_hash))
+
+    edges_dir = new_work_dir(spark, "word_graph")
+    pairs.select("u", "v").write.parquet(edges_dir)
+    return count_triangles(spark.read.parquet(edges_dir)).select(
+        F.lit(vocabulary.get["n_words"]).cast("long").alias("n_vertices"), "n_edges", "triangles"
     )
 
 
 def ordered_together_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``n_vertices``, ``n_edges`` and ``triangles`` of the parts ordered together.
 
-    Two parts are joined if an order in ``lineitem`` holds both, so every order is a clique. The
-    largest orders, called bulk orders here, could have more pairs than any cluster can list, and
-    are counted by formula instead. The result is exact for orders of any size.
+    Two parts are joined if an order in ``lineitem`` holds both, so every order is a clique. Pairs
+    are only ever formed within baskets of bounded size: a small order is one basket, and a large
+    one is cut into many. The very largest, called bulk orders here, could have more pairs than any
+    cluster can list, and are counted by formula. The result is exact for orders of any size.
     """
     ensure_checkpoint_dir(spark)
-    members = (
+    rows = (
         spark.read.parquet(f"{data_dir}/lineitem.parquet")
         .where(F.col("l_partkey").isNotNull())
         .select(F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part"))
-        .distinct()
-        .checkpoint()
     )
     large_orders = (
-        members.groupBy("order")
+        rows.groupBy("order")
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > PARTS_PER_BLOCK)
         .checkpoint()
     )
-    largest = large_orders.orderBy(F.desc("n_rows"), "order").take(MAX_BULK_ORDERS)
-    bulk_orders = [row.order for row in largest]
-    is_bulk = F.col("order").isin(bulk_orders)
-
-    # Deal an order's parts into blocks and gather every two blocks in a row of their own, so that
-    # no row or task gets a large order whole. An ordinary order is one block and one row.
-    n_blocks = F.coalesce(F.ceil(F.col("n_rows") / PARTS_PER_BLOCK), F.lit(1))
-    edges = (
-        salted_join(members.where(~is_bulk), large_orders, ["order"], large_orders, "left")
-        .withColumn("block", F.pmod(F.xxhash64("part"), n_blocks))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .groupBy("order", F.least("block", "other_block"), F.greatest("block", "other_block"))
-        .agg(F.collect_list("part").alias("parts"))
-        .select("parts", F.posexplode("parts").alias("position", "u"))
-        .select("u", F.explode(F.slice("parts", 1, F.col("position"))).alias("v"))
-        .checkpoint()
+    has_large_orders = not large_orders.isEmpty()
+    in_small_orders = rows
+    if has_large_orders:
+        in_small_orders = salted_join(rows, large_orders, ["order"], large_orders, "left_anti")
+    baskets = in_small_orders.groupBy("order").agg(F.collect_set("part").alias("parts"))
+
+    bulk_orders = []
+    if has_large_orders:
+        members = salted_join(rows, large_orders, ["order"], large_orders, "left_semi")
+        members = members.distinct().checkpoint()
+        sizes = members.groupBy("order").agg(F.count("*").alias("n_rows"))
+        largest = sizes.where(F.col("n_rows") > PARTS_PER_BLOCK).orderBy(F.desc("n_rows"), "order")
+        bulk_orders = [row.order for row in largest.take(MAX_BULK_ORDERS)]
+        # The parts of the other large orders are dealt into blocks; every two make a basket.
+        n_blocks = F.ceil(F.col("n_rows") / PARTS_PER_BLOCK)
+        in_blocks = members.where(~F.col("order").isin(bulk_orders))
+        baskets = baskets.unionByName(
+            salted_join(in_blocks, sizes, ["order"], sizes, "inner")
+            .withColumn("block", F.pmod(F.xxhash64("part"), n_blocks))
+            .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+            .groupBy("order", F.least("block", "other_block"), F.greatest("block", "other_block"))
+            .agg(F.collect_set("part").alias("parts"))
+            .select("order", "parts")
+        )
+
+    baskets = baskets.where(F.size("parts") > 1).select("parts").checkpoint()
+    vertices = baskets.select(F.explode("parts").alias("part"))
+    edges = baskets.select("parts", F.posexplode("parts").alias("position", "u")).select(
+        "u", F.explode(F.slice("parts", 1, F.col("position"))).alias("v")
     )
-    vertices = edges.select(F.explode(F.array("u", "v")).alias("part"))
     if bulk_orders:
         bit = F.pow(2, F.array_position(F.lit(bulk_orders), F.col("order")) - 1).cast("int")
-        masks = members.where(is_bulk).groupBy("part").agg(F.bit_or(bit).alias("mask"))
-        totals = count_with_cliques(edges, masks.checkpoint(), len(bulk_orders))
-        vertices = vertices.unionByName(members.where(is_bulk).select("part"))
+        in_bulk = members.where(F.col("order").isin(bulk_orders))
+        masks = in_bulk.groupBy("part").agg(F.bit_or(bit).alias("mask")).checkpoint()
+        vertices = vertices.unionByName(masks.select("part"))
+        totals = count_with_cliques(edges, masks, len(bulk_orders))
     else:
         totals = count_triangles(edges)
     n_vertices = vertices.agg(F.count_distinct("part")).scalar()

@@ -25,7 +25,7 @@ from tallyspark.functions.coloring import (
     random_color,
     random_edge_group,
 )
-from tallyspark.operators.triangles import count_triangles, find_triangles, forward_neighbors
+from tallyspark.operators.triangles import build_graph, count_triangles
 from tallyspark.workspace import ensure_checkpoint_dir
 
 ROUNDS_PER_PASS = 4
@@ -75,9 +75,7 @@ def approx_triangles_node_colors(
     monochrome = edges.where(
         random_color(F.col("u"), colors, seed) == random_color(F.col("v"), colors, seed)
     )
-    return find_triangles(forward_neighbors(monochrome)).agg(
-        (F.count("*") * colors**2).alias("estimate")
-    )
+    return build_graph(monochrome).triangles.agg((F.count("*") * colors**2).alias("estimate"))
 
 
 def approx_triangles_edge_partitions(
@@ -86,9 +84,8 @@ def approx_triangles_edge_partitions(
     """Return one unbiased ``estimate`` from random edge groups; exact with a single group."""
     edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
     grouped = edges.withColumn("edge_group", random_edge_group(edges.u, edges.v, groups, seed))
-    return find_triangles(forward_neighbors(grouped, ["edge_group"]), ["edge_group"]).agg(
-        (F.count("*") * groups**2).alias("estimate")
-    )
+    triangles = build_graph(grouped, ["edge_group"]).triangles
+    return triangles.agg((F.count("*") * groups**2).alias("estimate"))
 
 
 def median_triangle_estimate(
@@ -147,8 +144,9 @@ def triangle_accuracy_sweep(
         trials.append([random_color(corner, choices, seed, run) for corner in (u, v, w)])
     stacked = [column for run, draws in enumerate(trials) for column in (F.lit(run), *draws)]
     gaps = (
-        find_triangles(forward_neighbors(edges))
-        .select(F.stack(F.lit(len(trials)), *stacked).alias("run", "first", "second", "third"))
+        build_graph(edges)
+        .triangles.select(F.stack(F.lit(len(trials)), *stacked))
+        .toDF("run", "first", "second", "third")
         .groupBy(
             "run",
             F.pmod(F.col("second") - F.col("first"), choices).alias("gap"),
@@ -221,11 +219,9 @@ def adaptive_triangle_estimate(
     for start in range(0, len(schedule), ROUNDS_PER_PASS):
         color_counts = schedule[start : start + ROUNDS_PER_PASS]
         each_count = F.explode(F.lit(color_counts)).alias("colors")
-        lists = forward_neighbors(edges.where(edge_bits % color_counts[-1] == 0))
-        kept_edges = lists.select(F.col("vertex").alias("u"), F.explode("neighbors").alias("v"))
+        kept = build_graph(edges.where(edge_bits % color_counts[-1] == 0))
         counted = (
-            find_triangles(lists)
-            .unionByName(kept_edges, allowMissingColumns=True)
+            kept.triangles.unionByName(kept.edges, allowMissingColumns=True)
             .select("w", F.coalesce(triangle_bits, edge_bits).alias("bits"))
             .select("*", each_count)
             .where(F.col("bits") % colors == 0)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import random_color, random_edge_group
-from tallyspark.operators.triangles import find_triangles, forward_neighbors
+from tallyspark.operators.triangles import build_graph
 from tallyspark.sources.text_files import read_edges
 from tallyspark.workspace import new_work_dir
 
@@ -36,8 +36,8 @@ def median_color_estimates(edges: DataFrame, colors: int, repetitions: int, seed
     zeros = F.array_repeat(F.lit(0), repetitions - F.size(found))
     ranked = F.col("ranked")
     return (
-        find_triangles(forward_neighbors(monochrome, keys), keys)
-        .groupBy(*keys)
+        build_graph(monochrome, keys)
+        .triangles.groupBy(*keys)
         .agg((F.count("*") * colors**2).alias("estimate"))
         .groupBy("dataset")
         .agg(F.concat(zeros, found).alias("ranked"))
@@ -76,8 +76,8 @@ def triangle_estimator_report(
     keys = ["dataset", "edge_group"]
     grouped = edges.withColumn("edge_group", random_edge_group(edges.u, edges.v, colors, seed))
     by_group = (
-        find_triangles(forward_neighbors(grouped, keys), keys)
-        .groupBy("dataset")
+        build_graph(grouped, keys)
+        .triangles.groupBy("dataset")
         .agg((F.count("*") * colors**2).alias("edge_group_estimate"))
     )
     return (
@@ -113,7 +113,7 @@ def triangle_report(
     )
 
     if exact:
-        triangles = find_triangles(forward_neighbors(edges, ["dataset"]), ["dataset"])
+        triangles = build_graph(edges, ["dataset"]).triangles
         counts = triangles.groupBy("dataset").agg(F.count("*").alias("triangles"))
     else:
         counts = median_color_estimates(edges, colors, repetitions, seed)

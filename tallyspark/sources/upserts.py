@@ -121,16 +121,16 @@ def edge_store_upsert(edges: DataFrame, table_dir: str) -> None:
 
 
 def item_frequencies_exactly_once(
-    spark: SparkSession, data_dir: str, table_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream ``stream_items`` into a table of port, item, ``freq`` and ``last_batch_time``.
 
     Rows with one ``record_id`` are copies of a record, which counts once however far apart they
     arrive. Each micro-batch is a delivery, so a batch replayed after a crash changes nothing. Run
-    again with the same ``table_dir`` to take the files that have arrived since.
+    again with the same ``work_dir`` to take the files that have arrived since.
     """
-    table_dir = table_dir or new_work_dir(spark, "item_frequencies_exactly_once")
-    seen_dir = f"{table_dir}/seen_records"
+    work_dir = work_dir or new_work_dir(spark, "item_frequencies_exactly_once")
+    seen_dir = f"{work_dir}/seen_records"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         records = batch.distinct()
@@ -153,7 +153,7 @@ def item_frequencies_exactly_once(
                 F.col("batch_time").alias("last_batch_time"),
             )
             totals = [F.sum("freq").alias("freq"), F.max("last_batch_time").alias("last_batch_time")]
-            merge_deliveries(rows, [str(batch_id)], table_dir, ["port", "item"], totals)
+            merge_deliveries(rows, [str(batch_id)], work_dir, ["port", "item"], totals)
         finally:
             records.unpersist()
 
@@ -163,12 +163,12 @@ def item_frequencies_exactly_once(
         .parquet(f"{data_dir}/{ITEM_FILES}")
         .where(F.col("item").isNotNull())
         .writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", f"{table_dir}/checkpoint")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return read_table(spark, table_dir)
+    return read_table(spark, work_dir)
 
 
 def main(argv: list[str] | None = None) -> None:

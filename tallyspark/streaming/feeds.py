@@ -36,9 +36,14 @@ from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
 
+SOURCE_FORMATS = ("capture", "text", "socket")
+
 # A feed without an end is left after this many items.
 LIVE_THRESHOLD = 10_000_000
-MAX_PRINTED_ITEMS = 20
+
+# The top items are printed only for a k up to this.
+MAX_PRINTED_K = 20
+MAX_PRINTED_ROWS = 1_000
 
 BATCH_LOG_SCHEMA = "batch_id long, attempt string, items_before long, n_items long"
 COUNT_SCHEMA = "port long, item long, freq long, attempt string"
@@ -177,7 +182,8 @@ def consume_feed(
         )
         try:
             while not query.awaitTermination(0.1) and n_items < limit:
-                is_waiting = query.status["message"] == "Waiting for data to arrive"
+                status = query.status
+                is_waiting = status["message"].startswith("Waiting") and not status["isDataAvailable"]
                 silence = time.monotonic() - last_batch_at
                 if is_waiting and idle_seconds is not None and silence >= idle_seconds:
                     break
@@ -231,77 +237,140 @@ def live_stream_report(
     return report.withColumn("reached", report.agg(F.sum("n_items")).scalar() >= threshold)
 
 
-def top_item_estimates(
-    frequencies: DataFrame, sketches: DataFrame, hashes: SeededHashes, k: int
-) -> DataFrame:
-    """Return each port's ``k`` most frequent items with ``place``, ``freq`` and ``est_freq``."""
+def compare_with_sketch(
+    frequencies: DataFrame, hashes: SeededHashes, left: int, right: int, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """Sketch each feed's items in [left, right], and return its accuracy and its top items.
+
+    ``frequencies`` comes from ``consume_feed``. A sketch is linear, so weighting by them gives the
+    same counters as adding every occurrence, and makes sure that both cover the same rows.
+    """
+    ensure_checkpoint_dir(frequencies.sparkSession)
+    frequencies = frequencies.checkpoint()
+    item, freq = F.col("item"), F.col("freq")
+    in_range = frequencies.where(item.between(left, right))
+    sketches = build_sketch(in_range, hashes, ["port"], weight=freq).checkpoint()
+
     # Spark applies the limit on the rank within every partition before it shuffles, so a large
     # feed sends only k rows per partition to its window.
-    ranking = Window.partitionBy("port").orderBy(F.desc("freq"), "item")
-    top_items = frequencies.withColumn("place", F.row_number().over(ranking)).where(
-        F.col("place") <= k
-    )
-    return (
-        with_coordinates(top_items, hashes)
+    ranking = Window.partitionBy("port").orderBy(freq.desc(), item)
+    ranked = in_range.withColumn("place", F.row_number().over(ranking))
+    top_items = (
+        with_coordinates(ranked.where(F.col("place") <= k), hashes)
         .join(sketches, ["port", "sketch_row", "bucket"])
         .groupBy("port", "item", "place", "freq")
         .agg(F.median(F.col("sign") * F.col("counter")).alias("est_freq"))
     )
 
+    freq_in_range = F.when(item.between(left, right), freq)
+    exact = frequencies.groupBy("port").agg(
+        F.sum(F.when(item.isNotNull(), freq).otherwise(0)).alias("n_items"),
+        F.zeroifnull(F.sum(freq_in_range)).alias("n_in_range"),
+        F.count(freq_in_range).alias("n_distinct"),
+        (F.sum(F.pow(freq_in_range, 2)) / F.pow(F.sum(freq_in_range), 2)).alias("f2"),
+    )
+    moments = sketched_second_moment(sketches, ["port"]).drop("n_items")
+    errors = top_items.groupBy("port").agg(
+        F.avg(F.abs(freq - F.col("est_freq")) / freq).alias("avg_rel_err")
+    )
+    return exact.join(moments, "port", "left").join(errors, "port", "left"), top_items
 
-def top_k_report(
+
+def sketch_accuracy_report(
     spark: SparkSession,
     source: str,
-    depth: int = 9,
-    width: int = 4096,
+    hashes: SeededHashes = SeededHashes(depth=9, width=4096),
     left: int = 1,
     right: int = 1_000_000_000,
     k: int = 20,
-    seed: int = 0,
     **feed_options,
 ) -> DataFrame:
-    """List each feed's ``k`` most frequent items in [left, right], ties to the smaller item.
+    """Report how well a count sketch describes each feed's items in [left, right].
 
-    Each has its ``place``, its true ``freq`` and ``est_freq`` from the feed's count sketch.
+    Beside the exact ``n_items``, ``n_in_range``, ``n_distinct`` and ``f2`` stand the sketch's
+    ``f2_estimate`` and its ``avg_rel_err`` over the ``k`` most frequent items. The last three are
+    null for a feed with nothing in range.
     """
-    return sketch_reports(spark, source, depth, width, left, right, k, seed, **feed_options)[1]
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    frequencies = consume_feed(spark, source, **feed_options)
+    accuracy, _ = compare_with_sketch(frequencies, hashes, left, right, k)
+    return accuracy
 
 
-def sketch_accuracy_report(
+def top_k_report(
     spark: SparkSession,
     source: str,
-    depth: int = 9,
-    width: int = 4096,
+    hashes: SeededHashes = SeededHashes(depth=9, width=4096),
     left: int = 1,
     right: int = 1_000_000_000,
     k: int = 20,
-    seed: int = 0,
     **feed_options,
 ) -> DataFrame:
-    return sketch_reports(spark, source, depth, width, left, right, k, seed, **feed_options)[0]
-
+    """List each feed's ``k`` most frequent items in [left, right]; ties go to the smaller item.
 
-def sketch_reports(spark, source, depth, width, left, right, k, seed, **feed_options):
+    Each has its ``place``, its true ``freq`` and ``est_freq`` from the feed's count sketch.
+    """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    hashes = SeededHashes(depth, width, seed)
-    ensure_checkpoint_dir(spark)
-    frequencies = consume_feed(spark, source, **feed_options).checkpoint()
+    frequencies = consume_feed(spark, source, **feed_options)
+    _, top_items = compare_with_sketch(frequencies, hashes, left, right, k)
+    return top_items
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Consume feeds of one integer per line.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    ingest = commands.add_parser("ingest", help="store a capture's valid lines as typed items")
+    ingest.add_argument("source", help="folder that holds stream_lines.parquet")
+    distinct = commands.add_parser("distinct", help="report length, distinct and largest items")
+    sketch = commands.add_parser("sketch", help="compare a count sketch with exact frequencies")
+    for name in ("depth", "width", "left", "right", "k"):
+        sketch.add_argument(name, type=int)
+    sketch.add_argument("--seed", type=int, default=0)
+    for command in (distinct, sketch):
+        command.add_argument("source", help="folder of the capture or text files, or a host name")
+        command.add_argument("port", type=int, nargs="?")
+        command.add_argument("--source-format", choices=SOURCE_FORMATS, default="capture")
+        command.add_argument("--follow", action="store_true", help="wait for more; sockets do")
+        command.add_argument("--idle-seconds", type=float, default=math.inf)
+        command.add_argument("--threshold", type=int, help=f"when following: {LIVE_THRESHOLD}")
+    for command in (ingest, distinct, sketch):
+        command.add_argument("--work-dir", help="folder for the job's tables; reuse it to resume")
+        command.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    args = parser.parse_args(argv)
+    if args.command == "sketch" and min(args.depth, args.width, args.k) < 1:
+        parser.error("depth, width and k must be at least 1")
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"feed_{args.command}").getOrCreate()
+    work_dir = args.work_dir or new_work_dir(spark, "feed")
+    print(f"Source: {args.source}. Tables are in {work_dir}.")
+    if args.command == "ingest":
+        read_item_stream(spark, args.source, work_dir, args.strict)
+        return
+
+    follow = args.follow or args.source_format == "socket"
+    feed_options = {
+        "source_format": args.source_format,
+        "port": args.port,
+        "work_dir": work_dir,
+        "threshold": LIVE_THRESHOLD if follow and args.threshold is None else args.threshold,
+        "idle_seconds": args.idle_seconds if follow else None,
+        "strict": args.strict,
+    }
+    if args.command == "distinct":
+        report = distinct_items_report(spark, args.source, **feed_options)
+    else:
+        hashes = SeededHashes(args.depth, args.width, args.seed)
+        frequencies = consume_feed(spark, args.source, **feed_options)
+        report, top_items = compare_with_sketch(frequencies, hashes, args.left, args.right, args.k)
+        print(f"Sketch of {args.depth} x {args.width}, [{args.left}, {args.right}], top {args.k}:")
+        if args.k <= MAX_PRINTED_K:
+            top_items.orderBy("port", "place").show(MAX_PRINTED_ROWS, truncate=False)
+    report.orderBy("port").show(MAX_PRINTED_ROWS, truncate=False)
 
-    item, freq = F.col("item"), F.col("freq")
-    in_range = frequencies.where(item.between(left, right))
-    sketches = build_sketch(in_range, hashes, ["port"], weight=freq).checkpoint()
-    top_items = top_item_estimates(in_range, sketches, hashes, k)
 
-    freq_in_range = F.when(item.between(left, right), freq)
-    exact = frequencies.groupBy("port").agg(
-        F.sum(F.when(item.isNotNull(), freq).otherwise(0)).alias("n_items"),
-        F.zeroifnull(F.sum(freq_in_range)).alias("n_in_range"),
-        F.count(freq_in_range).alias("n_distinct"),
-        (F.sum(F.pow(freq_in_range, 2)) / F.pow(F.sum(freq_in_range), 2)).alias("f2"),
-    )
-    errors = top_items.groupBy("port").agg(
-        F.avg(F.abs(freq - F.col("est_freq")) / freq).alias("avg_rel_err")
-    )
-    moments = sketched_second_moment(sketches, ["port"]).drop("n_items")
-    return exact.join(moments, "port", "left").join(errors, "port", "left"), top_items
+if __name__ == "__main__":
+    main()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import random_color
 from tallyspark.operators.skew import salted_join
-from tallyspark.operators.triangles import find_triangles, forward_neighbors
+from tallyspark.operators.triangles import build_graph
 from tallyspark.streaming import BYTES_PER_BATCH, EDGE_FILES, EDGE_SCHEMA
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
@@ -70,7 +70,7 @@ def stream_triangle_count(
         )
         # A triangle had a date before this batch only if all of its edges had one.
         existed = old_date[0].isNotNull() & old_date[1].isNotNull() & old_date[2].isNotNull()
-        triangles = find_triangles(forward_neighbors(edges, carry=dates), carry=dates).select(
+        triangles = build_graph(edges, carry=dates).triangles.select(
             F.array_max(new_date).alias("load_date"),
             F.when(existed, F.array_max(old_date)).alias("old_date"),
             "w",
@@ -153,8 +153,8 @@ def stream_triangle_estimate(
     # A repeated micro-batch logs an equal size, which counts once, and only repeats edges.
     n_rows = spark.read.parquet(f"{work_dir}/sizes").distinct().agg(F.sum("n_rows")).scalar()
     return (
-        find_triangles(forward_neighbors(spark.read.parquet(f"{work_dir}/edges")))
-        .agg((F.count("*") * colors**2).alias("estimate"))
+        build_graph(spark.read.parquet(f"{work_dir}/edges"))
+        .triangles.agg((F.count("*") * colors**2).alias("estimate"))
         .select(n_rows.alias("n_rows"), "estimate")
     )
 
