@@ -25,6 +25,9 @@ def salted_join(
 
     Only the hashes of the ``MAX_HOT_KEYS`` largest keys are broadcast. Any other key holds less
     than ``1 / MAX_HOT_KEYS`` of the rows and is joined without salt.
+
+    A row's salt is a hash of its content, so that a retried task sends it to the same place. Equal
+    rows therefore stay together, and masses of copies should be removed first.
     """
     key_hash = F.xxhash64(*keys)
     hot_keys = (

@@ -98,24 +98,27 @@ def forward_neighbors(rows: DataFrame, keys: Sequence[str], carry: Sequence[str]
     u, v = F.col("u"), F.col("v")
     edges = rows.where(u != v).select(*keys, u.cast("long"), v.cast("long"), *carry)
     # Degrees are kept by hash, which makes them small and quick to join. Two vertices that share a
-    # hash only share a rank, and the triangles are the same under any ranking.
-    edges = edges.withColumns({f"{end}_hash": F.xxhash64(end, *keys) for end in ("u", "v")})
+    # hash only share a degree, and the triangles are the same under any ranking.
+    end_hashes = {end: F.xxhash64(end, *keys) for end in ("u", "v")}
     size = Observation()
     degrees = (
-        edges.select(F.explode(F.array("u_hash", "v_hash")).alias("hash"))
+        edges.select(F.explode(F.array(*end_hashes.values())).alias("hash"))
         .groupBy("hash")
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > LOW_DEGREE)
         .observe(size, (F.count("*") * BYTES_PER_ROW).alias("bytes"))
         .checkpoint()
     )
-    for end in ("u", "v"):
-        end_degrees = degrees.withColumnRenamed("hash", f"{end}_hash")
-        if size.get["bytes"] <= MAX_BROADCAST_BYTES:
-            edges = edges.join(F.broadcast(end_degrees), f"{end}_hash", "left")
+    fits_broadcast = size.get["bytes"] <= MAX_BROADCAST_BYTES
+    if not fits_broadcast:
+        edges = edges.distinct()
+    for end, end_hash in end_hashes.items():
+        edges = edges.withColumn("hash", end_hash)
+        if fits_broadcast:
+            edges = edges.join(F.broadcast(degrees), "hash", "left")
         else:
-            edges = salted_join(edges, end_degrees, [f"{end}_hash"], end_degrees, "left")
-        edges = edges.withColumnRenamed("n_rows", f"{end}_rows").drop(f"{end}_hash")
+            edges = salted_join(edges, degrees, ["hash"], degrees, "left")
+        edges = edges.withColumnRenamed("n_rows", f"{end}_rows").drop("hash")
 
     u_rows, v_rows = F.col("u_rows"), F.col("v_rows")
     u_is_lower = (u_rows < v_rows) | ((u_rows == v_rows) & (u < v))

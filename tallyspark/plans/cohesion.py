@@ -67,7 +67,8 @@ def peel(groups: DataFrame, members: Sequence[Sequence[str]], min_support: int)
                 # is the join key and the columns only confirm a hit.
                 lost = lookup.toDF(f"{mark}_hash", mark)
                 is_hit = F.xxhash64(*member) == F.col(f"{mark}_hash")
-                marked = marked.join(lost, is_hit & F.array_contains(mark, F.array(*member)), "left")
+                is_confirmed = F.array_contains(mark, F.array(*member))
+                marked = marked.join(lost, is_hit & is_confirmed, "left")
             losses = (
                 marked.dropna(how="all", subset=marks)
                 .select(each_member)
@@ -249,7 +250,11 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     They are found as components of edges, which each triangle connects. Connecting the triangles
     themselves would pair up all those on a busy edge.
     """
-    triangles = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet")).triangles
+    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    triangles_dir = new_work_dir(spark, "triangles")
+    graph.triangles.write.parquet(triangles_dir)
+    triangles = spark.read.schema(graph.triangles.schema).parquet(triangles_dir)
+
     at_first_side = triangles.groupBy("u", "v").agg(F.count("*").alias("triangles"))
     # An edge appears at both ends, to count vertices, but brings its numbers only to the smaller.
     low, high, null = F.least("u", "v"), F.greatest("u", "v"), F.lit(None)

@@ -133,7 +133,9 @@ def monochrome_edges(
     return edges.where(u_color == v_color).select(u_color.alias("color"), "u", "v")
 
 
-def partition_edges(spark: SparkSession, data_dir: str, groups: int = 4, seed: int = 0) -> DataFrame:
+def partition_edges(
+    spark: SparkSession, data_dir: str, groups: int = 4, seed: int = 0
+) -> DataFrame:
     """Return every edge once as ``u < v``, with an ``edge_group`` drawn for it alone."""
     return simple_graph(spark, data_dir).withColumn(
         "edge_group", random_edge_group(F.col("u"), F.col("v"), groups, seed)

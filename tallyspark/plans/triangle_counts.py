@@ -10,7 +10,7 @@ rows with a null end never change a count. Unless a job says otherwise, it reads
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import COLOR_HASHES, affine_color
@@ -172,25 +172,21 @@ def word_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     documents = spark.read.parquet(f"{data_dir}/corpus_lines.parquet")
     words = F.col("words")
-    pairs = (
-        documents.where(F.col("text").isNotNull())
-        .select(F.array_remove(F.split("text", WORD_SEPARATOR), "").alias("words"))
-        .select(words, F.posexplode(F.slice(words, 2, F.size(words))).alias("position", "v_word"))
-        .select(words[F.col("position")].alias("u_word"), "v_word")
-        .where(F.col("u_word") != F.col("v_word"))
+    texts = documents.where(F.col("text").isNotNull()).select(
+        F.array_remove(F.split("text", WORD_SEPARATOR), "").alias("words")
     )
+    pairs = texts.select(
+        words, F.posexplode(F.slice(words, 2, F.size(words))).alias("position", "v_word")
+    ).select(words[F.col("position")].alias("u_word"), "v_word")
 
     # Words can be very long, so vertices are their hashes and no pair of words is ever shuffled.
     # Among billions of words a few share a hash; all but the first of those get a negative id.
     hash_range = 2**WORD_HASH_BITS
-    same_hash = Window.partitionBy("hash").orderBy("word")
-    vocabulary = Observation()
+    same_hash = Window.partitionBy(F.pmod(F.xxhash64("word"), hash_range)).orderBy("word")
     renumbered = (
-        pairs.select(F.explode(F.array("u_word", "v_word")).alias("word"))
+        documents.select(F.explode(F.split("text", WORD_SEPARATOR)).alias("word"))
         .distinct()
-        .withColumn("hash", F.pmod(F.xxhash64("word"), hash_range))
         .withColumn("place", F.row_number().over(same_hash))
-        .observe(vocabulary, F.count("*").alias("n_words"))
         .where(F.col("place") > 1)
         .select("word", -1 - F.monotonically_increasing_id())
         .checkpoint()
@@ -204,9 +200,10 @@ def word_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     edges_dir = new_work_dir(spark, "word_graph")
     pairs.select("u", "v").write.parquet(edges_dir)
-    return count_triangles(spark.read.parquet(edges_dir)).select(
-        F.lit(vocabulary.get["n_words"]).cast("long").alias("n_vertices"), "n_edges", "triangles"
-    )
+    edges = spark.read.parquet(edges_dir).where(F.col("u") != F.col("v"))
+    vertices = edges.select(F.explode(F.array("u", "v")).alias("word_id"))
+    n_vertices = vertices.agg(F.count_distinct("word_id")).scalar()
+    return count_triangles(edges).select(n_vertices.alias("n_vertices"), "n_edges", "triangles")
 
 
 def ordered_together_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,16 +226,13 @@ def ordered_together_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_rows") > PARTS_PER_BLOCK)
         .checkpoint()
     )
-    has_large_orders = not large_orders.isEmpty()
-    in_small_orders = rows
-    if has_large_orders:
-        in_small_orders = salted_join(rows, large_orders, ["order"], large_orders, "left_anti")
-    baskets = in_small_orders.groupBy("order").agg(F.collect_set("part").alias("parts"))
-
-    bulk_orders = []
-    if has_large_orders:
-        members = salted_join(rows, large_orders, ["order"], large_orders, "left_semi")
-        members = members.distinct().checkpoint()
+    parts = F.collect_set("part").alias("parts")
+    if large_orders.isEmpty():
+        baskets, bulk_orders = rows.groupBy("order").agg(parts), []
+    else:
+        marked = salted_join(rows.distinct(), large_orders, ["order"], large_orders, "left")
+        baskets = marked.where(F.col("n_rows").isNull()).groupBy("order").agg(parts)
+        members = marked.where(F.col("n_rows").isNotNull()).drop("n_rows").checkpoint()
         sizes = members.groupBy("order").agg(F.count("*").alias("n_rows"))
         largest = sizes.where(F.col("n_rows") > PARTS_PER_BLOCK).orderBy(F.desc("n_rows"), "order")
         bulk_orders = [row.order for row in largest.take(MAX_BULK_ORDERS)]
@@ -250,7 +244,7 @@ def ordered_together_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("block", F.pmod(F.xxhash64("part"), n_blocks))
             .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
             .groupBy("order", F.least("block", "other_block"), F.greatest("block", "other_block"))
-            .agg(F.collect_set("part").alias("parts"))
+            .agg(parts)
             .select("order", "parts")
         )
 
@@ -278,12 +272,11 @@ def count_with_cliques(edges: DataFrame, masks: DataFrame, n_cliques: int) -> Da
     Two parts share a clique edge if their masks overlap. Call every other edge loose; triangles
     are counted separately by how many loose edges they have.
     """
+    # There are fewer than 2^n_cliques different masks, whatever the size of the cliques.
     n_parts = dict(masks.groupBy("mask").count().collect())
     # reach[mask] parts are in at least one of the mask's cliques. By inclusion and exclusion,
     # reach[a] + reach[b] - reach[a | b] parts share a clique with both mask a and mask b.
-    reach = [
-        sum(n for other, n in n_parts.items() if mask & other) for mask in range(2**n_cliques)
-    ]
+    reach = [sum(n for other, n in n_parts.items() if mask & other) for mask in range(2**n_cliques)]
     clique_edges = sum(n * (reach[mask] - 1) for mask, n in n_parts.items()) // 2
     ordered_triangles = sum(
         n_parts[a] * (n_parts[b] - (a == b)) * (reach[a] + reach[b] - reach[a | b] - 2)

@@ -54,7 +54,7 @@ def read_edges(
     lines = spark.read.schema("line string").text(path)
     if "dataset" in lines.columns:
         # Declare the folder name too, or Spark would read a name like 007 as a number.
-        lines = spark.read.schema("line string, dataset string").text(path)
+        lines = spark.read.schema("line string, dataset string").text(path).fillna("")
     else:
         # Spark reports file names percent-encoded, but leaves their plus signs as they are.
         file_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
@@ -68,10 +68,10 @@ def read_edges(
 
     edges.write.partitionBy("dataset").parquet(f"{output_dir}/edges")
     rejected.write.parquet(f"{output_dir}/rejected")
-    return (
-        spark.read.schema(edges.schema).parquet(f"{output_dir}/edges").select(*edges.columns),
-        spark.read.schema(rejected.schema).parquet(f"{output_dir}/rejected"),
-    )
+    # A partition folder cannot tell an empty name from null.
+    stored_edges = spark.read.schema(edges.schema).parquet(f"{output_dir}/edges").fillna("")
+    stored_rejected = spark.read.schema(rejected.schema).parquet(f"{output_dir}/rejected")
+    return stored_edges.select("dataset", "u", "v"), stored_rejected
 
 
 def edge_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

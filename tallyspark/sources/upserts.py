@@ -79,10 +79,9 @@ def word_count_upsert(documents: DataFrame, table_dir: str) -> None:
 
     A delivery is all documents of one ``load_date``; a date that is already merged is skipped.
     """
-    delivery = F.col("load_date").cast("string").alias("delivery")
-    dates = [row.delivery for row in documents.select("load_date").distinct().select(delivery).collect()]
+    dates = [str(date) for (date,) in documents.select("load_date").distinct().collect()]
     words = documents.select(
-        delivery,
+        F.col("load_date").cast("string").alias("delivery"),
         F.explode(F.split("text", WORD_SEPARATOR)).alias("word"),
         F.lit(1).cast("long").alias("n"),
         F.col("load_date").alias("first_date"),
@@ -102,10 +101,9 @@ def edge_store_upsert(edges: DataFrame, table_dir: str) -> None:
     A delivery is all rows of one ``load_date``; a date that is already merged is skipped.
     Self-loops and rows with a null end are left out.
     """
-    delivery = F.col("load_date").cast("string").alias("delivery")
-    dates = [row.delivery for row in edges.select("load_date").distinct().select(delivery).collect()]
+    dates = [str(date) for (date,) in edges.select("load_date").distinct().collect()]
     pairs = edges.where(F.col("u") != F.col("v")).select(
-        delivery,
+        F.col("load_date").cast("string").alias("delivery"),
         F.least("u", "v").alias("u"),
         F.greatest("u", "v").alias("v"),
         F.lit(1).cast("long").alias("n_rows"),
@@ -142,18 +140,18 @@ def item_frequencies_exactly_once(
             )
             records = records.join(seen, "record_id", "left_anti")
         records = records.persist()
+        rows = records.select(
+            F.lit(str(batch_id)).alias("delivery"),
+            "port",
+            "item",
+            F.lit(1).cast("long").alias("freq"),
+            F.col("batch_time").alias("last_batch_time"),
+        )
+        totals = [F.sum("freq").alias("freq"), F.max("last_batch_time").alias("last_batch_time")]
         try:
-            ids = records.select("record_id", F.lit(batch_id).cast("long").alias("batch_id"))
-            ids.write.mode("append").parquet(seen_dir)
-            rows = records.select(
-                F.lit(str(batch_id)).alias("delivery"),
-                "port",
-                "item",
-                F.lit(1).cast("long").alias("freq"),
-                F.col("batch_time").alias("last_batch_time"),
-            )
-            totals = [F.sum("freq").alias("freq"), F.max("last_batch_time").alias("last_batch_time")]
             merge_deliveries(rows, [str(batch_id)], work_dir, ["port", "item"], totals)
+            ids = records.select("record_id")
+            ids.write.mode("append").parquet(f"{seen_dir}/batch_id={batch_id}")
         finally:
             records.unpersist()
 

@@ -21,7 +21,7 @@ import math
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import parse_item
@@ -49,6 +49,18 @@ BATCH_LOG_SCHEMA = "batch_id long, attempt string, items_before long, n_items lo
 COUNT_SCHEMA = "port long, item long, freq long, attempt string"
 
 
+def classify_lines(lines: DataFrame, strict: bool) -> DataFrame:
+    """Add ``item`` and ``status``, valid or rejected; only rejected rows keep their ``line``."""
+    is_valid = F.col("item").isNotNull()
+    failure = F.raise_error(F.format_string("malformed line on port %d: %s", "port", "line"))
+    status = F.when(is_valid, "valid").otherwise(failure if strict else "rejected")
+    return (
+        lines.withColumn("item", parse_item(F.col("line")))
+        .withColumn("status", status)
+        .withColumn("line", F.when(~is_valid, F.col("line")))
+    )
+
+
 def read_item_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -58,18 +70,12 @@ def read_item_stream(
     sink commits both, so a restart can neither lose nor repeat a row of either.
     """
     work_dir = work_dir or new_work_dir(spark, "read_item_stream")
-    is_valid = F.col("item").isNotNull()
-    if_malformed = F.lit("rejected")
-    if strict:
-        if_malformed = F.raise_error(F.format_string("malformed line on port %d: %s", "port", "line"))
-    parsed = (
+    lines = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         .parquet(f"{data_dir}/{LINE_FILES}")
-        .withColumn("item", parse_item(F.col("line")))
-        .withColumn("status", F.when(is_valid, "valid").otherwise(if_malformed))
-        .withColumn("line", F.when(~is_valid, F.col("line")))
     )
+    parsed = classify_lines(lines, strict)
     (
         parsed.writeStream.format("parquet")
         .partitionBy("status")
@@ -98,10 +104,11 @@ def consume_feed(
 ) -> DataFrame:
     """Count the lines of a feed, and return ``port``, ``item`` and ``freq``.
 
-    Rejected lines are counted under a null item, and their text goes to ``rejected`` in
-    ``work_dir``. With ``idle_seconds``, the feed is followed in one-second batches until it has
-    been silent for that long; otherwise the job takes what has arrived. With ``threshold``, the
-    result ends with the batch that brings the items of all ports to that number.
+    Rejected lines are counted under a null item, and quarantined in the ``status=rejected``
+    partitions of ``counts`` in ``work_dir``. With ``idle_seconds``, the feed is followed in
+    one-second batches until it has been silent for that long; otherwise the job takes what has
+    arrived. With ``threshold``, the result ends with the batch that brings the items of all ports
+    to that number.
 
     A batch counts once it is in the ``batches`` log, which names the attempt that stored it. What
     an interrupted attempt left behind is never read, so the same ``work_dir`` can be resumed.
@@ -135,29 +142,23 @@ def consume_feed(
     last_batch_at = time.monotonic()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal n_items, last_batch_at
+        nonlocal n_logged, n_items, last_batch_at
         batch_id += first_id
         if batch_id < n_logged:
             return
         attempt = f"{batch_id}-{uuid.uuid4().hex}"
-        item = F.col("item")
         # Equal lines are counted before they are parsed, so a hot item is parsed once.
-        tallies = (
-            batch.groupBy("port", "line")
-            .agg(F.count("*").alias("freq"))
-            .withColumn("item", parse_item(F.col("line")))
-            .persist()
+        line_counts = batch.groupBy("port", "line").agg(F.count("*").alias("freq"))
+        written = Observation()
+        valid_freq = F.when(F.col("status") == "valid", F.col("freq"))
+        (
+            classify_lines(line_counts, strict)
+            .observe(written, F.zeroifnull(F.sum(valid_freq)).alias("n_items"))
+            .write.partitionBy("status")
+            .parquet(f"{counts_dir}/attempt={attempt}")
         )
-        try:
-            rejected = tallies.where(item.isNull()).drop("item")
-            if strict and (malformed := rejected.first()):
-                raise ValueError(f"malformed line on port {malformed.port}: {malformed.line!r}")
-            tallies.drop("line").write.parquet(f"{counts_dir}/attempt={attempt}")
-            rejected.write.parquet(f"{work_dir}/rejected/attempt={attempt}")
-            size = tallies.where(item.isNotNull()).agg(F.zeroifnull(F.sum("freq"))).first()[0]
-        finally:
-            tallies.unpersist()
 
+        size = written.get["n_items"]
         entry = spark.range(1, numPartitions=1).select(
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.lit(attempt).alias("attempt"),
@@ -167,8 +168,7 @@ def consume_feed(
         entry.write.mode("append").parquet(log_dir)
         if size:
             logger.info("Batch %d has %d items", batch_id, size)
-        n_items += size
-        last_batch_at = time.monotonic()
+        n_logged, n_items, last_batch_at = batch_id + 1, n_items + size, time.monotonic()
 
     limit = math.inf if threshold is None else threshold
     if n_items < limit:
@@ -183,16 +183,16 @@ def consume_feed(
         try:
             while not query.awaitTermination(0.1) and n_items < limit:
                 status = query.status
-                is_waiting = status["message"].startswith("Waiting") and not status["isDataAvailable"]
+                is_idle = status["message"].startswith("Waiting") and not status["isDataAvailable"]
                 silence = time.monotonic() - last_batch_at
-                if is_waiting and idle_seconds is not None and silence >= idle_seconds:
+                if is_idle and idle_seconds is not None and silence >= idle_seconds:
                     break
         finally:
             query.stop()
 
-    kept = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir).where(F.col("items_before") < limit)
-    if kept.isEmpty():
+    if n_logged == 0:
         return spark.createDataFrame([], COUNT_SCHEMA).drop("attempt")
+    kept = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir).where(F.col("items_before") < limit)
     return (
         spark.read.schema(COUNT_SCHEMA)
         .parquet(counts_dir)

@@ -157,61 +157,41 @@ def stream_heavy_hitters(
 ) -> DataFrame:
     """Return the items that make up ``share`` of the ``n_in_range`` items in [left, right].
 
-    Every such item is reported, none below three quarters of that share, and ``est_freq`` is at
-    most a quarter of it too low. These bounds are certain, for any order and batching.
+    Every such item is reported, none below three quarters of that share, and ``est_freq`` is off
+    by at most an eighth of the share, for any order and batching.
 
-    The state is a Misra-Gries summary of 4 / ``share`` counters. Each micro-batch adds its counts,
-    then lowers all counters by the largest that no longer fits. See Agarwal et al., "Mergeable
-    summaries" (2012).
+    The state is the Misra-Gries summary behind Spark's ``approx_top_k``. With m counters, its
+    error stays below 3 / m of the stream. Tasks exchange summaries, so items are never shuffled.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be in (0, 1], got {share}")
     work_dir = work_dir or new_work_dir(spark, "stream_heavy_hitters")
-    n_counters = math.ceil(4 / share)
-    item, count = F.col("item"), F.col("count")
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # The rollup's total has a null item. It stays in the summary as the stream's length.
-        counts = batch.rollup("item").count()
-        if batch_id > 0:
-            previous = f"{work_dir}/summaries/batch_id={batch_id - 1}"
-            counts = (
-                counts.unionByName(batch.sparkSession.read.parquet(previous).distinct())
-                .groupBy("item")
-                .agg(F.sum(count).alias("count"))
-            )
-        largest = counts.orderBy(count.desc(), item.asc_nulls_first()).limit(n_counters + 2)
-        overflow = largest.agg(F.when(F.count(item) > n_counters, F.min(count)).otherwise(0))
-        (
-            largest.withColumn("count", count - F.when(item.isNull(), 0).otherwise(overflow.scalar()))
-            .where(count > 0)
-            .write.mode("append")
-            .parquet(f"{work_dir}/summaries/batch_id={batch_id}")
-        )
+    n_candidates, n_counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(24 / share))
+    candidates = F.call_function("approx_top_k", F.col("item"), n_candidates, n_counters)
+
+    def save_candidates(summary: DataFrame, batch_id: int) -> None:
+        summary.write.mode("append").parquet(f"{work_dir}/candidates/batch_id={batch_id}")
 
     (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         .parquet(f"{data_dir}/{ITEM_FILES}")
-        .where(item.between(left, right))
-        .select("item")
-        .writeStream.foreachBatch(merge_batch)
+        .where(F.col("item").between(left, right))
+        .agg(F.count("*").alias("n_in_range"), candidates.alias("candidates"))
+        .writeStream.outputMode("complete")
+        .foreachBatch(save_candidates)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
 
-    summaries = spark.read.parquet(f"{work_dir}/summaries")
-    latest = summaries.agg(F.max("batch_id")).first()[0]
-    summary = summaries.where(F.col("batch_id") == latest).distinct()
-    n_in_range, n_counted = summary.agg(
-        F.zeroifnull(F.max(count)), F.zeroifnull(F.sum(F.when(item.isNotNull(), count)))
-    ).first()
-    # Whenever a counter lost one occurrence, n_counters others lost one too.
-    max_shortfall = (n_in_range - n_counted) / (n_counters + 1)
-    return summary.where(item.isNotNull() & (count + max_shortfall >= share * n_in_range)).select(
-        "item", count.alias("est_freq"), F.lit(n_in_range).cast("long").alias("n_in_range")
+    return (
+        spark.read.parquet(f"{work_dir}/candidates")
+        .orderBy(F.desc("batch_id"))
+        .limit(1)
+        .select(F.inline("candidates").alias("item", "est_freq"), "n_in_range")
+        .where(F.col("est_freq") >= F.col("n_in_range") * (share * 7 / 8))
     )
 
 

@@ -82,7 +82,7 @@ def awkward_rows():
     edges = [(u, v, day(rng.randint(3, 7))) for u, v in pairs] + [(None, 5, day(9))]
 
     edge_lines = [("clean.txt", f"{u},{v}") for u, v in pairs if None not in (u, v)]
-    edge_lines += [("007", "\N{BYTE ORDER MARK}1,2"), ("007", None), ("loops", "1,1")]
+    edge_lines += [("007", "\N{BYTE ORDER MARK}1,2"), ("007", None), ("", "1,1")]
     edge_lines += [("dirty + odd.txt", line) for line in MALFORMED_EDGES]
     edge_lines += [
         ("dirty + odd.txt", line)

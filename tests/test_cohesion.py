@@ -65,7 +65,8 @@ def test_routes_for_huge_graphs_match_brute_force(spark, awkward_dir, tiny_limit
 def test_peeling_follows_a_chain_of_removals_to_its_end(spark, tmp_path):
     pairs = [(0, 1), (1, 2), (2, 0), *[(n, n + 1) for n in range(2, 40)]]
     data_dir = deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in pairs])
-    assert sorted(cohesion.k_core(spark, data_dir, 2).collect()) == [(0, 2, 2), (1, 2, 2), (2, 3, 2)]
+    survivors = cohesion.k_core(spark, data_dir, k=2)
+    assert sorted(survivors.collect()) == [(0, 2, 2), (1, 2, 2), (2, 3, 2)]
 
 
 def test_components_of_long_paths_and_a_star_scattered_over_tasks(spark, tiny_limits):

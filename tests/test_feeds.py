@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyspark.operators.count_sketch import SeededHashes
 from tallyspark.streaming import feeds
@@ -50,7 +51,8 @@ def test_one_port_of_a_capture_with_its_quarantine_and_log(spark, tmp_path, capl
     data_dir, work_dir = deliver(tmp_path, "stream_lines", rows), str(tmp_path / "state")
     with caplog.at_level(logging.INFO, feeds.logger.name):
         report = feeds.distinct_items_report(spark, data_dir, port=1, work_dir=work_dir)
-    rejected = spark.read.parquet(f"{work_dir}/rejected").select("port", "line", "freq")
+    counts = spark.read.parquet(f"{work_dir}/counts")
+    rejected = counts.where(F.col("status") == "rejected").select("port", "line", "freq")
     assert report.collect() == [(1, 3, 2, 2, 5)]
     assert rejected.collect() == [(1, "ping", 2)]
     assert "Batch 0 has 3 items" in caplog.messages
@@ -78,6 +80,17 @@ def test_a_live_feed_is_left_at_the_threshold_and_can_be_resumed(spark, tmp_path
     assert spark.streams.active == []
 
 
+def test_each_socket_connection_adds_to_the_stored_counts(spark, tmp_path, monkeypatch):
+    # A folder stands in for the connection, which sends the same three lines every time.
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "lines").write_text("1\n2\n2\n")
+    connection = spark.readStream.text(str(tmp_path / "feed"))
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: connection)
+    for n in (1, 2):
+        counts = feeds.consume_feed(spark, "host", "socket", 7, f"{tmp_path}/state", idle_seconds=0)
+        assert sorted(counts.collect()) == [(7, 1, n), (7, 2, 2 * n)]
+
+
 def test_sketch_reports_are_exact_or_within_their_bounds(spark, data_dir):
     parsed = run_sql(data_dir, PARSED)
     by_port = defaultdict(list)

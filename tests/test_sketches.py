@@ -91,7 +91,8 @@ def test_learned_items_are_stored_for_later_traffic(spark, awkward_dir, tmp_path
     store_dir = str(tmp_path / "store")
     sketches.learned_sketch_frequencies(spark, awkward_dir, store_dir, k=1)
     later = spark.createDataFrame([(2,), (2,), (2,), (99,), (None,)], "item long")
-    hashes = PolynomialHashes.from_table(spark.read.parquet(f"{awkward_dir}/sketch_hashes.parquet"), 1)
+    coefficients = spark.read.parquet(f"{awkward_dir}/sketch_hashes.parquet")
+    hashes = PolynomialHashes.from_table(coefficients, width=1)
     estimates = sketches.estimate_apart_from_heavy(later, spark.read.parquet(store_dir), hashes)
     assert sorted(estimates.collect()) == [(2, True, 3, 3.0), (99, False, 1, 1.0)]
 

@@ -46,7 +46,7 @@ def run_with_interruptions(spark, tmp_path, crash_after_write):
         (timeline.stream_progress, "stream_items", [1, 2]),
         (timeline.stream_window_report, "stream_items", [1]),
         (summaries.count_sketch, "stream_items", [1]),
-        (feeds.distinct_items_report, "stream_lines", [2, 4]),
+        (feeds.distinct_items_report, "stream_lines", [2, 3]),
         (triangles.stream_triangle_count, "graph_edges", [2]),
     ],
 )
@@ -81,7 +81,7 @@ def test_estimates_survive_interruptions(
 
 
 def test_records_count_once_across_deliveries_and_crashes(run_with_interruptions, awkward_dir):
-    table = run_with_interruptions(item_frequencies_exactly_once, "stream_items", [1, 3, 4])
+    table = run_with_interruptions(item_frequencies_exactly_once, "stream_items", [2, 3, 2])
     expected = run_sql(
         awkward_dir,
         """SELECT port, item, count(DISTINCT record_id), max(batch_time)
@@ -124,7 +124,7 @@ def assert_heavy_hitters(rows, data_dir, share):
     for item, estimate, n_in_range in rows:
         assert n_in_range == exact.total()
         assert exact[item] >= 0.75 * bar
-        assert 0 <= exact[item] - estimate <= 0.25 * bar
+        assert abs(exact[item] - estimate) <= 0.125 * bar
 
 
 def test_heavy_hitters_keep_their_guarantee(spark, data_dir):
@@ -134,13 +134,14 @@ def test_heavy_hitters_keep_their_guarantee(spark, data_dir):
 def test_heavy_hitters_find_an_item_that_leads_no_batch(spark, tmp_path):
     work_dir = str(tmp_path / "state")
     for number in range(1, 5):
-        items = [7] * 100 + [10 * number] * 101 + [1000 * number + n % 60 for n in range(799)]
+        items = [7] * 100 + [10 * number] * 101 + [1000 * number + n for n in range(799)]
         data_dir = deliver(tmp_path, "stream_items", [(0, 1, second(0), item) for item in items])
         rows = summaries.stream_heavy_hitters(spark, data_dir, work_dir, share=0.1).collect()
         assert_heavy_hitters(rows, data_dir, 0.1)
     assert [row.item for row in rows] == [7]
-    state_sizes = spark.read.parquet(f"{work_dir}/summaries").groupBy("batch_id").count()
-    assert all(size <= 41 for _, size in state_sizes.collect())
+    # Keeping all 3,200 different items with their counts would take 51 kB.
+    state = spark.read.format("statestore").load(f"{work_dir}/checkpoint")
+    assert len(state.first().value.buf) < 8_000
 
 
 def test_stream_estimate_equals_the_batch_estimate_from_few_edges(spark, data_dir, tmp_path):

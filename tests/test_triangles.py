@@ -84,7 +84,8 @@ def test_adjacency_blocks_partition_each_neighbor_list(spark, awkward_dir):
     for vertex, _, neighbors in graphs.adjacency_blocks(spark, awkward_dir, 10).collect():
         assert neighbors == sorted(neighbors) and len(neighbors) <= 20
         gathered.setdefault(vertex, []).extend(neighbors)
-    assert {v: sorted(n) for v, n in gathered.items()} == {v: sorted(n) for v, n in expected.items()}
+    assert gathered.keys() == expected.keys()
+    assert all(sorted(gathered[vertex]) == sorted(expected[vertex]) for vertex in expected)
 
 
 def test_edge_groups_are_even_and_counted_exactly(spark, data_dir):
@@ -101,7 +102,8 @@ def test_edge_groups_are_even_and_counted_exactly(spark, data_dir):
     assert sorted(triangle_estimates.triangles_by_edge_group(spark, data_dir).collect()) == [
         (number, len(groups[number]), found[number], estimate) for number in range(4)
     ]
-    assert triangle_estimates.approx_triangles_edge_partitions(spark, data_dir).first()[0] == estimate
+    total = triangle_estimates.approx_triangles_edge_partitions(spark, data_dir)
+    assert total.collect() == [(estimate,)]
 
 
 def test_a_triangle_is_single_colored_once_in_colors_squared(spark):
@@ -174,7 +176,7 @@ def edge_files(tmp_path):
     return str(folder)
 
 
-def test_read_edges_keeps_valid_lines_as_written_and_sets_the_rest_aside(spark, edge_files, tmp_path):
+def test_read_edges_keeps_valid_lines_and_sets_the_rest_aside(spark, edge_files, tmp_path):
     edges, rejected = read_edges(spark, edge_files, str(tmp_path / "out"))
     small = edges.where(F.col("dataset") == "a b+c%.txt").select("u", "v")
     assert sorted(small.collect()) == [(0, 7), (7, 7), (7, 8), (8, 0)]

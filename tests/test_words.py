@@ -18,7 +18,7 @@ def test_only_lf_cr_and_crlf_end_a_document(spark, tmp_path):
 
 
 def test_documents_survive_a_round_trip_through_files(spark, tmp_path):
-    texts = ["\N{BYTE ORDER MARK}first", "", " padded\t", "\N{BYTE ORDER MARK}later", "twice", "twice"]
+    texts = ["\N{BYTE ORDER MARK}first", "", " padded\t", "\N{BYTE ORDER MARK}later", "x", "x"]
     documents = spark.createDataFrame([(text,) for text in [None, *texts]], "text string")
     write_documents(documents.coalesce(1), str(tmp_path / "files"))
     assert [row.text for row in read_documents(spark, str(tmp_path / "files")).collect()] == texts
