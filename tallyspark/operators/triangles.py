@@ -144,6 +144,7 @@ def count_triangles(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Without ``keys`` there is always exactly one row.
     """
     graph = build_graph(rows, keys)
+    # One aggregation counts both: the edges are the rows without a third vertex.
     return (
         graph.triangles.unionByName(graph.edges, allowMissingColumns=True)
         .groupBy(*keys)

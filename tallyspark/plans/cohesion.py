@@ -32,11 +32,13 @@ LINKS_PER_BUCKET = 200_000
 ARROW_BATCHES_PER_SLICE = 100
 
 
-def peel(groups: DataFrame, members: Sequence[Sequence[str]], min_support: int) -> DataFrame:
+def peel(
+    groups: DataFrame, members: Sequence[Sequence[str]], min_support: int
+) -> tuple[DataFrame, DataFrame]:
     """Remove members that are in too few groups, and their groups, until no such member is left.
 
-    A group is an edge with its two ends or a triangle with its three sides. Returns the surviving
-    members, in the columns of the first, with their ``support``: their surviving groups.
+    A group is an edge with its two ends or a triangle with its three sides. Returns the members
+    before and after peeling, in the columns of the first, with their ``support`` in groups.
 
     A large wave of removals rewrites the groups. Once the waves are small, which they soon are,
     the groups stay put and only the growing list of removed members is passed around.
@@ -55,6 +57,8 @@ def peel(groups: DataFrame, members: Sequence[Sequence[str]], min_support: int)
         supports = groups.select(each_member).groupBy(key).agg(F.count("*").alias("support"))
         supports.write.parquet(f"{work_dir}/supports-{wave}")
         supports = spark.read.schema(supports.schema).parquet(f"{work_dir}/supports-{wave}")
+        if wave == 0:
+            initial_supports = supports
         removed = supports.where(is_weak).select(key)
         n_removed = removed.count()
 
@@ -85,7 +89,7 @@ def peel(groups: DataFrame, members: Sequence[Sequence[str]], min_support: int)
             removed.observe(size, F.count("*").alias("n")).write.parquet(removed_dir)
             removed = spark.read.schema(removed.schema).parquet(removed_dir)
             if size.get["n"] == n_removed:
-                return remaining.where(~is_weak)
+                return initial_supports, remaining.where(~is_weak)
             n_removed = size.get["n"]
 
         for member in members:
@@ -106,12 +110,10 @@ def k_core(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
         .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         .distinct()
     )
-    degrees = (
-        edges.select(F.explode(F.array("u", "v")).alias("vertex"))
-        .groupBy("vertex")
-        .agg(F.count("*").alias("degree"))
+    degrees, core_degrees = peel(edges, ENDS, k)
+    return degrees.toDF("vertex", "degree").join(
+        core_degrees.toDF("vertex", "core_degree"), "vertex"
     )
-    return degrees.join(peel(edges, ENDS, k).toDF("vertex", "core_degree"), "vertex")
 
 
 def k_truss(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -122,7 +124,8 @@ def k_truss(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
     graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
-    return peel(graph.triangles, SIDES, k - 2).select(
+    _, truss = peel(graph.triangles, SIDES, k - 2)
+    return truss.select(
         F.least("u", "v").alias("u"),
         F.greatest("u", "v").alias("v"),
         F.col("support").alias("triangles"),

@@ -86,11 +86,13 @@ def range_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     n_passes = max(math.ceil(proper_ranges.count() / RANGES_PER_PASS), 1)
     if n_passes > 1:
         frequencies = frequencies.checkpoint()
+    # Every interval starts with a blank row, so that those without items stay in the result.
     covered = ranges.select("range_id")
     for number in range(n_passes):
         part = proper_ranges.where(F.pmod(F.xxhash64("range_id"), n_passes) == number)
         ends = part.select("left_end", "right_end").collect()
         cuts = sorted({cut for left, right in ends for cut in (left, right + 1) if cut <= MAX_ITEM})
+        # As JSON, the cuts reach the JVM in one call rather than in thousands of literals.
         cut_array = F.from_json(F.lit(json.dumps(cuts)), "array<long>")
 
         # Binary search: an item's segment is the number of cuts at or below it.
@@ -106,6 +108,7 @@ def range_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(F.struct((-F.col("freq")).alias("minus_freq"), "item")).alias("top"),
         )
 
+        # An interval that ends at the largest integer has no cut after it, and runs to the end.
         first = F.array_position(cut_array, F.col("left_end"))
         last = F.array_position(cut_array, F.try_add("right_end", F.lit(1))) - 1
         spanned = F.sequence(first, F.coalesce(last, F.lit(len(cuts))))

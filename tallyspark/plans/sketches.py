@@ -188,6 +188,7 @@ def sketch_heavy_changes(
         .agg(F.sqrt(F.median("squares")))
         .first()[0]
     )
+    # The cut lies midway between the changes that must be reported and those that must not.
     return (
         with_estimates(items.select("item"), difference, hashes)
         .withColumnRenamed("est_freq", "est_change")
@@ -375,16 +376,18 @@ def top_k_relative_error(
         .groupBy("item")
         .agg(F.count("*").alias("freq"))
     )
-    sketch = build_sketch(frequencies, hashes, weight=F.col("freq"))
-    top_items = with_coordinates(frequencies.orderBy(F.desc("freq"), "item").limit(k), hashes)
-    cells, top_cells = (
-        side.withColumn("sketch_width", F.explode(F.lit(sorted(set(widths))))).withColumn(
-            "bucket", F.col("bucket") % F.col("sketch_width")
-        )
-        for side in (sketch, top_items)
+    each_width = F.explode(F.lit(sorted(set(widths)))).alias("sketch_width")
+    folded_bucket = F.col("bucket") % F.col("sketch_width")
+    top_cells = (
+        with_coordinates(frequencies.orderBy(F.desc("freq"), "item").limit(k), hashes)
+        .select("*", each_width)
+        .withColumn("bucket", folded_bucket)
     )
     return (
-        cells.join(top_cells, ["sketch_width", "sketch_row", "bucket"])
+        build_sketch(frequencies, hashes, weight=F.col("freq"))
+        .select("*", each_width)
+        .withColumn("bucket", folded_bucket)
+        .join(top_cells, ["sketch_width", "sketch_row", "bucket"])
         .groupBy("sketch_width", "item", "freq", "sketch_row")
         .agg(F.sum(F.col("sign") * F.col("counter")).alias("vote"))
         .groupBy("sketch_width", "item", "freq")

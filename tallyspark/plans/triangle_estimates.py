@@ -30,6 +30,7 @@ from tallyspark.workspace import ensure_checkpoint_dir
 
 ROUNDS_PER_PASS = 4
 NEIGHBORS_PER_BLOCK = 50_000
+FAILURE_CHANCE = 1e-9
 
 
 def triangles_by_color(
@@ -132,50 +133,37 @@ def triangle_accuracy_sweep(
     relative to the exact count. That count visits every triangle anyway, so each setting just
     tallies the triangles it would have kept, and the whole sweep costs one exact run.
     """
+    if repetitions < 1:
+        raise ValueError(f"repetitions must be at least 1, got {repetitions}")
     edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    u, v, w = F.col("u"), F.col("v"), F.col("w")
-    if min(*color_counts, repetitions) < 1:
-        raise ValueError("color counts and repetitions must be at least 1")
-    # A draw from a multiple of C choices, taken mod C, is the draw from C choices. Three draws
-    # agree mod C exactly if C divides both their differences, so those are all that is kept.
-    choices = math.lcm(*color_counts)
-    trials = [[random_edge_group(a, b, choices, seed) for a, b in ((u, v), (u, w), (v, w))]]
-    for run in range(1, repetitions + 1):
-        trials.append([random_color(corner, choices, seed, run) for corner in (u, v, w)])
-    stacked = [column for run, draws in enumerate(trials) for column in (F.lit(run), *draws)]
-    gaps = (
-        build_graph(edges)
-        .triangles.select(F.stack(F.lit(len(trials)), *stacked))
-        .toDF("run", "first", "second", "third")
-        .groupBy(
-            "run",
-            F.pmod(F.col("second") - F.col("first"), choices).alias("gap"),
-            F.pmod(F.col("third") - F.col("first"), choices).alias("other_gap"),
-        )
-        .agg(F.count("*").alias("triangles"))
-    )
-
-    # Run 0 is the edge groups' and the others are the colorings'.
-    colors, run, triangles = F.col("colors"), F.col("run"), F.col("triangles")
-    each_count = F.explode(F.lit(sorted(set(color_counts)))).alias("colors")
-    survives = (F.col("gap") % colors == 0) & (F.col("other_gap") % colors == 0)
+    color_counts = sorted(set(color_counts))
+
+    u, v, w, run = F.col("u"), F.col("v"), F.col("w"), F.col("run")
+    settings = []
+    for count in color_counts:
+        u_color, v_color, w_color = (random_color(end, count, seed, run) for end in (u, v, w))
+        uv, uw, vw = (random_edge_group(a, b, count, seed) for a, b in ((u, v), (u, w), (v, w)))
+        in_one_color = F.count_if((u_color == v_color) & (u_color == w_color))
+        in_one_group = F.count_if((run == 1) & (uv == uw) & (uv == vw))
+        settings.append(F.struct(F.lit(count), in_one_color * count**2, in_one_group * count**2))
     estimates = (
-        gaps.select("*", each_count)
-        .groupBy("colors", "run")
-        .agg(
-            F.sum(triangles).alias("triangles"),
-            F.sum(F.when(survives, triangles * colors * colors).otherwise(0)).alias("estimate"),
-        )
+        build_graph(edges)
+        .triangles.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(repetitions))))
+        .groupBy("run")
+        .agg(F.count("*").alias("triangles"), F.array(*settings).alias("settings"))
+        .select("triangles", F.inline("settings").alias("colors", "by_color", "by_group"))
         .groupBy("colors", "triangles")
         .agg(
-            F.floor(F.median(F.when(run > 0, F.col("estimate")))).alias("node_color_estimate"),
-            F.max(F.when(run == 0, F.col("estimate"))).alias("edge_group_estimate"),
+            F.floor(F.median("by_color")).alias("node_color_estimate"),
+            F.sum("by_group").alias("edge_group_estimate"),
         )
     )
+
+    colors, triangles = F.col("colors"), F.col("triangles")
     by_color, by_group = F.col("node_color_estimate"), F.col("edge_group_estimate")
     return (
         spark.range(1)
-        .select(each_count)
+        .select(F.explode(F.lit(color_counts)).alias("colors"))
         .join(estimates, "colors", "left")
         .fillna(0)
         .select(
@@ -220,6 +208,7 @@ def adaptive_triangle_estimate(
         color_counts = schedule[start : start + ROUNDS_PER_PASS]
         each_count = F.explode(F.lit(color_counts)).alias("colors")
         kept = build_graph(edges.where(edge_bits % color_counts[-1] == 0))
+        # Edges are the rows without a third vertex, and one blank row keeps an empty round.
         counted = (
             kept.triangles.unionByName(kept.edges, allowMissingColumns=True)
             .select("w", F.coalesce(triangle_bits, edge_bits).alias("bits"))
@@ -255,7 +244,8 @@ def approx_average_clustering(
     # The lower limit bounds the sample, which is broadcast, at 1.2 million wedges.
     if not 0.003 <= tolerance < 1:
         raise ValueError("tolerance must be in [0.003, 1); vertex_clustering gives exact values")
-    n_wedges = math.ceil(math.log(2 / 1e-9) / (2 * tolerance**2))
+    # Hoeffding's inequality gives the number of draws.
+    n_wedges = math.ceil(math.log(2 / FAILURE_CHANCE) / (2 * tolerance**2))
     ensure_checkpoint_dir(spark)
 
     u, v = F.col("u"), F.col("v")
@@ -295,6 +285,7 @@ def approx_average_clustering(
         F.sum("size").over(center).alias("degree"),
     )
 
+    # A draw picks two different numbers, and whichever blocks hold them supply the neighbors.
     degree, position = F.col("degree"), F.col("pick") - F.col("offset")
     first = F.pmod(F.xxhash64(F.lit(seed), "vertex", "draw", F.lit(1)), degree)
     step = F.pmod(F.xxhash64(F.lit(seed), "vertex", "draw", F.lit(2)), degree - 1) + 1

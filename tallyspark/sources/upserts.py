@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import WORD_SEPARATOR
-from tallyspark.streaming import BYTES_PER_BATCH, ITEM_FILES, ITEM_SCHEMA
+from tallyspark.streaming import ITEM_FILES, ITEM_SCHEMA
 from tallyspark.workspace import new_work_dir
 
 LOG_SCHEMA = "version int, snapshot string, deliveries array<string>"
@@ -155,9 +155,9 @@ def item_frequencies_exactly_once(
         finally:
             records.unpersist()
 
+    # Every micro-batch writes a new version of the table, so a backlog is taken in one.
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         .parquet(f"{data_dir}/{ITEM_FILES}")
         .where(F.col("item").isNotNull())
         .writeStream.foreachBatch(merge_batch)

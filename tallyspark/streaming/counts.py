@@ -153,9 +153,9 @@ def distinct_items(
             emitted = emitted.join(F.broadcast(arrived), "item", "left_semi")
         arrived.join(emitted, "item", "left_anti").write.mode("append").parquet(table)
 
+    # Every micro-batch scans the table, so a backlog is taken in one.
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         .parquet(f"{data_dir}/{ITEM_FILES}")
         .where(F.col("item").between(left, right))
         .select("item")

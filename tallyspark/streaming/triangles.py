@@ -99,9 +99,9 @@ def stream_triangle_count(
         changed = edges.where(~new_date.eqNullSafe(old_date)).drop("old_date")
         changed.write.mode("append").parquet(f"{work_dir}/edges/batch_id={batch_id}")
 
+    # Every micro-batch scans the stored edges, so a backlog is taken in one.
     (
         spark.readStream.schema(EDGE_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         .parquet(f"{data_dir}/{EDGE_FILES}")
         .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{work_dir}/checkpoint")

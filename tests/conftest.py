@@ -16,9 +16,13 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Tests repeat the same plans, so let all queries share a large cache of generated code.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # An offset of 5:45 exposes any job whose UTC windows depend on the session's time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
