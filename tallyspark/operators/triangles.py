@@ -49,8 +49,11 @@ def build_graph(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str]
     arrays = ("neighbors", *carry)
     size = Observation()
     row_bytes = F.size("neighbors") * (BYTES_PER_VALUE * len(arrays)) + BYTES_PER_ROW
+    # A checkpoint keeps the identity of its input's columns. Redefining the keys gives them a new
+    # one, without which Spark can fail to analyze a join of the results with ``rows``.
     lists = (
         forward_neighbors(rows, keys, carry)
+        .withColumns({key: F.col(key) for key in keys})
         .observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
         .checkpoint()
     )

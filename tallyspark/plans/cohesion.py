@@ -63,12 +63,12 @@ def peel(
         n_removed = removed.count()
 
         while n_removed <= max_removed:
+            # A single long is several times faster to look up than two columns, so the join key is
+            # a hash. The columns confirm a hit by containment; an equality would join the key.
             lookup = F.broadcast(removed.select(F.xxhash64(*key), F.array(F.array(*key))))
             marks = [f"lost_{number}" for number in range(len(members))]
             marked = groups
             for member, mark in zip(members, marks):
-                # A single long is several times faster to look up than two columns, so the hash
-                # is the join key and the columns only confirm a hit.
                 lost = lookup.toDF(f"{mark}_hash", mark)
                 is_hit = F.xxhash64(*member) == F.col(f"{mark}_hash")
                 is_confirmed = F.array_contains(mark, F.array(*member))
@@ -138,8 +138,8 @@ def connected_components(groups: DataFrame, members: Sequence[Sequence[str]]) ->
     Members are returned in the columns of the first, and roots in those columns with ``root_`` in
     front. Tasks solve bounded pieces of the graph in memory and replace each piece by links from
     its nodes to their roots. The links are then regrouped by node, where the different roots given
-    to one node meet and merge. A node that is nobody's root drops out, so the graph shrinks by a
-    large factor per round, however long its paths are.
+    to one node meet and merge. A node that is nobody's root drops out, so the graph shrinks
+    geometrically, however long its paths are.
     """
     spark = groups.sparkSession
     work_dir = new_work_dir(spark, "components")
@@ -149,6 +149,7 @@ def connected_components(groups: DataFrame, members: Sequence[Sequence[str]]) ->
 
     def contract(table: pa.Table, linked: Sequence[Sequence[str]]) -> pa.Table:
         """Link each node of ``table`` to the one with the lowest hash that it is connected to."""
+        # Stack the linked members below each other, and give every different node a code.
         ends = pd.DataFrame(
             {
                 name: np.concatenate([table[member[n]].to_numpy() for member in linked], dtype="i8")
@@ -215,6 +216,7 @@ def connected_components(groups: DataFrame, members: Sequence[Sequence[str]]) ->
             .write.parquet(f"{work_dir}/labels-{number}")
         )
         labels = spark.read.schema(labels.schema).parquet(f"{work_dir}/labels-{number}")
+    # The final roots are the only nodes still without a label: each is its own.
     return labels.union(labels.select(root).distinct().select(*root, *root))
 
 

@@ -19,6 +19,7 @@ from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import build_graph, count_triangles
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
+# Word ids are hashes of this width. Words that need another id are broadcast up to this number.
 WORD_HASH_BITS = 62
 MAX_BROADCAST_WORDS = 1_000
 
@@ -226,58 +227,74 @@ def ordered_together_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_rows") > PARTS_PER_BLOCK)
         .checkpoint()
     )
-    parts = F.collect_set("part").alias("parts")
     if large_orders.isEmpty():
-        baskets, bulk_orders = rows.groupBy("order").agg(parts), []
+        baskets, masks = rows.groupBy("order").agg(F.collect_set("part").alias("parts")), None
     else:
-        marked = salted_join(rows.distinct(), large_orders, ["order"], large_orders, "left")
-        baskets = marked.where(F.col("n_rows").isNull()).groupBy("order").agg(parts)
-        members = marked.where(F.col("n_rows").isNotNull()).drop("n_rows").checkpoint()
-        sizes = members.groupBy("order").agg(F.count("*").alias("n_rows"))
-        largest = sizes.where(F.col("n_rows") > PARTS_PER_BLOCK).orderBy(F.desc("n_rows"), "order")
-        bulk_orders = [row.order for row in largest.take(MAX_BULK_ORDERS)]
-        # The parts of the other large orders are dealt into blocks; every two make a basket.
-        n_blocks = F.ceil(F.col("n_rows") / PARTS_PER_BLOCK)
-        in_blocks = members.where(~F.col("order").isin(bulk_orders))
-        baskets = baskets.unionByName(
-            salted_join(in_blocks, sizes, ["order"], sizes, "inner")
-            .withColumn("block", F.pmod(F.xxhash64("part"), n_blocks))
-            .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-            .groupBy("order", F.least("block", "other_block"), F.greatest("block", "other_block"))
-            .agg(parts)
-            .select("order", "parts")
-        )
+        baskets, masks = split_large_orders(rows, large_orders)
 
     baskets = baskets.where(F.size("parts") > 1).select("parts").checkpoint()
     vertices = baskets.select(F.explode("parts").alias("part"))
     edges = baskets.select("parts", F.posexplode("parts").alias("position", "u")).select(
         "u", F.explode(F.slice("parts", 1, F.col("position"))).alias("v")
     )
-    if bulk_orders:
-        bit = F.pow(2, F.array_position(F.lit(bulk_orders), F.col("order")) - 1).cast("int")
-        in_bulk = members.where(F.col("order").isin(bulk_orders))
-        masks = in_bulk.groupBy("part").agg(F.bit_or(bit).alias("mask")).checkpoint()
-        vertices = vertices.unionByName(masks.select("part"))
-        totals = count_with_cliques(edges, masks, len(bulk_orders))
-    else:
+    if masks is None:
         totals = count_triangles(edges)
+    else:
+        totals = count_with_cliques(edges, masks)
+        vertices = vertices.unionByName(masks.select("part"))
     n_vertices = vertices.agg(F.count_distinct("part")).scalar()
     return totals.select(n_vertices.alias("n_vertices"), "n_edges", "triangles")
 
 
-def count_with_cliques(edges: DataFrame, masks: DataFrame, n_cliques: int) -> DataFrame:
-    """Return ``n_edges`` and ``triangles`` of ``edges`` plus a few cliques that stay unlisted.
+def split_large_orders(rows: DataFrame, large_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return baskets of ``parts`` for all but the bulk orders, and masks for those.
+
+    Each ``part`` of a bulk order gets a ``mask``, with one bit per bulk order that holds it.
+    """
+    marked = salted_join(rows.distinct(), large_orders, ["order"], large_orders, "left")
+    parts = F.collect_list("part").alias("parts")
+    small_baskets = marked.where(F.col("n_rows").isNull()).groupBy("order").agg(parts)
+
+    # Repeated rows may be all that made an order large, so it is measured again without them.
+    members = marked.where(F.col("n_rows").isNotNull()).drop("n_rows").checkpoint()
+    sizes = members.groupBy("order").agg(F.count("*").alias("n_rows"))
+    largest = sizes.where(F.col("n_rows") > PARTS_PER_BLOCK).orderBy(F.desc("n_rows"), "order")
+    bulk_orders = [row.order for row in largest.take(MAX_BULK_ORDERS)]
+    bulk_number = F.array_position(F.lit(bulk_orders).cast("array<long>"), F.col("order"))
+    masks = (
+        members.where(bulk_number > 0)
+        .groupBy("part")
+        .agg(F.bit_or(F.pow(2, bulk_number - 1).cast("int")).alias("mask"))
+        .checkpoint()
+    )
+
+    # The parts of the other large orders are dealt into blocks, and every two make a basket.
+    n_blocks = F.ceil(F.col("n_rows") / PARTS_PER_BLOCK)
+    block_baskets = (
+        salted_join(members.where(bulk_number == 0), sizes, ["order"], sizes, "inner")
+        .withColumn("block", F.pmod(F.xxhash64("part"), n_blocks))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .groupBy("order", F.least("block", "other_block"), F.greatest("block", "other_block"))
+        .agg(parts)
+    )
+    return small_baskets.select("parts").unionByName(block_baskets.select("parts")), masks
+
+
+def count_with_cliques(edges: DataFrame, masks: DataFrame) -> DataFrame:
+    """Return ``n_edges`` and ``triangles`` of ``edges`` plus the unlisted cliques of bulk orders.
 
-    ``masks`` gives each ``part`` in a clique a ``mask``, with one bit per clique that holds it.
-    Two parts share a clique edge if their masks overlap. Call every other edge loose; triangles
+    Two parts share a clique edge if their ``masks`` overlap. Call every other edge loose; triangles
     are counted separately by how many loose edges they have.
     """
-    # There are fewer than 2^n_cliques different masks, whatever the size of the cliques.
+    # There are fewer than 2^MAX_BULK_ORDERS different masks, whatever the size of the cliques.
+    all_masks = range(2**MAX_BULK_ORDERS)
     n_parts = dict(masks.groupBy("mask").count().collect())
     # reach[mask] parts are in at least one of the mask's cliques. By inclusion and exclusion,
     # reach[a] + reach[b] - reach[a | b] parts share a clique with both mask a and mask b.
-    reach = [sum(n for other, n in n_parts.items() if mask & other) for mask in range(2**n_cliques)]
+    reach = [sum(n for other, n in n_parts.items() if mask & other) for mask in all_masks]
     clique_edges = sum(n * (reach[mask] - 1) for mask, n in n_parts.items()) // 2
+
+    # No loose edge: each of the three clique edges finds the triangle in both directions.
     ordered_triangles = sum(
         n_parts[a] * (n_parts[b] - (a == b)) * (reach[a] + reach[b] - reach[a | b] - 2)
         for a in n_parts
@@ -314,6 +331,8 @@ def count_with_cliques(edges: DataFrame, masks: DataFrame, n_cliques: int) -> Da
         .agg(F.shiftright(F.zeroifnull(F.sum(F.col("n") * (partners - 1))), 1))
         .scalar()
     )
+
+    # Three loose edges: an ordinary triangle of the loose graph.
     return count_triangles(loose).select(
         (F.col("n_edges") + clique_edges).alias("n_edges"),
         (F.col("triangles") + two_loose + one_loose + none_loose).alias("triangles"),

@@ -61,9 +61,10 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``word`` and ``n``, its occurrences in all of ``documents``."""
     texts = spark.read.parquet(f"{data_dir}/documents.parquet").select("text")
-    # Splitting costs far more than reading, so spread a collection too small to occupy all cores.
+    # Splitting costs far more than reading, and a few small files may be a few row groups that
+    # would leave most cores idle. Only such a collection is worth spreading first.
     cores = spark.sparkContext.defaultParallelism
-    if texts.rdd.getNumPartitions() <= cores // 2:
+    if len(texts.inputFiles()) < cores and texts.rdd.getNumPartitions() <= cores:
         texts = texts.repartition(cores)
     return (
         texts.select(F.explode(F.split("text", WORD_SEPARATOR)).alias("word"))

@@ -6,14 +6,10 @@ with the same ``work_dir`` and parameters, after a crash or on a schedule, and i
 the files it has not seen. Without ``work_dir``, it starts afresh under ``spark.checkpoint.dir``.
 
 Results cover the whole stream, so there are no watermarks and late rows always count.
-"""
 
-# The braces make these names globs. A file stream refuses the plain path of a single file, but a
-# glob may match either a file or a folder of arriving files.
-DOCUMENT_FILES = "{corpus_lines.parquet}"
-EDGE_FILES = "{graph_edges.parquet}"
-ITEM_FILES = "{stream_items.parquet}"
-LINE_FILES = "{stream_lines.parquet}"
+Readers set ``recursiveFileLookup``, without which a file stream refuses a table that is a single
+file. It turns partition discovery off, so the files must hold all columns themselves.
+"""
 
 DOCUMENT_SCHEMA = "doc_id long, file_name string, load_date date, text string"
 EDGE_SCHEMA = "u long, v long, load_date date"

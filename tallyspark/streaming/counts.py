@@ -17,13 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.plans.words import count_terms
-from tallyspark.streaming import (
-    BYTES_PER_BATCH,
-    DOCUMENT_FILES,
-    DOCUMENT_SCHEMA,
-    ITEM_FILES,
-    ITEM_SCHEMA,
-)
+from tallyspark.streaming import BYTES_PER_BATCH, DOCUMENT_SCHEMA, ITEM_SCHEMA
 from tallyspark.workspace import new_work_dir
 
 MIN_ITEM, MAX_ITEM = -(2**63), 2**63 - 1
@@ -66,7 +60,8 @@ def filter_range(
     in_range = (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .select("record_id", "port", "item")
     )
@@ -92,7 +87,8 @@ def range_length(
     (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .agg(F.count("*").alias("n_in_range"))
         .writeStream.outputMode("complete")
@@ -116,7 +112,8 @@ def largest_item(spark: SparkSession, data_dir: str, work_dir: str | None = None
     (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .agg(F.max("item").alias("max_item"))
         .writeStream.outputMode("complete")
         .foreachBatch(lambda total, _: total.write.mode("append").parquet(f"{work_dir}/maxima"))
@@ -156,7 +153,8 @@ def distinct_items(
     # Every micro-batch scans the table, so a backlog is taken in one.
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .select("item")
         .writeStream.foreachBatch(append_new_items)
@@ -200,7 +198,8 @@ def item_frequencies(
     frequencies = (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .groupBy("item")
         .agg(F.count("*").alias("freq"))
@@ -224,7 +223,8 @@ def stream_word_count(spark: SparkSession, data_dir: str, work_dir: str | None =
     documents = (
         spark.readStream.schema(DOCUMENT_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{DOCUMENT_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/corpus_lines.parquet")
     )
     counts = (
         count_terms(documents)

@@ -31,7 +31,7 @@ from tallyspark.operators.count_sketch import (
     sketched_second_moment,
     with_coordinates,
 )
-from tallyspark.streaming import BYTES_PER_BATCH, LINE_FILES, LINE_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, LINE_SCHEMA
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
@@ -73,7 +73,8 @@ def read_item_stream(
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{LINE_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_lines.parquet")
     )
     parsed = classify_lines(lines, strict)
     (
@@ -126,7 +127,8 @@ def consume_feed(
     checkpoint, first_id = f"{work_dir}/checkpoint", 0
     files = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if source_format == "capture":
-        lines = files.schema(LINE_SCHEMA).parquet(f"{source}/{LINE_FILES}")
+        capture = files.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
+        lines = capture.parquet(f"{source}/stream_lines.parquet")
         if port is not None:
             lines = lines.where(F.col("port") == port)
     elif source_format == "text":
@@ -180,6 +182,7 @@ def consume_feed(
             .trigger(**trigger)
             .start()
         )
+        # A query cannot be stopped from inside its own batch, so this thread watches for the end.
         try:
             while not query.awaitTermination(0.1) and n_items < limit:
                 status = query.status
@@ -192,6 +195,7 @@ def consume_feed(
 
     if n_logged == 0:
         return spark.createDataFrame([], COUNT_SCHEMA).drop("attempt")
+    # A batch that slipped in before the stop stays stored, for a later run with a higher threshold.
     kept = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir).where(F.col("items_before") < limit)
     return (
         spark.read.schema(COUNT_SCHEMA)
@@ -334,6 +338,7 @@ def main(argv: list[str] | None = None) -> None:
         command.add_argument("--source-format", choices=SOURCE_FORMATS, default="capture")
         command.add_argument("--follow", action="store_true", help="wait for more; sockets do")
         command.add_argument("--idle-seconds", type=float, default=math.inf)
+        command.add_argument("--output", help="new folder in which to store the report as well")
         command.add_argument("--threshold", type=int, help=f"when following: {LIVE_THRESHOLD}")
     for command in (ingest, distinct, sketch):
         command.add_argument("--work-dir", help="folder for the job's tables; reuse it to resume")
@@ -369,6 +374,9 @@ def main(argv: list[str] | None = None) -> None:
         print(f"Sketch of {args.depth} x {args.width}, [{args.left}, {args.right}], top {args.k}:")
         if args.k <= MAX_PRINTED_K:
             top_items.orderBy("port", "place").show(MAX_PRINTED_ROWS, truncate=False)
+    if args.output:
+        report.write.parquet(args.output)
+        report = spark.read.parquet(args.output)
     report.orderBy("port").show(MAX_PRINTED_ROWS, truncate=False)
 
 

@@ -18,7 +18,7 @@ from tallyspark.operators.count_sketch import (
     build_sketch,
     sketched_second_moment,
 )
-from tallyspark.streaming import BYTES_PER_BATCH, ITEM_FILES, ITEM_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, ITEM_SCHEMA
 from tallyspark.workspace import new_work_dir
 
 # 2^15 HyperLogLog registers take 32 KiB and have a standard error of 0.6%.
@@ -39,7 +39,8 @@ def count_sketch(
     in_range = (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
     )
 
@@ -80,7 +81,8 @@ def estimate_second_moment(
     in_range = (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
     )
 
@@ -121,7 +123,8 @@ def approx_distinct_items(
     (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .groupBy("port")
         .agg(F.count("*").alias("n_items"), F.hll_sketch_agg("item", REGISTER_BITS).alias("sketch"))
@@ -175,7 +178,8 @@ def stream_heavy_hitters(
     (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .agg(F.count("*").alias("n_in_range"), candidates.alias("candidates"))
         .writeStream.outputMode("complete")

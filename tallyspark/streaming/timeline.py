@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.streaming import BYTES_PER_BATCH, ITEM_FILES, ITEM_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, ITEM_SCHEMA
 from tallyspark.workspace import new_work_dir
 
 
@@ -49,7 +49,8 @@ def batch_sizes(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .select("port", "batch_time")
         .writeStream.foreachBatch(log_sizes)
@@ -93,7 +94,8 @@ def stream_progress(
     (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .select("batch_time", "item")
         .writeStream.foreachBatch(log_progress)
@@ -145,7 +147,8 @@ def stream_window_report(
     (
         spark.readStream.schema(ITEM_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .select("port", F.window("batch_time", duration).start.alias("window_start"), "item")
         .writeStream.foreachBatch(log_frequencies)
@@ -235,7 +238,8 @@ def consume_until(
 
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .parquet(f"{data_dir}/{ITEM_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .select("batch_time", "item")
         .writeStream.foreachBatch(take_batches)

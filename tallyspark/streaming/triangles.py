@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.coloring import random_color
 from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import build_graph
-from tallyspark.streaming import BYTES_PER_BATCH, EDGE_FILES, EDGE_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, EDGE_SCHEMA
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
 MAX_BROADCAST_VERTICES = 1_000_000
@@ -102,7 +102,8 @@ def stream_triangle_count(
     # Every micro-batch scans the stored edges, so a backlog is taken in one.
     (
         spark.readStream.schema(EDGE_SCHEMA)
-        .parquet(f"{data_dir}/{EDGE_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/graph_edges.parquet")
         .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -140,7 +141,8 @@ def stream_triangle_estimate(
     (
         spark.readStream.schema(EDGE_SCHEMA)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/{EDGE_FILES}")
+        .option("recursiveFileLookup", True)
+        .parquet(f"{data_dir}/graph_edges.parquet")
         .where(u.isNotNull() & v.isNotNull())
         .select(u, v)
         .writeStream.foreachBatch(sample_batch)

@@ -7,7 +7,7 @@ import threading
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -128,6 +128,8 @@ def test_a_narrow_sketch_reports_larger_errors(spark, awkward_dir):
 def test_feed_jobs_refuse_bad_arguments(spark, awkward_dir):
     with pytest.raises(ValueError, match="at least 1"):
         feeds.top_k_report(spark, awkward_dir, k=0)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        feeds.distinct_items_report(spark, f"{awkward_dir}/missing")
     for source_format in ("socket", "carrier pigeon"):
         with pytest.raises(ValueError, match="source"):
             feeds.consume_feed(spark, "localhost", source_format)

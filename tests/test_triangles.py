@@ -39,6 +39,13 @@ def test_known_graphs_are_counted_side_by_side(spark):
     assert sorted(counts.collect()) == sorted((name, *known[name][1:]) for name in known)
 
 
+def test_counts_join_back_to_their_input_without_adaptive_execution(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    job = triangle_counts.graph_transitivity
+    assert_matches_sql(job(session, awkward_dir), job, awkward_dir)
+
+
 def test_a_hub_with_the_smallest_id_keeps_no_list(spark):
     ensure_checkpoint_dir(spark)
     lists = forward_neighbors(spark.createDataFrame(wheel(5000), "u int, v long"), [], [])
