@@ -14,14 +14,20 @@ MAX_HOT_KEYS = 100_000
 
 
 def salted_join(
-    rows: DataFrame, values: DataFrame, keys: Sequence[str], key_sizes: DataFrame, how: str
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    key_sizes: DataFrame,
+    how: str,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``values`` on ``keys``, spreading each hot key over several tasks.
 
     ``key_sizes`` has the ``keys`` and ``n_rows``, roughly how many rows hold each. A key gets one
     salt per ``ROWS_PER_SALT`` rows and its value is copied once per salt, so ordinary keys cost
     nothing extra. Sizes only steer the salting; the result is that of the plain join. ``how`` may
-    be any join that keeps no unmatched value: inner, left, left_semi or left_anti.
+    be any join that keeps no unmatched value: inner, left, left_semi or left_anti. ``strategy``
+    is an optional join hint for the values.
 
     Only the hashes of the ``MAX_HOT_KEYS`` largest keys are broadcast. Any other key holds less
     than ``1 / MAX_HOT_KEYS`` of the rows and is joined without salt.
@@ -53,4 +59,6 @@ def salted_join(
         .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         .drop("key_hash", "n_salts")
     )
+    if strategy:
+        copied_values = copied_values.hint(strategy)
     return salted_rows.join(copied_values, [*keys, "salt"], how).drop("salt")

@@ -26,7 +26,9 @@ LOW_DEGREE = 32
 # Scanning a list up to this length is faster than building the hash set of array_intersect.
 SHORT_LIST = 100
 
+# Limits for hash tables, whose sizes are estimated from counted rows and values.
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_TASK_BYTES = 64 * 2**20
 BYTES_PER_ROW = 64
 BYTES_PER_VALUE = 8
 
@@ -73,7 +75,11 @@ def build_graph(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str]
     if size.get["bytes"] <= MAX_BROADCAST_BYTES:
         paired = at_u.join(F.broadcast(at_v), ["v", *keys])
     else:
-        paired = salted_join(at_u, at_v, ["v", *keys], at_v, "inner")
+        # The slices are by far the larger side. A hash join streams them instead of sorting them,
+        # but needs room for each task's share of the lists.
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if size.get["bytes"] <= n_tasks * MAX_TASK_BYTES else "merge"
+        paired = salted_join(at_u, at_v, ["v", *keys], at_v, "inner", strategy)
 
     w, is_long = F.col("w"), F.size("v_neighbors") > SHORT_LIST
     common = F.array_intersect("v_neighbors", "u_neighbors")

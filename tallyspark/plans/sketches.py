@@ -114,6 +114,7 @@ def merge_sketches(stored: DataFrame) -> DataFrame:
         .agg(F.max("depth"), F.count_distinct("width", "depth"), F.count("*"))
         .first()
     )
+    # Every sketch stores all of its rows, so different hashes show as more rows than one has.
     if n_shapes > 1 or n_hashes > (depth or 0):
         raise ValueError("cannot merge sketches whose width, depth or coefficients differ")
     return (
@@ -279,6 +280,37 @@ def sketch_error_by_frequency(
     )
 
 
+def top_item_errors(
+    frequencies: DataFrame, hashes: PolynomialHashes, widths: Sequence[int], k: int
+) -> DataFrame:
+    """Return the top ``k`` items' ``avg_rel_err`` per ``sketch_depth`` and ``sketch_width``.
+
+    The items are sketched only once, at the width of ``hashes``, a common multiple of ``widths``.
+    A narrower sketch's cell is the sum of the wide cells that fold onto it, and a shallower sketch
+    is the first rows.
+    """
+    each_width = F.explode(F.lit(sorted(set(widths))))
+    folded_bucket = F.col("bucket") % F.col("sketch_width")
+    top_cells = (
+        with_coordinates(frequencies.orderBy(F.desc("freq"), "item").limit(k), hashes)
+        .withColumn("sketch_width", each_width)
+        .withColumn("bucket", folded_bucket)
+    )
+    first_rows = Window.partitionBy("sketch_width", "item").orderBy("sketch_row")
+    return (
+        build_sketch(frequencies, hashes, weight=F.col("freq"))
+        .withColumn("sketch_width", each_width)
+        .withColumn("bucket", folded_bucket)
+        .join(top_cells, ["sketch_width", "sketch_row", "bucket"])
+        .groupBy("sketch_width", "item", "freq", "sketch_row")
+        .agg(F.sum(F.col("sign") * F.col("counter")).alias("vote"))
+        .withColumn("sketch_depth", F.row_number().over(first_rows))
+        .withColumn("est_freq", F.percentile("vote", 0.5).over(first_rows))
+        .groupBy("sketch_depth", "sketch_width")
+        .agg(F.avg(F.abs(F.col("freq") - F.col("est_freq")) / F.col("freq")).alias("avg_rel_err"))
+    )
+
+
 def sketch_tradeoff_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -290,12 +322,10 @@ def sketch_tradeoff_sweep(
     """Measure accuracy for every ``sketch_width`` and every ``sketch_depth`` from one row to all.
 
     ``avg_rel_err`` is over the ``k`` most frequent items, and ``f2_estimate`` stands beside the
-    exact ``f2``; all are null without items. The items are sketched only once, at a common
-    multiple of the widths, and that sketch is folded to each of them.
+    exact ``f2``; all are null without items. The whole grid takes one pass over the items.
     """
     if min(widths) < 1:
         raise ValueError(f"widths must be at least 1, got {widths}")
-    ensure_checkpoint_dir(spark)
     items = spark.read.parquet(f"{data_dir}/stream_items.parquet")
     coefficients = spark.read.parquet(f"{data_dir}/sketch_hashes.parquet")
 
@@ -305,44 +335,26 @@ def sketch_tradeoff_sweep(
         .groupBy("item")
         .agg(F.count("*").alias("freq"))
     )
-    each_width = F.explode(F.lit(sorted(set(widths)))).alias("sketch_width")
-    folded_bucket = (F.col("bucket") % F.col("sketch_width")).alias("bucket")
-    sketches = (
+    each_width = F.explode(F.lit(sorted(set(widths))))
+    row_squares = (
         build_sketch(frequencies, hashes, weight=F.col("freq"))
-        .select("*", each_width)
-        .groupBy("sketch_width", "sketch_row", folded_bucket)
+        .withColumn("sketch_width", each_width)
+        .groupBy("sketch_width", "sketch_row", F.col("bucket") % F.col("sketch_width"))
         .agg(F.sum("counter").alias("counter"))
-    )
-
-    # The n-th sketch row belongs to every sketch of depth n or more.
-    nth = F.array_position(F.lit([row["sketch_row"] for row in hashes.rows]), F.col("sketch_row"))
-    each_depth = F.explode(F.sequence(nth.cast("int"), F.lit(len(hashes.rows))))
-    shape = ["sketch_depth", "sketch_width"]
-    errors = (
-        with_coordinates(frequencies.orderBy(F.desc("freq"), "item").limit(k), hashes)
-        .select("*", each_width)
-        .withColumn("bucket", folded_bucket)
-        .join(sketches, ["sketch_width", "sketch_row", "bucket"])
-        .withColumn("sketch_depth", each_depth)
-        .groupBy(*shape, "item", "freq")
-        .agg(F.median(F.col("sign") * F.col("counter")).alias("est_freq"))
-        .groupBy(*shape)
-        .agg(F.avg(F.abs(F.col("freq") - F.col("est_freq")) / F.col("freq")).alias("avg_rel_err"))
-    )
-    moments = (
-        sketches.groupBy("sketch_width", "sketch_row")
+        .groupBy("sketch_width", "sketch_row")
         .agg(F.sum(F.pow("counter", 2)).alias("squares"))
-        .withColumn("sketch_depth", each_depth)
-        .groupBy(*shape)
-        .agg(F.median("squares").alias("squares"))
     )
 
+    first_rows = Window.partitionBy("sketch_width").orderBy("sketch_row")
     n_squared = frequencies.agg(F.pow(F.sum("freq"), 2)).scalar()
     exact_squares = frequencies.agg(F.sum(F.pow("freq", 2))).scalar()
+    shape = ["sketch_depth", "sketch_width"]
     return (
-        coefficients.select(nth.cast("int").alias("sketch_depth"), each_width)
-        .join(errors, shape, "left")
-        .join(moments, shape, "left")
+        coefficients.withColumn("sketch_width", each_width)
+        .join(row_squares, ["sketch_width", "sketch_row"], "left")
+        .withColumn("sketch_depth", F.row_number().over(first_rows))
+        .withColumn("squares", F.percentile("squares", 0.5).over(first_rows))
+        .join(top_item_errors(frequencies, hashes, widths, k), shape, "left")
         .select(
             *shape,
             "avg_rel_err",
@@ -362,8 +374,7 @@ def top_k_relative_error(
 ) -> DataFrame:
     """Return, per ``sketch_width``, the ``avg_rel_err`` of the ``k`` most frequent items.
 
-    There are no rows without items. As in ``sketch_tradeoff_sweep``, one wide sketch serves all
-    widths; here only the cells of the top items are folded out of it.
+    The sketches have all rows of ``sketch_hashes``. Without items the result is empty.
     """
     if min(widths) < 1:
         raise ValueError(f"widths must be at least 1, got {widths}")
@@ -376,25 +387,8 @@ def top_k_relative_error(
         .groupBy("item")
         .agg(F.count("*").alias("freq"))
     )
-    each_width = F.explode(F.lit(sorted(set(widths)))).alias("sketch_width")
-    folded_bucket = F.col("bucket") % F.col("sketch_width")
-    top_cells = (
-        with_coordinates(frequencies.orderBy(F.desc("freq"), "item").limit(k), hashes)
-        .select("*", each_width)
-        .withColumn("bucket", folded_bucket)
-    )
-    return (
-        build_sketch(frequencies, hashes, weight=F.col("freq"))
-        .select("*", each_width)
-        .withColumn("bucket", folded_bucket)
-        .join(top_cells, ["sketch_width", "sketch_row", "bucket"])
-        .groupBy("sketch_width", "item", "freq", "sketch_row")
-        .agg(F.sum(F.col("sign") * F.col("counter")).alias("vote"))
-        .groupBy("sketch_width", "item", "freq")
-        .agg(F.median("vote").alias("est_freq"))
-        .groupBy("sketch_width")
-        .agg(F.avg(F.abs(F.col("freq") - F.col("est_freq")) / F.col("freq")).alias("avg_rel_err"))
-    )
+    errors = top_item_errors(frequencies, hashes, widths, k)
+    return errors.where(F.col("sketch_depth") == len(hashes.rows)).drop("sketch_depth")
 
 
 def sketch_width_search(

@@ -5,7 +5,8 @@ Two estimators split the graph C ways, count the triangles that stay whole and m
 - By vertex color. Only edges whose ends share a color are kept, which is one in C. See Pagh and
   Tsourakakis, "Colorful triangle counting and a MapReduce implementation" (2012).
 - By edge group. Every edge is kept, in one of C groups, which makes neighbor lists C times
-  shorter. It varies less on graphs whose triangles crowd on a few edges.
+  shorter. That only saves work on dense graphs, but it varies less where triangles crowd on a few
+  edges.
 
 Every job reads ``graph_edges`` (u, v) from ``data_dir``, and a seed fixes its random choices.
 

@@ -13,6 +13,7 @@ nothing. Earlier snapshots stay, for readers in flight and for rollback. A table
 import argparse
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,14 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def merge_deliveries(
     rows: DataFrame,
-    deliveries: Sequence[str],
+    deliveries: Sequence[date | int],
     table_dir: str,
     keys: Sequence[str],
     totals: Sequence[Column],
 ) -> None:
     """Fold the ``rows`` of those ``deliveries`` that are not merged yet into the table.
 
-    ``rows`` has the table's columns and the name of its ``delivery``. ``totals`` are the
+    ``rows`` has the table's columns and its ``delivery``, a date or a number. ``totals`` are the
     aggregates that combine rows with equal ``keys``, which updates known keys and inserts new ones
     in a single shuffle. The first merge creates the table.
     """
@@ -50,12 +51,13 @@ def merge_deliveries(
     log_dir = f"{table_dir}/log"
     spark.createDataFrame([], LOG_SCHEMA).limit(0).write.mode("ignore").parquet(log_dir)
     log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    offered = F.lit(list(deliveries)).cast("array<string>")
-    version, snapshot, pending = log.agg(
+    offered = F.lit([str(delivery) for delivery in deliveries]).cast("array<string>")
+    version, snapshot, merged = log.agg(
         F.zeroifnull(F.max("version")),
         F.max_by("snapshot", "version"),
-        F.array_except(offered, F.flatten(F.collect_set(F.array_intersect("deliveries", offered)))),
+        F.flatten(F.collect_set(F.array_intersect("deliveries", offered))),
     ).first()
+    pending = [delivery for delivery in deliveries if str(delivery) not in merged]
     if snapshot and not pending:
         return
 
@@ -79,9 +81,9 @@ def word_count_upsert(documents: DataFrame, table_dir: str) -> None:
 
     A delivery is all documents of one ``load_date``; a date that is already merged is skipped.
     """
-    dates = [str(date) for (date,) in documents.select("load_date").distinct().collect()]
+    dates = [row.load_date for row in documents.select("load_date").distinct().collect()]
     words = documents.select(
-        F.col("load_date").cast("string").alias("delivery"),
+        F.col("load_date").alias("delivery"),
         F.explode(F.split("text", WORD_SEPARATOR)).alias("word"),
         F.lit(1).cast("long").alias("n"),
         F.col("load_date").alias("first_date"),
@@ -101,9 +103,9 @@ def edge_store_upsert(edges: DataFrame, table_dir: str) -> None:
     A delivery is all rows of one ``load_date``; a date that is already merged is skipped.
     Self-loops and rows with a null end are left out.
     """
-    dates = [str(date) for (date,) in edges.select("load_date").distinct().collect()]
+    dates = [row.load_date for row in edges.select("load_date").distinct().collect()]
     pairs = edges.where(F.col("u") != F.col("v")).select(
-        F.col("load_date").cast("string").alias("delivery"),
+        F.col("load_date").alias("delivery"),
         F.least("u", "v").alias("u"),
         F.greatest("u", "v").alias("v"),
         F.lit(1).cast("long").alias("n_rows"),
@@ -141,7 +143,7 @@ def item_frequencies_exactly_once(
             records = records.join(seen, "record_id", "left_anti")
         records = records.persist()
         rows = records.select(
-            F.lit(str(batch_id)).alias("delivery"),
+            F.lit(batch_id).alias("delivery"),
             "port",
             "item",
             F.lit(1).cast("long").alias("freq"),
@@ -149,7 +151,7 @@ def item_frequencies_exactly_once(
         )
         totals = [F.sum("freq").alias("freq"), F.max("last_batch_time").alias("last_batch_time")]
         try:
-            merge_deliveries(rows, [str(batch_id)], work_dir, ["port", "item"], totals)
+            merge_deliveries(rows, [batch_id], work_dir, ["port", "item"], totals)
             ids = records.select("record_id")
             ids.write.mode("append").parquet(f"{seen_dir}/batch_id={batch_id}")
         finally:

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over documents, edges and item feeds.
 
 A job reads its table in ``data_dir`` as a stream of arriving Parquet files, takes all that are
-there and returns the result so far. Its checkpoint and tables go to ``work_dir``. Run it again
-with the same ``work_dir`` and parameters, after a crash or on a schedule, and it continues with
-the files it has not seen. Without ``work_dir``, it starts afresh under ``spark.checkpoint.dir``.
+there (at least one) and returns the result so far. Its checkpoint and tables go to ``work_dir``.
+Run it again with the same ``work_dir`` and parameters, after a crash or on a schedule, and it
+continues with the files it has not seen. Without ``work_dir``, it starts afresh under
+``spark.checkpoint.dir``.
 
 Results cover the whole stream, so there are no watermarks and late rows always count.
 

@@ -45,6 +45,10 @@ LIVE_THRESHOLD = 10_000_000
 MAX_PRINTED_K = 20
 MAX_PRINTED_ROWS = 1_000
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+MAX_PUSHED_RANK = 1_000
+RANKING_SALTS = 1_000
+
 BATCH_LOG_SCHEMA = "batch_id long, attempt string, items_before long, n_items long"
 COUNT_SCHEMA = "port long, item long, freq long, attempt string"
 
@@ -255,10 +259,16 @@ def compare_with_sketch(
     in_range = frequencies.where(item.between(left, right))
     sketches = build_sketch(in_range, hashes, ["port"], weight=freq).checkpoint()
 
-    # Spark applies the limit on the rank within every partition before it shuffles, so a large
-    # feed sends only k rows per partition to its window.
+    # A large feed must not reach its window whole. Spark applies a small limit on the rank within
+    # every partition before it shuffles; a larger one is first applied to salted parts of the feed.
+    candidates = in_range
+    if k > MAX_PUSHED_RANK:
+        in_part = Window.partitionBy("port", F.pmod(F.xxhash64(item), RANKING_SALTS))
+        candidates = in_range.withColumn(
+            "place", F.row_number().over(in_part.orderBy(freq.desc(), item))
+        ).where(F.col("place") <= k)
     ranking = Window.partitionBy("port").orderBy(freq.desc(), item)
-    ranked = in_range.withColumn("place", F.row_number().over(ranking))
+    ranked = candidates.withColumn("place", F.row_number().over(ranking))
     top_items = (
         with_coordinates(ranked.where(F.col("place") <= k), hashes)
         .join(sketches, ["port", "sketch_row", "bucket"])

@@ -16,6 +16,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-Xms4g -Xmn1g -XX:+UseParallelGC")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -80,6 +81,8 @@ def tiny_limits(monkeypatch):
         "plans.triangle_counts.WORD_HASH_BITS": 3,
         "plans.triangle_estimates.NEIGHBORS_PER_BLOCK": 5,
         "streaming.counts.MAX_BROADCAST_ITEMS": 0,
+        "streaming.feeds.MAX_PUSHED_RANK": 0,
+        "streaming.feeds.RANKING_SALTS": 3,
         "streaming.triangles.MAX_BROADCAST_VERTICES": 0,
     }
     for name, value in limits.items():

@@ -117,6 +117,12 @@ def test_sketch_reports_are_exact_or_within_their_bounds(spark, data_dir):
         assert report.f2_estimate == pytest.approx(report.f2, rel=0.1)
 
 
+def test_long_top_lists_are_ranked_in_parts_with_the_same_result(spark, awkward_dir, request):
+    direct = sorted(feeds.top_k_report(spark, awkward_dir).collect())
+    request.getfixturevalue("tiny_limits")
+    assert sorted(feeds.top_k_report(spark, awkward_dir).collect()) == direct
+
+
 def test_a_narrow_sketch_reports_larger_errors(spark, awkward_dir):
     narrow, wide = (
         feeds.sketch_accuracy_report(spark, awkward_dir, SeededHashes(3, width), port=1).first()

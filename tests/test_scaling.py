@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.operators import skew
+from tallyspark.operators import skew, triangles
 from tallyspark.plans import frequencies, graphs, sketches, triangle_counts, words
 from tallyspark.streaming import feeds
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
+from tests.tables import assert_matches_sql
 
 
 def plan_of(result, capsys):
@@ -57,6 +58,24 @@ def test_a_feeds_top_items_are_cut_before_the_shuffle(spark, awkward_dir, capsys
     assert "row_number(), 20, Partial" in plan_of(feeds.top_k_report(spark, awkward_dir), capsys)
 
 
+@pytest.mark.parametrize(
+    "exceeded, join",
+    [
+        ([], "BroadcastHashJoin Inner"),
+        (["MAX_BROADCAST_BYTES"], "ShuffledHashJoin Inner"),
+        (["MAX_BROADCAST_BYTES", "MAX_TASK_BYTES"], "SortMergeJoin Inner"),
+    ],
+)
+def test_the_size_of_the_lists_picks_their_join(
+    spark, awkward_dir, capsys, monkeypatch, exceeded, join
+):
+    for limit in exceeded:
+        monkeypatch.setattr(triangles, limit, 10)
+    result = triangle_counts.list_triangles(spark, awkward_dir)
+    assert join in plan_of(result, capsys)
+    assert_matches_sql(result, triangle_counts.list_triangles, awkward_dir)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, tiny_limits, how):
     rows = spark.range(400).withColumn("key", F.nullif(F.floor(F.sqrt("id")), F.lit(18)))
