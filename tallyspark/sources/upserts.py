@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import WORD_SEPARATOR
-from tallyspark.streaming import ITEM_SCHEMA
+from tallyspark.streaming import FILE_OPTIONS, ITEM_SCHEMA
 from tallyspark.workspace import new_work_dir
 
 LOG_SCHEMA = "version int, snapshot string, deliveries array<string>"
@@ -160,7 +160,7 @@ def item_frequencies_exactly_once(
     # Every micro-batch writes a new version of the table, so a backlog is taken in one.
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .writeStream.foreachBatch(merge_batch)

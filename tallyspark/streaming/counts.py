@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.plans.words import count_terms
-from tallyspark.streaming import BYTES_PER_BATCH, DOCUMENT_SCHEMA, ITEM_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, DOCUMENT_SCHEMA, FILE_OPTIONS, ITEM_SCHEMA
 from tallyspark.workspace import new_work_dir
 
 MIN_ITEM, MAX_ITEM = -(2**63), 2**63 - 1
@@ -59,8 +59,7 @@ def filter_range(
     work_dir = work_dir or new_work_dir(spark, "filter_range")
     in_range = (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .select("record_id", "port", "item")
@@ -86,8 +85,7 @@ def range_length(
     work_dir = work_dir or new_work_dir(spark, "range_length")
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .agg(F.count("*").alias("n_in_range"))
@@ -111,8 +109,7 @@ def largest_item(spark: SparkSession, data_dir: str, work_dir: str | None = None
     work_dir = work_dir or new_work_dir(spark, "largest_item")
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .agg(F.max("item").alias("max_item"))
         .writeStream.outputMode("complete")
@@ -153,7 +150,7 @@ def distinct_items(
     # Every micro-batch scans the table, so a backlog is taken in one.
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .select("item")
@@ -197,8 +194,7 @@ def item_frequencies(
     table = f"{work_dir}/frequencies"
     frequencies = (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .groupBy("item")
@@ -222,8 +218,7 @@ def stream_word_count(spark: SparkSession, data_dir: str, work_dir: str | None =
     table = f"{work_dir}/counts"
     documents = (
         spark.readStream.schema(DOCUMENT_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/corpus_lines.parquet")
     )
     counts = (

@@ -31,7 +31,7 @@ from tallyspark.operators.count_sketch import (
     sketched_second_moment,
     with_coordinates,
 )
-from tallyspark.streaming import BYTES_PER_BATCH, LINE_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, FILE_OPTIONS, LINE_SCHEMA
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
@@ -76,8 +76,7 @@ def read_item_stream(
     work_dir = work_dir or new_work_dir(spark, "read_item_stream")
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_lines.parquet")
     )
     parsed = classify_lines(lines, strict)
@@ -129,10 +128,9 @@ def consume_feed(
     )
 
     checkpoint, first_id = f"{work_dir}/checkpoint", 0
-    files = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    files = spark.readStream.options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
     if source_format == "capture":
-        capture = files.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
-        lines = capture.parquet(f"{source}/stream_lines.parquet")
+        lines = files.schema(LINE_SCHEMA).parquet(f"{source}/stream_lines.parquet")
         if port is not None:
             lines = lines.where(F.col("port") == port)
     elif source_format == "text":

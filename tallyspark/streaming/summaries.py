@@ -18,7 +18,7 @@ from tallyspark.operators.count_sketch import (
     build_sketch,
     sketched_second_moment,
 )
-from tallyspark.streaming import BYTES_PER_BATCH, ITEM_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, FILE_OPTIONS, ITEM_SCHEMA
 from tallyspark.workspace import new_work_dir
 
 # 2^15 HyperLogLog registers take 32 KiB and have a standard error of 0.6%.
@@ -38,8 +38,7 @@ def count_sketch(
     coefficients = spark.read.parquet(f"{data_dir}/sketch_hashes.parquet")
     in_range = (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
     )
@@ -80,8 +79,7 @@ def estimate_second_moment(
     work_dir = work_dir or new_work_dir(spark, "estimate_second_moment")
     in_range = (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
     )
@@ -122,8 +120,7 @@ def approx_distinct_items(
 
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .groupBy("port")
@@ -177,8 +174,7 @@ def stream_heavy_hitters(
 
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .agg(F.count("*").alias("n_in_range"), candidates.alias("candidates"))

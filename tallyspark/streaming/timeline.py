@@ -5,7 +5,8 @@ items are ignored and repeated rows count each time.
 
 Each micro-batch appends its own pre-aggregated counts, so its cost does not depend on how long
 the stream has run. The counts carry the micro-batch's id, and if Spark repeats one after a crash,
-the equal rows are dropped on reading.
+the equal rows are dropped on reading. Repartitioning by key first lets one shuffle do both that and
+the sum over micro-batches.
 
     python -m tallyspark.streaming.timeline stream_progress DATA_DIR OUTPUT --work-dir STATE
 """
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.streaming import BYTES_PER_BATCH, ITEM_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, FILE_OPTIONS, ITEM_SCHEMA
 from tallyspark.workspace import new_work_dir
 
 
@@ -48,8 +49,7 @@ def batch_sizes(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .select("port", "batch_time")
@@ -93,8 +93,7 @@ def stream_progress(
 
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .select("batch_time", "item")
@@ -146,8 +145,7 @@ def stream_window_report(
 
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").between(left, right))
         .select("port", F.window("batch_time", duration).start.alias("window_start"), "item")
@@ -158,6 +156,7 @@ def stream_window_report(
         .awaitTermination()
     )
 
+    # Equally frequent items are merged into their smallest, which leaves no tie for the top item.
     freq, n_tied = F.col("freq"), F.col("n_tied")
     return (
         spark.read.parquet(f"{work_dir}/frequencies")
@@ -238,7 +237,7 @@ def consume_until(
 
     (
         spark.readStream.schema(ITEM_SCHEMA)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS)
         .parquet(f"{data_dir}/stream_items.parquet")
         .where(F.col("item").isNotNull())
         .select("batch_time", "item")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.coloring import random_color
 from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import build_graph
-from tallyspark.streaming import BYTES_PER_BATCH, EDGE_SCHEMA
+from tallyspark.streaming import BYTES_PER_BATCH, EDGE_SCHEMA, FILE_OPTIONS
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
 MAX_BROADCAST_VERTICES = 1_000_000
@@ -80,6 +80,8 @@ def stream_triangle_count(
             .groupBy(*dates)
             .agg(F.count_if(F.col("w").isNull()).alias("edges"), F.count("w").alias("triangles"))
         )
+        # Everything counts at its new date and against its old one, so the unchanged cancels out.
+        # The batch's own dates are logged even if they add nothing.
         gain_and_loss = F.stack(
             F.lit(2), new_date, "edges", "triangles", old_date, -moved.edges, -moved.triangles
         )
@@ -102,7 +104,7 @@ def stream_triangle_count(
     # Every micro-batch scans the stored edges, so a backlog is taken in one.
     (
         spark.readStream.schema(EDGE_SCHEMA)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS)
         .parquet(f"{data_dir}/graph_edges.parquet")
         .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -140,8 +142,7 @@ def stream_triangle_estimate(
 
     (
         spark.readStream.schema(EDGE_SCHEMA)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .option("recursiveFileLookup", True)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
         .parquet(f"{data_dir}/graph_edges.parquet")
         .where(u.isNotNull() & v.isNotNull())
         .select(u, v)

@@ -1,5 +1,6 @@
 """Streaming jobs must not care about arrival order, batch boundaries, restarts or crashes."""
 
+import os
 import random
 from collections import Counter
 
@@ -90,6 +91,19 @@ def test_records_count_once_across_deliveries_and_crashes(run_with_interruptions
     assert sorted_rows(table.toArrow()) == sorted_rows(expected)
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
+    work_dir = str(tmp_path / "state")
+    data_dir = deliver(tmp_path, "stream_items", [(1, 1, second(0), 5)])
+    assert counts.filter_range(spark, data_dir, work_dir).count() == 1
+
+    known = set(tmp_path.glob("stream_items.parquet/*"))
+    deliver(tmp_path, "stream_items", [(2, 1, second(0), 6)])
+    (late,) = set(tmp_path.glob("stream_items.parquet/*")) - known
+    a_year_ago = late.stat().st_mtime - 365 * 86_400
+    os.utime(late, (a_year_ago, a_year_ago))
+    assert counts.filter_range(spark, data_dir, work_dir).count() == 2
+
+
 def test_a_job_leaves_the_sessions_settings_alone(spark, awkward_dir):
     before = spark.conf.getAll
     counts.item_frequencies(spark, awkward_dir)
