@@ -93,8 +93,11 @@ def peel(
             n_removed = size.get["n"]
 
         for member in members:
-            sizes = supports.toDF(*member, "n_rows")
-            groups = salted_join(groups, removed.toDF(*member), member, sizes, "left_anti")
+            lost, sizes = removed.toDF(*member), supports.toDF(*member, "n_rows")
+            if n_removed <= MAX_BROADCAST_ROWS:
+                groups = groups.join(F.broadcast(lost), list(member), "left_anti")
+            else:
+                groups = salted_join(groups, lost, member, sizes, "left_anti")
 
 
 def k_core(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:

@@ -200,8 +200,13 @@ def word_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs = pairs.withColumn(end, F.coalesce(end, word_hash))
 
     edges_dir = new_work_dir(spark, "word_graph")
-    pairs.select("u", "v").write.parquet(edges_dir)
-    edges = spark.read.parquet(edges_dir).where(F.col("u") != F.col("v"))
+    (
+        pairs.where(F.col("u") != F.col("v"))
+        .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+        .distinct()
+        .write.parquet(edges_dir)
+    )
+    edges = spark.read.parquet(edges_dir)
     vertices = edges.select(F.explode(F.array("u", "v")).alias("word_id"))
     n_vertices = vertices.agg(F.count_distinct("word_id")).scalar()
     return count_triangles(edges).select(n_vertices.alias("n_vertices"), "n_edges", "triangles")

@@ -133,7 +133,7 @@ def item_frequencies_exactly_once(
     seen_dir = f"{work_dir}/seen_records"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        records = batch.distinct()
+        records = batch.dropDuplicates(["record_id"])
         if batch_id > 0:
             # Ids rise with time, so the batch's range of ids skips most of the stored ones.
             low, high = batch.agg(F.min("record_id"), F.max("record_id")).first()

@@ -62,6 +62,12 @@ def test_routes_for_huge_graphs_match_brute_force(spark, awkward_dir, tiny_limit
     assert sorted(job(spark, awkward_dir).collect()) == sorted(expected(pairs))
 
 
+def test_peeling_without_any_broadcast(spark, awkward_dir, tiny_limits, monkeypatch):
+    monkeypatch.setattr(cohesion, "MAX_BROADCAST_ROWS", 0)
+    pairs = brute_force.read_pairs(awkward_dir)
+    assert sorted(cohesion.k_truss(spark, awkward_dir).collect()) == sorted(truss(pairs))
+
+
 def test_peeling_follows_a_chain_of_removals_to_its_end(spark, tmp_path):
     pairs = [(0, 1), (1, 2), (2, 0), *[(n, n + 1) for n in range(2, 40)]]
     data_dir = deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in pairs])
