@@ -126,36 +126,36 @@ def item_frequencies_exactly_once(
     """Stream ``stream_items`` into a table of port, item, ``freq`` and ``last_batch_time``.
 
     Rows with one ``record_id`` are copies of a record, which counts once however far apart they
-    arrive. Each micro-batch is a delivery, so a batch replayed after a crash changes nothing. Run
-    again with the same ``work_dir`` to take the files that have arrived since.
+    arrive. A micro-batch first appends its unknown records to ``records``, and then merges them as
+    one delivery. Neither step does anything twice, so a batch replayed after a crash is harmless.
+    Run again with the same ``work_dir`` to take the files that have arrived since.
     """
     work_dir = work_dir or new_work_dir(spark, "item_frequencies_exactly_once")
-    seen_dir = f"{work_dir}/seen_records"
+    records_dir, record_schema = f"{work_dir}/records", f"{ITEM_SCHEMA}, delivery long"
+    spark.createDataFrame([], record_schema).limit(0).write.mode("ignore").parquet(records_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(["record_id"])
-        if batch_id > 0:
-            # Ids rise with time, so the batch's range of ids skips most of the stored ones.
-            low, high = batch.agg(F.min("record_id"), F.max("record_id")).first()
-            seen = batch.sparkSession.read.parquet(seen_dir).where(
-                (F.col("batch_id") < batch_id) & F.col("record_id").between(low, high)
-            )
-            records = records.join(seen, "record_id", "left_anti")
-        records = records.persist()
+        # Ids rise with time, so the batch's range of ids skips most of the stored records.
+        low, high = batch.agg(F.min("record_id"), F.max("record_id")).first()
+        known = spark.read.schema(record_schema).parquet(records_dir)
+        (
+            batch.dropDuplicates(["record_id"])
+            .join(known.where(F.col("record_id").between(low, high)), "record_id", "left_anti")
+            .withColumn("delivery", F.lit(batch_id).cast("long"))
+            .write.mode("append")
+            .parquet(records_dir)
+        )
+
+        records = spark.read.schema(record_schema).parquet(records_dir)
         rows = records.select(
-            F.lit(batch_id).alias("delivery"),
+            "delivery",
             "port",
             "item",
             F.lit(1).cast("long").alias("freq"),
             F.col("batch_time").alias("last_batch_time"),
         )
         totals = [F.sum("freq").alias("freq"), F.max("last_batch_time").alias("last_batch_time")]
-        try:
-            merge_deliveries(rows, [batch_id], work_dir, ["port", "item"], totals)
-            ids = records.select("record_id")
-            ids.write.mode("append").parquet(f"{seen_dir}/batch_id={batch_id}")
-        finally:
-            records.unpersist()
+        merge_deliveries(rows, [batch_id], work_dir, ["port", "item"], totals)
 
     # Every micro-batch writes a new version of the table, so a backlog is taken in one.
     (

@@ -82,7 +82,7 @@ def test_estimates_survive_interruptions(
 
 
 def test_records_count_once_across_deliveries_and_crashes(run_with_interruptions, awkward_dir):
-    table = run_with_interruptions(item_frequencies_exactly_once, "stream_items", [2, 3, 2])
+    table = run_with_interruptions(item_frequencies_exactly_once, "stream_items", [2, 4, 5])
     expected = run_sql(
         awkward_dir,
         """SELECT port, item, count(DISTINCT record_id), max(batch_time)
