@@ -30,6 +30,9 @@ from tallyspark.operators.triangles import build_graph, count_triangles
 from tallyspark.workspace import ensure_checkpoint_dir
 
 ROUNDS_PER_PASS = 4
+# From this many colors on, saving the few kept edges is cheaper than scanning all of them twice.
+SPARSE_COLORS = 32
+
 NEIGHBORS_PER_BLOCK = 50_000
 FAILURE_CHANCE = 1e-9
 
@@ -196,6 +199,7 @@ def adaptive_triangle_estimate(
     """
     if max_colors < 1 or max_colors.bit_count() != 1:
         raise ValueError(f"max_colors must be a power of two, got {max_colors}")
+    ensure_checkpoint_dir(spark)
     edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
     schedule = [max_colors >> halvings for halvings in range(max_colors.bit_length())]
     u_color, v_color, w_color = (affine_color(F.col(c), max_colors, coefficients) for c in "uvw")
@@ -208,7 +212,10 @@ def adaptive_triangle_estimate(
     for start in range(0, len(schedule), ROUNDS_PER_PASS):
         color_counts = schedule[start : start + ROUNDS_PER_PASS]
         each_count = F.explode(F.lit(color_counts)).alias("colors")
-        kept = build_graph(edges.where(edge_bits % color_counts[-1] == 0))
+        monochrome = edges.where(edge_bits % color_counts[-1] == 0).select("u", "v")
+        if color_counts[-1] >= SPARSE_COLORS:
+            monochrome = monochrome.checkpoint()
+        kept = build_graph(monochrome)
         # Edges are the rows without a third vertex, and one blank row keeps an empty round.
         counted = (
             kept.triangles.unionByName(kept.edges, allowMissingColumns=True)

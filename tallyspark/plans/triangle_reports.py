@@ -6,7 +6,7 @@ median coloring estimate if its flag is 0, and the exact count for any other fla
     python -m tallyspark.plans.triangle_reports compare COLORS REPETITIONS PATH [--seed N]
     python -m tallyspark.plans.triangle_reports count COLORS REPETITIONS FLAG PATH
 
-Both write the typed ``edges``, the ``rejected`` lines and the ``report`` under ``--output-dir``.
+Both write the valid and the rejected ``lines`` and the ``report`` under ``--output-dir``.
 """
 
 import argparse

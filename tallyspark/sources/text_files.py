@@ -47,31 +47,36 @@ def read_edges(
     """Load headerless ``u,v`` files into a typed table and set malformed lines aside.
 
     Each file is a dataset, named after the file; a dataset of several files goes in a folder
-    ``dataset=NAME``. Returns the two tables written under ``output_dir``: ``edges`` (dataset, u,
-    v), with directions, repeats and self-loops as given, and ``rejected`` (dataset, line). In
-    strict mode, a malformed line fails the load before anything is written.
+    ``dataset=NAME``. One pass writes the table ``lines`` under ``output_dir``, partitioned by
+    ``status`` and ``dataset``. Returns its valid edges (dataset, u, v), with directions, repeats
+    and self-loops as given, and its rejected lines (dataset, line). In strict mode, a malformed
+    line fails the load before anything is written.
     """
     lines = spark.read.schema("line string").text(path)
     if "dataset" in lines.columns:
         # Declare the folder name too, or Spark would read a name like 007 as a number.
-        lines = spark.read.schema("line string, dataset string").text(path).fillna("")
+        lines = spark.read.schema("line string, dataset string").text(path)
     else:
         # Spark reports file names percent-encoded, but leaves their plus signs as they are.
         file_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
         lines = lines.withColumn("dataset", F.url_decode(file_name))
 
-    parsed = lines.select("dataset", "line", parse_edge(F.col("line")))
-    edges = parsed.where(F.col("u").isNotNull()).select("dataset", "u", "v")
-    rejected = parsed.where(F.col("u").isNull()).select("dataset", "line")
-    if strict and (malformed := rejected.first()):
+    is_valid = F.col("u").isNotNull()
+    parsed = (
+        lines.select("dataset", "line", parse_edge(F.col("line")))
+        .withColumn("status", F.when(is_valid, "valid").otherwise("rejected"))
+        .withColumn("line", F.when(~is_valid, F.col("line")))
+    )
+    if strict and (malformed := parsed.where(~is_valid).first()):
         raise ValueError(f"malformed line in {malformed.dataset}: {malformed.line!r}")
 
-    edges.write.partitionBy("dataset").parquet(f"{output_dir}/edges")
-    rejected.write.parquet(f"{output_dir}/rejected")
+    parsed.write.partitionBy("status", "dataset").parquet(f"{output_dir}/lines")
     # A partition folder cannot tell an empty name from null.
-    stored_edges = spark.read.schema(edges.schema).parquet(f"{output_dir}/edges").fillna("")
-    stored_rejected = spark.read.schema(rejected.schema).parquet(f"{output_dir}/rejected")
-    return stored_edges.select("dataset", "u", "v"), stored_rejected
+    stored = spark.read.schema(parsed.schema).parquet(f"{output_dir}/lines").fillna("", "dataset")
+    return (
+        stored.where(F.col("status") == "valid").select("dataset", "u", "v"),
+        stored.where(F.col("status") == "rejected").select("dataset", "line"),
+    )
 
 
 def edge_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,12 +135,14 @@ def item_frequencies_exactly_once(
     spark.createDataFrame([], record_schema).limit(0).write.mode("ignore").parquet(records_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # Ids rise with time, so the batch's range of ids skips most of the stored records.
-        low, high = batch.agg(F.min("record_id"), F.max("record_id")).first()
         known = spark.read.schema(record_schema).parquet(records_dir)
+        if batch_id > 0:
+            # Ids rise with time, so the batch's range of ids skips most of the stored records.
+            low, high = batch.agg(F.min("record_id"), F.max("record_id")).first()
+            known = known.where(F.col("record_id").between(low, high))
         (
             batch.dropDuplicates(["record_id"])
-            .join(known.where(F.col("record_id").between(low, high)), "record_id", "left_anti")
+            .join(known, "record_id", "left_anti")
             .withColumn("delivery", F.lit(batch_id).cast("long"))
             .write.mode("append")
             .parquet(records_dir)

@@ -7,7 +7,7 @@ Rows with a null end and self-loops are no edges, and repeated or reversed edges
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import random_color
@@ -136,8 +136,11 @@ def stream_triangle_estimate(
     is_monochrome = random_color(u, colors, seed) == random_color(v, colors, seed)
 
     def sample_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.where(is_monochrome & (u != v)).write.mode("append").parquet(f"{work_dir}/edges")
-        size = batch.agg(F.count("*").alias("n_rows"))
+        arrived = Observation()
+        kept = batch.observe(arrived, F.count("*").alias("n")).where(is_monochrome & (u != v))
+        kept.write.mode("append").parquet(f"{work_dir}/edges")
+        n_rows = F.lit(arrived.get["n"]).cast("long")
+        size = spark.range(1, numPartitions=1).select(n_rows.alias("n_rows"))
         size.write.mode("append").parquet(f"{work_dir}/sizes/batch_id={batch_id}")
 
     (
