@@ -93,6 +93,32 @@ def approx_triangles_edge_partitions(
     return triangles.agg((F.count("*") * groups**2).alias("estimate"))
 
 
+def triangle_estimate_with_error(
+    spark: SparkSession, data_dir: str, colors: int = 4, seed: int = 0
+) -> DataFrame:
+    """Return one coloring's ``estimate`` with its ``std_error``, judged from the same sample.
+
+    Triangles survive independently unless they share an edge. With T triangles and P ordered pairs
+    of them on a common edge, the variance is T (C^2 - 1) + P (C - 1). Such a pair has four
+    vertices and survives once in C^3, so the sample estimates P as well as T.
+    """
+    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
+    monochrome = edges.where(
+        random_color(F.col("u"), colors, seed) == random_color(F.col("v"), colors, seed)
+    )
+    support = F.col("support")
+    n_triangles = (F.zeroifnull(F.sum(support)) / 3).cast("long") * colors**2
+    n_pairs = F.zeroifnull(F.sum(support * (support - 1.0))) * float(colors) ** 3
+    variance = n_triangles * (colors**2 - 1.0) + n_pairs * (colors - 1)
+    return (
+        build_graph(monochrome)
+        .triangles.select(F.stack(F.lit(3), "u", "v", "u", "w", "v", "w").alias("a", "b"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("support"))
+        .agg(n_triangles.alias("estimate"), F.sqrt(variance).alias("std_error"))
+    )
+
+
 def median_triangle_estimate(
     spark: SparkSession,
     data_dir: str,
@@ -325,6 +351,7 @@ JOBS = (
     triangles_by_edge_group,
     approx_triangles_node_colors,
     approx_triangles_edge_partitions,
+    triangle_estimate_with_error,
     median_triangle_estimate,
     triangle_accuracy_sweep,
     adaptive_triangle_estimate,

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import random_color
 from tallyspark.operators.skew import salted_join
-from tallyspark.operators.triangles import build_graph
+from tallyspark.operators.triangles import build_graph, count_triangles
 from tallyspark.streaming import BYTES_PER_BATCH, EDGE_SCHEMA, FILE_OPTIONS
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
 MAX_BROADCAST_VERTICES = 1_000_000
+MAX_COLORS = 2**30
 
 
 def edges_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -165,7 +166,71 @@ def stream_triangle_estimate(
     )
 
 
-JOBS = (stream_triangle_count, stream_triangle_estimate)
+def stream_triangle_reservoir(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_edges: int = 100_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Estimate the triangles of an endless stream from a sample of at most ``max_edges`` edges.
+
+    The sample is the edges whose ends share a color. Whenever it outgrows its room, the number of
+    ``colors`` doubles, which splits every color class and so only drops edges. The result is
+    therefore the same for any arrival order: the fewest ``colors`` that fit, their ``kept_edges``
+    and the ``estimate``, which is exact as long as the whole graph fits.
+    """
+    if max_edges < 1:
+        raise ValueError(f"max_edges must be at least 1, got {max_edges}")
+    ensure_checkpoint_dir(spark)
+    work_dir = work_dir or new_work_dir(spark, "stream_triangle_reservoir")
+    u, v, most_colors = F.col("u"), F.col("v"), F.col("most_colors")
+    # The lowest bit in which the ends' finest colors differ is the most colors that keep the edge.
+    bits = random_color(u, MAX_COLORS, seed).bitwiseXOR(random_color(v, MAX_COLORS, seed))
+    lowest_bit = F.when(bits == 0, MAX_COLORS).otherwise(bits.bitwiseAND(-bits))
+
+    def resample(batch: DataFrame, batch_id: int) -> None:
+        colors = 1
+        if batch_id > 0:
+            colors = spark.read.parquet(f"{work_dir}/colors/batch_id={batch_id - 1}").first().colors
+            sample = spark.read.parquet(f"{work_dir}/samples/batch_id={batch_id - 1}")
+            batch = batch.where(most_colors >= colors).unionByName(sample)
+        candidates = batch.distinct().checkpoint()
+
+        # There is at most one size per power of two.
+        sizes = candidates.groupBy(most_colors).count().collect()
+        while sum(size for limit, size in sizes if limit >= colors) > max_edges:
+            colors *= 2
+        sample = candidates.where(most_colors >= colors)
+        sample.write.mode("append").parquet(f"{work_dir}/samples/batch_id={batch_id}")
+        setting = spark.range(1, numPartitions=1).select(F.lit(colors).cast("long").alias("colors"))
+        setting.write.mode("append").parquet(f"{work_dir}/colors/batch_id={batch_id}")
+
+    (
+        spark.readStream.schema(EDGE_SCHEMA)
+        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
+        .parquet(f"{data_dir}/graph_edges.parquet")
+        .where(u != v)
+        .select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v"))
+        .withColumn("most_colors", lowest_bit)
+        .writeStream.foreachBatch(resample)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+    # A repeated micro-batch only repeats edges in its sample, and they count once.
+    latest = spark.read.parquet(f"{work_dir}/colors").orderBy(F.desc("batch_id")).first()
+    sample = spark.read.parquet(f"{work_dir}/samples/batch_id={latest.batch_id}")
+    return count_triangles(sample).select(
+        F.lit(latest.colors).cast("long").alias("colors"),
+        F.col("n_edges").alias("kept_edges"),
+        (F.col("triangles") * latest.colors**2).alias("estimate"),
+    )
+
+
+JOBS = (stream_triangle_count, stream_triangle_estimate, stream_triangle_reservoir)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -177,8 +242,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder that holds graph_edges.parquet")
     parser.add_argument("output", help="new folder for the result so far")
     parser.add_argument("--work-dir", help="folder for the job's state; reuse it to resume")
-    parser.add_argument("--colors", type=int)
-    parser.add_argument("--seed", type=int)
+    for option in ("--colors", "--max-edges", "--seed"):
+        parser.add_argument(option, type=int)
     options = vars(parser.parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
 

@@ -3,9 +3,11 @@
 import os
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
+from tallyspark.functions.coloring import random_color
 from tallyspark.plans.triangle_estimates import approx_triangles_node_colors
 from tallyspark.sources.upserts import item_frequencies_exactly_once
 from tallyspark.streaming import counts, feeds, summaries, timeline, triangles
@@ -72,6 +74,7 @@ def test_routes_for_huge_batches(run_with_interruptions, awkward_dir, tiny_limit
         (summaries.approx_distinct_items, "stream_items", [1]),
         (summaries.stream_heavy_hitters, "stream_items", [1]),
         (triangles.stream_triangle_estimate, "graph_edges", [1, 2]),
+        (partial(triangles.stream_triangle_reservoir, max_edges=120), "graph_edges", [1, 2]),
     ],
 )
 def test_estimates_survive_interruptions(
@@ -168,6 +171,17 @@ def test_stream_estimate_equals_the_batch_estimate_from_few_edges(spark, data_di
     assert spark.read.parquet(str(tmp_path / "edges")).count() <= 0.4 * len(pairs)
 
 
+def test_reservoir_uses_the_fewest_colors_that_fit(spark, data_dir):
+    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet").select("u", "v")
+    for colors in (1, 2, 4, 8):
+        kept = edges.where(random_color(edges.u, colors, 0) == random_color(edges.v, colors, 0))
+        sample = brute_force.supports(kept.collect())
+        if len(sample) <= 5000:
+            break
+    result = triangles.stream_triangle_reservoir(spark, data_dir, max_edges=5000)
+    assert result.collect() == [(colors, len(sample), colors**2 * sum(sample.values()) // 3)]
+
+
 def test_consume_until_keeps_whole_batches_and_then_nothing(spark, tmp_path, crash_after_write):
     def arrive(batches):
         rows = [(0, 1, second(time), item) for time, items in batches.items() for item in items]

@@ -5,6 +5,7 @@ import math
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -141,6 +142,25 @@ def test_accuracy_sweep_reproduces_the_estimators_themselves(spark, sample_dir):
     assert row.edge_group_estimate == by_group.first().estimate
 
 
+def test_standard_error_follows_from_the_kept_triangles(spark, data_dir):
+    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet").select("u", "v")
+    kept = edges.where(random_color(edges.u, 4, 0) == random_color(edges.v, 4, 0)).collect()
+    supports = brute_force.supports(kept).values()
+    estimate = 16 * len(brute_force.triangles(kept))
+    variance = 15 * estimate + 3 * 64 * sum(math.perm(support, 2) for support in supports)
+    result = triangle_estimates.triangle_estimate_with_error(spark, data_dir)
+    assert result.collect() == [(estimate, pytest.approx(math.sqrt(variance)))]
+
+
+def test_standard_error_predicts_the_spread_of_other_colorings(spark, sample_dir):
+    found = list(brute_force.triangles(brute_force.read_pairs(sample_dir)))
+    vertices, corners = np.unique(found, return_inverse=True)
+    colorings = np.random.default_rng(1).integers(4, size=(300, len(vertices)))
+    estimates = [16 * np.sum(np.ptp(c[corners.reshape(-1, 3)], axis=1) == 0) for c in colorings]
+    reported = triangle_estimates.triangle_estimate_with_error(spark, sample_dir).first()
+    assert reported.std_error == pytest.approx(np.std(estimates), rel=0.2)
+
+
 def test_coloring_of_a_clique_worked_by_hand(spark, tmp_path):
     data_dir = deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in clique(5)])
     by_parity = triangle_estimates.triangles_by_color(spark, data_dir, 2, (1, 0))
