@@ -22,8 +22,10 @@ from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import build_graph
 from tallyspark.workspace import new_work_dir
 
-# The members of an edge row and of a triangle row, each given by the columns that identify it.
-# Triangles list their vertices in rank order, so an edge looks the same in all of its triangles.
+# A group is a row with members: an edge with its two ends, or a triangle with its three sides.
+# Each member is given by the columns that identify it. Triangles list their vertices in rank
+# order, so an edge looks the same in all of its triangles.
+Members = Sequence[Sequence[str]]
 ENDS = (("u",), ("v",))
 SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
 
@@ -32,13 +34,30 @@ LINKS_PER_BUCKET = 200_000
 ARROW_BATCHES_PER_SLICE = 100
 
 
-def peel(
-    groups: DataFrame, members: Sequence[Sequence[str]], min_support: int
-) -> tuple[DataFrame, DataFrame]:
+def count_supports(groups: DataFrame, members: Members) -> DataFrame:
+    """Return every member, in the columns of the first, with its ``support``: its groups."""
+    key = list(members[0])
+    each_member = F.stack(F.lit(len(members)), *itertools.chain(*members)).alias(*key)
+    return groups.select(each_member).groupBy(key).agg(F.count("*").alias("support"))
+
+
+def groups_with(few: DataFrame, groups: DataFrame, members: Members) -> DataFrame:
+    """Return the groups that hold any of a ``few`` members, which are broadcast."""
+    # A single long is several times faster to look up than two columns, so the join key is a
+    # hash. The columns confirm a hit by containment, since an equality would join the key.
+    lookup = F.broadcast(few.select(F.xxhash64(*few.columns), F.array(F.array(*few.columns))))
+    marks = [f"match_{number}" for number in range(len(members))]
+    for member, mark in zip(members, marks):
+        is_hit = F.xxhash64(*member) == F.col(f"{mark}_hash")
+        is_confirmed = F.array_contains(mark, F.array(*member))
+        groups = groups.join(lookup.toDF(f"{mark}_hash", mark), is_hit & is_confirmed, "left")
+    return groups.dropna(how="all", subset=marks)
+
+
+def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFrame, DataFrame]:
     """Remove members that are in too few groups, and their groups, until no such member is left.
 
-    A group is an edge with its two ends or a triangle with its three sides. Returns the members
-    before and after peeling, in the columns of the first, with their ``support`` in groups.
+    Returns the members' supports before and after peeling.
 
     A large wave of removals rewrites the groups. Once the waves are small, which they soon are,
     the groups stay put and only the growing list of removed members is passed around.
@@ -46,7 +65,6 @@ def peel(
     spark = groups.sparkSession
     work_dir = new_work_dir(spark, "peel")
     key = list(members[0])
-    each_member = F.stack(F.lit(len(members)), *itertools.chain(*members)).alias(*key)
     is_weak = F.col("support") < min_support
     # A member takes fewer than min_support groups with it, so this bounds the losses as well.
     max_removed = MAX_BROADCAST_ROWS // (min_support * len(members))
@@ -54,7 +72,7 @@ def peel(
     for wave in itertools.count():
         groups.write.parquet(f"{work_dir}/groups-{wave}")
         groups = spark.read.schema(groups.schema).parquet(f"{work_dir}/groups-{wave}")
-        supports = groups.select(each_member).groupBy(key).agg(F.count("*").alias("support"))
+        supports = count_supports(groups, members)
         supports.write.parquet(f"{work_dir}/supports-{wave}")
         supports = spark.read.schema(supports.schema).parquet(f"{work_dir}/supports-{wave}")
         if wave == 0:
@@ -63,23 +81,8 @@ def peel(
         n_removed = removed.count()
 
         while n_removed <= max_removed:
-            # A single long is several times faster to look up than two columns, so the join key is
-            # a hash. The columns confirm a hit by containment; an equality would join the key.
-            lookup = F.broadcast(removed.select(F.xxhash64(*key), F.array(F.array(*key))))
-            marks = [f"lost_{number}" for number in range(len(members))]
-            marked = groups
-            for member, mark in zip(members, marks):
-                lost = lookup.toDF(f"{mark}_hash", mark)
-                is_hit = F.xxhash64(*member) == F.col(f"{mark}_hash")
-                is_confirmed = F.array_contains(mark, F.array(*member))
-                marked = marked.join(lost, is_hit & is_confirmed, "left")
-            losses = (
-                marked.dropna(how="all", subset=marks)
-                .select(each_member)
-                .groupBy(key)
-                .agg(F.count("*").alias("n_lost"))
-            )
-            remaining = supports.join(F.broadcast(losses), key, "left").select(
+            losses = count_supports(groups_with(removed, groups, members), members)
+            remaining = supports.join(F.broadcast(losses.toDF(*key, "n_lost")), key, "left").select(
                 *key, (F.col("support") - F.zeroifnull("n_lost")).alias("support")
             )
             # A table rather than checkpoint(), which would keep the planner's size estimate; that
@@ -135,7 +138,7 @@ def k_truss(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     )
 
 
-def connected_components(groups: DataFrame, members: Sequence[Sequence[str]]) -> DataFrame:
+def connected_components(groups: DataFrame, members: Members) -> DataFrame:
     """Connect the members of every group, and label each member with a root of its component.
 
     Members are returned in the columns of the first, and roots in those columns with ``root_`` in
@@ -150,7 +153,7 @@ def connected_components(groups: DataFrame, members: Sequence[Sequence[str]]) ->
     root = [f"root_{name}" for name in node]
     schema = ", ".join(f"{name} long" for name in node + root) + ", settled boolean, active boolean"
 
-    def contract(table: pa.Table, linked: Sequence[Sequence[str]]) -> pa.Table:
+    def contract(table: pa.Table, linked: Members) -> pa.Table:
         """Link each node of ``table`` to the one with the lowest hash that it is connected to."""
         # Stack the linked members below each other, and give every different node a code.
         ends = pd.DataFrame(

@@ -2,9 +2,8 @@
 
 The item jobs read ``stream_items``, ignore null items and count repeated rows each time.
 
-Output tables are only ever appended to, and Spark may repeat a micro-batch after a crash. Jobs
-that append running totals therefore read back the largest per key, and jobs that append a
-micro-batch's own counts tag them with its id and drop the repeats on reading.
+A micro-batch appends the running totals that it changed. Totals only grow, so the largest per key
+is the current one, and it does no harm if Spark repeats a micro-batch after a crash.
 
     python -m tallyspark.streaming.counts item_frequencies DATA_DIR OUTPUT --work-dir STATE
 """
