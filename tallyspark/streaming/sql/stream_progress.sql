@@ -5,11 +5,12 @@ WITH items AS (
     FROM stream_items
     WHERE item IS NOT NULL
 )
-SELECT DISTINCT batch_time,
-    count(*) OVER so_far AS n_items,
-    count(*) FILTER (is_new) OVER so_far AS n_distinct,
-    count(*) FILTER (in_range) OVER so_far AS n_in_range,
-    count(*) FILTER (is_new AND in_range) OVER so_far AS n_distinct_in_range,
-    max(item) OVER so_far AS max_item
+SELECT batch_time,
+    (sum(count(*)) OVER so_far)::BIGINT AS n_items,
+    (sum(count(*) FILTER (is_new)) OVER so_far)::BIGINT AS n_distinct,
+    (sum(count(*) FILTER (in_range)) OVER so_far)::BIGINT AS n_in_range,
+    (sum(count(*) FILTER (is_new AND in_range)) OVER so_far)::BIGINT AS n_distinct_in_range,
+    max(max(item)) OVER so_far AS max_item
 FROM items
+GROUP BY batch_time
 WINDOW so_far AS (ORDER BY batch_time)
