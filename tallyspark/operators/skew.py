@@ -20,6 +20,7 @@ def salted_join(
     key_sizes: DataFrame,
     how: str,
     strategy: str | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``values`` on ``keys``, spreading each hot key over several tasks.
 
@@ -32,8 +33,9 @@ def salted_join(
     Only the hashes of the ``MAX_HOT_KEYS`` largest keys are broadcast. Any other key holds less
     than ``1 / MAX_HOT_KEYS`` of the rows and is joined without salt.
 
-    A row's salt is a hash of its content, so that a retried task sends it to the same place. Equal
-    rows therefore stay together, and masses of copies should be removed first.
+    A row's salt is a hash of the columns ``salt_by``, by default all, so that a retried task sends
+    it to the same place. Equal rows therefore stay together, and masses of copies should be removed
+    first.
     """
     key_hash = F.xxhash64(*keys)
     hot_keys = (
@@ -45,12 +47,11 @@ def salted_join(
         .agg(F.ceil(F.max("n_rows") / ROWS_PER_SALT).alias("n_salts"))
     )
     n_salts = F.coalesce("n_salts", F.lit(1))
+    row_hash = F.xxhash64(*(salt_by or rows.columns))
     salted_rows = (
         rows.withColumn("key_hash", key_hash)
         .join(F.broadcast(hot_keys), "key_hash", "left")
-        .withColumn(
-            "salt", F.when(n_salts > 1, F.pmod(F.xxhash64(*rows.columns), n_salts)).otherwise(0)
-        )
+        .withColumn("salt", F.when(n_salts > 1, F.pmod(row_hash, n_salts)).otherwise(0))
         .drop("key_hash", "n_salts")
     )
     copied_values = (

@@ -9,29 +9,19 @@ executor costs at most the round in progress.
 
 import argparse
 import itertools
-import math
-from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators.components import ENDS, Members, connected_components
 from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import build_graph
 from tallyspark.workspace import new_work_dir
 
-# A group is a row with members: an edge with its two ends, or a triangle with its three sides.
-# Each member is given by the columns that identify it. Triangles list their vertices in rank
-# order, so an edge looks the same in all of its triangles.
-Members = Sequence[Sequence[str]]
-ENDS = (("u",), ("v",))
+# Triangles list their vertices in rank order, so an edge looks the same in all of its triangles.
 SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
 
 MAX_BROADCAST_ROWS = 1_000_000
-LINKS_PER_BUCKET = 200_000
-ARROW_BATCHES_PER_SLICE = 100
 
 
 def count_supports(groups: DataFrame, members: Members) -> DataFrame:
@@ -138,94 +128,6 @@ def k_truss(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     )
 
 
-def connected_components(groups: DataFrame, members: Members) -> DataFrame:
-    """Connect the members of every group, and label each member with a root of its component.
-
-    Members are returned in the columns of the first, and roots in those columns with ``root_`` in
-    front. Tasks solve bounded pieces of the graph in memory and replace each piece by links from
-    its nodes to their roots. The links are then regrouped by node, where the different roots given
-    to one node meet and merge. A node that is nobody's root drops out, so the graph shrinks
-    geometrically, however long its paths are.
-    """
-    spark = groups.sparkSession
-    work_dir = new_work_dir(spark, "components")
-    node = list(members[0])
-    root = [f"root_{name}" for name in node]
-    schema = ", ".join(f"{name} long" for name in node + root) + ", settled boolean, active boolean"
-
-    def contract(table: pa.Table, linked: Members) -> pa.Table:
-        """Link each node of ``table`` to the one with the lowest hash that it is connected to."""
-        # Stack the linked members below each other, and give every different node a code.
-        ends = pd.DataFrame(
-            {
-                name: np.concatenate([table[member[n]].to_numpy() for member in linked], dtype="i8")
-                for n, name in enumerate(node)
-            }
-        )
-        codes = ends.groupby(node, sort=False).ngroup().to_numpy()
-        position = np.empty(codes.max() + 1, dtype=np.int64)
-        position[codes] = np.arange(len(codes))
-        # Number the nodes by hash: all tasks then favor the same roots, and a path of sorted ids
-        # is no harder than any other.
-        nodes = ends.iloc[position]
-        by_hash = np.lexsort([*nodes.to_numpy().T, pd.util.hash_pandas_object(nodes, index=False)])
-        nodes = nodes.to_numpy()[by_hash]
-        *others, last = np.argsort(by_hash)[codes].reshape(len(linked), -1)
-
-        # Hook the larger root of every link under the smaller one, until no link joins two roots.
-        parent = np.arange(len(nodes))
-        left, right = np.concatenate(others), np.tile(last, len(others))
-        while len(left):
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            left, right = parent[left], parent[right]
-            left, right = left[left != right], right[left != right]
-
-        # Only a former root can occur in other tasks, and it has news only if it met another.
-        was_root = np.bincount(last, minlength=len(nodes)) > 0
-        roots_met = np.bincount(parent[was_root], minlength=len(nodes))[parent] > 1
-        columns = [*nodes.T, *nodes[parent].T, ~was_root, was_root & roots_met]
-        return pa.table(columns, names=[*node, *root, "settled", "active"])
-
-    def contract_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while batch_slice := list(itertools.islice(batches, ARROW_BATCHES_PER_SLICE)):
-            yield from contract(pa.Table.from_batches(batch_slice), members).to_batches()
-
-    # Contracting before the first shuffle leaves even a hub with only one link per slice.
-    groups.mapInArrow(contract_slices, schema).write.parquet(f"{work_dir}/links-0")
-    active = spark.read.schema(schema).parquet(f"{work_dir}/links-0")
-    settled_by_round = []
-    for number in itertools.count(1):
-        n_buckets = max(math.ceil(active.count() / LINKS_PER_BUCKET), 1)
-        (
-            active.select(*node, *root)
-            .groupBy(F.pmod(F.xxhash64(*node, F.lit(number)), n_buckets).alias("bucket"))
-            .applyInArrow(lambda table: contract(table, (node, root)), schema)
-            .write.parquet(f"{work_dir}/links-{number}")
-        )
-        links = spark.read.schema(schema).parquet(f"{work_dir}/links-{number}")
-        if n_buckets == 1:
-            break
-        settled_by_round.append(links.where(F.col("settled")).select(*node, *root))
-        active = links.where(F.col("active"))
-
-    # A node that dropped out belongs wherever its root ended up in the later rounds.
-    labels = links.where(F.array(*node) != F.array(*root)).select(*node, *root)
-    final = [f"final_{name}" for name in node]
-    for number, settled in enumerate(reversed(settled_by_round)):
-        root_sizes = settled.groupBy(root).agg(F.count("*").alias("n_rows"))
-        (
-            salted_join(settled, labels.toDF(*root, *final), root, root_sizes, "left")
-            .select(*node, *[F.coalesce(new, old).alias(old) for new, old in zip(final, root)])
-            .unionByName(labels)
-            .write.parquet(f"{work_dir}/labels-{number}")
-        )
-        labels = spark.read.schema(labels.schema).parquet(f"{work_dir}/labels-{number}")
-    # The final roots are the only nodes still without a label: each is its own.
-    return labels.union(labels.select(root).distinct().select(*root, *root))
-
-
 def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``n_vertices``, ``n_edges`` and ``triangles`` of each connected ``component``.
 

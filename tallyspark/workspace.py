@@ -1,6 +1,6 @@
 """The shared folder in which jobs keep checkpoints, stream state and intermediate tables."""
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,16 +9,22 @@ from pyspark.sql import SparkSession
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable and return the shared folder behind it.
 
-    The folder is the one named in ``spark.checkpoint.dir``. Only a single-machine session may
-    leave that unset and get a temporary folder: on a cluster, the executors could not read each
-    other's files there, and a lost executor would take its files with it.
+    The folder is the one named in ``spark.checkpoint.dir``. Where that is unset, it is the one
+    given to ``setCheckpointDir``, the one in the environment variable ``TALLYSPARK_WORK_DIR``, or
+    else a folder in the session's warehouse. A cluster whose warehouse is on the driver's disk must
+    name a folder, because its executors could not read each other's files there.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or os.environ.get("TALLYSPARK_WORK_DIR")
+    )
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tallyspark-")
+        folder = f"{warehouse}/_tallyspark"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

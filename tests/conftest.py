@@ -3,6 +3,7 @@
 import itertools
 import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -11,10 +12,12 @@ from tests.tables import SCHEMAS, awkward_rows, deliver
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parent.parent))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-Xms4g -Xmn1g -XX:+UseParallelGC")
         .config("spark.buffer.pageSize", "1m")
@@ -67,13 +70,13 @@ def data_dir(request):
 def tiny_limits(monkeypatch):
     """Shrink every size limit, so that small inputs take the routes meant for huge ones."""
     limits = {
+        "operators.components.LINKS_PER_BUCKET": 60,
         "operators.count_sketch.MAX_BROADCAST_CELLS": 0,
         "operators.skew.MAX_HOT_KEYS": 5,
         "operators.skew.ROWS_PER_SALT": 4,
         "operators.triangles.LOW_DEGREE": 3,
         "operators.triangles.MAX_BROADCAST_BYTES": 0,
         "operators.triangles.SHORT_LIST": 4,
-        "plans.cohesion.LINKS_PER_BUCKET": 60,
         "plans.cohesion.MAX_BROADCAST_ROWS": 50,
         "plans.frequencies.RANGES_PER_PASS": 25,
         "plans.triangle_counts.MAX_BROADCAST_WORDS": 0,

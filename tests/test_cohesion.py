@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators.components import ENDS, connected_components
 from tallyspark.plans import cohesion
 from tests import brute_force
 from tests.tables import day, deliver
@@ -79,7 +80,7 @@ def test_components_of_long_paths_and_a_star_scattered_over_tasks(spark, tiny_li
     pairs = [(n, n + 1) for n in range(3000) if n != 999] + [(-1, -n) for n in range(2, 500)]
     random.Random(1).shuffle(pairs)
     edges = spark.createDataFrame(pairs, "u long, v long")
-    labels = cohesion.connected_components(edges, cohesion.ENDS)
+    labels = connected_components(edges, ENDS)
     found = labels.groupBy("root_u").agg(F.sort_array(F.collect_list("u")))
     expected = sorted(sorted(component) for component in brute_force.components(pairs))
     assert sorted(nodes for _, nodes in found.collect()) == expected

@@ -104,12 +104,14 @@ def test_work_folders_are_fresh_and_in_the_shared_folder(spark):
     assert again.startswith(ensure_checkpoint_dir(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    monkeypatch.delenv("TALLYSPARK_WORK_DIR", raising=False)
     chosen = []
     context = SimpleNamespace(
         master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
     )
+    local_warehouse = {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        ensure_checkpoint_dir(SimpleNamespace(sparkContext=context, conf={}))
+        ensure_checkpoint_dir(SimpleNamespace(sparkContext=context, conf=local_warehouse))
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [ensure_checkpoint_dir(cluster)] == chosen == ["hdfs:///shared"]
