@@ -13,7 +13,9 @@ import argparse
 import functools
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
@@ -27,6 +29,9 @@ from tallyspark.operators.skew import salted_join
 from tallyspark.workspace import ensure_checkpoint_dir
 
 MEMBERS_PER_BLOCK = 512
+# A text counts as one more member for every so many bytes, which bounds a block's bytes too.
+BYTES_PER_MEMBER = 8 << 10
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A signature keeps one byte of each minimum, and is compared one batch at a time.
@@ -102,7 +107,7 @@ class MinHash:
 
     def __init__(self, shingle_words: int, threshold: float, miss_probability: float, seed: int):
         self.shingle_words = shingle_words
-        self.threshold = Fraction(str(threshold))
+        self.threshold = Fraction(threshold).limit_denominator()
         random = np.random.default_rng(seed)
         self.multipliers = random.integers(0, 2**32, SIGNATURE_BYTES, dtype=np.uint32) | 1
 
@@ -165,105 +170,158 @@ class MinHash:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
 
-    def is_similar(self, left: bytes, right: bytes) -> bool:
-        """Decide on the full sets of shingles whether two texts reach the threshold."""
-        left_set, right_set = self.shingles(left), self.shingles(right)
-        n_shared = len(left_set & right_set)
-        return n_shared >= self.threshold * (len(left_set) + len(right_set) - n_shared)
-
-
-def signature_matrix(signatures: pa.Array) -> np.ndarray:
-    packed = b"".join(signatures.to_numpy(zero_copy_only=False))
-    return np.frombuffer(packed, np.uint8).reshape(-1, SIGNATURE_BYTES)
-
-
-def pivot_candidates(members: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """Return the plausible pairs of a bucket's member ``u`` and its pivot ``v``."""
+    def confirm(
+        self, texts: pa.Array, groups: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Yield the pairs of rows whose full sets of shingles reach the threshold.
+
+        ``left`` is sorted. Rows with equal ``groups``, or connected by the pairs yielded so far,
+        are not compared.
+        """
+        numbers = defaultdict(itertools.count().__next__)
+        sets = {
+            row: np.fromiter(map(numbers.__getitem__, self.shingles(texts[row].as_py())), np.int32)
+            for row in np.union1d(left, right).tolist()
+        }
+        groups, is_in_set = groups.copy(), np.zeros(len(numbers), dtype=bool)
+        rows, firsts = np.unique(left, return_index=True)
+        for row, others in zip(rows.tolist(), np.split(right, firsts[1:])):
+            others = others[groups[others] != groups[row]]
+            if not len(others):
+                continue
+            other_sets = [sets[other] for other in others.tolist()]
+            sizes = np.array([len(other_set) for other_set in other_sets])
+            is_in_set[sets[row]] = True
+            hits = is_in_set[np.concatenate(other_sets)]
+            is_in_set[sets[row]] = False
+
+            n_shared = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+            n_either = len(sets[row]) + sizes - n_shared
+            numerator, denominator = self.threshold.as_integer_ratio()
+            similar = others[n_shared * denominator >= n_either * numerator]
+            groups[np.isin(groups, groups[similar])] = groups[row]
+            yield from zip(itertools.repeat(row), similar.tolist())
+
+
+def link_text_tiles(tiles: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
+    """Prune each tile's pairs by their signatures, and yield links that connect the similar rest."""
+    for batch in tiles:
+        links = []
+        for bucket, tile in zip(batch["bucket"].to_pylist(), batch["members"]):
+            nodes, roots = (tile.values.field(name).to_numpy() for name in ("node", "root"))
+            packed = b"".join(tile.values.field("signature").to_numpy(zero_copy_only=False))
+            signatures = np.frombuffer(packed, np.uint8).reshape(-1, SIGNATURE_BYTES)
+            left, right = np.nonzero(pairs_of_tile(tile.values) & (roots[:, None] != roots))
+            alive = minhash.plausible(signatures, left, right)
+
+            # A pair that shares several bands is verified in the first of them.
+            for band in range(bucket % minhash.n_bands):
+                if len(alive):
+                    part = signatures[:, band * minhash.band_width :][:, : minhash.band_width]
+                    alive = alive[(part[left[alive]] != part[right[alive]]).any(axis=1)]
+            if len(alive):
+                found = minhash.confirm(tile.values.field("text"), roots, left[alive], right[alive])
+                links.extend((nodes[u], nodes[v]) for u, v in found)
+        if links:
+            yield pa.record_batch(list(np.array(links).T), names=["u", "v"])
 
-    @F.arrow_udf("boolean")
-    def is_plausible(left: pa.Array, right: pa.Array) -> pa.Array:
-        rows = np.arange(len(left))
-        both = signature_matrix(pa.concat_arrays([left, right]))
-        return pa.array(np.isin(rows, minhash.plausible(both, rows, rows + len(rows))))
 
-    pairs = (
-        members.select(F.col("node").alias("u"), F.col("pivot").alias("v"))
-        .where(F.col("u") != F.col("v"))
-        .distinct()
-    )
-    sizes = pairs.groupBy("v").agg(F.count("*").alias("n_rows"))
-    with_left = pairs.join(signatures.toDF("u", "left"), "u")
-    return (
-        salted_join(with_left, signatures.toDF("v", "right"), ["v"], sizes, "inner", salt_by=["u"])
-        .where(is_plausible("left", "right"))
-        .select("u", "v")
-    )
+def around_pivots(members: DataFrame, n_bands: int) -> DataFrame:
+    """Give every pivot a bucket with all who share any with it, to be compared with it alone."""
+    followers = members.select(
+        (F.col("pivot") * n_bands).alias("bucket"),
+        "node",
+        F.col("node").alias("root"),
+        "weight",
+        (F.col("node") != F.col("pivot")).alias("settled"),
+    ).distinct()
+    sizes = followers.groupBy("bucket").agg(F.sum("weight").alias("n_rows")).checkpoint()
+    counts = sizes.toDF("bucket", "n_settled").withColumn("n_open", F.lit(1))
+    return salted_join(followers.drop("weight"), counts, ["bucket"], sizes, "inner")
 
 
-def remaining_candidates(
-    members: DataFrame, links: DataFrame, signatures: DataFrame, minhash: MinHash
-) -> DataFrame:
-    """Return every plausible pair that shares a bucket and that ``links`` do not connect yet."""
-
-    def plausible_pairs(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tiles:
-            for bucket, tile in zip(batch["bucket"].to_pylist(), batch["members"]):
-                nodes, roots = (tile.values.field(name).to_numpy() for name in ("node", "root"))
-                matrix = signature_matrix(tile.values.field("signature"))
-                left, right = np.nonzero(pairs_of_tile(tile.values) & (roots[:, None] != roots))
-                alive = minhash.plausible(matrix, left, right)
-                if not len(alive):
-                    continue
-                # A pair that shares several bands is reported by the first of them.
-                for band in range(bucket % minhash.n_bands):
-                    part = matrix[:, band * minhash.band_width : (band + 1) * minhash.band_width]
-                    alive = alive[(part[left[alive]] != part[right[alive]]).any(axis=1)]
-                yield pa.record_batch({"u": nodes[left[alive]], "v": nodes[right[alive]]})
-
+def still_apart(members: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Return the buckets that ``links`` do not connect, with each one's largest group settled."""
     members = (
         members.join(connected_components(links, ENDS).toDF("node", "root"), "node", "left")
-        .select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        .select("bucket", "node", F.coalesce("root", "node").alias("root"), "weight")
         .checkpoint()
     )
     mixed_buckets = (
         members.groupBy("bucket", "root")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
-        .agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "root")).alias("largest"))
-        .where(F.col("largest.count") < F.col("n_rows"))
-        .checkpoint()
+        .agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "root")).alias("largest"))
+        .where(F.col("largest.weight") < F.col("total"))
     )
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_rows"))
-    unresolved = salted_join(members, mixed_buckets, ["bucket"], sizes, "inner").select(
+    return salted_join(members, mixed_buckets, ["bucket"], sizes, "inner").select(
         "bucket",
         "node",
         "root",
         (F.col("root") == F.col("largest.root")).alias("settled"),
-        (F.col("n_rows") - F.col("largest.count")).alias("n_open"),
-        F.col("largest.count").alias("n_settled"),
+        (F.col("total") - F.col("largest.weight")).alias("n_open"),
+        F.col("largest.weight").alias("n_settled"),
+    )
+
+
+def link_texts(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
+    """Return links ``u``, ``v`` between similar ``nodes``, enough to connect all that are."""
+    # A bucket's number is its band modulo the number of bands.
+    band = F.col("band")
+    band_bytes = F.substring("signature", band * minhash.band_width + 1, minhash.band_width)
+    bucket = F.shiftrightunsigned(F.xxhash64(band_bytes), 16) * minhash.n_bands + band
+    banded = (
+        nodes.where(F.col("n_shingles") > 0)
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.n_bands - 1))))
+        .select(bucket.alias("bucket"), "node", "weight")
+    )
+    shared = (
+        banded.groupBy("bucket")
+        .agg(F.count("*").alias("n_rows"), F.min("node").alias("pivot"))
+        .where(F.col("n_rows") > 1)
+        .checkpoint()
+    )
+    members = salted_join(banded, shared.drop("n_rows"), ["bucket"], shared, "inner").checkpoint()
+
+    # Only nodes that share a bucket need their text again, from one of their rows.
+    candidates = (
+        nodes.join(members.select("node").distinct(), "node")
+        .withColumnRenamed("digest", "wanted")
+        .join(
+            rows.select("digest", "doc_id", "text"),
+            (F.col("wanted") == F.col("digest")) & F.col("first_id").eqNullSafe(F.col("doc_id")),
+        )
+        .select("node", "signature", "text")
+        .dropDuplicates(["node"])
+        .checkpoint()
     )
-    tiles = tile_buckets(unresolved.join(signatures, "node"))
-    return tiles.mapInArrow(plausible_pairs, "u long, v long")
-
-
-def confirm_links(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Return the pairs ``u``, ``v`` whose ``texts`` really reach the threshold."""
-
-    @F.arrow_udf("boolean")
-    def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        verdicts = [minhash.is_similar(a.as_py(), b.as_py()) for a, b in zip(left, right)]
-        return pa.array(verdicts, pa.bool_())
-
-    pairs = with_texts = pairs.checkpoint()
-    if pairs.isEmpty():
-        return pairs
-    # Pivots are joined first, while the many pairs of one pivot are still small rows.
-    for end in ("v", "u"):
-        sizes = pairs.groupBy(end).agg(F.count("*").alias("n_rows"))
-        with_texts = salted_join(
-            with_texts, texts.toDF(end, f"text_{end}"), [end], sizes, "inner", salt_by=["u", "v"]
+
+    def compare(buckets: DataFrame) -> DataFrame:
+        return (
+            tile_buckets(buckets.join(candidates, "node"))
+            .mapInArrow(functools.partial(link_text_tiles, minhash=minhash), "u long, v long")
+            .checkpoint()
         )
-    return with_texts.where(is_similar("text_u", "text_v")).select("u", "v").checkpoint()
+
+    links = compare(around_pivots(members, minhash.n_bands))
+    return links.union(compare(still_apart(members, links, shared)))
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step inside as soon as the step has ended.
+
+    Otherwise those of all steps fill the executors' disks until the driver collects its garbage.
+    A setting that the session already has is respected, and the session is left as it was.
+    """
+    is_ours = spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    if is_ours:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 def group_similar_texts(
@@ -307,54 +365,20 @@ def group_similar_texts(
         text.alias("text"),
         F.unhex(F.sha2(text, 256).substr(1, 32)).alias("digest"),
     )
-    sketches = rows.select("digest", "doc_id", sketch("text").alias("sketch")).checkpoint()
-    nodes = (
-        sketches.groupBy("digest")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.count("*").alias("n_rows"),
-            F.first("sketch.n_shingles").alias("n_shingles"),
-            F.first("sketch.signature").alias("signature"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-
-    # A bucket's number is its band modulo the number of bands.
-    band = F.col("band")
-    band_bytes = F.substring("signature", band * minhash.band_width + 1, minhash.band_width)
-    bucket = F.shiftrightunsigned(F.xxhash64(band_bytes), 16) * minhash.n_bands + band
-    banded = (
-        nodes.where(F.col("n_shingles") > 0)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.n_bands - 1))))
-        .select(bucket.alias("bucket"), "node")
-    )
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("n_rows"), F.min("node").alias("pivot"))
-        .where(F.col("n_rows") > 1)
-        .checkpoint()
-    )
-    members = salted_join(banded, shared.drop("n_rows"), ["bucket"], shared, "inner").checkpoint()
-
-    # Only nodes that share a bucket need their text again, from one of their rows.
-    candidates = (
-        nodes.join(members.select("node").distinct(), "node")
-        .withColumnRenamed("digest", "wanted")
-        .join(
-            rows.select("digest", "doc_id", "text"),
-            (F.col("wanted") == F.col("digest")) & F.col("first_id").eqNullSafe(F.col("doc_id")),
+    weight = F.least(F.ceil(F.length("text") / BYTES_PER_MEMBER), F.lit(MEMBERS_PER_BLOCK // 2))
+    with shuffles_released(docs.sparkSession):
+        sketches = rows.select(
+            "digest", "doc_id", weight.alias("weight"), sketch("text").alias("sketch")
+        ).checkpoint()
+        nodes = (
+            sketches.groupBy("digest", "weight", "sketch.n_shingles", "sketch.signature")
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+            .withColumn("node", F.monotonically_increasing_id())
+            .checkpoint()
         )
-        .select("node", "signature", "text")
-        .dropDuplicates(["node"])
-        .checkpoint()
-    )
-    signatures, texts = candidates.select("node", "signature"), candidates.select("node", "text")
-    links = confirm_links(pivot_candidates(members, signatures, minhash), texts, minhash)
-    remaining = remaining_candidates(members, links, signatures, minhash)
-    links = links.union(confirm_links(remaining, texts, minhash))
+        named = name_components(nodes, link_texts(nodes, rows, minhash))
 
-    groups = name_components(nodes, links).select("digest", "n_shingles", "component_id")
+    groups = named.select("digest", "n_shingles", "component_id")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     # Verdicts are spread over the copies as small rows, and meet the documents under a key that no
     # group of copies makes hot. Only identical rows share that key.
@@ -422,7 +446,7 @@ def vector_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def link_tiles(
+def link_vector_tiles(
     tiles: Iterator[pa.RecordBatch], hashing: StableHash, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     """Compare the vectors of each tile, and yield one row per linked node instead of per link.
@@ -531,7 +555,7 @@ def group_similar_embeddings(
         .withColumns({"settled": F.lit(False), "n_settled": F.lit(0)})
         .join(usable.select("node", "n_rows", "embedding"), "node")
     )
-    compare = functools.partial(link_tiles, hashing=hashing, threshold=threshold)
+    compare = functools.partial(link_vector_tiles, hashing=hashing, threshold=threshold)
     found = tile_buckets(members).mapInArrow(compare, "u long, v long, n_linked long").checkpoint()
 
     degrees = found.groupBy(F.col("u").alias("node")).agg(F.sum("n_linked").alias("n_linked"))
