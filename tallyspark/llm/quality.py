@@ -96,7 +96,8 @@ def add_text_statistics(docs: DataFrame) -> DataFrame:
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)))
         .withColumn("trigrams", sorted_runs)
-        .select("document.*", *[count.cast("long").alias(name) for name, count in counts.items()])
+        .select("document", *[count.cast("long").alias(name) for name, count in counts.items()])
+        .select("document.*", *counts)
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
     )
 
