@@ -9,6 +9,7 @@ in time nearly proportional to its length.
 """
 
 import argparse
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -93,13 +94,18 @@ def looks_random(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``context`` is a pattern for the words that tend to announce it."""
+    """One kind of personal data.
+
+    ``context`` is a pattern for the words that tend to announce it. ``needs`` is a pattern for a
+    character that every valid span has, so that texts without one are not searched.
+    """
 
     kind: str
     pattern: str
     validator: Callable[[Column], Column] | None
     score: int
     context: str
+    needs: str = "[0-9]"
 
 
 # The patterns start only where a run of their characters starts and never give characters back.
@@ -112,6 +118,7 @@ BASE_RECOGNIZERS = (
         None,
         90,
         "e-?mail|contact|correo|courriel|kontakt",
+        needs="@",
     ),
     Recognizer(
         "ip",
@@ -152,6 +159,7 @@ RECOGNIZERS = (
         is_ipv6_address,
         60,
         "ip|ipv6|address|client|host|server",
+        needs=":",
     ),
     Recognizer(
         "ssn",
@@ -257,7 +265,15 @@ def find_personal_data(
     except that one named ``pii_spans`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    spans = F.concat(*[recognize(text, each, number) for number, each in enumerate(recognizers)])
+    searches = defaultdict(list)
+    for priority, recognizer in enumerate(recognizers):
+        searches[recognizer.needs].append(recognize(text, recognizer, priority))
+    spans = F.concat(
+        *[
+            F.when(text.rlike(needed), F.concat(*found)).otherwise(F.array())
+            for needed, found in searches.items()
+        ]
+    )
     accepted = F.sort_array(F.filter(spans, lambda span: span["score"] >= min_score))
     return docs.withColumn(
         "pii_spans", F.transform(accepted, lambda span: span.dropFields("priority"))
