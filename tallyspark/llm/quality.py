@@ -12,6 +12,7 @@ Only Spark's built-in functions are used.
 import argparse
 import itertools
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from tallyspark.operators.skew import salted_join
 from tallyspark.workspace import ensure_checkpoint_dir
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SYMBOL_PATTERN = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -50,40 +50,42 @@ def add_text_statistics(docs: DataFrame) -> DataFrame:
     """Add the counts that describe each row's whole ``text``, and ``base_failed``.
 
     Words are separated by ASCII white space. The counts are ``n_words``, their code points
-    ``word_chars``, ``n_letters``, ``n_capitals``, ``n_symbols``, the ``n_lines`` that have a word,
-    the ``n_dup_lines`` among them that equal an earlier line, and the ``n_repeat_words`` that lie
-    in a run of three words which the text has twice or more. ``base_failed`` marks texts that are
-    too short or mostly repeats, and ``text_hash`` tells copies apart.
+    ``word_chars``, ``n_non_letters``, ``n_capitals`` and ``n_symbols``, the ``n_lines`` that have a
+    word, the ``n_dup_lines`` among them that equal an earlier line, and the ``n_repeat_words`` that
+    lie in a run of three words which the text has twice or more. ``base_failed`` marks texts that
+    are too short or mostly repeats, and ``text_hash`` tells copies apart.
 
     A null or empty text has all counts 0 and fails. Other columns pass through, except that the
     added ones replace their namesakes.
     """
-    words, trigrams = F.col("words"), F.col("trigrams")
-    n_trigrams = F.greatest(F.size(words) - 2, F.lit(0))
-    # Sorting puts equal runs side by side. The hash in front settles most comparisons cheaply.
-    runs = F.arrays_zip(*[F.slice(words, first, n_trigrams) for first in (1, 2, 3)])
-    sorted_runs = F.sort_array(
-        F.transform(
-            runs,
-            lambda run, i: F.struct(F.hash(run).alias("hash"), run.alias("run"), i.alias("start")),
-        )
-    )
-
-    def has_twin(trigram: Column, i: Column) -> Column:
-        previous, following = (
-            (other["hash"] == trigram["hash"]) & (other["run"] == trigram["run"])
-            for other in (F.get(trigrams, i - 1), F.get(trigrams, i + 1))
-        )
-        return previous | following
-
-    repeated_starts = F.filter(trigrams, has_twin)["start"]
+    words, keys, trigrams = F.col("words"), F.col("keys"), F.col("trigrams")
+
+    # Sorting puts equal runs of three words side by side. Numbers sort far faster than words, so a
+    # first sort of each run's hash and start finds the few suspects that a second one must compare.
+    def key_of(word: Column, start: Column) -> Column:
+        run_hash = F.hash(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(run_hash.cast("long"), 32) + start
+
+    def with_twins(ordered: Column, is_twin: Callable[[Column, Column], Column]) -> Column:
+        """Return the elements of a sorted array that have a twin beside them, some of them twice."""
+        indices = F.sequence(F.lit(0), F.size(ordered))
+        twins = F.filter(indices, lambda i: is_twin(F.get(ordered, i), F.get(ordered, i + 1)))
+        return F.flatten(F.transform(twins, lambda i: F.array(ordered[i], ordered[i + 1])))
+
+    def trigram_at(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        run = F.concat_ws(" ", *[F.get(words, start + n) for n in range(3)])
+        return F.struct(run.alias("run"), start.alias("start"))
+
+    suspects = with_twins(keys, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    repeated_starts = with_twins(trigrams, lambda a, b: a["run"] == b["run"])["start"]
     repeated_words = F.flatten(F.transform(repeated_starts, lambda i: F.array(i, i + 1, i + 2)))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_letters": F.length("text") - F.regexp_count("text", F.lit(r"[^\p{L}\p{M}]")),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_symbols": F.regexp_count("text", F.lit(SYMBOL_PATTERN)),
+        "n_non_letters": F.regexp_count("not_lower", F.lit(r"[^\p{L}\p{M}]")),
+        "n_capitals": F.regexp_count("not_lower", F.lit(r"\p{Lu}")),
+        "n_symbols": F.regexp_count("not_lower", F.lit(SYMBOL_PATTERN)),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.array_distinct(repeated_words)),
@@ -93,9 +95,11 @@ def add_text_statistics(docs: DataFrame) -> DataFrame:
     return (
         docs.drop(*counts, "base_failed")
         .select(F.struct("*").alias("document"), F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
-        .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)))
-        .withColumn("trigrams", sorted_runs)
+        .withColumn("words", F.array_remove(F.split("text", r"\s+"), ""))
+        .withColumn("not_lower", F.regexp_replace("text", r"[\p{Ll}\s]+", ""))
+        .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")))
+        .withColumn("keys", F.sort_array(F.transform(words, key_of)))
+        .withColumn("trigrams", F.sort_array(F.transform(F.array_distinct(suspects), trigram_at)))
         .select("document", *[count.cast("long").alias(name) for name, count in counts.items()])
         .select("document.*", *counts)
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)

@@ -12,11 +12,12 @@ from tallyspark.llm import quality
 from tests.llm.conftest import ODD_TEXTS, invented_words
 
 SCHEMA = "doc_id long, text string, lang string, source string"
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 def plain_statistics(text):
-    words = re.findall(quality.WORD_PATTERN, text)
-    lines = [line for line in text.split("\n") if re.search(quality.WORD_PATTERN, line)]
+    words = re.findall(WORD_PATTERN, text)
+    lines = [line for line in text.split("\n") if re.search(WORD_PATTERN, line)]
     runs = list(zip(words, words[1:], words[2:]))
     counts = Counter(runs)
     repeated = {start + n for start, run in enumerate(runs) if counts[run] > 1 for n in range(3)}
