@@ -9,8 +9,8 @@ file of SentencePiece. Only the driver needs to see that file.
 
 import argparse
 import functools
+import itertools
 import os
-from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -28,20 +28,53 @@ TOKEN_ID = np.dtype("<u4")
 
 BATCH_BYTES = 1 << 20
 RUN_BYTES = 8 << 20
-WORDS_PER_CALL = 2_000
+WORDS_PER_TEXT = 100
+TEXTS_PER_CALL = 20
 MAX_CACHED_WORDS = 500_000
 MAX_CACHED_WORD_LENGTH = 32
 
-# The last bytes of the UTF-8 forms of all white space characters.
-MAY_END_WHITE_SPACE = np.isin(
-    np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-)
+# For every two bytes, whether a word ends between them: the second is a space or a line feed, and
+# the first is not the last byte of any white space character in UTF-8.
+WORD_ENDS = np.zeros((256, 256), dtype=bool)
+WORD_ENDS[:, list(b" \n")] = True
+WORD_ENDS[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+
+# A noncharacter, which Unicode reserves for such private uses.
+SEPARATOR = "\ufdd0"
 # A text, cut at word boundaries, on which tokenizers that look across such boundaries give
 # themselves away.
 PROBE_WORDS = ["It's", " the", "  end.", "\n\nOf", " the", " 12345", " \n lines!", "\nNew", " York"]
 SENTENCE_ENDS = (".", "!", "?", "\n", "。", "！", "？")
 
 
+def word_batches(
+    texts: pa.Array, word_ends: np.ndarray, batch_bytes: int
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Cut ``texts`` into words, and yield about ``batch_bytes`` of them at a time with their rows.
+
+    A word includes the white space before it, and is a view of the array's own buffer.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offset_buffer, text_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    start, stop = offsets[0], offsets[-1]
+    for low in range(start, stop, batch_bytes):
+        high = min(low + batch_bytes, stop)
+        chars = np.frombuffer(text_buffer, np.uint8)[low : min(high + 1, stop)].astype(np.uint16)
+        is_last_byte = np.append(word_ends.ravel()[chars[:-1] << 8 | chars[1:]], False)
+        is_last_byte[offsets[(offsets > low) & (offsets <= high)] - low - 1] = True
+        bounds = np.append(start, low + 1 + np.flatnonzero(is_last_byte))
+        if n_words := len(bounds) - 1:
+            words = pa.LargeStringArray.from_buffers(n_words, pa.py_buffer(bounds), text_buffer)
+            yield np.searchsorted(offsets, bounds[:-1], side="right") - 1, words
+            start = bounds[-1]
+
+
+def distinct_words(words: pa.Array) -> pa.DictionaryArray:
+    """Number the different words, in memory that the next batch reuses without page faults."""
+    return pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
+
+
 class Encoder:
     """A tokenizer that encodes Arrow arrays of texts in batches of nearly equal bytes.
 
@@ -62,9 +95,12 @@ class Encoder:
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
             self.n_ids = self.tokenizer.get_vocab_size()
+            self.separating = Tokenizer.from_str(self.tokenizer.to_str())
+            self.separating.add_special_tokens([SEPARATOR])
         self.cache: dict[str, bytes] = {}
-        whole, *parts = self.encode_batch(["".join(PROBE_WORDS), *PROBE_WORDS])
-        self.can_cut = not is_sentencepiece and whole == b"".join(parts)
+        whole, *parts = self.encode_batch(self.tokenizer, ["".join(PROBE_WORDS), *PROBE_WORDS])
+        self.can_cut = not is_sentencepiece and whole == list(itertools.chain(*parts))
+        self.word_ends = WORD_ENDS & self.can_cut
 
     @functools.cached_property
     def ends_sentence(self) -> np.ndarray:
@@ -72,50 +108,45 @@ class Encoder:
         tokens = (self.tokenizer.decode([token_id]) for token_id in range(self.n_ids))
         return np.array([token.endswith(SENTENCE_ENDS) for token in tokens])
 
-    def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
-        """Yield the ids of each text as packed 32-bit integers, without special tokens."""
-        for first in range(0, len(texts), WORDS_PER_CALL):
-            some = texts[first : first + WORDS_PER_CALL]
+    def encode_batch(
+        self, tokenizer: Tokenizer | SentencePieceProcessor, texts: list[str]
+    ) -> Iterator[list[int]]:
+        """Yield the ids of each text, without added special tokens."""
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            some = texts[first : first + TEXTS_PER_CALL]
             if self.is_sentencepiece:
-                id_lists = self.tokenizer.encode(some)
+                yield from tokenizer.encode(some)
             else:
-                encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                id_lists = (encoding.ids for encoding in encodings)
-            yield from (array("I", ids).tobytes() for ids in id_lists)
+                encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+                yield from (encoding.ids for encoding in encodings)
 
-    def balanced_batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
-        """Yield the words of ``texts``, about ``BATCH_BYTES`` at a time, and the row of each.
+    def encode_separately(self, words: list[str]) -> list[bytes]:
+        """Return the packed ids that each word has on its own.
 
-        The words are views of the array's own buffer, with the white space that precedes them.
+        The library spends longer on setting up a text than on a word, so words are strung together
+        with a special token between them, across which it never merges.
         """
-        texts = texts.cast(pa.large_string()).fill_null("")
-        _, offset_buffer, text_buffer = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-        start, stop = offsets[0], offsets[-1]
-        for low in range(start, stop, BATCH_BYTES):
-            high = min(low + BATCH_BYTES, stop)
-            is_last_byte = np.zeros(high - low, dtype=bool)
-            is_last_byte[offsets[(offsets > low) & (offsets <= high)] - low - 1] = True
-            if self.can_cut:
-                chars = np.frombuffer(text_buffer, np.uint8)[low : min(high + 1, stop)]
-                before_space = np.flatnonzero((chars[1:] == ord(" ")) | (chars[1:] == ord("\n")))
-                is_last_byte[before_space[~MAY_END_WHITE_SPACE[chars[before_space]]]] = True
-            bounds = np.append(start, low + 1 + np.flatnonzero(is_last_byte))
-            if len(bounds) > 1:
-                words = pa.LargeStringArray.from_buffers(
-                    len(bounds) - 1, pa.py_buffer(bounds), text_buffer
-                )
-                yield np.searchsorted(offsets, bounds[:-1], side="right") - 1, words
-                start = bounds[-1]
+        if not self.can_cut or SEPARATOR in "".join(words):
+            id_lists = self.encode_batch(self.tokenizer, words)
+            return [np.array(ids, TOKEN_ID).tobytes() for ids in id_lists]
+        texts = [
+            SEPARATOR.join(words[first : first + WORDS_PER_TEXT]) + SEPARATOR
+            for first in range(0, len(words), WORDS_PER_TEXT)
+        ]
+        id_lists = self.encode_batch(self.separating, texts)
+        ids = np.fromiter(itertools.chain.from_iterable(id_lists), TOKEN_ID)
+        ends = np.flatnonzero(ids == self.separating.token_to_id(SEPARATOR)) * TOKEN_ID.itemsize
+        packed, starts = ids.tobytes(), np.append(0, ends + TOKEN_ID.itemsize)
+        return [packed[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
     def encode_words(self, words: pa.Array) -> pa.Array:
-        """Return the packed ids of each word."""
-        coded = words.dictionary_encode()
+        """Return the packed ids of each word, from the cache where possible."""
+        coded = distinct_words(words)
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self.cache.get, distinct))
         unknown = [number for number, ids in enumerate(encoded) if ids is None]
         new_words = [distinct[number] for number in unknown]
-        for number, word, ids in zip(unknown, new_words, self.encode_batch(new_words)):
+        for number, word, ids in zip(unknown, new_words, self.encode_separately(new_words)):
             encoded[number] = ids
             if len(self.cache) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_WORD_LENGTH:
                 self.cache[word] = ids
@@ -124,7 +155,7 @@ class Encoder:
     def count(self, texts: pa.Array) -> np.ndarray:
         """Return each text's number of tokens, holding the ids of only one batch at a time."""
         counts = np.zeros(len(texts), dtype=np.int64)
-        for rows, words in self.balanced_batches(texts):
+        for rows, words in word_batches(texts, self.word_ends, BATCH_BYTES):
             np.add.at(counts, rows, pc.binary_length(self.encode_words(words)).to_numpy())
         return counts // TOKEN_ID.itemsize
 
@@ -132,11 +163,11 @@ class Encoder:
         """Return the ids of all texts in one array, and each text's number of tokens."""
         counts = np.zeros(len(texts), dtype=np.int64)
         ids = [np.zeros(0, TOKEN_ID)]
-        for rows, words in self.balanced_batches(texts):
+        for rows, words in word_batches(texts, self.word_ends, BATCH_BYTES):
             encoded = self.encode_words(words)
             lengths = pc.binary_length(encoded).to_numpy() // TOKEN_ID.itemsize
             np.add.at(counts, rows, lengths)
-            ids.append(np.frombuffer(encoded.buffers()[2], np.uint32, lengths.sum()))
+            ids.append(np.frombuffer(encoded.buffers()[2], TOKEN_ID, lengths.sum()))
         return np.concatenate(ids, dtype=TOKEN_ID), counts
 
 

@@ -31,6 +31,7 @@ def test_cutting_and_batching_change_no_id(tokenizer_dir, monkeypatch, name):
     rng, path = random.Random(1), f"{tokenizer_dir}/{name}"
     alphabet = [*"aB   \n\n\t\r'st1.\xe9́Σ\xa0 \x85\x1c", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=rng.randrange(80))) for _ in range(500)]
+    texts.append(f"a text with the {tokens.SEPARATOR} in it")
     encoder = tokens.Encoder(Path(path).read_bytes(), name.endswith(".model"))
     expected = list(map(whole_text_encoder(path), [text or "" for text in texts]))
 
@@ -41,11 +42,10 @@ def test_cutting_and_batching_change_no_id(tokenizer_dir, monkeypatch, name):
     assert counts.tolist() == encoder.count(column).tolist() == list(map(len, expected))
 
 
-def test_a_long_text_is_spread_over_batches_of_equal_bytes(tokenizer_dir, monkeypatch):
-    monkeypatch.setattr(tokens, "BATCH_BYTES", 1000)
-    encoder = tokens.Encoder(Path(tokenizer_dir, "word_bpe_49k.json").read_bytes(), False)
+def test_a_long_text_is_spread_over_batches_of_equal_bytes():
     texts = pa.array(["a", " ".join(invented_words(5000, seed=1)), "b"])
-    sizes = [len("".join(words.to_pylist())) for _, words in encoder.balanced_batches(texts)]
+    batches = tokens.word_batches(texts, tokens.WORD_ENDS, batch_bytes=1000)
+    sizes = [len("".join(words.to_pylist())) for _, words in batches]
     assert all(990 <= size <= 1010 for size in sizes[:-1])
 
 
