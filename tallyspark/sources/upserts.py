@@ -1,9 +1,11 @@
 """Merge deliveries into stored tables of totals, so that each delivery counts exactly once.
 
-Parquet cannot be updated in place. A merge therefore writes the whole next version of the table
-to a new folder under ``snapshots``, and then appends one row to ``log`` that names this snapshot
-and its deliveries. Readers follow the log, so a run that stops between the two writes has changed
-nothing. Earlier snapshots stay, for readers in flight and for rollback. A table has one writer.
+Parquet cannot be updated in place. A merge therefore writes the totals of its own deliveries as a
+new folder under ``segments``, and then appends one row to ``log`` that lists the table's segments
+and names these deliveries. Readers follow the log and combine the segments, so a run that stops
+between the two writes has changed nothing. A new segment takes in the latest ones as long as they
+are not much larger, which keeps their number logarithmic while a small delivery never rewrites a
+large table. Replaced segments stay, for readers in flight and for rollback. A table has one writer.
 
     python -m tallyspark.sources.upserts words DOCUMENTS TABLE_DIR
     python -m tallyspark.sources.upserts edges EDGES TABLE_DIR
@@ -12,17 +14,34 @@ nothing. Earlier snapshots stay, for readers in flight and for rollback. A table
 
 import argparse
 import uuid
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import WORD_SEPARATOR
-from tallyspark.streaming import FILE_OPTIONS, ITEM_SCHEMA
-from tallyspark.workspace import new_work_dir
+from tallyspark.streaming import ITEM_SCHEMA
+from tallyspark.streaming.state import (
+    claim_work_dir,
+    first_occurrences,
+    open_stream,
+    state_off_heap,
+)
+from tallyspark.workspace import ensure_checkpoint_dir
+
+# A segment is left alone once it covers more than this many times the rows of the new one.
+SEGMENT_RATIO = 2
+
+LOG_SCHEMA = """
+    version int, segments array<struct<name: string, n_rows: long>>, totals map<string, string>,
+    deliveries array<string>, checksums array<string>
+"""
+
 
-LOG_SCHEMA = "version int, snapshot string, deliveries array<string>"
+def combine(rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    """Apply to each column in ``totals`` its aggregate, grouping by all other columns."""
+    aggregates = [F.call_function(how, F.col(name)).alias(name) for name, how in totals.items()]
+    return rows.groupBy(rows.drop(*totals).columns).agg(*aggregates).select(rows.columns)
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -31,93 +50,92 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     latest = log.orderBy(F.desc("version")).first()
     if latest is None:
         raise ValueError(f"no merge into {table_dir} has finished yet")
-    return spark.read.parquet(f"{table_dir}/snapshots/{latest.snapshot}")
+    rows = spark.read.parquet(*[f"{table_dir}/segments/{name}" for name, _ in latest.segments])
+    return combine(rows, latest.totals) if len(latest.segments) > 1 else rows
 
 
 def merge_deliveries(
-    rows: DataFrame,
-    deliveries: Sequence[date | int],
-    table_dir: str,
-    keys: Sequence[str],
-    totals: Sequence[Column],
+    received: DataFrame, rows: DataFrame, table_dir: str, totals: Mapping[str, str]
 ) -> None:
-    """Fold the ``rows`` of those ``deliveries`` that are not merged yet into the table.
+    """Fold those deliveries into the table that are not merged yet. The first merge creates it.
 
-    ``rows`` has the table's columns and its ``delivery``, a date or a number. ``totals`` are the
-    aggregates that combine rows with equal ``keys``, which updates known keys and inserts new ones
-    in a single shuffle. The first merge creates the table.
+    ``received`` is the input as it came and ``rows`` what it adds to the table; both have the
+    column ``delivery``, a date or a number. ``totals`` gives the aggregate, sum, min or max, of each
+    column that is not a key. A known delivery whose content has changed raises a ``ValueError``,
+    since skipping it would lose rows and merging it would count some twice.
     """
     spark = rows.sparkSession
     log_dir = f"{table_dir}/log"
     spark.createDataFrame([], LOG_SCHEMA).limit(0).write.mode("ignore").parquet(log_dir)
     log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    offered = F.lit([str(delivery) for delivery in deliveries]).cast("array<string>")
-    version, snapshot, merged = log.agg(
-        F.zeroifnull(F.max("version")),
-        F.max_by("snapshot", "version"),
-        F.flatten(F.collect_set(F.array_intersect("deliveries", offered))),
-    ).first()
-    pending = [delivery for delivery in deliveries if str(delivery) not in merged]
-    if snapshot and not pending:
-        return
+    latest = log.orderBy(F.desc("version")).first()
 
-    rows = rows.where(F.col("delivery").isin(pending)).drop("delivery")
-    if snapshot:
-        stored = spark.read.schema(rows.schema).parquet(f"{table_dir}/snapshots/{snapshot}")
-        rows = rows.unionByName(stored)
-    next_snapshot = f"{version + 1}-{uuid.uuid4().hex}"
-    rows.groupBy(*keys).agg(*totals).write.parquet(f"{table_dir}/snapshots/{next_snapshot}")
-
-    commit = spark.range(1, numPartitions=1).select(
-        F.lit(version + 1).alias("version"),
-        F.lit(next_snapshot).alias("snapshot"),
-        F.lit(pending).cast("array<string>").alias("deliveries"),
+    delivery = F.coalesce(F.col("delivery").cast("string"), F.lit("null"))
+    checksum = F.concat_ws("/", F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20, 0)")))
+    merged = log.select(F.inline(F.arrays_zip("deliveries", "checksums")).alias("name", "merged"))
+    offered = (
+        received.groupBy(delivery.alias("name"))
+        .agg(F.count("*").alias("n_rows"), checksum.alias("checksum"))
+        .join(merged, "name", "left")
+        .collect()
     )
-    commit.write.mode("append").parquet(log_dir)
+    if changed := sorted(each.name for each in offered if each.merged not in (None, each.checksum)):
+        raise ValueError(f"deliveries {changed} differ from those merged into {table_dir} before")
+    pending = sorted(each for each in offered if each.merged is None)
+    if latest and not pending:
+        return
+
+    names = [each.name for each in pending]
+    rows = rows.where(delivery.isin(names)).drop("delivery")
+    version, segments = (latest.version + 1, latest.segments) if latest else (1, [])
+    n_rows = sum(each.n_rows for each in pending)
+    while segments and segments[-1].n_rows <= SEGMENT_RATIO * n_rows:
+        taken_in = segments.pop()
+        stored = spark.read.schema(rows.schema).parquet(f"{table_dir}/segments/{taken_in.name}")
+        rows, n_rows = rows.unionByName(stored), n_rows + taken_in.n_rows
+    segment = f"{version}-{uuid.uuid4().hex}"
+    combine(rows, totals).write.parquet(f"{table_dir}/segments/{segment}")
+
+    checksums = [each.checksum for each in pending]
+    entry = (version, [*segments, (segment, n_rows)], dict(totals), names, checksums)
+    spark.createDataFrame([entry], LOG_SCHEMA).repartition(1).write.mode("append").parquet(log_dir)
 
 
 def word_count_upsert(documents: DataFrame, table_dir: str) -> None:
     """Merge ``documents`` (load_date, text) into a table of word, n, first_date and last_date.
 
-    A delivery is all documents of one ``load_date``; a date that is already merged is skipped.
+    A delivery is all documents of one ``load_date``. A date that is already merged is skipped if
+    its documents are the same, and refused otherwise.
     """
-    dates = [row.load_date for row in documents.select("load_date").distinct().collect()]
-    words = documents.select(
-        F.col("load_date").alias("delivery"),
+    received = documents.select(F.col("load_date").alias("delivery"), "text")
+    words = received.select(
+        "delivery",
         F.explode(F.split("text", WORD_SEPARATOR)).alias("word"),
         F.lit(1).cast("long").alias("n"),
-        F.col("load_date").alias("first_date"),
-        F.col("load_date").alias("last_date"),
+        F.col("delivery").alias("first_date"),
+        F.col("delivery").alias("last_date"),
     )
-    totals = [
-        F.sum("n").alias("n"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    ]
-    merge_deliveries(words, dates, table_dir, ["word"], totals)
+    totals = {"n": "sum", "first_date": "min", "last_date": "max"}
+    merge_deliveries(received, words, table_dir, totals)
 
 
 def edge_store_upsert(edges: DataFrame, table_dir: str) -> None:
     """Merge ``edges`` (u, v, load_date) into a table of u < v, n_rows, first_date and last_date.
 
-    A delivery is all rows of one ``load_date``; a date that is already merged is skipped.
-    Self-loops and rows with a null end are left out.
+    A delivery is all rows of one ``load_date``. A date that is already merged is skipped if its
+    rows are the same, and refused otherwise. Self-loops and rows with a null end are left out.
     """
-    dates = [row.load_date for row in edges.select("load_date").distinct().collect()]
-    pairs = edges.where(F.col("u") != F.col("v")).select(
-        F.col("load_date").alias("delivery"),
+    received = edges.select(F.col("load_date").alias("delivery"), "u", "v")
+    pairs = received.where(F.col("u") != F.col("v")).select(
+        "delivery",
         F.least("u", "v").alias("u"),
         F.greatest("u", "v").alias("v"),
         F.lit(1).cast("long").alias("n_rows"),
-        F.col("load_date").alias("first_date"),
-        F.col("load_date").alias("last_date"),
+        F.col("delivery").alias("first_date"),
+        F.col("delivery").alias("last_date"),
     )
-    totals = [
-        F.sum("n_rows").alias("n_rows"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    ]
-    merge_deliveries(pairs, dates, table_dir, ["u", "v"], totals)
+    totals = {"n_rows": "sum", "first_date": "min", "last_date": "max"}
+    merge_deliveries(received, pairs, table_dir, totals)
 
 
 def item_frequencies_exactly_once(
@@ -126,51 +144,35 @@ def item_frequencies_exactly_once(
     """Stream ``stream_items`` into a table of port, item, ``freq`` and ``last_batch_time``.
 
     Rows with one ``record_id`` are copies of a record, which counts once however far apart they
-    arrive. A micro-batch first appends its unknown records to ``records``, and then merges them as
-    one delivery. Neither step does anything twice, so a batch replayed after a crash is harmless.
-    Run again with the same ``work_dir`` to take the files that have arrived since.
+    arrive. Each micro-batch merges its unknown records as one delivery, so a batch replayed after a
+    crash is harmless. Run again with the same ``work_dir`` to take the files that have arrived
+    since.
     """
-    work_dir = work_dir or new_work_dir(spark, "item_frequencies_exactly_once")
-    records_dir, record_schema = f"{work_dir}/records", f"{ITEM_SCHEMA}, delivery long"
-    spark.createDataFrame([], record_schema).limit(0).write.mode("ignore").parquet(records_dir)
+    ensure_checkpoint_dir(spark)
+    work_dir = claim_work_dir(spark, work_dir, "item_frequencies_exactly_once")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        known = spark.read.schema(record_schema).parquet(records_dir)
-        if batch_id > 0:
-            # Ids rise with time, so the batch's range of ids skips most of the stored records.
-            low, high = batch.agg(F.min("record_id"), F.max("record_id")).first()
-            known = known.where(F.col("record_id").between(low, high))
-        (
-            batch.dropDuplicates(["record_id"])
-            .join(known, "record_id", "left_anti")
-            .withColumn("delivery", F.lit(batch_id).cast("long"))
-            .write.mode("append")
-            .parquet(records_dir)
-        )
-
-        records = spark.read.schema(record_schema).parquet(records_dir)
-        rows = records.select(
+        # The merge reads the records twice, and the state store should see them once.
+        received = batch.withColumn("delivery", F.lit(batch_id)).checkpoint()
+        rows = received.select(
             "delivery",
             "port",
             "item",
             F.lit(1).cast("long").alias("freq"),
             F.col("batch_time").alias("last_batch_time"),
         )
-        totals = [F.sum("freq").alias("freq"), F.max("last_batch_time").alias("last_batch_time")]
-        merge_deliveries(rows, [batch_id], work_dir, ["port", "item"], totals)
-
-    # Every micro-batch writes a new version of the table, so a backlog is taken in one.
-    (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS)
-        .parquet(f"{data_dir}/stream_items.parquet")
-        .where(F.col("item").isNotNull())
-        .writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+        merge_deliveries(received, rows, work_dir, {"freq": "sum", "last_batch_time": "max"})
+
+    items = open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
+    with state_off_heap(spark):
+        (
+            first_occurrences(items.where(F.col("item").isNotNull()), "record_id")
+            .writeStream.foreachBatch(merge_batch)
+            .option("checkpointLocation", f"{work_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
     return read_table(spark, work_dir)
 
 

@@ -3,8 +3,8 @@
 A job reads its table in ``data_dir`` as a stream of arriving Parquet files, takes all that are
 there (at least one) and returns the result so far. Its checkpoint and tables go to ``work_dir``.
 Run it again with the same ``work_dir`` and parameters, after a crash or on a schedule, and it
-continues with the files it has not seen. Without ``work_dir``, it starts afresh under
-``spark.checkpoint.dir``.
+continues with the files it has not seen; other parameters are refused. Without ``work_dir``, it
+starts afresh under ``spark.checkpoint.dir``.
 
 Results cover the whole stream, so there are no watermarks and late rows always count.
 """
@@ -13,14 +13,3 @@ DOCUMENT_SCHEMA = "doc_id long, file_name string, load_date date, text string"
 EDGE_SCHEMA = "u long, v long, load_date date"
 ITEM_SCHEMA = "record_id long, port long, batch_time timestamp, item long"
 LINE_SCHEMA = "record_id long, port long, batch_time timestamp, line string"
-
-FILE_OPTIONS = {
-    # Without this, a file stream refuses a table that is a single file. It turns partition
-    # discovery off, so the files must hold all columns themselves.
-    "recursiveFileLookup": "true",
-    # By default, a file is skipped in silence if its timestamp is a week older than the newest.
-    "maxFileAge": "36500d",
-}
-
-# A backlog is taken in micro-batches of this size, each of which is saved before the next starts.
-BYTES_PER_BATCH = 2**40

@@ -9,42 +9,20 @@ is the current one, and it does no harm if Spark repeats a micro-batch after a c
 """
 
 import argparse
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.plans.words import count_terms
-from tallyspark.streaming import BYTES_PER_BATCH, DOCUMENT_SCHEMA, FILE_OPTIONS, ITEM_SCHEMA
-from tallyspark.workspace import new_work_dir
+from tallyspark.streaming import DOCUMENT_SCHEMA, ITEM_SCHEMA
+from tallyspark.streaming.state import (
+    claim_work_dir,
+    first_occurrences,
+    open_stream,
+    state_off_heap,
+)
 
 MIN_ITEM, MAX_ITEM = -(2**63), 2**63 - 1
-MAX_BROADCAST_ITEMS = 1_000_000
-
-ROCKSDB_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started inside in RocksDB, since it outgrows the executors' heap.
-
-    Settings that the session already has are respected, and the session is left as it was.
-    """
-    missing = [key for key in ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, ROCKSDB_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
 
 
 def filter_range(
@@ -55,11 +33,9 @@ def filter_range(
     right: int = 1_000_000_000,
 ) -> DataFrame:
     """Return ``record_id``, ``port`` and ``item`` of every row with an item in [left, right]."""
-    work_dir = work_dir or new_work_dir(spark, "filter_range")
+    work_dir = claim_work_dir(spark, work_dir, "filter_range", interval=(left, right))
     in_range = (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").between(left, right))
         .select("record_id", "port", "item")
     )
@@ -81,11 +57,9 @@ def range_length(
     right: int = 1_000_000_000,
 ) -> DataFrame:
     """Return ``n_in_range``, the number of items in [left, right] so far."""
-    work_dir = work_dir or new_work_dir(spark, "range_length")
+    work_dir = claim_work_dir(spark, work_dir, "range_length", interval=(left, right))
     (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").between(left, right))
         .agg(F.count("*").alias("n_in_range"))
         .writeStream.outputMode("complete")
@@ -105,11 +79,9 @@ def stream_length(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def largest_item(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Return ``max_item``, the largest item so far, or null before the first."""
-    work_dir = work_dir or new_work_dir(spark, "largest_item")
+    work_dir = claim_work_dir(spark, work_dir, "largest_item")
     (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .agg(F.max("item").alias("max_item"))
         .writeStream.outputMode("complete")
         .foreachBatch(lambda total, _: total.write.mode("append").parquet(f"{work_dir}/maxima"))
@@ -130,36 +102,25 @@ def distinct_items(
 ) -> DataFrame:
     """Append each ``item`` to a table the first time it is seen, and return that table.
 
-    The table is its own state, so a repeated micro-batch finds nothing left to append. A streaming
-    ``dropDuplicates`` would shuffle every occurrence of a hot item to one task, whereas this
-    removes repeats before the shuffle.
+    The items seen so far are in the state store, so a micro-batch never reads the table. The file
+    sink commits each micro-batch once, so a restart emits no item again.
     """
-    work_dir = work_dir or new_work_dir(spark, "distinct_items")
-    table = f"{work_dir}/items"
-    spark.range(0).toDF("item").write.mode("ignore").parquet(table)
-
-    def append_new_items(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.distinct()
-        emitted = batch.sparkSession.read.schema(batch.schema).parquet(table)
-        # For a small batch, the table only has to be scanned, not shuffled.
-        if batch_id > 0 and batch.count() <= MAX_BROADCAST_ITEMS:
-            emitted = emitted.join(F.broadcast(arrived), "item", "left_semi")
-        arrived.join(emitted, "item", "left_anti").write.mode("append").parquet(table)
-
-    # Every micro-batch scans the table, so a backlog is taken in one.
-    (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS)
-        .parquet(f"{data_dir}/stream_items.parquet")
+    work_dir = claim_work_dir(spark, work_dir, "distinct_items", interval=(left, right))
+    in_range = (
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").between(left, right))
         .select("item")
-        .writeStream.foreachBatch(append_new_items)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
-    return spark.read.parquet(table)
+    with state_off_heap(spark):
+        (
+            first_occurrences(in_range, "item")
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{work_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start(f"{work_dir}/items")
+            .awaitTermination()
+        )
+    return spark.read.schema(in_range.schema).parquet(f"{work_dir}/items")
 
 
 def distinct_item_count(
@@ -189,12 +150,10 @@ def item_frequencies(
     right: int = 1_000_000_000,
 ) -> DataFrame:
     """Return every ``item`` in [left, right] with its running ``freq``."""
-    work_dir = work_dir or new_work_dir(spark, "item_frequencies")
+    work_dir = claim_work_dir(spark, work_dir, "item_frequencies", interval=(left, right))
     table = f"{work_dir}/frequencies"
     frequencies = (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").between(left, right))
         .groupBy("item")
         .agg(F.count("*").alias("freq"))
@@ -213,13 +172,9 @@ def item_frequencies(
 
 def stream_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Return every ``word`` of ``corpus_lines`` with its ``n`` occurrences in ``n_docs`` texts."""
-    work_dir = work_dir or new_work_dir(spark, "stream_word_count")
+    work_dir = claim_work_dir(spark, work_dir, "stream_word_count")
     table = f"{work_dir}/counts"
-    documents = (
-        spark.readStream.schema(DOCUMENT_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/corpus_lines.parquet")
-    )
+    documents = open_stream(spark, f"{data_dir}/corpus_lines.parquet", DOCUMENT_SCHEMA)
     counts = (
         count_terms(documents)
         .groupBy("word")

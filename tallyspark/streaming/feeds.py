@@ -12,6 +12,7 @@ A line that is not a single 64-bit integer is quarantined, or stops the job in s
 
     python -m tallyspark.streaming.feeds distinct HOST 8888 --source-format socket
     python -m tallyspark.streaming.feeds sketch DEPTH WIDTH LEFT RIGHT K SOURCE [PORT]
+    python -m tallyspark.streaming.feeds cells DEPTH WIDTH LEFT RIGHT SOURCE [PORT] --follow
     python -m tallyspark.streaming.feeds ingest DATA_DIR --work-dir STATE
 """
 
@@ -20,9 +21,11 @@ import logging
 import math
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyspark.functions.parsing import parse_item
 from tallyspark.operators.count_sketch import (
@@ -31,7 +34,10 @@ from tallyspark.operators.count_sketch import (
     sketched_second_moment,
     with_coordinates,
 )
-from tallyspark.streaming import BYTES_PER_BATCH, FILE_OPTIONS, LINE_SCHEMA
+from tallyspark.operators.skew import salted_join
+from tallyspark.streaming import LINE_SCHEMA
+from tallyspark.streaming.state import BYTES_PER_BATCH, claim_work_dir, open_stream
+from tallyspark.streaming.timeline import running_totals
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
@@ -41,7 +47,7 @@ SOURCE_FORMATS = ("capture", "text", "socket")
 # A feed without an end is left after this many items.
 LIVE_THRESHOLD = 10_000_000
 
-# The top items are printed only for a k up to this.
+# Reports are stored whole. The top items are also printed, but only for a k up to this.
 MAX_PRINTED_K = 20
 MAX_PRINTED_ROWS = 1_000
 
@@ -49,8 +55,13 @@ MAX_PRINTED_ROWS = 1_000
 MAX_PUSHED_RANK = 1_000
 RANKING_SALTS = 1_000
 
-BATCH_LOG_SCHEMA = "batch_id long, attempt string, items_before long, n_items long"
-COUNT_SCHEMA = "port long, item long, freq long, attempt string"
+MAX_BROADCAST_BATCHES = 500_000
+
+BATCH_LOG_SCHEMA = """
+    batch_id long, attempt string, port long, batch_time timestamp,
+    items_before long, n_items long, n_rows long
+"""
+COUNT_SCHEMA = "port long, batch_time timestamp, item long, freq long, attempt string"
 
 
 def classify_lines(lines: DataFrame, strict: bool) -> DataFrame:
@@ -73,12 +84,8 @@ def read_item_stream(
     Items and quarantined lines are the two ``status`` partitions of one table, ``lines``. A single
     sink commits both, so a restart can neither lose nor repeat a row of either.
     """
-    work_dir = work_dir or new_work_dir(spark, "read_item_stream")
-    lines = (
-        spark.readStream.schema(LINE_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_lines.parquet")
-    )
+    work_dir = claim_work_dir(spark, work_dir, "read_item_stream")
+    lines = open_stream(spark, f"{data_dir}/stream_lines.parquet", LINE_SCHEMA)
     parsed = classify_lines(lines, strict)
     (
         parsed.writeStream.format("parquet")
@@ -96,6 +103,62 @@ def read_item_stream(
     )
 
 
+def open_feed(
+    spark: SparkSession,
+    source: str,
+    source_format: str,
+    port: int | None,
+    follow: bool,
+    threshold: int | None = None,
+) -> DataFrame:
+    """Return a feed as a stream of ``port``, ``batch_time`` and ``line``.
+
+    Only a capture has times of its own; other lines get the time of their micro-batch.
+    """
+    if source_format == "capture":
+        # A threshold applies in time order, which only shows once all files are seen together.
+        batch_bytes = BYTES_PER_BATCH if threshold is None else None
+        path = f"{source}/stream_lines.parquet"
+        lines = open_stream(spark, path, LINE_SCHEMA, batch_bytes=batch_bytes).drop("record_id")
+        return lines if port is None else lines.where(F.col("port") == port)
+
+    if source_format == "text":
+        # An item takes two bytes, so several files in one batch hold a 16th of a threshold at most.
+        batch_bytes = BYTES_PER_BATCH if threshold is None else max(threshold // 8, 1)
+        lines = open_stream(spark, source, "line string", "text", batch_bytes)
+    elif source_format == "socket" and port is not None and follow:
+        lines = spark.readStream.format("socket").options(host=source, port=port).load()
+    else:
+        raise ValueError("the source is a capture, text, or a socket with port and idle_seconds")
+    return lines.toDF("line").withColumns(
+        {"port": F.lit(port or 0).cast("long"), "batch_time": F.current_timestamp()}
+    )
+
+
+def run_feed(
+    writer: DataStreamWriter,
+    idle_seconds: float | None,
+    is_done: Callable[[], bool] = lambda: False,
+) -> None:
+    """Run a query over what has arrived, or every second until ``idle_seconds`` pass without input.
+
+    A query cannot be stopped from inside its own batch, so this thread also watches ``is_done``.
+    """
+    trigger = {"availableNow": True} if idle_seconds is None else {"processingTime": "1 second"}
+    query = writer.trigger(**trigger).start()
+    try:
+        busy_at = time.monotonic()
+        while not query.awaitTermination(0.05) and not is_done():
+            status = query.status
+            if status["isDataAvailable"] or status["message"].startswith("Initializing"):
+                busy_at = time.monotonic()
+            elif status["message"].startswith("Waiting") and idle_seconds is not None:
+                if time.monotonic() - busy_at >= idle_seconds:
+                    break
+    finally:
+        query.stop()
+
+
 def consume_feed(
     spark: SparkSession,
     source: str,
@@ -111,13 +174,24 @@ def consume_feed(
     Rejected lines are counted under a null item, and quarantined in the ``status=rejected``
     partitions of ``counts`` in ``work_dir``. With ``idle_seconds``, the feed is followed in
     one-second batches until it has been silent for that long; otherwise the job takes what has
-    arrived. With ``threshold``, the result ends with the batch that brings the items of all ports
-    to that number.
+    arrived.
+
+    With ``threshold``, the result ends with the one-second batch that brings the items of all ports
+    to that number. A capture's backlog is cut at that ``batch_time``, whatever its files are like,
+    and a backlog of text files is admitted a few at a time. What was read beyond the threshold
+    stays stored for a later run with a higher one.
 
-    A batch counts once it is in the ``batches`` log, which names the attempt that stored it. What
-    an interrupted attempt left behind is never read, so the same ``work_dir`` can be resumed.
+    A batch counts once it is in the ``batches`` log, which has its port, time and size and names
+    the attempt that stored it. What an interrupted attempt left behind is never read, so the same
+    ``work_dir`` can be resumed.
     """
-    work_dir = work_dir or new_work_dir(spark, "feed")
+    if threshold is not None and threshold < 1:
+        raise ValueError(f"threshold must be at least 1, got {threshold}")
+    lines = open_feed(spark, source, source_format, port, idle_seconds is not None, threshold)
+    by_second = source_format == "capture" and threshold is not None
+    work_dir = claim_work_dir(
+        spark, work_dir, "feed", source_format=source_format, port=port, by_second=by_second
+    )
     log_dir, counts_dir = f"{work_dir}/batches", f"{work_dir}/counts"
     spark.createDataFrame([], BATCH_LOG_SCHEMA).limit(0).write.mode("ignore").parquet(log_dir)
     n_logged, n_items = (
@@ -126,85 +200,139 @@ def consume_feed(
         .agg(F.count("*"), F.zeroifnull(F.sum("n_items")))
         .first()
     )
-
     checkpoint, first_id = f"{work_dir}/checkpoint", 0
-    files = spark.readStream.options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-    if source_format == "capture":
-        lines = files.schema(LINE_SCHEMA).parquet(f"{source}/stream_lines.parquet")
-        if port is not None:
-            lines = lines.where(F.col("port") == port)
-    elif source_format == "text":
-        lines = files.schema("line string").text(source).withColumn("port", F.lit(port or 0))
-    elif source_format == "socket" and port is not None and idle_seconds is not None:
-        socket = spark.readStream.format("socket").options(host=source, port=port)
-        lines = socket.load().toDF("line").withColumn("port", F.lit(port))
+    if source_format == "socket":
         # Offsets mean nothing to a new connection, so it numbers its batches on from the log.
         checkpoint, first_id = f"{work_dir}/checkpoint-{uuid.uuid4().hex}", n_logged
-    else:
-        raise ValueError("the source is a capture, text, or a socket with port and idle_seconds")
-
-    last_batch_at = time.monotonic()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal n_logged, n_items, last_batch_at
+        nonlocal n_logged, n_items
         batch_id += first_id
         if batch_id < n_logged:
             return
         attempt = f"{batch_id}-{uuid.uuid4().hex}"
         # Equal lines are counted before they are parsed, so a hot item is parsed once.
-        line_counts = batch.groupBy("port", "line").agg(F.count("*").alias("freq"))
+        line_counts = (
+            batch.groupBy("port", "line", *(["batch_time"] if by_second else []))
+            .agg(F.count("*").alias("freq"), F.max("batch_time").alias("latest"))
+            .select("port", F.col("latest").alias("batch_time"), "line", "freq")
+        )
         written = Observation()
-        valid_freq = F.when(F.col("status") == "valid", F.col("freq"))
+        sizes = [
+            F.sum(F.when(F.col("status") == "valid", F.col("freq"))).alias("n_items"),
+            F.count("*").alias("n_rows"),
+            F.max(F.unix_micros("batch_time")).alias("micros"),
+            F.max("batch_time").cast("string").alias("time"),
+        ]
         (
             classify_lines(line_counts, strict)
-            .observe(written, F.zeroifnull(F.sum(valid_freq)).alias("n_items"))
+            .observe(written, *sizes)
             .write.partitionBy("status")
             .parquet(f"{counts_dir}/attempt={attempt}")
         )
 
-        size = written.get["n_items"]
+        stored = written.get
+        size = stored["n_items"] or 0
         entry = spark.range(1, numPartitions=1).select(
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.lit(attempt).alias("attempt"),
+            F.lit(port).cast("long").alias("port"),
+            F.timestamp_micros(F.lit(stored["micros"]).cast("long")).alias("batch_time"),
             F.lit(n_items).cast("long").alias("items_before"),
             F.lit(size).cast("long").alias("n_items"),
+            F.lit(stored["n_rows"]).cast("long").alias("n_rows"),
         )
         entry.write.mode("append").parquet(log_dir)
         if size:
-            logger.info("Batch %d has %d items", batch_id, size)
-        n_logged, n_items, last_batch_at = batch_id + 1, n_items + size, time.monotonic()
-
-    limit = math.inf if threshold is None else threshold
-    if n_items < limit:
-        trigger = {"availableNow": True} if idle_seconds is None else {"processingTime": "1 second"}
-        query = (
-            lines.select(F.col("port").cast("long"), "line")
-            .writeStream.foreachBatch(store_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
-        # A query cannot be stopped from inside its own batch, so this thread watches for the end.
-        try:
-            while not query.awaitTermination(0.1) and n_items < limit:
-                status = query.status
-                is_idle = status["message"].startswith("Waiting") and not status["isDataAvailable"]
-                silence = time.monotonic() - last_batch_at
-                if is_idle and idle_seconds is not None and silence >= idle_seconds:
-                    break
-        finally:
-            query.stop()
+            feed = "all ports" if port is None else f"port {port}"
+            logger.info("Batch %d of %s at %s has %d items", batch_id, feed, stored["time"], size)
+        n_logged, n_items = batch_id + 1, n_items + size
 
+    def is_done() -> bool:
+        return threshold is not None and n_items >= threshold
+
+    if not is_done():
+        writer = lines.writeStream.foreachBatch(store_batch)
+        run_feed(writer.option("checkpointLocation", checkpoint), idle_seconds, is_done)
     if n_logged == 0:
-        return spark.createDataFrame([], COUNT_SCHEMA).drop("attempt")
-    # A batch that slipped in before the stop stays stored, for a later run with a higher threshold.
-    kept = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir).where(F.col("items_before") < limit)
+        return spark.createDataFrame([], COUNT_SCHEMA).select("port", "item", "freq")
+
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(counts_dir)
+    kept = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir)
+    if is_done():
+        kept = kept.where(F.col("items_before") < threshold)
+        counts = cut_last_batch(counts, kept, threshold)
+    attempts = kept.select("attempt")
+    if n_logged <= MAX_BROADCAST_BATCHES:
+        counts = counts.join(F.broadcast(attempts), "attempt", "left_semi")
+    else:
+        counts = salted_join(counts, attempts, ["attempt"], kept, "left_semi")
+    return counts.groupBy("port", "item").agg(F.sum("freq").alias("freq"))
+
+
+def cut_last_batch(counts: DataFrame, kept: DataFrame, threshold: int) -> DataFrame:
+    """Drop from the last ``kept`` micro-batch the seconds after the one that reached ``threshold``."""
+    last = kept.orderBy(F.desc("batch_id")).first()
+    in_last = F.col("attempt") == last.attempt
+    sizes = (
+        counts.where(in_last & F.col("item").isNotNull())
+        .groupBy("batch_time")
+        .agg(F.sum("freq").alias("n_items"))
+    )
+    (cutoff,) = (
+        running_totals(sizes, sums=["n_items"])
+        .where(F.col("n_items") >= threshold - last.items_before)
+        .agg(F.min(F.unix_micros("batch_time")))
+        .first()
+    )
+    return counts.where(~in_last | (F.unix_micros("batch_time") <= cutoff))
+
+
+def sketch_feed(
+    spark: SparkSession,
+    source: str,
+    hashes: SeededHashes,
+    left: int,
+    right: int,
+    source_format: str = "capture",
+    port: int | None = None,
+    work_dir: str | None = None,
+    idle_seconds: float | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Keep a count sketch of each feed's items in [left, right] up to date, and return its cells.
+
+    The state is the sketch alone, however long the feed runs; malformed lines are skipped unless
+    ``strict``. Every batch appends the cells that it changed. The options are those of
+    ``consume_feed``.
+    """
+    lines = open_feed(spark, source, source_format, port, idle_seconds is not None)
+    work_dir = claim_work_dir(
+        spark, work_dir, "sketch_feed", hashes=hashes, interval=(left, right), port=port
+    )
+    # A new connection cannot continue the last one's state. It has a sketch of its own to add.
+    connection = f"socket-{uuid.uuid4().hex}" if source_format == "socket" else source_format
+    in_range = classify_lines(lines, strict).where(F.col("item").between(left, right))
+    sketch = build_sketch(in_range, hashes, ["port"]).withColumn("connection", F.lit(connection))
+    cells_dir = f"{work_dir}/cells"
+
+    def save_cells(changed: DataFrame, batch_id: int) -> None:
+        versioned = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        versioned.write.mode("append").parquet(cells_dir)
+
+    # The table must exist even if the feed stays silent.
+    save_cells(spark.createDataFrame([], sketch.schema).limit(0), 0)
+    writer = sketch.writeStream.outputMode("update").foreachBatch(save_cells)
+    checkpoint = f"{work_dir}/checkpoint-{connection}"
+    run_feed(writer.option("checkpointLocation", checkpoint), idle_seconds)
+
+    cell = ["port", "sketch_row", "bucket"]
     return (
-        spark.read.schema(COUNT_SCHEMA)
-        .parquet(counts_dir)
-        .join(kept, "attempt", "left_semi")
-        .groupBy("port", "item")
-        .agg(F.sum("freq").alias("freq"))
+        spark.read.parquet(cells_dir)
+        .groupBy(*cell, "connection")
+        .agg(F.max_by("counter", "batch_id").alias("counter"), F.max("n_items").alias("n_items"))
+        .groupBy(cell)
+        .agg(F.sum("counter").alias("counter"), F.sum("n_items").alias("n_items"))
     )
 
 
@@ -230,10 +358,10 @@ def live_stream_report(
     spark: SparkSession,
     source: str,
     threshold: int = LIVE_THRESHOLD,
-    idle_seconds: float = 1.0,
+    idle_seconds: float | None = math.inf,
     **feed_options,
 ) -> DataFrame:
-    """Follow a live source until ``threshold`` items have come or it falls silent, and report.
+    """Follow a feed until ``threshold`` items have come, however long it stalls, and report.
 
     The columns are those of ``distinct_items_report``, plus whether the threshold was ``reached``.
     """
@@ -243,6 +371,13 @@ def live_stream_report(
     return report.withColumn("reached", report.agg(F.sum("n_items")).scalar() >= threshold)
 
 
+def replayed_stream_report(
+    spark: SparkSession, data_dir: str, threshold: int = LIVE_THRESHOLD, **feed_options
+) -> DataFrame:
+    """Return the ``live_stream_report`` of a finished capture, which also ends with its input."""
+    return live_stream_report(spark, data_dir, threshold, idle_seconds=None, **feed_options)
+
+
 def compare_with_sketch(
     frequencies: DataFrame, hashes: SeededHashes, left: int, right: int, k: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -337,22 +472,26 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("source", help="folder that holds stream_lines.parquet")
     distinct = commands.add_parser("distinct", help="report length, distinct and largest items")
     sketch = commands.add_parser("sketch", help="compare a count sketch with exact frequencies")
-    for name in ("depth", "width", "left", "right", "k"):
-        sketch.add_argument(name, type=int)
-    sketch.add_argument("--seed", type=int, default=0)
-    for command in (distinct, sketch):
+    cells = commands.add_parser("cells", help="keep only a count sketch, in fixed space")
+    for command in (sketch, cells):
+        for name in ("depth", "width", "left", "right"):
+            command.add_argument(name, type=int)
+        command.add_argument("--seed", type=int, default=0)
+    sketch.add_argument("k", type=int)
+    for command in (distinct, sketch, cells):
         command.add_argument("source", help="folder of the capture or text files, or a host name")
         command.add_argument("port", type=int, nargs="?")
         command.add_argument("--source-format", choices=SOURCE_FORMATS, default="capture")
         command.add_argument("--follow", action="store_true", help="wait for more; sockets do")
         command.add_argument("--idle-seconds", type=float, default=math.inf)
-        command.add_argument("--output", help="new folder in which to store the report as well")
+        command.add_argument("--output", help="new folder for the result; default: in work-dir")
+    for command in (distinct, sketch):
         command.add_argument("--threshold", type=int, help=f"when following: {LIVE_THRESHOLD}")
-    for command in (ingest, distinct, sketch):
+    for command in (ingest, distinct, sketch, cells):
         command.add_argument("--work-dir", help="folder for the job's tables; reuse it to resume")
         command.add_argument("--strict", action="store_true", help="fail on a malformed line")
     args = parser.parse_args(argv)
-    if args.command == "sketch" and min(args.depth, args.width, args.k) < 1:
+    if min(getattr(args, name, 1) for name in ("depth", "width", "k")) < 1:
         parser.error("depth, width and k must be at least 1")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -369,23 +508,31 @@ def main(argv: list[str] | None = None) -> None:
         "source_format": args.source_format,
         "port": args.port,
         "work_dir": work_dir,
-        "threshold": LIVE_THRESHOLD if follow and args.threshold is None else args.threshold,
         "idle_seconds": args.idle_seconds if follow else None,
         "strict": args.strict,
     }
+    output = args.output or f"{work_dir}/result-{uuid.uuid4().hex}"
+    print(f"The full result goes to {output}.")
+    if args.command == "cells":
+        hashes = SeededHashes(args.depth, args.width, args.seed)
+        sketches = sketch_feed(spark, args.source, hashes, args.left, args.right, **feed_options)
+        sketches.write.parquet(f"{output}/cells")
+        return
+
+    threshold = LIVE_THRESHOLD if follow and args.threshold is None else args.threshold
     if args.command == "distinct":
-        report = distinct_items_report(spark, args.source, **feed_options)
+        report = distinct_items_report(spark, args.source, threshold=threshold, **feed_options)
     else:
         hashes = SeededHashes(args.depth, args.width, args.seed)
-        frequencies = consume_feed(spark, args.source, **feed_options)
+        frequencies = consume_feed(spark, args.source, threshold=threshold, **feed_options)
         report, top_items = compare_with_sketch(frequencies, hashes, args.left, args.right, args.k)
+        top_items.write.parquet(f"{output}/top_items")
         print(f"Sketch of {args.depth} x {args.width}, [{args.left}, {args.right}], top {args.k}:")
         if args.k <= MAX_PRINTED_K:
+            top_items = spark.read.parquet(f"{output}/top_items")
             top_items.orderBy("port", "place").show(MAX_PRINTED_ROWS, truncate=False)
-    if args.output:
-        report.write.parquet(args.output)
-        report = spark.read.parquet(args.output)
-    report.orderBy("port").show(MAX_PRINTED_ROWS, truncate=False)
+    report.write.parquet(f"{output}/report")
+    spark.read.parquet(f"{output}/report").orderBy("port").show(MAX_PRINTED_ROWS, truncate=False)
 
 
 if __name__ == "__main__":

@@ -18,8 +18,8 @@ from tallyspark.operators.count_sketch import (
     build_sketch,
     sketched_second_moment,
 )
-from tallyspark.streaming import BYTES_PER_BATCH, FILE_OPTIONS, ITEM_SCHEMA
-from tallyspark.workspace import new_work_dir
+from tallyspark.streaming import ITEM_SCHEMA
+from tallyspark.streaming.state import claim_work_dir, open_stream
 
 # 2^15 HyperLogLog registers take 32 KiB and have a standard error of 0.6%.
 REGISTER_BITS = 15
@@ -34,12 +34,13 @@ def count_sketch(
     right: int = 1_000_000_000,
 ) -> DataFrame:
     """Sketch the items in [left, right] with ``sketch_hashes`` and return every cell, even 0s."""
-    work_dir = work_dir or new_work_dir(spark, "count_sketch")
     coefficients = spark.read.parquet(f"{data_dir}/sketch_hashes.parquet")
+    hashes = PolynomialHashes.from_table(coefficients, width)
+    work_dir = claim_work_dir(
+        spark, work_dir, "count_sketch", hashes=hashes, interval=(left, right)
+    )
     in_range = (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").between(left, right))
     )
 
@@ -47,7 +48,7 @@ def count_sketch(
         changed.write.mode("append").parquet(f"{work_dir}/cells/batch_id={batch_id}")
 
     (
-        build_sketch(in_range, PolynomialHashes.from_table(coefficients, width))
+        build_sketch(in_range, hashes)
         .writeStream.outputMode("update")
         .foreachBatch(save_cells)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -76,11 +77,12 @@ def estimate_second_moment(
     seed: int = 0,
 ) -> DataFrame:
     """Return the exact ``n_in_range`` and a count sketch's ``f2_estimate``, null without items."""
-    work_dir = work_dir or new_work_dir(spark, "estimate_second_moment")
+    hashes = SeededHashes(depth, width, seed)
+    work_dir = claim_work_dir(
+        spark, work_dir, "estimate_second_moment", hashes=hashes, interval=(left, right)
+    )
     in_range = (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").between(left, right))
     )
 
@@ -88,7 +90,7 @@ def estimate_second_moment(
         changed.write.mode("append").parquet(f"{work_dir}/cells/batch_id={batch_id}")
 
     (
-        build_sketch(in_range, SeededHashes(depth, width, seed))
+        build_sketch(in_range, hashes)
         .writeStream.outputMode("update")
         .foreachBatch(save_cells)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -113,15 +115,13 @@ def approx_distinct_items(
     ``est_distinct_all`` comes from the union of the ports' sketches, so an item that several ports
     sent counts once.
     """
-    work_dir = work_dir or new_work_dir(spark, "approx_distinct_items")
+    work_dir = claim_work_dir(spark, work_dir, "approx_distinct_items")
 
     def save_sketches(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("append").parquet(f"{work_dir}/sketches/batch_id={batch_id}")
 
     (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").isNotNull())
         .groupBy("port")
         .agg(F.count("*").alias("n_items"), F.hll_sketch_agg("item", REGISTER_BITS).alias("sketch"))
@@ -165,7 +165,9 @@ def stream_heavy_hitters(
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be in (0, 1], got {share}")
-    work_dir = work_dir or new_work_dir(spark, "stream_heavy_hitters")
+    work_dir = claim_work_dir(
+        spark, work_dir, "stream_heavy_hitters", share=share, interval=(left, right)
+    )
     n_candidates, n_counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(24 / share))
     candidates = F.call_function("approx_top_k", F.col("item"), n_candidates, n_counters)
 
@@ -173,9 +175,7 @@ def stream_heavy_hitters(
         summary.write.mode("append").parquet(f"{work_dir}/candidates/batch_id={batch_id}")
 
     (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").between(left, right))
         .agg(F.count("*").alias("n_in_range"), candidates.alias("candidates"))
         .writeStream.outputMode("complete")

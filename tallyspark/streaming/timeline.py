@@ -17,8 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.streaming import BYTES_PER_BATCH, FILE_OPTIONS, ITEM_SCHEMA
-from tallyspark.workspace import new_work_dir
+from tallyspark.streaming import ITEM_SCHEMA
+from tallyspark.streaming.state import claim_work_dir, open_stream
+
+KEPT_COUNT_SCHEMA = "batch_id long, lowest_threshold long, item long, freq long"
 
 
 def running_totals(steps: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
@@ -41,16 +43,14 @@ def running_totals(steps: DataFrame, sums: Sequence[str], maxima: Sequence[str]
 
 def batch_sizes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Return ``n_items`` for every ``port`` and ``batch_time`` that has any."""
-    work_dir = work_dir or new_work_dir(spark, "batch_sizes")
+    work_dir = claim_work_dir(spark, work_dir, "batch_sizes")
 
     def log_sizes(batch: DataFrame, batch_id: int) -> None:
         sizes = batch.groupBy("port", "batch_time").agg(F.count("*").alias("n_items"))
         sizes.write.mode("append").parquet(f"{work_dir}/sizes/batch_id={batch_id}")
 
     (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").isNotNull())
         .select("port", "batch_time")
         .writeStream.foreachBatch(log_sizes)
@@ -80,7 +80,7 @@ def stream_progress(
     Each has ``n_items`` and ``n_distinct``, the same two within [left, right], and ``max_item``.
     An item is new at the earliest time it has, so a late row corrects the history after it.
     """
-    work_dir = work_dir or new_work_dir(spark, "stream_progress")
+    work_dir = claim_work_dir(spark, work_dir, "stream_progress", interval=(left, right))
     in_range = F.col("item").between(left, right)
 
     def log_progress(batch: DataFrame, batch_id: int) -> None:
@@ -92,9 +92,7 @@ def stream_progress(
         sightings.write.mode("append").parquet(f"{work_dir}/sightings")
 
     (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").isNotNull())
         .select("batch_time", "item")
         .writeStream.foreachBatch(log_progress)
@@ -136,7 +134,9 @@ def stream_window_report(
     Each window has ``n_in_range``, ``n_distinct``, the skew ``f2``, and its ``top_item`` with
     ``top_freq``; ties go to the smaller item.
     """
-    work_dir = work_dir or new_work_dir(spark, "stream_window_report")
+    work_dir = claim_work_dir(
+        spark, work_dir, "stream_window_report", interval=(left, right), duration=duration
+    )
     window = ["port", "window_start"]
 
     def log_frequencies(batch: DataFrame, batch_id: int) -> None:
@@ -144,9 +144,7 @@ def stream_window_report(
         frequencies.write.mode("append").parquet(f"{work_dir}/frequencies/batch_id={batch_id}")
 
     (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").between(left, right))
         .select("port", F.window("batch_time", duration).start.alias("window_start"), "item")
         .writeStream.foreachBatch(log_frequencies)
@@ -190,11 +188,14 @@ def consume_until(
     ``n_distinct`` and ``max_item``. If the input ended first, ``reached`` is false.
 
     Time order applies to all rows that have arrived when a run starts, so a run takes them as one
-    micro-batch. Rows that arrive later queue behind them.
+    micro-batch. Rows that arrive later queue behind them. The kept batches' item counts are stored
+    in ``work_dir``, from where ``read_kept_counts`` returns them.
     """
-    work_dir = work_dir or new_work_dir(spark, "consume_until")
+    work_dir = claim_work_dir(spark, work_dir, "consume_until", thresholds=sorted(set(thresholds)))
     threshold = F.col("threshold")
     each_threshold = F.explode(F.lit(sorted(set(thresholds))).cast("array<long>"))
+    counts_dir = f"{work_dir}/counts"
+    spark.createDataFrame([], KEPT_COUNT_SCHEMA).limit(0).write.mode("ignore").parquet(counts_dir)
 
     def take_batches(batch: DataFrame, batch_id: int) -> None:
         n_taken = 0
@@ -227,18 +228,20 @@ def consume_until(
         lowest = F.lit(None).cast("long")
         for limit, last_time in sorted(last_times, reverse=True):
             lowest = F.when(F.unix_micros("batch_time") <= last_time, limit).otherwise(lowest)
+        # If Spark repeats this micro-batch after a crash, what it has stored is not added again.
+        stored = spark.read.schema(KEPT_COUNT_SCHEMA).parquet(counts_dir)
         (
             batch.where(lowest.isNotNull())
             .groupBy(lowest.alias("lowest_threshold"), "item")
             .agg(F.count("*").alias("freq"))
+            .join(stored.where(stored.batch_id == batch_id), ["lowest_threshold", "item"], "anti")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("append")
-            .parquet(f"{work_dir}/counts/batch_id={batch_id}")
+            .parquet(counts_dir)
         )
 
     (
-        spark.readStream.schema(ITEM_SCHEMA)
-        .options(**FILE_OPTIONS)
-        .parquet(f"{data_dir}/stream_items.parquet")
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA, batch_bytes=None)
         .where(F.col("item").isNotNull())
         .select("batch_time", "item")
         .writeStream.foreachBatch(take_batches)
@@ -256,7 +259,7 @@ def consume_until(
         .agg(F.max("items_after").alias("items_after"))
     )
     kept_items = (
-        spark.read.parquet(f"{work_dir}/counts")
+        spark.read.parquet(counts_dir)
         .groupBy("item")
         .agg(F.min("lowest_threshold").alias("lowest_threshold"))
         .withColumn("threshold", each_threshold)
@@ -279,6 +282,17 @@ def consume_until(
     )
 
 
+def read_kept_counts(spark: SparkSession, work_dir: str, threshold: int) -> DataFrame:
+    """Return each ``item`` and ``freq`` that ``consume_until`` kept for one of its thresholds."""
+    return (
+        spark.read.schema(KEPT_COUNT_SCHEMA)
+        .parquet(f"{work_dir}/counts")
+        .where(F.col("lowest_threshold") <= threshold)
+        .groupBy("item")
+        .agg(F.sum("freq").alias("freq"))
+    )
+
+
 JOBS = (batch_sizes, stream_progress, stream_window_report, consume_until)
 
 

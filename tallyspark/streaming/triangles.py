@@ -12,27 +12,32 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import random_color
 from tallyspark.operators.skew import salted_join
-from tallyspark.operators.triangles import build_graph, count_triangles
-from tallyspark.streaming import BYTES_PER_BATCH, EDGE_SCHEMA, FILE_OPTIONS
-from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
+from tallyspark.operators.triangles import build_graph
+from tallyspark.streaming import EDGE_SCHEMA
+from tallyspark.streaming.state import claim_work_dir, open_stream
+from tallyspark.workspace import ensure_checkpoint_dir
 
+MAX_LISTED_VERTICES = 1_000
 MAX_BROADCAST_VERTICES = 1_000_000
-MAX_COLORS = 2**30
 
 
 def edges_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Keep the ``stored`` edges that share a vertex, and so maybe a triangle, with ``arrived``."""
-    touched = arrived.select(F.explode(F.array("u", "v"))).distinct().checkpoint()
-    fits_broadcast = touched.count() <= MAX_BROADCAST_VERTICES
-    marked = stored
-    for end in ("u", "v"):
-        marks = touched.toDF(end).withColumn(f"{end}_touched", F.lit(True))
-        if fits_broadcast:
-            marked = marked.join(F.broadcast(marks), end, "left")
-        else:
-            end_sizes = stored.groupBy(end).agg(F.count("*").alias("n_rows"))
-            marked = salted_join(marked, marks, [end], end_sizes, "left")
-    return marked.where(F.col("u_touched") | F.col("v_touched")).select(*stored.columns)
+    """Return the ``stored`` edges that share a vertex, and so maybe a triangle, with ``arrived``.
+
+    An edge is stored at both ends, as ``vertex`` and ``neighbor``, in files sorted by vertex. A few
+    vertices are pushed into the scan, which then reads only the Parquet pages that hold them.
+    """
+    touched = arrived.select(F.explode(F.array("u", "v")).alias("vertex")).distinct().checkpoint()
+    n_touched = touched.count()
+    if n_touched <= MAX_LISTED_VERTICES:
+        around = stored.where(F.col("vertex").isin([row.vertex for row in touched.collect()]))
+    elif n_touched <= MAX_BROADCAST_VERTICES:
+        around = stored.join(F.broadcast(touched), "vertex", "left_semi")
+    else:
+        degrees = stored.groupBy("vertex").agg(F.count("*").alias("n_rows"))
+        around = salted_join(stored, touched, ["vertex"], degrees, "left_semi")
+    ends = ["vertex", "neighbor"]
+    return around.select(F.least(*ends).alias("u"), F.greatest(*ends).alias("v"), "load_date")
 
 
 def stream_triangle_count(
@@ -45,7 +50,7 @@ def stream_triangle_count(
     row can make an edge older, and then moves it and its triangles to an earlier date.
     """
     ensure_checkpoint_dir(spark)
-    work_dir = work_dir or new_work_dir(spark, "stream_triangle_count")
+    work_dir = claim_work_dir(spark, work_dir, "stream_triangle_count")
     new_date, old_date = F.col("load_date"), F.col("old_date")
     dates = ["load_date", "old_date"]
 
@@ -58,12 +63,9 @@ def stream_triangle_count(
         )
         if batch_id > 0:
             # Leave out what an interrupted attempt at this batch has stored.
-            stored = (
-                batch.sparkSession.read.parquet(f"{work_dir}/edges")
-                .where(F.col("batch_id") < batch_id)
-                .select("u", "v", "load_date", new_date.alias("old_date"))
-            )
-            edges = edges.unionByName(edges_around(stored, edges))
+            stored = batch.sparkSession.read.parquet(f"{work_dir}/edges")
+            around = edges_around(stored.where(F.col("batch_id") < batch_id), edges)
+            edges = edges.unionByName(around.withColumn("old_date", new_date))
         edges = (
             edges.groupBy("u", "v")
             .agg(F.min(new_date).alias("load_date"), F.min(old_date).alias("old_date"))
@@ -99,14 +101,18 @@ def stream_triangle_count(
             .write.mode("append")
             .parquet(f"{work_dir}/changes/batch_id={batch_id}")
         )
-        changed = edges.where(~new_date.eqNullSafe(old_date)).drop("old_date")
-        changed.write.mode("append").parquet(f"{work_dir}/edges/batch_id={batch_id}")
+        both_ends = F.stack(F.lit(2), "u", "v", "v", "u").alias("vertex", "neighbor")
+        (
+            edges.where(~new_date.eqNullSafe(old_date))
+            .select(both_ends, "load_date")
+            .orderBy("vertex", "neighbor")
+            .write.mode("append")
+            .parquet(f"{work_dir}/edges/batch_id={batch_id}")
+        )
 
-    # Every micro-batch scans the stored edges, so a backlog is taken in one.
+    # Large micro-batches would search the same neighborhoods again, so a backlog is taken in one.
     (
-        spark.readStream.schema(EDGE_SCHEMA)
-        .options(**FILE_OPTIONS)
-        .parquet(f"{data_dir}/graph_edges.parquet")
+        open_stream(spark, f"{data_dir}/graph_edges.parquet", EDGE_SCHEMA, batch_bytes=None)
         .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -132,7 +138,7 @@ def stream_triangle_estimate(
     A vertex's color is a hash of its id and so never changes. Only the edges whose ends share a
     color are stored, about one in ``colors``.
     """
-    work_dir = work_dir or new_work_dir(spark, "stream_triangle_estimate")
+    work_dir = claim_work_dir(spark, work_dir, "stream_triangle_estimate", colors=colors, seed=seed)
     u, v = F.col("u"), F.col("v")
     is_monochrome = random_color(u, colors, seed) == random_color(v, colors, seed)
 
@@ -145,9 +151,7 @@ def stream_triangle_estimate(
         size.write.mode("append").parquet(f"{work_dir}/sizes/batch_id={batch_id}")
 
     (
-        spark.readStream.schema(EDGE_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/graph_edges.parquet")
+        open_stream(spark, f"{data_dir}/graph_edges.parquet", EDGE_SCHEMA)
         .where(u.isNotNull() & v.isNotNull())
         .select(u, v)
         .writeStream.foreachBatch(sample_batch)
@@ -166,71 +170,7 @@ def stream_triangle_estimate(
     )
 
 
-def stream_triangle_reservoir(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    max_edges: int = 100_000,
-    seed: int = 0,
-) -> DataFrame:
-    """Estimate the triangles of an endless stream from a sample of at most ``max_edges`` edges.
-
-    The sample is the edges whose ends share a color. Whenever it outgrows its room, the number of
-    ``colors`` doubles, which splits every color class and so only drops edges. The result is
-    therefore the same for any arrival order: the fewest ``colors`` that fit, their ``kept_edges``
-    and the ``estimate``, which is exact as long as the whole graph fits.
-    """
-    if max_edges < 1:
-        raise ValueError(f"max_edges must be at least 1, got {max_edges}")
-    ensure_checkpoint_dir(spark)
-    work_dir = work_dir or new_work_dir(spark, "stream_triangle_reservoir")
-    u, v, most_colors = F.col("u"), F.col("v"), F.col("most_colors")
-    # The lowest bit in which the ends' finest colors differ is the most colors that keep the edge.
-    bits = random_color(u, MAX_COLORS, seed).bitwiseXOR(random_color(v, MAX_COLORS, seed))
-    lowest_bit = F.when(bits == 0, MAX_COLORS).otherwise(bits.bitwiseAND(-bits))
-
-    def resample(batch: DataFrame, batch_id: int) -> None:
-        colors = 1
-        if batch_id > 0:
-            colors = spark.read.parquet(f"{work_dir}/colors/batch_id={batch_id - 1}").first().colors
-            sample = spark.read.parquet(f"{work_dir}/samples/batch_id={batch_id - 1}")
-            batch = batch.where(most_colors >= colors).unionByName(sample)
-        candidates = batch.distinct().checkpoint()
-
-        # There is at most one size per power of two.
-        sizes = candidates.groupBy(most_colors).count().collect()
-        while sum(size for limit, size in sizes if limit >= colors) > max_edges:
-            colors *= 2
-        sample = candidates.where(most_colors >= colors)
-        sample.write.mode("append").parquet(f"{work_dir}/samples/batch_id={batch_id}")
-        setting = spark.range(1, numPartitions=1).select(F.lit(colors).cast("long").alias("colors"))
-        setting.write.mode("append").parquet(f"{work_dir}/colors/batch_id={batch_id}")
-
-    (
-        spark.readStream.schema(EDGE_SCHEMA)
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH)
-        .parquet(f"{data_dir}/graph_edges.parquet")
-        .where(u != v)
-        .select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v"))
-        .withColumn("most_colors", lowest_bit)
-        .writeStream.foreachBatch(resample)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-
-    # A repeated micro-batch only repeats edges in its sample, and they count once.
-    latest = spark.read.parquet(f"{work_dir}/colors").orderBy(F.desc("batch_id")).first()
-    sample = spark.read.parquet(f"{work_dir}/samples/batch_id={latest.batch_id}")
-    return count_triangles(sample).select(
-        F.lit(latest.colors).cast("long").alias("colors"),
-        F.col("n_edges").alias("kept_edges"),
-        (F.col("triangles") * latest.colors**2).alias("estimate"),
-    )
-
-
-JOBS = (stream_triangle_count, stream_triangle_estimate, stream_triangle_reservoir)
+JOBS = (stream_triangle_count, stream_triangle_estimate)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -242,7 +182,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder that holds graph_edges.parquet")
     parser.add_argument("output", help="new folder for the result so far")
     parser.add_argument("--work-dir", help="folder for the job's state; reuse it to resume")
-    for option in ("--colors", "--max-edges", "--seed"):
+    for option in ("--colors", "--seed"):
         parser.add_argument(option, type=int)
     options = vars(parser.parse_args(argv))
     name, output = options.pop("job"), options.pop("output")

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -39,6 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables of realistic shape, a few thousand to a hundred thousand rows each."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -83,10 +86,11 @@ def tiny_limits(monkeypatch):
         "plans.triangle_counts.PARTS_PER_BLOCK": 3,
         "plans.triangle_counts.WORD_HASH_BITS": 3,
         "plans.triangle_estimates.NEIGHBORS_PER_BLOCK": 5,
-        "streaming.counts.MAX_BROADCAST_ITEMS": 0,
+        "streaming.feeds.MAX_BROADCAST_BATCHES": 0,
         "streaming.feeds.MAX_PUSHED_RANK": 0,
         "streaming.feeds.RANKING_SALTS": 3,
         "streaming.triangles.MAX_BROADCAST_VERTICES": 0,
+        "streaming.triangles.MAX_LISTED_VERTICES": 0,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"tallyspark.{name}", value)
@@ -110,3 +114,27 @@ def crash_after_write(monkeypatch):
             yield
 
     return crashing
+
+
+@pytest.fixture
+def work_done(spark):
+    """Return a context that counts the rows which Spark reads, shuffles and writes within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def latest_stage():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+
+    @contextmanager
+    def counting():
+        work, first = Counter(), latest_stage() + 1
+        yield work
+        for number in range(first, latest_stage()):
+            stage = context.statusStore().lastStageAttempt(number)
+            work["read"] += stage.inputRecords()
+            work["shuffled"] += stage.shuffleWriteRecords()
+            work["written"] += stage.outputRecords()
+
+    return counting

@@ -76,6 +76,15 @@ def test_feed_reports_print_top_items_only_up_to_twenty(spark, tmp_path, capsys)
         assert ("|8888|4|1|3|3.0|" in output) == is_listed
 
 
+def test_feed_results_are_stored_whole(spark, tmp_path):
+    (tmp_path / "in.txt").write_text("".join(f"{n}\n" for n in range(1500)))
+    source = [str(tmp_path / "in.txt"), "--source-format", "text", "--output", f"{tmp_path}/out"]
+    feeds.main(["sketch", "3", "8", "0", "2000", "1200", *source])
+    feeds.main(["cells", "3", "8", "0", "2000", *source])
+    for table, n_rows in {"report": 1, "top_items": 1200, "cells": 24}.items():
+        assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == n_rows
+
+
 def test_upsert_creates_its_table(spark, awkward_dir, tmp_path):
     upserts.main(["edges", f"{awkward_dir}/graph_edges.parquet", str(tmp_path)])
     n_edges = graphs.simple_graph(spark, awkward_dir).count()

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyspark.operators.count_sketch import SeededHashes
+from tallyspark.operators.count_sketch import SeededHashes, build_sketch
 from tallyspark.streaming import feeds
 from tests.tables import MALFORMED_ITEMS, MAX_LONG, MIN_LONG, deliver, run_sql, second
 
@@ -55,7 +55,9 @@ def test_one_port_of_a_capture_with_its_quarantine_and_log(spark, tmp_path, capl
     rejected = counts.where(F.col("status") == "rejected").select("port", "line", "freq")
     assert report.collect() == [(1, 3, 2, 2, 5)]
     assert rejected.collect() == [(1, "ping", 2)]
-    assert "Batch 0 has 3 items" in caplog.messages
+    assert "Batch 0 of port 1 at 2025-03-04 15:45:00 has 3 items" in caplog.messages
+    logged = spark.read.parquet(f"{work_dir}/batches").select("port", "batch_time", "n_items")
+    assert logged.toArrow().to_pylist() == [{"port": 1, "batch_time": second(0), "n_items": 3}]
 
 
 def test_a_live_feed_is_left_at_the_threshold_and_can_be_resumed(spark, tmp_path):
@@ -80,6 +82,58 @@ def test_a_live_feed_is_left_at_the_threshold_and_can_be_resumed(spark, tmp_path
     assert spark.streams.active == []
 
 
+def test_a_capture_in_one_file_ends_with_the_second_that_reaches_the_threshold(spark, tmp_path):
+    rows = [(n, n % 2, second(n // 400), str(n)) for n in reversed(range(10_000))]
+    rows += [(-1, 0, second(11), "ping"), (-2, 0, second(12), "ping")]
+    data_dir, work_dir = deliver(tmp_path, "stream_lines", rows), str(tmp_path / "state")
+
+    def replay(threshold):
+        report = feeds.replayed_stream_report(spark, data_dir, threshold, work_dir=work_dir)
+        return sorted(report.collect())
+
+    reached = [(0, 2400, 1, 2400, 4798, True), (1, 2400, 0, 2400, 4799, True)]
+    assert replay(4500) == reached
+    deliver(tmp_path, "stream_lines", [(-3, 1, second(0), "-5")])
+    assert replay(4500) == replay(4800) == reached
+    assert replay(20_000) == [(0, 5000, 2, 5000, 9998, False), (1, 5001, 0, 5001, 9999, False)]
+
+
+def test_a_backlog_of_text_files_is_left_at_the_threshold(spark, tmp_path):
+    for number in range(30):
+        (tmp_path / f"{number}.txt").write_text("7\n" * 40)
+    report = feeds.top_k_report(spark, str(tmp_path), source_format="text", threshold=100)
+    assert report.select("item", "freq").collect() == [(7, 120)]
+
+
+def test_a_live_feed_outlasts_a_stall_by_default(spark, tmp_path, monkeypatch):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "first").write_text("1\n2\n3\n")
+    (tmp_path / "second").write_text("4\n5\n6\n")
+    stall = threading.Timer(4, (tmp_path / "second").rename, [tmp_path / "feed" / "second"])
+    # The stall begins when the first batch is reported.
+    monkeypatch.setattr(feeds.logger, "info", lambda _, batch_id, *rest: batch_id or stall.start())
+    report = feeds.live_stream_report(spark, str(tmp_path / "feed"), 6, source_format="text")
+    assert report.collect() == [(0, 6, 0, 6, 6, True)]
+
+
+def test_a_followed_feed_has_the_cells_of_the_batch_sketch(spark, tmp_path, crash_after_write):
+    folder, hashes = tmp_path / "feed", SeededHashes(depth=3, width=16)
+    folder.mkdir()
+
+    def follow():
+        options = {"port": 9, "work_dir": str(tmp_path / "state"), "idle_seconds": 0}
+        return feeds.sketch_feed(spark, str(folder), hashes, 1, 90, "text", **options)
+
+    (folder / "first").write_text("ping\n" + "".join(f"{n}\n" for n in range(60)))
+    follow()
+    (folder / "second").write_text("".join(f"{n}\n" for n in range(40, 100)))
+    with crash_after_write(2):
+        follow()
+    items = spark.range(1, 60).union(spark.range(40, 91)).select(F.lit(9), "id")
+    expected = build_sketch(items.toDF("port", "item"), hashes, ["port"])
+    assert sorted(follow().collect()) == sorted(expected.collect())
+
+
 def test_each_socket_connection_adds_to_the_stored_counts(spark, tmp_path, monkeypatch):
     # A folder stands in for the connection, which sends the same three lines every time.
     (tmp_path / "feed").mkdir()

@@ -3,16 +3,24 @@
 import os
 import random
 from collections import Counter
-from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tallyspark.functions.coloring import random_color
 from tallyspark.plans.triangle_estimates import approx_triangles_node_colors
 from tallyspark.sources.upserts import item_frequencies_exactly_once
 from tallyspark.streaming import counts, feeds, summaries, timeline, triangles
 from tests import brute_force
-from tests.tables import assert_matches_sql, awkward_rows, deliver, run_sql, second, sorted_rows
+from tests.tables import (
+    assert_matches_sql,
+    awkward_rows,
+    day,
+    deliver,
+    run_sql,
+    second,
+    sorted_rows,
+)
 
 IN_RANGE = "SELECT item FROM stream_items WHERE item BETWEEN 1 AND 1000000000"
 
@@ -42,7 +50,7 @@ def run_with_interruptions(spark, tmp_path, crash_after_write):
         (counts.filter_range, "stream_items", []),
         (counts.range_length, "stream_items", [1]),
         (counts.largest_item, "stream_items", [1]),
-        (counts.distinct_items, "stream_items", [2]),
+        (counts.distinct_items, "stream_items", []),
         (counts.item_frequencies, "stream_items", [1]),
         (counts.stream_word_count, "corpus_lines", [1]),
         (timeline.batch_sizes, "stream_items", [1]),
@@ -61,7 +69,11 @@ def test_exact_results_survive_interruptions(
 
 @pytest.mark.parametrize(
     "job, table",
-    [(counts.distinct_items, "stream_items"), (triangles.stream_triangle_count, "graph_edges")],
+    [
+        (counts.distinct_items, "stream_items"),
+        (feeds.distinct_items_report, "stream_lines"),
+        (triangles.stream_triangle_count, "graph_edges"),
+    ],
 )
 def test_routes_for_huge_batches(run_with_interruptions, awkward_dir, tiny_limits, job, table):
     assert_matches_sql(run_with_interruptions(job, table, []), job, awkward_dir)
@@ -74,7 +86,6 @@ def test_routes_for_huge_batches(run_with_interruptions, awkward_dir, tiny_limit
         (summaries.approx_distinct_items, "stream_items", [1]),
         (summaries.stream_heavy_hitters, "stream_items", [1]),
         (triangles.stream_triangle_estimate, "graph_edges", [1, 2]),
-        (partial(triangles.stream_triangle_reservoir, max_edges=120), "graph_edges", [1, 2]),
     ],
 )
 def test_estimates_survive_interruptions(
@@ -85,7 +96,7 @@ def test_estimates_survive_interruptions(
 
 
 def test_records_count_once_across_deliveries_and_crashes(run_with_interruptions, awkward_dir):
-    table = run_with_interruptions(item_frequencies_exactly_once, "stream_items", [2, 4, 5])
+    table = run_with_interruptions(item_frequencies_exactly_once, "stream_items", [1, 2, 3])
     expected = run_sql(
         awkward_dir,
         """SELECT port, item, count(DISTINCT record_id), max(batch_time)
@@ -171,15 +182,66 @@ def test_stream_estimate_equals_the_batch_estimate_from_few_edges(spark, data_di
     assert spark.read.parquet(str(tmp_path / "edges")).count() <= 0.4 * len(pairs)
 
 
-def test_reservoir_uses_the_fewest_colors_that_fit(spark, data_dir):
-    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet").select("u", "v")
-    for colors in (1, 2, 4, 8):
-        kept = edges.where(random_color(edges.u, colors, 0) == random_color(edges.v, colors, 0))
-        sample = brute_force.supports(kept.collect())
-        if len(sample) <= 5000:
-            break
-    result = triangles.stream_triangle_reservoir(spark, data_dir, max_edges=5000)
-    assert result.collect() == [(colors, len(sample), colors**2 * sum(sample.values()) // 3)]
+@pytest.mark.parametrize("layout", ["single file", "partitioned"])
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (triangles.stream_triangle_count, "graph_edges", "load_date"),
+        (timeline.batch_sizes, "stream_items", "port"),
+        (summaries.approx_distinct_items, "stream_items", "port"),
+        (feeds.distinct_items_report, "stream_lines", "port"),
+    ],
+)
+def test_any_layout_gives_the_same_rows(spark, awkward_dir, tmp_path, job, table, column, layout):
+    rows, path = pq.read_table(f"{awkward_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    if layout == "partitioned":
+        pq.write_to_dataset(rows, path, partition_cols=[column])
+    else:
+        pq.write_table(rows, path)
+    assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, awkward_dir).collect())
+
+
+@pytest.mark.parametrize(
+    "job, change",
+    [
+        (summaries.estimate_second_moment, {"seed": 1}),
+        (summaries.count_sketch, {"width": 7}),
+        (counts.range_length, {"right": 5}),
+        (triangles.stream_triangle_estimate, {"colors": 2}),
+        (feeds.distinct_items_report, {"port": 1}),
+    ],
+)
+def test_resuming_with_other_parameters_is_refused(spark, awkward_dir, tmp_path, job, change):
+    job(spark, awkward_dir, work_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="was started with"):
+        job(spark, awkward_dir, work_dir=str(tmp_path), **change)
+    with pytest.raises(ValueError, match="was started with"):
+        timeline.batch_sizes(spark, awkward_dir, str(tmp_path))
+
+
+def test_distinct_items_survive_a_replay_and_never_reread_their_table(spark, tmp_path, work_done):
+    data_dir = deliver(tmp_path, "stream_items", [(n, 1, second(0), n) for n in range(20_000)])
+    work_dir = tmp_path / "state"
+    counts.distinct_items(spark, data_dir, str(work_dir))
+    # Without its commit, the micro-batch looks as if the job had died right after writing it.
+    for commit in (work_dir / "checkpoint" / "commits").iterdir():
+        commit.unlink()
+    assert counts.distinct_items(spark, data_dir, str(work_dir)).count() == 20_000
+
+    deliver(tmp_path, "stream_items", [(0, 1, second(1), 7)] * 500 + [(0, 1, second(1), -1)])
+    with work_done() as work:
+        items = counts.distinct_items(spark, data_dir, str(work_dir))
+    assert (work["read"] < 600, work["shuffled"], items.count()) == (True, 2, 20_001)
+
+
+def test_a_few_new_edges_read_few_stored_ones(spark, tmp_path, work_done):
+    data_dir = deliver(tmp_path, "graph_edges", [(n, n + 1, day(3)) for n in range(100_000)])
+    triangles.stream_triangle_count(spark, data_dir, str(tmp_path / "state"))
+    deliver(tmp_path, "graph_edges", [(500, 502, day(4))])
+    with work_done() as work:
+        daily = triangles.stream_triangle_count(spark, data_dir, str(tmp_path / "state"))
+    assert sorted(daily.collect()) == [(day(3), 100_000, 0, 0), (day(4), 1, 1, 1)]
+    assert work["read"] < 50_000 and work["shuffled"] < 100 and work["written"] < 100
 
 
 def test_consume_until_keeps_whole_batches_and_then_nothing(spark, tmp_path, crash_after_write):
@@ -196,10 +258,15 @@ def test_consume_until_keeps_whole_batches_and_then_nothing(spark, tmp_path, cra
     assert consume() == [*reached, (10, 2, second(2), 8, 5, 9, False)]
 
     arrive({3: [1, 2, 50], 4: [99]})
-    with crash_after_write(2):
-        consume()
+    for n_writes in (1, 2, 3, 3):
+        with crash_after_write(n_writes):
+            consume()
     reached.append((10, 3, second(3), 11, 6, 50, True))
     assert consume() == reached
 
     arrive({-1: [1000], 5: [2000]})
     assert consume() == reached
+    stored = spark.read.parquet(str(tmp_path / "state" / "counts"))
+    assert stored.agg(F.sum("freq")).first()[0] == 11
+    kept = timeline.read_kept_counts(spark, str(tmp_path / "state"), 5)
+    assert dict(kept.collect()) == {1: 3, 2: 2, 3: 1, 9: 1, -4: 1}

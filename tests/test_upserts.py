@@ -50,3 +50,27 @@ def test_rerun_after_a_crash(spark, tmp_path, crash_after_write, writes, is_comm
 
     merge(deliveries, str(tmp_path))
     assert sorted(upserts.read_table(spark, str(tmp_path)).collect()) == expected
+
+
+@pytest.mark.parametrize("merge, schema, rows, expected", [WORD_CASE, EDGE_CASE])
+def test_a_changed_delivery_is_refused(spark, tmp_path, merge, schema, rows, expected):
+    merge(spark.createDataFrame(rows, schema).coalesce(1), str(tmp_path))
+    late = spark.createDataFrame([(*rows[0][:-1], day(5))], schema).coalesce(1)
+    with pytest.raises(ValueError, match="2025-03-05.* differ"):
+        merge(late, str(tmp_path))
+    assert sorted(upserts.read_table(spark, str(tmp_path)).collect()) == expected
+
+
+def test_small_deliveries_leave_a_large_table_alone(spark, tmp_path, work_done):
+    def path_graph(n_edges, number):
+        edges = spark.range(n_edges, numPartitions=1)
+        return edges.select("id", edges.id + 1, F.lit(day(number))).toDF("u", "v", "load_date")
+
+    upserts.edge_store_upsert(path_graph(50_000, 1), str(tmp_path))
+    with work_done() as work:
+        for number in range(2, 6):
+            upserts.edge_store_upsert(path_graph(2, number), str(tmp_path))
+    latest = spark.read.parquet(str(tmp_path / "log")).orderBy(F.desc("version")).first()
+    table = upserts.read_table(spark, str(tmp_path))
+    assert 0 < max(work.values()) < 200 and len(latest.segments) <= 3
+    assert (table.count(), table.orderBy("u").first()) == (50_000, (0, 1, 5, day(1), day(5)))
