@@ -9,8 +9,11 @@ its rank, which is also its id. Only the driver needs to see that file.
 
 import argparse
 import base64
+import itertools
 import json
 import os
+import string
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,14 +21,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-# The GPT-2 rule that splits a text into words. Merges never cross from one word into the next.
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+
+from tallyspark.llm.tokens import (
+    BATCH_BYTES,
+    WORD_ENDS,
+    distinct_words,
+    runs_of_documents,
+    word_batches,
+)
+from tallyspark.workspace import ensure_checkpoint_dir
+
+# The GPT-2 rule that splits a text. Merges never cross from one of its matches into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-RANK_BUCKETS = 16_381
-LONG_WORD_TOKENS = 128
-# Together these bound the broadcast dictionary at about 120 MB; on prose it is half of that.
-MAX_COMMON_WORDS = 500_000
+# No match of that rule spans the end of a word, or an ASCII letter and the punctuation after it.
+SAFE_CUTS = WORD_ENDS.copy()
+SAFE_CUTS[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+
+# While it is encoded, a word is an array of parts, one long per token. From the top, a part has a
+# mark that is 0 if the token merges with the next, the code of the token that this would give, the
+# token's own code, and room for its index. So the least part merges first. A code is an id plus 1.
+CODE_BITS = 18
+INDEX_BITS = 8
+RANK_SHIFT = CODE_BITS + INDEX_BITS
+NO_MERGE = 1 << CODE_BITS + RANK_SHIFT
+LONG_MATCH_BYTES = 128
+# A byte that UTF-8 never uses. It pads words, so that every real token has two neighbors.
+PADDING = b"\xff"
+
+# Together these bound the broadcast dictionary at about 200 MB; on prose it is half of that.
+MAX_COMMON_WORDS = 750_000
 MAX_COMMON_WORD_BYTES = 24
 
 
@@ -35,124 +60,199 @@ def read_ranks(path: str) -> dict[bytes, int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{path} is not a byte-level vocabulary: some bytes have no token")
+    if max(ranks.values()) + 1 >= 1 << CODE_BITS:
+        raise ValueError(f"{path} has ids of more than {CODE_BITS} bits")
     return ranks
 
 
-def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
-    """Return the token ids of one non-empty word.
+def hash_merges(merges: dict[tuple[int, int], int], n_codes: int) -> tuple[list[int], list[int]]:
+    """Lay out the map from pairs of codes to merged codes as two arrays without collisions.
 
-    The word starts as one token per byte. Each step of a fold merges the two neighbors whose joined
-    bytes have the lowest rank, the leftmost on a tie, until no joined pair is a token.
+    Spark would search a map literal entry by entry. Here, a pair can only be in the slot
+    ``left + offsets[left ^ right]``, which holds ``left`` above the merged code. No two offsets in
+    use are equal, so a slot that has the right ``left`` has the right pair.
+    """
+    buckets = defaultdict(list)
+    for left, right in merges:
+        buckets[left ^ right].append(left)
+    n_offsets = 2 * len(merges) + n_codes
+    offsets, slots = [0] * (1 << n_codes.bit_length()), [0] * (n_offsets + n_codes)
+    unused = deque(range(1, n_offsets))
+    for bucket, lefts in sorted(buckets.items(), key=lambda entry: -len(entry[1])):
+        for _ in range(len(unused)):
+            if not any(slots[left + unused[0]] for left in lefts):
+                break
+            unused.rotate(-1)
+        else:
+            unused.appendleft(len(slots))
+            slots += [0] * n_codes
+        offsets[bucket] = unused.popleft()
+        for left in lefts:
+            slots[left + offsets[bucket]] = left << CODE_BITS | merges[left, left ^ bucket]
+    return offsets, slots
+
+
+def merge_parts(unmerged: Column, offsets: Column, slots: Column) -> Column:
+    """Fold the ranked merges over an array of parts, one per byte, and return the token ids.
+
+    Each step merges the two neighbors whose joined bytes have the lowest rank, the leftmost on a
+    tie, until no joined pair is a token.
     """
-    n_ids = max(ranks.values()) + 1
-    # Spark searches a map entry by entry, so the map from pairs to ranks is laid out as a hash
-    # table: two arrays of small buckets, one with the keys and one with the values.
-    buckets = [{} for _ in range(RANK_BUCKETS)]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            if token[:cut] in ranks and token[cut:] in ranks:
-                pair = ranks[token[:cut]] * n_ids + ranks[token[cut:]]
-                buckets[pair % RANK_BUCKETS][pair] = rank
-    # JSON carries each table to the JVM in one call, where the optimizer folds it into a literal.
-    map_keys, map_values = (
-        F.from_json(F.lit(json.dumps([list(part(b)) for b in buckets])), "array<array<long>>")
-        for part in (dict.keys, dict.values)
-    )
-    byte_ids = F.from_json(
-        F.lit(json.dumps([ranks[bytes([byte])] for byte in range(256)])), "array<int>"
-    )
 
-    def best_merge(ids: Column) -> Column:
-        """Return the best pair's rank in the high half of a long and its index in the low half."""
+    def part_of(left: Column, right: Column) -> Column:
+        """Look up a pair. One product puts ``left`` in its place and clears the mark on a hit."""
+        found = F.shiftleft(slots[left + offsets[left.bitwiseXOR(right)]], RANK_SHIFT)
+        return (left * (NO_MERGE | 1 << INDEX_BITS)).bitwiseXOR(found)
+
+    def code_of(part: Column) -> Column:
+        return F.shiftright(part, INDEX_BITS).bitwiseAND((1 << CODE_BITS) - 1)
+
+    def merge_once(parts: Column, best: Column) -> Column:
+        index = best.bitwiseAND((1 << INDEX_BITS) - 1).cast("int")
+        before, after = code_of(parts[index - 1]), code_of(parts[index + 2])
+        merged = F.shiftright(best, RANK_SHIFT)
+        return F.concat(
+            F.slice(parts, 1, index - 1),
+            F.zip_with(F.array(before, merged), F.array(merged, after), part_of),
+            F.slice(parts, index + 3, LONG_MATCH_BYTES),
+        )
 
-        def candidate(left: Column, index: Column) -> Column:
-            pair = left.cast("long") * n_ids + F.get(ids, index + 1)
-            bucket = pair % RANK_BUCKETS
-            entry = F.array_position(map_keys[bucket], pair) - 1
-            return F.shiftleft(F.get(map_values[bucket], entry), 32) + index
+    def short_step(parts: Column, _: Column) -> Column:
+        best = F.array_min(F.transform(parts, lambda part, index: part + index))
+        # Passing a value through a one-element array evaluates it only once.
+        merged = F.transform(F.array(best), lambda found: merge_once(parts, found))[0]
+        return F.when(F.array_min(parts) >= NO_MERGE, parts).otherwise(merged)
+
+    def long_step(state: Column, _: Column) -> Column:
+        """Merge all occurrences of the best pair at once, from left to right.
+
+        Single steps would do the same, because a trained vocabulary ranks a token after its halves.
+        """
+        parts = state["parts"]
+        best = F.array_min(parts)
+        follower = parts[F.array_position(parts, best)]
+        listed = F.array_join(F.transform(parts, code_of).cast("array<string>"), "><", "0")
+        replaced = F.replace(
+            F.format_string("<%s>", listed),
+            F.format_string("<%d><%d>", code_of(best), code_of(follower)),
+            F.format_string("<%d>", F.shiftright(best, RANK_SHIFT)),
+        )
+        codes = F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<long>")
+        merged = F.zip_with(codes, F.slice(codes, 2, F.size(parts)), part_of)
+        is_done = best >= NO_MERGE
+        advanced = [F.when(is_done, parts).otherwise(merged).alias("parts"), is_done.alias("done")]
+        # A fold cannot stop early, so the many idle steps at the end must cost nothing.
+        return F.when(state["done"], state).otherwise(F.struct(*advanced))
 
-        return F.array_min(F.transform(ids, candidate))
+    def token_ids(parts: Column) -> Column:
+        unpadded = F.slice(parts, 2, F.size(parts) - 3)
+        return F.transform(unpadded, lambda part: code_of(part).cast("int") - 1)
 
-    def apply_merge(ids: Column, merge: Column) -> Column:
-        rank, index = F.shiftright(merge, 32).cast("int"), (merge % 2**32).cast("int")
-        merged_once = F.concat(
-            F.slice(ids, 1, index), F.array(rank), F.slice(ids, index + 3, F.size(ids))
-        )
-        # A long word merges all occurrences of the pair in one step, from left to right. That is
-        # what single steps would do, because a trained vocabulary ranks a token after its parts.
-        merged_everywhere = F.regexp_extract_all(
-            F.replace(
-                F.format_string("<%s>", F.array_join(ids.cast("array<string>"), "><")),
-                F.format_string("<%d><%d>", ids[index], ids[index + 1]),
-                F.format_string("<%d>", rank),
-            ),
-            F.lit("([0-9]+)"),
-        ).cast("array<int>")
-        merged = (
-            F.when(merge.isNull(), ids)
-            .when(F.size(ids) <= LONG_WORD_TOKENS, merged_once)
-            .otherwise(merged_everywhere)
-        )
-        return F.struct(merged.alias("ids"), merge.isNull().alias("done"))
+    steps = F.array_repeat(F.lit(0), F.size(unmerged) - 4)
+    unfinished = F.struct(unmerged.alias("parts"), F.lit(False).alias("done"))
+    return F.when(
+        F.size(unmerged) <= LONG_MATCH_BYTES, F.aggregate(steps, unmerged, short_step, token_ids)
+    ).otherwise(F.aggregate(steps, unfinished, long_step, lambda end: token_ids(end["parts"])))
 
-    def step(state: Column, _: Column) -> Column:
-        # Passing the best merge through a one-element array evaluates it only once.
-        merged = F.transform(
-            F.array(best_merge(state["ids"])), lambda merge: apply_merge(state["ids"], merge)
-        )
-        return F.when(state["done"], state).otherwise(merged[0])
-
-    # ISO-8859-1 has one character per byte, whose code is the byte's value.
-    word_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    unmerged = F.transform(word_bytes, lambda byte: byte_ids[F.ascii(byte)])
-    return F.aggregate(
-        F.sequence(F.lit(1), F.octet_length(word)),
-        F.struct(unmerged.alias("ids"), F.lit(False).alias("done")),
-        step,
-        lambda state: state["ids"],
+
+def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
+    """Return the token ids of a word, or of any other string."""
+    codes = {token: rank + 1 for token, rank in ranks.items()}
+    merges = {
+        (codes[token[:cut]], codes[token[cut:]]): code
+        for token, code in codes.items()
+        for cut in range(1, len(token))
+        if token[:cut] in codes and token[cut:] in codes and PADDING not in token
+    }
+    byte_codes = [codes[bytes([byte])] for byte in range(256)]
+    byte_pairs = [
+        [(merges.get((a, b), 0) << RANK_SHIFT or NO_MERGE) | a << INDEX_BITS for b in byte_codes]
+        for a in byte_codes
+    ]
+    offsets, slots = hash_merges(merges, max(codes.values()) + 1)
+    # JSON carries each table to the JVM in one call, where the optimizer folds it into a literal.
+    # Every mention of a literal is a copy in the plan, so each is mentioned once and passed on.
+    offset_table, slot_table, byte_table = (
+        F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), "array<array<long>>")
+        for table in ([offsets], [slots], byte_pairs)
     )
 
+    def byte_parts(match: Column) -> Column:
+        # ISO-8859-1 has one character per byte, whose code is the byte's value. The last part has
+        # no neighbor and is null, which is why the end is padded twice.
+        padded = F.concat(F.lit(PADDING), match.cast("binary"), F.lit(2 * PADDING))
+        chars = F.split(F.decode(padded, "ISO-8859-1"), "")
+        next_chars = F.slice(chars, 2, F.octet_length(match) + 2)
+        return F.zip_with(chars, next_chars, lambda a, b: byte_table[F.ascii(a)][F.ascii(b)])
 
-def join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the ``ids`` of consecutive words; a row with a ``document`` starts a new one."""
+    def encode(offsets: Column, slots: Column) -> Column:
+        matches = F.regexp_extract_all(word, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+        unmerged = F.transform(matches, byte_parts)
+        return F.flatten(F.transform(unmerged, lambda parts: merge_parts(parts, offsets, slots)))
 
-    def whole_documents(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        words = pa.concat_batches(parts)
-        starts = np.flatnonzero(words["document"].is_valid())
-        offsets = words["ids"].offsets.take(np.append(starts, len(words)))
-        token_ids = pa.ListArray.from_arrays(offsets, words["ids"].values)
-        return pa.record_batch({"document": words["document"].take(starts), "token_ids": token_ids})
+    return F.zip_with(offset_table, slot_table, encode)[0]
 
-    pending = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["document"].is_valid())
-        if len(starts):
-            yield whole_documents([*pending, batch[: starts[-1]]])
-            pending, batch = [], batch[starts[-1] :]
-        pending.append(batch)
-    if pending:
-        yield whole_documents(pending)
 
+def split_into_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield, for each run of documents, its distinct words and then its documents.
 
-def encode_texts(
-    docs: DataFrame, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN
-) -> DataFrame:
+    A row has either a ``word``, or a ``document`` with the ``numbers`` of its words in that list.
+    """
+    for run in runs_of_documents(batches):
+        words, offsets = [pa.array([], pa.large_string())], np.zeros(len(run) + 1, dtype=np.int64)
+        for rows, some_words in word_batches(run["text"], SAFE_CUTS, BATCH_BYTES):
+            words.append(some_words)
+            offsets += np.searchsorted(rows, np.arange(len(offsets)))
+        coded = distinct_words(pa.concat_arrays(words))
+        numbers = pa.ListArray.from_arrays(offsets, coded.indices)
+        sections = [
+            pa.table({"word": coded.dictionary.cast(pa.string())}),
+            pa.table({"document": run["document"], "numbers": numbers}),
+        ]
+        yield from pa.concat_tables(sections, promote_options="default").to_batches()
+
+
+def join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each document of ``split_into_words`` the concatenated ``ids`` of its words."""
+    arriving, word_ids = [], pa.array([], pa.list_(pa.int32()))
+    for batch in batches:
+        is_document = np.asarray(batch["document"].is_valid())
+        changes = np.flatnonzero(is_document[1:] != is_document[:-1]) + 1
+        for start, end in itertools.pairwise([0, *changes, len(batch)]):
+            section = batch[start:end]
+            if not is_document[start]:
+                arriving.append(section["ids"])
+                continue
+            if arriving:
+                arriving, word_ids = [], pa.concat_arrays(arriving)
+            spelled = word_ids.take(section["numbers"].flatten())
+            first_words = np.append(0, np.cumsum(section["numbers"].value_lengths()))
+            token_ids = pa.ListArray.from_arrays(spelled.offsets.take(first_words), spelled.values)
+            yield pa.record_batch({"document": section["document"], "token_ids": token_ids})
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``token_ids``: the encoding of each row's whole ``text``, without special tokens.
 
-    The corpus's distinct words are counted, and the most common are encoded once and broadcast.
-    The rest, few of which ever recur, are encoded by the same fold where they stand. The texts are
-    therefore never shuffled. What counts as a letter or digit in ``split_pattern`` follows the
-    JVM's version of Unicode.
+    Only distinct words are encoded. Each task lists those of a few megabytes of text at a time. The
+    words that are on the most lists of the corpus are encoded once and broadcast, and the others
+    where they are listed, so texts are never shuffled. What counts as a letter or a digit follows
+    the JVM's version of Unicode.
 
-    Null and empty texts have no ids. Repeated rows are encoded each. Other columns pass through,
-    except that one named ``token_ids`` is replaced.
+    Null and empty texts have no ids, and long ones are encoded whole. Repeated rows are encoded
+    each. Other columns pass through, except that one named ``token_ids`` is replaced.
     """
-    docs = docs.drop("token_ids")
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){split_pattern}"), 0)
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.drop("token_ids").select(F.struct("*").alias("document"), "text")
+    document = StructField("document", rows.schema["document"].dataType.toNullable())
+    numbers = StructField("numbers", ArrayType(IntegerType()))
+    listed = rows.mapInArrow(
+        split_into_words, StructType([StructField("word", StringType()), document, numbers])
+    )
+
     word_ids = encode_word(F.col("word"), ranks)
     dictionary = (
-        docs.select(F.explode(words).alias("word"))
-        .where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+        listed.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
         .groupBy("word")
         .count()
         .where(F.col("count") > 1)
@@ -160,18 +260,18 @@ def encode_texts(
         .limit(MAX_COMMON_WORDS)
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
         .select("word", word_ids.alias("ids"))
+        .checkpoint()
     )
 
-    # Zipping pads with nulls, so only a document's first word carries its row. A broadcast join
-    # keeps the words of a partition in order, which lets them be joined up again in place.
-    row_and_words = F.arrays_zip(F.array(F.struct("*")), words)
-    encoded_words = (
-        docs.select(F.inline(row_and_words).alias("document", "word"))
-        .join(F.broadcast(dictionary), "word", "left")
-        .select("document", F.coalesce("ids", word_ids, F.array()).alias("ids"))
+    # A broadcast join keeps the rows of a partition in order, so words still precede documents.
+    # Arrays are left empty rather than null, which Spark's Arrow writer is very slow to pass on.
+    encoded = listed.join(F.broadcast(dictionary), "word", "left").select(
+        "document",
+        F.coalesce("numbers", F.array()).alias("numbers"),
+        F.coalesce("ids", word_ids, F.array()).alias("ids"),
     )
-    schema = encoded_words.withColumnRenamed("ids", "token_ids").schema
-    return encoded_words.mapInArrow(join_words, schema).select("document.*", "token_ids")
+    schema = StructType([document, StructField("token_ids", numbers.dataType)])
+    return encoded.mapInArrow(join_words, schema).select("document.*", "token_ids")
 
 
 def decode_tokens(token_ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -185,7 +285,7 @@ def decode_tokens(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     # A cast between binary and string keeps the bytes, even where a token is half a character.
     pieces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
     tokens = F.transform(token_ids, lambda token_id: F.get(pieces, token_id))
-    return F.array_join(tokens, "", "�").cast("binary")
+    return F.array_join(tokens, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
 def round_trip_digests(
@@ -199,7 +299,7 @@ def round_trip_digests(
     return encode_texts(docs, ranks).select(
         "doc_id",
         F.size(token_ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(token_ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json(token_ids), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(decode_tokens(token_ids, ranks), 256).alias("decoded_sha256"),
     )
 

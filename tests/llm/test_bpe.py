@@ -43,22 +43,29 @@ def test_odd_texts_and_very_long_words(documents, ranks, library):
         assert row.decoded == (row.text or "").encode()
 
 
-def test_digests_of_sample_documents_with_a_small_dictionary(
-    spark, sample_dir, library, monkeypatch
-):
+def test_digests_with_common_and_rare_words(spark, sample_dir, tmp_path, library, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_COMMON_WORDS", 5_000)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs.repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
     expected = []
-    for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect():
+    for row in docs.collect():
         ids = library.encode_ordinary(row.text)
-        digests = [hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), row.text)]
+        digested = (",".join(map(str, ids)), row.text)
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in digested]
         expected.append((row.doc_id, len(ids), *digests))
-    assert sorted(bpe.round_trip_digests(spark, sample_dir).collect()) == sorted(expected)
-
-
-def test_words_are_joined_across_batches():
-    words = pa.record_batch({"document": [1, None, None, 2, 3], "ids": [[1], [2, 3], [4], [], [5]]})
-    joined = pa.Table.from_batches(list(bpe.join_words(words[n : n + 1] for n in range(5))))
-    assert joined.to_pydict() == {"document": [1, 2, 3], "token_ids": [[1, 2, 3, 4], [], [5]]}
+    assert sorted(bpe.round_trip_digests(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
+def test_words_are_joined_across_batches_and_runs(monkeypatch):
+    monkeypatch.setattr("tallyspark.llm.tokens.RUN_BYTES", 60)
+    texts = ["ab ab, ab", "c", None, "", "d ab"]
+    docs = pa.record_batch({"document": range(len(texts)), "text": texts})
+    listed = pa.Table.from_batches(list(bpe.split_into_words(iter([docs]))))
+    ids = [word and list(word.encode()) for word in listed["word"].to_pylist()]
+    encoded = listed.append_column("ids", pa.array(ids, pa.list_(pa.int32()))).combine_chunks()
+    for batch_size in (1, 3, 100):
+        joined = pa.Table.from_batches(list(bpe.join_words(encoded.to_batches(batch_size))))
+        assert joined["token_ids"].to_pylist() == [list((text or "").encode()) for text in texts]
 
 
 def test_small_vocabulary_empty_table_and_extra_columns(
