@@ -31,12 +31,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near duplicates.
 
-    Rows without an id go. Texts without words are duplicates of nothing and stay.
+    A row without an id stays unless its group has a row with one. Texts without words are
+    duplicates of nothing.
     """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    kept = group_similar_texts(rows, shingle_words=5, threshold=0.8).where(
-        F.col("kept") & (F.col("copy") == 0)
-    )
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("copy") == 0)
+    kept = group_similar_texts(rows, shingle_words=5, threshold=0.8).where(is_first)
     return kept.select("text", "rest.*").to(docs.schema.toNullable())
 
 
