@@ -8,6 +8,7 @@ rows with a null end never change a count. Unless a job says otherwise, it reads
 """
 
 import argparse
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,10 +24,11 @@ from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 WORD_HASH_BITS = 62
 MAX_BROADCAST_WORDS = 1_000
 
-# Orders with more parts than this are large: their pairs are formed in blocks of this size, or,
-# for the MAX_BULK_ORDERS largest, not at all.
+# Pairs are only formed in baskets of about this size. An order with more rows is large.
 PARTS_PER_BLOCK = 200
-MAX_BULK_ORDERS = 8
+
+# The kinds of links in the graph that stands in for the cliques of large orders.
+SHARED_ORDER, LOOSE_BETWEEN, LOOSE_FROM_PART = 0, 1, 2
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,13 +214,20 @@ def word_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_triangles(edges).select(n_vertices.alias("n_vertices"), "n_edges", "triangles")
 
 
+def pairs_within(baskets: DataFrame) -> DataFrame:
+    """Return every two of each basket's ``parts`` as ``u`` and ``v``."""
+    return baskets.select("parts", F.posexplode("parts").alias("position", "u")).select(
+        "u", F.explode(F.slice("parts", 1, F.col("position"))).alias("v")
+    )
+
+
 def ordered_together_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``n_vertices``, ``n_edges`` and ``triangles`` of the parts ordered together.
 
-    Two parts are joined if an order in ``lineitem`` holds both, so every order is a clique. Pairs
-    are only ever formed within baskets of bounded size: a small order is one basket, and a large
-    one is cut into many. The very largest, called bulk orders here, could have more pairs than any
-    cluster can list, and are counted by formula. The result is exact for orders of any size.
+    Two parts are joined if an order in ``lineitem`` holds both, so every order is a clique. Only
+    small orders have their pairs listed. Parts that are in the same large orders are merged into
+    one weighted vertex, so that any number of large orders costs only what their overlaps cost. The
+    result is exact for orders of any size.
     """
     ensure_checkpoint_dir(spark)
     rows = (
@@ -232,115 +241,141 @@ def ordered_together_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_rows") > PARTS_PER_BLOCK)
         .checkpoint()
     )
-    if large_orders.isEmpty():
-        baskets, masks = rows.groupBy("order").agg(F.collect_set("part").alias("parts")), None
-    else:
-        baskets, masks = split_large_orders(rows, large_orders)
-
+    members = None
+    if not large_orders.isEmpty():
+        marked = salted_join(rows.distinct(), large_orders, ["order"], large_orders, "left")
+        marked = marked.checkpoint()
+        members = marked.where(F.col("n_rows").isNotNull()).drop("n_rows")
+        rows = marked.where(F.col("n_rows").isNull())
+
+    baskets = rows.groupBy("order").agg(F.collect_set("part").alias("parts"))
     baskets = baskets.where(F.size("parts") > 1).select("parts").checkpoint()
     vertices = baskets.select(F.explode("parts").alias("part"))
-    edges = baskets.select("parts", F.posexplode("parts").alias("position", "u")).select(
-        "u", F.explode(F.slice("parts", 1, F.col("position"))).alias("v")
-    )
-    if masks is None:
-        totals = count_triangles(edges)
+    if members is None:
+        totals = count_triangles(pairs_within(baskets))
     else:
-        totals = count_with_cliques(edges, masks)
-        vertices = vertices.unionByName(masks.select("part"))
+        # Repeated rows of a single part may be all that made an order large.
+        sizes = members.groupBy("order").agg(F.count("*").alias("n_rows"))
+        several = sizes.where(F.col("n_rows") > 1).select("order")
+        members = salted_join(members, several, ["order"], large_orders, "left_semi").checkpoint()
+        totals = count_with_cliques(pairs_within(baskets), members)
+        vertices = vertices.unionByName(members.select("part"))
     n_vertices = vertices.agg(F.count_distinct("part")).scalar()
     return totals.select(n_vertices.alias("n_vertices"), "n_edges", "triangles")
 
 
-def split_large_orders(rows: DataFrame, large_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return baskets of ``parts`` for all but the bulk orders, and masks for those.
+def merge_twins(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the parts of ``members`` that are in exactly the same orders into classes.
 
-    Each ``part`` of a bulk order gets a ``mask``, with one bit per bulk order that holds it.
+    Returns each ``part`` with its class ``twins``, a struct of an ``id`` and the ``n`` parts in it,
+    and the pairs ``u < v`` of classes that share an order.
     """
-    marked = salted_join(rows.distinct(), large_orders, ["order"], large_orders, "left")
-    parts = F.collect_list("part").alias("parts")
-    small_baskets = marked.where(F.col("n_rows").isNull()).groupBy("order").agg(parts)
-
-    # Repeated rows may be all that made an order large, so it is measured again without them.
-    members = marked.where(F.col("n_rows").isNotNull()).drop("n_rows").checkpoint()
-    sizes = members.groupBy("order").agg(F.count("*").alias("n_rows"))
-    largest = sizes.where(F.col("n_rows") > PARTS_PER_BLOCK).orderBy(F.desc("n_rows"), "order")
-    bulk_orders = [row.order for row in largest.take(MAX_BULK_ORDERS)]
-    bulk_number = F.array_position(F.lit(bulk_orders).cast("array<long>"), F.col("order"))
-    masks = (
-        members.where(bulk_number > 0)
-        .groupBy("part")
-        .agg(F.bit_or(F.pow(2, bulk_number - 1).cast("int")).alias("mask"))
+    # A part's set of orders is known by 128 bits, so that even a huge set is never collected.
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "order")) for half in (0, 1)]
+    parts = members.groupBy("part").agg(F.struct(*halves).alias("orders"), F.count("*"))
+    parts = parts.toDF("part", "orders", "n_rows").checkpoint()
+    classes = (
+        parts.groupBy("orders")
+        .agg(F.min("part").alias("part"), F.count("*").alias("n_rows"))
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("twins", F.struct("id", F.col("n_rows").alias("n")))
         .checkpoint()
     )
+    class_of = salted_join(
+        parts.drop("n_rows"), classes.select("orders", "twins"), ["orders"], classes, "inner"
+    )
 
-    # The parts of the other large orders are dealt into blocks, and every two make a basket.
+    # One part stands for each class. An order's classes are dealt into blocks, and every two blocks
+    # make a basket.
+    held = salted_join(members, classes.select("part", "twins"), ["part"], parts, "inner")
+    held = held.checkpoint()
+    sizes = held.groupBy("order").agg(F.count("*").alias("n_rows"))
     n_blocks = F.ceil(F.col("n_rows") / PARTS_PER_BLOCK)
-    block_baskets = (
-        salted_join(members.where(bulk_number == 0), sizes, ["order"], sizes, "inner")
+    baskets = (
+        salted_join(held, sizes, ["order"], sizes, "inner")
         .withColumn("block", F.pmod(F.xxhash64("part"), n_blocks))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .groupBy("order", F.least("block", "other_block"), F.greatest("block", "other_block"))
-        .agg(parts)
+        .agg(F.sort_array(F.collect_list("twins"), asc=False).alias("parts"))
     )
-    return small_baskets.select("parts").unionByName(block_baskets.select("parts")), masks
+    return class_of.select("part", "twins").checkpoint(), pairs_within(baskets).distinct()
 
 
-def count_with_cliques(edges: DataFrame, masks: DataFrame) -> DataFrame:
-    """Return ``n_edges`` and ``triangles`` of ``edges`` plus the unlisted cliques of bulk orders.
+def count_with_cliques(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Return ``n_edges`` and ``triangles`` of ``edges`` plus a clique per order of ``members``.
 
-    Two parts share a clique edge if their ``masks`` overlap. Call every other edge loose; triangles
-    are counted separately by how many loose edges they have.
+    Call an edge loose if no clique has it. Triangles within one or two classes of twins follow from
+    the sizes of the classes. The others with a clique edge are weighted triangles of a small graph,
+    whose links join two classes that share an order, two classes with ``weight`` loose edges
+    between them, or a part and a class in which it has ``weight`` loose neighbors.
     """
-    # There are fewer than 2^MAX_BULK_ORDERS different masks, whatever the size of the cliques.
-    all_masks = range(2**MAX_BULK_ORDERS)
-    n_parts = dict(masks.groupBy("mask").count().collect())
-    # reach[mask] parts are in at least one of the mask's cliques. By inclusion and exclusion,
-    # reach[a] + reach[b] - reach[a | b] parts share a clique with both mask a and mask b.
-    reach = [sum(n for other, n in n_parts.items() if mask & other) for mask in all_masks]
-    clique_edges = sum(n * (reach[mask] - 1) for mask, n in n_parts.items()) // 2
-
-    # No loose edge: each of the three clique edges finds the triangle in both directions.
-    ordered_triangles = sum(
-        n_parts[a] * (n_parts[b] - (a == b)) * (reach[a] + reach[b] - reach[a | b] - 2)
-        for a in n_parts
-        for b in n_parts
-        if a & b
-    )
-    none_loose = ordered_triangles // 6
+    class_of, overlaps = merge_twins(members)
+    overlaps = overlaps.toDF("a", "b").checkpoint()
+    a, b = F.col("a"), F.col("b")
 
     edges = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    masked = edges
-    for end in ("u", "v"):
+    classed = edges
+    for end, name in (("u", "u_twins"), ("v", "v_twins")):
         end_sizes = edges.groupBy(end).agg(F.count("*").alias("n_rows"))
-        masked = salted_join(masked, masks.toDF(end, f"{end}_mask"), [end], end_sizes, "left")
-    u_mask, v_mask = F.col("u_mask"), F.col("v_mask")
-    loose = masked.fillna(0).where(u_mask.bitwiseAND(v_mask) == 0).checkpoint()
-
-    # One loose edge: the third part shares a clique with both of its ends.
-    reach_of = F.lit(reach).cast("array<long>")
-    common = reach_of[u_mask] + reach_of[v_mask] - reach_of[u_mask.bitwiseOR(v_mask)]
-    one_loose = loose.agg(F.zeroifnull(F.sum(common))).scalar()
-
-    # Two loose edges: they meet at a part, and their far ends share a clique. A part has at most
-    # one tally of far ends per mask, however many neighbors it has.
-    overlapping = F.filter("tallies", lambda tally: tally.mask.bitwiseAND(F.col("mask")) != 0)
-    partners = F.aggregate(overlapping, F.lit(0).cast("long"), lambda total, tally: total + tally.n)
-    two_loose = (
-        loose.select(F.stack(F.lit(2), "u", "v_mask", "v", "u_mask").alias("part", "mask"))
-        .where(F.col("mask") != 0)
-        .groupBy("part", "mask")
-        .agg(F.count("*").alias("n"))
-        .groupBy("part")
-        .agg(F.collect_list(F.struct("mask", "n")).alias("tallies"))
-        .select("tallies", F.inline("tallies"))
-        .agg(F.shiftright(F.zeroifnull(F.sum(F.col("n") * (partners - 1))), 1))
-        .scalar()
+        classed = salted_join(classed, class_of.toDF(end, name), [end], end_sizes, "left")
+    ends = ["u_twins", "v_twins"]
+    classed = classed.select("*", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    classed = classed.checkpoint()
+    between = classed.where(a != b)
+    pair_sizes = between.groupBy("a", "b").agg(F.count("*").alias("n_rows"))
+    loose = (
+        salted_join(between, overlaps, ["a", "b"], pair_sizes, "left_anti")
+        .unionByName(classed.where(F.col("u_twins").isNull() | F.col("v_twins").isNull()))
+        .checkpoint()
+    )
+
+    # Parts get negative ids, which no class has.
+    tallies = (
+        loose.select(F.stack(F.lit(2), "u", "v_twins", "v", "u_twins").alias("part", "b"))
+        .where(b.isNotNull())
+        .groupBy("part", "b")
+        .agg(F.count("*").alias("weight"))
+    )
+    as_vertex = F.struct((-1 - F.monotonically_increasing_id()).alias("id"), F.lit(0).alias("n"))
+    centers = tallies.groupBy("part").agg(F.count("*").alias("n_rows"))
+    centers = centers.withColumn("a", as_vertex).checkpoint()
+    from_parts = salted_join(tallies, centers.drop("n_rows"), ["part"], centers, "inner")
+    bridges = loose.where(a != b).groupBy("a", "b").count()
+    links = (
+        overlaps.select("a", "b", F.lit(SHARED_ORDER).alias("kind"), F.lit(0).alias("weight"))
+        .union(bridges.select("a", "b", F.lit(LOOSE_BETWEEN), "count"))
+        .union(from_parts.select("a", "b", F.lit(LOOSE_FROM_PART), "weight"))
+        .withColumns({"u": a["id"], "v": b["id"], "n_parts": a["n"] + b["n"]})
+        .checkpoint()
     )
 
-    # Three loose edges: an ordinary triangle of the loose graph.
-    return count_triangles(loose).select(
-        (F.col("n_edges") + clique_edges).alias("n_edges"),
-        (F.col("triangles") + two_loose + one_loose + none_loose).alias("triangles"),
+    # Each side of a triangle knows the parts at its two ends, which gives those opposite it.
+    kinds, weights, n_parts = F.sort_array("kind"), F.col("weight"), F.col("n_parts")
+    in_all = F.shiftright(n_parts[0] + n_parts[1] + n_parts[2], 1)
+    opposite = [in_all - n_parts[side] for side in range(3)]
+    across_classes = (
+        F.when(kinds == F.lit([SHARED_ORDER] * 3), opposite[0] * opposite[1] * opposite[2])
+        .when(
+            kinds == F.lit([SHARED_ORDER, SHARED_ORDER, LOOSE_BETWEEN]),
+            sum(weights[side] * opposite[side] for side in range(3)),
+        )
+        .when(
+            kinds == F.lit([SHARED_ORDER, LOOSE_FROM_PART, LOOSE_FROM_PART]),
+            sum(weights[side] * weights[(side + 1) % 3] for side in range(3)),
+        )
+    )
+    weighted = build_graph(links, carry=["kind", "weight", "n_parts"]).triangles
+
+    n, n_pairs = F.col("n").cast("decimal(12, 0)"), a["n"] * b["n"]
+    terms = [
+        count_triangles(loose.select("u", "v")),
+        class_of.select("twins.*").distinct().select(n * (n - 1) / 2, n * (n - 1) * (n - 2) / 6),
+        overlaps.select(n_pairs, F.shiftright(n_pairs * (a["n"] + b["n"] - 2), 1)),
+        tallies.select(F.lit(0), F.shiftright(weights * (weights - 1), 1)),
+        weighted.select(F.lit(0), across_classes),
+    ]
+    return functools.reduce(DataFrame.union, terms).agg(
+        *[F.sum(name).cast("long").alias(name) for name in ("n_edges", "triangles")]
     )
 
 
