@@ -9,8 +9,10 @@ executor costs at most the round in progress.
 
 import argparse
 import itertools
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.components import ENDS, Members, connected_components
@@ -22,6 +24,9 @@ from tallyspark.workspace import new_work_dir
 SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
 
 MAX_BROADCAST_ROWS = 1_000_000
+# Peeling that is still going after this many rounds is probably following long chains.
+ROUNDS_PER_CASCADE = 10
+ROWS_PER_PIECE = 300_000
 
 
 def count_supports(groups: DataFrame, members: Members) -> DataFrame:
@@ -44,13 +49,69 @@ def groups_with(few: DataFrame, groups: DataFrame, members: Members) -> DataFram
     return groups.dropna(how="all", subset=marks)
 
 
+def cascade(
+    groups: DataFrame, supports: DataFrame, members: Members, min_support: int, slack: int
+) -> DataFrame:
+    """Return members that peeling is sure to remove, following chains of any length at once.
+
+    Removals travel through fragile members, which have less than ``slack`` support to spare. Each
+    connected region of them is peeled to its end within one task, or in pieces if it is too large.
+    A task that sees only some of a member's groups may miss a removal, but never makes a wrong one.
+    """
+    key = list(members[0])
+    root = [f"root_{name}" for name in key]
+    each_member = F.stack(F.lit(len(members)), *itertools.chain(*members)).alias(*key)
+    memberships = groups.select(F.concat_ws(",", *groups.columns).alias("group"), each_member)
+    fragile = supports.where(F.col("support") < min_support + slack)
+    first_member = F.min(F.struct(*key)).over(Window.partitionBy("group"))
+    links = (
+        salted_join(memberships, fragile, key, supports.toDF(*key, "n_rows"), "inner")
+        .select("*", *[first_member[name].alias(other) for name, other in zip(key, root)])
+        .checkpoint()
+    )
+    labelled = links.drop(*root).join(connected_components(links, (key, root)), key).checkpoint()
+    regions = labelled.groupBy(root).agg(
+        F.count("*").alias("n_rows"), F.min("support").alias("weakest")
+    )
+    crumbling = regions.where(F.col("weakest") < min_support)
+
+    def peel_piece(rows: pd.DataFrame) -> pd.DataFrame:
+        names = list(rows[key].itertuples(index=False, name=None))
+        support = dict(zip(names, rows["support"]))
+        groups_of, members_of = defaultdict(list), defaultdict(list)
+        for member, group in zip(names, rows["group"]):
+            groups_of[member].append(group)
+            members_of[group].append(member)
+
+        removed = [member for member in support if support[member] < min_support]
+        for member in removed:
+            for group in groups_of[member]:
+                for other in members_of.pop(group, ()):
+                    support[other] -= 1
+                    if support[other] == min_support - 1:
+                        removed.append(other)
+        return pd.DataFrame(removed, columns=key)
+
+    # Small regions share a task, and a large one is dealt out to several.
+    piece = F.pmod(F.xxhash64("group"), F.ceil(F.col("n_rows") / ROWS_PER_PIECE))
+    n_buckets = labelled.count() // ROWS_PER_PIECE * 4 + 1
+    return (
+        salted_join(labelled, crumbling, root, regions, "inner")
+        .groupBy(F.pmod(F.xxhash64(*root, piece), n_buckets).alias("bucket"))
+        .applyInPandas(peel_piece, supports.select(key).schema)
+        .distinct()
+        .checkpoint()
+    )
+
+
 def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFrame, DataFrame]:
     """Remove members that are in too few groups, and their groups, until no such member is left.
 
     Returns the members' supports before and after peeling.
 
     A large wave of removals rewrites the groups. Once the waves are small, which they soon are,
-    the groups stay put and only the growing list of removed members is passed around.
+    the groups stay put and only the growing list of removed members is passed around. A round
+    takes only one link off each chain of removals, so every few rounds whole chains are cascaded.
     """
     spark = groups.sparkSession
     work_dir = new_work_dir(spark, "peel")
@@ -58,6 +119,7 @@ def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFra
     is_weak = F.col("support") < min_support
     # A member takes fewer than min_support groups with it, so this bounds the losses as well.
     max_removed = MAX_BROADCAST_ROWS // (min_support * len(members))
+    rounds_left, slack = ROUNDS_PER_CASCADE, min_support
 
     for wave in itertools.count():
         groups.write.parquet(f"{work_dir}/groups-{wave}")
@@ -68,9 +130,14 @@ def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFra
         if wave == 0:
             initial_supports = supports
         removed = supports.where(is_weak).select(key)
+        if rounds_left <= 0:
+            removed = cascade(groups, supports, members, min_support, slack)
+            rounds_left, slack = ROUNDS_PER_CASCADE, slack + min_support
         n_removed = removed.count()
+        rounds_left -= 1
 
-        while n_removed <= max_removed:
+        while n_removed <= max_removed and (rounds_left > 0 or n_removed == 0):
+            rounds_left -= 1
             losses = count_supports(groups_with(removed, groups, members), members)
             remaining = supports.join(F.broadcast(losses.toDF(*key, "n_lost")), key, "left").select(
                 *key, (F.col("support") - F.zeroifnull("n_lost")).alias("support")

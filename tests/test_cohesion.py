@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,25 @@ def test_peeling_follows_a_chain_of_removals_to_its_end(spark, tmp_path):
     assert sorted(survivors.collect()) == [(0, 2, 2), (1, 2, 2), (2, 3, 2)]
 
 
+@pytest.mark.parametrize("k, reach", [(2, 1), (6, 5)])
+def test_a_long_tail_takes_few_rounds(spark, sample_dir, tmp_path, monkeypatch, k, reach):
+    pairs = brute_force.read_pairs(sample_dir)
+    tail = [vertex for vertex, _, _ in core(pairs)[:reach]] + [2**40 + n for n in range(2000)]
+    pairs += [(u, v) for step in range(1, reach + 1) for u, v in zip(tail, tail[step:])]
+    data_dir = deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in pairs])
+    scans = Mock(wraps=cohesion.count_supports)
+    monkeypatch.setattr(cohesion, "count_supports", scans)
+    assert sorted(cohesion.k_core(spark, data_dir, k).collect()) == sorted(core(pairs, k))
+    assert scans.call_count < 2 * cohesion.ROUNDS_PER_CASCADE
+
+
+def test_cascades_in_pieces_make_no_wrong_removal(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(cohesion, "ROUNDS_PER_CASCADE", 1)
+    monkeypatch.setattr(cohesion, "ROWS_PER_PIECE", 200)
+    pairs = brute_force.read_pairs(awkward_dir)
+    assert sorted(cohesion.k_truss(spark, awkward_dir).collect()) == sorted(truss(pairs))
+
+
 def test_components_of_long_paths_and_a_star_scattered_over_tasks(spark, tiny_limits):
     pairs = [(n, n + 1) for n in range(3000) if n != 999] + [(-1, -n) for n in range(2, 500)]
     random.Random(1).shuffle(pairs)
