@@ -14,6 +14,8 @@ import math
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ from tallyspark.operators.count_sketch import (
 )
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
+# Ports are paired in blocks of about this many sketch cells, and of no more ports than this.
+CELLS_PER_BLOCK = 2_000_000
+MAX_PORTS_PER_BLOCK = 256
+
 # Default boundary between the earlier and the later traffic.
 SPLIT_TIME = datetime(2025, 3, 4, 10, 30, tzinfo=timezone.utc)
 
@@ -130,31 +136,40 @@ def sketch_join_size(
     """Estimate, for every two ports, how many rows a join of their feeds on ``item`` would have.
 
     ``est_join_size`` is the median over sketch rows of the two ports' dot product, and ``n_a`` and
-    ``n_b`` are the exact feed lengths. Only sketch rows are paired, never items.
+    ``n_b`` are the exact feed lengths. Ports are dealt into blocks of bounded size, and one task
+    multiplies the sketches of two blocks as matrices, so neither items nor cells are ever joined.
     """
+    ensure_checkpoint_dir(spark)
     items = spark.read.parquet(f"{data_dir}/stream_items.parquet")
-    sketches = build_sketch(items, SeededHashes(depth, width, seed), ["port"])
-    # Each row gets an extra cell, bucket -1, for the feed's length. All ports have it, so feeds
-    # with no bucket in common still meet.
-    is_length = F.col("bucket") == -1
-    cells = (
-        sketches.withColumn("bucket", F.explode(F.array("bucket", F.lit(-1))))
-        .groupBy("sketch_row", "bucket", "port")
-        .agg(F.sum(F.when(is_length, F.col("n_items")).otherwise(F.col("counter"))))
+    cells = F.collect_list(F.struct("bucket", "counter"))
+    rows = (
+        build_sketch(items.dropna(subset="port"), SeededHashes(depth, width, seed), ["port"])
+        .groupBy("port", "sketch_row")
+        .agg(F.sum("n_items").alias("n_items"), cells.alias("cells"))
+        .select("port", "sketch_row", "n_items", "cells.bucket", "cells.counter")
+        .checkpoint()
     )
-    product = F.when(is_length, 0).otherwise(F.col("value_a").cast("double") * F.col("value_b"))
+
+    def multiply(blocks: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        ports = tile[tile["sketch_row"] == 0].sort_values("port")
+        port, block, n_items = (ports[name].to_numpy() for name in ("port", "block", "n_items"))
+        counters = np.zeros((depth, len(port), width))
+        for row in tile.itertuples():
+            counters[row.sketch_row, np.searchsorted(port, row.port), row.bucket] = row.counter
+        estimates = np.median(counters @ counters.transpose(0, 2, 1), axis=0)
+        a, b = np.nonzero(np.triu((block[:, None] != block) | (blocks[0] == blocks[1]), k=1))
+        columns = [port[a], port[b], n_items[a], n_items[b], estimates[a, b]]
+        return pd.DataFrame(dict(enumerate(columns)))
+
+    ports_per_block = min(math.ceil(CELLS_PER_BLOCK / (depth * width)), MAX_PORTS_PER_BLOCK)
+    n_blocks = rows.count() // (depth * ports_per_block) + 1
+    blocks = ["block", "other_block"]
+    schema = "port_a long, port_b long, n_a long, n_b long, est_join_size double"
     return (
-        cells.toDF("sketch_row", "bucket", "port_a", "value_a")
-        .join(cells.toDF("sketch_row", "bucket", "port_b", "value_b"), ["sketch_row", "bucket"])
-        .where(F.col("port_a") < F.col("port_b"))
-        .groupBy("port_a", "port_b", "sketch_row")
-        .agg(
-            F.max(F.when(is_length, F.col("value_a"))).alias("n_a"),
-            F.max(F.when(is_length, F.col("value_b"))).alias("n_b"),
-            F.sum(product).alias("dot_product"),
-        )
-        .groupBy("port_a", "port_b", "n_a", "n_b")
-        .agg(F.median("dot_product").alias("est_join_size"))
+        rows.withColumn("block", F.pmod(F.xxhash64("port"), n_blocks))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .groupBy(F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high"))
+        .applyInPandas(multiply, schema)
     )
 
 

@@ -46,6 +46,13 @@ def test_join_sizes_are_close_for_every_pair_of_ports(spark, data_dir):
         assert abs(estimate - exact) <= 0.08 * math.hypot(*a.values()) * math.hypot(*b.values())
 
 
+def test_join_sizes_of_two_hundred_ports(spark, tmp_path):
+    rows = [(0, port, second(0), port % 2) for port in range(1, 201) for _ in range(port)]
+    result = sketches.sketch_join_size(spark, deliver(tmp_path, "stream_items", rows))
+    pairs = itertools.combinations(range(1, 201), 2)
+    assert sorted(result.collect()) == [(a, b, a, b, a * b * (a % 2 == b % 2)) for a, b in pairs]
+
+
 def test_heavy_changes_are_all_found_and_light_ones_left_out(spark, data_dir):
     changes = Counter()
     for row in run_sql(data_dir, ITEMS).to_pylist():
