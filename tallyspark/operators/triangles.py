@@ -10,10 +10,10 @@ repetitions of an estimate. They go with the vertex into every shuffle, so all g
 together and none has to fit in a task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyspark.operators.skew import salted_join
@@ -32,6 +32,8 @@ MAX_TASK_BYTES = 64 * 2**20
 BYTES_PER_ROW = 64
 BYTES_PER_VALUE = 8
 
+EdgeGroup = Callable[[Column, Column], Column]
+
 
 class Graph(NamedTuple):
     """Every edge (u, v) and every triangle (u, v, w) once, with vertices in rank order."""
@@ -40,12 +42,20 @@ class Graph(NamedTuple):
     triangles: DataFrame
 
 
-def build_graph(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> Graph:
+def build_graph(
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    edge_group: EdgeGroup | None = None,
+) -> Graph:
     """Return the edges and triangles of ``rows``, with integer ends ``u`` and ``v``.
 
     ``rows`` is read twice. Null ends and self-loops are dropped, and repeated or reversed edges
     count once. Each column in ``carry`` must have one fixed-width value per edge; a triangle gets
     an array of its three.
+
+    ``edge_group`` computes a group from an edge's two ends, in either order. Only triangles within
+    a group are then looked for. Unlike a key, it leaves every vertex with one degree and one list.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     arrays = ("neighbors", *carry)
@@ -54,7 +64,7 @@ def build_graph(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str]
     # A checkpoint keeps the identity of its input's columns. Redefining the keys gives them a new
     # one, without which Spark can fail to analyze a join of the results with ``rows``.
     lists = (
-        forward_neighbors(rows, keys, carry)
+        forward_neighbors(rows, keys, carry, edge_group)
         .withColumns({key: F.col(key) for key in keys})
         .observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
         .checkpoint()
@@ -62,16 +72,21 @@ def build_graph(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str]
 
     # A neighbor can only close triangles with those ranked after it, so it is sent just that
     # part of the list, and the last neighbor is sent nothing.
-    position = F.col("position")
+    position, n_sent, senders = F.col("position"), F.size("neighbors"), lists
+    if edge_group:
+        # The list is sorted by group first, and the part that is sent ends with the group.
+        senders = lists.withColumn("backward", F.reverse("groups"))
+        n_sent -= position + F.array_position("backward", F.col("groups")[position]).cast("int")
     all_but_last = F.slice("neighbors", 1, F.size("neighbors") - 1)
-    at_u = lists.select("*", F.posexplode(all_but_last).alias("position", "v")).select(
+    at_u = senders.select("*", F.posexplode(all_but_last).alias("position", "v")).select(
         *keys,
         "u",
         "v",
         *[F.col(name)[position].alias(name) for name in carry],
-        *[F.slice(name, position + 2, F.size(name)).alias(f"u_{name}") for name in arrays],
+        *[F.slice(name, position + 2, n_sent).alias(f"u_{name}") for name in arrays],
     )
-    at_v = lists.withColumnsRenamed({"u": "v", **{name: f"v_{name}" for name in arrays}})
+    at_v = lists.drop("groups")
+    at_v = at_v.withColumnsRenamed({"u": "v", **{name: f"v_{name}" for name in arrays}})
     if size.get["bytes"] <= MAX_BROADCAST_BYTES:
         paired = at_u.join(F.broadcast(at_v), ["v", *keys])
     else:
@@ -83,9 +98,12 @@ def build_graph(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str]
 
     w, is_long = F.col("w"), F.size("v_neighbors") > SHORT_LIST
     common = F.array_intersect("v_neighbors", "u_neighbors")
+    closes = is_long | F.array_contains("v_neighbors", w)
+    if edge_group:
+        closes = (edge_group(F.col("v"), w) == edge_group(F.col("u"), F.col("v"))) & closes
     triangles = paired.withColumn(
         "w", F.explode(F.when(is_long, common).otherwise(F.col("u_neighbors")))
-    ).where(is_long | F.array_contains("v_neighbors", w))
+    ).where(closes)
     for name in carry:
         on_edges_to_w = [
             F.element_at(f"{end}_{name}", F.array_position(f"{end}_neighbors", w).cast("int"))
@@ -98,11 +116,14 @@ def build_graph(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str]
     )
 
 
-def forward_neighbors(rows: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def forward_neighbors(
+    rows: DataFrame, keys: Sequence[str], carry: Sequence[str], edge_group: EdgeGroup | None = None
+) -> DataFrame:
     """Return each vertex ``u`` with its higher-ranked ``neighbors``, in rank order.
 
     ``n_rows`` is the degree used for ranking, repeats included, or 0 up to ``LOW_DEGREE``. The
-    columns in ``carry`` become arrays parallel to ``neighbors``.
+    columns in ``carry`` become arrays parallel to ``neighbors``. With ``edge_group``, so do the
+    edges' ``groups``, and the order is by group first.
     """
     u, v = F.col("u"), F.col("v")
     edges = rows.where(u != v).select(*keys, u.cast("long"), v.cast("long"), *carry)
@@ -131,9 +152,11 @@ def forward_neighbors(rows: DataFrame, keys: Sequence[str], carry: Sequence[str]
 
     u_rows, v_rows = F.col("u_rows"), F.col("v_rows")
     u_is_lower = (u_rows < v_rows) | ((u_rows == v_rows) & (u < v))
-    higher_end = F.struct(
-        F.greatest(u_rows, v_rows), F.when(u_is_lower, v).otherwise(u).alias("neighbors"), *carry
-    )
+    fields = [F.greatest(u_rows, v_rows), F.when(u_is_lower, v).otherwise(u).alias("neighbors")]
+    arrays = ["neighbors", *carry]
+    if edge_group:
+        fields, arrays = [edge_group(u, v).alias("groups"), *fields], [*arrays, "groups"]
+    higher_end = F.struct(*fields, *carry)
     # The ids hold no nulls by now. Filling them says so in the schema, which spares every scan of
     # a list its null checks.
     return (
@@ -143,7 +166,7 @@ def forward_neighbors(rows: DataFrame, keys: Sequence[str], carry: Sequence[str]
             F.max(F.least(u_rows, v_rows)).alias("n_rows"),
             F.sort_array(F.collect_set(higher_end)).alias("ends"),
         )
-        .select(*keys, "u", "n_rows", *[f"ends.{name}" for name in ("neighbors", *carry)])
+        .select(*keys, "u", "n_rows", *[f"ends.{name}" for name in arrays])
     )
 
 

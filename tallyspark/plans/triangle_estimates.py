@@ -88,9 +88,8 @@ def approx_triangles_edge_partitions(
 ) -> DataFrame:
     """Return one unbiased ``estimate`` from random edge groups; exact with a single group."""
     edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    grouped = edges.withColumn("edge_group", random_edge_group(edges.u, edges.v, groups, seed))
-    triangles = build_graph(grouped, ["edge_group"]).triangles
-    return triangles.agg((F.count("*") * groups**2).alias("estimate"))
+    graph = build_graph(edges, edge_group=lambda u, v: random_edge_group(u, v, groups, seed))
+    return graph.triangles.agg((F.count("*") * groups**2).alias("estimate"))
 
 
 def triangle_estimate_with_error(

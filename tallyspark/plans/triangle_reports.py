@@ -10,6 +10,8 @@ Both write the valid and the rejected ``lines`` and the ``report`` under ``--out
 """
 
 import argparse
+import functools
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,14 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import random_color, random_edge_group
 from tallyspark.operators.triangles import build_graph
-from tallyspark.sources.text_files import read_edges
+from tallyspark.sources.text_files import list_datasets, read_edges
 from tallyspark.workspace import new_work_dir
 
+logger = logging.getLogger(__name__)
+
+# The report is stored whole, and this much of it is printed.
+MAX_PRINTED_ROWS = 1_000
+
 
 def median_color_estimates(edges: DataFrame, colors: int, repetitions: int, seed: int) -> DataFrame:
     """Return ``dataset`` and ``estimate``: the median over independent random colorings.
@@ -61,25 +68,30 @@ def triangle_estimator_report(
     """Return each dataset's ``n_edges`` with its two triangle estimates.
 
     ``n_edges`` counts valid lines, repeats and self-loops included. ``node_color_estimate`` is a
-    median over ``repetitions`` and ``edge_group_estimate`` a single run.
+    median over ``repetitions`` and ``edge_group_estimate`` a single run. Each estimator's running
+    time, without loading, is logged.
     """
     if colors < 1 or repetitions < 1:
         raise ValueError("colors and repetitions must be at least 1")
-    edges, rejected = read_edges(spark, path, output_dir, strict)
+    edges, _ = read_edges(spark, path, output_dir, strict)
     sizes = (
-        edges.unionByName(rejected, allowMissingColumns=True)
+        edges.unionByName(list_datasets(spark, path), allowMissingColumns=True)
         .groupBy("dataset")
         .agg(F.count("u").alias("n_edges"))
     )
 
-    by_color = median_color_estimates(edges, colors, repetitions, seed)
-    keys = ["dataset", "edge_group"]
-    grouped = edges.withColumn("edge_group", random_edge_group(edges.u, edges.v, colors, seed))
+    started = time.perf_counter()
+    by_color = median_color_estimates(edges, colors, repetitions, seed).checkpoint()
+    colored = time.perf_counter()
+    edge_group = functools.partial(random_edge_group, groups=colors, seed=seed)
     by_group = (
-        build_graph(grouped, keys)
+        build_graph(edges, ["dataset"], edge_group=edge_group)
         .triangles.groupBy("dataset")
         .agg((F.count("*") * colors**2).alias("edge_group_estimate"))
+        .checkpoint()
     )
+    logger.info("Vertex colors took %.2f s per repetition", (colored - started) / repetitions)
+    logger.info("Edge groups took %.2f s", time.perf_counter() - colored)
     return (
         sizes.withColumns({"colors": F.lit(colors), "repetitions": F.lit(repetitions)})
         .join(by_color.withColumnRenamed("estimate", "node_color_estimate"), "dataset", "left")
@@ -107,9 +119,10 @@ def triangle_report(
         raise ValueError("colors and repetitions must be at least 1")
     edges, rejected = read_edges(spark, path, output_dir, strict)
     sizes = (
-        edges.unionByName(rejected, allowMissingColumns=True)
+        edges.unionByName(rejected.withColumn("line", F.lit("")), allowMissingColumns=True)
+        .unionByName(list_datasets(spark, path), allowMissingColumns=True)
         .groupBy("dataset")
-        .agg(F.count("u").alias("n_edges"), F.count_if(F.col("u").isNull()).alias("n_rejected"))
+        .agg(F.count("u").alias("n_edges"), F.count("line").alias("n_rejected"))
     )
 
     if exact:
@@ -142,6 +155,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.colors < 1 or args.repetitions < 1:
         parser.error("colors and repetitions must be at least 1")
 
+    logging.basicConfig(format="%(message)s")
+    logger.setLevel(logging.INFO)
     spark = SparkSession.builder.appName("triangle_report").getOrCreate()
     output_dir = args.output_dir or new_work_dir(spark, "triangle_report")
     settings = {name: getattr(args, name) for name in ("colors", "repetitions", "seed", "strict")}
@@ -154,7 +169,7 @@ def main(argv: list[str] | None = None) -> None:
     elapsed = time.perf_counter() - started
 
     stored = spark.read.parquet(f"{output_dir}/report")
-    stored.orderBy("dataset").show(1000, truncate=False)
+    stored.orderBy("dataset").show(MAX_PRINTED_ROWS, truncate=False)
     print(f"Running time: {elapsed:.1f} s. Tables are in {output_dir}.")
 
 

@@ -6,6 +6,8 @@
 """
 
 import argparse
+import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ def read_documents(spark: SparkSession, path: str, partitions: int = 1) -> DataF
 
 
 def read_edges(
-    spark: SparkSession, path: str, output_dir: str, strict: bool = False
+    spark: SparkSession, path: str, output_dir: str, strict: bool = False, partitions: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Load headerless ``u,v`` files into a typed table and set malformed lines aside.
 
@@ -50,8 +52,11 @@ def read_edges(
     ``dataset=NAME``. One pass writes the table ``lines`` under ``output_dir``, partitioned by
     ``status`` and ``dataset``. Returns its valid edges (dataset, u, v), with directions, repeats
     and self-loops as given, and its rejected lines (dataset, line). In strict mode, a malformed
-    line fails the load before anything is written.
+    line fails the load before anything is written. Lines are parsed in at least ``partitions``
+    parts, which helps with files that cannot be split, such as gzipped ones.
     """
+    if not isinstance(partitions, int) or partitions < 1:
+        raise ValueError(f"partitions must be a positive integer, got {partitions!r}")
     lines = spark.read.schema("line string").text(path)
     if "dataset" in lines.columns:
         # Declare the folder name too, or Spark would read a name like 007 as a number.
@@ -60,6 +65,8 @@ def read_edges(
         # Spark reports file names percent-encoded, but leaves their plus signs as they are.
         file_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
         lines = lines.withColumn("dataset", F.url_decode(file_name))
+    if partitions > 1 and lines.rdd.getNumPartitions() < partitions:
+        lines = lines.repartition(partitions)
 
     is_valid = F.col("u").isNotNull()
     parsed = (
@@ -79,6 +86,18 @@ def read_edges(
     )
 
 
+def list_datasets(spark: SparkSession, path: str) -> DataFrame:
+    """Return the name of every ``dataset`` that ``read_edges`` finds, even one without a line."""
+    names = set()
+    for uri in spark.read.text(path).inputFiles():
+        *folders, file_name = map(unquote, uri.split("/"))
+        named = [folder for folder in folders if folder.startswith("dataset=")]
+        names.add(unquote(named[-1]).removeprefix("dataset=") if named else file_name)
+    listed = F.from_json(F.lit(json.dumps(sorted(names))), "array<string>")
+    datasets = spark.range(1, numPartitions=1).select(F.explode(listed).alias("dataset"))
+    return datasets.replace("__HIVE_DEFAULT_PARTITION__", "")
+
+
 def edge_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each dataset in ``edge_lines``.
 
@@ -114,13 +133,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", help="text file or folder; for the audit, the folder of tables")
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--strict", action="store_true", help="fail on a malformed edge line")
+    parser.add_argument("--partitions", type=int, default=1, help="least number of tasks")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(args.job).getOrCreate()
     if args.job == "read_documents":
-        read_documents(spark, args.input).write.parquet(args.output)
+        read_documents(spark, args.input, args.partitions).write.parquet(args.output)
     elif args.job == "read_edges":
-        read_edges(spark, args.input, args.output, args.strict)
+        read_edges(spark, args.input, args.output, args.strict, args.partitions)
     else:
         edge_file_audit(spark, args.input).write.parquet(args.output)
 

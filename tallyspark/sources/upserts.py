@@ -60,9 +60,9 @@ def merge_deliveries(
     """Fold those deliveries into the table that are not merged yet. The first merge creates it.
 
     ``received`` is the input as it came and ``rows`` what it adds to the table; both have the
-    column ``delivery``, a date or a number. ``totals`` gives the aggregate, sum, min or max, of each
-    column that is not a key. A known delivery whose content has changed raises a ``ValueError``,
-    since skipping it would lose rows and merging it would count some twice.
+    column ``delivery``, a date or a number. ``totals`` gives the aggregate, sum, min or max, of
+    each column that is not a key. A known delivery whose content has changed raises a
+    ``ValueError``, since skipping it would lose rows and merging it would count some twice.
     """
     spark = rows.sparkSession
     log_dir = f"{table_dir}/log"

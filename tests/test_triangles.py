@@ -76,7 +76,7 @@ def test_routes_for_huge_graphs_give_the_same_result(spark, awkward_dir, tiny_li
     assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
 
 
-def test_bulk_orders_are_counted_without_listing_their_pairs(spark, tmp_path):
+def test_large_orders_are_counted_without_listing_their_pairs(spark, tmp_path):
     rows = [(1, part) for part in range(60_000)] + [(2, part) for part in range(50_000, 90_000)]
     rows += [(3, 0), (3, 89_999), (4, -1), (4, 1), (4, 2)] + [(5, -7)] * 1000
     result = triangle_counts.ordered_together_triangles(spark, deliver(tmp_path, "lineitem", rows))
@@ -86,6 +86,32 @@ def test_bulk_orders_are_counted_without_listing_their_pairs(spark, tmp_path):
     assert result.collect() == [(90_001, edges + 3, triangles + 10_000 + 1)]
 
 
+def test_thirty_large_orders_with_overlaps(spark, tmp_path):
+    # The first twenty form a chain in which neighbors share a thousand parts.
+    starts = [4000 * n for n in range(20)] + [10**6 * n for n in range(1, 11)]
+    rows = [(start, start + n) for start in starts for n in range(5000)]
+    result = triangle_counts.ordered_together_triangles(spark, deliver(tmp_path, "lineitem", rows))
+    expected = tuple(30 * math.comb(5000, k) - 19 * math.comb(1000, k) for k in (1, 2, 3))
+    assert result.collect() == [expected]
+
+
+def test_an_empty_edge_file_gets_a_row_of_zeros(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "empty +.txt").touch()
+    (tmp_path / "in" / "full.txt").write_text("1,2\n2,3\n3,1\nu,v\n")
+    path = str(tmp_path / "in")
+    exact = triangle_reports.triangle_report(spark, path, f"{tmp_path}/a")
+    both = triangle_reports.triangle_estimator_report(spark, path, f"{tmp_path}/b", 1, 1)
+    assert sorted(exact.collect()) == [("empty +.txt", 0, 0, 4, 1, 0), ("full.txt", 3, 1, 4, 1, 1)]
+    assert sorted(both.collect()) == [("empty +.txt", 0, 1, 1, 0, 0), ("full.txt", 3, 1, 1, 1, 1)]
+
+
+def test_edges_can_be_loaded_in_more_partitions(spark, tmp_path):
+    (tmp_path / "in.txt").write_text("".join(f"{n},{n + 1}\n" for n in range(30)))
+    edges, _ = read_edges(spark, f"{tmp_path}/in.txt", f"{tmp_path}/out", partitions=3)
+    assert (edges.count(), len(edges.inputFiles())) == (30, 3)
+
+
 def test_adjacency_blocks_partition_each_neighbor_list(spark, awkward_dir):
     expected = brute_force.neighbor_sets(brute_force.read_pairs(awkward_dir))
     gathered = {}
