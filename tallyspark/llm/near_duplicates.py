@@ -204,7 +204,7 @@ class MinHash:
 
 
 def link_text_tiles(tiles: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
-    """Prune each tile's pairs by their signatures, and yield links that connect the similar rest."""
+    """Prune each tile's pairs by their signatures, verify the rest, and yield the links."""
     for batch in tiles:
         links = []
         for bucket, tile in zip(batch["bucket"].to_pylist(), batch["members"]):

@@ -22,7 +22,6 @@ from tallyspark.workspace import ensure_checkpoint_dir
 # A stored document is its text after a length field.
 LENGTH_FIELD_BYTES = 8
 ITEMS_PER_BUCKET = 5_000
-SALTS_PER_GROUP = 4_096
 
 
 def partition_by_differencing(sizes: Sequence[int], n_parts: int) -> np.ndarray:
@@ -118,23 +117,27 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None) -
     """Add each document's ``size`` in bytes, its ``shard``, and its ``slot`` there from 0 on.
 
     Documents with the same value of the string ``group``, by default their ``text``, share a shard
-    and have consecutive slots. A group larger than a fair share gets a shard to itself. Its rows are
-    still counted and numbered by many tasks, each of which takes those with one salt of ``doc_id``.
+    and have consecutive slots. A group larger than a fair share gets a shard to itself. Its rows
+    are still counted and numbered by many tasks, each of which takes those with one salt of
+    ``doc_id``.
 
     A null text counts as empty, and a null group as the empty string. Repeated rows and rows with
-    null ids get slots of their own. With fewer groups than shards, the last shards stay empty. Other
-    columns pass through, except that the added ones replace their namesakes.
+    null ids get slots of their own. With fewer groups than shards, the last shards stay empty.
+    Other columns pass through, except that the added ones replace their namesakes.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, got {n_shards}")
     ensure_checkpoint_dir(docs.sparkSession)
     group = F.coalesce(F.col("text") if group is None else group.cast("string"), F.lit(""))
+    # Salts are ranges of a hash, so the order within a group does not depend on their number.
+    n_salts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    id_hash = F.shiftrightunsigned(F.xxhash64("doc_id"), 33)
     rows = docs.drop("size", "shard", "slot").select(
         F.struct("*").alias("document"),
         "doc_id",
         (F.zeroifnull(F.octet_length("text")).cast("long") + LENGTH_FIELD_BYTES).alias("size"),
         F.unhex(F.sha2(group, 256).substr(1, 32)).alias("item"),
-        F.pmod(F.xxhash64("doc_id"), SALTS_PER_GROUP).alias("salt"),
+        F.shiftright(id_hash * n_salts, 31).alias("salt"),
     )
     cells = (
         rows.groupBy("item", "salt")
@@ -147,9 +150,11 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None) -
     placed_cells = cells.join(place_items(groups.checkpoint(), n_shards), "item").select(
         "item", "salt", "shard", (F.col("first_slot") + rows_before).alias("first_slot")
     )
-    rank = F.row_number().over(Window.partitionBy("item", "salt").orderBy("doc_id", "size")) - 1
-    return rows.join(placed_cells, ["item", "salt"]).select(
-        "document.*", "size", "shard", (F.col("first_slot") + rank).alias("slot")
+    in_cell = Window.partitionBy("item", "salt").orderBy(id_hash, "doc_id", "size")
+    return (
+        rows.join(placed_cells, ["item", "salt"])
+        .withColumn("slot", F.col("first_slot") + F.row_number().over(in_cell) - 1)
+        .select("document.*", "size", "shard", "slot")
     )
 
 

@@ -49,7 +49,7 @@ TRAINING_BYTES = 1 << 20
 TRAINING_BYTES_PER_RECORD = 16 << 10
 DICTIONARY_FRAME_MAGIC = 0x184D2A5D
 SKIPPABLE_FRAME_MAGICS = range(0x184D2A50, 0x184D2A60)
-SKIPPABLE_FRAME_HEADER = struct.Struct("<II")
+SKIPPABLE_HEADER = "<II"
 
 INDEX_SCHEMA = pa.schema(
     {
@@ -154,7 +154,7 @@ def write_archive(folder: str, name: str, records: list[bytes]) -> list[int]:
     filesystem.create_dir(path)
     unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
-        file.write(SKIPPABLE_FRAME_HEADER.pack(DICTIONARY_FRAME_MAGIC, len(stored_dictionary)))
+        file.write(struct.pack(SKIPPABLE_HEADER, DICTIONARY_FRAME_MAGIC, len(stored_dictionary)))
         file.write(stored_dictionary)
         offsets = [file.tell()]
         for record in records:
@@ -239,9 +239,9 @@ def decompress_frames(archive: memoryview) -> Iterator[bytes]:
     """Yield the content of each frame of an archive, using its dictionary if it has one."""
     decompressor, position = zstandard.ZstdDecompressor(), 0
     while position < len(archive):
-        magic, size = SKIPPABLE_FRAME_HEADER.unpack_from(archive, position)
+        magic, size = struct.unpack_from(SKIPPABLE_HEADER, archive, position)
         if magic in SKIPPABLE_FRAME_MAGICS:
-            position += SKIPPABLE_FRAME_HEADER.size + size
+            position += struct.calcsize(SKIPPABLE_HEADER) + size
             if magic == DICTIONARY_FRAME_MAGIC:
                 dictionary = bytes(archive[position - size : position])
                 if dictionary.startswith(zstandard.FRAME_HEADER):

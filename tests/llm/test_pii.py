@@ -9,15 +9,15 @@ from tallyspark.llm import pii
 from tests.llm.conftest import ODD_TEXTS
 
 
-def passes_luhn(digits):
+def is_card_number(match, digits):
     terms = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return sum(term // 10 + term % 10 for term in terms) % 10 == 0
+    return 12 <= len(digits) <= 19 and sum(term // 10 + term % 10 for term in terms) % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match, digits: max(map(int, match.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 12 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card_number),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match, digits: 9 <= len(digits) <= 15),
 }
 
@@ -84,7 +84,8 @@ def test_context_moves_the_score(documents):
 def test_very_long_runs_and_very_many_spans(documents):
     runs = ["a" * 500_000, "1" * 500_000, "1 " * 250_000, "+1" + "(" * 500_000]
     texts = [*runs, "a@b" + ".c" * 100_000, "\xe9 a@b.c " * 20_000]
-    result = sorted(pii.redact_personal_data(documents(enumerate(texts))).drop("pii_spans").collect())
+    redacted = pii.redact_personal_data(documents(enumerate(texts)))
+    result = sorted(redacted.drop("pii_spans").collect())
     assert [row.text for row in result] == [*runs, "[EMAIL]", "\xe9 [EMAIL] " * 20_000]
 
 

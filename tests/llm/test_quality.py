@@ -39,7 +39,8 @@ def test_statistics_match_plain_python(documents):
     rng, words = random.Random(1), invented_words(100_000, seed=1)
     soups = ["".join(rng.choices("ab#   \n\n\r\xa0", k=rng.randrange(400))) for _ in range(200)]
     half_repeats = [words[:75] + words[:25], words[:74] + words[:25], words[:49], words[:50]]
-    texts = [*ODD_TEXTS, *soups, *map(" ".join, [*half_repeats, words + words[:900]]), "a " * 50_000]
+    texts = [*ODD_TEXTS, *soups, *map(" ".join, half_repeats)]
+    texts += [" ".join(words + words[:900]), "a " * 50_000]
     for row in quality.add_text_statistics(documents(enumerate(texts))).collect():
         expected = plain_statistics(row.text or "")
         assert {name: row[name] for name in expected} == expected
@@ -76,7 +77,8 @@ def test_documents_are_judged_against_their_own_cohort(spark, monkeypatch, max_b
     kept = [(text(n), "en", "news") for n in range(150)]
     kept += [(text(n, " | "), "en", None) for n in range(60)]
     kept += [(text(1), "en", "rare"), (text(2), None, None)]
-    rejected = [(text(3, " | "), "en", "news")] * 200 + [(text(4), "en", None), (None, "en", "news")]
+    rejected = [(text(3, " | "), "en", "news")] * 200
+    rejected += [(text(4), "en", None), (None, "en", "news")]
     rejected += [(text(5, "!! ").upper(), lang, "rare") for lang in ("en", "xx")]
     rows = [(n or None, *row) for n, row in enumerate(kept + rejected)]
     verdicts = judge(spark.createDataFrame(rows, SCHEMA).coalesce(2)).orderBy("doc_id").collect()

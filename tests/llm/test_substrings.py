@@ -53,7 +53,8 @@ def test_odd_rows_copies_and_overlapping_passages(documents, small_blocks):
     parts = [words, words[:19], words[:20], words[30:70], words[50:100] + words[:25], ["a"] * 90]
     texts = [*ODD_TEXTS, *map(" ".join, parts), "\n\t".join(words)]
     other = " ".join(invented_words(40, seed=2))
-    rows = [*enumerate(texts), (None, texts[-2]), (None, None), (2**63 - 1, other), *[(7, other)] * 3]
+    rows = [*enumerate(texts), (None, texts[-2]), (None, None)]
+    rows += [(2**63 - 1, other), *[(7, other)] * 3]
     assert_matches_brute_force(documents, rows, 20)
 
 
@@ -84,7 +85,8 @@ def test_a_span_that_differs_from_its_source_stays(spark):
 def test_empty_table_and_extra_columns(documents, assert_columns_pass_through):
     assert substrings.remove_repeated_passages(documents([])).collect() == []
     table = documents((n, " ".join(invented_words(30, seed=5))) for n in range(2))
-    assert_columns_pass_through(substrings.remove_repeated_passages, table, ["n_words", "n_removed"])
+    added = ["n_words", "n_removed"]
+    assert_columns_pass_through(substrings.remove_repeated_passages, table, added)
 
 
 def test_report_matches_its_sql_and_shuffles_the_texts_once(spark, sample_dir):

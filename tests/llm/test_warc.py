@@ -74,7 +74,7 @@ def test_a_retried_task_leaves_one_identical_file(tmp_path):
 def test_round_trip_matches_its_sql_whatever_else_the_table_has(spark, tmp_path, n_pages):
     rows = [(n, None, [None, "a" * 999, "b" * 1000][n % 3]) for n in range(n_pages)]
     pages = spark.createDataFrame(rows, SCHEMA).coalesce(1)
-    wide = pages.withColumns(dict.fromkeys(["payload", "digest", "original", "salt"], pages.page_id))
+    wide = pages.withColumns(dict.fromkeys(["payload", "digest", "original", "salt"], pages.url))
     wide.write.parquet(str(tmp_path / "pages.parquet"))
     result = warc.archive_round_trip(spark, str(tmp_path))
     assert_matches_sql(result, warc.archive_round_trip, tmp_path)
