@@ -67,7 +67,7 @@ def add_text_statistics(docs: DataFrame) -> DataFrame:
         return F.shiftleft(run_hash.cast("long"), 32) + start
 
     def with_twins(ordered: Column, is_twin: Callable[[Column, Column], Column]) -> Column:
-        """Return the elements of a sorted array that have a twin beside them, some of them twice."""
+        """Return the elements of a sorted array that have a twin beside them, some twice."""
         indices = F.sequence(F.lit(0), F.size(ordered))
         twins = F.filter(indices, lambda i: is_twin(F.get(ordered, i), F.get(ordered, i + 1)))
         return F.flatten(F.transform(twins, lambda i: F.array(ordered[i], ordered[i + 1])))
@@ -116,7 +116,7 @@ def feature_vector() -> Column:
         "word_length": F.log(F.try_divide("word_chars", "n_words")),
         "symbols": root_of_share(F.col("n_symbols"), "word_chars"),
         "capitals": root_of_share(F.col("n_capitals"), "word_chars"),
-        "non_letters": root_of_share(F.col("word_chars") - F.col("n_letters"), "word_chars"),
+        "non_letters": root_of_share(F.col("n_non_letters"), "word_chars"),
         "repeated_lines": root_of_share(F.col("n_dup_lines"), "n_lines"),
         "repeated_words": root_of_share(F.col("n_repeat_words"), "n_words"),
     }
@@ -260,8 +260,8 @@ def flag_outliers(
     A document is compared with those of its ``lang`` and ``source``. If these have fewer than
     ``min_documents`` different texts that pass the fixed limits, it is compared with its whole
     language, and failing that with the corpus. If even the corpus is too small, the distance is
-    null and only the fixed limits decide. Every such text is used for fitting, and its copies in one
-    language and source count once. Up to ``1 - support`` of a cohort may be junk. A cohort with
+    null and only the fixed limits decide. Every such text is used for fitting, and its copies in
+    one language and source count once. Up to ``1 - support`` of a cohort may be junk. A cohort with
     normal features loses at most ``significance`` of its documents.
 
     Rows with ``base_failed`` have a null distance and are not kept. A null language or source is a
