@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -9,22 +10,18 @@ from pyspark.sql import SparkSession
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable and return the shared folder behind it.
 
-    The folder is the one named in ``spark.checkpoint.dir``. Where that is unset, it is the one
-    given to ``setCheckpointDir``, the one in the environment variable ``TALLYSPARK_WORK_DIR``, or
-    else a folder in the session's warehouse. A cluster whose warehouse is on the driver's disk must
-    name a folder, because its executors could not read each other's files there.
+    The folder is the one named in ``spark.checkpoint.dir`` or given to ``setCheckpointDir``. Where
+    there is neither, it is the one in the environment variable ``TALLYSPARK_WORK_DIR``, or else a
+    folder in the session's warehouse. A cluster refuses such a fallback if it is a local path,
+    because its executors could not read each other's files there.
     """
     context = spark.sparkContext
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-        or os.environ.get("TALLYSPARK_WORK_DIR")
-    )
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        if warehouse.startswith("file:") and not context.master.startswith("local"):
+        folder = os.environ.get("TALLYSPARK_WORK_DIR") or f"{warehouse}/_tallyspark"
+        if urlsplit(folder).scheme in ("", "file") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = f"{warehouse}/_tallyspark"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
