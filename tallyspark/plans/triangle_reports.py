@@ -1,17 +1,20 @@
 """From raw edge files to a printed triangle report, with one row per file.
 
 ``compare`` puts the vertex-coloring and edge-group estimates side by side. ``count`` gives the
-median coloring estimate if its flag is 0, and the exact count for any other flag.
+median coloring estimate if its flag is 0, and the exact count for any other flag. ``time`` takes
+all its input as one graph, and gives one row per method with its running time.
 
     python -m tallyspark.plans.triangle_reports compare COLORS REPETITIONS PATH [--seed N]
     python -m tallyspark.plans.triangle_reports count COLORS REPETITIONS FLAG PATH
+    python -m tallyspark.plans.triangle_reports time COLORS REPETITIONS PATH [--partitions N]
 
-Both write the valid and the rejected ``lines`` and the ``report`` under ``--output-dir``.
+All write the valid and the rejected ``lines`` and the ``report`` under ``--output-dir``.
 """
 
 import argparse
 import functools
 import logging
+import statistics
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.coloring import random_color, random_edge_group
 from tallyspark.operators.triangles import build_graph
 from tallyspark.sources.text_files import list_datasets, read_edges
-from tallyspark.workspace import new_work_dir
+from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
 
@@ -137,12 +140,67 @@ def triangle_report(
     )
 
 
+def time_triangle_methods(
+    edges: DataFrame,
+    colors: int = 4,
+    repetitions: int = 5,
+    partitions: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Return the ``triangles`` that each ``method`` finds in ``edges``, and its ``mean_ms`` a run.
+
+    The methods are the median of ``repetitions`` vertex colorings, one split into edge groups, and
+    the exact count. ``n_edges`` counts the rows with two ends, repeats and self-loops included.
+    The edges are first stored in ``partitions`` parts, by default one per core, which is not timed.
+    Runs then take turns and share no work, so that each time is its own.
+    """
+    spark = edges.sparkSession
+    partitions = spark.sparkContext.defaultParallelism if partitions is None else partitions
+    if min(colors, repetitions, partitions) < 1:
+        raise ValueError("colors, repetitions and partitions must be at least 1")
+    ensure_checkpoint_dir(spark)
+    loaded = edges.select("u", "v").dropna().repartition(partitions).checkpoint()
+    n_edges = loaded.count()
+
+    u, v = F.col("u"), F.col("v")
+    colorings = [
+        loaded.where(random_color(u, colors, seed, run) == random_color(v, colors, seed, run))
+        for run in range(1, repetitions + 1)
+    ]
+    by_group = functools.partial(random_edge_group, groups=colors, seed=seed)
+    report = []
+    for method, runs, edge_group, scale in (
+        ("node_colors", colorings, None, colors**2),
+        ("edge_groups", [loaded], by_group, colors**2),
+        ("exact", [loaded], None, 1),
+    ):
+        results, seconds = [], []
+        for run_edges in runs:
+            started = time.perf_counter()
+            results.append(scale * build_graph(run_edges, edge_group=edge_group).triangles.count())
+            seconds.append(time.perf_counter() - started)
+            logger.info("A run of %s gave %d in %.2f s", method, results[-1], seconds[-1])
+        median = (statistics.median_low(results) + statistics.median_high(results)) // 2
+        report.append((method, len(runs), n_edges, median, int(1000 * statistics.fmean(seconds))))
+    return spark.createDataFrame(
+        report, "method string, runs int, n_edges long, triangles long, mean_ms long"
+    )
+
+
+def triangle_timing_report(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Apply ``time_triangle_methods``, with any of its ``settings``, to ``graph_edges``."""
+    return time_triangle_methods(spark.read.parquet(f"{data_dir}/graph_edges.parquet"), **settings)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Report the triangles in edge files.")
     commands = parser.add_subparsers(dest="command", required=True)
     compare = commands.add_parser("compare", help="estimate by vertex colors and by edge groups")
     count = commands.add_parser("count", help="estimate by vertex colors, or count exactly")
-    for command in (compare, count):
+    timing = commands.add_parser("time", help="time both estimators and the exact count")
+    timing.add_argument("--partitions", type=int, default=32, help="parts to load the edges into")
+    timing.add_argument("--table", action="store_true", help="the path is a Parquet table of u, v")
+    for command in (compare, count, timing):
         command.add_argument("colors", type=int)
         command.add_argument("repetitions", type=int)
         if command is count:
@@ -152,8 +210,8 @@ def main(argv: list[str] | None = None) -> None:
         command.add_argument("--strict", action="store_true", help="fail on a malformed line")
         command.add_argument("--output-dir", help="default: a new folder in spark.checkpoint.dir")
     args = parser.parse_args(argv)
-    if args.colors < 1 or args.repetitions < 1:
-        parser.error("colors and repetitions must be at least 1")
+    if min(args.colors, args.repetitions, getattr(args, "partitions", 1)) < 1:
+        parser.error("colors, repetitions and partitions must be at least 1")
 
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
@@ -163,13 +221,21 @@ def main(argv: list[str] | None = None) -> None:
     started = time.perf_counter()
     if args.command == "compare":
         report = triangle_estimator_report(spark, args.path, output_dir, **settings)
-    else:
+    elif args.command == "count":
         report = triangle_report(spark, args.path, output_dir, exact=args.flag != 0, **settings)
+    else:
+        strict, settings["partitions"] = settings.pop("strict"), args.partitions
+        if args.table:
+            edges = spark.read.parquet(args.path)
+        else:
+            edges, _ = read_edges(spark, args.path, output_dir, strict, args.partitions)
+        parameters = {name: F.lit(value) for name, value in {"path": args.path, **settings}.items()}
+        report = time_triangle_methods(edges, **settings).withColumns(parameters)
     report.write.parquet(f"{output_dir}/report")
     elapsed = time.perf_counter() - started
 
     stored = spark.read.parquet(f"{output_dir}/report")
-    stored.orderBy("dataset").show(MAX_PRINTED_ROWS, truncate=False)
+    stored.orderBy(stored.columns[0]).show(MAX_PRINTED_ROWS, truncate=False)
     print(f"Running time: {elapsed:.1f} s. Tables are in {output_dir}.")
 
 

@@ -19,6 +19,7 @@ A line that is not a single 64-bit integer is quarantined, or stops the job in s
 import argparse
 import logging
 import math
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -29,6 +30,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyspark.functions.parsing import parse_item
 from tallyspark.operators.count_sketch import (
+    Hashes,
+    PolynomialHashes,
     SeededHashes,
     build_sketch,
     sketched_second_moment,
@@ -57,11 +60,13 @@ RANKING_SALTS = 1_000
 
 MAX_BROADCAST_BATCHES = 500_000
 
+BATCH_MESSAGE = "Batch %d of %s at %s has %d items"
 BATCH_LOG_SCHEMA = """
     batch_id long, attempt string, port long, batch_time timestamp,
     items_before long, n_items long, n_rows long
 """
 COUNT_SCHEMA = "port long, batch_time timestamp, item long, freq long, attempt string"
+CELL_SCHEMA = "port long, sketch_row long, bucket int, counter long, n_items long"
 
 
 def classify_lines(lines: DataFrame, strict: bool) -> DataFrame:
@@ -245,7 +250,7 @@ def consume_feed(
         entry.write.mode("append").parquet(log_dir)
         if size:
             feed = "all ports" if port is None else f"port {port}"
-            logger.info("Batch %d of %s at %s has %d items", batch_id, feed, stored["time"], size)
+            logger.info(BATCH_MESSAGE, batch_id, feed, stored["time"], size)
         n_logged, n_items = batch_id + 1, n_items + size
 
     def is_done() -> bool:
@@ -261,7 +266,10 @@ def consume_feed(
     kept = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir)
     if is_done():
         kept = kept.where(F.col("items_before") < threshold)
-        counts = cut_last_batch(counts, kept, threshold)
+        last = kept.orderBy(F.desc("batch_id")).first()
+        in_last = F.col("attempt") == last.attempt
+        cutoff = second_reaching(counts.where(in_last), threshold - last.items_before)
+        counts = counts.where(~in_last | (F.unix_micros("batch_time") <= cutoff))
     attempts = kept.select("attempt")
     if n_logged <= MAX_BROADCAST_BATCHES:
         counts = counts.join(F.broadcast(attempts), "attempt", "left_semi")
@@ -270,69 +278,169 @@ def consume_feed(
     return counts.groupBy("port", "item").agg(F.sum("freq").alias("freq"))
 
 
-def cut_last_batch(counts: DataFrame, kept: DataFrame, threshold: int) -> DataFrame:
-    """Drop from the last ``kept`` micro-batch the seconds after the one that reached ``threshold``."""
-    last = kept.orderBy(F.desc("batch_id")).first()
-    in_last = F.col("attempt") == last.attempt
+def second_reaching(counts: DataFrame, n_items: int) -> int | None:
+    """Return, in microseconds, the ``batch_time`` by which ``counts`` hold ``n_items``, if any."""
     sizes = (
-        counts.where(in_last & F.col("item").isNotNull())
+        counts.where(F.col("item").isNotNull())
         .groupBy("batch_time")
         .agg(F.sum("freq").alias("n_items"))
     )
-    (cutoff,) = (
+    return (
         running_totals(sizes, sums=["n_items"])
-        .where(F.col("n_items") >= threshold - last.items_before)
+        .where(F.col("n_items") >= n_items)
         .agg(F.min(F.unix_micros("batch_time")))
-        .first()
+        .first()[0]
     )
-    return counts.where(~in_last | (F.unix_micros("batch_time") <= cutoff))
 
 
 def sketch_feed(
     spark: SparkSession,
     source: str,
-    hashes: SeededHashes,
+    hashes: Hashes,
     left: int,
     right: int,
     source_format: str = "capture",
     port: int | None = None,
     work_dir: str | None = None,
+    threshold: int | None = None,
     idle_seconds: float | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Keep a count sketch of each feed's items in [left, right] up to date, and return its cells.
 
-    The state is the sketch alone, however long the feed runs; malformed lines are skipped unless
-    ``strict``. Every batch appends the cells that it changed. The options are those of
-    ``consume_feed``.
+    Every batch adds its items to the last version of the sketches and stores the next one in
+    ``sketches``, and its malformed lines in ``rejected``. It counts once the ``batches`` log has
+    its time and size for each port. Only the last version is read again, so the state stays the
+    same size however long the feeds run. The options are those of ``consume_feed``.
     """
-    lines = open_feed(spark, source, source_format, port, idle_seconds is not None)
-    work_dir = claim_work_dir(
-        spark, work_dir, "sketch_feed", hashes=hashes, interval=(left, right), port=port
+    if threshold is not None and threshold < 1:
+        raise ValueError(f"threshold must be at least 1, got {threshold}")
+    lines = open_feed(spark, source, source_format, port, idle_seconds is not None, threshold)
+    settings = {"hashes": hashes, "interval": (left, right), "source": (source_format, port)}
+    work_dir = claim_work_dir(spark, work_dir, "sketch_feed", **settings)
+    log_dir = f"{work_dir}/batches"
+    spark.createDataFrame([], BATCH_LOG_SCHEMA).limit(0).write.mode("ignore").parquet(log_dir)
+    last_attempt = F.max_by("attempt", F.struct("batch_id", "items_before"))
+    next_id, n_items, version = (
+        spark.read.schema(BATCH_LOG_SCHEMA)
+        .parquet(log_dir)
+        .agg(F.zeroifnull(F.max("batch_id") + 1), F.zeroifnull(F.sum("n_items")), last_attempt)
+        .first()
+    )
+    checkpoint, first_id = f"{work_dir}/checkpoint", 0
+    if source_format == "socket":
+        checkpoint, first_id = f"{work_dir}/checkpoint-{uuid.uuid4().hex}", next_id
+
+    def add_counts(counts: DataFrame, batch_id: int) -> DataFrame:
+        """Store the next version of the sketches, and return the log entries that commit it."""
+        nonlocal n_items, version
+        cells = build_sketch(
+            counts.where(F.col("item").between(left, right)), hashes, ["port"], F.col("freq")
+        )
+        if version is not None:
+            cells = (
+                cells.unionByName(spark.read.parquet(f"{work_dir}/sketches/attempt={version}"))
+                .groupBy("port", "sketch_row", "bucket")
+                .agg(F.sum("counter").alias("counter"), F.sum("n_items").alias("n_items"))
+            )
+        version = f"{batch_id}-{uuid.uuid4().hex}"
+        cells.write.parquet(f"{work_dir}/sketches/attempt={version}")
+        rejected = counts.where(F.col("status") == "rejected").drop("item", "status")
+        rejected.write.parquet(f"{work_dir}/rejected/attempt={version}")
+
+        size = F.zeroifnull(F.sum(F.when(F.col("status") == "valid", F.col("freq"))))
+        entries = counts.groupBy("port").agg(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(version).alias("attempt"),
+            F.max("batch_time").alias("batch_time"),
+            F.lit(n_items).cast("long").alias("items_before"),
+            size.alias("n_items"),
+            F.count("*").alias("n_rows"),
+        )
+        for entry in entries.where(F.col("n_items") > 0).toLocalIterator():
+            n_items += entry.n_items
+            feed = f"port {entry.port}"
+            logger.info(BATCH_MESSAGE, batch_id, feed, entry.batch_time, entry.n_items)
+        return entries
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        batch_id += first_id
+        if batch_id < next_id:
+            return
+        by_second = source_format == "capture" and threshold is not None and n_items < threshold
+        line_counts = (
+            batch.groupBy("port", "line", *(["batch_time"] if by_second else []))
+            .agg(F.count("*").alias("freq"), F.max("batch_time").alias("latest"))
+            .select("port", F.col("latest").alias("batch_time"), "line", "freq")
+        )
+        counts = classify_lines(line_counts, strict).persist()
+        try:
+            # The seconds beyond the threshold get a version of their own, for a later run.
+            cutoff = second_reaching(counts, threshold - n_items) if by_second else None
+            if cutoff is None:
+                entries = add_counts(counts, batch_id)
+            else:
+                is_early = F.unix_micros("batch_time") <= cutoff
+                entries = add_counts(counts.where(is_early), batch_id)
+                entries = entries.union(add_counts(counts.where(~is_early), batch_id))
+            # A single file appears all at once.
+            entries.repartition(1).write.mode("append").parquet(log_dir)
+        finally:
+            counts.unpersist()
+        if threshold is not None and n_items >= threshold:
+            reached.set()
+
+    reached = threading.Event()
+    if threshold is None or n_items < threshold:
+        writer = lines.writeStream.foreachBatch(add_batch)
+        run_feed(writer.option("checkpointLocation", checkpoint), idle_seconds, reached.is_set)
+
+    log = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir)
+    if threshold is not None:
+        log = log.where(F.col("items_before") < threshold)
+    (kept,) = log.agg(last_attempt).first()
+    if kept is None:
+        return spark.createDataFrame([], CELL_SCHEMA)
+    return spark.read.schema(CELL_SCHEMA).parquet(f"{work_dir}/sketches/attempt={kept}")
+
+
+def live_feed_sketch(
+    spark: SparkSession,
+    source: str,
+    hashes: Hashes | None = None,
+    left: int = 1,
+    right: int = 1_000_000_000,
+    work_dir: str | None = None,
+    **feed_options,
+) -> DataFrame:
+    """Run ``sketch_feed``, and return the ``counters`` of each ``port`` and ``sketch_row`` in full.
+
+    Beside them stand the feed's exact ``n_in_range`` and its ``f2_estimate``. A feed that has sent
+    nothing in range has only zeros and no estimate. By default, the sketch is 1024 wide and has the
+    coefficients of the table ``sketch_hashes`` in the folder ``source``.
+    """
+    if hashes is None:
+        coefficients = spark.read.parquet(f"{source}/sketch_hashes.parquet")
+        hashes = PolynomialHashes.from_table(coefficients, width=1024)
+    work_dir = work_dir or new_work_dir(spark, "sketch_feed")
+    cells = sketch_feed(spark, source, hashes, left, right, work_dir=work_dir, **feed_options)
+
+    sketch_rows = F.lit([row["sketch_row"] for row in hashes.rows]).cast("array<long>")
+    every_cell = (
+        spark.read.schema(BATCH_LOG_SCHEMA)
+        .parquet(f"{work_dir}/batches")
+        .select("port")
+        .distinct()
+        .withColumn("sketch_row", F.explode(sketch_rows))
+        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(hashes.width - 1))))
     )
-    # A new connection cannot continue the last one's state. It has a sketch of its own to add.
-    connection = f"socket-{uuid.uuid4().hex}" if source_format == "socket" else source_format
-    in_range = classify_lines(lines, strict).where(F.col("item").between(left, right))
-    sketch = build_sketch(in_range, hashes, ["port"]).withColumn("connection", F.lit(connection))
-    cells_dir = f"{work_dir}/cells"
-
-    def save_cells(changed: DataFrame, batch_id: int) -> None:
-        versioned = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        versioned.write.mode("append").parquet(cells_dir)
-
-    # The table must exist even if the feed stays silent.
-    save_cells(spark.createDataFrame([], sketch.schema).limit(0), 0)
-    writer = sketch.writeStream.outputMode("update").foreachBatch(save_cells)
-    checkpoint = f"{work_dir}/checkpoint-{connection}"
-    run_feed(writer.option("checkpointLocation", checkpoint), idle_seconds)
-
-    cell = ["port", "sketch_row", "bucket"]
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "counter")))
     return (
-        spark.read.parquet(cells_dir)
-        .groupBy(*cell, "connection")
-        .agg(F.max_by("counter", "batch_id").alias("counter"), F.max("n_items").alias("n_items"))
-        .groupBy(cell)
-        .agg(F.sum("counter").alias("counter"), F.sum("n_items").alias("n_items"))
+        every_cell.join(cells, ["port", "sketch_row", "bucket"], "left")
+        .fillna(0, ["counter", "n_items"])
+        .groupBy("port", "sketch_row")
+        .agg(in_order["counter"].alias("counters"), F.sum("n_items").alias("n_in_range"))
+        .join(sketched_second_moment(cells, ["port"]).drop("n_items"), "port", "left")
     )
 
 
@@ -478,6 +586,7 @@ def main(argv: list[str] | None = None) -> None:
             command.add_argument(name, type=int)
         command.add_argument("--seed", type=int, default=0)
     sketch.add_argument("k", type=int)
+    cells.add_argument("--hashes", help="Parquet table of agreed coefficients, instead of a seed")
     for command in (distinct, sketch, cells):
         command.add_argument("source", help="folder of the capture or text files, or a host name")
         command.add_argument("port", type=int, nargs="?")
@@ -485,7 +594,6 @@ def main(argv: list[str] | None = None) -> None:
         command.add_argument("--follow", action="store_true", help="wait for more; sockets do")
         command.add_argument("--idle-seconds", type=float, default=math.inf)
         command.add_argument("--output", help="new folder for the result; default: in work-dir")
-    for command in (distinct, sketch):
         command.add_argument("--threshold", type=int, help=f"when following: {LIVE_THRESHOLD}")
     for command in (ingest, distinct, sketch, cells):
         command.add_argument("--work-dir", help="folder for the job's tables; reuse it to resume")
@@ -508,6 +616,7 @@ def main(argv: list[str] | None = None) -> None:
         "source_format": args.source_format,
         "port": args.port,
         "work_dir": work_dir,
+        "threshold": LIVE_THRESHOLD if follow and args.threshold is None else args.threshold,
         "idle_seconds": args.idle_seconds if follow else None,
         "strict": args.strict,
     }
@@ -515,16 +624,19 @@ def main(argv: list[str] | None = None) -> None:
     print(f"The full result goes to {output}.")
     if args.command == "cells":
         hashes = SeededHashes(args.depth, args.width, args.seed)
+        if args.hashes:
+            hashes = PolynomialHashes.from_table(spark.read.parquet(args.hashes), args.width)
+            if len(hashes.rows) != args.depth:
+                parser.error(f"{args.hashes} has {len(hashes.rows)} rows, not {args.depth}")
         sketches = sketch_feed(spark, args.source, hashes, args.left, args.right, **feed_options)
         sketches.write.parquet(f"{output}/cells")
-        return
-
-    threshold = LIVE_THRESHOLD if follow and args.threshold is None else args.threshold
-    if args.command == "distinct":
-        report = distinct_items_report(spark, args.source, threshold=threshold, **feed_options)
+        report = sketched_second_moment(sketches, ["port"])
+        report = report.withColumnRenamed("n_items", "n_in_range")
+    elif args.command == "distinct":
+        report = distinct_items_report(spark, args.source, **feed_options)
     else:
         hashes = SeededHashes(args.depth, args.width, args.seed)
-        frequencies = consume_feed(spark, args.source, threshold=threshold, **feed_options)
+        frequencies = consume_feed(spark, args.source, **feed_options)
         report, top_items = compare_with_sketch(frequencies, hashes, args.left, args.right, args.k)
         top_items.write.parquet(f"{output}/top_items")
         print(f"Sketch of {args.depth} x {args.width}, [{args.left}, {args.right}], top {args.k}:")

@@ -100,6 +100,7 @@ def first_occurrences(stream: DataFrame, key: str) -> DataFrame:
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while batch_slice := list(itertools.islice(batches, ARROW_BATCHES_PER_SLICE)):
             rows = pa.Table.from_batches(batch_slice)
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])

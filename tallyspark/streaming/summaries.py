@@ -8,8 +8,9 @@ micro-batch appends the part of the summary that it changed, and readers take th
 
 import argparse
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.count_sketch import (
@@ -24,6 +25,12 @@ from tallyspark.streaming.state import claim_work_dir, open_stream
 # 2^15 HyperLogLog registers take 32 KiB and have a standard error of 0.6%.
 REGISTER_BITS = 15
 
+# A KLL sketch of this size takes under 400 KiB. It misjudges an interval's share of the items by
+# 0.03% at most in 99 cases of 100, and reading it at this many quantiles adds 0.025%.
+QUANTILE_SKETCH_SIZE = 16_384
+N_QUANTILES = 4_000
+RANGES_PER_BLOCK = 10_000
+
 
 def count_sketch(
     spark: SparkSession,
@@ -195,7 +202,90 @@ def stream_heavy_hitters(
     )
 
 
-JOBS = (count_sketch, estimate_second_moment, approx_distinct_items, stream_heavy_hitters)
+def summarize_ranks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Return each ``port`` with its exact ``n_items`` and a ``sketch`` of where its items lie.
+
+    The sketch is that of Karnin, Lang and Liberty, 2016. Unlike ``percentile_approx``, it keeps
+    64-bit items as they are instead of rounding them to doubles. Its random choices take no seed.
+    """
+    work_dir = claim_work_dir(spark, work_dir, "summarize_ranks", size=QUANTILE_SKETCH_SIZE)
+    sketch = F.kll_sketch_agg_bigint("item", QUANTILE_SKETCH_SIZE)
+
+    def save_sketches(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("append").parquet(f"{work_dir}/sketches/batch_id={batch_id}")
+
+    (
+        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
+        .where(F.col("item").isNotNull())
+        .groupBy("port")
+        .agg(F.count("*").alias("n_items"), sketch.alias("sketch"))
+        .writeStream.outputMode("update")
+        .foreachBatch(save_sketches)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+    # A replayed batch leaves two valid but different sketches, of which every read takes the same.
+    return (
+        spark.read.parquet(f"{work_dir}/sketches")
+        .groupBy("port")
+        .agg(F.max(F.struct("n_items", "sketch")).alias("latest"))
+        .select("port", "latest.*")
+    )
+
+
+def estimate_range_lengths(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Return ``est_in_range`` for every port of ``summarize_ranks`` and every ``range_id``.
+
+    Both ``left_end`` and ``right_end`` are included. An interval with a null end or with swapped
+    ends holds 0 items. Intervals are answered in blocks, each of which gets every port's quantiles.
+    """
+    midpoints = F.lit([(number + 0.5) / N_QUANTILES for number in range(N_QUANTILES)])
+    n_blocks = max(math.ceil(ranges.count() / RANGES_PER_BLOCK), 1)
+    per_block = sketches.select(
+        "port", "n_items", F.kll_sketch_get_quantile_bigint("sketch", midpoints).alias("quantiles")
+    ).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+
+    def count_leading(holds: Callable[[Column], Column]) -> Column:
+        """Count by binary search the quantiles, from the smallest on, for which a test holds."""
+        steps = F.lit([2**bit for bit in reversed(range(N_QUANTILES.bit_length()))])
+        return F.aggregate(
+            steps,
+            F.lit(0),
+            lambda n, step: F.when(holds(F.get("quantiles", n + step - 1)), n + step).otherwise(n),
+        )
+
+    left, right = F.col("left_end"), F.col("right_end")
+    n_inside = count_leading(lambda item: item <= right) - count_leading(lambda item: item < left)
+    share = F.when(left <= right, n_inside / N_QUANTILES).otherwise(0)
+    estimate = F.round(share * F.col("n_items"))
+    return (
+        ranges.withColumn("block", F.pmod(F.hash("range_id"), n_blocks))
+        .join(per_block, "block")
+        .select("port", "range_id", "n_items", estimate.cast("long").alias("est_in_range"))
+    )
+
+
+def stream_range_estimates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Estimate each feed's items in every interval of ``item_ranges``, to 0.1% of its ``n_items``.
+
+    The stream is summarized without knowing the intervals, so others can be asked for at any time.
+    """
+    sketches = summarize_ranks(spark, data_dir, work_dir)
+    return estimate_range_lengths(sketches, spark.read.parquet(f"{data_dir}/item_ranges.parquet"))
+
+
+JOBS = (
+    count_sketch,
+    estimate_second_moment,
+    approx_distinct_items,
+    stream_heavy_hitters,
+    stream_range_estimates,
+)
 
 
 def main(argv: list[str] | None = None) -> None:

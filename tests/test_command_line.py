@@ -6,6 +6,7 @@ from tallyspark.plans import (
     cohesion,
     frequencies,
     graphs,
+    motifs,
     sketches,
     triangle_counts,
     triangle_estimates,
@@ -24,6 +25,7 @@ from tallyspark.streaming import counts, feeds, summaries, timeline, triangles
         (triangle_counts, "triangles_by_color_triple --colors 1", 1),
         (triangle_estimates, "median_triangle_estimate --hash 1 0 --hash 5 2", 2),
         (cohesion, "k_core --k 1000", 0),
+        (motifs, "four_vertex_motifs", 24),
         (frequencies, "top_k_items --left -5 --right 0", 2),
         (sketches, "top_k_relative_error --widths 3 5 7", 3),
         (text_files, "edge_file_audit", 4),
@@ -64,6 +66,15 @@ def test_triangle_reports_are_printed(spark, tmp_path, capsys, command, heading,
     assert heading in output and row in output and "Runningtime" in output
 
 
+def test_timing_report_is_printed_and_stored_with_its_parameters(spark, tmp_path, capsys):
+    (tmp_path / "in.txt").write_text("1,2\n2,3\n3,1\n1,1\n")
+    options = ["--partitions", "3", "--output-dir", f"{tmp_path}/out"]
+    triangle_reports.main(["time", "1", "2", f"{tmp_path}/in.txt", *options])
+    assert "|node_colors|2|4|1|" in printed(capsys)
+    stored = spark.read.parquet(f"{tmp_path}/out/report")
+    assert stored.select("triangles", "colors", "partitions").collect() == [(1, 1, 3)] * 3
+
+
 def test_feed_reports_print_top_items_only_up_to_twenty(spark, tmp_path, capsys):
     (tmp_path / "in.txt").write_text("4\n4\n4\n2\n99\n")
     source = [str(tmp_path), "8888", "--source-format", "text"]
@@ -78,11 +89,11 @@ def test_feed_reports_print_top_items_only_up_to_twenty(spark, tmp_path, capsys)
 
 def test_feed_results_are_stored_whole(spark, tmp_path):
     (tmp_path / "in.txt").write_text("".join(f"{n}\n" for n in range(1500)))
-    source = [str(tmp_path / "in.txt"), "--source-format", "text", "--output", f"{tmp_path}/out"]
-    feeds.main(["sketch", "3", "8", "0", "2000", "1200", *source])
-    feeds.main(["cells", "3", "8", "0", "2000", *source])
-    for table, n_rows in {"report": 1, "top_items": 1200, "cells": 24}.items():
-        assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == n_rows
+    source = [str(tmp_path / "in.txt"), "--source-format", "text", "--output"]
+    feeds.main(["sketch", "3", "8", "0", "2000", "1200", *source, f"{tmp_path}/a"])
+    feeds.main(["cells", "3", "8", "0", "2000", *source, f"{tmp_path}/b"])
+    for table, n_rows in {"a/report": 1, "a/top_items": 1200, "b/report": 1, "b/cells": 24}.items():
+        assert spark.read.parquet(f"{tmp_path}/{table}").count() == n_rows
 
 
 def test_upsert_creates_its_table(spark, awkward_dir, tmp_path):
@@ -98,6 +109,7 @@ def test_upsert_creates_its_table(spark, awkward_dir, tmp_path):
         (triangle_reports, "compare 0 5 in"),
         (triangle_reports, "count 4 0 1 in"),
         (triangle_reports, "count 4 1.5 1 in"),
+        (triangle_reports, "time 4 5 in --partitions 0"),
         (feeds, "sketch 0 8 1 9 5 in"),
         (feeds, "sketch 3 8 1 9 0 in"),
         (feeds, "sketch 3 8 one 9 5 in"),

@@ -134,6 +134,38 @@ def test_a_followed_feed_has_the_cells_of_the_batch_sketch(spark, tmp_path, cras
     assert sorted(follow().collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("n_writes", [2, 3, 4])
+def test_a_feed_sketch_survives_any_crash(spark, tmp_path, crash_after_write, n_writes):
+    deliver(tmp_path, "stream_lines", [(1, 7, second(0), "5"), (2, 8, second(1), "ping")])
+    options = {"hashes": SeededHashes(depth=1, width=1), "work_dir": f"{tmp_path}/state"}
+    with crash_after_write(n_writes):
+        feeds.live_feed_sketch(spark, str(tmp_path), **options)
+    deliver(tmp_path, "stream_lines", [(3, 7, second(2), "5")])
+    result = feeds.live_feed_sketch(spark, str(tmp_path), **options)
+    assert sorted(result.drop("counters").collect()) == [(7, 0, 2, 1.0), (8, 0, 0, None)]
+
+    log = spark.read.parquet(f"{tmp_path}/state/batches")
+    assert sorted(log.select("batch_id", "port", "n_items").collect()) == [
+        (0, 7, 1),
+        (0, 8, 0),
+        (1, 7, 1),
+    ]
+    rejected = spark.read.parquet(f"{tmp_path}/state/rejected").join(log, "attempt", "left_semi")
+    assert rejected.select("port", "line", "freq").collect() == [(8, "ping", 1)]
+    with pytest.raises(ValueError, match="was started with"):
+        feeds.live_feed_sketch(spark, str(tmp_path), right=9, **options)
+
+
+def test_a_feed_sketch_stops_with_a_whole_second_and_can_go_on(spark, tmp_path):
+    deliver(tmp_path, "stream_lines", [(n, 7, second(n // 3), "5") for n in range(12)])
+    options = {"hashes": SeededHashes(depth=1, width=1), "work_dir": f"{tmp_path}/state"}
+    for threshold, n_items in ((4, 6), (4, 6), (None, 12)):
+        (row,) = feeds.live_feed_sketch(
+            spark, str(tmp_path), threshold=threshold, **options
+        ).collect()
+        assert row.n_in_range == abs(row.counters[0]) == n_items
+
+
 def test_each_socket_connection_adds_to_the_stored_counts(spark, tmp_path, monkeypatch):
     # A folder stands in for the connection, which sends the same three lines every time.
     (tmp_path / "feed").mkdir()

@@ -58,6 +58,7 @@ def run_with_interruptions(spark, tmp_path, crash_after_write):
         (timeline.stream_window_report, "stream_items", [1]),
         (summaries.count_sketch, "stream_items", [1]),
         (feeds.distinct_items_report, "stream_lines", [2, 3]),
+        (feeds.live_feed_sketch, "stream_lines", [3]),
         (triangles.stream_triangle_count, "graph_edges", [2]),
     ],
 )
@@ -270,3 +271,42 @@ def test_consume_until_keeps_whole_batches_and_then_nothing(spark, tmp_path, cra
     assert stored.agg(F.sum("freq")).first()[0] == 11
     kept = timeline.read_kept_counts(spark, str(tmp_path / "state"), 5)
     assert dict(kept.collect()) == {1: 3, 2: 2, 3: 1, 9: 1, -4: 1}
+
+
+def assert_ranges_within_bounds(result, data_dir):
+    exact = run_sql(
+        data_dir,
+        """
+        SELECT port, range_id, count(*) AS n_items, left_end, right_end,
+            count(*) FILTER (item BETWEEN left_end AND right_end) AS n_in_range
+        FROM stream_items, item_ranges
+        WHERE item IS NOT NULL
+        GROUP BY ALL
+        """,
+    )
+    by_ends = {}
+    for row, (*key, left, right, n_in_range) in zip(
+        sorted(result.collect()), sorted_rows(exact), strict=True
+    ):
+        assert list(row[:3]) == key and 0 <= row.est_in_range <= row.n_items
+        assert abs(row.est_in_range - n_in_range) <= max(0.001 * row.n_items, 2)
+        assert row.est_in_range == by_ends.setdefault((row.port, left, right), row.est_in_range)
+        if left is None or right is None or left > right:
+            assert row.est_in_range == 0
+
+
+def test_range_estimates_are_within_their_bound(spark, data_dir):
+    assert_ranges_within_bounds(summaries.stream_range_estimates(spark, data_dir), data_dir)
+
+
+def test_range_estimates_tell_huge_neighbors_apart_across_a_crash(
+    spark, tmp_path, crash_after_write
+):
+    deliver(tmp_path, "item_ranges", [(n, 10**18 + n, 10**18 + n) for n in range(-1, 4)])
+    items = [(n, 1, second(0), 10**18 + n * n % 3) for n in range(60_000)]
+    data_dir, work_dir = deliver(tmp_path, "stream_items", items), f"{tmp_path}/state"
+    with crash_after_write(1):
+        summaries.stream_range_estimates(spark, data_dir, work_dir)
+    deliver(tmp_path, "stream_items", items[::3])
+    result = summaries.stream_range_estimates(spark, data_dir, work_dir)
+    assert_ranges_within_bounds(result, data_dir)

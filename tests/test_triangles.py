@@ -287,3 +287,23 @@ def test_reports_refuse_bad_arguments(spark, edge_files, tmp_path, job):
             job(spark, edge_files, str(tmp_path / "out"), **settings)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         job(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
+
+
+def test_timed_methods_are_exact_or_within_their_bounds(spark, data_dir):
+    pairs = brute_force.read_pairs(data_dir)
+    n_edges, total = sum(None not in pair for pair in pairs), len(brute_force.triangles(pairs))
+    by_color, by_group, exact = triangle_reports.triangle_timing_report(spark, data_dir).collect()
+    assert exact[:4] == ("exact", 1, n_edges, total)
+    assert by_color[:3] == ("node_colors", 5, n_edges)
+    assert by_group[:3] == ("edge_groups", 1, n_edges)
+    assert abs(by_color.triangles - total) <= 3 * brute_force.coloring_deviation(pairs, 4) + 16
+    assert abs(by_group.triangles - total) <= 24 * math.sqrt(total) + 32
+    assert min(row.mean_ms for row in (by_color, by_group, exact)) > 0
+
+
+def test_timing_refuses_bad_arguments(spark, awkward_dir):
+    for name in ("colors", "repetitions", "partitions"):
+        with pytest.raises(ValueError, match="at least 1"):
+            triangle_reports.triangle_timing_report(spark, awkward_dir, **{name: 0})
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        triangle_reports.triangle_timing_report(spark, f"{awkward_dir}/missing")
