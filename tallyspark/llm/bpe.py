@@ -39,12 +39,10 @@ SAFE_CUTS = WORD_ENDS.copy()
 SAFE_CUTS[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
 
 # While it is encoded, a word is an array of parts, one long per token. From the top, a part has a
-# mark that is 0 if the token merges with the next, the code of the token that this would give, the
-# token's own code, and room for its index. So the least part merges first. A code is an id plus 1.
+# mark that is 0 if the token merges with the next, the code of the token that this would give, and
+# the token's own code. So the least part merges first. A code is an id plus 1.
 CODE_BITS = 18
-INDEX_BITS = 8
-RANK_SHIFT = CODE_BITS + INDEX_BITS
-NO_MERGE = 1 << CODE_BITS + RANK_SHIFT
+NO_MERGE = 1 << 2 * CODE_BITS
 LONG_MATCH_BYTES = 128
 # A byte that UTF-8 never uses. It pads words, so that every real token has two neighbors.
 PADDING = b"\xff"
@@ -65,6 +63,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+def last_merges(codes: dict[bytes, int]) -> dict[tuple[int, int], int]:
+    """Return the code of every token under the codes of the two halves that it is merged from.
+
+    Wherever a token comes about, its bytes merge in the same order as they do on their own. Other
+    ways of cutting it into two tokens never occur, so equal merges always have equal parts.
+    """
+    merges = {}
+    for token, code in codes.items():
+        parts = [bytes([byte]) for byte in token]
+        while len(parts) > 2:
+            joined = [codes.get(a + b, NO_MERGE) for a, b in itertools.pairwise(parts)]
+            index = joined.index(min(joined))
+            if joined[index] == NO_MERGE:
+                break
+            parts[index : index + 2] = [parts[index] + parts[index + 1]]
+        if len(parts) == 2 and PADDING not in token:
+            merges[codes[parts[0]], codes[parts[1]]] = code
+    return merges
+
+
 def hash_merges(merges: dict[tuple[int, int], int], n_codes: int) -> tuple[list[int], list[int]]:
     """Lay out the map from pairs of codes to merged codes as two arrays without collisions.
 
@@ -101,26 +119,25 @@ def merge_parts(unmerged: Column, offsets: Column, slots: Column) -> Column:
 
     def part_of(left: Column, right: Column) -> Column:
         """Look up a pair. One product puts ``left`` in its place and clears the mark on a hit."""
-        found = F.shiftleft(slots[left + offsets[left.bitwiseXOR(right)]], RANK_SHIFT)
-        return (left * (NO_MERGE | 1 << INDEX_BITS)).bitwiseXOR(found)
+        found = F.shiftleft(slots[left + offsets[left.bitwiseXOR(right)]], CODE_BITS)
+        return (left * (NO_MERGE | 1)).bitwiseXOR(found)
 
     def code_of(part: Column) -> Column:
-        return F.shiftright(part, INDEX_BITS).bitwiseAND((1 << CODE_BITS) - 1)
+        return part.bitwiseAND((1 << CODE_BITS) - 1)
 
-    def merge_once(parts: Column, best: Column) -> Column:
-        index = best.bitwiseAND((1 << INDEX_BITS) - 1).cast("int")
-        before, after = code_of(parts[index - 1]), code_of(parts[index + 2])
-        merged = F.shiftright(best, RANK_SHIFT)
+    def merge_once(parts: Column, n_unchanged: Column) -> Column:
+        before, after = code_of(parts[n_unchanged]), code_of(parts[n_unchanged + 3])
+        merged = F.shiftright(parts[n_unchanged + 1], CODE_BITS)
         return F.concat(
-            F.slice(parts, 1, index - 1),
+            F.slice(parts, 1, n_unchanged),
             F.zip_with(F.array(before, merged), F.array(merged, after), part_of),
-            F.slice(parts, index + 3, LONG_MATCH_BYTES),
+            F.slice(parts, n_unchanged + 4, LONG_MATCH_BYTES),
         )
 
     def short_step(parts: Column, _: Column) -> Column:
-        best = F.array_min(F.transform(parts, lambda part, index: part + index))
+        n_unchanged = F.array_position(parts, F.array_min(parts)).cast("int") - 2
         # Passing a value through a one-element array evaluates it only once.
-        merged = F.transform(F.array(best), lambda found: merge_once(parts, found))[0]
+        merged = F.transform(F.array(n_unchanged), lambda n: merge_once(parts, n))[0]
         return F.when(F.array_min(parts) >= NO_MERGE, parts).otherwise(merged)
 
     def long_step(state: Column, _: Column) -> Column:
@@ -135,7 +152,7 @@ def merge_parts(unmerged: Column, offsets: Column, slots: Column) -> Column:
         replaced = F.replace(
             F.format_string("<%s>", listed),
             F.format_string("<%d><%d>", code_of(best), code_of(follower)),
-            F.format_string("<%d>", F.shiftright(best, RANK_SHIFT)),
+            F.format_string("<%d>", F.shiftright(best, CODE_BITS)),
         )
         codes = F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<long>")
         merged = F.zip_with(codes, F.slice(codes, 2, F.size(parts)), part_of)
@@ -158,15 +175,10 @@ def merge_parts(unmerged: Column, offsets: Column, slots: Column) -> Column:
 def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
     """Return the token ids of a word, or of any other string."""
     codes = {token: rank + 1 for token, rank in ranks.items()}
-    merges = {
-        (codes[token[:cut]], codes[token[cut:]]): code
-        for token, code in codes.items()
-        for cut in range(1, len(token))
-        if token[:cut] in codes and token[cut:] in codes and PADDING not in token
-    }
+    merges = last_merges(codes)
     byte_codes = [codes[bytes([byte])] for byte in range(256)]
     byte_pairs = [
-        [(merges.get((a, b), 0) << RANK_SHIFT or NO_MERGE) | a << INDEX_BITS for b in byte_codes]
+        [(merges.get((a, b), 0) << CODE_BITS or NO_MERGE) | a for b in byte_codes]
         for a in byte_codes
     ]
     offsets, slots = hash_merges(merges, max(codes.values()) + 1)
@@ -231,7 +243,7 @@ def join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"document": section["document"], "token_ids": token_ids})
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = True) -> DataFrame:
     """Add ``token_ids``: the encoding of each row's whole ``text``, without special tokens.
 
     Only distinct words are encoded. Each task lists those of a few megabytes of text at a time. The
@@ -240,19 +252,20 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     the JVM's version of Unicode.
 
     Null and empty texts have no ids, and long ones are encoded whole. Repeated rows are encoded
-    each. Other columns pass through, except that one named ``token_ids`` is replaced.
+    each. Other columns pass through, except that one named ``token_ids`` is replaced. Spark cannot
+    prune them on the way, so turn ``keep_text`` off if only the ids are wanted.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.drop("token_ids").select(F.struct("*").alias("document"), "text")
     document = StructField("document", rows.schema["document"].dataType.toNullable())
     numbers = StructField("numbers", ArrayType(IntegerType()))
-    listed = rows.mapInArrow(
-        split_into_words, StructType([StructField("word", StringType()), document, numbers])
-    )
+    listing = StructType([StructField("word", StringType()), document, numbers])
+    light_rows = rows.withColumn("document", F.col("document").withField("text", F.lit("")))
 
     word_ids = encode_word(F.col("word"), ranks)
     dictionary = (
-        listed.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+        light_rows.mapInArrow(split_into_words, listing)
+        .where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
         .groupBy("word")
         .count()
         .where(F.col("count") > 1)
@@ -265,13 +278,15 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     # A broadcast join keeps the rows of a partition in order, so words still precede documents.
     # Arrays are left empty rather than null, which Spark's Arrow writer is very slow to pass on.
+    listed = (rows if keep_text else light_rows).mapInArrow(split_into_words, listing)
     encoded = listed.join(F.broadcast(dictionary), "word", "left").select(
         "document",
         F.coalesce("numbers", F.array()).alias("numbers"),
         F.coalesce("ids", word_ids, F.array()).alias("ids"),
     )
     schema = StructType([document, StructField("token_ids", numbers.dataType)])
-    return encoded.mapInArrow(join_words, schema).select("document.*", "token_ids")
+    result = encoded.mapInArrow(join_words, schema).select("document.*", "token_ids")
+    return result if keep_text else result.drop("text")
 
 
 def decode_tokens(token_ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -296,10 +311,11 @@ def round_trip_digests(
     ranks = read_ranks(f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     token_ids = F.col("token_ids")
-    return encode_texts(docs, ranks).select(
+    in_brackets = F.to_json(token_ids).cast("binary")
+    return encode_texts(docs, ranks, keep_text=False).select(
         "doc_id",
         F.size(token_ids).cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json(token_ids), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(F.substring(in_brackets, 2, F.length(in_brackets) - 2), 256).alias("ids_sha256"),
         F.sha2(decode_tokens(token_ids, ranks), 256).alias("decoded_sha256"),
     )
 
@@ -315,7 +331,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"BPE {args.job}").getOrCreate()
     rows, ranks = spark.read.parquet(args.table), read_ranks(args.rank_file)
     if args.job == "encode":
-        result = encode_texts(rows, ranks).drop("text")
+        result = encode_texts(rows, ranks, keep_text=False)
     else:
         text = F.make_valid_utf8(decode_tokens(F.col("token_ids"), ranks).cast("string"))
         result = rows.withColumn("text", text).drop("token_ids")

@@ -43,6 +43,11 @@ def test_odd_texts_and_very_long_words(documents, ranks, library):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_token_of_several_bytes_has_one_merge(ranks):
+    longer = [rank for token, rank in ranks.items() if len(token) > 1]
+    assert sorted(bpe.last_merges(ranks).values()) == sorted(longer)
+
+
 def test_digests_with_common_and_rare_words(spark, sample_dir, tmp_path, library, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_COMMON_WORDS", 5_000)
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
