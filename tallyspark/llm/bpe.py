@@ -19,9 +19,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tallyspark.llm.tokens import (
     BATCH_BYTES,
@@ -30,7 +31,6 @@ from tallyspark.llm.tokens import (
     runs_of_documents,
     word_batches,
 )
-from tallyspark.workspace import ensure_checkpoint_dir
 
 # The GPT-2 rule that splits a text. Merges never cross from one of its matches into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,7 +47,7 @@ LONG_MATCH_BYTES = 128
 # A byte that UTF-8 never uses. It pads words, so that every real token has two neighbors.
 PADDING = b"\xff"
 
-# Together these bound the broadcast dictionary at about 200 MB; on prose it is half of that.
+# Together these bound the broadcast dictionary at about 100 MB; on prose it is a quarter of that.
 MAX_COMMON_WORDS = 750_000
 MAX_COMMON_WORD_BYTES = 24
 
@@ -172,8 +172,8 @@ def merge_parts(unmerged: Column, offsets: Column, slots: Column) -> Column:
     ).otherwise(F.aggregate(steps, unfinished, long_step, lambda end: token_ids(end["parts"])))
 
 
-def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
-    """Return the token ids of a word, or of any other string."""
+def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
+    """Return the token ids of each word, or any other string, in an array."""
     codes = {token: rank + 1 for token, rank in ranks.items()}
     merges = last_merges(codes)
     byte_codes = [codes[bytes([byte])] for byte in range(256)]
@@ -197,50 +197,56 @@ def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
         next_chars = F.slice(chars, 2, F.octet_length(match) + 2)
         return F.zip_with(chars, next_chars, lambda a, b: byte_table[F.ascii(a)][F.ascii(b)])
 
-    def encode(offsets: Column, slots: Column) -> Column:
-        matches = F.regexp_extract_all(word, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
-        unmerged = F.transform(matches, byte_parts)
-        return F.flatten(F.transform(unmerged, lambda parts: merge_parts(parts, offsets, slots)))
+    def encode_all(offsets: Column, slots: Column) -> Column:
+        def encode(word: Column) -> Column:
+            matches = F.regexp_extract_all(word, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+            unmerged = F.transform(matches, byte_parts)
+            return F.flatten(F.transform(unmerged, lambda one: merge_parts(one, offsets, slots)))
 
-    return F.zip_with(offset_table, slot_table, encode)[0]
+        return F.transform(words, encode)
 
+    return F.zip_with(offset_table, slot_table, encode_all)[0]
 
-def split_into_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield, for each run of documents, its distinct words and then its documents.
 
-    A row has either a ``word``, or a ``document`` with the ``numbers`` of its words in that list.
+def number_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Return the distinct words, every word's number among them, and where each text's begin."""
+    words, offsets = [pa.array([], pa.large_string())], np.zeros(len(texts) + 1, dtype=np.int64)
+    for rows, some_words in word_batches(texts, SAFE_CUTS, BATCH_BYTES):
+        words.append(some_words)
+        offsets += np.searchsorted(rows, np.arange(len(offsets)))
+    coded = distinct_words(pa.concat_arrays(words))
+    return coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), offsets
+
+
+def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield every distinct ``word`` of each run of documents."""
+    for run in runs_of_documents(batches):
+        yield pa.record_batch({"word": number_words(run["text"])[0]})
+
+
+def describe_runs(
+    batches: Iterator[pa.RecordBatch], dictionary: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """Yield each run of documents as one row, with its distinct words in two lists.
+
+    ``known_ids`` has the ids of the words in the ``dictionary``, and ``words`` the others. Each of
+    the ``documents`` has the ``numbers`` of its words, counted through both lists in that order.
     """
     for run in runs_of_documents(batches):
-        words, offsets = [pa.array([], pa.large_string())], np.zeros(len(run) + 1, dtype=np.int64)
-        for rows, some_words in word_batches(run["text"], SAFE_CUTS, BATCH_BYTES):
-            words.append(some_words)
-            offsets += np.searchsorted(rows, np.arange(len(offsets)))
-        coded = distinct_words(pa.concat_arrays(words))
-        numbers = pa.ListArray.from_arrays(offsets, coded.indices)
-        sections = [
-            pa.table({"word": coded.dictionary.cast(pa.string())}),
-            pa.table({"document": run["document"], "numbers": numbers}),
-        ]
-        yield from pa.concat_tables(sections, promote_options="default").to_batches()
-
-
-def join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each document of ``split_into_words`` the concatenated ``ids`` of its words."""
-    arriving, word_ids = [], pa.array([], pa.list_(pa.int32()))
-    for batch in batches:
-        is_document = np.asarray(batch["document"].is_valid())
-        changes = np.flatnonzero(is_document[1:] != is_document[:-1]) + 1
-        for start, end in itertools.pairwise([0, *changes, len(batch)]):
-            section = batch[start:end]
-            if not is_document[start]:
-                arriving.append(section["ids"])
-                continue
-            if arriving:
-                arriving, word_ids = [], pa.concat_arrays(arriving)
-            spelled = word_ids.take(section["numbers"].flatten())
-            first_words = np.append(0, np.cumsum(section["numbers"].value_lengths()))
-            token_ids = pa.ListArray.from_arrays(spelled.offsets.take(first_words), spelled.values)
-            yield pa.record_batch({"document": section["document"], "token_ids": token_ids})
+        words, numbers, offsets = number_words(run["text"])
+        entries = pc.index_in(words, dictionary["word"], memory_pool=pa.system_memory_pool())
+        is_new = np.asarray(entries.is_null())
+        renumbered = np.empty(len(words), dtype=np.int32)
+        renumbered[np.argsort(is_new, kind="stable")] = np.arange(len(words))
+        fields = [run["document"], pa.ListArray.from_arrays(offsets, renumbered[numbers])]
+        lists = {
+            "known_ids": dictionary["ids"].take(entries.drop_null()).combine_chunks(),
+            "words": words.filter(is_new),
+            "documents": pa.StructArray.from_arrays(fields, ["document", "numbers"]),
+        }
+        yield pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in lists.items()}
+        )
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = True) -> DataFrame:
@@ -252,41 +258,51 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
     the JVM's version of Unicode.
 
     Null and empty texts have no ids, and long ones are encoded whole. Repeated rows are encoded
-    each. Other columns pass through, except that one named ``token_ids`` is replaced. Spark cannot
-    prune them on the way, so turn ``keep_text`` off if only the ids are wanted.
+    each, and an empty table gives no rows. Other columns pass through, except that one named
+    ``token_ids`` is replaced. Spark cannot prune them on the way, so turn ``keep_text`` off if only
+    the ids are wanted.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.drop("token_ids").select(F.struct("*").alias("document"), "text")
-    document = StructField("document", rows.schema["document"].dataType.toNullable())
-    numbers = StructField("numbers", ArrayType(IntegerType()))
-    listing = StructType([StructField("word", StringType()), document, numbers])
-    light_rows = rows.withColumn("document", F.col("document").withField("text", F.lit("")))
-
-    word_ids = encode_word(F.col("word"), ranks)
-    dictionary = (
-        light_rows.mapInArrow(split_into_words, listing)
+    context = docs.sparkSession.sparkContext
+    word_ids = encode_words(F.col("words"), ranks)
+    common_words = (
+        docs.select("text")
+        .mapInArrow(list_words, "word string")
         .where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
         .groupBy("word")
         .count()
         .where(F.col("count") > 1)
         .orderBy(F.desc("count"), "word")
         .limit(MAX_COMMON_WORDS)
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        .select("word", word_ids.alias("ids"))
-        .checkpoint()
+        .repartition(context.defaultParallelism)
+        .withColumn("words", F.array("word"))
+        .select("word", word_ids[0].alias("ids"))
+    )
+    dictionary = context.broadcast(common_words.toArrow().combine_chunks())
+
+    document = F.struct("*") if keep_text else F.struct("*").withField("text", F.lit(""))
+    rows = docs.drop("token_ids").select(document.alias("document"), "text")
+    integers = ArrayType(IntegerType())
+    numbered = rows.select("document").schema.toNullable().add("numbers", integers)
+    run_schema = (
+        StructType()
+        .add("known_ids", ArrayType(integers))
+        .add("words", ArrayType(StringType()))
+        .add("documents", ArrayType(numbered))
     )
 
-    # A broadcast join keeps the rows of a partition in order, so words still precede documents.
-    # Arrays are left empty rather than null, which Spark's Arrow writer is very slow to pass on.
-    listed = (rows if keep_text else light_rows).mapInArrow(split_into_words, listing)
-    encoded = listed.join(F.broadcast(dictionary), "word", "left").select(
-        "document",
-        F.coalesce("numbers", F.array()).alias("numbers"),
-        F.coalesce("ids", word_ids, F.array()).alias("ids"),
+    def spell_out(ids_by_number: Column) -> Column:
+        def with_ids(entry: Column) -> Column:
+            ids = F.flatten(F.transform(entry["numbers"], lambda number: ids_by_number[number]))
+            return F.struct(entry["document"].alias("document"), ids.alias("token_ids"))
+
+        return F.transform("documents", with_ids)
+
+    encoded = (
+        rows.mapInArrow(lambda batches: describe_runs(batches, dictionary.value), run_schema)
+        .select(F.inline(F.transform(F.array(F.concat("known_ids", word_ids)), spell_out)[0]))
+        .select("document.*", "token_ids")
     )
-    schema = StructType([document, StructField("token_ids", numbers.dataType)])
-    result = encoded.mapInArrow(join_words, schema).select("document.*", "token_ids")
-    return result if keep_text else result.drop("text")
+    return encoded if keep_text else encoded.drop("text")
 
 
 def decode_tokens(token_ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -65,12 +65,16 @@ def test_words_are_joined_across_batches_and_runs(monkeypatch):
     monkeypatch.setattr("tallyspark.llm.tokens.RUN_BYTES", 60)
     texts = ["ab ab, ab", "c", None, "", "d ab"]
     docs = pa.record_batch({"document": range(len(texts)), "text": texts})
-    listed = pa.Table.from_batches(list(bpe.split_into_words(iter([docs]))))
-    ids = [word and list(word.encode()) for word in listed["word"].to_pylist()]
-    encoded = listed.append_column("ids", pa.array(ids, pa.list_(pa.int32()))).combine_chunks()
+    dictionary = pa.table({"word": [" ab", "unused"], "ids": [list(b" ab"), [0]]})
     for batch_size in (1, 3, 100):
-        joined = pa.Table.from_batches(list(bpe.join_words(encoded.to_batches(batch_size))))
-        assert joined["token_ids"].to_pylist() == [list((text or "").encode()) for text in texts]
+        batches = pa.table(docs).to_batches(batch_size)
+        runs = pa.Table.from_batches(bpe.describe_runs(batches, dictionary)).to_pylist()
+        assert len(runs) > 1 and not any(" ab" in run["words"] for run in runs)
+        joined = []
+        for run in runs:
+            ids = run["known_ids"] + [list(word.encode()) for word in run["words"]]
+            joined += [sum((ids[n] for n in entry["numbers"]), []) for entry in run["documents"]]
+        assert joined == [list((text or "").encode()) for text in texts]
 
 
 def test_small_vocabulary_empty_table_and_extra_columns(
