@@ -40,6 +40,11 @@ SIGNATURE_BATCH = 32
 SHINGLES_PER_CHUNK = 512
 VECTORS_PER_CHUNK = 1024
 
+# Cells and nodes are shuffled in arrays of their low bits, under the high bits that they share.
+CELL_BITS = 31
+NODE_BITS = 15
+VECTORS_PER_CELL_RANGE = 1 << 20
+
 
 def tile_buckets(members: DataFrame) -> DataFrame:
     """Cut buckets into tiles of bounded size, so that each pair to be compared is in one tile.
@@ -415,6 +420,7 @@ class StableHash:
         self.n_projections = math.ceil(math.log(10 * max(n_vectors, 1)) / -math.log(unrelated))
         miss_per_table = math.log1p(-(near**self.n_projections))
         self.n_tables = math.ceil(math.log(miss_probability) / miss_per_table)
+        self.n_cells = math.ceil(max(n_vectors, 1) / VECTORS_PER_CELL_RANGE) << CELL_BITS
         self.drawn: dict[int, tuple[np.ndarray, ...]] = {}
 
     def collision_probability(self, distance: float) -> float:
@@ -424,7 +430,7 @@ class StableHash:
         return math.erf(ratio / math.sqrt(2)) - spill
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """Return a hash of the cell of each vector, once normalized, in each table."""
+        """Return the cell of each normalized vector in each table, hashed to below ``n_cells``."""
         dimension, shape = vectors.shape[1], (self.n_tables, self.n_projections)
         if dimension not in self.drawn:
             random = np.random.default_rng(self.seed)
@@ -436,7 +442,7 @@ class StableHash:
         directions, offsets, weights = self.drawn[dimension]
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         steps = np.floor(units @ directions + offsets).astype(np.int64)
-        return (steps.reshape(-1, *shape) * weights).sum(axis=2)
+        return (steps.reshape(-1, *shape) * weights).sum(axis=2) % self.n_cells
 
 
 def vector_matrix(vectors: pa.Array) -> np.ndarray:
@@ -446,6 +452,68 @@ def vector_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
+def find_shared_cells(nodes: DataFrame, hashing: StableHash) -> DataFrame:
+    """Return a row of ``cell`` and ``node`` for each table in which a node is not alone.
+
+    Cells are numbered through all tables in order. Most hold a single node, so they are shuffled
+    packed, six bytes each, and only the shared ones become rows.
+    """
+
+    def pack_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = np.zeros((len(batch), hashing.n_tables), dtype=np.int64)
+            dimensions = batch["embedding"].value_lengths().to_numpy()
+            for dimension in np.unique(dimensions):
+                alike = np.flatnonzero(dimensions == dimension)
+                for chunk in np.array_split(alike, math.ceil(len(alike) / VECTORS_PER_CHUNK)):
+                    cells[chunk] = hashing.cells(vector_matrix(batch["embedding"].take(chunk)))
+            cells = (cells + batch["label_shift"].to_numpy()[:, None]) % hashing.n_cells
+            cells = (cells + np.arange(hashing.n_tables) * hashing.n_cells).ravel()
+            order = np.argsort(cells)
+            cells, owners = cells[order], batch["node"].to_numpy()[order // hashing.n_tables]
+
+            # Two nodes show other batches that a cell is shared. The rest of a crowd prove it to
+            # each other in a group of their own, so no task gathers all of a hot cell.
+            firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+            counts = np.diff(firsts, append=len(cells))
+            in_crowd = np.repeat(counts >= 4, counts)
+            in_crowd[firsts[counts >= 4, None] + [0, 1]] = False
+            keys = {
+                "cell_high": cells >> CELL_BITS,
+                "crowd": np.where(in_crowd, batch["node"][0].as_py(), -1),
+                "node_high": owners >> NODE_BITS,
+            }
+            low_bits = {
+                "cell": (cells % (1 << CELL_BITS)).astype(np.int32),
+                "node": (owners % (1 << NODE_BITS)).astype(np.int16),
+            }
+            grouped = pa.table(keys | low_bits).group_by(list(keys), use_threads=False)
+            yield from grouped.aggregate([("cell", "list"), ("node", "list")]).to_batches()
+
+    def keep_shared(packed: pa.Table) -> pa.Table:
+        packed = packed.combine_chunks().to_batches()[0]
+        rows = packed["cell_list"].value_parent_indices().to_numpy()
+        cells, owners = (
+            packed[f"{name}_high"].to_numpy()[rows] << bits
+            | packed[f"{name}_list"].flatten().to_numpy()
+            for name, bits in (("cell", CELL_BITS), ("node", NODE_BITS))
+        )
+        _, numbers, counts = np.unique(cells, return_inverse=True, return_counts=True)
+        return pa.table({"cell": cells, "node": owners}).filter(counts[numbers] > 1)
+
+    label_shift = F.pmod(F.xxhash64("label"), F.lit(hashing.n_cells))
+    return (
+        nodes.select("node", "embedding", label_shift.alias("label_shift"))
+        .mapInArrow(
+            pack_cells,
+            "cell_high long, crowd long, node_high long,"
+            " cell_list array<int>, node_list array<short>",
+        )
+        .groupBy("cell_high", "crowd")
+        .applyInArrow(keep_shared, "cell long, node long")
+    )
+
+
 def link_vector_tiles(
     tiles: Iterator[pa.RecordBatch], hashing: StableHash, threshold: float
 ) -> Iterator[pa.RecordBatch]:
@@ -480,6 +548,35 @@ def link_vector_tiles(
             yield pa.record_batch(list(np.concatenate(found).T), names=["u", "v", "n_linked"])
 
 
+def link_vectors(nodes: DataFrame, hashing: StableHash, threshold: float) -> DataFrame:
+    """Compare the ``nodes`` that share a cell, and return the rows of ``link_vector_tiles``."""
+    occupants = find_shared_cells(nodes, hashing).checkpoint()
+    # Close vectors meet in most tables. A cell with the same nodes as one in an earlier table has
+    # no new pair, so their vectors are not copied to it.
+    cells = (
+        occupants.groupBy("cell")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("node").alias("first_node"),
+            F.bit_xor(F.xxhash64("node")).alias("nodes_hash"),
+        )
+        .groupBy("n_rows", "first_node", "nodes_hash")
+        .agg(F.min("cell").alias("cell"))
+        .select("cell", "n_rows")
+        .checkpoint()
+    )
+    table = F.call_function("div", F.col("cell"), F.lit(hashing.n_cells))
+    bucket = F.struct(table.alias("table"), "cell", "label", F.size("embedding").alias("dimension"))
+    members = (
+        salted_join(occupants, cells.toDF("cell", "n_open"), ["cell"], cells, "inner")
+        .join(nodes.select("node", "n_rows", "label", "embedding"), "node")
+        .withColumns({"bucket": bucket, "settled": F.lit(False), "n_settled": F.lit(0)})
+        .drop("cell", "label")
+    )
+    compare = functools.partial(link_vector_tiles, hashing=hashing, threshold=threshold)
+    return tile_buckets(members).mapInArrow(compare, "u long, v long, n_linked long").checkpoint()
+
+
 def group_similar_embeddings(
     vectors: DataFrame, threshold: float = 0.98, miss_probability: float = 1e-4, seed: int = 0
 ) -> DataFrame:
@@ -512,51 +609,21 @@ def group_similar_embeddings(
         "embedding",
         F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)).alias("digest"),
     )
-    nodes = (
-        rows.groupBy("digest")
-        .agg(
-            F.min("vec_id").alias("first_id"),
-            F.count("*").alias("n_rows"),
-            F.first("label").alias("label"),
-            F.first("embedding").alias("embedding"),
+    with shuffles_released(vectors.sparkSession):
+        nodes = (
+            rows.groupBy("digest")
+            .agg(
+                F.min("vec_id").alias("first_id"),
+                F.count("*").alias("n_rows"),
+                F.first("label").alias("label"),
+                F.first("embedding").alias("embedding"),
+            )
+            .withColumns({"node": F.monotonically_increasing_id(), "usable": is_usable})
+            .checkpoint()
         )
-        .withColumns({"node": F.monotonically_increasing_id(), "usable": is_usable})
-        .checkpoint()
-    )
-    usable = nodes.where(F.col("usable"))
-    hashing = StableHash(usable.count(), threshold, miss_probability, seed)
-
-    @F.arrow_udf("array<long>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        cells = np.zeros((len(embeddings), hashing.n_tables), dtype=np.int64)
-        dimensions = embeddings.value_lengths().to_numpy()
-        for dimension in np.unique(dimensions):
-            alike = np.flatnonzero(dimensions == dimension)
-            for chunk in np.array_split(alike, math.ceil(len(alike) / VECTORS_PER_CHUNK)):
-                cells[chunk] = hashing.cells(vector_matrix(embeddings.take(chunk)))
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * hashing.n_tables, cells.ravel())
-
-    # Most cells hold one node. They are found first, so that its vector is not copied to them.
-    bucket = F.struct("dimension", "table", F.xxhash64("label", "cell").alias("cell"))
-    hashed = usable.select(
-        "node",
-        "label",
-        F.size("embedding").alias("dimension"),
-        F.posexplode(cells_of("embedding")).alias("table", "cell"),
-    ).select(bucket.alias("bucket"), "node")
-    shared = (
-        hashed.groupBy("bucket")
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-        .checkpoint()
-    )
-    members = (
-        salted_join(hashed, shared.toDF("bucket", "n_open"), ["bucket"], shared, "inner")
-        .withColumns({"settled": F.lit(False), "n_settled": F.lit(0)})
-        .join(usable.select("node", "n_rows", "embedding"), "node")
-    )
-    compare = functools.partial(link_vector_tiles, hashing=hashing, threshold=threshold)
-    found = tile_buckets(members).mapInArrow(compare, "u long, v long, n_linked long").checkpoint()
+        usable = nodes.where(F.col("usable"))
+        hashing = StableHash(usable.count(), threshold, miss_probability, seed)
+        found = link_vectors(usable, hashing, threshold)
 
     degrees = found.groupBy(F.col("u").alias("node")).agg(F.sum("n_linked").alias("n_linked"))
     n_links = F.zeroifnull("n_linked") + F.col("n_rows") - 1

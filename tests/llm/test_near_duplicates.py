@@ -152,6 +152,31 @@ def test_stable_hashing_finds_pairs_at_the_threshold_and_few_strangers():
     assert (hashing.cells(first) == hashing.cells(other)).any(axis=1).mean() <= 0.01
 
 
+def test_shared_cells_are_found_across_batches_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "VECTORS_PER_CELL_RANGE", 30)
+    monkeypatch.setattr(near_duplicates, "NODE_BITS", 3)
+    # A crowd of equal vectors fills the first partition, and has one more member in the last.
+    vectors = np.random.default_rng(3).standard_normal((90, 8))
+    vectors[:30], vectors[40:43], vectors[50] = vectors[89], vectors[70], vectors[80]
+    hashing = near_duplicates.StableHash(90, threshold=0.98, miss_probability=0.01, seed=0)
+    cells = hashing.cells(vectors) + np.arange(hashing.n_tables) * hashing.n_cells
+    expected = [np.nonzero(cells == cell)[0].tolist() for cell in np.unique(cells)]
+
+    rows = [(node, vector, 1) for node, vector in enumerate(vectors.tolist())]
+    nodes = spark.createDataFrame(rows, "node long, embedding array<double>, label int")
+    shared = near_duplicates.find_shared_cells(nodes.repartitionByRange(3, "node"), hashing)
+    found = shared.groupBy("cell").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(group for _, group in found) == sorted(g for g in expected if len(g) > 1)
+
+
+def test_a_close_pair_is_counted_once_though_it_meets_in_every_table(spark):
+    vectors = np.random.default_rng(4).standard_normal((50, 32))
+    rows = [(n, vector, 1) for n, vector in enumerate(np.vstack([vectors, 2 * vectors]).tolist())]
+    result = group_similar_embeddings(spark.createDataFrame(rows, VECTOR_SCHEMA).coalesce(2))
+    found = result.select("vec_id", "n_links", "component_id").collect()
+    assert sorted(map(tuple, found)) == [(n, 1, n % 50) for n in range(100)]
+
+
 def test_empty_tables(spark, documents):
     assert group_similar_texts(documents([])).collect() == []
     assert group_similar_embeddings(spark.createDataFrame([], VECTOR_SCHEMA)).collect() == []
