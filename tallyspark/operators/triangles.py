@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyspark.operators.skew import salted_join
+from tallyspark.operators import skew
 from tallyspark.workspace import ensure_checkpoint_dir
 
 # Vertices up to this degree have short lists in any order, so they rank by id alone. That leaves
@@ -70,31 +70,35 @@ def build_graph(
         .checkpoint()
     )
 
-    # A neighbor can only close triangles with those ranked after it, so it is sent just that
-    # part of the list, and the last neighbor is sent nothing.
-    position, n_sent, senders = F.col("position"), F.size("neighbors"), lists
+    fits_broadcast = size.get["bytes"] <= MAX_BROADCAST_BYTES
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast:
+        all_but_last = F.slice("neighbors", 1, F.size("neighbors") - 1)
+        at_u, at_v = lists.select("*", F.posexplode(all_but_last).alias("position", "v")), lists
+    else:
+        at_u, at_v = meet_in_buckets(lists, keys, n_tasks)
+
+    # A neighbor can only close triangles with those ranked after it, so it gets just that part of
+    # the list, and the last neighbor gets nothing.
+    position, n_after = F.col("position"), F.size("neighbors")
     if edge_group:
-        # The list is sorted by group first, and the part that is sent ends with the group.
-        senders = lists.withColumn("backward", F.reverse("groups"))
-        n_sent -= position + F.array_position("backward", F.col("groups")[position]).cast("int")
-    all_but_last = F.slice("neighbors", 1, F.size("neighbors") - 1)
-    at_u = senders.select("*", F.posexplode(all_but_last).alias("position", "v")).select(
-        *keys,
+        # The list is sorted by group first, and the part ends with the group.
+        from_end = F.array_position(F.reverse("groups"), F.col("groups")[position])
+        n_after -= position + from_end.cast("int")
+    meeting = ["v", *keys] if fits_broadcast else ["bucket", "v", *keys]
+    at_u = at_u.select(
+        *meeting,
         "u",
-        "v",
         *[F.col(name)[position].alias(name) for name in carry],
-        *[F.slice(name, position + 2, n_sent).alias(f"u_{name}") for name in arrays],
+        *[F.slice(name, position + 2, n_after).alias(f"u_{name}") for name in arrays],
     )
-    at_v = lists.drop("groups")
-    at_v = at_v.withColumnsRenamed({"u": "v", **{name: f"v_{name}" for name in arrays}})
-    if size.get["bytes"] <= MAX_BROADCAST_BYTES:
-        paired = at_u.join(F.broadcast(at_v), ["v", *keys])
-    else:
-        # The slices are by far the larger side. A hash join streams them instead of sorting them,
-        # but needs room for each task's share of the lists.
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        strategy = "shuffle_hash" if size.get["bytes"] <= n_tasks * MAX_TASK_BYTES else "merge"
-        paired = salted_join(at_u, at_v, ["v", *keys], at_v, "inner", strategy)
+    at_v = at_v.withColumnRenamed("u", "v").select(
+        *meeting, *[F.col(name).alias(f"v_{name}") for name in arrays]
+    )
+    # The slices are by far the larger side. A hash join streams them instead of sorting them, but
+    # needs room for each task's share of the lists.
+    strategy = "shuffle_hash" if size.get["bytes"] <= n_tasks * MAX_TASK_BYTES else "merge"
+    paired = at_u.join(F.broadcast(at_v) if fits_broadcast else at_v.hint(strategy), meeting)
 
     w, is_long = F.col("w"), F.size("v_neighbors") > SHORT_LIST
     common = F.array_intersect("v_neighbors", "u_neighbors")
@@ -116,14 +120,64 @@ def build_graph(
     )
 
 
+def meet_in_buckets(
+    lists: DataFrame, keys: Sequence[str], n_buckets: int
+) -> tuple[DataFrame, DataFrame]:
+    """Shuffle the result of ``forward_neighbors`` so that every list meets those of its neighbors.
+
+    Returns the lists twice, both partitioned by ``bucket``: first with a row for each neighbor
+    ``v`` but the last, at its ``position``, and then with a row in each bucket of their own vertex.
+
+    A list crosses the network once per bucket that holds any of its neighbors, from the first of
+    these on, and only then becomes a row per edge. A hub has several buckets, among which the
+    lists that name it are divided.
+    """
+
+    def n_salts(n_rows: Column) -> Column:
+        return F.least(F.floor(n_rows / skew.ROWS_PER_SALT) + 1, F.lit(n_buckets))
+
+    def bucket_of(vertex: Column, salt: Column) -> Column:
+        return ((F.pmod(F.xxhash64(vertex, *keys), n_buckets) + salt) % n_buckets).cast("int")
+
+    def route(neighbor: Column, n_rows: Column) -> Column:
+        return bucket_of(neighbor, F.pmod(F.xxhash64("u"), n_salts(n_rows)))
+
+    arrays = lists.drop(*keys, "u", "n_rows", "neighbor_rows").columns
+    routes = F.slice(F.zip_with("neighbors", "neighbor_rows", route), 1, F.size("neighbors") - 1)
+    first = F.array_position("routes", F.col("bucket")).cast("int")
+    from_end = F.array_position(F.reverse("routes"), F.col("bucket")).cast("int")
+    # Partitions assigned by id let Spark join on the bucket and more keys without shuffling again.
+    visitors = (
+        lists.withColumn("routes", routes)
+        .withColumn("bucket", F.explode(F.array_distinct("routes")))
+        .select(
+            *keys,
+            "u",
+            "bucket",
+            F.slice("routes", first, F.size("routes") + 2 - first - from_end).alias("routes"),
+            *[F.slice(name, first, F.size(name)).alias(name) for name in arrays],
+        )
+        .repartitionById(n_buckets, "bucket")
+        .select("*", F.posexplode("routes").alias("position", "route"))
+        .where(F.col("route") == F.col("bucket"))
+        .withColumn("v", F.col("neighbors")[F.col("position")])
+    )
+    residents = (
+        lists.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts(F.col("n_rows")) - 1)))
+        .select(*keys, "u", bucket_of(F.col("u"), F.col("salt")).alias("bucket"), *arrays)
+        .repartitionById(n_buckets, "bucket")
+    )
+    return visitors, residents
+
+
 def forward_neighbors(
     rows: DataFrame, keys: Sequence[str], carry: Sequence[str], edge_group: EdgeGroup | None = None
 ) -> DataFrame:
     """Return each vertex ``u`` with its higher-ranked ``neighbors``, in rank order.
 
     ``n_rows`` is the degree used for ranking, repeats included, or 0 up to ``LOW_DEGREE``. The
-    columns in ``carry`` become arrays parallel to ``neighbors``. With ``edge_group``, so do the
-    edges' ``groups``, and the order is by group first.
+    neighbors' own, as ``neighbor_rows``, and the columns in ``carry`` become arrays parallel to
+    ``neighbors``. With ``edge_group``, so do the edges' ``groups``, which lead the order.
     """
     u, v = F.col("u"), F.col("v")
     edges = rows.where(u != v).select(*keys, u.cast("long"), v.cast("long"), *carry)
@@ -147,13 +201,16 @@ def forward_neighbors(
         if fits_broadcast:
             edges = edges.join(F.broadcast(degrees), "hash", "left")
         else:
-            edges = salted_join(edges, degrees, ["hash"], degrees, "left")
+            edges = skew.salted_join(edges, degrees, ["hash"], degrees, "left")
         edges = edges.withColumnRenamed("n_rows", f"{end}_rows").drop("hash")
 
     u_rows, v_rows = F.col("u_rows"), F.col("v_rows")
     u_is_lower = (u_rows < v_rows) | ((u_rows == v_rows) & (u < v))
-    fields = [F.greatest(u_rows, v_rows), F.when(u_is_lower, v).otherwise(u).alias("neighbors")]
-    arrays = ["neighbors", *carry]
+    fields = [
+        F.greatest(u_rows, v_rows).alias("neighbor_rows"),
+        F.when(u_is_lower, v).otherwise(u).alias("neighbors"),
+    ]
+    arrays = ["neighbors", "neighbor_rows", *carry]
     if edge_group:
         fields, arrays = [edge_group(u, v).alias("groups"), *fields], [*arrays, "groups"]
     higher_end = F.struct(*fields, *carry)

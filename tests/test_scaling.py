@@ -1,5 +1,6 @@
 """Properties that do not show in small results but decide whether a job survives a large input."""
 
+import math
 from types import SimpleNamespace
 
 import pytest
@@ -54,6 +55,29 @@ def test_top_k_prunes_its_scan_and_never_sorts_everything(spark, awkward_dir, ca
     assert "TakeOrderedAndProject" in plan
 
 
+def test_neighbor_lists_are_shuffled_once_per_bucket(spark, monkeypatch, work_done):
+    monkeypatch.setattr(triangles, "MAX_BROADCAST_BYTES", 0)
+    n_vertices, n_buckets = 200, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clique = spark.range(n_vertices**2).select(
+        F.floor(F.col("id") / n_vertices).alias("u"), (F.col("id") % n_vertices).alias("v")
+    )
+    graph = triangles.build_graph(clique)
+    with work_done() as work:
+        assert graph.triangles.count() == math.comb(n_vertices, 3)
+    assert work["shuffled"] <= n_vertices * (n_buckets + 1)
+
+
+def test_the_lists_that_name_a_hub_are_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    ensure_checkpoint_dir(spark)
+    two_hubs = spark.range(2, 2002).select(
+        F.col("id").alias("u"), F.explode(F.lit([0, 1])).alias("v")
+    )
+    visitors, _ = triangles.meet_in_buckets(triangles.forward_neighbors(two_hubs, [], []), [], 8)
+    sizes = [row["count"] for row in visitors.groupBy("bucket").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 400
+
+
 def test_a_feeds_top_items_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
     assert "row_number(), 20, Partial" in plan_of(feeds.top_k_report(spark, awkward_dir), capsys)
 
