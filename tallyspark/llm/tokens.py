@@ -171,10 +171,16 @@ class Encoder:
         return np.concatenate(ids, dtype=TOKEN_ID), counts
 
 
-@functools.lru_cache(maxsize=1)
+# A plain dictionary, since Spark cannot send a script's lru_cache functions to its tasks.
+LATEST_ENCODER: dict[bytes, Encoder] = {}
+
+
 def load_encoder(model: bytes, is_sentencepiece: bool) -> Encoder:
     """Return this Python worker's encoder, which outlives a task together with its word cache."""
-    return Encoder(model, is_sentencepiece)
+    if model not in LATEST_ENCODER:
+        LATEST_ENCODER.clear()
+        LATEST_ENCODER[model] = Encoder(model, is_sentencepiece)
+    return LATEST_ENCODER[model]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
