@@ -28,6 +28,8 @@ ODD_TEXTS = [
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of tokenizer files")
     return os.environ["TOKENIZER_DIR"]
 
 

@@ -44,6 +44,6 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     ]
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_pieces(spark, tmp_path, tokenizer_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
