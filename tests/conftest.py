@@ -119,19 +119,19 @@ def crash_after_write(monkeypatch):
 @pytest.fixture
 def work_done(spark):
     """Return a context that counts the rows which Spark reads, shuffles and writes within it."""
-    context = spark.sparkContext._jsc.sc()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def latest_stage():
         spark.range(1).collect()
         context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
         return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
 
     @contextmanager
     def counting():
         work, first = Counter(), latest_stage() + 1
         yield work
-        for number in range(first, latest_stage()):
+        # A long session forgets stages, beginning with the skipped ones, which did no work.
+        for number in filter(tracker.getStageInfo, range(first, latest_stage())):
             stage = context.statusStore().lastStageAttempt(number)
             work["read"] += stage.inputRecords()
             work["shuffled"] += stage.shuffleWriteRecords()
