@@ -197,7 +197,8 @@ def repeated_spans(paths: DataFrame, window: int) -> DataFrame:
     in a third of all documents brings one row per block, and no source serves more than two uses.
     """
     has_local_source = F.col("previous_start").isNotNull()
-    uses = Window.partitionBy("path", F.when(has_local_source, F.col("block"))).orderBy(
+    # A use that already has its source needs no other, so its start scatters it over the tasks.
+    uses = Window.partitionBy("path", F.when(has_local_source, F.col("start"))).orderBy(
         F.asc_nulls_last("doc_id"), "block", "start"
     )
     source_start = F.coalesce("previous_start", F.lag("start").over(uses))
