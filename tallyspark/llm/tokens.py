@@ -11,6 +11,7 @@ import argparse
 import functools
 import itertools
 import os
+import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -44,6 +45,11 @@ SEPARATOR = "\ufdd0"
 # A text, cut at word boundaries, on which tokenizers that look across such boundaries give
 # themselves away.
 PROBE_WORDS = ["It's", " the", "  end.", "\n\nOf", " the", " 12345", " \n lines!", "\nNew", " York"]
+# A SentencePiece token that runs on past the end of a word. U+2581 is its sign for a space.
+SPANS_WORDS = re.compile(r"[^\u2581\s][\u2581\n]")
+# The protobuf message "normalizer_spec { add_dummy_prefix: false }". Appended to a SentencePiece
+# model, it overrides that one setting.
+NO_PREFIX = b"\x1a\x02\x18\x00"
 SENTENCE_ENDS = (".", "!", "?", "\n", "。", "！", "？")
 
 
@@ -90,6 +96,11 @@ class Encoder:
         if is_sentencepiece:
             self.tokenizer = SentencePieceProcessor(model_proto=model, num_threads=1)
             self.n_ids = self.tokenizer.vocab_size()
+            # Most models put a space before every text. They must not put one before every word.
+            self.separating = SentencePieceProcessor(model_proto=model + NO_PREFIX, num_threads=1)
+            self.prefix = "" if self.tokenizer.encode("a") == self.separating.encode("a") else " "
+            pieces = self.tokenizer.id_to_piece(list(range(self.n_ids)))
+            spans_words = any(map(SPANS_WORDS.search, pieces))
         else:
             self.tokenizer = Tokenizer.from_buffer(model)
             self.tokenizer.no_truncation()
@@ -97,10 +108,11 @@ class Encoder:
             self.n_ids = self.tokenizer.get_vocab_size()
             self.separating = Tokenizer.from_str(self.tokenizer.to_str())
             self.separating.add_special_tokens([SEPARATOR])
+            self.prefix, spans_words = "", False
         self.cache: dict[str, bytes] = {}
-        whole, *parts = self.encode_batch(self.tokenizer, ["".join(PROBE_WORDS), *PROBE_WORDS])
-        self.can_cut = not is_sentencepiece and whole == list(itertools.chain(*parts))
-        self.word_ends = WORD_ENDS & self.can_cut
+        (whole,) = self.encode_batch(self.tokenizer, ["".join(PROBE_WORDS)])
+        parts = self.encode_batch(self.separating, [self.prefix + PROBE_WORDS[0], *PROBE_WORDS[1:]])
+        self.can_cut = not spans_words and whole == list(itertools.chain(*parts))
 
     @functools.cached_property
     def ends_sentence(self) -> np.ndarray:
@@ -123,9 +135,11 @@ class Encoder:
     def encode_separately(self, words: list[str]) -> list[bytes]:
         """Return the packed ids that each word has on its own.
 
-        The library spends longer on setting up a text than on a word, so words are strung together
-        with a special token between them, across which it never merges.
+        The tokenizers library spends longer on setting up a text than on a word, so words are
+        strung together with a special token between them, across which it never merges.
         """
+        if self.can_cut and self.is_sentencepiece:
+            return [np.array(ids, TOKEN_ID).tobytes() for ids in self.separating.encode(words)]
         if not self.can_cut or SEPARATOR in "".join(words):
             id_lists = self.encode_batch(self.tokenizer, words)
             return [np.array(ids, TOKEN_ID).tobytes() for ids in id_lists]
@@ -152,19 +166,26 @@ class Encoder:
                 self.cache[word] = ids
         return pa.array(encoded, pa.large_binary()).take(coded.indices)
 
+    def encode_in_batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """Yield the row and the packed ids of every word, about ``BATCH_BYTES`` at a time."""
+        if self.can_cut and self.prefix:
+            prefixed = pc.binary_replace_slice(texts, 0, 0, self.prefix)
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
+        for rows, words in word_batches(texts, WORD_ENDS & self.can_cut, BATCH_BYTES):
+            yield rows, self.encode_words(words)
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """Return each text's number of tokens, holding the ids of only one batch at a time."""
         counts = np.zeros(len(texts), dtype=np.int64)
-        for rows, words in word_batches(texts, self.word_ends, BATCH_BYTES):
-            np.add.at(counts, rows, pc.binary_length(self.encode_words(words)).to_numpy())
+        for rows, encoded in self.encode_in_batches(texts):
+            np.add.at(counts, rows, pc.binary_length(encoded).to_numpy())
         return counts // TOKEN_ID.itemsize
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in one array, and each text's number of tokens."""
         counts = np.zeros(len(texts), dtype=np.int64)
         ids = [np.zeros(0, TOKEN_ID)]
-        for rows, words in word_batches(texts, self.word_ends, BATCH_BYTES):
-            encoded = self.encode_words(words)
+        for rows, encoded in self.encode_in_batches(texts):
             lengths = pc.binary_length(encoded).to_numpy() // TOKEN_ID.itemsize
             np.add.at(counts, rows, lengths)
             ids.append(np.frombuffer(encoded.buffers()[2], TOKEN_ID, lengths.sum()))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tallyspark.llm import tokens
 from tests.llm.conftest import ODD_TEXTS, invented_words
@@ -31,17 +31,26 @@ def test_cutting_and_batching_change_no_id(tokenizer_dir, monkeypatch, name):
     rng, path = random.Random(1), f"{tokenizer_dir}/{name}"
     alphabet = [*"aB   \n\n\t\r'st1.\xe9́Σ\xa0 \x85\x1c", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=rng.randrange(80))) for _ in range(500)]
-    texts.append(f"a text with the {tokens.SEPARATOR} in it")
+    texts += [f"a text with the {tokens.SEPARATOR} in it", "\u2581 a\u2581 \u2581b <s> </s>"]
     encoder = tokens.Encoder(Path(path).read_bytes(), name.endswith(".model"))
     expected = list(map(whole_text_encoder(path), [text or "" for text in texts]))
 
     column = pa.array(["sliced off", *texts])[1:]
     ids, counts = encoder.encode(column)
-    assert encoder.can_cut == name.endswith(".json")
+    assert encoder.can_cut
     assert ids.tolist() == list(itertools.chain(*expected))
     assert counts.tolist() == encoder.count(column).tolist() == list(map(len, expected))
 
 
+def test_texts_stay_whole_for_a_tokenizer_that_looks_across_words(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    tokenizer.normalizer = normalizers.Strip()
+    encoder = tokens.Encoder(tokenizer.to_str().encode(), is_sentencepiece=False)
+    expected = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in ODD_TEXTS]
+    assert not encoder.can_cut
+    assert encoder.count(pa.array(ODD_TEXTS)).tolist() == expected
+
+
 def test_a_long_text_is_spread_over_batches_of_equal_bytes():
     texts = pa.array(["a", " ".join(invented_words(5000, seed=1)), "b"])
     batches = tokens.word_batches(texts, tokens.WORD_ENDS, batch_bytes=1000)
