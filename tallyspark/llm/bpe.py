@@ -31,6 +31,7 @@ from tallyspark.llm.tokens import (
     runs_of_documents,
     word_batches,
 )
+from tallyspark.workspace import ensure_checkpoint_dir
 
 # The GPT-2 rule that splits a text. Merges never cross from one of its matches into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,6 +51,9 @@ PADDING = b"\xff"
 # Together these bound the broadcast dictionary at about 100 MB; on prose it is a quarter of that.
 MAX_COMMON_WORDS = 750_000
 MAX_COMMON_WORD_BYTES = 24
+# Words are ranked in levels: a few steps for each doubling of their count, each split by a hash.
+STEPS_PER_DOUBLING = 4
+LEVELS_PER_STEP = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -224,6 +228,33 @@ def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": number_words(run["text"])[0]})
 
 
+def find_common_words(docs: DataFrame) -> DataFrame:
+    """Return, as ``word``, up to ``MAX_COMMON_WORDS`` words that are in the most runs of documents.
+
+    Sorting with a limit would pass that many words from every task through a single one. Instead,
+    the sizes of the levels, a few thousand numbers for any corpus, tell which levels fit.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    step = F.floor(F.log2("count") * STEPS_PER_DOUBLING)
+    level = step * LEVELS_PER_STEP + F.pmod(F.xxhash64("word"), LEVELS_PER_STEP)
+    words = (
+        docs.select("text")
+        .mapInArrow(list_words, "word string")
+        .where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+        .groupBy("word")
+        .count()
+        .where(F.col("count") > 1)
+        .select("word", level.alias("level"))
+        .checkpoint()
+    )
+    room = MAX_COMMON_WORDS
+    for number, n_words in sorted(words.groupBy("level").count().collect(), reverse=True):
+        room -= n_words
+        if room < 0:
+            return words.where(F.col("level") > number).select("word")
+    return words.select("word")
+
+
 def describe_runs(
     batches: Iterator[pa.RecordBatch], dictionary: pa.Table
 ) -> Iterator[pa.RecordBatch]:
@@ -265,14 +296,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
     context = docs.sparkSession.sparkContext
     word_ids = encode_words(F.col("words"), ranks)
     common_words = (
-        docs.select("text")
-        .mapInArrow(list_words, "word string")
-        .where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-        .groupBy("word")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
-        .limit(MAX_COMMON_WORDS)
+        find_common_words(docs)
         .repartition(context.defaultParallelism)
         .withColumn("words", F.array("word"))
         .select("word", word_ids[0].alias("ids"))

@@ -61,6 +61,20 @@ def test_digests_with_common_and_rare_words(spark, sample_dir, tmp_path, library
     assert sorted(bpe.round_trip_digests(spark, str(tmp_path)).collect()) == sorted(expected)
 
 
+def test_the_dictionary_is_bounded_and_takes_the_commonest_words(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_COMMON_WORDS", 500)
+    everywhere, twice = [f" a{n}" for n in range(100)], [f" b{n}" for n in range(2_000)]
+    text = F.concat(
+        F.format_string("once%d", "id"),
+        F.lit("".join(everywhere)),
+        F.when(F.col("id") < 2, "".join(twice)).otherwise(""),
+    )
+    docs = spark.range(4, numPartitions=4).select(text.alias("text"))
+    chosen = {row.word for row in bpe.find_common_words(docs).collect()}
+    assert set(everywhere) < chosen < {*everywhere, *twice}
+    assert 400 <= len(chosen) <= 500
+
+
 def test_words_are_joined_across_batches_and_runs(monkeypatch):
     monkeypatch.setattr("tallyspark.llm.tokens.RUN_BYTES", 60)
     texts = ["ab ab, ab", "c", None, "", "d ab"]
