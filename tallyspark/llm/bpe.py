@@ -20,9 +20,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, ShortType
 
 from tallyspark.llm.tokens import (
     BATCH_BYTES,
@@ -47,6 +48,8 @@ NO_MERGE = 1 << 2 * CODE_BITS
 LONG_MATCH_BYTES = 128
 # A byte that UTF-8 never uses. It pads words, so that every real token has two neighbors.
 PADDING = b"\xff"
+# A word that is ready for merging: an array of bytes for each match of the split pattern.
+SPLIT_WORD = ArrayType(ArrayType(ShortType()))
 
 # Together these bound the broadcast dictionary at about 100 MB; on prose it is a quarter of that.
 MAX_COMMON_WORDS = 750_000
@@ -132,11 +135,12 @@ def merge_parts(unmerged: Column, offsets: Column, slots: Column) -> Column:
     def merge_once(parts: Column, n_unchanged: Column) -> Column:
         before, after = code_of(parts[n_unchanged]), code_of(parts[n_unchanged + 3])
         merged = F.shiftright(parts[n_unchanged + 1], CODE_BITS)
-        return F.concat(
+        sections = F.array(
             F.slice(parts, 1, n_unchanged),
             F.zip_with(F.array(before, merged), F.array(merged, after), part_of),
             F.slice(parts, n_unchanged + 4, LONG_MATCH_BYTES),
         )
+        return F.flatten(sections)
 
     def short_step(parts: Column, _: Column) -> Column:
         n_unchanged = F.array_position(parts, F.array_min(parts)).cast("int") - 2
@@ -176,8 +180,19 @@ def merge_parts(unmerged: Column, offsets: Column, slots: Column) -> Column:
     ).otherwise(F.aggregate(steps, unfinished, long_step, lambda end: token_ids(end["parts"])))
 
 
+def split_words(words: pa.Array) -> pa.Array:
+    """Return each word's matches of the split pattern, as padded arrays of bytes."""
+    found = map(regex.compile(SPLIT_PATTERN).findall, words.to_numpy(zero_copy_only=False))
+    matches = pa.array(list(found), pa.list_(pa.binary()))
+    # The last part has no neighbor and is null, which is why the end is padded twice.
+    padded = pc.binary_join_element_wise(PADDING, matches.values, 2 * PADDING, b"")
+    offsets = np.append(0, np.cumsum(pc.binary_length(padded)))
+    values = np.frombuffer(padded.buffers()[2] or b"", np.uint8, offsets[-1]).astype(np.int16)
+    return pa.ListArray.from_arrays(matches.offsets, pa.ListArray.from_arrays(offsets, values))
+
+
 def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """Return the token ids of each word, or any other string, in an array."""
+    """Return the token ids of each word in an array of the results of ``split_words``."""
     codes = {token: rank + 1 for token, rank in ranks.items()}
     merges = last_merges(codes)
     byte_codes = [codes[bytes([byte])] for byte in range(256)]
@@ -194,16 +209,10 @@ def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
     )
 
     def byte_parts(match: Column) -> Column:
-        # ISO-8859-1 has one character per byte, whose code is the byte's value. The last part has
-        # no neighbor and is null, which is why the end is padded twice.
-        padded = F.concat(F.lit(PADDING), match.cast("binary"), F.lit(2 * PADDING))
-        chars = F.split(F.decode(padded, "ISO-8859-1"), "")
-        next_chars = F.slice(chars, 2, F.octet_length(match) + 2)
-        return F.zip_with(chars, next_chars, lambda a, b: byte_table[F.ascii(a)][F.ascii(b)])
+        return F.transform(match, lambda byte, i: byte_table[byte][F.get(match, i + 1)])
 
     def encode_all(offsets: Column, slots: Column) -> Column:
-        def encode(word: Column) -> Column:
-            matches = F.regexp_extract_all(word, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+        def encode(matches: Column) -> Column:
             unmerged = F.transform(matches, byte_parts)
             return F.flatten(F.transform(unmerged, lambda one: merge_parts(one, offsets, slots)))
 
@@ -255,28 +264,35 @@ def find_common_words(docs: DataFrame) -> DataFrame:
     return words.select("word")
 
 
-def describe_runs(
+def look_up_words(
     batches: Iterator[pa.RecordBatch], dictionary: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    """Yield each run of documents as one row, with its distinct words in two lists.
+    """Replace the words that are in the ``dictionary`` by their ids, and leave gaps for the others.
 
-    ``known_ids`` has the ids of the words in the ``dictionary``, and ``words`` the others. Each of
-    the ``documents`` has the ``numbers`` of its words, counted through both lists in that order.
+    Each ``document`` gets its distinct other ``words``, split into byte arrays, and the ``numbers``
+    of those that fill its gaps. ``known_ids`` has the ids before each gap, and after the last.
     """
     for run in runs_of_documents(batches):
         words, numbers, offsets = number_words(run["text"])
         entries = pc.index_in(words, dictionary["word"], memory_pool=pa.system_memory_pool())
-        is_new = np.asarray(entries.is_null())
-        renumbered = np.empty(len(words), dtype=np.int32)
-        renumbered[np.argsort(is_new, kind="stable")] = np.arange(len(words))
-        fields = [run["document"], pa.ListArray.from_arrays(offsets, renumbered[numbers])]
-        lists = {
-            "known_ids": dictionary["ids"].take(entries.drop_null()).combine_chunks(),
-            "words": words.filter(is_new),
-            "documents": pa.StructArray.from_arrays(fields, ["document", "numbers"]),
-        }
+        ids = dictionary["ids"].take(entries).combine_chunks().take(numbers)
+        gaps = np.flatnonzero(ids.is_null())
+        first_gaps, rows = np.searchsorted(gaps, offsets), np.arange(len(offsets))
+        bounds = ids.offsets.take(np.sort(np.append(offsets, gaps)))
+        stretches = pa.ListArray.from_arrays(bounds, ids.values)
+
+        row_of_gap = np.repeat(rows[:-1], np.diff(first_gaps))
+        wanted, renumbered = np.unique(row_of_gap << 32 | numbers[gaps], return_inverse=True)
+        first_wanted = np.searchsorted(wanted >> 32, rows)
+        renumbered = (renumbered - first_wanted[row_of_gap]).astype(np.int32)
+        new_words = split_words(words.take(wanted & 0xFFFFFFFF))
         yield pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in lists.items()}
+            {
+                "document": run["document"],
+                "known_ids": pa.ListArray.from_arrays(first_gaps + rows, stretches),
+                "words": pa.ListArray.from_arrays(first_wanted, new_words),
+                "numbers": pa.ListArray.from_arrays(first_gaps, renumbered),
+            }
         )
 
 
@@ -285,8 +301,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
 
     Only distinct words are encoded. Each task lists those of a few megabytes of text at a time. The
     words that are on the most lists of the corpus are encoded once and broadcast, and the others
-    where they are listed, so texts are never shuffled. What counts as a letter or a digit follows
-    the JVM's version of Unicode.
+    once per document, so texts are never shuffled. What counts as a letter or a digit follows the
+    regex package's version of Unicode.
 
     Null and empty texts have no ids, and long ones are encoded whole. Repeated rows are encoded
     each, and an empty table gives no rows. Other columns pass through, except that one named
@@ -298,7 +314,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
     common_words = (
         find_common_words(docs)
         .repartition(context.defaultParallelism)
-        .withColumn("words", F.array("word"))
+        .withColumn("words", F.array(F.arrow_udf(split_words, SPLIT_WORD)("word")))
         .select("word", word_ids[0].alias("ids"))
     )
     dictionary = context.broadcast(common_words.toArrow().combine_chunks())
@@ -306,24 +322,25 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
     document = F.struct("*") if keep_text else F.struct("*").withField("text", F.lit(""))
     rows = docs.drop("token_ids").select(document.alias("document"), "text")
     integers = ArrayType(IntegerType())
-    numbered = rows.select("document").schema.toNullable().add("numbers", integers)
-    run_schema = (
-        StructType()
+    schema = (
+        rows.select("document")
+        .schema.toNullable()
         .add("known_ids", ArrayType(integers))
-        .add("words", ArrayType(StringType()))
-        .add("documents", ArrayType(numbered))
+        .add("words", ArrayType(SPLIT_WORD))
+        .add("numbers", integers)
     )
 
-    def spell_out(ids_by_number: Column) -> Column:
-        def with_ids(entry: Column) -> Column:
-            ids = F.flatten(F.transform(entry["numbers"], lambda number: ids_by_number[number]))
-            return F.struct(entry["document"].alias("document"), ids.alias("token_ids"))
+    def fill_gaps(ids_by_number: Column) -> Column:
+        def with_gap(known: Column, number: Column) -> Column:
+            return F.array(known, F.coalesce(ids_by_number[number], F.array()))
 
-        return F.transform("documents", with_ids)
+        return F.zip_with("known_ids", "numbers", with_gap)
 
+    # Outside all lambdas, flattening runs as generated code and does not box every id.
+    token_ids = F.flatten(F.flatten(F.transform(F.array(word_ids), fill_gaps)[0]))
     encoded = (
-        rows.mapInArrow(lambda batches: describe_runs(batches, dictionary.value), run_schema)
-        .select(F.inline(F.transform(F.array(F.concat("known_ids", word_ids)), spell_out)[0]))
+        rows.mapInArrow(lambda batches: look_up_words(batches, dictionary.value), schema)
+        .select("document", token_ids.alias("token_ids"))
         .select("document.*", "token_ids")
     )
     return encoded if keep_text else encoded.drop("text")

@@ -43,6 +43,14 @@ def test_odd_texts_and_very_long_words(documents, ranks, library):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_words_are_split_into_padded_byte_arrays():
+    # U+31350 has been a letter since Unicode 15, and U+001C is not white space.
+    expected = [[" it", "'s"], ["\n", "a\U00031350b", "12"], [], [" \x1c!"]]
+    split = bpe.split_words(pa.array(map("".join, expected))).to_pylist()
+    assert [[bytes(match[1:-2]).decode() for match in word] for word in split] == expected
+    assert bpe.split_words(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_every_token_of_several_bytes_has_one_merge(ranks):
     longer = [rank for token, rank in ranks.items() if len(token) > 1]
     assert sorted(bpe.last_merges(ranks).values()) == sorted(longer)
@@ -77,17 +85,20 @@ def test_the_dictionary_is_bounded_and_takes_the_commonest_words(spark, monkeypa
 
 def test_words_are_joined_across_batches_and_runs(monkeypatch):
     monkeypatch.setattr("tallyspark.llm.tokens.RUN_BYTES", 60)
-    texts = ["ab ab, ab", "c", None, "", "d ab"]
+    texts = ["ab ab, ab", "c", None, "", "d ab", " ab e f e ab", ""]
     docs = pa.record_batch({"document": range(len(texts)), "text": texts})
     dictionary = pa.table({"word": [" ab", "unused"], "ids": [list(b" ab"), [0]]})
     for batch_size in (1, 3, 100):
         batches = pa.table(docs).to_batches(batch_size)
-        runs = pa.Table.from_batches(bpe.describe_runs(batches, dictionary)).to_pylist()
-        assert len(runs) > 1 and not any(" ab" in run["words"] for run in runs)
+        runs = list(bpe.look_up_words(batches, dictionary))
+        assert len(runs) > 1
         joined = []
-        for run in runs:
-            ids = run["known_ids"] + [list(word.encode()) for word in run["words"]]
-            joined += [sum((ids[n] for n in entry["numbers"]), []) for entry in run["documents"]]
+        for row in pa.Table.from_batches(runs).to_pylist():
+            words = [b"".join(bytes(match[1:-2]) for match in word) for word in row["words"]]
+            assert b" ab" not in words and len(set(words)) == len(words)
+            gaps = [list(words[number]) for number in row["numbers"]] + [[]]
+            stretches = zip(row["known_ids"], gaps, strict=True)
+            joined.append(sum((known + gap for known, gap in stretches), []))
         assert joined == [list((text or "").encode()) for text in texts]
 
 
