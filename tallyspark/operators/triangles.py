@@ -58,26 +58,65 @@ def build_graph(
     a group are then looked for. Unlike a key, it leaves every vertex with one degree and one list.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    arrays = ("neighbors", *carry)
     size = Observation()
-    row_bytes = F.size("neighbors") * (BYTES_PER_VALUE * len(arrays)) + BYTES_PER_ROW
     # A checkpoint keeps the identity of its input's columns. Redefining the keys gives them a new
     # one, without which Spark can fail to analyze a join of the results with ``rows``.
     lists = (
         forward_neighbors(rows, keys, carry, edge_group)
         .withColumns({key: F.col(key) for key in keys})
-        .observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
+        .observe(size, F.zeroifnull(F.sum(list_bytes(1 + len(carry)))).alias("bytes"))
         .checkpoint()
     )
 
-    fits_broadcast = size.get["bytes"] <= MAX_BROADCAST_BYTES
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if fits_broadcast:
-        all_but_last = F.slice("neighbors", 1, F.size("neighbors") - 1)
-        at_u, at_v = lists.select("*", F.posexplode(all_but_last).alias("position", "v")), lists
+    if size.get["bytes"] <= MAX_BROADCAST_BYTES:
+        at_u, at_v, meeting = each_neighbor(lists), F.broadcast(lists), ["v", *keys]
     else:
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         at_u, at_v = meet_in_buckets(lists, keys, n_tasks)
+        at_v, meeting = at_v.hint(join_strategy(size.get["bytes"], n_tasks)), ["bucket", "v", *keys]
+    return Graph(
+        edges=lists.select(*keys, "u", F.explode("neighbors").alias("v")),
+        triangles=close_triangles(at_u, at_v, meeting, keys, carry, edge_group),
+    )
+
+
+def list_bytes(n_arrays: int) -> Column:
+    """Estimate what a list takes in a hash table, with so many arrays as long as ``neighbors``."""
+    return F.size("neighbors") * (BYTES_PER_VALUE * n_arrays) + BYTES_PER_ROW
+
+
+def n_salts(n_rows: Column, n_buckets: int) -> Column:
+    """Return the number of buckets over which a vertex with so many rows is spread."""
+    return F.least(F.floor(n_rows / skew.ROWS_PER_SALT) + 1, F.lit(n_buckets))
+
+
+def join_strategy(n_bytes: int, n_tasks: int) -> str:
+    """Choose how lists of this size meet the far larger slices that are sent to them.
+
+    A hash join streams the slices instead of sorting them, but needs room for each task's lists.
+    """
+    return "shuffle_hash" if n_bytes <= n_tasks * MAX_TASK_BYTES else "merge"
+
 
+def each_neighbor(lists: DataFrame) -> DataFrame:
+    """Repeat each list for every neighbor ``v`` but the last, with its ``position``."""
+    all_but_last = F.slice("neighbors", 1, F.size("neighbors") - 1)
+    return lists.select("*", F.posexplode(all_but_last).alias("position", "v"))
+
+
+def close_triangles(
+    at_u: DataFrame,
+    at_v: DataFrame,
+    meeting: Sequence[str],
+    keys: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    edge_group: EdgeGroup | None = None,
+) -> DataFrame:
+    """Join each neighbor in ``at_u`` to its own list in ``at_v``, and return what both lists share.
+
+    ``meeting`` names the columns of the join, in which the vertex of ``at_v`` is called ``v``.
+    """
+    arrays = ("neighbors", *carry)
     # A neighbor can only close triangles with those ranked after it, so it gets just that part of
     # the list, and the last neighbor gets nothing.
     position, n_after = F.col("position"), F.size("neighbors")
@@ -85,7 +124,6 @@ def build_graph(
         # The list is sorted by group first, and the part ends with the group.
         from_end = F.array_position(F.reverse("groups"), F.col("groups")[position])
         n_after -= position + from_end.cast("int")
-    meeting = ["v", *keys] if fits_broadcast else ["bucket", "v", *keys]
     at_u = at_u.select(
         *meeting,
         "u",
@@ -95,10 +133,7 @@ def build_graph(
     at_v = at_v.withColumnRenamed("u", "v").select(
         *meeting, *[F.col(name).alias(f"v_{name}") for name in arrays]
     )
-    # The slices are by far the larger side. A hash join streams them instead of sorting them, but
-    # needs room for each task's share of the lists.
-    strategy = "shuffle_hash" if size.get["bytes"] <= n_tasks * MAX_TASK_BYTES else "merge"
-    paired = at_u.join(F.broadcast(at_v) if fits_broadcast else at_v.hint(strategy), meeting)
+    paired = at_u.join(at_v, list(meeting))
 
     w, is_long = F.col("w"), F.size("v_neighbors") > SHORT_LIST
     common = F.array_intersect("v_neighbors", "u_neighbors")
@@ -114,10 +149,7 @@ def build_graph(
             for end in ("u", "v")
         ]
         triangles = triangles.withColumn(name, F.array(name, *on_edges_to_w))
-    return Graph(
-        edges=lists.select(*keys, "u", F.explode("neighbors").alias("v")),
-        triangles=triangles.select(*keys, "u", "v", "w", *carry),
-    )
+    return triangles.select(*keys, "u", "v", "w", *carry)
 
 
 def meet_in_buckets(
@@ -133,14 +165,11 @@ def meet_in_buckets(
     lists that name it are divided.
     """
 
-    def n_salts(n_rows: Column) -> Column:
-        return F.least(F.floor(n_rows / skew.ROWS_PER_SALT) + 1, F.lit(n_buckets))
-
     def bucket_of(vertex: Column, salt: Column) -> Column:
         return ((F.pmod(F.xxhash64(vertex, *keys), n_buckets) + salt) % n_buckets).cast("int")
 
     def route(neighbor: Column, n_rows: Column) -> Column:
-        return bucket_of(neighbor, F.pmod(F.xxhash64("u"), n_salts(n_rows)))
+        return bucket_of(neighbor, F.pmod(F.xxhash64("u"), n_salts(n_rows, n_buckets)))
 
     arrays = lists.drop(*keys, "u", "n_rows", "neighbor_rows").columns
     routes = F.slice(F.zip_with("neighbors", "neighbor_rows", route), 1, F.size("neighbors") - 1)
@@ -162,8 +191,9 @@ def meet_in_buckets(
         .where(F.col("route") == F.col("bucket"))
         .withColumn("v", F.col("neighbors")[F.col("position")])
     )
+    last_salt = n_salts(F.col("n_rows"), n_buckets) - 1
     residents = (
-        lists.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts(F.col("n_rows")) - 1)))
+        lists.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
         .select(*keys, "u", bucket_of(F.col("u"), F.col("salt")).alias("bucket"), *arrays)
         .repartitionById(n_buckets, "bucket")
     )

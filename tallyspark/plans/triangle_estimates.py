@@ -8,7 +8,8 @@ Two estimators split the graph C ways, count the triangles that stay whole and m
   shorter. That only saves work on dense graphs, but it varies less where triangles crowd on a few
   edges.
 
-Every job reads ``graph_edges`` (u, v) from ``data_dir``, and a seed fixes its random choices.
+Every job reads ``graph_edges`` (u, v) from ``data_dir``, and a seed fixes its random choices. Where
+the table's row count allows it, a plain estimate takes a single shuffle and stores nothing.
 
     python -m tallyspark.plans.triangle_estimates triangles_by_color DATA_DIR OUTPUT --colors 8
 """
@@ -26,6 +27,8 @@ from tallyspark.functions.coloring import (
     random_color,
     random_edge_group,
 )
+from tallyspark.operators.graph_store import load_graph
+from tallyspark.operators.triangle_cells import count_in_cells, fits_cells
 from tallyspark.operators.triangles import build_graph, count_triangles
 from tallyspark.workspace import ensure_checkpoint_dir
 
@@ -77,9 +80,12 @@ def approx_triangles_node_colors(
 ) -> DataFrame:
     """Return one unbiased ``estimate`` from a random coloring; exact with a single color."""
     edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    monochrome = edges.where(
-        random_color(F.col("u"), colors, seed) == random_color(F.col("v"), colors, seed)
-    )
+    color = random_color(F.col("u"), colors, seed)
+    monochrome = edges.where(color == random_color(F.col("v"), colors, seed))
+    # A class has one row in colors^2, but that of a hub up to one in colors.
+    if fits_cells(rows_per_color := edges.count() // colors):
+        counts = count_in_cells(monochrome.withColumn("part", color), colors, rows_per_color)
+        return counts.agg((F.zeroifnull(F.sum("triangles")) * colors**2).alias("estimate"))
     return build_graph(monochrome).triangles.agg((F.count("*") * colors**2).alias("estimate"))
 
 
@@ -88,6 +94,10 @@ def approx_triangles_edge_partitions(
 ) -> DataFrame:
     """Return one unbiased ``estimate`` from random edge groups; exact with a single group."""
     edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
+    grouped = edges.withColumn("part", random_edge_group(edges.u, edges.v, groups, seed))
+    if fits_cells(rows_per_group := edges.count() // groups):
+        counts = count_in_cells(grouped, groups, rows_per_group)
+        return counts.agg((F.zeroifnull(F.sum("triangles")) * groups**2).alias("estimate"))
     graph = build_graph(edges, edge_group=lambda u, v: random_edge_group(u, v, groups, seed))
     return graph.triangles.agg((F.count("*") * groups**2).alias("estimate"))
 
@@ -134,17 +144,20 @@ def median_triangle_estimate(
         affine_color(F.col("u"), colors, pair) == affine_color(F.col("v"), colors, pair)
         for pair in hashes
     ]
-    monochrome = (
-        edges.select("u", "v", F.posexplode(F.array(*kept_by_run)).alias("index", "kept"))
-        .where(F.col("kept"))
-        .withColumn("run", F.col("index") + 1)
-    )
+    each_run = F.posexplode(F.array(*kept_by_run)).alias("part", "kept")
+    monochrome = edges.select("u", "v", each_run).where(F.col("kept"))
+    # Given coefficients may keep any share of the rows.
+    if fits_cells(n_rows := edges.count()):
+        counts = count_in_cells(monochrome, len(hashes), n_rows)
+    else:
+        counts = count_triangles(monochrome, ["part"])
     median = F.percentile("estimate", 0.5).over(Window.orderBy("run"))
     return (
-        spark.range(1, len(hashes) + 1)
-        .select(F.col("id").cast("int").alias("run"))
-        .join(count_triangles(monochrome, ["run"]), "run", "left")
-        .select("run", (F.zeroifnull("triangles") * colors**2).alias("estimate"))
+        spark.range(len(hashes), numPartitions=1)
+        .toDF("part")
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy((F.col("part") + 1).cast("int").alias("run"))
+        .agg((F.zeroifnull(F.sum("triangles")) * colors**2).alias("estimate"))
         .withColumn("median_estimate", F.floor(median))
     )
 
@@ -155,16 +168,17 @@ def triangle_accuracy_sweep(
     color_counts: Sequence[int] = (1, 2, 4, 8),
     repetitions: int = 5,
     seed: int = 0,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Compare both estimators with the exact count, for each number of ``colors``.
 
     The coloring estimate is a median over ``repetitions``; one color needs only one. Errors are
     relative to the exact count. That count visits every triangle anyway, so each setting just
-    tallies the triangles it would have kept, and the whole sweep costs one exact run.
+    tallies the triangles it would have kept, and the whole sweep costs one exact run, which
+    can start from the neighbor lists stored in ``graph_dir``.
     """
     if repetitions < 1:
         raise ValueError(f"repetitions must be at least 1, got {repetitions}")
-    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
     color_counts = sorted(set(color_counts))
 
     u, v, w, run = F.col("u"), F.col("v"), F.col("w"), F.col("run")
@@ -176,7 +190,7 @@ def triangle_accuracy_sweep(
         in_one_group = F.count_if((run == 1) & (uv == uw) & (uv == vw))
         settings.append(F.struct(F.lit(count), in_one_color * count**2, in_one_group * count**2))
     estimates = (
-        build_graph(edges)
+        load_graph(spark, data_dir, graph_dir)
         .triangles.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(repetitions))))
         .groupBy("run")
         .agg(F.count("*").alias("triangles"), F.array(*settings).alias("settings"))
@@ -372,6 +386,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--hash", dest="hashes", type=int, nargs=2, action="append")
     parser.add_argument("--color-counts", type=int, nargs="+")
     parser.add_argument("--tolerance", type=float)
+    parser.add_argument("--graph-dir", help="folder in which jobs share the neighbor lists")
     options = vars(parser.parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
 

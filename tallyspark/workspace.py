@@ -30,3 +30,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """Return an unused path in the shared folder for one run of ``job``."""
     return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def has_part_file(spark: SparkSession, folder: str) -> bool:
+    """Tell whether Spark has finished writing a file in ``folder``, without running a job."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/part-*")
+    return bool(pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern))
