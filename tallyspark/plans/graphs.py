@@ -9,7 +9,7 @@ repeat an edge in either direction, join a vertex to itself or lack an end.
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import (
@@ -18,8 +18,13 @@ from tallyspark.functions.coloring import (
     affine_color,
     random_edge_group,
 )
+from tallyspark.workspace import ensure_checkpoint_dir
 
 MAX_HUBS = 100_000
+BLOCK_SIZE = 50_000
+
+# A list of this length takes 400 MB, and its task holds it several times. No row can pass 2 GB.
+MAX_DEGREE = 50_000_000
 
 
 def edge_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +45,65 @@ def simple_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every row that is an edge from both its ends, as ``vertex`` and ``neighbor``."""
+    u, v = F.col("u"), F.col("v")
+    return (
+        spark.read.parquet(f"{data_dir}/graph_edges.parquet")
+        .where(u != v)
+        .withColumn("vertex", F.explode(F.array(u, v)))
+        .select("vertex", F.when(F.col("vertex") == u, v).otherwise(u).alias("neighbor"))
+    )
+
+
+def find_hubs(ends: DataFrame, min_rows: int) -> DataFrame:
+    """Return each ``vertex`` with more than ``min_rows`` ends, repeats included, as ``n_rows``.
+
+    Only the ``MAX_HUBS`` largest are returned, so that they can be broadcast. Any other vertex has
+    less than ``1 / MAX_HUBS`` of the graph.
+    """
+    return (
+        ends.groupBy("vertex")
+        .agg(F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > min_rows)
+        .orderBy(F.desc("n_rows"), "vertex")
+        .limit(MAX_HUBS)
+    )
+
+
+def gather_blocks(ends: DataFrame, hubs: DataFrame, block_size: int) -> DataFrame:
+    block = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("n_rows") / block_size))
+    return (
+        ends.join(F.broadcast(hubs), "vertex", "left")
+        .groupBy("vertex", F.zeroifnull(block).cast("int").alias("block"))
+        .agg(F.sort_array(F.collect_set("neighbor")).alias("neighbors"))
+    )
+
+
+def adjacency(spark: SparkSession, data_dir: str, max_degree: int = MAX_DEGREE) -> DataFrame:
     """Return ``vertex``, ``degree`` and all its ``neighbors`` in rising order.
 
     The lists are gathered and freed of repeats in bounded blocks, so a hub's last task only joins
-    finished blocks. Its whole list must still fit one output row; where it cannot, use
-    ``adjacency_blocks``. No triangle job needs whole lists.
+    finished blocks. Its whole list must still fit one output row, and no list is ever cut short. So
+    the hubs are measured first, and one with more than ``max_degree`` different neighbors raises a
+    ``ValueError`` before anything is gathered. Use ``adjacency_blocks`` for such a graph. No
+    triangle job needs whole lists.
     """
+    ensure_checkpoint_dir(spark)
+    ends, size = edge_ends(spark, data_dir), Observation()
+    hubs = find_hubs(ends, min(BLOCK_SIZE, max_degree))
+    hubs = hubs.observe(size, F.zeroifnull(F.max("n_rows")).alias("largest")).checkpoint()
+    if size.get["largest"] > max_degree:
+        # Repeated rows may be all that made a vertex look too large.
+        suspects = F.broadcast(hubs.where(F.col("n_rows") > max_degree))
+        different = ends.join(suspects, "vertex", "left_semi").distinct()
+        if hub := find_hubs(different, max_degree).first():
+            raise ValueError(
+                f"vertex {hub.vertex} has {hub.n_rows} neighbors, more than the {max_degree} that "
+                "one row may hold; use adjacency_blocks, or raise max_degree"
+            )
     return (
-        adjacency_blocks(spark, data_dir)
+        gather_blocks(ends, hubs, BLOCK_SIZE)
         .groupBy("vertex")
         .agg(
             F.sum(F.size("neighbors")).alias("degree"),
@@ -57,7 +112,7 @@ def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def adjacency_blocks(spark: SparkSession, data_dir: str, block_size: int = 50_000) -> DataFrame:
+def adjacency_blocks(spark: SparkSession, data_dir: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Return ``vertex``, ``block`` and about ``block_size`` sorted ``neighbors`` at most.
 
     Most vertices have the single block 0. A hub's neighbors are dealt out by hash to as many
@@ -65,28 +120,8 @@ def adjacency_blocks(spark: SparkSession, data_dir: str, block_size: int = 50_00
     """
     if block_size < 1:
         raise ValueError(f"block_size must be at least 1, got {block_size}")
-    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    u, v = F.col("u"), F.col("v")
-    ends = (
-        edges.where(u != v)
-        .withColumn("vertex", F.explode(F.array(u, v)))
-        .select("vertex", F.when(F.col("vertex") == u, v).otherwise(u).alias("neighbor"))
-    )
-    # The limit bounds the broadcast. A hub beyond it stays in one block, which then holds less
-    # than 1 / MAX_HUBS of the graph.
-    hubs = (
-        ends.groupBy("vertex")
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > block_size)
-        .orderBy(F.desc("n_rows"), "vertex")
-        .limit(MAX_HUBS)
-    )
-    block = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("n_rows") / block_size))
-    return (
-        ends.join(F.broadcast(hubs), "vertex", "left")
-        .groupBy("vertex", F.zeroifnull(block).cast("int").alias("block"))
-        .agg(F.sort_array(F.collect_set("neighbor")).alias("neighbors"))
-    )
+    ends = edge_ends(spark, data_dir)
+    return gather_blocks(ends, find_hubs(ends, block_size), block_size)
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +268,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs)
     parser.add_argument("data_dir", help="folder that holds graph_edges.parquet")
     parser.add_argument("output", help="new folder for the result")
-    for option in ("--colors", "--groups", "--seed", "--block-size"):
+    for option in ("--colors", "--groups", "--seed", "--block-size", "--max-degree"):
         parser.add_argument(option, type=int)
     parser.add_argument("--coefficients", type=int, nargs=2, metavar=("A", "B"))
     parser.add_argument("--color-counts", type=int, nargs="+")
