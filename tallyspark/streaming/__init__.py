@@ -6,6 +6,11 @@ Run it again with the same ``work_dir`` and parameters, after a crash or on a sc
 continues with the files it has not seen; other parameters are refused. Without ``work_dir``, it
 starts afresh under ``spark.checkpoint.dir``.
 
+The jobs in ``counts`` and ``summaries`` also take ``run_options``. With ``idle_seconds``, a job
+follows its table in one-second batches until no file has arrived for that long, or with infinity
+until its query is stopped. With ``read_only``, it takes no input and returns the result of the last
+committed batch, also while another process is following the table.
+
 Results cover the whole stream, so there are no watermarks and late rows always count.
 """
 

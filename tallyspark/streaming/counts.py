@@ -2,10 +2,10 @@
 
 The item jobs read ``stream_items``, ignore null items and count repeated rows each time.
 
-A micro-batch appends the running totals that it changed. Totals only grow, so the largest per key
-is the current one, and it does no harm if Spark repeats a micro-batch after a crash.
+Running totals live in Spark's state store and are read from there, so an answer costs the same
+after any number of micro-batches.
 
-    python -m tallyspark.streaming.counts item_frequencies DATA_DIR OUTPUT --work-dir STATE
+    python -m tallyspark.streaming.counts item_frequencies DATA_DIR OUTPUT --work-dir STATE --follow
 """
 
 import argparse
@@ -16,37 +16,43 @@ from pyspark.sql import functions as F
 from tallyspark.plans.words import count_terms
 from tallyspark.streaming import DOCUMENT_SCHEMA, ITEM_SCHEMA
 from tallyspark.streaming.state import (
+    add_run_options,
     claim_work_dir,
     first_occurrences,
+    keep_totals,
     open_stream,
+    run_query,
     state_off_heap,
 )
 
 MIN_ITEM, MAX_ITEM = -(2**63), 2**63 - 1
 
 
+def items_between(spark: SparkSession, data_dir: str, left: int, right: int) -> DataFrame:
+    """Stream the rows of ``stream_items`` that have an item in [left, right]."""
+    rows = open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
+    return rows.where(F.col("item").between(left, right))
+
+
+def append_items(items: DataFrame, work_dir: str, **run_options) -> DataFrame:
+    """Append a stream to a table whose sink commits each micro-batch once, and return the table."""
+    writer = items.writeStream.format("parquet").option("path", f"{work_dir}/items")
+    run_query(writer.option("checkpointLocation", f"{work_dir}/checkpoint"), **run_options)
+    return items.sparkSession.read.schema(items.schema).parquet(f"{work_dir}/items")
+
+
 def filter_range(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
     left: int = 1,
     right: int = 1_000_000_000,
+    **run_options,
 ) -> DataFrame:
     """Return ``record_id``, ``port`` and ``item`` of every row with an item in [left, right]."""
     work_dir = claim_work_dir(spark, work_dir, "filter_range", interval=(left, right))
-    in_range = (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-        .where(F.col("item").between(left, right))
-        .select("record_id", "port", "item")
-    )
-    (
-        in_range.writeStream.format("parquet")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{work_dir}/items")
-        .awaitTermination()
-    )
-    return spark.read.schema(in_range.schema).parquet(f"{work_dir}/items")
+    in_range = items_between(spark, data_dir, left, right).select("record_id", "port", "item")
+    return append_items(in_range, work_dir, **run_options)
 
 
 def range_length(
@@ -55,42 +61,29 @@ def range_length(
     work_dir: str | None = None,
     left: int = 1,
     right: int = 1_000_000_000,
+    **run_options,
 ) -> DataFrame:
     """Return ``n_in_range``, the number of items in [left, right] so far."""
     work_dir = claim_work_dir(spark, work_dir, "range_length", interval=(left, right))
-    (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-        .where(F.col("item").between(left, right))
-        .agg(F.count("*").alias("n_in_range"))
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda total, _: total.write.mode("append").parquet(f"{work_dir}/lengths"))
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return spark.read.parquet(f"{work_dir}/lengths").agg(F.max("n_in_range").alias("n_in_range"))
+    length = items_between(spark, data_dir, left, right).agg(F.count("*").alias("n"))
+    total = keep_totals(length, work_dir, **run_options)
+    return total.agg(F.zeroifnull(F.max("n")).alias("n_in_range"))
 
 
-def stream_length(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_length(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **run_options
+) -> DataFrame:
     """Return ``n_items``, the number of items of any value so far."""
-    return range_length(spark, data_dir, work_dir, MIN_ITEM, MAX_ITEM).toDF("n_items")
+    return range_length(spark, data_dir, work_dir, MIN_ITEM, MAX_ITEM, **run_options).toDF("n_items")
 
 
-def largest_item(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def largest_item(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **run_options
+) -> DataFrame:
     """Return ``max_item``, the largest item so far, or null before the first."""
     work_dir = claim_work_dir(spark, work_dir, "largest_item")
-    (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-        .agg(F.max("item").alias("max_item"))
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda total, _: total.write.mode("append").parquet(f"{work_dir}/maxima"))
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return spark.read.parquet(f"{work_dir}/maxima").agg(F.max("max_item").alias("max_item"))
+    largest = items_between(spark, data_dir, MIN_ITEM, MAX_ITEM).agg(F.max("item").alias("item"))
+    return keep_totals(largest, work_dir, **run_options).agg(F.max("item").alias("max_item"))
 
 
 def distinct_items(
@@ -99,35 +92,17 @@ def distinct_items(
     work_dir: str | None = None,
     left: int = MIN_ITEM,
     right: int = MAX_ITEM,
+    **run_options,
 ) -> DataFrame:
     """Append each ``item`` to a table the first time it is seen, and return that table.
 
-    The items seen so far are in the state store, so a micro-batch never reads the table. The file
-    sink commits each micro-batch once, so a restart emits no item again.
+    The items seen so far are in the state store, so a micro-batch never reads the table, and a
+    restart emits no item again.
     """
     work_dir = claim_work_dir(spark, work_dir, "distinct_items", interval=(left, right))
-    in_range = (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-        .where(F.col("item").between(left, right))
-        .select("item")
-    )
+    items = items_between(spark, data_dir, left, right).select("item")
     with state_off_heap(spark):
-        (
-            first_occurrences(in_range, "item")
-            .writeStream.format("parquet")
-            .option("checkpointLocation", f"{work_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start(f"{work_dir}/items")
-            .awaitTermination()
-        )
-    return spark.read.schema(in_range.schema).parquet(f"{work_dir}/items")
-
-
-def distinct_item_count(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Return ``n_distinct``, the exact number of different items so far."""
-    return distinct_items(spark, data_dir, work_dir).agg(F.count("*").alias("n_distinct"))
+        return append_items(first_occurrences(items, "item"), work_dir, **run_options)
 
 
 def range_distinct_count(
@@ -136,10 +111,26 @@ def range_distinct_count(
     work_dir: str | None = None,
     left: int = 1,
     right: int = 1_000_000_000,
+    **run_options,
 ) -> DataFrame:
-    """Return ``n_distinct``, the exact number of different items in [left, right] so far."""
-    in_range = distinct_items(spark, data_dir, work_dir, left, right)
-    return in_range.agg(F.count("*").alias("n_distinct"))
+    """Return ``n_distinct``, the exact number of different items in [left, right] so far.
+
+    A running count follows the deduplication in the same query, so the answer is one row of state,
+    and the items are never written or read again.
+    """
+    work_dir = claim_work_dir(spark, work_dir, "range_distinct_count", interval=(left, right))
+    items = items_between(spark, data_dir, left, right).select("item")
+    n_distinct = first_occurrences(items, "item").agg(F.count("*").alias("n"))
+    with state_off_heap(spark):
+        total = keep_totals(n_distinct, work_dir, **run_options)
+    return total.agg(F.zeroifnull(F.max("n")).alias("n_distinct"))
+
+
+def distinct_item_count(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **run_options
+) -> DataFrame:
+    """Return ``n_distinct``, the exact number of different items so far."""
+    return range_distinct_count(spark, data_dir, work_dir, MIN_ITEM, MAX_ITEM, **run_options)
 
 
 def item_frequencies(
@@ -148,32 +139,21 @@ def item_frequencies(
     work_dir: str | None = None,
     left: int = 1,
     right: int = 1_000_000_000,
+    **run_options,
 ) -> DataFrame:
     """Return every ``item`` in [left, right] with its running ``freq``."""
     work_dir = claim_work_dir(spark, work_dir, "item_frequencies", interval=(left, right))
-    table = f"{work_dir}/frequencies"
-    frequencies = (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-        .where(F.col("item").between(left, right))
-        .groupBy("item")
-        .agg(F.count("*").alias("freq"))
-    )
+    items = items_between(spark, data_dir, left, right)
+    frequencies = items.groupBy("item").agg(F.count("*").alias("freq"))
     with state_off_heap(spark):
-        (
-            frequencies.writeStream.outputMode("update")
-            .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(table))
-            .option("checkpointLocation", f"{work_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
-    return spark.read.parquet(table).groupBy("item").agg(F.max("freq").alias("freq"))
-
-
-def stream_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+        return keep_totals(frequencies, work_dir, **run_options)
+
+
+def stream_word_count(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **run_options
+) -> DataFrame:
     """Return every ``word`` of ``corpus_lines`` with its ``n`` occurrences in ``n_docs`` texts."""
     work_dir = claim_work_dir(spark, work_dir, "stream_word_count")
-    table = f"{work_dir}/counts"
     documents = open_stream(spark, f"{data_dir}/corpus_lines.parquet", DOCUMENT_SCHEMA)
     counts = (
         count_terms(documents)
@@ -181,19 +161,7 @@ def stream_word_count(spark: SparkSession, data_dir: str, work_dir: str | None =
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_docs"))
     )
     with state_off_heap(spark):
-        (
-            counts.writeStream.outputMode("update")
-            .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(table))
-            .option("checkpointLocation", f"{work_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
-    return (
-        spark.read.parquet(table)
-        .groupBy("word")
-        .agg(F.max("n").alias("n"), F.max("n_docs").alias("n_docs"))
-    )
+        return keep_totals(counts, work_dir, **run_options)
 
 
 JOBS = (
@@ -217,7 +185,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs)
     parser.add_argument("data_dir", help="folder that holds the arriving table")
     parser.add_argument("output", help="new folder for the result so far")
-    parser.add_argument("--work-dir", help="folder for the job's state; reuse it to resume")
+    add_run_options(parser)
     parser.add_argument("--left", type=int)
     parser.add_argument("--right", type=int)
     options = vars(parser.parse_args(argv))

@@ -1,14 +1,7 @@
 """Consume raw feeds of one integer per line, and report on them or store their items.
 
-A feed is known by its ``port``. ``source`` and ``source_format`` say where the lines come from:
-
-- ``capture``: a folder that holds ``stream_lines``, a growing table of many feeds' lines.
-  ``port`` may pick one of them.
-- ``text``: a folder of arriving text files, all of one feed, which ``port`` labels.
-- ``socket``: a host that sends lines on ``port``. A socket cannot replay, so the lines in flight
-  when a run stops are lost; the other two sources resume exactly.
-
-A line that is not a single 64-bit integer is quarantined, or stops the job in strict mode.
+``source``, ``source_format`` and ``port`` name a capture, a folder of text files or a socket; see
+``intake``. A line that is not one 64-bit integer is quarantined, or stops the job in strict mode.
 
     python -m tallyspark.streaming.feeds distinct HOST 8888 --source-format socket
     python -m tallyspark.streaming.feeds sketch DEPTH WIDTH LEFT RIGHT K SOURCE [PORT]
@@ -19,14 +12,10 @@ A line that is not a single 64-bit integer is quarantined, or stops the job in s
 import argparse
 import logging
 import math
-import threading
-import time
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyspark.functions.parsing import parse_item
 from tallyspark.operators.count_sketch import (
@@ -37,18 +26,12 @@ from tallyspark.operators.count_sketch import (
     sketched_second_moment,
     with_coordinates,
 )
-from tallyspark.operators.skew import salted_join
+from tallyspark.operators.running_totals import second_reaching
 from tallyspark.streaming import LINE_SCHEMA
-from tallyspark.streaming.state import BYTES_PER_BATCH, claim_work_dir, open_stream
-from tallyspark.streaming.timeline import running_totals
-from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
-
-logger = logging.getLogger(__name__)
-
-SOURCE_FORMATS = ("capture", "text", "socket")
-
-# A feed without an end is left after this many items.
-LIVE_THRESHOLD = 10_000_000
+from tallyspark.streaming.batch_log import BatchLog, Entry, Table
+from tallyspark.streaming.intake import LINE_FORMATS, LIVE_THRESHOLD, Feed, logger, take_batches
+from tallyspark.streaming.state import claim_work_dir, open_stream
+from tallyspark.workspace import ensure_checkpoint_dir, has_part_file, new_work_dir
 
 # Reports are stored whole. The top items are also printed, but only for a k up to this.
 MAX_PRINTED_K = 20
@@ -58,14 +41,10 @@ MAX_PRINTED_ROWS = 1_000
 MAX_PUSHED_RANK = 1_000
 RANKING_SALTS = 1_000
 
-MAX_BROADCAST_BATCHES = 500_000
-
-BATCH_MESSAGE = "Batch %d of %s at %s has %d items"
-BATCH_LOG_SCHEMA = """
-    batch_id long, attempt string, port long, batch_time timestamp,
-    items_before long, n_items long, n_rows long
-"""
-COUNT_SCHEMA = "port long, batch_time timestamp, item long, freq long, attempt string"
+LINE_COUNTS = Table(
+    "port long, batch_time timestamp, line string, item long, freq long",
+    {"batch_time": "max", "freq": "sum"},
+)
 CELL_SCHEMA = "port long, sketch_row long, bucket int, counter long, n_items long"
 
 
@@ -108,60 +87,23 @@ def read_item_stream(
     )
 
 
-def open_feed(
-    spark: SparkSession,
-    source: str,
-    source_format: str,
-    port: int | None,
-    follow: bool,
-    threshold: int | None = None,
-) -> DataFrame:
-    """Return a feed as a stream of ``port``, ``batch_time`` and ``line``.
+def count_lines(lines: DataFrame, strict: bool, by_second: bool = False) -> DataFrame:
+    """Return each port's classified lines with their ``freq`` and their latest ``batch_time``.
 
-    Only a capture has times of its own; other lines get the time of their micro-batch.
+    Equal lines are counted before they are parsed, so a hot item is parsed once.
     """
-    if source_format == "capture":
-        # A threshold applies in time order, which only shows once all files are seen together.
-        batch_bytes = BYTES_PER_BATCH if threshold is None else None
-        path = f"{source}/stream_lines.parquet"
-        lines = open_stream(spark, path, LINE_SCHEMA, batch_bytes=batch_bytes).drop("record_id")
-        return lines if port is None else lines.where(F.col("port") == port)
-
-    if source_format == "text":
-        # An item takes two bytes, so several files in one batch hold a 16th of a threshold at most.
-        batch_bytes = BYTES_PER_BATCH if threshold is None else max(threshold // 8, 1)
-        lines = open_stream(spark, source, "line string", "text", batch_bytes)
-    elif source_format == "socket" and port is not None and follow:
-        lines = spark.readStream.format("socket").options(host=source, port=port).load()
-    else:
-        raise ValueError("the source is a capture, text, or a socket with port and idle_seconds")
-    return lines.toDF("line").withColumns(
-        {"port": F.lit(port or 0).cast("long"), "batch_time": F.current_timestamp()}
+    line_counts = (
+        lines.groupBy("port", "line", *(["batch_time"] if by_second else []))
+        .agg(F.count("*").alias("freq"), F.max("batch_time").alias("latest"))
+        .select("port", F.col("latest").alias("batch_time"), "line", "freq")
     )
+    return classify_lines(line_counts, strict)
 
 
-def run_feed(
-    writer: DataStreamWriter,
-    idle_seconds: float | None,
-    is_done: Callable[[], bool] = lambda: False,
-) -> None:
-    """Run a query over what has arrived, or every second until ``idle_seconds`` pass without input.
-
-    A query cannot be stopped from inside its own batch, so this thread also watches ``is_done``.
-    """
-    trigger = {"availableNow": True} if idle_seconds is None else {"processingTime": "1 second"}
-    query = writer.trigger(**trigger).start()
-    try:
-        busy_at = time.monotonic()
-        while not query.awaitTermination(0.05) and not is_done():
-            status = query.status
-            if status["isDataAvailable"] or status["message"].startswith("Initializing"):
-                busy_at = time.monotonic()
-            elif status["message"].startswith("Waiting") and idle_seconds is not None:
-                if time.monotonic() - busy_at >= idle_seconds:
-                    break
-    finally:
-        query.stop()
+def line_feed(source: str, source_format: str, port: int | None) -> Feed:
+    if source_format not in LINE_FORMATS:
+        raise ValueError(f"the source must be one of {LINE_FORMATS}, got {source_format}")
+    return Feed(source, source_format, port)
 
 
 def consume_feed(
@@ -176,121 +118,66 @@ def consume_feed(
 ) -> DataFrame:
     """Count the lines of a feed, and return ``port``, ``item`` and ``freq``.
 
-    Rejected lines are counted under a null item, and quarantined in the ``status=rejected``
-    partitions of ``counts`` in ``work_dir``. With ``idle_seconds``, the feed is followed in
-    one-second batches until it has been silent for that long; otherwise the job takes what has
-    arrived.
+    Rejected lines are counted under a null item, and ``read_quarantine`` returns them. With
+    ``idle_seconds``, the feed is followed in one-second batches until it has been silent for that
+    long; otherwise the job takes what has arrived.
 
     With ``threshold``, the result ends with the one-second batch that brings the items of all ports
-    to that number. A capture's backlog is cut at that ``batch_time``, whatever its files are like,
-    and a backlog of text files is admitted a few at a time. What was read beyond the threshold
-    stays stored for a later run with a higher one.
+    to that number. The later backlog is left unread, for a run with a higher threshold.
 
-    A batch counts once it is in the ``batches`` log, which has its port, time and size and names
-    the attempt that stored it. What an interrupted attempt left behind is never read, so the same
-    ``work_dir`` can be resumed.
+    Each batch's time and size go to a log, which ``read_batch_sizes`` returns. The same
+    ``work_dir`` can be resumed, from a few files however many batches it has taken.
     """
-    if threshold is not None and threshold < 1:
-        raise ValueError(f"threshold must be at least 1, got {threshold}")
-    lines = open_feed(spark, source, source_format, port, idle_seconds is not None, threshold)
+    feed = line_feed(source, source_format, port)
     by_second = source_format == "capture" and threshold is not None
     work_dir = claim_work_dir(
         spark, work_dir, "feed", source_format=source_format, port=port, by_second=by_second
     )
-    log_dir, counts_dir = f"{work_dir}/batches", f"{work_dir}/counts"
-    spark.createDataFrame([], BATCH_LOG_SCHEMA).limit(0).write.mode("ignore").parquet(log_dir)
-    n_logged, n_items = (
-        spark.read.schema(BATCH_LOG_SCHEMA)
-        .parquet(log_dir)
-        .agg(F.count("*"), F.zeroifnull(F.sum("n_items")))
-        .first()
-    )
-    checkpoint, first_id = f"{work_dir}/checkpoint", 0
-    if source_format == "socket":
-        # Offsets mean nothing to a new connection, so it numbers its batches on from the log.
-        checkpoint, first_id = f"{work_dir}/checkpoint-{uuid.uuid4().hex}", n_logged
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal n_logged, n_items
-        batch_id += first_id
-        if batch_id < n_logged:
-            return
-        attempt = f"{batch_id}-{uuid.uuid4().hex}"
-        # Equal lines are counted before they are parsed, so a hot item is parsed once.
-        line_counts = (
-            batch.groupBy("port", "line", *(["batch_time"] if by_second else []))
-            .agg(F.count("*").alias("freq"), F.max("batch_time").alias("latest"))
-            .select("port", F.col("latest").alias("batch_time"), "line", "freq")
-        )
+    log = BatchLog(spark, work_dir, {"counts": LINE_COUNTS})
+
+    def store_counts(lines: DataFrame, attempt: str) -> DataFrame:
         written = Observation()
         sizes = [
             F.sum(F.when(F.col("status") == "valid", F.col("freq"))).alias("n_items"),
             F.count("*").alias("n_rows"),
             F.max(F.unix_micros("batch_time")).alias("micros"),
-            F.max("batch_time").cast("string").alias("time"),
         ]
-        (
-            classify_lines(line_counts, strict)
-            .observe(written, *sizes)
-            .write.partitionBy("status")
-            .parquet(f"{counts_dir}/attempt={attempt}")
+        counts = count_lines(lines, strict, by_second).observe(written, *sizes)
+        counts.write.partitionBy("status").parquet(log.part_dir("counts", attempt))
+        return spark.range(1, numPartitions=1).select(
+            F.lit(port).alias("port"),
+            F.timestamp_micros(F.lit(written.get["micros"]).cast("long")).alias("batch_time"),
+            *[F.lit(written.get[name]).alias(name) for name in ("n_items", "n_rows")],
         )
 
-        stored = written.get
-        size = stored["n_items"] or 0
-        entry = spark.range(1, numPartitions=1).select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(attempt).alias("attempt"),
-            F.lit(port).cast("long").alias("port"),
-            F.timestamp_micros(F.lit(stored["micros"]).cast("long")).alias("batch_time"),
-            F.lit(n_items).cast("long").alias("items_before"),
-            F.lit(size).cast("long").alias("n_items"),
-            F.lit(stored["n_rows"]).cast("long").alias("n_rows"),
-        )
-        entry.write.mode("append").parquet(log_dir)
-        if size:
-            feed = "all ports" if port is None else f"port {port}"
-            logger.info(BATCH_MESSAGE, batch_id, feed, stored["time"], size)
-        n_logged, n_items = batch_id + 1, n_items + size
-
-    def is_done() -> bool:
-        return threshold is not None and n_items >= threshold
-
-    if not is_done():
-        writer = lines.writeStream.foreachBatch(store_batch)
-        run_feed(writer.option("checkpointLocation", checkpoint), idle_seconds, is_done)
-    if n_logged == 0:
-        return spark.createDataFrame([], COUNT_SCHEMA).select("port", "item", "freq")
-
-    counts = spark.read.schema(COUNT_SCHEMA).parquet(counts_dir)
-    kept = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir)
-    if is_done():
-        kept = kept.where(F.col("items_before") < threshold)
-        last = kept.orderBy(F.desc("batch_id")).first()
-        in_last = F.col("attempt") == last.attempt
-        cutoff = second_reaching(counts.where(in_last), threshold - last.items_before)
-        counts = counts.where(~in_last | (F.unix_micros("batch_time") <= cutoff))
-    attempts = kept.select("attempt")
-    if n_logged <= MAX_BROADCAST_BATCHES:
-        counts = counts.join(F.broadcast(attempts), "attempt", "left_semi")
-    else:
-        counts = salted_join(counts, attempts, ["attempt"], kept, "left_semi")
+    take_batches(log, feed, store_counts, threshold, idle_seconds)
+    last = log.entry_reaching(threshold)
+    counts = log.read("counts", last.parts if last else [])
+    if by_second and last and last.items_after > threshold:
+        # An earlier run may have taken this batch further, for a higher threshold.
+        latest = log.read("counts", [last.attempt])
+        items = latest.where(F.col("item").isNotNull()).withColumnRenamed("freq", "n")
+        cutoff = second_reaching(items, threshold - last.items_before)
+        latest = latest.where(F.unix_micros("batch_time") <= cutoff)
+        counts = log.read("counts", last.earlier).unionByName(latest)
     return counts.groupBy("port", "item").agg(F.sum("freq").alias("freq"))
 
 
-def second_reaching(counts: DataFrame, n_items: int) -> int | None:
-    """Return, in microseconds, the ``batch_time`` by which ``counts`` hold ``n_items``, if any."""
-    sizes = (
-        counts.where(F.col("item").isNotNull())
-        .groupBy("batch_time")
-        .agg(F.sum("freq").alias("n_items"))
-    )
-    return (
-        running_totals(sizes, sums=["n_items"])
-        .where(F.col("n_items") >= n_items)
-        .agg(F.min(F.unix_micros("batch_time")))
-        .first()[0]
-    )
+def read_batch_sizes(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Return ``batch_id``, ``port``, ``batch_time`` and ``n_items`` of a feed's non-empty batches.
+
+    The port is null where a batch was logged for all ports together.
+    """
+    entries = BatchLog(spark, work_dir, {}).read("batches").where(F.col("n_items") > 0)
+    return entries.select("batch_id", "port", "batch_time", "n_items")
+
+
+def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Return each ``port`` and rejected ``line`` of a feed's committed batches with its ``freq``."""
+    table = "rejected" if has_part_file(spark, f"{work_dir}/rejected/*") else "counts"
+    lines = BatchLog(spark, work_dir, {table: LINE_COUNTS}).read(table)
+    rejected = lines.where(F.col("item").isNull())
+    return rejected.groupBy("port", "line").agg(F.sum("freq").alias("freq"))
 
 
 def sketch_feed(
@@ -309,99 +196,43 @@ def sketch_feed(
     """Keep a count sketch of each feed's items in [left, right] up to date, and return its cells.
 
     Every batch adds its items to the last version of the sketches and stores the next one in
-    ``sketches``, and its malformed lines in ``rejected``. It counts once the ``batches`` log has
-    its time and size for each port. Only the last version is read again, so the state stays the
-    same size however long the feeds run. The options are those of ``consume_feed``.
+    ``sketches``, and logs its time and size for each port. Only the last version is read again, so
+    the state stays the same size however long the feeds run. The options and readers are those of
+    ``consume_feed``, but a threshold below that of an earlier run ends with one of its batches.
     """
-    if threshold is not None and threshold < 1:
-        raise ValueError(f"threshold must be at least 1, got {threshold}")
-    lines = open_feed(spark, source, source_format, port, idle_seconds is not None, threshold)
+    feed = line_feed(source, source_format, port)
     settings = {"hashes": hashes, "interval": (left, right), "source": (source_format, port)}
     work_dir = claim_work_dir(spark, work_dir, "sketch_feed", **settings)
-    log_dir = f"{work_dir}/batches"
-    spark.createDataFrame([], BATCH_LOG_SCHEMA).limit(0).write.mode("ignore").parquet(log_dir)
-    last_attempt = F.max_by("attempt", F.struct("batch_id", "items_before"))
-    next_id, n_items, version = (
-        spark.read.schema(BATCH_LOG_SCHEMA)
-        .parquet(log_dir)
-        .agg(F.zeroifnull(F.max("batch_id") + 1), F.zeroifnull(F.sum("n_items")), last_attempt)
-        .first()
-    )
-    checkpoint, first_id = f"{work_dir}/checkpoint", 0
-    if source_format == "socket":
-        checkpoint, first_id = f"{work_dir}/checkpoint-{uuid.uuid4().hex}", next_id
-
-    def add_counts(counts: DataFrame, batch_id: int) -> DataFrame:
-        """Store the next version of the sketches, and return the log entries that commit it."""
-        nonlocal n_items, version
-        cells = build_sketch(
-            counts.where(F.col("item").between(left, right)), hashes, ["port"], F.col("freq")
-        )
-        if version is not None:
-            cells = (
-                cells.unionByName(spark.read.parquet(f"{work_dir}/sketches/attempt={version}"))
+    log = BatchLog(spark, work_dir, {"rejected": LINE_COUNTS})
+
+    def cells_of(entry: Entry | None) -> DataFrame:
+        versions = [log.part_dir("sketches", entry.attempt)] if entry else []
+        return spark.read.schema(CELL_SCHEMA).parquet(*versions)
+
+    def add_lines(lines: DataFrame, attempt: str) -> DataFrame:
+        counts, is_valid = count_lines(lines, strict).persist(), F.col("status") == "valid"
+        try:
+            in_range = counts.where(F.col("item").between(left, right))
+            (
+                build_sketch(in_range, hashes, ["port"], F.col("freq"))
+                .unionByName(cells_of(log.last))
                 .groupBy("port", "sketch_row", "bucket")
                 .agg(F.sum("counter").alias("counter"), F.sum("n_items").alias("n_items"))
+                .write.parquet(log.part_dir("sketches", attempt))
             )
-        version = f"{batch_id}-{uuid.uuid4().hex}"
-        cells.write.parquet(f"{work_dir}/sketches/attempt={version}")
-        rejected = counts.where(F.col("status") == "rejected").drop("item", "status")
-        rejected.write.parquet(f"{work_dir}/rejected/attempt={version}")
-
-        size = F.zeroifnull(F.sum(F.when(F.col("status") == "valid", F.col("freq"))))
-        entries = counts.groupBy("port").agg(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(version).alias("attempt"),
-            F.max("batch_time").alias("batch_time"),
-            F.lit(n_items).cast("long").alias("items_before"),
-            size.alias("n_items"),
-            F.count("*").alias("n_rows"),
-        )
-        for entry in entries.where(F.col("n_items") > 0).toLocalIterator():
-            n_items += entry.n_items
-            feed = f"port {entry.port}"
-            logger.info(BATCH_MESSAGE, batch_id, feed, entry.batch_time, entry.n_items)
-        return entries
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_id += first_id
-        if batch_id < next_id:
-            return
-        by_second = source_format == "capture" and threshold is not None and n_items < threshold
-        line_counts = (
-            batch.groupBy("port", "line", *(["batch_time"] if by_second else []))
-            .agg(F.count("*").alias("freq"), F.max("batch_time").alias("latest"))
-            .select("port", F.col("latest").alias("batch_time"), "line", "freq")
-        )
-        counts = classify_lines(line_counts, strict).persist()
-        try:
-            # The seconds beyond the threshold get a version of their own, for a later run.
-            cutoff = second_reaching(counts, threshold - n_items) if by_second else None
-            if cutoff is None:
-                entries = add_counts(counts, batch_id)
-            else:
-                is_early = F.unix_micros("batch_time") <= cutoff
-                entries = add_counts(counts.where(is_early), batch_id)
-                entries = entries.union(add_counts(counts.where(~is_early), batch_id))
-            # A single file appears all at once.
-            entries.repartition(1).write.mode("append").parquet(log_dir)
+            counts.where(~is_valid).drop("status").write.parquet(log.part_dir("rejected", attempt))
+            by_port = counts.groupBy("port").agg(
+                F.max("batch_time").alias("batch_time"),
+                F.sum(F.when(is_valid, F.col("freq"))).alias("n_items"),
+                F.count("*").alias("n_rows"),
+            )
+            by_port.write.parquet(log.part_dir("sizes", attempt))
         finally:
             counts.unpersist()
-        if threshold is not None and n_items >= threshold:
-            reached.set()
-
-    reached = threading.Event()
-    if threshold is None or n_items < threshold:
-        writer = lines.writeStream.foreachBatch(add_batch)
-        run_feed(writer.option("checkpointLocation", checkpoint), idle_seconds, reached.is_set)
+        return spark.read.schema(by_port.schema).parquet(log.part_dir("sizes", attempt))
 
-    log = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir)
-    if threshold is not None:
-        log = log.where(F.col("items_before") < threshold)
-    (kept,) = log.agg(last_attempt).first()
-    if kept is None:
-        return spark.createDataFrame([], CELL_SCHEMA)
-    return spark.read.schema(CELL_SCHEMA).parquet(f"{work_dir}/sketches/attempt={kept}")
+    take_batches(log, feed, add_lines, threshold, idle_seconds)
+    return cells_of(log.entry_reaching(threshold))
 
 
 def live_feed_sketch(
@@ -427,8 +258,9 @@ def live_feed_sketch(
 
     sketch_rows = F.lit([row["sketch_row"] for row in hashes.rows]).cast("array<long>")
     every_cell = (
-        spark.read.schema(BATCH_LOG_SCHEMA)
-        .parquet(f"{work_dir}/batches")
+        BatchLog(spark, work_dir, {})
+        .read("batches")
+        .where(F.col("n_rows") > 0)
         .select("port")
         .distinct()
         .withColumn("sketch_row", F.explode(sketch_rows))
@@ -590,7 +422,7 @@ def main(argv: list[str] | None = None) -> None:
     for command in (distinct, sketch, cells):
         command.add_argument("source", help="folder of the capture or text files, or a host name")
         command.add_argument("port", type=int, nargs="?")
-        command.add_argument("--source-format", choices=SOURCE_FORMATS, default="capture")
+        command.add_argument("--source-format", choices=LINE_FORMATS, default="capture")
         command.add_argument("--follow", action="store_true", help="wait for more; sockets do")
         command.add_argument("--idle-seconds", type=float, default=math.inf)
         command.add_argument("--output", help="new folder for the result; default: in work-dir")

@@ -1,14 +1,19 @@
 """What resumable streaming jobs share: their input, their recorded settings and their state."""
 
+import argparse
 import itertools
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
+import time
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tallyspark.workspace import new_work_dir
 
@@ -24,6 +29,10 @@ ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# State stores take their snapshots in the background, which a short run never gets to. Without
+# them, every read would replay all changes since the first batch.
+SHORT_RUN_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def open_stream(
     spark: SparkSession,
@@ -46,7 +55,7 @@ def open_stream(
     # partition columns of a folder into nulls, so it is only done where there can be none.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     is_file = location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location)
-    return reader.option("recursiveFileLookup", is_file or file_format == "text").load(path)
+    return reader.option("recursiveFileLookup", is_file or file_format != "parquet").load(path)
 
 
 def claim_work_dir(spark: SparkSession, work_dir: str | None, job: str, **settings) -> str:
@@ -74,14 +83,11 @@ def claim_work_dir(spark: SparkSession, work_dir: str | None, job: str, **settin
 
 
 @contextmanager
-def state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started inside in RocksDB, since it outgrows the executors' heap.
-
-    Settings that the session already has are respected, and the session is left as it was.
-    """
-    missing = [key for key in ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the queries started inside those ``settings`` that the session does not have."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, ROCKSDB_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -89,6 +95,79 @@ def state_off_heap(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def state_off_heap(spark: SparkSession) -> AbstractContextManager:
+    """Keep the state of queries started inside in RocksDB, since it outgrows the executors' heap."""
+    return default_settings(spark, ROCKSDB_SETTINGS)
+
+
+def run_query(
+    writer: DataStreamWriter,
+    idle_seconds: float | None = None,
+    is_done: Callable[[], bool] = lambda: False,
+    read_only: bool = False,
+) -> None:
+    """Run a query over what has arrived, or every second until ``idle_seconds`` pass without input.
+
+    A query cannot be stopped from inside its own batch, so this thread also watches ``is_done``.
+    """
+    if read_only:
+        return
+    trigger = {"availableNow": True} if idle_seconds is None else {"processingTime": "1 second"}
+    query = writer.trigger(**trigger).start()
+    try:
+        busy_at = time.monotonic()
+        while not query.awaitTermination(0.05) and not is_done():
+            status = query.status
+            if status["isDataAvailable"] or status["message"].startswith("Initializing"):
+                busy_at = time.monotonic()
+            elif status["message"].startswith("Waiting") and idle_seconds is not None:
+                if time.monotonic() - busy_at >= idle_seconds:
+                    break
+    finally:
+        query.stop()
+
+
+def keep_totals(
+    totals: DataFrame, work_dir: str, idle_seconds: float | None = None, read_only: bool = False
+) -> DataFrame:
+    """Run a streaming aggregation, and return its totals so far from Spark's state store.
+
+    The state is the result, so a micro-batch writes only what it changes, and a read costs the same
+    however many there were. Each aggregate must be its own state, as a count, a maximum or a sum of
+    integers is. Before the first micro-batch there are no rows. Read the result soon: Spark keeps a
+    version of the state for ``spark.sql.streaming.minBatchesToRetain`` more batches.
+    """
+    spark, checkpoint = totals.sparkSession, f"{work_dir}/checkpoint"
+    writer = totals.writeStream.outputMode("update").format("noop")
+    with default_settings(spark, SHORT_RUN_SETTINGS if idle_seconds is None else {}):
+        run_query(writer.option("checkpointLocation", checkpoint), idle_seconds, read_only=read_only)
+    try:
+        # Spark numbers stateful operators from the top, so the aggregation is the first.
+        state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    except Exception as error:
+        if "STDS_COMMITTED_BATCH_UNAVAILABLE" not in str(error):
+            raise
+        return spark.createDataFrame([], totals.schema)
+    # Two sums have one name in the state, and only a cast of the whole value tells them apart.
+    values = StructType(totals.schema.fields[len(state.schema["key"].dataType) :]).toNullable()
+    return state.withColumn("value", state.value.cast(values)).select("key.*", "value.*")
+
+
+def add_run_options(parser: argparse.ArgumentParser) -> None:
+    """Add ``--work-dir`` and the options that become a job's ``run_options``."""
+    parser.add_argument("--work-dir", help="folder for the job's state; reuse it to resume")
+    how = parser.add_mutually_exclusive_group()
+    how.add_argument(
+        "--follow",
+        dest="idle_seconds",
+        type=float,
+        nargs="?",
+        const=math.inf,
+        help="take new files every second, for ever or until none has come for so many seconds",
+    )
+    how.add_argument("--read-only", action="store_true", help="only read the result so far")
+
+
 def first_occurrences(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first row of each ``key`` of a stream, in which rows with one key are equal.
 

@@ -1,7 +1,8 @@
 """Summaries of an item stream whose state stays the same size however long it runs.
 
-Every job reads ``stream_items``, ignores null items and counts repeated rows each time. A
-micro-batch appends the part of the summary that it changed, and readers take the latest version.
+Every job reads ``stream_items``, ignores null items and counts repeated rows each time. Count
+sketches are read straight from Spark's state store. Of the other summaries, whose state only Spark
+can decode, a micro-batch appends the part that it changed, and readers take the latest version.
 
     python -m tallyspark.streaming.summaries count_sketch DATA_DIR OUTPUT --work-dir STATE
 """
@@ -20,7 +21,14 @@ from tallyspark.operators.count_sketch import (
     sketched_second_moment,
 )
 from tallyspark.streaming import ITEM_SCHEMA
-from tallyspark.streaming.state import claim_work_dir, open_stream
+from tallyspark.streaming.counts import items_between
+from tallyspark.streaming.state import (
+    add_run_options,
+    claim_work_dir,
+    keep_totals,
+    open_stream,
+    run_query,
+)
 
 # 2^15 HyperLogLog registers take 32 KiB and have a standard error of 0.6%.
 REGISTER_BITS = 15
@@ -32,6 +40,18 @@ N_QUANTILES = 4_000
 RANGES_PER_BLOCK = 10_000
 
 
+def append_versions(summary: DataFrame, work_dir: str, mode: str, **run_options) -> DataFrame:
+    """Run a streaming aggregation, and return all rows it has put out with their ``batch_id``."""
+    table = f"{work_dir}/summaries"
+
+    def save(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
+
+    writer = summary.writeStream.outputMode(mode).foreachBatch(save)
+    run_query(writer.option("checkpointLocation", f"{work_dir}/checkpoint"), **run_options)
+    return summary.sparkSession.read.parquet(table)
+
+
 def count_sketch(
     spark: SparkSession,
     data_dir: str,
@@ -39,6 +59,7 @@ def count_sketch(
     width: int = 1024,
     left: int = 1,
     right: int = 1_000_000_000,
+    **run_options,
 ) -> DataFrame:
     """Sketch the items in [left, right] with ``sketch_hashes`` and return every cell, even 0s."""
     coefficients = spark.read.parquet(f"{data_dir}/sketch_hashes.parquet")
@@ -46,30 +67,13 @@ def count_sketch(
     work_dir = claim_work_dir(
         spark, work_dir, "count_sketch", hashes=hashes, interval=(left, right)
     )
-    in_range = (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-        .where(F.col("item").between(left, right))
-    )
-
-    def save_cells(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("append").parquet(f"{work_dir}/cells/batch_id={batch_id}")
-
-    (
-        build_sketch(in_range, hashes)
-        .writeStream.outputMode("update")
-        .foreachBatch(save_cells)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-
+    sketch = build_sketch(items_between(spark, data_dir, left, right), hashes)
     each_bucket = F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("bucket")
     return (
-        spark.read.parquet(f"{work_dir}/cells")
+        keep_totals(sketch, work_dir, **run_options)
         .unionByName(coefficients.select("sketch_row", each_bucket), allowMissingColumns=True)
         .groupBy("sketch_row", "bucket")
-        .agg(F.zeroifnull(F.max_by("counter", "batch_id")).alias("counter"))
+        .agg(F.zeroifnull(F.sum("counter")).alias("counter"))
     )
 
 
@@ -82,40 +86,20 @@ def estimate_second_moment(
     left: int = 1,
     right: int = 1_000_000_000,
     seed: int = 0,
+    **run_options,
 ) -> DataFrame:
     """Return the exact ``n_in_range`` and a count sketch's ``f2_estimate``, null without items."""
     hashes = SeededHashes(depth, width, seed)
     work_dir = claim_work_dir(
         spark, work_dir, "estimate_second_moment", hashes=hashes, interval=(left, right)
     )
-    in_range = (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-        .where(F.col("item").between(left, right))
-    )
-
-    def save_cells(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("append").parquet(f"{work_dir}/cells/batch_id={batch_id}")
-
-    (
-        build_sketch(in_range, hashes)
-        .writeStream.outputMode("update")
-        .foreachBatch(save_cells)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-
-    sketch = (
-        spark.read.parquet(f"{work_dir}/cells")
-        .groupBy("sketch_row", "bucket")
-        .agg(F.max_by("counter", "batch_id").alias("counter"), F.max("n_items").alias("n_items"))
-    )
+    cells = build_sketch(items_between(spark, data_dir, left, right), hashes)
+    sketch = keep_totals(cells, work_dir, **run_options)
     return sketched_second_moment(sketch).withColumnRenamed("n_items", "n_in_range")
 
 
 def approx_distinct_items(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **run_options
 ) -> DataFrame:
     """Return each ``port`` with its exact ``n_items`` and a HyperLogLog ``est_distinct``.
 
@@ -123,25 +107,14 @@ def approx_distinct_items(
     sent counts once.
     """
     work_dir = claim_work_dir(spark, work_dir, "approx_distinct_items")
-
-    def save_sketches(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("append").parquet(f"{work_dir}/sketches/batch_id={batch_id}")
-
-    (
+    by_port = (
         open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").isNotNull())
         .groupBy("port")
         .agg(F.count("*").alias("n_items"), F.hll_sketch_agg("item", REGISTER_BITS).alias("sketch"))
-        .writeStream.outputMode("update")
-        .foreachBatch(save_sketches)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
-
     sketches = (
-        spark.read.parquet(f"{work_dir}/sketches")
+        append_versions(by_port, work_dir, "update", **run_options)
         .groupBy("port")
         .agg(F.max("n_items").alias("n_items"), F.max_by("sketch", "batch_id").alias("sketch"))
     )
@@ -161,6 +134,7 @@ def stream_heavy_hitters(
     share: float = 0.002,
     left: int = 1,
     right: int = 1_000_000_000,
+    **run_options,
 ) -> DataFrame:
     """Return the items that make up ``share`` of the ``n_in_range`` items in [left, right].
 
@@ -177,24 +151,11 @@ def stream_heavy_hitters(
     )
     n_candidates, n_counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(24 / share))
     candidates = F.call_function("approx_top_k", F.col("item"), n_candidates, n_counters)
-
-    def save_candidates(summary: DataFrame, batch_id: int) -> None:
-        summary.write.mode("append").parquet(f"{work_dir}/candidates/batch_id={batch_id}")
-
-    (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-        .where(F.col("item").between(left, right))
-        .agg(F.count("*").alias("n_in_range"), candidates.alias("candidates"))
-        .writeStream.outputMode("complete")
-        .foreachBatch(save_candidates)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
+    summary = items_between(spark, data_dir, left, right).agg(
+        F.count("*").alias("n_in_range"), candidates.alias("candidates")
     )
-
     return (
-        spark.read.parquet(f"{work_dir}/candidates")
+        append_versions(summary, work_dir, "complete", **run_options)
         .orderBy(F.desc("batch_id"))
         .limit(1)
         .select(F.inline("candidates").alias("item", "est_freq"), "n_in_range")
@@ -202,7 +163,9 @@ def stream_heavy_hitters(
     )
 
 
-def summarize_ranks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def summarize_ranks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **run_options
+) -> DataFrame:
     """Return each ``port`` with its exact ``n_items`` and a ``sketch`` of where its items lie.
 
     The sketch is that of Karnin, Lang and Liberty, 2016. Unlike ``percentile_approx``, it keeps
@@ -210,26 +173,15 @@ def summarize_ranks(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     work_dir = claim_work_dir(spark, work_dir, "summarize_ranks", size=QUANTILE_SKETCH_SIZE)
     sketch = F.kll_sketch_agg_bigint("item", QUANTILE_SKETCH_SIZE)
-
-    def save_sketches(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("append").parquet(f"{work_dir}/sketches/batch_id={batch_id}")
-
-    (
+    by_port = (
         open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
         .where(F.col("item").isNotNull())
         .groupBy("port")
         .agg(F.count("*").alias("n_items"), sketch.alias("sketch"))
-        .writeStream.outputMode("update")
-        .foreachBatch(save_sketches)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
-
     # A replayed batch leaves two valid but different sketches, of which every read takes the same.
     return (
-        spark.read.parquet(f"{work_dir}/sketches")
+        append_versions(by_port, work_dir, "update", **run_options)
         .groupBy("port")
         .agg(F.max(F.struct("n_items", "sketch")).alias("latest"))
         .select("port", "latest.*")
@@ -269,13 +221,13 @@ def estimate_range_lengths(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def stream_range_estimates(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **run_options
 ) -> DataFrame:
     """Estimate each feed's items in every interval of ``item_ranges``, to 0.1% of its ``n_items``.
 
     The stream is summarized without knowing the intervals, so others can be asked for at any time.
     """
-    sketches = summarize_ranks(spark, data_dir, work_dir)
+    sketches = summarize_ranks(spark, data_dir, work_dir, **run_options)
     return estimate_range_lengths(sketches, spark.read.parquet(f"{data_dir}/item_ranges.parquet"))
 
 
@@ -296,7 +248,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs)
     parser.add_argument("data_dir", help="folder that holds stream_items.parquet")
     parser.add_argument("output", help="new folder for the result so far")
-    parser.add_argument("--work-dir", help="folder for the job's state; reuse it to resume")
+    add_run_options(parser)
     for option in ("--depth", "--width", "--left", "--right", "--seed"):
         parser.add_argument(option, type=int)
     parser.add_argument("--share", type=float)

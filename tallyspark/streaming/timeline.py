@@ -14,31 +14,21 @@ the sum over micro-batches.
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators.running_totals import running_totals
 from tallyspark.streaming import ITEM_SCHEMA
+from tallyspark.streaming.batch_log import BatchLog, Table
+from tallyspark.streaming.intake import Feed, take_batches
 from tallyspark.streaming.state import claim_work_dir, open_stream
 
-KEPT_COUNT_SCHEMA = "batch_id long, lowest_threshold long, item long, freq long"
-
-
-def running_totals(steps: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
-    """Replace columns of ``steps``, one row per ``batch_time``, by their totals up to that time.
-
-    A single window would sort the whole history in one task. Here every hour runs on its own and
-    then adds what the earlier hours carry over, which takes a window over one row per hour.
-    """
-    steps = steps.withColumn("hour", F.floor(F.unix_seconds("batch_time") / 3600))
-    this_hour = Window.partitionBy("hour").orderBy("batch_time")
-    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = steps.groupBy("hour").agg(
-        *[F.sum(F.sum(name)).over(earlier_hours).alias(f"earlier_{name}") for name in sums],
-        *[F.max(F.max(name)).over(earlier_hours).alias(f"earlier_{name}") for name in maxima],
-    )
-    totals = {name: F.sum(name).over(this_hour) + F.zeroifnull(f"earlier_{name}") for name in sums}
-    totals |= {name: F.greatest(F.max(name).over(this_hour), f"earlier_{name}") for name in maxima}
-    return steps.join(carried, "hour", "left").withColumns(totals).select("batch_time", *totals)
+KEPT_TABLES = {
+    "seconds": Table(
+        "batch_time timestamp, items_before long, items_after long", {"items_after": "max"}
+    ),
+    "counts": Table("lowest_threshold long, item long, freq long", {"freq": "sum"}),
+}
 
 
 def batch_sizes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -180,6 +170,7 @@ def consume_until(
     data_dir: str,
     work_dir: str | None = None,
     thresholds: Sequence[int] = (4_500, 10_000_000),
+    idle_seconds: float | None = None,
 ) -> DataFrame:
     """Take whole one-second batches, in time order, until each ``threshold`` of items is reached.
 
@@ -187,38 +178,30 @@ def consume_until(
     threshold's row describes what was kept: ``n_batches``, ``last_batch_time``, ``n_items``,
     ``n_distinct`` and ``max_item``. If the input ended first, ``reached`` is false.
 
-    Time order applies to all rows that have arrived when a run starts, so a run takes them as one
-    micro-batch. Rows that arrive later queue behind them. The kept batches' item counts are stored
-    in ``work_dir``, from where ``read_kept_counts`` returns them.
+    Time order applies to all files that have arrived when a run starts, and later ones queue behind
+    them. Only files that hold a kept batch, or might by their time range, are read. With
+    ``idle_seconds``, the job waits that long for more. The kept batches' item counts are stored in
+    ``work_dir``, from where ``read_kept_counts`` returns them.
     """
     work_dir = claim_work_dir(spark, work_dir, "consume_until", thresholds=sorted(set(thresholds)))
     threshold = F.col("threshold")
     each_threshold = F.explode(F.lit(sorted(set(thresholds))).cast("array<long>"))
-    counts_dir = f"{work_dir}/counts"
-    spark.createDataFrame([], KEPT_COUNT_SCHEMA).limit(0).write.mode("ignore").parquet(counts_dir)
-
-    def take_batches(batch: DataFrame, batch_id: int) -> None:
-        n_taken = 0
-        if batch_id > 0:
-            earlier = spark.read.parquet(f"{work_dir}/batches").where(F.col("batch_id") < batch_id)
-            n_taken = earlier.agg(F.zeroifnull(F.max("items_after"))).first()[0]
-            if n_taken >= max(thresholds):
-                return
-
-        sizes = batch.groupBy("batch_time").agg(F.count("*").alias("n_items"))
-        items_after = F.col("items_after") + n_taken
+    log = BatchLog(spark, work_dir, KEPT_TABLES)
+
+    def store_counts(rows: DataFrame, attempt: str) -> DataFrame:
+        items = rows.where(F.col("item").isNotNull())
+        sizes = items.groupBy("batch_time").agg(F.count("*").alias("n_items"))
+        items_after = F.col("items_after") + log.n_items
         (
             running_totals(sizes.toDF("batch_time", "items_after"), sums=["items_after"])
             .join(sizes, "batch_time")
             .select("batch_time", items_after - F.col("n_items"), items_after)
             .toDF("batch_time", "items_before", "items_after")
-            .where(F.col("items_before") < max(thresholds))
-            .write.mode("append")
-            .parquet(f"{work_dir}/batches/batch_id={batch_id}")
+            .write.parquet(log.part_dir("seconds", attempt))
         )
+        seconds = log.read("seconds", [attempt])
         last_times = (
-            spark.read.parquet(f"{work_dir}/batches/batch_id={batch_id}")
-            .withColumn("threshold", each_threshold)
+            seconds.withColumn("threshold", each_threshold)
             .where(F.col("items_before") < threshold)
             .groupBy("threshold")
             .agg(F.max(F.unix_micros("batch_time")))
@@ -228,38 +211,25 @@ def consume_until(
         lowest = F.lit(None).cast("long")
         for limit, last_time in sorted(last_times, reverse=True):
             lowest = F.when(F.unix_micros("batch_time") <= last_time, limit).otherwise(lowest)
-        # If Spark repeats this micro-batch after a crash, what it has stored is not added again.
-        stored = spark.read.schema(KEPT_COUNT_SCHEMA).parquet(counts_dir)
-        (
-            batch.where(lowest.isNotNull())
-            .groupBy(lowest.alias("lowest_threshold"), "item")
-            .agg(F.count("*").alias("freq"))
-            .join(stored.where(stored.batch_id == batch_id), ["lowest_threshold", "item"], "anti")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("append")
-            .parquet(counts_dir)
+        counts = items.groupBy(lowest.alias("lowest_threshold"), "item")
+        counts.agg(F.count("*").alias("freq")).write.parquet(log.part_dir("counts", attempt))
+        return seconds.agg(
+            F.lit(None).alias("port"),
+            F.max("batch_time").alias("batch_time"),
+            (F.max("items_after") - log.n_items).alias("n_items"),
+            F.count("*").alias("n_rows"),
         )
 
-    (
-        open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA, batch_bytes=None)
-        .where(F.col("item").isNotNull())
-        .select("batch_time", "item")
-        .writeStream.foreachBatch(take_batches)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-
+    take_batches(log, Feed(data_dir, "items"), store_counts, max(thresholds), idle_seconds)
     kept_batches = (
-        spark.read.parquet(f"{work_dir}/batches")
+        log.read("seconds")
         .withColumn("threshold", each_threshold)
         .where(F.col("items_before") < threshold)
         .groupBy("threshold", "batch_time")
         .agg(F.max("items_after").alias("items_after"))
     )
     kept_items = (
-        spark.read.parquet(counts_dir)
+        log.read("counts")
         .groupBy("item")
         .agg(F.min("lowest_threshold").alias("lowest_threshold"))
         .withColumn("threshold", each_threshold)
@@ -285,8 +255,8 @@ def consume_until(
 def read_kept_counts(spark: SparkSession, work_dir: str, threshold: int) -> DataFrame:
     """Return each ``item`` and ``freq`` that ``consume_until`` kept for one of its thresholds."""
     return (
-        spark.read.schema(KEPT_COUNT_SCHEMA)
-        .parquet(f"{work_dir}/counts")
+        BatchLog(spark, work_dir, KEPT_TABLES)
+        .read("counts")
         .where(F.col("lowest_threshold") <= threshold)
         .groupBy("item")
         .agg(F.sum("freq").alias("freq"))
@@ -309,6 +279,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--right", type=int)
     parser.add_argument("--duration", help="window length, for example '5 minutes'")
     parser.add_argument("--thresholds", type=int, nargs="+")
+    parser.add_argument("--idle-seconds", type=float, help="how long consume_until waits for files")
     options = vars(parser.parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
 

@@ -77,6 +77,7 @@ def tiny_limits(monkeypatch):
         "operators.count_sketch.MAX_BROADCAST_CELLS": 0,
         "operators.skew.MAX_HOT_KEYS": 5,
         "operators.skew.ROWS_PER_SALT": 4,
+        "operators.triangle_cells.MAX_COLORS": 0,
         "operators.triangles.LOW_DEGREE": 3,
         "operators.triangles.MAX_BROADCAST_BYTES": 0,
         "operators.triangles.SHORT_LIST": 4,
@@ -86,7 +87,6 @@ def tiny_limits(monkeypatch):
         "plans.triangle_counts.PARTS_PER_BLOCK": 3,
         "plans.triangle_counts.WORD_HASH_BITS": 3,
         "plans.triangle_estimates.NEIGHBORS_PER_BLOCK": 5,
-        "streaming.feeds.MAX_BROADCAST_BATCHES": 0,
         "streaming.feeds.MAX_PUSHED_RANK": 0,
         "streaming.feeds.RANKING_SALTS": 3,
         "streaming.triangles.MAX_BROADCAST_VERTICES": 0,

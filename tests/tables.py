@@ -58,7 +58,10 @@ def deliver(data_dir, table, rows):
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(SCHEMAS[table], row, strict=True)) for row in rows]
     content = pa.Table.from_pylist(records, pa.schema(SCHEMAS[table]))
-    pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+    # Spark ignores hidden files, so a job that follows the folder never sees half of this one.
+    name = uuid.uuid4().hex
+    pq.write_table(content, folder / f".{name}")
+    (folder / f".{name}").rename(folder / f"{name}.parquet")
     return str(data_dir)
 
 

@@ -134,7 +134,7 @@ def test_a_followed_feed_has_the_cells_of_the_batch_sketch(spark, tmp_path, cras
     assert sorted(follow().collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("n_writes", [2, 3, 4])
+@pytest.mark.parametrize("n_writes", [1, 2, 3, 4])
 def test_a_feed_sketch_survives_any_crash(spark, tmp_path, crash_after_write, n_writes):
     deliver(tmp_path, "stream_lines", [(1, 7, second(0), "5"), (2, 8, second(1), "ping")])
     options = {"hashes": SeededHashes(depth=1, width=1), "work_dir": f"{tmp_path}/state"}

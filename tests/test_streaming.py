@@ -22,12 +22,16 @@ from tests.tables import (
     sorted_rows,
 )
 
+BEFORE_COMMIT = "before commit"
 IN_RANGE = "SELECT item FROM stream_items WHERE item BETWEEN 1 AND 1000000000"
 
 
 @pytest.fixture
 def run_with_interruptions(spark, tmp_path, crash_after_write):
-    """Run a job over three shuffled deliveries, crashing after its n-th write for the second."""
+    """Run a job over three shuffled deliveries, crashing after its n-th write for the second.
+
+    A job that writes only its state dies, at ``BEFORE_COMMIT``, between that and Spark's commit.
+    """
 
     def run(job, table, crash_points):
         rows = random.Random(3).sample(awkward_rows()[table], len(awkward_rows()[table]))
@@ -35,6 +39,11 @@ def run_with_interruptions(spark, tmp_path, crash_after_write):
         for number in range(3):
             deliver(data_dir, table, rows[number::3])
             for n in crash_points if number == 1 else ():
+                if n == BEFORE_COMMIT:
+                    job(spark, data_dir, work_dir=str(tmp_path / "state"))
+                    for commit in tmp_path.glob("state/checkpoint/commits/*1*"):
+                        commit.unlink()
+                    continue
                 with crash_after_write(n):
                     job(spark, data_dir, work_dir=str(tmp_path / "state"))
             if number != 1 or not crash_points:
@@ -48,18 +57,19 @@ def run_with_interruptions(spark, tmp_path, crash_after_write):
     "job, table, crash_points",
     [
         (counts.filter_range, "stream_items", []),
-        (counts.range_length, "stream_items", [1]),
-        (counts.largest_item, "stream_items", [1]),
+        (counts.range_length, "stream_items", [BEFORE_COMMIT]),
+        (counts.largest_item, "stream_items", [BEFORE_COMMIT]),
         (counts.distinct_items, "stream_items", []),
-        (counts.item_frequencies, "stream_items", [1]),
-        (counts.stream_word_count, "corpus_lines", [1]),
+        (counts.range_distinct_count, "stream_items", [BEFORE_COMMIT]),
+        (counts.item_frequencies, "stream_items", [BEFORE_COMMIT]),
+        (counts.stream_word_count, "corpus_lines", [BEFORE_COMMIT]),
         (timeline.batch_sizes, "stream_items", [1]),
         (timeline.stream_progress, "stream_items", [1, 2]),
         (timeline.stream_window_report, "stream_items", [1]),
-        (summaries.count_sketch, "stream_items", [1]),
-        (feeds.distinct_items_report, "stream_lines", [2, 3]),
-        (feeds.live_feed_sketch, "stream_lines", [3]),
-        (triangles.stream_triangle_count, "graph_edges", [2]),
+        (summaries.count_sketch, "stream_items", [BEFORE_COMMIT]),
+        (feeds.distinct_items_report, "stream_lines", [1, 2]),
+        (feeds.live_feed_sketch, "stream_lines", [2]),
+        (triangles.stream_triangle_count, "graph_edges", [1, BEFORE_COMMIT]),
     ],
 )
 def test_exact_results_survive_interruptions(
@@ -83,7 +93,7 @@ def test_routes_for_huge_batches(run_with_interruptions, awkward_dir, tiny_limit
 @pytest.mark.parametrize(
     "job, table, crash_points",
     [
-        (summaries.estimate_second_moment, "stream_items", [1]),
+        (summaries.estimate_second_moment, "stream_items", [BEFORE_COMMIT]),
         (summaries.approx_distinct_items, "stream_items", [1]),
         (summaries.stream_heavy_hitters, "stream_items", [1]),
         (triangles.stream_triangle_estimate, "graph_edges", [1, 2]),
@@ -259,7 +269,7 @@ def test_consume_until_keeps_whole_batches_and_then_nothing(spark, tmp_path, cra
     assert consume() == [*reached, (10, 2, second(2), 8, 5, 9, False)]
 
     arrive({3: [1, 2, 50], 4: [99]})
-    for n_writes in (1, 2, 3, 3):
+    for n_writes in (1, 1, 2, 3):
         with crash_after_write(n_writes):
             consume()
     reached.append((10, 3, second(3), 11, 6, 50, True))
@@ -268,7 +278,9 @@ def test_consume_until_keeps_whole_batches_and_then_nothing(spark, tmp_path, cra
     arrive({-1: [1000], 5: [2000]})
     assert consume() == reached
     stored = spark.read.parquet(str(tmp_path / "state" / "counts"))
-    assert stored.agg(F.sum("freq")).first()[0] == 11
+    assert stored.agg(F.max("item")).first()[0] == 50
+    kept = timeline.read_kept_counts(spark, str(tmp_path / "state"), 10)
+    assert kept.agg(F.sum("freq")).first()[0] == 11
     kept = timeline.read_kept_counts(spark, str(tmp_path / "state"), 5)
     assert dict(kept.collect()) == {1: 3, 2: 2, 3: 1, 9: 1, -4: 1}
 
