@@ -13,6 +13,18 @@ ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 100_000
 
 
+def hot_keys(key_sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the ``key_hash`` and ``n_salts`` of the largest keys, few enough to be broadcast."""
+    return (
+        key_sizes.where(F.col("n_rows") > ROWS_PER_SALT)
+        .select(F.xxhash64(*keys).alias("key_hash"), "n_rows")
+        .orderBy(F.desc("n_rows"), "key_hash")
+        .limit(MAX_HOT_KEYS)
+        .groupBy("key_hash")
+        .agg(F.ceil(F.max("n_rows") / ROWS_PER_SALT).alias("n_salts"))
+    )
+
+
 def salted_join(
     rows: DataFrame,
     values: DataFrame,
@@ -37,26 +49,18 @@ def salted_join(
     it to the same place. Equal rows therefore stay together, and masses of copies should be removed
     first.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        key_sizes.where(F.col("n_rows") > ROWS_PER_SALT)
-        .select(key_hash.alias("key_hash"), "n_rows")
-        .orderBy(F.desc("n_rows"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .groupBy("key_hash")
-        .agg(F.ceil(F.max("n_rows") / ROWS_PER_SALT).alias("n_salts"))
-    )
+    key_hash, hot = F.xxhash64(*keys), F.broadcast(hot_keys(key_sizes, keys))
     n_salts = F.coalesce("n_salts", F.lit(1))
     row_hash = F.xxhash64(*(salt_by or rows.columns))
     salted_rows = (
         rows.withColumn("key_hash", key_hash)
-        .join(F.broadcast(hot_keys), "key_hash", "left")
+        .join(hot, "key_hash", "left")
         .withColumn("salt", F.when(n_salts > 1, F.pmod(row_hash, n_salts)).otherwise(0))
         .drop("key_hash", "n_salts")
     )
     copied_values = (
         values.withColumn("key_hash", key_hash)
-        .join(F.broadcast(hot_keys), "key_hash", "left")
+        .join(hot, "key_hash", "left")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         .drop("key_hash", "n_salts")
     )

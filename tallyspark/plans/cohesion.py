@@ -2,7 +2,8 @@
 
 Every job reads ``graph_edges`` (u, v) from ``data_dir`` as one simple undirected graph, and
 iterates until nothing changes. Each round is saved in the shared checkpoint folder, so a lost
-executor costs at most the round in progress.
+executor costs at most the round in progress. ``graph_dir`` names a store of neighbor lists that is
+shared with other triangle jobs.
 
     python -m tallyspark.plans.cohesion k_truss DATA_DIR OUTPUT --k 5
 """
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.components import ENDS, Members, connected_components
+from tallyspark.operators.graph_store import load_graph
 from tallyspark.operators.skew import salted_join
-from tallyspark.operators.triangles import build_graph
 from tallyspark.workspace import new_work_dir
 
 # Triangles list their vertices in rank order, so an edge looks the same in all of its triangles.
@@ -179,14 +180,16 @@ def k_core(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     )
 
 
-def k_truss(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def k_truss(
+    spark: SparkSession, data_dir: str, k: int = 5, graph_dir: str | None = None
+) -> DataFrame:
     """Return the largest set of edges that each lie in at least ``k - 2`` triangles of the set.
 
     Edges are given as ``u < v``, with their ``triangles`` within the truss.
     """
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
-    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    graph = load_graph(spark, data_dir, graph_dir)
     _, truss = peel(graph.triangles, SIDES, k - 2)
     return truss.select(
         F.least("u", "v").alias("u"),
@@ -195,12 +198,14 @@ def k_truss(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     )
 
 
-def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_triangles(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None
+) -> DataFrame:
     """Return ``n_vertices``, ``n_edges`` and ``triangles`` of each connected ``component``.
 
     A component is named by its smallest vertex.
     """
-    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    graph = load_graph(spark, data_dir, graph_dir)
     # Every edge and every triangle is counted at its first vertex.
     counts = (
         graph.triangles.unionByName(graph.edges, allowMissingColumns=True)
@@ -221,7 +226,9 @@ def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangle_communities(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None
+) -> DataFrame:
     """Return the communities formed by chains of triangles that share an edge.
 
     A community is named by its smallest edge ``u < v`` and comes with its ``n_vertices``,
@@ -230,7 +237,7 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     They are found as components of edges, which each triangle connects. Connecting the triangles
     themselves would pair up all those on a busy edge.
     """
-    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    graph = load_graph(spark, data_dir, graph_dir)
     triangles_dir = new_work_dir(spark, "triangles")
     graph.triangles.write.parquet(triangles_dir)
     triangles = spark.read.schema(graph.triangles.schema).parquet(triangles_dir)
@@ -274,6 +281,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder that holds graph_edges.parquet")
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--k", type=int, help="order of the core or truss")
+    parser.add_argument("--graph-dir", help="folder in which jobs share the neighbor lists")
     options = vars(parser.parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
 

@@ -2,7 +2,8 @@
 
 A triangle is a set of three pairwise joined vertices. Direction, repeated edges, self-loops and
 rows with a null end never change a count. Unless a job says otherwise, it reads ``graph_edges``
-(u, v) from ``data_dir``.
+(u, v) from ``data_dir``. Jobs that are given the same ``graph_dir`` share one stored, bucketed table
+of neighbor lists, which the first of them builds.
 
     python -m tallyspark.plans.triangle_counts vertex_clustering DATA_DIR OUTPUT
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import COLOR_HASHES, affine_color
 from tallyspark.functions.parsing import WORD_SEPARATOR, parse_edge
+from tallyspark.operators.graph_store import load_graph
 from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import build_graph, count_triangles
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
@@ -31,16 +33,14 @@ PARTS_PER_BLOCK = 200
 SHARED_ORDER, LOOSE_BETWEEN, LOOSE_FROM_PART = 0, 1, 2
 
 
-def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangle_count(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Return one row with the graph's exact number of ``triangles``."""
-    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    return build_graph(edges).triangles.agg(F.count("*").alias("triangles"))
+    return load_graph(spark, data_dir, graph_dir).triangles.agg(F.count("*").alias("triangles"))
 
 
-def list_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_triangles(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Return every triangle once, as ``u < v < w``."""
-    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
-    return build_graph(edges).triangles.select(
+    return load_graph(spark, data_dir, graph_dir).triangles.select(
         F.least("u", "v", "w").alias("u"),
         F.greatest(F.least("u", "v"), F.least(F.greatest("u", "v"), "w")).alias("v"),
         F.greatest("u", "v", "w").alias("w"),
@@ -62,17 +62,17 @@ def triangles_by_color_triple(
     data_dir: str,
     colors: int = 4,
     coefficients: tuple[int, int] = COLOR_HASHES[0],
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Count the ``triangles`` per sorted triple ``c1 <= c2 <= c3`` of their vertices' colors.
 
     The counts are those of the color-triple subgraphs. Coloring the triangles instead of the
     edges gets them without ``colors`` copies of every edge.
     """
-    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
     corner_colors = [affine_color(F.col(end), colors, coefficients).alias(end) for end in "uvw"]
     triple = F.sort_array(F.array("u", "v", "w"))
     return (
-        build_graph(edges)
+        load_graph(spark, data_dir, graph_dir)
         .triangles.groupBy(*corner_colors)
         .agg(F.count("*").alias("triangles"))
         .groupBy(triple[0].alias("c1"), triple[1].alias("c2"), triple[2].alias("c3"))
@@ -85,19 +85,22 @@ def exact_triangles_by_colors(
     data_dir: str,
     colors: int = 4,
     coefficients: tuple[int, int] = COLOR_HASHES[0],
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Sum the color triples to the exact number of ``triangles``, the same for any coloring."""
-    return triangles_by_color_triple(spark, data_dir, colors, coefficients).agg(
+    return triangles_by_color_triple(spark, data_dir, colors, coefficients, graph_dir).agg(
         F.zeroifnull(F.sum("triangles")).alias("triangles")
     )
 
 
-def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertex_clustering(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None
+) -> DataFrame:
     """Return each ``vertex`` with its ``degree``, ``triangles`` and ``clustering``.
 
     Clustering is the share of its pairs of neighbors that are joined, null if it has no pair.
     """
-    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    graph = load_graph(spark, data_dir, graph_dir)
     edge_ends = graph.edges.withColumn("vertex", F.explode(F.array("u", "v")))
     corners = graph.triangles.withColumn("vertex", F.explode(F.array("u", "v", "w")))
     neighbor_pairs = F.col("degree") / 2 * (F.col("degree") - 1)
@@ -109,9 +112,9 @@ def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_support(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Return every edge as ``u < v`` with the ``triangles`` that contain it, 0 for a bridge."""
-    graph = build_graph(spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    graph = load_graph(spark, data_dir, graph_dir)
     edges = graph.edges.toDF("a", "b").withColumn("triangles", F.lit(0))
     sides = graph.triangles.select(
         F.stack(F.lit(3), "u", "v", "u", "w", "v", "w").alias("a", "b"),
@@ -404,6 +407,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--colors", type=int)
     parser.add_argument("--coefficients", type=int, nargs=2, metavar=("A", "B"))
     parser.add_argument("--keys", nargs="+")
+    parser.add_argument("--graph-dir", help="folder in which jobs share the neighbor lists")
     options = vars(parser.parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
 

@@ -11,22 +11,53 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import random_color
-from tallyspark.operators.skew import salted_join
-from tallyspark.operators.triangles import build_graph
+from tallyspark.operators import skew
+from tallyspark.operators.buckets import BucketedTable
+from tallyspark.operators.triangles import BYTES_PER_ROW, build_graph, join_strategy
 from tallyspark.streaming import EDGE_SCHEMA
 from tallyspark.streaming.state import claim_work_dir, open_stream
-from tallyspark.workspace import ensure_checkpoint_dir
+from tallyspark.workspace import ensure_checkpoint_dir, has_part_file
 
 MAX_LISTED_VERTICES = 1_000
 MAX_BROADCAST_VERTICES = 1_000_000
 
+END_SCHEMA = "vertex long, salt int, neighbor long, load_date date, batch_id long"
 
-def edges_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Return the ``stored`` edges that share a vertex, and so maybe a triangle, with ``arrived``.
 
-    An edge is stored at both ends, as ``vertex`` and ``neighbor``, in files sorted by vertex. A few
-    vertices are pushed into the scan, which then reads only the Parquet pages that hold them.
+def edge_store(spark: SparkSession, work_dir: str) -> BucketedTable:
+    """Return the table of all edges so far, which keeps the number of buckets of its first run.
+
+    An edge is stored at both ends, as ``vertex`` and ``neighbor``, in the bucket of the vertex. The
+    edges of a hub are dealt out to several by their ``salt``, which is 0 for all others.
     """
+    n_buckets = F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))).alias("n_buckets")
+    if not has_part_file(spark, layout := f"{work_dir}/layout"):
+        spark.range(1, numPartitions=1).select(n_buckets).write.mode("append").parquet(layout)
+    (n_buckets,) = spark.read.schema("n_buckets int").parquet(layout).first()
+    return BucketedTable(f"{work_dir}/edges", END_SCHEMA, ("vertex", "salt"), n_buckets)
+
+
+def store_edges(store: BucketedTable, edges: DataFrame, batch_id: int) -> None:
+    both_ends = F.stack(F.lit(2), "u", "v", "v", "u").alias("vertex", "neighbor")
+    ends = edges.select(both_ends, "load_date")
+    degrees = ends.groupBy("vertex").agg(F.count("*").alias("n_rows"))
+    hubs = skew.hot_keys(degrees, ["vertex"]).withColumnRenamed("key_hash", "vertex_hash")
+    salt = F.zeroifnull(F.pmod(F.xxhash64("neighbor"), F.least("n_salts", F.lit(store.n_buckets))))
+    store.append(
+        ends.withColumn("vertex_hash", F.xxhash64("vertex"))
+        .join(F.broadcast(hubs), "vertex_hash", "left")
+        .select("vertex", salt.cast("int"), "neighbor", "load_date", F.lit(batch_id).cast("long"))
+    )
+
+
+def edges_around(store: BucketedTable, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Return the stored edges that share a vertex, and so maybe a triangle, with ``arrived``.
+
+    The store is never shuffled. A few vertices are pushed into its scan, which then reads only the
+    Parquet pages that hold them. More are broadcast, and very many are sent to their buckets.
+    """
+    # Leave out what an interrupted attempt at this batch has stored.
+    stored = store.read(arrived.sparkSession).where(F.col("batch_id") < batch_id)
     touched = arrived.select(F.explode(F.array("u", "v")).alias("vertex")).distinct().checkpoint()
     n_touched = touched.count()
     if n_touched <= MAX_LISTED_VERTICES:
@@ -34,8 +65,10 @@ def edges_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     elif n_touched <= MAX_BROADCAST_VERTICES:
         around = stored.join(F.broadcast(touched), "vertex", "left_semi")
     else:
-        degrees = stored.groupBy("vertex").agg(F.count("*").alias("n_rows"))
-        around = salted_join(stored, touched, ["vertex"], degrees, "left_semi")
+        salted = stored.where(F.col("salt") > 0).select(*store.keys).distinct()
+        wanted = touched.withColumn("salt", F.lit(0)).union(salted.join(touched, "vertex", "semi"))
+        strategy = join_strategy(n_touched * BYTES_PER_ROW, store.n_buckets)
+        around = stored.join(wanted.hint(strategy), list(store.keys), "left_semi")
     ends = ["vertex", "neighbor"]
     return around.select(F.least(*ends).alias("u"), F.greatest(*ends).alias("v"), "load_date")
 
@@ -51,6 +84,7 @@ def stream_triangle_count(
     """
     ensure_checkpoint_dir(spark)
     work_dir = claim_work_dir(spark, work_dir, "stream_triangle_count")
+    store = edge_store(spark, work_dir)
     new_date, old_date = F.col("load_date"), F.col("old_date")
     dates = ["load_date", "old_date"]
 
@@ -62,9 +96,7 @@ def stream_triangle_count(
             F.lit(None).cast("date").alias("old_date"),
         )
         if batch_id > 0:
-            # Leave out what an interrupted attempt at this batch has stored.
-            stored = batch.sparkSession.read.parquet(f"{work_dir}/edges")
-            around = edges_around(stored.where(F.col("batch_id") < batch_id), edges)
+            around = edges_around(store, edges, batch_id)
             edges = edges.unionByName(around.withColumn("old_date", new_date))
         edges = (
             edges.groupBy("u", "v")
@@ -101,14 +133,7 @@ def stream_triangle_count(
             .write.mode("append")
             .parquet(f"{work_dir}/changes/batch_id={batch_id}")
         )
-        both_ends = F.stack(F.lit(2), "u", "v", "v", "u").alias("vertex", "neighbor")
-        (
-            edges.where(~new_date.eqNullSafe(old_date))
-            .select(both_ends, "load_date")
-            .orderBy("vertex", "neighbor")
-            .write.mode("append")
-            .parquet(f"{work_dir}/edges/batch_id={batch_id}")
-        )
+        store_edges(store, edges.where(~new_date.eqNullSafe(old_date)), batch_id)
 
     # Large micro-batches would search the same neighborhoods again, so a backlog is taken in one.
     (
