@@ -31,7 +31,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_ROW = 96
 
-# The Bloom filter has at most this many cells of 64 bits, and sets three bits of one cell per token.
+# The Bloom filter has at most this many cells of 64 bits. A token sets three bits of one cell.
 FILTER_CELLS = 2**20
 
 # What a document's matches depend on is its text. Its id only spreads copies over the tasks.
@@ -41,8 +41,8 @@ ADDED_COLUMNS = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
 
 def words_of(text: Column) -> Column:
     """Return the words of a text with A to Z in lower case; a null text has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
 
 
 def row_key(documents: DataFrame) -> list[Column]:
@@ -63,7 +63,7 @@ def saved_with_size(rows: DataFrame, row_bytes: Column) -> tuple[DataFrame, bool
 
 
 def document_shingles(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Return the ``token`` of every run of each of the ``sizes``, at its ``position`` in ``words``."""
+    """Return the ``token`` and ``position`` of every run of ``words`` with one of the ``sizes``."""
     size, n_words = F.col("shingle_size"), F.size("words")
     positions = F.when(n_words >= size, F.sequence(F.lit(0), n_words - size))
     return (
@@ -96,8 +96,8 @@ def index_prefixes(
     A row is one ``token``, with its ``n_rows`` in the corpus, its ``offset`` in the passage, the
     passage's ``size`` in words, and the number of its shingles that are ``needed`` for a match.
     """
-    size, n_shingles = F.size("words"), F.size("distinct")
-    needed = F.ceil(n_shingles.cast("decimal(10,0)") * containment.numerator / containment.denominator)
+    size, n_shingles = F.size("words"), F.size("distinct").cast("decimal(10, 0)")
+    needed = F.ceil(n_shingles * containment.numerator / containment.denominator)
     shingles = (
         passages.withColumn("words", F.split("passage", " "))
         .withColumn("shingle_size", F.least(size, F.lit(shingle_words)))
@@ -175,7 +175,8 @@ def match_passages(
         is_match = F.array_join(words, " ") == F.col("passage")
     else:
         wanted = runs_of(F.split("passage", " "), F.least(size, F.lit(shingle_words)))
-        is_match = F.size(F.array_intersect(wanted, runs_of(words, shingle_size))) >= F.col("needed")
+        shared = F.array_intersect(wanted, runs_of(words, shingle_size))
+        is_match = F.size(shared) >= F.col("needed")
     starts = F.when(is_long_enough & (first <= last), F.sequence(first, last))
     return (
         candidates.withColumn("start", F.explode(starts))
@@ -196,8 +197,8 @@ def flag_contamination(
     A passage is ``window`` consecutive words of an item, or all of a shorter one. It is compared
     with the windows of as many words in a document, or all of a shorter one. With a ``containment``
     of 1, they must be equal word for word. A lower one also catches edited copies: the window must
-    then contain that share of the passage's distinct shingles, in any order. No match is missed, and
-    none depends on a hash. Case from A to Z and ASCII punctuation are ignored.
+    then contain that share of the passage's distinct shingles, in any order. No match is missed,
+    and none depends on a hash. Case from A to Z and ASCII punctuation are ignored.
 
     Every row comes back once, with ``n_words``; ``n_hit``, its words inside a matching window;
     ``hit_spans``, their runs, by word from 0 and without the ``end``; the sorted ``item_ids`` that
