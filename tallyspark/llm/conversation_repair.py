@@ -21,10 +21,11 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyspark.llm.turns import LAST_BLOCK, block_of, digest_in_order
+from tallyspark.llm.turns import LAST_BLOCK, digest_in_order, place_turns
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 SENTENCE_ENDS = ".!?"
@@ -192,10 +193,10 @@ def block_moves(letters: str, before: int, after: int, costs: Costs) -> list[tup
     return moves
 
 
-def per_distinct_row(function: Callable, costs: Costs, kind: pa.DataType, ddl: str) -> Callable:
+def per_distinct_row(function: Callable, costs: Costs, kind: pa.DataType) -> Callable:
     """Make an Arrow function that calls ``function`` once per distinct row of each batch."""
 
-    @F.arrow_udf(ddl)
+    @F.arrow_udf(from_arrow_type(kind))
     def apply(*columns: pa.Array) -> pa.Array:
         values = [[tuple(x) if isinstance(x, list) else x for x in c.to_pylist()] for c in columns]
         numbers = {}
@@ -215,13 +216,9 @@ def plan_edits(rows: DataFrame, costs: Costs) -> tuple[DataFrame, DataFrame]:
     """Parse the rows that may stay, and return the moves of each block and each closing top."""
     leg = pa.struct({"before": pa.int32(), "after": pa.int32(), "first_turn": pa.int64()})
     move = pa.struct({"edits": pa.string(), "roles": pa.string(), "offset": pa.int64()})
-    crossings_of = per_distinct_row(block_crossings, costs, pa.string(), "string")
-    route_of = per_distinct_row(
-        cheapest_route, costs, pa.list_(leg), "array<struct<before int, after int, first_turn long>>"
-    )
-    moves_of = per_distinct_row(
-        block_moves, costs, pa.list_(move), "array<struct<edits string, roles string, offset long>>"
-    )
+    crossings_of = per_distinct_row(block_crossings, costs, pa.string())
+    route_of = per_distinct_row(cheapest_route, costs, pa.list_(leg))
+    moves_of = per_distinct_row(block_moves, costs, pa.list_(move))
 
     # Blank rows and duplicates go whatever the parser does, and cannot change its choice. So only
     # the first row of each role and text reaches it, and copies are merged before their shuffle.
@@ -229,12 +226,13 @@ def plan_edits(rows: DataFrame, costs: Costs) -> tuple[DataFrame, DataFrame]:
     letter = F.when(F.col("is_truncated"), F.upper(initial)).otherwise(initial).alias("letter")
     blocks = (
         rows.where(~F.col("is_blank"))
-        .groupBy("conv", "role", F.unhex(F.sha2("text", 256)))
+        .groupBy("conv", "role", "text_digest")
         .agg(F.min(F.struct("block", "place", letter)).alias("first"))
         .groupBy("conv", F.col("first.block").alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("first.place", "first.letter"))).alias("rows"))
         .select("conv", "block", F.col("rows.place").alias("places"), "rows.letter")
-        .withColumn("letters", F.array_join("letter", ""))
+        .select("conv", "block", "places", F.array_join("letter", "").alias("letters"))
+        .checkpoint()
     )
     route = route_of("blocks.crossings").alias("leg")
     legs = (
@@ -244,12 +242,12 @@ def plan_edits(rows: DataFrame, costs: Costs) -> tuple[DataFrame, DataFrame]:
         .select("conv", F.array_append("blocks.block", LAST_BLOCK).alias("block"), route)
         .select("conv", F.inline(F.arrays_zip("block", "leg")))
         .select("conv", "block", "leg.*")
+        .checkpoint()
     )
-    moves = moves_of("letters", "before", "after").alias("moves")
-    return (
-        blocks.join(legs, ["conv", "block"]).select("conv", "block", "places", "first_turn", moves),
-        legs.where(F.col("block") == LAST_BLOCK),
-    )
+    moves = moves_of("letters", "before", "after")
+    plans = blocks.join(legs, ["conv", "block"]).withColumn("moves", moves)
+    plans = plans.select("conv", "block", "places", "first_turn", "moves").checkpoint()
+    return plans, legs.where(F.col("block") == LAST_BLOCK)
 
 
 def repair_turns(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
@@ -278,15 +276,15 @@ def repair_turns(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     carried = [f"extra_{number}" for number in range(len(extras))]
     quoted = ["`" + name.replace("`", "``") + "`" for name in extras]
     visible = F.rtrim(F.coalesce("text", F.lit("")), F.lit(WHITESPACE))
-    in_block = Window.partitionBy("conv", "block").orderBy("turn", "role", "text")
     # Unlike a null id, a struct that holds one equals itself in a join.
-    rows = (
-        turns.select(F.struct("conv_id"), block_of(F.col("turn")), "turn", "role", "text", *quoted)
-        .toDF("conv", "block", "turn", "role", "text", *carried)
-        .withColumn("place", F.row_number().over(in_block))
+    described = (
+        turns.select(F.struct("conv_id"), "turn", "role", "text", *quoted)
+        .toDF("conv", "turn", "role", "text", *carried)
+        .withColumn("text_digest", F.unhex(F.sha2("text", 256)))
         .withColumn("last", F.right(visible, F.lit(1)))
-        .withColumn("is_blank", F.col("last") == "")
-        .withColumn("is_truncated", ~F.col("last").isin(*SENTENCE_ENDS))
+    )
+    rows = place_turns(described, "conv").withColumns(
+        {"is_blank": F.col("last") == "", "is_truncated": ~F.col("last").isin(*SENTENCE_ENDS)}
     )
     plans, closings = plan_edits(rows, costs)
 
@@ -316,7 +314,8 @@ def repair_turns(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
 
     edit, index = F.col("edit"), F.col("index")
     is_own, stays = edit != "I", edit != "D"
-    given_role = F.when(F.substr("roles", index + 1, F.lit(1)) == "u", "user").otherwise("assistant")
+    is_user = F.substr("roles", index + 1, F.lit(1)) == "u"
+    given_role = F.when(is_user, "user").otherwise("assistant")
     penalty = F.when(F.col("fault") == "truncated", costs.truncated).otherwise(0)
     cost = F.when(~stays, costs.delete).when(~is_own, costs.insert)
     return (
@@ -398,7 +397,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("conversation repair").getOrCreate()
     costs = Costs(*[getattr(args, name) for name in Costs._fields])
-    repair_turns(spark.read.parquet(args.conversations), costs).write.parquet(f"{args.output}/edits")
+    edits = repair_turns(spark.read.parquet(args.conversations), costs)
+    edits.write.parquet(f"{args.output}/edits")
     edits = spark.read.parquet(f"{args.output}/edits")
     repaired_conversations(edits).write.parquet(f"{args.output}/repaired")
     summarize_repairs(edits).write.parquet(f"{args.output}/report")

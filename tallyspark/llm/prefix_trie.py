@@ -1,4 +1,4 @@
-"""Build the trie of conversations' shared beginnings, which a trainer or a cache computes only once.
+"""Build the trie of conversations' shared beginnings, which need to be computed only once.
 
 A sequence of turns has a fingerprint: the polynomial of its turns' hashes, modulo a prime. With the
 sequence's length, fingerprints form a monoid, in which x followed by y is x + y * base^len(x). So a
@@ -23,15 +23,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.turns import block_of, digest_in_order
+from tallyspark.llm.turns import block_of, digest_in_order, place_turns
 from tallyspark.operators.skew import salted_join
-from tallyspark.workspace import ensure_checkpoint_dir
 
 # Products of two residues fit 64 bits. Three lanes of them keep a trillion nodes apart.
 PRIME = 2**31 - 1
 N_LANES = 3
 
-MAX_BROADCAST_TIES = 500_000
 MEMBER_BLOCK_BITS = 14
 
 EARLIER_BLOCKS = (Window.unboundedPreceding, -1)
@@ -82,42 +80,19 @@ class Fingerprints(NamedTuple):
 
 
 def reference_turns(turns: DataFrame) -> DataFrame:
-    """Return ``conv_id``, ``turn``, ``role`` and ``text`` without nulls, and their ``turn_ref``."""
+    """Return ``conv_id``, ``turn``, ``role`` and ``text`` filled in, with a ``turn_ref``."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     content = F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text")
     return (
         turns.where(F.col("conv_id").isNotNull())
         .select(F.col("conv_id").cast("long"), "turn", role, text)
         .withColumn("turn_ref", F.unhex(F.sha2(content, 256)))
-    )
-
-
-def place_turns(turns: DataFrame) -> DataFrame:
-    """Number the result of ``reference_turns`` within blocks, and leave its texts behind."""
-    # Only rows that share a turn number need their texts to be sorted.
-    slot = F.xxhash64("conv_id", "turn").alias("slot")
-    size = Observation()
-    ties = (
-        turns.groupBy(slot)
-        .agg((F.count("*") > 1).alias("is_tied"))
-        .where(F.col("is_tied"))
-        .observe(size, F.count("*").alias("n"))
-        .checkpoint()
-    )
-    rows = turns.select("*", slot, F.octet_length("text").cast("long").alias("n_bytes"))
-    if size.get["n"] <= MAX_BROADCAST_TIES:
-        rows = rows.join(F.broadcast(ties), "slot", "left")
-        rows = rows.withColumn("text", F.when(F.col("is_tied"), F.col("text")))
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    return (
-        rows.withColumn("block", block_of(F.col("turn")))
-        .withColumn("place", F.row_number().over(in_block))
-        .select("conv_id", "block", "place", "turn_ref", "n_bytes")
+        .withColumn("n_bytes", F.octet_length("text").cast("long"))
     )
 
 
 def fingerprint_stored(placed: DataFrame, monoid: Fingerprints) -> DataFrame:
-    """Give each stored turn its ``position``, from 1, and the fingerprint of the ``prefix`` to it."""
+    """Give each stored turn its ``position``, from 1, and its ``prefix``'s fingerprint."""
     in_block = Window.partitionBy("conv_id", "block").orderBy("place")
     local = (
         placed.withColumn("term", monoid.of_turn(F.col("turn_ref"), F.col("place")))
@@ -170,14 +145,14 @@ def walk_conversations(stored: DataFrame, forks: DataFrame, monoid: Fingerprints
     )
 
     # A tail is the stored prefix without the turns that were cut off, moved up behind the head.
-    head_ends = heads.where(F.col("depth") == n_head).select("conv_id", F.col("prefix").alias("head"))
-    cuts = stored.select("conv_id", F.col("position").alias("n_shared"), F.col("prefix").alias("cut"))
+    head_ends = heads.where(F.col("depth") == n_head).select("conv_id", "prefix")
+    cuts = stored.select("conv_id", "position", "prefix").toDF("conv_id", "n_shared", "cut")
     tail = monoid.plus(F.col("prefix"), F.coalesce("cut", monoid.empty()), -1)
     spliced = monoid.plus(F.coalesce("head", monoid.empty()), monoid.moved(tail, n_head - n_shared))
     tails = (
         splices.where(n_own > n_shared)
         .join(cuts, ["conv_id", "n_shared"], "left")
-        .join(head_ends, "conv_id", "left")
+        .join(head_ends.toDF("conv_id", "head"), "conv_id", "left")
         .withColumn("block", F.explode(F.sequence(block_of(n_shared), block_of(n_own))))
         .join(stored.withColumn("block", block_of(F.col("position"))), ["conv_id", "block"])
         .where(F.col("position") > n_shared)
@@ -242,24 +217,23 @@ def build_prefix_trie(turns: DataFrame, forks: DataFrame | None = None) -> Trie:
     ``ends`` has each ``conv_id`` with the ``node`` that is all of it.
 
     Rows are taken by turn, nulls first, and ties by role and then text. A null role or text is an
-    empty one, and a repeated row is one more turn. Rows without a ``conv_id`` are in no conversation
+    empty one, and a repeated row is one more turn. Rows without a ``conv_id`` are no conversation's
     and are ignored, as are other columns. Of several forks of one conversation the smallest counts,
     and a null or negative ``n_shared`` is 0. Texts of any length are hashed whole. Without any
     conversation there are no nodes, not even the root.
     """
-    spark = turns.sparkSession
-    ensure_checkpoint_dir(spark)
     if forks is None:
-        forks = spark.createDataFrame([], "conv_id long, base_id long, n_shared long")
+        forks = turns.sparkSession.createDataFrame([], "conv_id long, base_id long, n_shared long")
+    base_id = F.col("base_id").cast("long").alias("base_id")
     n_shared = F.greatest("n_shared", F.lit(0)).cast("long").alias("n_shared")
     forks = (
         forks.where(F.col("conv_id").isNotNull())
         .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.min(F.struct(F.col("base_id").cast("long").alias("base_id"), n_shared)).alias("fork"))
+        .agg(F.min(F.struct(base_id, n_shared)).alias("fork"))
         .select("conv_id", "fork.*")
     )
     turns = reference_turns(turns)
-    placed = place_turns(turns)
+    placed = place_turns(turns, "conv_id").drop("turn", "role", "text")
 
     for monoid in map(Fingerprints, itertools.count(N_LANES)):
         stored = fingerprint_stored(placed, monoid).checkpoint()

@@ -4,20 +4,52 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallyspark.workspace import ensure_checkpoint_dir
+
 # A conversation is spread over the tasks in blocks of 2^BLOCK_BITS consecutive turn numbers.
 BLOCK_BITS = 8
 FIRST_BLOCK, LAST_BLOCK = -(2**63), 2**63 - 1
 
+MAX_BROADCAST_TIES = 500_000
+
 
 def block_of(turn: Column) -> Column:
     """Return a number that rises with ``turn``; null turns have the lowest to themselves."""
     return F.coalesce(F.shiftright(turn.cast("long"), BLOCK_BITS), F.lit(FIRST_BLOCK))
 
 
+def place_turns(rows: DataFrame, key: str) -> DataFrame:
+    """Add the ``block`` of each row of the conversations ``key``, and its ``place`` there, from 1.
+
+    Rows are ordered by ``turn``, ``role`` and ``text``, nulls first. Texts only decide between rows
+    that share a turn number. So the others are not shuffled, unless a later step asks for them.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    slot, content = F.xxhash64(key, "turn").alias("slot"), F.xxhash64("text")
+    size = Observation()
+    ties = (
+        rows.groupBy(slot)
+        .agg((F.min(content) != F.max(content)).alias("is_tied"))
+        .where(F.col("is_tied"))
+        .observe(size, F.count("*").alias("n"))
+        .checkpoint()
+    )
+    tie_break = F.col("text")
+    if size.get["n"] <= MAX_BROADCAST_TIES:
+        rows = rows.select("*", slot).join(F.broadcast(ties), "slot", "left")
+        tie_break = F.when(F.col("is_tied"), tie_break)
+    in_block = Window.partitionBy(key, "block").orderBy("turn", "role", "tie_break")
+    return (
+        rows.withColumns({"block": block_of(F.col("turn")), "tie_break": tie_break})
+        .withColumn("place", F.row_number().over(in_block))
+        .drop("slot", "is_tied", "tie_break")
+    )
+
+
 def digest_in_order(
     rows: DataFrame, key: str, order: str, piece: Column, separator: str, name: str
 ) -> DataFrame:
@@ -43,7 +75,7 @@ def digest_in_order(
             columns = [pa.array(keys, key_type), pa.array(digests, pa.string())]
             yield pa.record_batch(columns, [key, name])
         if digest:
-            yield pa.record_batch([pa.array([current], key_type), [digest.hexdigest()]], [key, name])
+            yield pa.record_batch({key: pa.array([current], key_type), name: [digest.hexdigest()]})
 
     return (
         rows.select(key, order, piece.cast("binary").alias("piece"))

@@ -137,7 +137,7 @@ def test_a_worked_example_with_a_very_long_text(spark):
         ("D", "duplicate", None, None),
     ]
     digest = hashlib.sha256(f"system:Be brief.\nuser:{long_text}\nassistant:Yes.".encode())
-    assert summarize_repairs(edits).collect() == [(1, 1, 1, 1, 1, 1, 7, "KRDKDD", digest.hexdigest())]
+    assert summarize_repairs(edits).first() == (1, 1, 1, 1, 1, 1, 7, "KRDKDD", digest.hexdigest())
 
 
 def test_one_huge_conversation_is_parsed_in_all_tasks(spark):

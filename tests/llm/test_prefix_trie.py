@@ -55,7 +55,8 @@ def expected_nodes(conversations):
 def odd_tables():
     """Return made-up chat turns, with nulls, ties and repeats, and forks of every odd kind."""
     rng, rows, forks = random.Random(5), [], []
-    contents = [("user", "hi"), ("user", "hi"), ("use", "rhi"), (None, "\xe9\U0001f600"), ("", None)]
+    contents = [("user", "hi"), ("user", "ho"), ("use", "rhi"), (None, "\xe9\U0001f600")]
+    contents += [("user", "hi"), ("", None)]
     for conv_id in [None, -(2**63), 2**63 - 1, *range(-10, 110)]:
         for turn in range(rng.randint(0, 7)):
             turn = rng.choice([turn] * 8 + [None, 0, -9, 5 * turn])
@@ -69,7 +70,8 @@ def odd_tables():
 def assert_right_trie(spark, rows, forks):
     table = spark.createDataFrame(forks, FORK_SCHEMA) if forks else None
     trie = build_prefix_trie(spark.createDataFrame(rows, SCHEMA), table)
-    assert sorted(describe_nodes(trie).collect()) == sorted(expected_nodes(written_out(rows, forks)))
+    expected = expected_nodes(written_out(rows, forks))
+    assert sorted(describe_nodes(trie).collect()) == sorted(expected)
     return trie
 
 
@@ -84,7 +86,7 @@ def test_forks_are_spliced_and_nodes_lead_back_to_their_turns(spark):
 def test_routes_for_huge_conversations_and_groups(spark, monkeypatch, tiny_limits):
     monkeypatch.setattr(turn_blocks, "BLOCK_BITS", 1)
     monkeypatch.setattr(prefix_trie, "MEMBER_BLOCK_BITS", 2)
-    monkeypatch.setattr(prefix_trie, "MAX_BROADCAST_TIES", 0)
+    monkeypatch.setattr(turn_blocks, "MAX_BROADCAST_TIES", 0)
     assert_right_trie(spark, *odd_tables())
 
 
