@@ -9,18 +9,21 @@ its rank, which is also its id. Only the driver needs to see that file.
 
 import argparse
 import base64
+import heapq
 import itertools
 import json
 import os
+import re
 import string
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, ShortType
@@ -45,7 +48,9 @@ SAFE_CUTS[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.en
 # the token's own code. So the least part merges first. A code is an id plus 1.
 CODE_BITS = 18
 NO_MERGE = 1 << 2 * CODE_BITS
+# The fold takes the square of a match's length, so one beyond this is handed to it in pieces.
 LONG_MATCH_BYTES = 128
+PIECE_BYTES = 16
 # A byte that UTF-8 never uses. It pads words, so that every real token has two neighbors.
 PADDING = b"\xff"
 # A word that is ready for merging: an array of bytes for each match of the split pattern.
@@ -138,61 +143,112 @@ def merge_parts(unmerged: Column, offsets: Column, slots: Column) -> Column:
         sections = F.array(
             F.slice(parts, 1, n_unchanged),
             F.zip_with(F.array(before, merged), F.array(merged, after), part_of),
-            F.slice(parts, n_unchanged + 4, LONG_MATCH_BYTES),
+            F.slice(parts, n_unchanged + 4, F.size(parts)),
         )
         return F.flatten(sections)
 
-    def short_step(parts: Column, _: Column) -> Column:
+    def step(parts: Column, _: Column) -> Column:
         n_unchanged = F.array_position(parts, F.array_min(parts)).cast("int") - 2
         # Passing a value through a one-element array evaluates it only once.
         merged = F.transform(F.array(n_unchanged), lambda n: merge_once(parts, n))[0]
         return F.when(F.array_min(parts) >= NO_MERGE, parts).otherwise(merged)
 
-    def long_step(state: Column, _: Column) -> Column:
-        """Merge all occurrences of the best pair at once, from left to right.
-
-        Single steps would do the same, because a trained vocabulary ranks a token after its halves.
-        """
-        parts = state["parts"]
-        best = F.array_min(parts)
-        follower = parts[F.array_position(parts, best)]
-        listed = F.array_join(F.transform(parts, code_of).cast("array<string>"), "><", "0")
-        replaced = F.replace(
-            F.format_string("<%s>", listed),
-            F.format_string("<%d><%d>", code_of(best), code_of(follower)),
-            F.format_string("<%d>", F.shiftright(best, CODE_BITS)),
-        )
-        codes = F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<long>")
-        merged = F.zip_with(codes, F.slice(codes, 2, F.size(parts)), part_of)
-        is_done = best >= NO_MERGE
-        advanced = [F.when(is_done, parts).otherwise(merged).alias("parts"), is_done.alias("done")]
-        # A fold cannot stop early, so the many idle steps at the end must cost nothing.
-        return F.when(state["done"], state).otherwise(F.struct(*advanced))
-
     def token_ids(parts: Column) -> Column:
         unpadded = F.slice(parts, 2, F.size(parts) - 3)
         return F.transform(unpadded, lambda part: code_of(part).cast("int") - 1)
 
-    steps = F.array_repeat(F.lit(0), F.size(unmerged) - 4)
-    unfinished = F.struct(unmerged.alias("parts"), F.lit(False).alias("done"))
-    return F.when(
-        F.size(unmerged) <= LONG_MATCH_BYTES, F.aggregate(steps, unmerged, short_step, token_ids)
-    ).otherwise(F.aggregate(steps, unfinished, long_step, lambda end: token_ids(end["parts"])))
+    return F.aggregate(F.array_repeat(F.lit(0), F.size(unmerged) - 4), unmerged, step, token_ids)
+
+
+def class_members(char_class: str) -> np.ndarray:
+    """Return the code points of a class by tiktoken's tables, whose Unicode version is its own."""
+    each_byte = {bytes([byte]): byte for byte in range(256)}
+    finder = tiktoken.Encoding(
+        char_class, pat_str=f"{char_class}+", mergeable_ranks=each_byte, special_tokens={}
+    )
+    every_code = np.r_[:0xD800, 0xE000:0x110000].astype("<u4")
+    found = bytes(finder.encode_ordinary(every_code.tobytes().decode("utf-32-le")))
+    return np.frombuffer(found.decode().encode("utf-32-le"), "<u4")
+
 
+def spell_out_pattern(members: list[np.ndarray], last_code: int) -> re.Pattern:
+    """Compile ``SPLIT_PATTERN`` with these letters, digits and spaces, up to ``last_code``."""
 
-def split_words(words: pa.Array) -> pa.Array:
-    """Return each word's matches of the split pattern, as padded arrays of bytes."""
-    found = map(regex.compile(SPLIT_PATTERN).findall, words.to_numpy(zero_copy_only=False))
-    matches = pa.array(list(found), pa.list_(pa.binary()))
-    # The last part has no neighbor and is null, which is why the end is padded twice.
-    padded = pc.binary_join_element_wise(PADDING, matches.values, 2 * PADDING, b"")
-    offsets = np.append(0, np.cumsum(pc.binary_length(padded)))
-    values = np.frombuffer(padded.buffers()[2] or b"", np.uint8, offsets[-1]).astype(np.int16)
-    return pa.ListArray.from_arrays(matches.offsets, pa.ListArray.from_arrays(offsets, values))
+    def ranges(codes: np.ndarray) -> str:
+        codes = codes[codes <= last_code]
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+        return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+
+    letters, digits, spaces = map(ranges, members)
+    classes = {
+        r"[^\s\p{L}\p{N}]": f"[^{spaces}{letters}{digits}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{digits}]",
+        r"\s": f"[{spaces}]",
+        r"\S": f"[^{spaces}]",
+    }
+    any_class = "|".join(map(re.escape, classes))
+    return re.compile(re.sub(any_class, lambda name: classes[name[0]], SPLIT_PATTERN))
+
+
+def cut_between_tokens(match: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """Cut a long match into short pieces, at places that no merge will ever cross.
+
+    Which places those are can depend on the whole match, so a heap replays its merges on offsets
+    alone. The two sides of such a place never affect each other, and can be folded separately.
+    """
+    ends, starts = dict(enumerate(range(1, len(match) + 1))), list(range(-1, len(match)))
+    heap = []
+
+    def offer(start: int) -> None:
+        if ends.get(start) in ends and (joined := match[start : ends[ends[start]]]) in ranks:
+            heapq.heappush(heap, (ranks[joined], start, start + len(joined)))
+
+    for start in range(len(match)):
+        offer(start)
+    while heap:
+        _, start, end = heapq.heappop(heap)
+        if ends.get(ends.get(start)) == end:
+            del ends[ends[start]]
+            ends[start], starts[end] = end, start
+            offer(starts[start])
+            offer(start)
+    cuts = {start // PIECE_BYTES: start for start in reversed(ends)}.values()
+    return [match[a:b] for a, b in itertools.pairwise([*sorted(cuts), len(match)])]
+
+
+class Splitter(NamedTuple):
+    """The split pattern, once for the Basic Multilingual Plane, where it is faster, and in full."""
+
+    basic: re.Pattern
+    full: re.Pattern
+    ranks: dict[bytes, int]
+
+    @classmethod
+    def for_ranks(cls, ranks: dict[bytes, int]) -> "Splitter":
+        members = [class_members(name) for name in (r"\p{L}", r"\p{N}", r"\s")]
+        return cls(spell_out_pattern(members, 0xFFFF), spell_out_pattern(members, 0x10FFFF), ranks)
+
+    def split(self, words: pa.Array) -> pa.Array:
+        """Return each word's matches of the split pattern, as padded arrays of bytes."""
+        strings = words.to_numpy(zero_copy_only=False)
+        found = list(map(self.basic.findall, strings))
+        for row in np.flatnonzero(pc.match_substring_regex(words, r"[\x{10000}-\x{10FFFF}]")):
+            found[row] = self.full.findall(strings[row])
+        for row in np.flatnonzero(pc.greater(pc.binary_length(words), LONG_MATCH_BYTES)):
+            pieces = (cut_between_tokens(match.encode(), self.ranks) for match in found[row])
+            found[row] = list(itertools.chain(*pieces))
+
+        matches = pa.array(found, pa.list_(pa.binary()))
+        # The last part has no neighbor and is null, which is why the end is padded twice.
+        padded = pc.binary_join_element_wise(PADDING, matches.values, 2 * PADDING, b"")
+        offsets = np.append(0, np.cumsum(pc.binary_length(padded)))
+        values = np.frombuffer(padded.buffers()[2] or b"", np.uint8, offsets[-1]).astype(np.int16)
+        return pa.ListArray.from_arrays(matches.offsets, pa.ListArray.from_arrays(offsets, values))
 
 
 def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """Return the token ids of each word in an array of the results of ``split_words``."""
+    """Return the token ids of each word in an array of the results of ``Splitter.split``."""
     codes = {token: rank + 1 for token, rank in ranks.items()}
     merges = last_merges(codes)
     byte_codes = [codes[bytes([byte])] for byte in range(256)]
@@ -265,7 +321,7 @@ def find_common_words(docs: DataFrame) -> DataFrame:
 
 
 def look_up_words(
-    batches: Iterator[pa.RecordBatch], dictionary: pa.Table
+    batches: Iterator[pa.RecordBatch], dictionary: pa.Table, splitter: Splitter
 ) -> Iterator[pa.RecordBatch]:
     """Replace the words that are in the ``dictionary`` by their ids, and leave gaps for the others.
 
@@ -285,7 +341,7 @@ def look_up_words(
         wanted, renumbered = np.unique(row_of_gap << 32 | numbers[gaps], return_inverse=True)
         first_wanted = np.searchsorted(wanted >> 32, rows)
         renumbered = (renumbered - first_wanted[row_of_gap]).astype(np.int32)
-        new_words = split_words(words.take(wanted & 0xFFFFFFFF))
+        new_words = splitter.split(words.take(wanted & 0xFFFFFFFF))
         yield pa.record_batch(
             {
                 "document": run["document"],
@@ -301,20 +357,22 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
 
     Only distinct words are encoded. Each task lists those of a few megabytes of text at a time. The
     words that are on the most lists of the corpus are encoded once and broadcast, and the others
-    once per document, so texts are never shuffled. What counts as a letter or a digit follows the
-    regex package's version of Unicode.
+    once per document, so texts are never shuffled. What counts as a letter, a digit or a space
+    follows the installed tiktoken's version of Unicode.
 
-    Null and empty texts have no ids, and long ones are encoded whole. Repeated rows are encoded
-    each, and an empty table gives no rows. Other columns pass through, except that one named
-    ``token_ids`` is replaced. Spark cannot prune them on the way, so turn ``keep_text`` off if only
-    the ids are wanted.
+    Null and empty texts have no ids, and long texts and words are encoded whole. Of equal merges
+    the leftmost comes first. Repeated rows are encoded each, and an empty table gives no rows.
+    Other columns pass through, except that one named ``token_ids`` is replaced. Spark cannot prune
+    them on the way, so turn ``keep_text`` off if only the ids are wanted.
     """
     context = docs.sparkSession.sparkContext
     word_ids = encode_words(F.col("words"), ranks)
+    splitter = context.broadcast(Splitter.for_ranks(ranks))
+    split = F.arrow_udf(lambda words: splitter.value.split(words), SPLIT_WORD)
     common_words = (
         find_common_words(docs)
         .repartition(context.defaultParallelism)
-        .withColumn("words", F.array(F.arrow_udf(split_words, SPLIT_WORD)("word")))
+        .withColumn("words", F.array(split("word")))
         .select("word", word_ids[0].alias("ids"))
     )
     dictionary = context.broadcast(common_words.toArrow().combine_chunks())
@@ -339,7 +397,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
     # Outside all lambdas, flattening runs as generated code and does not box every id.
     token_ids = F.flatten(F.flatten(F.transform(F.array(word_ids), fill_gaps)[0]))
     encoded = (
-        rows.mapInArrow(lambda batches: look_up_words(batches, dictionary.value), schema)
+        rows.mapInArrow(lambda some: look_up_words(some, dictionary.value, splitter.value), schema)
         .select("document", token_ids.alias("token_ids"))
         .select("document.*", "token_ids")
     )

@@ -26,10 +26,30 @@ def library(ranks):
     )
 
 
+@pytest.fixture(scope="module")
+def splitter(ranks):
+    return bpe.Splitter.for_ranks(ranks)
+
+
+def test_every_code_point_is_split_as_the_library_splits_it(splitter):
+    # With these merges, the ids show whether a character has joined what stands beside it.
+    marks = [b"'s", *[head + bytes([byte]) for head in (b"a", b"1") for byte in range(256)]]
+    ranks = {token: n for n, token in enumerate([bytes([byte]) for byte in range(256)] + marks)}
+    settings = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    probe = tiktoken.Encoding("probe", **settings)
+    for first in range(0, 0x110000, 0x8000):
+        chars = [chr(code) for code in range(first, first + 0x8000) if not 0xD800 <= code < 0xE000]
+        text = "".join(f"a{char}'s 1{char} " for char in chars)
+        pattern = splitter.basic if first < 0x10000 else splitter.full
+        ids = [n for match in pattern.findall(text) for n in probe._encode_single_piece(match)]
+        assert ids == probe.encode_ordinary(text)
+
+
 def test_odd_texts_and_very_long_words(documents, ranks, library):
     rng = random.Random(1)
     soups = ["".join(rng.choices("ab \n'st1.\xe9你\U0001f600\xa0", k=60)) for _ in range(100)]
-    long_words = ["a" * 100_001, "".join(invented_words(300, seed=1)), "你好" * 500]
+    long_words = ["a" * 100_001, "".join(invented_words(20_000, seed=1)), "你好" * 500]
+    long_words += ["\u088f's \U000323b0's", "=" * 300 + "-" * 4000, "x" + "\U0001f600" * 200]
     long_text = " ".join(invented_words(25_000, seed=2))
     rows = [*enumerate([*ODD_TEXTS, *soups, *long_words, long_text]), *[(None, "one")] * 2]
     result = (
@@ -43,12 +63,12 @@ def test_odd_texts_and_very_long_words(documents, ranks, library):
         assert row.decoded == (row.text or "").encode()
 
 
-def test_words_are_split_into_padded_byte_arrays():
+def test_words_are_split_into_padded_byte_arrays(splitter):
     # U+31350 has been a letter since Unicode 15, and U+001C is not white space.
     expected = [[" it", "'s"], ["\n", "a\U00031350b", "12"], [], [" \x1c!"]]
-    split = bpe.split_words(pa.array(map("".join, expected))).to_pylist()
+    split = splitter.split(pa.array(map("".join, expected))).to_pylist()
     assert [[bytes(match[1:-2]).decode() for match in word] for word in split] == expected
-    assert bpe.split_words(pa.array([], pa.string())).to_pylist() == []
+    assert splitter.split(pa.array([], pa.string())).to_pylist() == []
 
 
 def test_every_token_of_several_bytes_has_one_merge(ranks):
@@ -83,14 +103,14 @@ def test_the_dictionary_is_bounded_and_takes_the_commonest_words(spark, monkeypa
     assert 400 <= len(chosen) <= 500
 
 
-def test_words_are_joined_across_batches_and_runs(monkeypatch):
+def test_words_are_joined_across_batches_and_runs(monkeypatch, splitter):
     monkeypatch.setattr("tallyspark.llm.tokens.RUN_BYTES", 60)
     texts = ["ab ab, ab", "c", None, "", "d ab", " ab e f e ab", ""]
     docs = pa.record_batch({"document": range(len(texts)), "text": texts})
     dictionary = pa.table({"word": [" ab", "unused"], "ids": [list(b" ab"), [0]]})
     for batch_size in (1, 3, 100):
         batches = pa.table(docs).to_batches(batch_size)
-        runs = list(bpe.look_up_words(batches, dictionary))
+        runs = list(bpe.look_up_words(batches, dictionary, splitter))
         assert len(runs) > 1
         joined = []
         for row in pa.Table.from_batches(runs).to_pylist():
