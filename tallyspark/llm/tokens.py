@@ -10,6 +10,7 @@ file of SentencePiece. Only the driver needs to see that file.
 import argparse
 import functools
 import itertools
+import json
 import os
 import re
 from collections import deque
@@ -19,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -29,6 +30,9 @@ TOKEN_ID = np.dtype("<u4")
 
 BATCH_BYTES = 1 << 20
 RUN_BYTES = 8 << 20
+DOCUMENTS_PER_RANGE = 2048
+MAX_RANGES = 50_000
+KEYS_PER_RANGE = 8
 WORDS_PER_TEXT = 100
 TEXTS_PER_CALL = 20
 MAX_CACHED_WORDS = 500_000
@@ -42,6 +46,22 @@ WORD_ENDS[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace
 
 # A noncharacter, which Unicode reserves for such private uses.
 SEPARATOR = "\ufdd0"
+# The normalizers that treat each word and the white space before it on their own.
+LOCAL_NORMALIZERS = [
+    *[{"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")],
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+# The pre-tokenizers that always split where a word ends, by the settings that make them do so.
+WORD_SPLITTERS = [
+    *[{"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")],
+    {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+]
 # A text, cut at word boundaries, on which tokenizers that look across such boundaries give
 # themselves away.
 PROBE_WORDS = ["It's", " the", "  end.", "\n\nOf", " the", " 12345", " \n lines!", "\nNew", " York"]
@@ -81,6 +101,23 @@ def distinct_words(words: pa.Array) -> pa.DictionaryArray:
     return pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
 
 
+def stays_within_words(config: dict) -> bool:
+    """Tell whether every step of a ``.json`` tokenizer is known never to look past a word's end."""
+
+    def steps(name: str, inner: str) -> list[dict]:
+        step = config[name] or {inner: []}
+        return step.get(inner, [step])
+
+    splitters = steps("pre_tokenizer", "pretokenizers") or [{}]
+    return (
+        all(step in LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and any(known.items() <= splitters[0].items() for known in WORD_SPLITTERS)
+        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in splitters[1:])
+        and not any(t["rstrip"] or re.search(r"\S\s", t["content"]) for t in config["added_tokens"])
+        and not any(t["single_word"] for t in config["added_tokens"])
+    )
+
+
 class Encoder:
     """A tokenizer that encodes Arrow arrays of texts in batches of nearly equal bytes.
 
@@ -108,7 +145,8 @@ class Encoder:
             self.n_ids = self.tokenizer.get_vocab_size()
             self.separating = Tokenizer.from_str(self.tokenizer.to_str())
             self.separating.add_special_tokens([SEPARATOR])
-            self.prefix, spans_words = "", False
+            self.prefix = ""
+            spans_words = not stays_within_words(json.loads(self.tokenizer.to_str()))
         self.cache: dict[str, bytes] = {}
         (whole,) = self.encode_batch(self.tokenizer, ["".join(PROBE_WORDS)])
         parts = self.encode_batch(self.separating, [self.prefix + PROBE_WORDS[0], *PROBE_WORDS[1:]])
@@ -211,8 +249,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokens inside a text count as the tokenizer reads them by default. Only the lengths leave
     Python, and nothing is shuffled.
 
-    Null and empty texts have 0 tokens. Repeated rows are counted each. Other columns pass through,
-    except that one named ``n_tokens`` is replaced.
+    Null and empty texts have 0 tokens, and long ones are counted whole. Repeated rows are counted
+    each, and an empty table gives no rows. Other columns pass through, except that one named
+    ``n_tokens`` is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
     is_sentencepiece = tokenizer_path.endswith(".model")
@@ -240,15 +279,15 @@ def candidate_cuts(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the positions at which a sequence may end, from 0 upward, and each one's penalty.
 
-    A cut between documents is free and one between sentences costs ``truncation_penalty``. A
-    sentence longer than an eighth of a sequence could force much padding or not fit at all, so it
-    may also be cut at regular steps, for four times that penalty.
+    A cut between documents is free and one between sentences costs ``truncation_penalty``. Only
+    a sentence that is longer than a sequence may be cut inside, at regular steps and for four times
+    that penalty.
     """
     is_boundary = np.zeros(doc_ends[-1] + 1, dtype=bool)
     is_boundary[np.concatenate([[0], doc_ends, sentence_ends])] = True
     boundaries = np.flatnonzero(is_boundary)
     is_cut = is_boundary.copy()
-    for run_on in np.flatnonzero(np.diff(boundaries) > length // 8):
+    for run_on in np.flatnonzero(np.diff(boundaries) > length):
         is_cut[boundaries[run_on] : boundaries[run_on + 1] : max(length // 128, 1)] = True
 
     positions = np.flatnonzero(is_cut)
@@ -299,6 +338,26 @@ def runs_of_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.concat_batches(run)
 
 
+def number_ranges(docs: DataFrame, key: Column) -> tuple[Column, int]:
+    """Return the number of each row's range of ``key``, an array of longs, and how many there are.
+
+    Spark's own ranges come from a random sample. These start at keys that are picked by their hash,
+    so they depend on nothing but the rows. About ``KEYS_PER_RANGE`` keys are picked for each range,
+    which evens out their sizes, and ``MAX_RANGES`` bounds how many reach the driver.
+    """
+    n_per_range = max(DOCUMENTS_PER_RANGE, docs.count() // MAX_RANGES)
+    is_picked = F.pmod(F.xxhash64(key), max(n_per_range // KEYS_PER_RANGE, 1)) == 0
+    picked = sorted(row[0] for row in docs.where(is_picked).select(key).distinct().collect())
+    starts = picked[KEYS_PER_RANGE - 1 :: KEYS_PER_RANGE]
+    table = F.from_json(F.lit(json.dumps(starts)), "array<array<long>>")
+    steps = F.lit([2**bit for bit in reversed(range(len(starts).bit_length() + 1))])
+
+    def advance(n_passed: Column, step: Column) -> Column:
+        return n_passed + F.when(F.get(table, n_passed + step - 1) <= key, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance), len(starts) + 1
+
+
 def pack_sequences(
     docs: DataFrame,
     tokenizer_path: str,
@@ -315,9 +374,9 @@ def pack_sequences(
     documents in order. Sequence ids increase but are not consecutive.
 
     ``truncation_penalty`` is how many tokens of padding it is worth to leave a document in one
-    piece. The cuts are optimal within each run of ``RUN_BYTES`` of text, some thousands of
-    sequences, of which only the last may be left short. Spark samples the id ranges of its tasks
-    anew for every action, so write the result once before using it in several places.
+    piece. The cuts are optimal within each run of up to ``RUN_BYTES`` of text, about a thousand
+    sequences, of which only the last may be left short. Runs depend on the rows alone, so the result
+    is the same however the table is partitioned and whichever tasks are retried.
 
     A null or empty text is just ``end_id``, and a long one continues over many sequences. Rows with
     equal ids are separate documents, and null ids come last. Other columns are ignored, and an
@@ -364,13 +423,16 @@ def pack_sequences(
             )
             n_sequences += len(cuts) - 1
 
-    # The hash spreads equal ids over tasks, and gives a retried task the same order.
-    order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
+    # The hash spreads equal ids over tasks, and gives them an order.
+    doc_id = F.col("doc_id")
+    key = F.array(doc_id.isNull().cast("long"), F.zeroifnull(doc_id), F.xxhash64("text"))
+    rows = docs.select(doc_id.cast("long"), "text")
+    id_range, n_ranges = number_ranges(rows, key)
     return (
-        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("doc_id", "text", F.spark_partition_id().alias("id_range"))
+        rows.select("*", key.alias("key"), id_range.alias("id_range"))
+        .repartitionById(n_ranges, "id_range")
+        .sortWithinPartitions("key")
+        .drop("key")
         .mapInArrow(
             pack_range,
             "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long,"

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, normalizers
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from tallyspark.llm import tokens
 from tests.llm.conftest import ODD_TEXTS, invented_words
@@ -51,6 +51,23 @@ def test_texts_stay_whole_for_a_tokenizer_that_looks_across_words(tokenizer_dir)
     assert encoder.count(pa.array(ODD_TEXTS)).tolist() == expected
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["Los Angeles"]),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("Los", rstrip=True)]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("s A", "")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.FixedLength(5)),
+    ],
+)
+def test_a_tokenizer_that_joins_only_some_words_is_counted_right(tokenizer_dir, change):
+    tokenizer, text = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), "To Los Angeles now"
+    change(tokenizer)
+    encoder = tokens.Encoder(tokenizer.to_str().encode(), is_sentencepiece=False)
+    assert not encoder.can_cut
+    assert encoder.count(pa.array([text])).tolist() == [len(tokenizer.encode(text))]
+
+
 def test_a_long_text_is_spread_over_batches_of_equal_bytes():
     texts = pa.array(["a", " ".join(invented_words(5000, seed=1)), "b"])
     batches = tokens.word_batches(texts, tokens.WORD_ENDS, batch_bytes=1000)
@@ -128,6 +145,26 @@ def test_documents_are_only_cut_after_sentences(documents, tokenizer_dir):
     assert last_ids == {1, *whole_text_encoder(path)(".")}
 
 
+def test_a_sentence_that_fits_a_sequence_is_never_cut(documents, tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    rows = [(n, (" word" * (3 * n + 10) + ".") * 4) for n in range(38)]
+    pieces = tokens.pack_sequences(documents(rows), path, end_id=1, length=128).collect()
+    assert all(piece.start % (3 * piece.doc_id + 11) == 0 for piece in pieces)
+
+
+def test_packing_depends_on_the_rows_alone(documents, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "DOCUMENTS_PER_RANGE", 40)
+    rows = [(n % 250 or None, " ".join(invented_words(n % 30, n)) + ".") for n in range(300)]
+    pack = partial(tokens.pack_sequences, tokenizer_path=f"{tokenizer_dir}/byte_bpe_50k.json")
+    first, again = (
+        pack(table, end_id=1, length=200).orderBy("sequence_id", "offset").collect()
+        for table in (documents(rows), documents(reversed(rows)).repartition(7))
+    )
+    assert first == again and len({piece.sequence_id >> 32 for piece in first}) > 3
+    ids = [piece.doc_id for piece in first if piece.start == 0]
+    assert ids == [*sorted(doc_id for doc_id, _ in rows if doc_id), None, None]
+
+
 def test_sample_documents_pack_with_little_padding(spark, sample_dir, tokenizer_dir):
     encode = whole_text_encoder(f"{tokenizer_dir}/byte_bpe_50k.json")
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
