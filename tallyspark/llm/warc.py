@@ -28,7 +28,7 @@ import pyarrow as pa
 import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,6 +39,8 @@ from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 ARCHIVE_BYTES = 64 << 20
 READ_BATCH_BYTES = 4 << 20
 MIN_REVISIT_BYTES = 1000
+MAX_BROADCAST_BYTES = 64 << 20
+BYTES_PER_ROW = 128
 # The standard's name for a revisit that leaves out a payload which is stored elsewhere.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_INFO = b"software: tallyspark\r\nformat: WARC File Format 1.1\r\n"
@@ -89,15 +91,13 @@ def format_record(fields: dict[str, object], block: bytes) -> bytes:
 
 
 def page_records(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[tuple[dict, bytes]]:
-    """Yield the index entry and the record of each page. Identical pages must be adjacent."""
-    previous, copy = None, 0
+    """Yield the index entry and the record of each of the ``n_copies`` of each distinct page."""
     for batch in batches:
-        for page, html in zip(batch.drop_columns("payload").to_pylist(), batch["payload"]):
+        pages = zip(batch.drop_columns("payload").to_pylist(), batch["payload"])
+        copies = ((page, html, n) for page, html in pages for n in range(page["n_copies"]))
+        for page, html, copy in copies:
             payload = html.as_py()
             identity = (date, page["digest"], page["page_id"], page["url"])
-            copy = copy + 1 if identity == previous else 0
-            previous = identity
-
             original = page["original"] or page
             own_id = record_id(*identity, copy)
             original_id = record_id(date, page["digest"], original["page_id"], original["url"], 0)
@@ -216,19 +216,28 @@ def write_warc(
         F.when(F.col("url") != "", F.col("url")).otherwise("about:blank").alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    is_large = F.length("payload") >= min_revisit_bytes
+    is_large, size = F.length("payload") >= min_revisit_bytes, Observation()
+    row_bytes = F.zeroifnull(F.octet_length("original.url")) + BYTES_PER_ROW
     repeated = (
         rows.select("digest", F.when(is_large, F.struct("page_id", "url")).alias("page"))
         .groupBy("digest")
         .agg(F.max("page").alias("original"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
+        .observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
         .checkpoint()
     )
+    # Identical rows are merged first, so that one task numbers all their records.
+    distinct = rows.groupBy("page_id", "url", "digest").agg(
+        F.first("payload").alias("payload"), F.count("*").alias("n_copies")
+    )
+    originals = repeated.drop("n_rows")
+    if size.get["bytes"] <= MAX_BROADCAST_BYTES:
+        paired = distinct.join(F.broadcast(originals), "digest", "left")
+    else:
+        salt_by = ["page_id", "url"]
+        paired = salted_join(distinct, originals, ["digest"], repeated, "left", salt_by=salt_by)
     (
-        salted_join(
-            rows, repeated.drop("n_rows"), ["digest"], repeated, "left", salt_by=["page_id", "url"]
-        )
-        .sortWithinPartitions("page_id", "url", "digest")
+        paired.sortWithinPartitions("page_id", "url", "digest")
         .mapInArrow(write_partition, from_arrow_schema(INDEX_SCHEMA))
         .write.parquet(f"{folder}/index")
     )

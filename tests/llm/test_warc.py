@@ -1,5 +1,6 @@
 """Archives give back every page, and can be read by their index with a plain Zstandard decoder."""
 
+import hashlib
 import random
 import struct
 from collections import Counter
@@ -40,6 +41,26 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, monkeypatch):
     }
 
 
+@pytest.mark.parametrize("max_broadcast", [-1, 2**20])
+def test_repeated_rows_in_many_files_match_plain_python(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(warc, "MAX_BROADCAST_BYTES", max_broadcast)
+    monkeypatch.setattr("tallyspark.operators.skew.ROWS_PER_SALT", 10)
+    rng = random.Random(4)
+    payloads = [None, "", "a" * 999, "a" * 1000, "b" * 1000, "\xe9" * 500]
+    rows = [(rng.randrange(6), rng.choice("xy"), rng.choice(payloads)) for _ in range(40)] * 4
+    spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(f"{tmp_path}/pages.parquet")
+
+    expected, responses = [], {}
+    for page_id, _, html in sorted(rows, key=lambda row: row[:2], reverse=True):
+        payload = (html or "").encode()
+        refers_to = responses.get(payload) if len(payload) >= 1000 else None
+        responses.setdefault(payload, page_id)
+        kind = "response" if refers_to is None else "revisit"
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, refers_to))
+    result = warc.archive_round_trip(spark, str(tmp_path)).collect()
+    assert Counter(map(tuple, result)) == Counter(expected)
+
+
 def test_files_start_with_a_dictionary_and_have_one_frame_per_record(spark, sample_dir, tmp_path):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
     index = warc.write_warc(pages, str(tmp_path), CAPTURED_AT).collect()
