@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences: filter, deduplicate, redact and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+works on whole texts of any length, and turns an empty table into an empty one.
 
     python corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -21,7 +22,10 @@ from tallyspark.workspace import new_work_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and outliers within their language and source."""
+    """Drop null, short and repetitive texts, and outliers within their language and source.
+
+    A null language or source is a value like any other, and repeated rows stay or go together.
+    """
     # The operators see only the columns they need, so that theirs cannot replace any of ours.
     rows = docs.select("text", "lang", "source", F.struct("*").dropFields("text").alias("rest"))
     kept = flag_outliers(add_text_statistics(rows)).where(F.col("kept"))
@@ -31,8 +35,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near duplicates.
 
-    A row without an id stays unless its group has a row with one. Texts without words are
-    duplicates of nothing.
+    A row without an id stays unless its group has a row with one, and of repeated rows one stays.
+    Null texts and those without words are duplicates of nothing.
     """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("copy") == 0)
@@ -41,7 +45,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 words or more that occurred before; documents left empty by it go."""
+    """Cut out passages of 20 words or more that occurred before; documents left empty by it go.
+
+    Null and empty texts stay as they are. Of repeated rows, the first keeps its passages.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     return (
         remove_repeated_passages(rows, window=20)
@@ -53,7 +60,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and null texts stay null."""
+    """Replace personal data by placeholders. All rows stay, repeats too, and nulls stay null."""
     rows = docs.select("text", F.struct("*").dropFields("text").alias("rest"))
     return (
         redact_personal_data(rows)
@@ -64,7 +71,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and return the pieces with checksums."""
+    """Pack all documents into sequences of 2048 tokens, and return the pieces with checksums.
+
+    A null or empty text is just the end token, and a long one continues over many sequences. Rows
+    with equal ids are separate documents, null ids come last, and other columns are ignored.
+    """
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     return pack_sequences(docs, tokenizer, end_id=1).withColumn("ids_crc32", F.crc32("token_ids"))
 
