@@ -4,12 +4,13 @@ Fixed limits only remove the plainly useless: very short and very repetitive tex
 judged against their peers. Each document becomes a vector of transformed statistics, and each
 cohort of documents gets a center and a covariance from the minimum covariance determinant (MCD)
 estimator, which junk cannot drag along. A document with a large Mahalanobis distance is rejected.
-Only Spark's built-in functions are used.
+Every spread and the cutoff are measured on the corpus. Only Spark's built-in functions are used.
 
     python -m tallyspark.llm.quality DOCUMENTS OUTPUT
 """
 
 import argparse
+import functools
 import itertools
 import math
 from collections.abc import Callable
@@ -25,24 +26,27 @@ SYMBOL_PATTERN = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# The least standard deviation that each feature is credited with. Most clean documents have no
-# symbols and no repeated lines at all, so that without it the first of either would be infinitely
-# unusual. This is the regularized MCD of Boudt, Rousseeuw, Vanduffel and Verdonck, 2020.
-LEAST_SPREAD = {
-    "word_length": 0.06,
-    "symbols": 0.04,
-    "capitals": 0.06,
-    "non_letters": 0.06,
-    "repeated_lines": 0.18,
-    "repeated_words": 0.18,
-}
-N_FEATURES = len(LEAST_SPREAD)
+# Beside the mean word length, a feature is the share that one count has of another. The last number
+# is the least that the count can be if it is not 0.
+SHARES = (
+    ("n_symbols", "word_chars", 1),
+    ("n_capitals", "word_chars", 1),
+    ("n_non_letters", "word_chars", 1),
+    ("n_dup_lines", "n_lines", 1),
+    ("n_repeat_words", "n_words", 6),
+)
+N_FEATURES = 1 + len(SHARES)
 # Features are multiples of 1 / GRID. Their sums then do not depend on the order of the rows, and
 # an exact median needs only a bounded table of counts.
 GRID = 1024
 SHELLS_PER_LOG_UNIT = 16
-MAX_STEPS = 20
 MIN_LOG_DET_GAIN = 0.01
+# The bound on the condition number of a covariance of robustly scaled features, as in the
+# regularized MCD of Boudt, Rousseeuw, Vanduffel and Verdonck, 2020.
+MAX_CONDITION = 1000
+# With five texts per feature, a cohort's own fit counts as much as that of the wider cohort.
+EVEN_WEIGHT_TEXTS = 5 * N_FEATURES
+QUARTILE = NormalDist().inv_cdf(0.75)
 MAX_BROADCAST_COHORTS = 20_000
 
 
@@ -108,19 +112,23 @@ def add_text_statistics(docs: DataFrame) -> DataFrame:
 
 def feature_vector() -> Column:
     """Return the statistics as rates, transformed so that their spread hardly depends on level."""
+    roots = [F.sqrt(F.try_divide(part, whole)) for part, whole, _ in SHARES]
+    features = [F.log(F.try_divide("word_chars", "n_words")), *roots]
+    return F.array(*[F.rint(feature * GRID) / GRID for feature in features])
 
-    def root_of_share(part: Column, whole: str) -> Column:
-        return F.sqrt(F.try_divide(part, F.col(whole)))
 
-    features = {
-        "word_length": F.log(F.try_divide("word_chars", "n_words")),
-        "symbols": root_of_share(F.col("n_symbols"), "word_chars"),
-        "capitals": root_of_share(F.col("n_capitals"), "word_chars"),
-        "non_letters": root_of_share(F.col("n_non_letters"), "word_chars"),
-        "repeated_lines": root_of_share(F.col("n_dup_lines"), "n_lines"),
-        "repeated_words": root_of_share(F.col("n_repeat_words"), "n_words"),
-    }
-    return F.array(*[F.rint(features[name] * GRID) / GRID for name in LEAST_SPREAD])
+def zero_noise() -> Column:
+    """Return the variance that each feature hides if its count is 0.
+
+    Most clean texts have no symbol and no repeated line at all. Such a feature has no variance in
+    any MCD subset, which would make the first of either infinitely unusual. But a 0 only says that
+    the rate is below one event per text, so it is given the noise of counting: a quarter of that.
+    """
+    noises = [
+        F.when(F.col(part) == 0, F.try_divide(F.lit(least / 4), whole)).otherwise(0)
+        for part, whole, least in SHARES
+    ]
+    return F.array(F.lit(0.0), *[F.rint(noise * GRID**2) / GRID**2 for noise in noises])
 
 
 def squared_distance() -> Column:
@@ -176,11 +184,13 @@ def cube_root_law(degrees: int) -> NormalDist:
 def fit_cohorts(
     points: DataFrame, sizes: DataFrame, support: float, can_broadcast: bool
 ) -> DataFrame:
-    """Return the MCD ``center`` and ``precision`` of the vectors ``x`` of each ``cohort``.
+    """Return the MCD ``center`` and ``covariance`` of the vectors ``x`` of each ``cohort``.
 
     This is the concentration step of Rousseeuw and Van Driessen, 1999, repeated for all cohorts at
     once: take the ``support`` share of the points nearest to the current estimate and estimate
-    again. It is started from the median and from the mean, and the smaller determinant wins.
+    again. It is started from the median and from the mean, and the smaller determinant wins. A fit
+    ends when a step no longer lowers that. It must, since the diagonal always holds the cohort's
+    mean ``noise`` and a small share of its variances as judged by their quartiles.
 
     Points are never sorted. They are summed up by thin shells of distance, within each task first,
     so that a cohort with a third of all documents shuffles no more than any other.
@@ -195,15 +205,14 @@ def fit_cohorts(
     consistency = support / cube_root_law(N_FEATURES + 2).cdf(
         cube_root_law(N_FEATURES).inv_cdf(support)
     )
-    ridge = [spread**2 for spread in LEAST_SPREAD.values()]
     cells = list(itertools.product(features, features))
     mean = [F.col(f"sum_{i}") / F.col("n") for i in features]
     covariance = [
         consistency * (F.col(f"sum_{min(i, j)}_{max(i, j)}") / F.col("n") - mean[i] * mean[j])
-        + ridge[i] * (i == j)
+        + (F.col("ridge")[i] if i == j else 0)
         for i, j in cells
     ]
-    estimate = [F.array(*mean).alias("center"), invert(F.array(*covariance)).alias("inverse")]
+    estimate = [F.array(*mean).alias("center"), F.array(*covariance).alias("covariance")]
 
     # Shells count in full from the inside out, and the last one by the share that is still wanted.
     model = ["cohort", "start", "log_det"]
@@ -215,115 +224,146 @@ def fit_cohorts(
     shell_sums = [F.sum(term).alias(name) for name, term in moments.items()]
     weighted_sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in moments]
 
-    starts = F.array(F.array(*map(F.median, x)), F.array(*map(F.avg, x)))
-    models = (
+    quartiles = [F.percentile(feature, [0.25, 0.5, 0.75]) for feature in x]
+    # Junk on one side of the median leaves the quartile on the other side alone.
+    variances = [F.pow(F.least(q[1] - q[0], q[2] - q[1]) / QUARTILE, 2) for q in quartiles]
+    noises = [F.avg(F.col("noise")[i]) + 1 / (12 * GRID**2) for i in features]
+    ridge = [noise + v * N_FEATURES / MAX_CONDITION for noise, v in zip(noises, variances)]
+    precision = [1 / (variances[i] + ridge[i]) if i == j else F.lit(0.0) for i, j in cells]
+    starts = F.array(F.array(*[q[1] for q in quartiles]), F.array(*map(F.avg, x)))
+    cohorts = (
         points.groupBy("cohort")
-        .agg(starts.alias("starts"))
-        .select(
-            "cohort",
-            F.posexplode("starts").alias("start", "center"),
-            F.lit([(i == j) / ridge[i] for i, j in cells]).alias("precision"),
-            F.lit(math.inf).alias("log_det"),
-        )
+        .agg(starts, F.array(*precision), F.array(*ridge), F.count("*"))
+        .toDF("cohort", "starts", "precision", "ridge", "n_texts")
         .checkpoint()
     )
-    for _ in range(MAX_STEPS):
+    models = cohorts.select(
+        "cohort",
+        F.posexplode("starts").alias("start", "center"),
+        "precision",
+        F.lit(math.inf).alias("log_det"),
+    )
+    finished = []
+    while not finished or not models.isEmpty():
         if can_broadcast:
             paired = points.join(F.broadcast(models), "cohort")
         else:
             paired = salted_join(points, models, ["cohort"], sizes, "inner")
-        models = (
+        stepped = (
             paired.groupBy(*model, shell.alias("shell"))
             .agg(*shell_sums)
             .withColumn("weight", weight)
             .groupBy(model)
             .agg(*weighted_sums)
-            .select(*model, *estimate)
+            .join(cohorts.select("cohort", "ridge", "n_texts"), "cohort")
+            .select(*model, "n_texts", *estimate)
+            .withColumn("inverse", invert(F.col("covariance")))
             .withColumn("gain", F.col("log_det") - F.col("inverse.log_det"))
-            .select("cohort", "start", "center", "inverse.*", "gain")
+            .select("cohort", "start", "n_texts", "center", "covariance", "inverse.*", "gain")
             .checkpoint()
         )
-        if (models.agg(F.max("gain")).first()[0] or 0) < MIN_LOG_DET_GAIN:
-            break
-    best = F.min_by(F.struct("center", "precision"), F.struct("log_det", "start"))
-    return models.groupBy("cohort").agg(best.alias("best")).select("cohort", "best.*")
+        finished.append(stepped.where(F.col("gain") < MIN_LOG_DET_GAIN))
+        models = stepped.where(F.col("gain") >= MIN_LOG_DET_GAIN).drop("n_texts", "covariance")
+    best = F.min_by(F.struct("n_texts", "center", "covariance"), F.struct("log_det", "start"))
+    fits = functools.reduce(DataFrame.union, finished)
+    return fits.groupBy("cohort").agg(best.alias("best")).select("cohort", "best.*")
 
 
-def flag_outliers(
-    statistics: DataFrame,
-    support: float = 0.6,
-    significance: float = 1e-5,
-    min_documents: int = 50,
-) -> DataFrame:
+def blend_fits(fits: Column) -> list[Column]:
+    """Return ``center``, ``covariance`` and ``own_weight`` from the fits of three nested cohorts.
+
+    A fit counts for more the more texts it has, and leaves the rest to the next wider cohort. The
+    corpus has none, so its covariance is widened instead: a handful of texts rejects nothing.
+    """
+    own, language, corpus = (
+        1 / (1 + F.pow(EVEN_WEIGHT_TEXTS / fits[level]["n_texts"], 4)) for level in range(3)
+    )
+
+    def blended(name: str, widening: Column | int) -> Column:
+        def mix(own_value: Column, i: Column) -> Column:
+            wider = language * fits[1][name][i] + (1 - language) * fits[2][name][i] * widening
+            return own * own_value + (1 - own) * wider
+
+        return F.transform(fits[0][name], mix).alias(name)
+
+    return [blended("center", 1), blended("covariance", 1 / corpus), own.alias("own_weight")]
+
+
+def flag_outliers(statistics: DataFrame, support: float = 0.6, max_ratio: float = 10) -> DataFrame:
     """Add the robust Mahalanobis ``distance`` and the verdict ``kept`` to ``add_text_statistics``.
 
-    A document is compared with those of its ``lang`` and ``source``. If these have fewer than
-    ``min_documents`` different texts that pass the fixed limits, it is compared with its whole
-    language, and failing that with the corpus. If even the corpus is too small, the distance is
-    null and only the fixed limits decide. Every such text is used for fitting, and its copies in
-    one language and source count once. Up to ``1 - support`` of a cohort may be junk. A cohort with
-    normal features loses at most ``significance`` of its documents.
-
-    Rows with ``base_failed`` have a null distance and are not kept. A null language or source is a
-    value like any other. Repeated rows get the same verdict, and an empty table gives no rows.
-    Other columns pass through, except that the added ones replace their namesakes. They are stored
-    in the shared folder on the way, so drop the text first if only the verdicts are wanted.
+    A document is compared with those of its ``lang`` and ``source``. Where these are few, their fit
+    is drawn smoothly towards that of the language, and that towards the corpus; ``own_weight`` is
+    the share that the document's own cohort has in its verdict. Every text that passes the fixed
+    limits is used for fitting, and its copies in one language and source count once. Up to
+    ``1 - support`` of a cohort may be junk.
+
+    Real statistics have far heavier tails than a normal law. So the cutoff is no quantile of one,
+    but ``max_ratio`` times the corpus's median distance, or times 1. The rates of a text that is
+    shorter than the median are noisier by the square root of that ratio, and so is its cutoff.
+
+    Rows with ``base_failed``, such as null and empty texts, have a null distance and are not kept.
+    Long texts are judged whole. A null language or source is a value like any other. Equally
+    distant texts share their place in a fit, repeated rows get the same verdict, and an empty table
+    gives no rows. Other columns pass through, except that the added ones replace their namesakes.
+    They are stored in the shared folder on the way, so drop the text first if only the verdicts are
+    wanted.
     """
-    if not 0.5 <= support < 1 or not 0 < significance < 1:
-        raise ValueError("support must lie in [0.5, 1) and significance between 0 and 1")
+    if not 0.5 <= support < 1 or max_ratio <= 1:
+        raise ValueError("support must lie in [0.5, 1) and max_ratio above 1")
     ensure_checkpoint_dir(statistics.sparkSession)
 
     # A document's cohorts, from the narrowest to the widest. JSON keeps nulls apart from strings.
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
     peers = [F.xxhash64(F.to_json(F.array(*keys))) for keys in ([lang, source], [lang])]
-    rows = statistics.drop("distance", "kept").select(
+    rows = statistics.drop("distance", "own_weight", "kept").select(
         F.struct("*").alias("document"),
         "text_hash",
         F.array(*peers, F.lit(0)).alias("cohorts"),
         F.when(~F.col("base_failed"), feature_vector()).alias("x"),
+        zero_noise().alias("noise"),
         F.monotonically_increasing_id().alias("row_id"),
     )
     rows = rows.checkpoint()
 
-    texts = rows.where(F.col("x").isNotNull()).select("cohorts", "text_hash", "x").distinct()
-    texts = texts.select("cohorts", "x").checkpoint()
-    sizes = (
-        rows.select("cohorts")
-        .unionByName(texts, allowMissingColumns=True)
-        .select(F.explode("cohorts").alias("cohort"), "x")
-        .groupBy("cohort")
-        .agg(F.count_if(F.col("x").isNull()).alias("n_rows"), F.count("x").alias("n_texts"))
-        .checkpoint()
-    )
+    texts = rows.where(F.col("x").isNotNull())
+    texts = texts.select("cohorts", "text_hash", "document.n_words", "x", "noise")
+    texts = texts.distinct().checkpoint()
+    each_cohort = F.posexplode("cohorts").alias("width", "cohort")
+    sizes = rows.select(each_cohort).groupBy("cohort").agg(F.count("*").alias("n_rows"))
+    sizes = sizes.checkpoint()
     can_broadcast = sizes.count() <= MAX_BROADCAST_COHORTS
-    choices = (
-        texts.select("cohorts")
-        .distinct()
-        .select(F.col("cohorts")[0].alias("own"), F.posexplode("cohorts").alias("width", "cohort"))
-        .join(sizes.where(F.col("n_texts") >= min_documents), "cohort")
-        .groupBy("own")
-        .agg(F.min_by("cohort", "width").alias("cohort"))
-        .checkpoint()
-    )
 
-    points = texts.select(F.explode("cohorts").alias("cohort"), "x")
-    chosen = choices.select("cohort").distinct()
-    if can_broadcast:
-        points = points.join(F.broadcast(chosen.checkpoint()), "cohort")
-    else:
-        points = salted_join(points, chosen, ["cohort"], sizes, "inner").checkpoint()
-    models = choices.join(fit_cohorts(points, sizes, support, can_broadcast), "cohort").select(
-        F.col("own").alias("cohort"), "center", "precision"
+    def with_values(table: DataFrame, values: DataFrame, salt_by: str) -> DataFrame:
+        if can_broadcast:
+            return table.join(F.broadcast(values), "cohort", "left")
+        return salted_join(table, values, ["cohort"], sizes, "left", salt_by=[salt_by])
+
+    own = F.col("cohorts")[0]
+    fits = fit_cohorts(texts.select(each_cohort, "x", "noise"), sizes, support, can_broadcast)
+    nested = texts.select("cohorts").distinct().select(own.alias("own"), each_cohort)
+    by_width = F.sort_array(F.collect_list(F.struct("width", "n_texts", "center", "covariance")))
+    models = (
+        with_values(nested, fits, "own")
+        .groupBy(F.col("own").alias("cohort"))
+        .agg(by_width.alias("fits"))
+        .select("cohort", *blend_fits(F.col("fits")))
+        .withColumn("precision", invert(F.col("covariance"))["precision"])
+        .drop("covariance")
+        .checkpoint()
     )
 
-    rows = rows.select("document", "row_id", "x", F.col("cohorts")[0].alias("cohort"))
-    if can_broadcast:
-        paired = rows.join(F.broadcast(models), "cohort", "left")
-    else:
-        paired = salted_join(rows, models, ["cohort"], sizes, "left", salt_by=["row_id"])
-    cutoff = math.sqrt(cube_root_law(N_FEATURES).inv_cdf(1 - significance) ** 3)
-    return paired.select("document.*", F.sqrt(squared_distance()).alias("distance")).withColumn(
-        "kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= cutoff)
+    distance = F.sqrt(squared_distance())
+    fitted = with_values(texts.withColumn("cohort", own), models, "text_hash")
+    logs = [F.rint(F.log1p(value) * GRID) / GRID for value in (distance, F.col("n_words"))]
+    medians = fitted.agg(*map(F.median, logs)).first()
+    usual_distance, usual_words = (math.expm1(median or 0) for median in medians)
+    shortness = F.greatest(F.try_divide(F.lit(usual_words), "n_words"), F.lit(1))
+    cutoff = max_ratio * max(usual_distance, 1) * F.sqrt(shortness)
+    return (
+        with_values(rows.withColumn("cohort", own), models, "row_id")
+        .select("document.*", distance.alias("distance"), "own_weight")
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
     )
 
 
@@ -341,6 +381,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
         "distance",
+        "own_weight",
     )
 
 
@@ -348,12 +389,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Sort documents into kept and rejected.")
     parser.add_argument("documents", help="Parquet table with text, lang and source")
     parser.add_argument("output", help="new folder for the result, partitioned by kept")
-    parser.add_argument("--significance", type=float, default=1e-5, help="larger rejects more")
+    parser.add_argument("--max-ratio", type=float, default=10, help="smaller rejects more")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("quality outliers").getOrCreate()
     statistics = add_text_statistics(spark.read.parquet(args.documents))
-    judged = flag_outliers(statistics, significance=args.significance)
+    judged = flag_outliers(statistics, max_ratio=args.max_ratio)
     judged.write.partitionBy("kept").parquet(args.output)
 
 

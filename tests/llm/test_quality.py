@@ -58,9 +58,11 @@ def test_a_third_of_junk_moves_neither_center_nor_covariance(spark):
     clean = rng.standard_normal((4000, 6)) @ (np.eye(6) + 0.5)
     points = np.vstack([clean, rng.standard_normal((2000, 6)) + [30, -30, 0, 0, 0, 0]])
     table = spark.createDataFrame([(0, x) for x in points.tolist()], "cohort long, x array<double>")
+    table = table.withColumn("noise", F.lit([0.0] * 6))
     sizes = table.groupBy("cohort").agg(F.count("*").alias("n_rows"))
     model = quality.fit_cohorts(table.checkpoint(), sizes, support=0.6, can_broadcast=True).first()
-    stretch = np.linalg.eigvals(np.reshape(model.precision, (6, 6)) @ np.cov(clean.T)).real
+    precision = np.linalg.inv(np.reshape(model.covariance, (6, 6)))
+    stretch = np.linalg.eigvals(precision @ np.cov(clean.T)).real
     assert np.abs(model.center).max() < 0.2
     assert 0.6 < stretch.min() and stretch.max() < 1.1
 
@@ -85,6 +87,49 @@ def test_documents_are_judged_against_their_own_cohort(spark, monkeypatch, max_b
     assert [row.kept for row in verdicts] == [True] * len(kept) + [False] * len(rejected)
 
 
+def squared_distances(points, center, covariance):
+    offsets = points - center
+    return (offsets * np.linalg.solve(covariance, offsets.T).T).sum(axis=1)
+
+
+def numpy_mcd(points, noise, rng):
+    """Concentrate from 30 random starts by sorting, and keep the smallest determinant."""
+    size, fits = round(0.6 * len(points)), []
+    draws = rng.standard_normal((200_000, 6))
+    consistency = 6 / np.sort((draws**2).sum(axis=1))[:120_000].mean()
+    half_spreads = np.diff(np.percentile(points, [25, 50, 75], axis=0), axis=0)
+    variances = (half_spreads.min(axis=0) / 0.6745) ** 2
+    ridge = np.diag(noise.mean(axis=0) + 0.006 * variances + 1 / (12 * 1024**2))
+    for _ in range(30):
+        subset = points[rng.choice(len(points), 7, replace=False)]
+        for _ in range(25):
+            fit = (subset.mean(axis=0), consistency * np.cov(subset.T, bias=True) + ridge)
+            subset = points[np.argsort(squared_distances(points, *fit))[:size]]
+        fits.append(fit)
+    return min(fits, key=lambda fit: np.linalg.det(fit[1]))
+
+
+def test_verdicts_match_a_numpy_mcd_on_real_statistics(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where(F.col("lang") == "en")
+    judged = judge(docs.withColumn("source", F.lit("all"))).where(~F.col("base_failed"))
+    vectors = [quality.feature_vector().alias("x"), quality.zero_noise().alias("noise")]
+    rows = judged.select("text_hash", "n_words", "distance", "kept", *vectors).distinct().collect()
+    points, noise = np.array([row.x for row in rows]), np.array([row.noise for row in rows])
+    center, covariance = numpy_mcd(points, noise, np.random.default_rng(3))
+    distances = np.sqrt(squared_distances(points, center, covariance))
+    assert np.percentile(np.abs(np.log([row.distance for row in rows] / distances)), 95) < 0.15
+
+    n_words = np.array([row.n_words for row in rows])
+    cutoff = 10 * np.median(distances) * np.sqrt(np.maximum(np.median(n_words) / n_words, 1))
+    clear = np.abs(np.log(distances / cutoff)) > 0.2
+    assert clear.mean() > 0.97 and (distances > cutoff).sum() > 10
+    assert all(np.array([row.kept for row in rows])[clear] == (distances <= cutoff)[clear])
+    # Where a feature is hardly ever 0, nearly all of its fitted variance is measured.
+    is_dense = (points > 0).mean(axis=0) > 0.9
+    assert is_dense.sum() == 3
+    assert all(noise.mean(axis=0)[is_dense] < 0.05 * covariance.diagonal()[is_dense])
+
+
 def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     report = quality.quality_report(spark, sample_dir).where(~F.col("base_failed"))
@@ -96,5 +141,6 @@ def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, sample_dir):
 def test_empty_table_and_extra_columns(spark, assert_columns_pass_through):
     assert judge(spark.createDataFrame([], SCHEMA)).collect() == []
     table = spark.createDataFrame([(1, " ".join(invented_words(60, seed=1)), "en", "a")], SCHEMA)
-    assert judge(table).select("distance", "kept").collect() == [(None, True)]
-    assert_columns_pass_through(judge, table, ["n_words", "base_failed", "distance", "kept"])
+    assert judge(table).select("distance", "kept").collect() == [(pytest.approx(0, abs=1e-9), True)]
+    added = ["n_words", "base_failed", "distance", "own_weight", "kept"]
+    assert_columns_pass_through(judge, table, added)
