@@ -50,14 +50,13 @@ def groups_with(few: DataFrame, groups: DataFrame, members: Members) -> DataFram
     return groups.dropna(how="all", subset=marks)
 
 
-def cascade(
+def crumbling_regions(
     groups: DataFrame, supports: DataFrame, members: Members, min_support: int, slack: int
 ) -> DataFrame:
-    """Return members that peeling is sure to remove, following chains of any length at once.
+    """Return each ``group`` of each fragile member that is connected to a weak one through such.
 
-    Removals travel through fragile members, which have less than ``slack`` support to spare. Each
-    connected region of them is peeled to its end within one task, or in pieces if it is too large.
-    A task that sees only some of a member's groups may miss a removal, but never makes a wrong one.
+    A fragile member has less than ``slack`` support to spare. It comes with its ``support``, the
+    root that names its region, and that region's ``n_rows``.
     """
     key = list(members[0])
     root = [f"root_{name}" for name in key]
@@ -75,6 +74,25 @@ def cascade(
         F.count("*").alias("n_rows"), F.min("support").alias("weakest")
     )
     crumbling = regions.where(F.col("weakest") < min_support)
+    return salted_join(labelled, crumbling, root, regions, "inner").checkpoint()
+
+
+def cascade(
+    groups: DataFrame, supports: DataFrame, members: Members, min_support: int, slack: int
+) -> DataFrame:
+    """Return members that peeling is sure to remove, following chains of any length at once.
+
+    Removals travel through fragile members, which have less than ``slack`` support to spare. Each
+    connected region of them is peeled to its end within one task, or in pieces if it is too large.
+    A task that sees only some of a member's groups may miss a removal, but never makes a wrong one.
+
+    Members with nothing to spare go with any one of their groups. A connected region of those needs
+    no peeling, and goes as a whole however large it is.
+    """
+    key = list(members[0])
+    root = [f"root_{name}" for name in key]
+    crumbling = crumbling_regions(groups, supports, members, min_support, slack)
+    n_rows, largest = crumbling.agg(F.count("*"), F.zeroifnull(F.max("n_rows"))).first()
 
     def peel_piece(rows: pd.DataFrame) -> pd.DataFrame:
         names = list(rows[key].itertuples(index=False, name=None))
@@ -95,14 +113,13 @@ def cascade(
 
     # Small regions share a task, and a large one is dealt out to several.
     piece = F.pmod(F.xxhash64("group"), F.ceil(F.col("n_rows") / ROWS_PER_PIECE))
-    n_buckets = labelled.count() // ROWS_PER_PIECE * 4 + 1
-    return (
-        salted_join(labelled, crumbling, root, regions, "inner")
-        .groupBy(F.pmod(F.xxhash64(*root, piece), n_buckets).alias("bucket"))
-        .applyInPandas(peel_piece, supports.select(key).schema)
-        .distinct()
-        .checkpoint()
-    )
+    n_buckets = n_rows // ROWS_PER_PIECE * 4 + 1
+    pieces = crumbling.groupBy(F.pmod(F.xxhash64(*root, piece), n_buckets).alias("bucket"))
+    removed = pieces.applyInPandas(peel_piece, supports.select(key).schema)
+    if largest > ROWS_PER_PIECE:
+        doomed = crumbling_regions(groups, supports, members, min_support, slack=1)
+        removed = removed.union(doomed.select(key))
+    return removed.distinct().checkpoint()
 
 
 def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFrame, DataFrame]:

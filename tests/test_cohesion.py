@@ -89,6 +89,18 @@ def test_a_long_tail_takes_few_rounds(spark, sample_dir, tmp_path, monkeypatch,
     assert scans.call_count < 2 * cohesion.ROUNDS_PER_CASCADE
 
 
+def test_a_tail_that_fits_no_task_takes_few_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohesion, "ROWS_PER_PIECE", 1_000)
+    tail = [2, *random.Random(1).sample(range(3, 10**12), 20_000)]
+    pairs = [(0, 1), (1, 2), (2, 0), *itertools.pairwise(tail)]
+    data_dir = deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in pairs])
+    scans = Mock(wraps=cohesion.count_supports)
+    monkeypatch.setattr(cohesion, "count_supports", scans)
+    survivors = cohesion.k_core(spark, data_dir, k=2)
+    assert sorted(survivors.collect()) == [(0, 2, 2), (1, 2, 2), (2, 3, 2)]
+    assert scans.call_count < 2 * cohesion.ROUNDS_PER_CASCADE
+
+
 def test_cascades_in_pieces_make_no_wrong_removal(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(cohesion, "ROUNDS_PER_CASCADE", 1)
     monkeypatch.setattr(cohesion, "ROWS_PER_PIECE", 200)
