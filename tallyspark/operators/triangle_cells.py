@@ -11,14 +11,14 @@ work at any size.
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A cell of this size takes about 200 MB. A hub with a third of all edges can make it twice as large.
+# A cell of this size takes about 200 MB. A hub with a third of all edges can double that.
 EDGES_PER_CELL = 2_000_000
 MAX_COLORS = 8
 
@@ -56,13 +56,32 @@ def count_cell(u: np.ndarray, v: np.ndarray) -> int:
 
 
 def count_in_cells(rows: DataFrame, n_parts: int, rows_per_part: int) -> DataFrame:
-    """Return rows whose ``triangles`` add up to those within each ``part`` of ``rows`` (part, u, v).
+    """Return rows whose ``triangles`` add up to those in each ``part`` of ``rows`` (part, u, v).
 
     Parts are numbered from 0, and ``rows_per_part`` bounds their size. Null ends and self-loops are
     dropped, and repeated or reversed edges count once.
     """
+
+    def count(edges: pa.Table) -> int:
+        return count_cell(edges["u"].to_numpy(), edges["v"].to_numpy())
+
+    edges = rows.select("part", F.col("u").cast("long"), F.col("v").cast("long"))
+    return sum_over_cells(edges, n_parts, rows_per_part, colors_needed(rows_per_part), count)
+
+
+def sum_over_cells(
+    rows: DataFrame,
+    n_parts: int,
+    rows_per_part: int,
+    n_colors: int,
+    count: Callable[[pa.Table], int],
+) -> DataFrame:
+    """Do the same with at least ``n_colors``, and with any ``count`` that is a sum over triangles.
+
+    It gets a cell's rows with all their columns but ``part``.
+    """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_rows, n_colors = n_parts * rows_per_part, colors_needed(rows_per_part)
+    n_rows, columns = n_parts * rows_per_part, rows.drop("part").columns
     n_busy = min(n_partitions, n_rows // MIN_ROWS_PER_TASK)
     while n_parts * math.comb(n_colors + 2, 3) < n_busy and n_colors < MAX_COLORS:
         n_colors += 1
@@ -73,28 +92,30 @@ def count_in_cells(rows: DataFrame, n_parts: int, rows_per_part: int) -> DataFra
     all_triples = itertools.combinations_with_replacement(colors, 3)
     weights = {(a, b, c): 2 - n_colors if a == c else 1 for a, b, c in all_triples}
     triples = [triple for triple, weight in weights.items() if weight]
+    numbers = {triple: number for number, triple in enumerate(triples)}
     cells_by_colors = [
-        [triples.index(triple) for c in colors if (triple := tuple(sorted((a, b, c)))) in triples]
+        [numbers[triple] for c in colors if (triple := tuple(sorted((a, b, c)))) in numbers]
         for a in colors
         for b in colors
     ]
 
     def count_batches(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies are dropped as they arrive, since one repeated edge may be most of a cell.
-        tables = (pa.table(batch).group_by(["u", "v"], use_threads=False) for batch in batches)
+        tables = (pa.table(batch).group_by(columns, use_threads=False) for batch in batches)
         edges = pa.concat_tables(table.aggregate([]) for table in tables)
         part, number = divmod(key[0].as_py(), len(triples))
-        found = weights[triples[number]] * count_cell(edges["u"].to_numpy(), edges["v"].to_numpy())
+        found = weights[triples[number]] * count(edges)
         yield pa.record_batch({"part": [part], "triangles": [found]})
 
-    u, v = F.col("u").cast("long"), F.col("v").cast("long")
+    u, v = F.col("u"), F.col("v")
     table = F.expr(str(cells_by_colors).replace("[", "array(").replace("]", ")"))
     own_cells = table[F.pmod(F.hash(u), n_colors) * n_colors + F.pmod(F.hash(v), n_colors)]
     n_tasks = min(n_parts * len(triples), max(n_partitions, n_rows * n_colors // EDGES_PER_CELL))
     return (
         rows.where(u != v)
         .withColumn("cell", F.explode(own_cells))
-        .select((F.col("part").cast("int") * len(triples) + F.col("cell")).alias("cell"), u, v)
+        .withColumn("cell", F.col("part").cast("int") * len(triples) + F.col("cell"))
+        .drop("part")
         .repartitionById(n_tasks, "cell")
         .groupBy("cell")
         .applyInArrow(count_batches, "part long, triangles long")

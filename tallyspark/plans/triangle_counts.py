@@ -2,16 +2,19 @@
 
 A triangle is a set of three pairwise joined vertices. Direction, repeated edges, self-loops and
 rows with a null end never change a count. Unless a job says otherwise, it reads ``graph_edges``
-(u, v) from ``data_dir``. Jobs that are given the same ``graph_dir`` share one stored, bucketed table
-of neighbor lists, which the first of them builds.
+(u, v) from ``data_dir``. Jobs that are given the same ``graph_dir`` share one stored, bucketed
+table of neighbor lists, which the first of them builds.
 
     python -m tallyspark.plans.triangle_counts vertex_clustering DATA_DIR OUTPUT
 """
 
 import argparse
 import functools
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from tallyspark.functions.coloring import COLOR_HASHES, affine_color
 from tallyspark.functions.parsing import WORD_SEPARATOR, parse_edge
 from tallyspark.operators.graph_store import load_graph
 from tallyspark.operators.skew import salted_join
+from tallyspark.operators.triangle_cells import colors_needed, sum_over_cells
 from tallyspark.operators.triangles import build_graph, count_triangles
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
@@ -32,6 +36,12 @@ PARTS_PER_BLOCK = 200
 # The kinds of links in the graph that stands in for the cliques of large orders.
 SHARED_ORDER, LOOSE_BETWEEN, LOOSE_FROM_PART = 0, 1, 2
 
+# A cell's matrices have about this many rows. In them, so many steps cost as much as one triangle
+# that is listed. The number of cells is the cube of the colors, which bounds those.
+CLASSES_PER_CELL = 2_000
+PRODUCTS_PER_TRIANGLE = 1_000
+MAX_MATRIX_COLORS = 64
+
 
 def triangle_count(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Return one row with the graph's exact number of ``triangles``."""
@@ -304,6 +314,70 @@ def merge_twins(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return class_of.select("part", "twins").checkpoint(), pairs_within(baskets).distinct()
 
 
+def weigh_by_products(links: pa.Table) -> int:
+    """Weigh all triangles of one cell by matrix products, without looking at any one of them."""
+    columns = ("u", "v", "n_u", "n_v", "kind", "weight")
+    u, v, n_u, n_v, kind, weight = (links[name].to_numpy() for name in columns)
+    from_part = kind == LOOSE_FROM_PART
+    classes = np.unique(np.append(u[~from_part], v))
+    a, b = np.searchsorted(classes, u).clip(max=len(classes) - 1), np.searchsorted(classes, v)
+    is_shared, n_parts = kind == SHARED_ORDER, np.zeros(len(classes))
+    n_parts[a[is_shared]], n_parts[b[is_shared]] = n_u[is_shared], n_v[is_shared]
+
+    # For every two classes, the ways between them through a third class, and through a loose part.
+    shared, through_part = np.zeros((2, len(classes), len(classes)))
+    shared[a[is_shared], b[is_shared]] = shared[b[is_shared], a[is_shared]] = 1
+    through_class = ((shared * n_parts) @ shared)[a, b].astype(np.int64)
+    rows = np.unique(u[from_part], return_inverse=True)[1]
+    for first in range(0, rows.max(initial=-1) + 1, CLASSES_PER_CELL):
+        some = (first <= rows) & (rows < first + CLASSES_PER_CELL)
+        loose = np.zeros((rows[some].max() - first + 1, len(classes)))
+        loose[rows[some] - first, b[from_part][some]] = weight[from_part][some]
+        through_part += loose.T @ loose
+    return (
+        (n_u * n_v * through_class)[is_shared].sum() // 3
+        + (weight * through_class)[kind == LOOSE_BETWEEN].sum()
+        + through_part[a[is_shared], b[is_shared]].astype(np.int64).sum()
+    )
+
+
+def weigh_triangles(links: DataFrame, n_loose_parts: int) -> DataFrame:
+    """Return rows that add up to the ``triangles`` of parts which those of ``links`` stand for.
+
+    Large orders that overlap irregularly leave about a class per part, and nearly every two classes
+    linked. Matrix products then cost far less than listing the triangles.
+    """
+    n_links, n_shared, n_classes = links.agg(
+        F.count("*"),
+        F.count_if(F.col("kind") == SHARED_ORDER),
+        F.approx_count_distinct("v", 0.02),
+    ).first()
+    n_colors = max(colors_needed(n_links), math.ceil(3 * n_classes / CLASSES_PER_CELL))
+    n_products = (n_classes + n_loose_parts) * n_classes**2
+    if n_products < PRODUCTS_PER_TRIANGLE * n_shared**1.5 and n_colors <= MAX_MATRIX_COLORS:
+        sizes = [F.col("a.n").alias("n_u"), F.col("b.n").alias("n_v")]
+        rows = links.select(F.lit(0).alias("part"), "u", "v", *sizes, "kind", "weight")
+        return sum_over_cells(rows, 1, n_links, n_colors, weigh_by_products).select("triangles")
+
+    # Each side of a triangle knows the parts at its two ends, which gives those opposite it.
+    kinds, weights, n_parts = F.sort_array("kind"), F.col("weight"), F.col("n_parts")
+    in_all = F.shiftright(n_parts[0] + n_parts[1] + n_parts[2], 1)
+    opposite = [in_all - n_parts[side] for side in range(3)]
+    across_classes = (
+        F.when(kinds == F.lit([SHARED_ORDER] * 3), opposite[0] * opposite[1] * opposite[2])
+        .when(
+            kinds == F.lit([SHARED_ORDER, SHARED_ORDER, LOOSE_BETWEEN]),
+            sum(weights[side] * opposite[side] for side in range(3)),
+        )
+        .when(
+            kinds == F.lit([SHARED_ORDER, LOOSE_FROM_PART, LOOSE_FROM_PART]),
+            sum(weights[side] * weights[(side + 1) % 3] for side in range(3)),
+        )
+    )
+    listed = build_graph(links, carry=["kind", "weight", "n_parts"]).triangles
+    return listed.select(across_classes.alias("triangles"))
+
+
 def count_with_cliques(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Return ``n_edges`` and ``triangles`` of ``edges`` plus a clique per order of ``members``.
 
@@ -352,30 +426,13 @@ def count_with_cliques(edges: DataFrame, members: DataFrame) -> DataFrame:
         .checkpoint()
     )
 
-    # Each side of a triangle knows the parts at its two ends, which gives those opposite it.
-    kinds, weights, n_parts = F.sort_array("kind"), F.col("weight"), F.col("n_parts")
-    in_all = F.shiftright(n_parts[0] + n_parts[1] + n_parts[2], 1)
-    opposite = [in_all - n_parts[side] for side in range(3)]
-    across_classes = (
-        F.when(kinds == F.lit([SHARED_ORDER] * 3), opposite[0] * opposite[1] * opposite[2])
-        .when(
-            kinds == F.lit([SHARED_ORDER, SHARED_ORDER, LOOSE_BETWEEN]),
-            sum(weights[side] * opposite[side] for side in range(3)),
-        )
-        .when(
-            kinds == F.lit([SHARED_ORDER, LOOSE_FROM_PART, LOOSE_FROM_PART]),
-            sum(weights[side] * weights[(side + 1) % 3] for side in range(3)),
-        )
-    )
-    weighted = build_graph(links, carry=["kind", "weight", "n_parts"]).triangles
-
-    n, n_pairs = F.col("n").cast("decimal(12, 0)"), a["n"] * b["n"]
+    n, n_pairs, weights = F.col("n").cast("decimal(12, 0)"), a["n"] * b["n"], F.col("weight")
     terms = [
         count_triangles(loose.select("u", "v")),
         class_of.select("twins.*").distinct().select(n * (n - 1) / 2, n * (n - 1) * (n - 2) / 6),
         overlaps.select(n_pairs, F.shiftright(n_pairs * (a["n"] + b["n"] - 2), 1)),
         tallies.select(F.lit(0), F.shiftright(weights * (weights - 1), 1)),
-        weighted.select(F.lit(0), across_classes),
+        weigh_triangles(links, centers.count()).select(F.lit(0), "triangles"),
     ]
     return functools.reduce(DataFrame.union, terms).agg(
         *[F.sum(name).cast("long").alias(name) for name in ("n_edges", "triangles")]

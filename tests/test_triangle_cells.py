@@ -2,13 +2,16 @@
 
 import itertools
 import math
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import triangle_cells
-from tallyspark.plans import triangle_estimates
+from tallyspark.plans import triangle_counts, triangle_estimates
 from tests import brute_force
+from tests.tables import deliver
 
 ESTIMATES = [
     triangle_estimates.approx_triangles_edge_partitions,
@@ -44,6 +47,24 @@ def test_an_estimate_by_cells_stores_nothing(spark, awkward_dir, monkeypatch, wo
     assert work["written"] == 0 and work["shuffled"] < 2 * len(brute_force.read_pairs(awkward_dir))
 
 
+@pytest.mark.parametrize("products_per_triangle", [0, 10**9])
+def test_irregular_large_orders_by_products_and_by_listing(
+    spark, tmp_path, monkeypatch, products_per_triangle
+):
+    monkeypatch.setattr(triangle_counts, "PRODUCTS_PER_TRIANGLE", products_per_triangle)
+    monkeypatch.setattr(triangle_counts, "CLASSES_PER_CELL", 50)
+    monkeypatch.setattr(triangle_counts, "PARTS_PER_BLOCK", 20)
+    rng, joined = random.Random(1), np.zeros((300, 300), dtype=np.int64)
+    orders = [rng.sample(range(300), size) for size in [70] * 7 + [2, 3, 9] * 60]
+    for parts in orders:
+        joined[np.ix_(parts, parts)] = 1
+    np.fill_diagonal(joined, 0)
+    deliver(tmp_path, "lineitem", [(n, part) for n, parts in enumerate(orders) for part in parts])
+    assert triangle_counts.ordered_together_triangles(spark, str(tmp_path)).collect() == [
+        (joined.any(axis=0).sum(), joined.sum() // 2, (joined @ joined * joined).sum() // 6)
+    ]
+
+
 def test_cells_stay_bounded_around_a_hub(spark, monkeypatch):
     monkeypatch.setattr(triangle_cells, "EDGES_PER_CELL", 10_000)
     monkeypatch.setattr(triangle_cells, "count_cell", lambda u, v: len(u))
