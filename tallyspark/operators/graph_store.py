@@ -80,7 +80,7 @@ def stored_graph(spark: SparkSession, edges_path: str, graph_dir: str) -> Graph:
 
 
 def load_graph(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> Graph:
-    """Return the graph of ``graph_edges``: from the store in ``graph_dir``, or built for one job."""
+    """Return the graph of ``graph_edges`` from the store in ``graph_dir``, or built just once."""
     path = f"{data_dir}/graph_edges.parquet"
     if graph_dir is None:
         return triangles.build_graph(spark.read.parquet(path))

@@ -129,11 +129,11 @@ class BatchLog:
         snapshot, merged = f"snapshot-{self.new_attempt()}", parts[-n_merged:]
         for table in self.tables:
             self.totals(table, merged).write.parquet(self.part_dir(table, snapshot))
-        self.read("batches", merged).repartition(1).write.parquet(self.part_dir("batches", snapshot))
+        self.read("batches", merged).coalesce(1).write.parquet(self.part_dir("batches", snapshot))
         return [*parts[:-n_merged], snapshot]
 
     def commit(self, attempt: str, batch_id: int, until: int | None, sizes: DataFrame) -> dict:
-        """Log a batch with its ``sizes``: rows of ``port``, ``batch_time``, ``n_items``, ``n_rows``.
+        """Log a batch with ``sizes``: rows of ``port``, ``batch_time``, ``n_items``, ``n_rows``.
 
         Returns their ``n_items`` in all and their latest ``time`` as text.
         """

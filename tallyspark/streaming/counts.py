@@ -74,7 +74,8 @@ def stream_length(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, **run_options
 ) -> DataFrame:
     """Return ``n_items``, the number of items of any value so far."""
-    return range_length(spark, data_dir, work_dir, MIN_ITEM, MAX_ITEM, **run_options).toDF("n_items")
+    length = range_length(spark, data_dir, work_dir, MIN_ITEM, MAX_ITEM, **run_options)
+    return length.toDF("n_items")
 
 
 def largest_item(

@@ -173,7 +173,7 @@ def read_batch_sizes(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Return each ``port`` and rejected ``line`` of a feed's committed batches with its ``freq``."""
+    """Return each ``port`` and rejected ``line`` of the committed batches with its ``freq``."""
     table = "rejected" if has_part_file(spark, f"{work_dir}/rejected/*") else "counts"
     lines = BatchLog(spark, work_dir, {table: LINE_COUNTS}).read(table)
     rejected = lines.where(F.col("item").isNull())

@@ -76,7 +76,7 @@ class Feed:
         if self.source_format in TABLES:
             return self.own_rows(open_stream(spark, self.table_path, TABLES[self.source_format][1]))
         if self.source_format == "text":
-            # An item takes two bytes, so several files in a batch hold a 16th of a threshold at most.
+            # An item takes two bytes, so a batch of several files has a 16th of a threshold at most.
             batch_bytes = BYTES_PER_BATCH if threshold is None else max(threshold // 8, 1)
             lines = open_stream(spark, self.source, "line string", "text", batch_bytes)
         elif self.source_format == "socket" and self.port is not None and follow:
@@ -98,7 +98,7 @@ class Feed:
 
 
 def footer_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``file`` the times and size of its row groups, or nulls if its footer can't tell."""
+    """Give each ``file`` its row groups' times and sizes, or nulls if its footer can't tell."""
     time = pa.timestamp("us", "UTC")
     schema = pa.schema({"file": pa.string(), "first_time": time, "last_time": time, "n_rows": "i8"})
 

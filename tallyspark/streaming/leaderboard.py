@@ -56,7 +56,7 @@ class Standing(NamedTuple):
 
 
 def highest(rows: DataFrame, k: int, *keys: str) -> DataFrame:
-    """Keep the ``k`` items with the highest ``freq`` per ``keys``, and give them their ``place``."""
+    """Keep the ``k`` items with the highest ``freq`` per ``keys``, and add their ``place``."""
     ranking = Window.partitionBy(*keys).orderBy(F.desc("freq"), "item")
     return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
 
@@ -187,9 +187,9 @@ def live_top_k_history(
     log = BatchLog(spark, claim_work_dir(spark, work_dir, "top_k_history", **settings), TABLES)
 
     def store(rows: DataFrame, attempt: str) -> DataFrame:
-        item = F.col("item")
+        item, time = F.col("item"), F.unix_micros("batch_time").alias("time")
         counts = (
-            rows.select("port", feed.item().alias("item"), F.unix_micros("batch_time").alias("time"))
+            rows.select("port", feed.item().alias("item"), time)
             .where(item.isNotNull())
             .groupBy("port", F.when(item.between(left, right), item).alias("item"), "time")
             .agg(F.count("*").alias("freq"))

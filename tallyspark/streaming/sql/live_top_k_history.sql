@@ -1,7 +1,8 @@
 -- An item keeps a frequency from one occurrence to its next. With it, the item is off the list once
 -- 20 rivals are ahead: smaller items that have reached it, or larger ones that have passed it.
 WITH occurrences AS (
-    SELECT port, item, batch_time, row_number() OVER own AS freq, lead(batch_time) OVER own AS next_time
+    SELECT port, item, batch_time, row_number() OVER own AS freq,
+        lead(batch_time) OVER own AS next_time
     FROM stream_items
     WHERE item BETWEEN 1 AND 1000000000
     WINDOW own AS (PARTITION BY port, item ORDER BY batch_time)

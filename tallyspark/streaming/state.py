@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -96,7 +97,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def state_off_heap(spark: SparkSession) -> AbstractContextManager:
-    """Keep the state of queries started inside in RocksDB, since it outgrows the executors' heap."""
+    """Keep the state of queries started inside in RocksDB, since it outgrows the heap."""
     return default_settings(spark, ROCKSDB_SETTINGS)
 
 
@@ -139,12 +140,13 @@ def keep_totals(
     """
     spark, checkpoint = totals.sparkSession, f"{work_dir}/checkpoint"
     writer = totals.writeStream.outputMode("update").format("noop")
+    writer = writer.option("checkpointLocation", checkpoint)
     with default_settings(spark, SHORT_RUN_SETTINGS if idle_seconds is None else {}):
-        run_query(writer.option("checkpointLocation", checkpoint), idle_seconds, read_only=read_only)
+        run_query(writer, idle_seconds, read_only=read_only)
     try:
         # Spark numbers stateful operators from the top, so the aggregation is the first.
         state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
-    except Exception as error:
+    except (Py4JJavaError, PySparkException) as error:
         if "STDS_COMMITTED_BATCH_UNAVAILABLE" not in str(error):
             raise
         return spark.createDataFrame([], totals.schema)

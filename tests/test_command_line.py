@@ -30,6 +30,7 @@ from tallyspark.streaming import counts, feeds, summaries, timeline, triangles
         (sketches, "top_k_relative_error --widths 3 5 7", 3),
         (text_files, "edge_file_audit", 4),
         (counts, "distinct_items --left 1 --right 4", 4),
+        (counts, "item_frequencies --left 1 --right 4 --follow 0", 4),
         (timeline, "consume_until --thresholds 1 2 3", 3),
         (summaries, "count_sketch --width 2", 8),
         (triangles, "stream_triangle_estimate --colors 2", 1),

@@ -25,7 +25,7 @@ def test_jobs_that_share_a_store_match_their_sql(spark, awkward_dir, tmp_path, r
     if is_huge:
         request.getfixturevalue("tiny_limits")
     for job in SHARING_JOBS:
-        assert_matches_sql(job(spark, awkward_dir, graph_dir=f"{tmp_path}/o'clock"), job, awkward_dir)
+        assert_matches_sql(job(spark, awkward_dir, graph_dir=f"{tmp_path}/it's"), job, awkward_dir)
     assert len(list(tmp_path.glob("*/*/lists-*"))) == 1
     assert spark.catalog.listTables() == []
 
@@ -54,7 +54,8 @@ def test_the_store_follows_its_table_and_survives_a_crash(spark, tmp_path, monke
     def count():
         return triangle_counts.triangle_count(spark, str(tmp_path), f"{tmp_path}/store").first()[0]
 
-    deliver(tmp_path, "graph_edges", [(*pair, day(3)) for pair in itertools.combinations(range(4), 2)])
+    clique = itertools.combinations(range(4), 2)
+    deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in clique])
     assert count() == 4
     deliver(tmp_path, "graph_edges", [(9, 0, day(4)), (9, 1, day(4))])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -67,7 +68,8 @@ def test_a_large_delivery_shuffles_no_stored_history(spark, tmp_path, monkeypatc
     monkeypatch.setattr(edge_stream, "MAX_LISTED_VERTICES", 0)
     monkeypatch.setattr(edge_stream, "MAX_BROADCAST_VERTICES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 1_000)
-    rows = [(n, n + 1, day(3)) for n in range(50_000)] + [(-1, -n, day(3)) for n in range(2, 25_000)]
+    rows = [(n, n + 1, day(3)) for n in range(50_000)]
+    rows += [(-1, -n, day(3)) for n in range(2, 25_000)]
     data_dir, work_dir = deliver(tmp_path, "graph_edges", rows), str(tmp_path / "state")
     edge_stream.stream_triangle_count(spark, data_dir, work_dir)
     stored = spark.read.parquet(f"{work_dir}/edges")

@@ -1,4 +1,4 @@
-"""Jobs that follow a table, stop at a threshold or run for long must not read what they don't need."""
+"""Jobs that follow a table, stop at a threshold or run for long read only what they need."""
 
 import math
 import random
@@ -65,7 +65,7 @@ def test_a_followed_table_that_is_still_empty(spark, tmp_path):
 @pytest.mark.parametrize(
     "job, n_read", [(counts.item_frequencies, 50), (counts.distinct_item_count, 1)]
 )
-def test_an_answer_reads_only_the_latest_state(spark, tmp_path, monkeypatch, work_done, job, n_read):
+def test_an_answer_reads_only_the_last_state(spark, tmp_path, monkeypatch, work_done, job, n_read):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
     session.conf.set("spark.sql.streaming.stateStore.minDeltasForSnapshot", "3")
@@ -87,7 +87,7 @@ def test_an_answer_reads_only_the_latest_state(spark, tmp_path, monkeypatch, wor
 
 
 def spoil_data_pages(path):
-    """Overwrite all of a Parquet file but its footer, so that any attempt to read its rows fails."""
+    """Overwrite all of a Parquet file but its footer, so that reading any of its rows fails."""
     content = path.read_bytes()
     n_data = len(content) - 12 - pq.read_metadata(path).serialized_size
     path.write_bytes(content[:4] + b"\xff" * n_data + content[4 + n_data :])
@@ -129,7 +129,8 @@ def test_a_threshold_in_any_layout_and_raised_or_lowered(spark, awkward_dir, tmp
 
     for threshold in (700, 3000, 1500, 10**6):
         last_time = times[threshold - 1] if threshold <= len(times) else parsed[-1].batch_time
-        taken = feeds.consume_feed(spark, str(tmp_path), work_dir=f"{tmp_path}/w", threshold=threshold)
+        options = {"work_dir": f"{tmp_path}/state", "threshold": threshold}
+        taken = feeds.consume_feed(spark, str(tmp_path), **options)
         assert {row[:2]: row.freq for row in taken.collect()} == Counter(
             row[1:] for row in parsed if row.batch_time <= last_time
         )
@@ -224,8 +225,9 @@ def test_late_rows_and_crashes_leave_the_history_of_the_list_right(
 
 def test_the_list_of_a_followed_line_feed_stops_at_the_threshold(spark, tmp_path):
     lines = [(0, 1, second(n // 2), str(x)) for n, x in enumerate([5, "x", 6, 6, 5, 5, 7, 7])]
-    source, options = deliver(tmp_path, "stream_lines", lines), "--source-format capture --follow"
-    leaderboard.main(["1", "9", "1", source, f"{tmp_path}/out", *options.split(), "--threshold", "4"])
+    options = ["--source-format", "capture", "--follow", "--threshold", "4"]
+    source = deliver(tmp_path, "stream_lines", lines)
+    leaderboard.main(["1", "9", "1", source, f"{tmp_path}/out", *options])
     history = spark.read.parquet(f"{tmp_path}/out/history")
     assert sorted_rows(history.toArrow()) == [
         (1, 5, second(0), 1, second(1)),
