@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyspark.workspace import qualified
+
 # Small pages let a scan for a few keys skip most of each sorted file.
 ROWS_PER_PAGE = 2_000
 
@@ -27,7 +29,8 @@ class BucketedTable(NamedTuple):
     @contextmanager
     def registered(self, spark: SparkSession) -> Iterator[str]:
         name, keys = f"tallyspark_{uuid.uuid4().hex}", ", ".join(self.keys)
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        # The catalog would look for a relative path in its warehouse.
+        location = qualified(spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"""
             CREATE TABLE {name} ({self.schema}) USING parquet

@@ -32,6 +32,13 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with the file system and working folder that Spark's readers would assume."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(location).toString()
+
+
 def has_part_file(spark: SparkSession, folder: str) -> bool:
     """Tell whether Spark has finished writing a file in ``folder``, without running a job."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/part-*")

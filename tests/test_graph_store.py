@@ -1,6 +1,7 @@
 """Stored, bucketed graphs: right results, no stale lists, and no shuffle of what is stored."""
 
 import itertools
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def test_jobs_that_share_a_store_match_their_sql(spark, awkward_dir, tmp_path, r
 
 
 def test_a_truss_and_an_empty_graph_from_the_store(spark, awkward_dir, empty_dir, tmp_path):
-    stored = cohesion.k_truss(spark, awkward_dir, graph_dir=str(tmp_path))
+    stored = cohesion.k_truss(spark, awkward_dir, graph_dir=os.path.relpath(tmp_path))
+    assert list(tmp_path.glob("*/lists-*/*.parquet"))
     assert sorted(stored.collect()) == sorted(cohesion.k_truss(spark, awkward_dir).collect())
     assert triangle_counts.triangle_count(spark, empty_dir, str(tmp_path)).collect() == [(0,)]
 
