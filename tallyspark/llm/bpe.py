@@ -367,8 +367,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
     """
     context = docs.sparkSession.sparkContext
     word_ids = encode_words(F.col("words"), ranks)
-    splitter = context.broadcast(Splitter.for_ranks(ranks))
-    split = F.arrow_udf(lambda words: splitter.value.split(words), SPLIT_WORD)
+    # A plain tuple, since Spark cannot broadcast an instance of a script's class.
+    fields = context.broadcast(tuple(Splitter.for_ranks(ranks)))
+    split = F.arrow_udf(lambda words: Splitter(*fields.value).split(words), SPLIT_WORD)
     common_words = (
         find_common_words(docs)
         .repartition(context.defaultParallelism)
@@ -388,6 +389,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
         .add("numbers", integers)
     )
 
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return look_up_words(batches, dictionary.value, Splitter(*fields.value))
+
     def fill_gaps(ids_by_number: Column) -> Column:
         def with_gap(known: Column, number: Column) -> Column:
             return F.array(known, F.coalesce(ids_by_number[number], F.array()))
@@ -397,7 +401,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Tru
     # Outside all lambdas, flattening runs as generated code and does not box every id.
     token_ids = F.flatten(F.flatten(F.transform(F.array(word_ids), fill_gaps)[0]))
     encoded = (
-        rows.mapInArrow(lambda some: look_up_words(some, dictionary.value, splitter.value), schema)
+        rows.mapInArrow(look_up, schema)
         .select("document", token_ids.alias("token_ids"))
         .select("document.*", "token_ids")
     )
