@@ -375,8 +375,8 @@ def pack_sequences(
 
     ``truncation_penalty`` is how many tokens of padding it is worth to leave a document in one
     piece. The cuts are optimal within each run of up to ``RUN_BYTES`` of text, about a thousand
-    sequences, of which only the last may be left short. Runs depend on the rows alone, so the result
-    is the same however the table is partitioned and whichever tasks are retried.
+    sequences, of which only the last may be left short. Runs depend on the rows alone, so the
+    result is the same however the table is partitioned and whichever tasks are retried.
 
     A null or empty text is just ``end_id``, and a long one continues over many sequences. Rows with
     equal ids are separate documents, and null ids come last. Other columns are ignored, and an

@@ -9,7 +9,8 @@ pytestmark = pytest.mark.filterwarnings("ignore:.*found in sys.modules:RuntimeWa
 
 SCHEMA = """
     doc_id long, text string, lang string, source string, page_id long, url string, html string,
-    vec_id long, embedding array<float>, label int
+    vec_id long, embedding array<float>, label int,
+    item_id long, conv_id long, turn long, role string
 """
 # The address is made up for the tests.
 TEXT = "write to a@b.example today"
@@ -18,6 +19,7 @@ TEXT = "write to a@b.example today"
 @pytest.fixture
 def run_script(spark, tmp_path, tokenizer_dir, monkeypatch):
     rows = [(n, TEXT, "en", "news", n, None, TEXT, n, [1.0, 2.0], 0) for n in (1, 2)]
+    rows = [(*row, row[0], 7, row[0], role) for row, role in zip(rows, ("user", "tool"))]
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"))
 
     def run(command):
@@ -38,6 +40,9 @@ def run_script(spark, tmp_path, tokenizer_dir, monkeypatch):
         (["pii redact {tmp}/in {tmp}/out"], "text", ["write to [EMAIL] today"] * 2),
         (["quality {tmp}/in {tmp}/out"], "n_words", [4, 4]),
         (["sharding {tmp}/in {tmp}/out --group doc_id"], "shard", [0, 1]),
+        (["decontamination {tmp}/in {tmp}/in {tmp}/out"], "n_hit", [6, 6]),
+        (["conversation_repair {tmp}/in {tmp}/out --truncated-cost 0"], "report/audit", ["KR"]),
+        (["prefix_trie {tmp}/in {tmp}/out"], "nodes/depth", [0, 1, 2]),
         (["warc write {tmp}/in {tmp}/warc", "warc read {tmp}/warc {tmp}/out"], "html", [TEXT] * 2),
         (
             [
@@ -52,5 +57,6 @@ def run_script(spark, tmp_path, tokenizer_dir, monkeypatch):
 def test_script_writes_its_result(spark, tmp_path, run_script, commands, column, expected):
     for command in commands:
         run_script(command)
-    result = spark.read.parquet(str(tmp_path / "out"))
+    table, _, column = column.rpartition("/")
+    result = spark.read.parquet(str(tmp_path / "out" / table))
     assert sorted(row[column] for row in result.collect()) == expected

@@ -1,6 +1,9 @@
 """Every stage's decisions reach the next one. All texts and addresses are made up."""
 
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -44,6 +47,26 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_later_stages_take_very_long_null_and_repeated_texts(spark, tokenizer_dir, name, stage):
+    long_text = " ".join(invented_words(150_000, seed=1))
+    texts = [(1, long_text), (2, None), (3, ""), (4, "twice"), (4, "twice"), (None, "no id")]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in texts], SCHEMA).coalesce(2)
+    rows = stage(spark, docs, "unused").collect()
+    if name == "packing":
+        assert Counter(row.doc_id for row in rows if row.start == 0) == Counter(n for n, _ in texts)
+    else:
+        expected = set(texts) if name == "near_dedup" else texts
+        assert Counter(row[:2] for row in rows) == Counter(expected)
+
+
+def test_the_quality_stage_keeps_a_very_long_text_whole(spark):
+    texts = [(n, " ".join(invented_words(150_000 if n == 0 else 200, seed=n))) for n in range(60)]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in texts], SCHEMA).coalesce(2)
+    kept = corpus_pipeline.drop_low_quality(spark, docs, "unused")
+    assert sorted(row[:2] for row in kept.collect()) == texts
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path, tokenizer_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

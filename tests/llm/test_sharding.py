@@ -1,6 +1,7 @@
 """Shards are balanced, keep groups whole and number their rows without gaps."""
 
 import heapq
+import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -37,6 +38,23 @@ def test_differencing_on_textbook_cases():
     assert part_sums([1, 2, 3], 1) == [6]
 
 
+def test_differencing_matches_a_plain_version_and_stays_near_the_best_split():
+    rng = random.Random(2)
+    for _ in range(100):
+        n_parts, sizes = rng.randint(2, 3), rng.sample(range(1, 10**9), rng.randint(1, 8))
+        partials = [[size] + [0] * (n_parts - 1) for size in sizes]
+        while len(partials) > 1:
+            *partials, second, first = sorted(partials, key=np.ptp)
+            partials.append([a + b for a, b in zip(sorted(first), sorted(second, reverse=True))])
+        sums = part_sums(sizes, n_parts)
+        assert sums == sorted(partials[0], reverse=True)
+
+        every_split = itertools.product(range(n_parts), repeat=len(sizes))
+        best = min(np.bincount(split, sizes).max() for split in every_split)
+        # The worst case of the method, by Michiels, Korst, Aarts and van Leeuwen, 2007.
+        assert sums[0] <= best * (4 / 3 - 1 / (3 * n_parts))
+
+
 def test_differencing_is_tighter_than_filling_the_emptiest_part():
     sizes = random.Random(1).sample(range(10**5, 10**6), 1000)
     greedy = [0] * 8

@@ -61,7 +61,7 @@ def test_texts_stay_whole_for_a_tokenizer_that_looks_across_words(tokenizer_dir)
     ],
 )
 def test_a_tokenizer_that_joins_only_some_words_is_counted_right(tokenizer_dir, change):
-    tokenizer, text = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), "To Los Angeles now"
+    tokenizer, text = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), "To Los Angeles!"
     change(tokenizer)
     encoder = tokens.Encoder(tokenizer.to_str().encode(), is_sentencepiece=False)
     assert not encoder.can_cut

@@ -42,7 +42,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("max_broadcast", [-1, 2**20])
-def test_repeated_rows_in_many_files_match_plain_python(spark, tmp_path, monkeypatch, max_broadcast):
+def test_repeats_in_many_files_match_plain_python(spark, tmp_path, monkeypatch, max_broadcast):
     monkeypatch.setattr(warc, "MAX_BROADCAST_BYTES", max_broadcast)
     monkeypatch.setattr("tallyspark.operators.skew.ROWS_PER_SALT", 10)
     rng = random.Random(4)
