@@ -20,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -38,6 +38,11 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SIGNATURE_BYTES = 256
 SIGNATURE_BATCH = 32
 SHINGLES_PER_CHUNK = 512
+# Without its text, a member is so small that a block takes this many times more.
+SIGNATURES_PER_MEMBER = 8
+PAIRS_PER_CHUNK = 1 << 20
+MAX_BROADCAST_NODES = 500_000
+
 VECTORS_PER_CHUNK = 1024
 
 # Cells and nodes are shuffled in arrays of their low bits, under the high bits that they share.
@@ -171,6 +176,43 @@ class MinHash:
                 break
         return alive
 
+    def thinned(self, signatures: np.ndarray, others: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Unmark in a matrix of pairs those that the first batches rule out, while many are left.
+
+        Comparing one byte of all pairs at once is far cheaper than gathering the bytes of each.
+        """
+        agreements = np.zeros(wanted.shape, dtype=np.uint8)
+        for end, fewest in self.fewest_agreements.items():
+            if end > 255 or np.count_nonzero(wanted) < max(wanted.size // 100, 1000):
+                break
+            batch = slice(end - SIGNATURE_BATCH, end)
+            for own, other in zip(signatures[:, batch].T, others[:, batch].T.copy()):
+                agreements += (own[:, None] == other).view(np.uint8)
+            wanted = wanted & (agreements >= fewest)
+        return wanted
+
+    def surviving_pairs(self, tile: pa.StructArray, bucket: int) -> Iterator[np.ndarray]:
+        """Yield, in chunks of two rows, the pairs of a tile that its signatures leave to verify."""
+        side, roots = (tile.field(name).to_numpy() for name in ("side", "root"))
+        packed = b"".join(tile.field("signature").to_numpy(zero_copy_only=False))
+        signatures = np.frombuffer(packed, np.uint8).reshape(-1, SIGNATURE_BYTES)
+        firsts, others = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
+        n_rows = PAIRS_PER_CHUNK // max(len(others), 1) + 1
+        for start in range(0, len(firsts), n_rows):
+            rows = firsts[start : start + n_rows]
+            wanted = (roots[rows, None] != roots[others]) & (side.any() | (rows[:, None] < others))
+            left, right = np.nonzero(self.thinned(signatures[rows], signatures[others], wanted))
+            left, right = rows[left], others[right]
+            alive = self.plausible(signatures, left, right)
+
+            # A pair that shares several bands is verified in the first of them.
+            for band in range(bucket % self.n_bands):
+                if len(alive):
+                    part = signatures[:, band * self.band_width :][:, : self.band_width]
+                    alive = alive[(part[left[alive]] != part[right[alive]]).any(axis=1)]
+            if len(alive):
+                yield np.stack([left[alive], right[alive]])
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
@@ -208,24 +250,26 @@ class MinHash:
             yield from zip(itertools.repeat(row), similar.tolist())
 
 
+def prune_tiles(tiles: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
+    """Yield the ``bucket`` and ``node`` of the members that have a pair left to verify."""
+    for batch in tiles:
+        survivors = []
+        for bucket, tile in zip(batch["bucket"].to_pylist(), batch["members"]):
+            rows = set().union(*map(np.unique, minhash.surviving_pairs(tile.values, bucket)))
+            nodes = tile.values.field("node").to_numpy()
+            survivors.extend((bucket, nodes[row]) for row in rows)
+        if survivors:
+            yield pa.record_batch(list(np.array(survivors).T), names=["bucket", "node"])
+
+
 def link_text_tiles(tiles: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
-    """Prune each tile's pairs by their signatures, verify the rest, and yield the links."""
+    """Verify the pairs of each tile that its signatures leave, and yield the links."""
     for batch in tiles:
         links = []
         for bucket, tile in zip(batch["bucket"].to_pylist(), batch["members"]):
             nodes, roots = (tile.values.field(name).to_numpy() for name in ("node", "root"))
-            packed = b"".join(tile.values.field("signature").to_numpy(zero_copy_only=False))
-            signatures = np.frombuffer(packed, np.uint8).reshape(-1, SIGNATURE_BYTES)
-            left, right = np.nonzero(pairs_of_tile(tile.values) & (roots[:, None] != roots))
-            alive = minhash.plausible(signatures, left, right)
-
-            # A pair that shares several bands is verified in the first of them.
-            for band in range(bucket % minhash.n_bands):
-                if len(alive):
-                    part = signatures[:, band * minhash.band_width :][:, : minhash.band_width]
-                    alive = alive[(part[left[alive]] != part[right[alive]]).any(axis=1)]
-            if len(alive):
-                found = minhash.confirm(tile.values.field("text"), roots, left[alive], right[alive])
+            for left, right in minhash.surviving_pairs(tile.values, bucket):
+                found = minhash.confirm(tile.values.field("text"), roots, left, right)
                 links.extend((nodes[u], nodes[v]) for u, v in found)
         if links:
             yield pa.record_batch(list(np.array(links).T), names=["u", "v"])
@@ -269,6 +313,45 @@ def still_apart(members: DataFrame, links: DataFrame, sizes: DataFrame) -> DataF
     )
 
 
+def prune_buckets(buckets: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Keep the members of ``buckets`` that the sequential test leaves a pair; no text is moved."""
+    buckets = buckets.checkpoint()
+    fewer = {name: F.ceil(F.col(name) / SIGNATURES_PER_MEMBER) for name in ("n_open", "n_settled")}
+    tiles = tile_buckets(buckets.withColumns(fewer).join(nodes.select("node", "signature"), "node"))
+    prune = functools.partial(prune_tiles, minhash=minhash)
+    survivors = tiles.mapInArrow(prune, "bucket long, node long")
+    return buckets.drop(*fewer).join(survivors, ["bucket", "node"], "left_semi")
+
+
+def verify_texts(
+    survivors: DataFrame, nodes: DataFrame, rows: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Fetch the texts of the ``survivors``, and return the links among those of each bucket."""
+    size, weight, settled = Observation(), F.col("weight"), F.col("settled")
+    survivors = (
+        survivors.join(nodes.select("node", "signature", "weight", "digest", "first_id"), "node")
+        .observe(size, F.count("*").alias("n"))
+        .checkpoint()
+    )
+    sizes = survivors.groupBy("bucket").agg(
+        F.sum(F.when(~settled, weight).otherwise(0)).alias("n_open"),
+        F.sum(F.when(settled, weight).otherwise(0)).alias("n_settled"),
+        F.count("*").alias("n_rows"),
+    )
+    wanted = survivors.select("node", F.col("digest").alias("wanted"), "first_id").distinct()
+    is_wanted = (F.col("wanted") == F.col("digest")) & F.col("first_id").eqNullSafe(F.col("doc_id"))
+    texts = (
+        rows.select("digest", "doc_id", "text")
+        .join(F.broadcast(wanted) if size.get["n"] <= MAX_BROADCAST_NODES else wanted, is_wanted)
+        .select("node", "text")
+        .dropDuplicates(["node"])
+    )
+    members = survivors.drop("weight", "digest", "first_id")
+    members = salted_join(members, sizes.drop("n_rows"), ["bucket"], sizes, "inner")
+    link = functools.partial(link_text_tiles, minhash=minhash)
+    return tile_buckets(members.join(texts, "node")).mapInArrow(link, "u long, v long").checkpoint()
+
+
 def link_texts(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
     """Return links ``u``, ``v`` between similar ``nodes``, enough to connect all that are."""
     # A bucket's number is its band modulo the number of bands.
@@ -288,25 +371,8 @@ def link_texts(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame
     )
     members = salted_join(banded, shared.drop("n_rows"), ["bucket"], shared, "inner").checkpoint()
 
-    # Only nodes that share a bucket need their text again, from one of their rows.
-    candidates = (
-        nodes.join(members.select("node").distinct(), "node")
-        .withColumnRenamed("digest", "wanted")
-        .join(
-            rows.select("digest", "doc_id", "text"),
-            (F.col("wanted") == F.col("digest")) & F.col("first_id").eqNullSafe(F.col("doc_id")),
-        )
-        .select("node", "signature", "text")
-        .dropDuplicates(["node"])
-        .checkpoint()
-    )
-
     def compare(buckets: DataFrame) -> DataFrame:
-        return (
-            tile_buckets(buckets.join(candidates, "node"))
-            .mapInArrow(functools.partial(link_text_tiles, minhash=minhash), "u long, v long")
-            .checkpoint()
-        )
+        return verify_texts(prune_buckets(buckets, nodes, minhash), nodes, rows, minhash)
 
     links = compare(around_pivots(members, minhash.n_bands))
     return links.union(compare(still_apart(members, links, shared)))
@@ -345,13 +411,14 @@ def group_similar_texts(
     ``miss_probability``; closer pairs are missed far less often.
 
     Each member of a bucket is first compared with one pivot, which connects even a huge group of
-    near copies at linear cost. Then all pairs are compared that are still in different groups.
+    near copies at linear cost. Then all pairs are compared that are still in different groups. Both
+    times, signatures are compared first, and only the texts of the survivors are shuffled.
 
     A null or empty text, or one without words, has no shingles and is a group of its own. Long
     texts are compared whole. Rows with equal ids are judged each by its text; those whose texts are
     equal too get the same verdict, and ``copy`` numbers them from 0. A row with a null id links
     like any other, but never names a group and is never kept. Other columns pass through, except
-    that the added ones replace their namesakes.
+    that the added ones replace their namesakes. An empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold < 1 or not 0 < miss_probability < 1:
         raise ValueError("shingle_words must be positive, and both ratios between 0 and 1")

@@ -102,6 +102,24 @@ def test_texts_around_the_threshold_among_odd_rows(documents, small_tiles):
     assert sorted(row["copy"] for row in result if row.doc_id == 4) == [0, 0, 1]
 
 
+def test_texts_from_one_template_are_pruned_before_they_are_moved(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MEMBERS_PER_BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_NODES", 0)
+    template, verified = invented_words(100, seed=0), []
+    texts = [" ".join(template + invented_words(50, seed=n)) for n in range(1, 1500)]
+    rows = list(enumerate(texts + [text + " end" for text in texts[:30]]))
+    verify = near_duplicates.verify_texts
+
+    def counting(survivors, *rest):
+        verified.append(survivors.select("node").distinct().count())
+        return verify(survivors, *rest)
+
+    monkeypatch.setattr(near_duplicates, "verify_texts", counting)
+    result = group_similar_texts(documents(rows)).select("doc_id", "component_id").collect()
+    assert dict(result) == {n: n % 1499 for n, _ in rows}
+    assert 60 <= sum(verified) < 100
+
+
 def test_sample_documents_match_all_pairs(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
     result = near_duplicates.similar_text_groups(spark, sample_dir).collect()
