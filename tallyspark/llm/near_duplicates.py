@@ -14,7 +14,7 @@ import functools
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from fractions import Fraction
 
@@ -43,7 +43,12 @@ SIGNATURES_PER_MEMBER = 8
 PAIRS_PER_CHUNK = 1 << 20
 MAX_BROADCAST_NODES = 500_000
 
-VECTORS_PER_CHUNK = 1024
+PROJECTIONS_PER_CHUNK = 1 << 20
+# Tables are sized by the distances within a sample of about this many vectors.
+SAMPLED_VECTORS = 1_000
+# What a cell takes in the shuffle, and what a vector takes beside its numbers if it shares one.
+BYTES_PER_CELL = 6
+BYTES_PER_OCCUPANT = 100
 
 # Cells and nodes are shuffled in arrays of their low bits, under the high bits that they share.
 CELL_BITS = 31
@@ -476,17 +481,38 @@ def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 class StableHash:
     """Tables of quantized Gaussian projections, after Datar, Immorlica, Indyk and Mirrokni, 2004.
 
-    A table has enough projections that a vector shares its cell with about a tenth of an unrelated
+    A table has enough projections that a vector shares its cell with about a tenth of an orthogonal
     vector, however many there are. There are enough tables to meet ``miss_probability``.
+
+    Real embeddings lie much closer together. ``strangers`` lists distances, each with the number of
+    vectors that one vector has at it, and projections are added for as long as that shuffles less.
     """
 
-    def __init__(self, n_vectors: int, threshold: float, miss_probability: float, seed: int):
+    def __init__(
+        self,
+        n_vectors: int,
+        threshold: float,
+        miss_probability: float,
+        seed: int,
+        strangers: Sequence[tuple[float, float]] = (),
+        vector_bytes: int = 0,
+    ):
         distance = math.sqrt(2 - 2 * threshold)
         self.seed, self.width = seed, 4 * distance
         near, unrelated = (self.collision_probability(d) for d in (distance, math.sqrt(2)))
-        self.n_projections = math.ceil(math.log(10 * max(n_vectors, 1)) / -math.log(unrelated))
-        miss_per_table = math.log1p(-(near**self.n_projections))
-        self.n_tables = math.ceil(math.log(miss_probability) / miss_per_table)
+        fewest = math.ceil(math.log(10 * max(n_vectors, 1)) / -math.log(unrelated))
+
+        def tables_for(n_projections: int) -> int:
+            return math.ceil(math.log(miss_probability) / math.log1p(-(near**n_projections)))
+
+        def bytes_for(n_projections: int) -> float:
+            crowd = sum(n * self.collision_probability(d) ** n_projections for d, n in strangers)
+            n_copies = -math.expm1(-crowd) + crowd / MEMBERS_PER_BLOCK
+            per_table = BYTES_PER_CELL + n_copies * (vector_bytes + BYTES_PER_OCCUPANT)
+            return tables_for(n_projections) * per_table
+
+        self.n_projections = min(range(fewest, 4 * fewest), key=bytes_for)
+        self.n_tables = tables_for(self.n_projections)
         self.n_cells = math.ceil(max(n_vectors, 1) / VECTORS_PER_CELL_RANGE) << CELL_BITS
         self.drawn: dict[int, tuple[np.ndarray, ...]] = {}
 
@@ -508,8 +534,11 @@ class StableHash:
             )
         directions, offsets, weights = self.drawn[dimension]
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        steps = np.floor(units @ directions + offsets).astype(np.int64)
-        return (steps.reshape(-1, *shape) * weights).sum(axis=2) % self.n_cells
+        n_chunks, cells = len(units) * len(offsets) // PROJECTIONS_PER_CHUNK + 1, []
+        for chunk in np.array_split(units, n_chunks):
+            steps = np.floor(chunk @ directions + offsets).astype(np.int64)
+            cells.append((steps.reshape(-1, *shape) * weights).sum(axis=2) % self.n_cells)
+        return np.concatenate(cells)
 
 
 def vector_matrix(vectors: pa.Array) -> np.ndarray:
@@ -519,6 +548,32 @@ def vector_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
+def size_tables(
+    nodes: DataFrame, threshold: float, miss_probability: float, seed: int
+) -> StableHash:
+    """Return a hashing that suits the distances between vectors of one label, judged by a sample.
+
+    The sample only decides what the search costs. Every vector is hashed, and a pair's chance to be
+    found is the same for any number of projections.
+    """
+    n_vectors = nodes.count()
+    is_sampled = F.pmod(F.xxhash64("digest"), n_vectors // SAMPLED_VECTORS + 1) == 0
+    groups = defaultdict(list)
+    for label, embedding in nodes.where(is_sampled).select("label", "embedding").collect():
+        groups[repr(label), len(embedding)].append(embedding)
+
+    # Pairs just beyond the threshold meet in some table whatever its size, so they are left out.
+    bounds = np.geomspace(min(1.5 * math.sqrt(2 - 2 * threshold), 1.9), 2, 40)
+    n_pairs, n_sampled = np.zeros(len(bounds) - 1), sum(map(len, groups.values()))
+    for embeddings in groups.values():
+        units = vector_matrix(pa.array(embeddings))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        n_pairs += np.histogram(np.sqrt(np.abs(2 - 2 * units @ units.T)), bounds)[0]
+    strangers = zip(np.sqrt(bounds[:-1] * bounds[1:]), n_pairs * n_vectors / max(n_sampled, 1) ** 2)
+    vector_bytes = 4 * max((dimension for _, dimension in groups), default=0)
+    return StableHash(n_vectors, threshold, miss_probability, seed, list(strangers), vector_bytes)
+
+
 def find_shared_cells(nodes: DataFrame, hashing: StableHash) -> DataFrame:
     """Return a row of ``cell`` and ``node`` for each table in which a node is not alone.
 
@@ -527,13 +582,13 @@ def find_shared_cells(nodes: DataFrame, hashing: StableHash) -> DataFrame:
     """
 
     def pack_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        n_rows = PROJECTIONS_PER_CHUNK // hashing.n_tables + 1
+        for batch in (b[n : n + n_rows] for b in batches for n in range(0, len(b), n_rows)):
             cells = np.zeros((len(batch), hashing.n_tables), dtype=np.int64)
             dimensions = batch["embedding"].value_lengths().to_numpy()
             for dimension in np.unique(dimensions):
                 alike = np.flatnonzero(dimensions == dimension)
-                for chunk in np.array_split(alike, math.ceil(len(alike) / VECTORS_PER_CHUNK)):
-                    cells[chunk] = hashing.cells(vector_matrix(batch["embedding"].take(chunk)))
+                cells[alike] = hashing.cells(vector_matrix(batch["embedding"].take(alike)))
             cells = (cells + batch["label_shift"].to_numpy()[:, None]) % hashing.n_cells
             cells = (cells + np.arange(hashing.n_tables) * hashing.n_cells).ravel()
             order = np.argsort(cells)
@@ -597,6 +652,8 @@ def link_vector_tiles(
             norms = np.linalg.norm(vectors, axis=1)
             is_link = vectors @ vectors.T / np.outer(norms, norms) >= threshold
             left, right = np.nonzero(is_link & pairs_of_tile(tile.values))
+            if not len(left):
+                continue
             # A pair that shares cells in several tables is counted by the first of them.
             for cells in hashing.cells(vectors).T[:table]:
                 is_new = cells[left] != cells[right]
@@ -659,7 +716,8 @@ def group_similar_embeddings(
     A row links with nothing if its label is null, or if its vector is null, empty, zero or holds a
     null or non-finite number. Vectors of different lengths never link. Repeated rows link with each
     other. A row with a null id links like any other, but never names a group and is never kept.
-    Other columns pass through, except that the added ones replace their namesakes.
+    Other columns pass through, except that the added ones replace their namesakes. An empty table
+    gives no rows.
     """
     if not 0 < threshold < 1 or not 0 < miss_probability < 1:
         raise ValueError("threshold and miss_probability must lie between 0 and 1")
@@ -689,7 +747,7 @@ def group_similar_embeddings(
             .checkpoint()
         )
         usable = nodes.where(F.col("usable"))
-        hashing = StableHash(usable.count(), threshold, miss_probability, seed)
+        hashing = size_tables(usable, threshold, miss_probability, seed)
         found = link_vectors(usable, hashing, threshold)
 
     degrees = found.groupBy(F.col("u").alias("node")).agg(F.sum("n_linked").alias("n_linked"))

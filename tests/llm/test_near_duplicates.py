@@ -159,6 +159,25 @@ def test_embeddings_around_the_threshold_among_odd_rows(spark, small_tiles):
     assert Counter(map(tuple, found)) == embedding_groups(rows)
 
 
+def test_pairs_at_the_threshold_are_found_among_uncentered_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.eye(32)[0] + rng.standard_normal((4000, 32)) * 0.5 / math.sqrt(32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = rng.standard_normal((500, 32))
+    aside -= vectors[:500] * (vectors[:500] * aside).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    near = 0.9801 * vectors[:500] + math.sqrt(1 - 0.9801**2) * aside
+    vectors = np.vstack([vectors, near]).astype(np.float32).astype(np.float64)
+    table = spark.createDataFrame([(*row, 1) for row in enumerate(vectors.tolist())], VECTOR_SCHEMA)
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98).sum(axis=1) - 1
+    result = group_similar_embeddings(table.coalesce(4)).select("vec_id", "n_links").collect()
+    assert dict(result) == dict(enumerate(expected.tolist())) and expected.sum() >= 1000
+    measured = near_duplicates.size_tables(table.withColumn("digest", table.vec_id), 0.98, 1e-4, 0)
+    assert measured.n_projections > near_duplicates.StableHash(4500, 0.98, 1e-4, 0).n_projections
+
+
 def test_stable_hashing_finds_pairs_at_the_threshold_and_few_strangers():
     hashing = near_duplicates.StableHash(2000, threshold=0.98, miss_probability=0.01, seed=0)
     first, other = np.random.default_rng(2).standard_normal((2, 2000, 64))
