@@ -11,15 +11,18 @@ shared with other triangle jobs.
 import argparse
 import itertools
 from collections import defaultdict
+from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.components import ENDS, Members, connected_components
 from tallyspark.operators.graph_store import load_graph
+from tallyspark.operators.pieces import cut_into_pieces
 from tallyspark.operators.skew import salted_join
-from tallyspark.workspace import new_work_dir
+from tallyspark.workspace import new_work_dir, stored
 
 # Triangles list their vertices in rank order, so an edge looks the same in all of its triangles.
 SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
@@ -28,6 +31,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Peeling that is still going after this many rounds is probably following long chains.
 ROUNDS_PER_CASCADE = 10
 ROWS_PER_PIECE = 300_000
+# A wave that wakes more buckets, at once or on average, is cheaper to follow in plain rounds.
+MAX_WOKEN_BUCKETS = 1_000
+RERUNS_PER_BUCKET = 3
 
 
 def count_supports(groups: DataFrame, members: Members) -> DataFrame:
@@ -77,14 +83,102 @@ def crumbling_regions(
     return salted_join(labelled, crumbling, root, regions, "inner").checkpoint()
 
 
+def peel_in_memory(
+    rows: pd.DataFrame, key: list[str], min_support: int, lost: Iterable[str] = ()
+) -> np.ndarray:
+    """Mark the ``rows`` of the members that peeling removes once the ``lost`` groups are gone."""
+    names = list(rows[key].itertuples(index=False, name=None))
+    support = dict(zip(names, rows["support"]))
+    groups_of, members_of = defaultdict(list), defaultdict(list)
+    for member, group in zip(names, rows["group"]):
+        groups_of[member].append(group)
+        members_of[group].append(member)
+    for group in lost:
+        for member in members_of.pop(group, ()):
+            support[member] -= 1
+
+    removed = [member for member in support if support[member] < min_support]
+    for member in removed:
+        for group in groups_of[member]:
+            for other in members_of.pop(group, ()):
+                support[other] -= 1
+                if support[other] == min_support - 1:
+                    removed.append(other)
+    return np.array([support[member] < min_support for member in names], dtype=bool)
+
+
+def deal_pieces(regions: DataFrame, key: list[str], n_buckets: int) -> DataFrame:
+    """Give each member of ``regions`` a ``bucket`` that most of the members near it have too.
+
+    The rows of a group that lies in several buckets list them all as ``buckets``.
+    """
+    rows = regions.select(*key, "group", "support", F.xxhash64(*key).alias("node"))
+    by_group = Window.partitionBy("group")
+    arcs = (
+        rows.withColumn("ends", F.collect_list("node").over(by_group))
+        .select("node", F.explode("ends"), "support")
+        .toDF("u", "v", "weight")
+        .where(F.col("u") != F.col("v"))
+    )
+    return (
+        rows.join(cut_into_pieces(arcs, ROWS_PER_PIECE).toDF("node", "piece"), "node")
+        .select(*key, "group", "support", F.pmod(F.xxhash64("piece"), n_buckets).alias("bucket"))
+        .withColumn("buckets", F.collect_set("bucket").over(by_group))
+        .withColumn("buckets", F.when(F.size("buckets") > 1, F.col("buckets")))
+    )
+
+
+def relay(regions: DataFrame, key: list[str], min_support: int, n_buckets: int) -> DataFrame:
+    """Return members that peeling removes from ``regions`` which are too large for one task.
+
+    Every bucket of pieces is peeled to its end, and tells the others which of their groups it took
+    along. Only those are read and peeled again, so a chain costs a round per piece and not per
+    link. A wave that keeps waking most buckets is no chain, and is handed back unfinished.
+    """
+    spark = regions.sparkSession
+    work_dir = new_work_dir(spark, "relay")
+    dealt = deal_pieces(regions, key, n_buckets).repartitionByRange(n_buckets, "bucket")
+    rows = stored(dealt.sortWithinPartitions("bucket"), f"{work_dir}/rows")
+
+    def peel_bucket(rows: pd.DataFrame, lost: pd.DataFrame) -> pd.DataFrame:
+        gone = rows[peel_in_memory(rows, key, min_support, lost["group"])]
+        is_news = gone["buckets"].notna() & ~gone["group"].isin(lost["group"])
+        gone = gone.assign(buckets=gone["buckets"].where(is_news, None))
+        return gone[is_news | ~gone.duplicated(key)]
+
+    gone = spark.createDataFrame([], rows.schema)
+    is_woken, runs_left = F.lit(True), RERUNS_PER_BUCKET * n_buckets
+    for number in itertools.count():
+        lost = gone.select("group", F.explode("buckets").alias("bucket")).where(is_woken)
+        peeled = (
+            rows.where(is_woken)
+            .groupBy("bucket")
+            .cogroup(lost.groupBy("bucket"))
+            .applyInPandas(peel_bucket, rows.schema)
+            .withColumn("round", F.lit(number))
+        )
+        peeled.write.parquet(f"{work_dir}/gone", mode="append")
+        gone = spark.read.schema(peeled.schema).parquet(f"{work_dir}/gone")
+        woken = (
+            gone.where(F.col("round") == number)
+            .select(F.explode(F.array_remove("buckets", F.col("bucket"))))
+            .distinct()
+            .take(MAX_WOKEN_BUCKETS + 1)
+        )
+        if not 0 < len(woken) <= min(runs_left, MAX_WOKEN_BUCKETS):
+            return gone.select(key)
+        runs_left -= len(woken)
+        is_woken = F.col("bucket").isin([bucket for (bucket,) in woken])
+
+
 def cascade(
     groups: DataFrame, supports: DataFrame, members: Members, min_support: int, slack: int
 ) -> DataFrame:
     """Return members that peeling is sure to remove, following chains of any length at once.
 
     Removals travel through fragile members, which have less than ``slack`` support to spare. Each
-    connected region of them is peeled to its end within one task, or in pieces if it is too large.
-    A task that sees only some of a member's groups may miss a removal, but never makes a wrong one.
+    connected region of them is peeled to its end within one task, or relayed from piece to piece if
+    it is too large. A cascade may miss a removal, but never makes a wrong one.
 
     Members with nothing to spare go with any one of their groups. A connected region of those needs
     no peeling, and goes as a whole however large it is.
@@ -92,33 +186,27 @@ def cascade(
     key = list(members[0])
     root = [f"root_{name}" for name in key]
     crumbling = crumbling_regions(groups, supports, members, min_support, slack)
-    n_rows, largest = crumbling.agg(F.count("*"), F.zeroifnull(F.max("n_rows"))).first()
-
-    def peel_piece(rows: pd.DataFrame) -> pd.DataFrame:
-        names = list(rows[key].itertuples(index=False, name=None))
-        support = dict(zip(names, rows["support"]))
-        groups_of, members_of = defaultdict(list), defaultdict(list)
-        for member, group in zip(names, rows["group"]):
-            groups_of[member].append(group)
-            members_of[group].append(member)
-
-        removed = [member for member in support if support[member] < min_support]
-        for member in removed:
-            for group in groups_of[member]:
-                for other in members_of.pop(group, ()):
-                    support[other] -= 1
-                    if support[other] == min_support - 1:
-                        removed.append(other)
-        return pd.DataFrame(removed, columns=key)
-
-    # Small regions share a task, and a large one is dealt out to several.
-    piece = F.pmod(F.xxhash64("group"), F.ceil(F.col("n_rows") / ROWS_PER_PIECE))
-    n_buckets = n_rows // ROWS_PER_PIECE * 4 + 1
-    pieces = crumbling.groupBy(F.pmod(F.xxhash64(*root, piece), n_buckets).alias("bucket"))
-    removed = pieces.applyInPandas(peel_piece, supports.select(key).schema)
-    if largest > ROWS_PER_PIECE:
+    is_large = F.col("n_rows") > ROWS_PER_PIECE
+    n_small, n_large = crumbling.agg(F.count_if(~is_large), F.count_if(is_large)).first()
+
+    def peel_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.loc[peel_in_memory(rows, key, min_support), key].drop_duplicates()
+
+    def buckets_for(n_rows: int) -> int:
+        return n_rows // ROWS_PER_PIECE * 4 + 1
+
+    removed = (
+        crumbling.where(~is_large)
+        .groupBy(F.pmod(F.xxhash64(*root), buckets_for(n_small)).alias("bucket"))
+        .applyInPandas(peel_bucket, supports.select(key).schema)
+    )
+    if n_large:
         doomed = crumbling_regions(groups, supports, members, min_support, slack=1)
         removed = removed.union(doomed.select(key))
+        # Cutting pieces can wait for the next cascade if a large region has gone without it.
+        if doomed.where(is_large).isEmpty():
+            large = crumbling.where(is_large)
+            removed = removed.union(relay(large, key, min_support, buckets_for(n_large)))
     return removed.distinct().checkpoint()
 
 

@@ -4,7 +4,7 @@ import os
 import uuid
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -32,6 +32,12 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """Write ``table`` to a new folder and read it back, which also gives the planner its size."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return ``path`` with the file system and working folder that Spark's readers would assume."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,12 +2,14 @@
 
 import itertools
 import random
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.components import ENDS, connected_components
+from tallyspark.operators.pieces import cut_into_pieces
 from tallyspark.plans import cohesion
 from tests import brute_force
 from tests.tables import day, deliver
@@ -101,6 +103,46 @@ def test_a_tail_that_fits_no_task_takes_few_rounds(spark, tmp_path, monkeypatch)
     assert scans.call_count < 2 * cohesion.ROUNDS_PER_CASCADE
 
 
+def test_a_band_with_spare_support_is_relayed_from_piece_to_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohesion, "ROWS_PER_PIECE", 8_000)
+    band = [*range(5), *random.Random(1).sample(range(10, 2**62), 3_000)]
+    pairs = list(itertools.combinations(range(8), 2))
+    pairs += [pair for step in range(1, 6) for pair in zip(band, band[step:])]
+    data_dir = deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in pairs])
+    scans, relays = Mock(wraps=cohesion.count_supports), Mock(wraps=cohesion.relay)
+    monkeypatch.setattr(cohesion, "count_supports", scans)
+    monkeypatch.setattr(cohesion, "relay", relays)
+    assert sorted(cohesion.k_core(spark, data_dir).collect()) == sorted(core(pairs))
+    assert relays.call_count == 1 and scans.call_count < 2 * cohesion.ROUNDS_PER_CASCADE
+
+
+def test_relays_among_the_sides_of_triangles_make_no_wrong_removal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohesion, "ROUNDS_PER_CASCADE", 1)
+    monkeypatch.setattr(cohesion, "ROWS_PER_PIECE", 1_500)
+    rng = random.Random(3)
+    pairs = [(u, u + step) for u in range(300) for step in range(1, 9) if rng.random() < 0.75]
+    data_dir = deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in pairs])
+    relays = Mock(wraps=cohesion.relay)
+    monkeypatch.setattr(cohesion, "relay", relays)
+    expected = truss(pairs, 6)
+    assert sorted(cohesion.k_truss(spark, data_dir, 6).collect()) == sorted(expected)
+    assert relays.called and expected
+
+
+def test_pieces_are_bounded_and_keep_a_path_together(spark):
+    path = random.Random(2).sample(range(2**62), 2_000)
+    star = [(-1, -leaf) for leaf in range(2, 600)]
+    links = [*itertools.pairwise(path), *star]
+    arcs = [(*ends, 1) for link in links for ends in (link, link[::-1])]
+    table = spark.createDataFrame(arcs, "u long, v long, weight long")
+    rows = cut_into_pieces(table, 200).collect()
+    piece = dict(rows)
+    assert len(rows) == len(piece) and piece.keys() == {u for u, _, _ in arcs}
+    assert max(Counter(piece.values()).values()) <= 200
+    assert sum(piece[u] != piece[v] for u, v in itertools.pairwise(path)) < 50
+    assert cut_into_pieces(table.limit(0), 200).collect() == []
+
+
 def test_cascades_in_pieces_make_no_wrong_removal(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(cohesion, "ROUNDS_PER_CASCADE", 1)
     monkeypatch.setattr(cohesion, "ROWS_PER_PIECE", 200)
