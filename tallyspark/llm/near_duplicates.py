@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from tallyspark.operators.components import ENDS, connected_components
 from tallyspark.operators.skew import salted_join
-from tallyspark.workspace import ensure_checkpoint_dir
+from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir, stored
 
 MEMBERS_PER_BLOCK = 512
 # A text counts as one more member for every so many bytes, which bounds a block's bytes too.
@@ -49,6 +49,8 @@ SAMPLED_VECTORS = 1_000
 # What a cell takes in the shuffle, and what a vector takes beside its numbers if it shares one.
 BYTES_PER_CELL = 6
 BYTES_PER_OCCUPANT = 100
+# One pass over some of the tables is meant to shuffle this many times the vectors' own size.
+SHUFFLE_PER_PASS = 2
 
 # Cells and nodes are shuffled in arrays of their low bits, under the high bits that they share.
 CELL_BITS = 31
@@ -486,6 +488,7 @@ class StableHash:
 
     Real embeddings lie much closer together. ``strangers`` lists distances, each with the number of
     vectors that one vector has at it, and projections are added for as long as that shuffles less.
+    The tables are divided into ``passes``, so that no shuffle grows with their number.
     """
 
     def __init__(
@@ -513,6 +516,9 @@ class StableHash:
 
         self.n_projections = min(range(fewest, 4 * fewest), key=bytes_for)
         self.n_tables = tables_for(self.n_projections)
+        n_bytes = SHUFFLE_PER_PASS * (vector_bytes + BYTES_PER_OCCUPANT)
+        n_passes = min(math.ceil(bytes_for(self.n_projections) / n_bytes), self.n_tables)
+        self.passes = np.array_split(np.arange(self.n_tables), n_passes)
         self.n_cells = math.ceil(max(n_vectors, 1) / VECTORS_PER_CELL_RANGE) << CELL_BITS
         self.drawn: dict[int, tuple[np.ndarray, ...]] = {}
 
@@ -522,22 +528,23 @@ class StableHash:
         spill = math.sqrt(2 / math.pi) * (1 - math.exp(-(ratio**2) / 2)) / ratio
         return math.erf(ratio / math.sqrt(2)) - spill
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """Return the cell of each normalized vector in each table, hashed to below ``n_cells``."""
+    def cells(self, vectors: np.ndarray, tables: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Return the cell of each normalized vector in ``tables``, hashed to below ``n_cells``."""
         dimension, shape = vectors.shape[1], (self.n_tables, self.n_projections)
         if dimension not in self.drawn:
             random = np.random.default_rng(self.seed)
             self.drawn[dimension] = (
-                random.standard_normal((dimension, math.prod(shape))) / self.width,
-                random.random(math.prod(shape)),
+                random.standard_normal((dimension, *shape)) / self.width,
+                random.random(shape),
                 random.integers(0, 2**63, shape),
             )
-        directions, offsets, weights = self.drawn[dimension]
+        directions, offsets, weights = (drawn[..., tables, :] for drawn in self.drawn[dimension])
+        directions, offsets = directions.reshape(dimension, -1), offsets.ravel()
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         n_chunks, cells = len(units) * len(offsets) // PROJECTIONS_PER_CHUNK + 1, []
         for chunk in np.array_split(units, n_chunks):
             steps = np.floor(chunk @ directions + offsets).astype(np.int64)
-            cells.append((steps.reshape(-1, *shape) * weights).sum(axis=2) % self.n_cells)
+            cells.append((steps.reshape(-1, *weights.shape) * weights).sum(axis=2) % self.n_cells)
         return np.concatenate(cells)
 
 
@@ -574,25 +581,25 @@ def size_tables(
     return StableHash(n_vectors, threshold, miss_probability, seed, list(strangers), vector_bytes)
 
 
-def find_shared_cells(nodes: DataFrame, hashing: StableHash) -> DataFrame:
-    """Return a row of ``cell`` and ``node`` for each table in which a node is not alone.
+def find_shared_cells(nodes: DataFrame, hashing: StableHash, tables: np.ndarray) -> DataFrame:
+    """Return a row of ``cell`` and ``node`` for each of ``tables`` in which a node is not alone.
 
     Cells are numbered through all tables in order. Most hold a single node, so they are shuffled
     packed, six bytes each, and only the shared ones become rows.
     """
 
     def pack_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_rows = PROJECTIONS_PER_CHUNK // hashing.n_tables + 1
+        n_rows = PROJECTIONS_PER_CHUNK // len(tables) + 1
         for batch in (b[n : n + n_rows] for b in batches for n in range(0, len(b), n_rows)):
-            cells = np.zeros((len(batch), hashing.n_tables), dtype=np.int64)
+            cells = np.zeros((len(batch), len(tables)), dtype=np.int64)
             dimensions = batch["embedding"].value_lengths().to_numpy()
             for dimension in np.unique(dimensions):
                 alike = np.flatnonzero(dimensions == dimension)
-                cells[alike] = hashing.cells(vector_matrix(batch["embedding"].take(alike)))
+                cells[alike] = hashing.cells(vector_matrix(batch["embedding"].take(alike)), tables)
             cells = (cells + batch["label_shift"].to_numpy()[:, None]) % hashing.n_cells
-            cells = (cells + np.arange(hashing.n_tables) * hashing.n_cells).ravel()
+            cells = (cells + tables * hashing.n_cells).ravel()
             order = np.argsort(cells)
-            cells, owners = cells[order], batch["node"].to_numpy()[order // hashing.n_tables]
+            cells, owners = cells[order], batch["node"].to_numpy()[order // len(tables)]
 
             # Two nodes show other batches that a cell is shared. The rest of a crowd prove it to
             # each other in a group of their own, so no task gathers all of a hot cell.
@@ -672,9 +679,12 @@ def link_vector_tiles(
             yield pa.record_batch(list(np.concatenate(found).T), names=["u", "v", "n_linked"])
 
 
-def link_vectors(nodes: DataFrame, hashing: StableHash, threshold: float) -> DataFrame:
-    """Compare the ``nodes`` that share a cell, and return the rows of ``link_vector_tiles``."""
-    occupants = find_shared_cells(nodes, hashing).checkpoint()
+def link_vectors(
+    nodes: DataFrame, hashing: StableHash, tables: np.ndarray, threshold: float
+) -> DataFrame:
+    """Compare ``nodes`` that share a cell in ``tables``; return rows of ``link_vector_tiles``."""
+    work_dir = new_work_dir(nodes.sparkSession, "cells")
+    occupants = stored(find_shared_cells(nodes, hashing, tables), f"{work_dir}/occupants")
     # Close vectors meet in most tables. A cell with the same nodes as one in an earlier table has
     # no new pair, so their vectors are not copied to it.
     cells = (
@@ -687,8 +697,8 @@ def link_vectors(nodes: DataFrame, hashing: StableHash, threshold: float) -> Dat
         .groupBy("n_rows", "first_node", "nodes_hash")
         .agg(F.min("cell").alias("cell"))
         .select("cell", "n_rows")
-        .checkpoint()
     )
+    cells = stored(cells, f"{work_dir}/cells")
     table = F.call_function("div", F.col("cell"), F.lit(hashing.n_cells))
     bucket = F.struct(table.alias("table"), "cell", "label", F.size("embedding").alias("dimension"))
     members = (
@@ -748,7 +758,8 @@ def group_similar_embeddings(
         )
         usable = nodes.where(F.col("usable"))
         hashing = size_tables(usable, threshold, miss_probability, seed)
-        found = link_vectors(usable, hashing, threshold)
+        passes = [link_vectors(usable, hashing, tables, threshold) for tables in hashing.passes]
+    found = functools.reduce(DataFrame.union, passes)
 
     degrees = found.groupBy(F.col("u").alias("node")).agg(F.sum("n_linked").alias("n_linked"))
     n_links = F.zeroifnull("n_linked") + F.col("n_rows") - 1

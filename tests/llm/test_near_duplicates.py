@@ -176,6 +176,8 @@ def test_pairs_at_the_threshold_are_found_among_uncentered_vectors(spark):
     assert dict(result) == dict(enumerate(expected.tolist())) and expected.sum() >= 1000
     measured = near_duplicates.size_tables(table.withColumn("digest", table.vec_id), 0.98, 1e-4, 0)
     assert measured.n_projections > near_duplicates.StableHash(4500, 0.98, 1e-4, 0).n_projections
+    assert len(measured.passes) > 1
+    assert np.concatenate(measured.passes).tolist() == list(range(measured.n_tables))
 
 
 def test_stable_hashing_finds_pairs_at_the_threshold_and_few_strangers():
@@ -201,12 +203,19 @@ def test_shared_cells_are_found_across_batches_and_ranges(spark, monkeypatch):
 
     rows = [(node, vector, 1) for node, vector in enumerate(vectors.tolist())]
     nodes = spark.createDataFrame(rows, "node long, embedding array<double>, label int")
-    shared = near_duplicates.find_shared_cells(nodes.repartitionByRange(3, "node"), hashing)
+    nodes = nodes.repartitionByRange(3, "node")
+    early, late = np.array_split(np.arange(hashing.n_tables), 2)
+    shared = near_duplicates.find_shared_cells(nodes, hashing, early)
+    shared = shared.union(near_duplicates.find_shared_cells(nodes, hashing, late))
     found = shared.groupBy("cell").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(group for _, group in found) == sorted(g for g in expected if len(g) > 1)
 
 
-def test_a_close_pair_is_counted_once_though_it_meets_in_every_table(spark):
+@pytest.mark.parametrize("shuffle_per_pass", [100, 0.4])
+def test_a_close_pair_is_counted_once_though_it_meets_in_every_table(
+    spark, monkeypatch, shuffle_per_pass
+):
+    monkeypatch.setattr(near_duplicates, "SHUFFLE_PER_PASS", shuffle_per_pass)
     vectors = np.random.default_rng(4).standard_normal((50, 32))
     rows = [(n, vector, 1) for n, vector in enumerate(np.vstack([vectors, 2 * vectors]).tolist())]
     result = group_similar_embeddings(spark.createDataFrame(rows, VECTOR_SCHEMA).coalesce(2))
