@@ -267,8 +267,9 @@ def repair_turns(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     Inserted turns are further rows, with the edit I, an empty text, and nulls in the other input
     columns. Roles are judged by their first letter, so a null or unknown one is changed or deleted.
     Rows without a ``conv_id`` form one conversation. Of repeated rows, one counts as the first and
-    the others are duplicates. Texts of any length are read whole and shuffled once. An empty table
-    gives no rows. Other columns pass through, unless they are named like one that is added.
+    the others are duplicates. Texts of any length are read whole and shuffled once, or twice in a
+    conversation whose rows tie in masses. An empty table gives no rows. Other columns pass through,
+    unless they are named like one that is added.
     """
     if min(costs.rerole, costs.delete, costs.insert) < 1 or costs.truncated < 0:
         raise ValueError(f"every edit must cost at least 1, got {costs}")
@@ -359,13 +360,16 @@ def summarize_repairs(edits: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("step", "edit", initial)))
     all_blocks = F.sort_array(F.collect_list(F.struct("block", "audit", "initials")))
     span = F.try_subtract(F.max("highest"), F.min("lowest"))
+    # Only a block's lowest and highest turn can be in other blocks too.
+    outer_turns = F.array_union(F.collect_set("lowest"), F.collect_set("highest"))
+    n_turns = F.sum("n_inner_turns") + F.size(outer_turns)
     n_legal = F.regexp_count("initials", F.lit("(?=su|ua|au)"))
     counts = (
         edits.groupBy("conv", F.col("step.block").alias("block"))
         .agg(
             F.min("turn").cast("long").alias("lowest"),
             F.max("turn").cast("long").alias("highest"),
-            F.size(F.collect_set("turn")).alias("n_turns"),
+            F.greatest(F.size(F.collect_set("turn")) - 2, F.lit(0)).alias("n_inner_turns"),
             *[F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS],
             F.sum("cost").alias("cost"),
             F.array_join(in_order["edit"], "").alias("audit"),
@@ -373,7 +377,7 @@ def summarize_repairs(edits: DataFrame) -> DataFrame:
         )
         .groupBy("conv")
         .agg(
-            F.when(F.sum("n_turns") > 0, span - (F.sum("n_turns") - 1)).otherwise(0).alias("gaps"),
+            F.when(n_turns > 0, span - (n_turns - 1)).otherwise(0).alias("gaps"),
             *[F.sum(name).alias(name) for name in (*FAULTS, "cost")],
             *[F.array_join(all_blocks[name], "").alias(name) for name in ("audit", "initials")],
         )

@@ -14,6 +14,9 @@ from tallyspark.workspace import ensure_checkpoint_dir
 BLOCK_BITS = 8
 FIRST_BLOCK, LAST_BLOCK = -(2**63), 2**63 - 1
 
+# One with more rows than this at a single turn number has blocks of as many rows instead.
+MAX_ROWS_PER_TURN = 64
+
 MAX_BROADCAST_TIES = 500_000
 
 
@@ -22,31 +25,60 @@ def block_of(turn: Column) -> Column:
     return F.coalesce(F.shiftright(turn.cast("long"), BLOCK_BITS), F.lit(FIRST_BLOCK))
 
 
+def rank_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Sort ``rows`` over all tasks, and give each a distinct ``position`` that rises with them."""
+    order = [key, "turn", "role", "text", "position"]
+    # A first numbering lets the ranges divide a mass of equal rows. It is stored, so that a retried
+    # task sends every row to the same range.
+    return (
+        rows.withColumn("position", F.monotonically_increasing_id())
+        .checkpoint()
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("position", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+
+
 def place_turns(rows: DataFrame, key: str) -> DataFrame:
     """Add the ``block`` of each row of the conversations ``key``, and its ``place`` there, from 1.
 
     Rows are ordered by ``turn``, ``role`` and ``text``, nulls first. Texts only decide between rows
     that share a turn number. So the others are not shuffled, unless a later step asks for them.
+
+    A block has a bounded size whatever the turn numbers are. A conversation in which they are null
+    or repeated in masses is ranked first, and the rows of one turn may then lie in several blocks.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     slot, content = F.xxhash64(key, "turn").alias("slot"), F.xxhash64("text")
     size = Observation()
     ties = (
         rows.groupBy(slot)
-        .agg((F.min(content) != F.max(content)).alias("is_tied"))
-        .where(F.col("is_tied"))
-        .observe(size, F.count("*").alias("n"))
+        .agg(
+            (F.min(content) != F.max(content)).alias("is_tied"),
+            F.when(F.count("*") > MAX_ROWS_PER_TURN, F.min(F.xxhash64(key))).alias("crowded"),
+        )
+        .where(F.col("is_tied") | F.col("crowded").isNotNull())
+        .observe(size, F.count("*").alias("n"), F.count("crowded").alias("n_crowded"))
         .checkpoint()
     )
+    rows = rows.withColumn("position", F.col("turn").cast("long"))
+    if size.get["n_crowded"]:
+        crowded = ties.select("crowded").dropna().distinct()
+        crowded = F.broadcast(crowded) if size.get["n_crowded"] <= MAX_BROADCAST_TIES else crowded
+        is_crowded = F.xxhash64(key) == F.col("crowded")
+        ranked = rank_rows(rows.join(crowded, is_crowded, "left_semi"), key)
+        rows = rows.join(crowded, is_crowded, "left_anti").unionByName(ranked)
+
     tie_break = F.col("text")
     if size.get["n"] <= MAX_BROADCAST_TIES:
-        rows = rows.select("*", slot).join(F.broadcast(ties), "slot", "left")
+        rows = rows.select("*", slot).join(F.broadcast(ties.drop("crowded")), "slot", "left")
         tie_break = F.when(F.col("is_tied"), tie_break)
-    in_block = Window.partitionBy(key, "block").orderBy("turn", "role", "tie_break")
+    in_block = Window.partitionBy(key, "block").orderBy("position", "role", "tie_break")
     return (
-        rows.withColumns({"block": block_of(F.col("turn")), "tie_break": tie_break})
+        rows.withColumns({"block": block_of(F.col("position")), "tie_break": tie_break})
         .withColumn("place", F.row_number().over(in_block))
-        .drop("slot", "is_tied", "tie_break")
+        .drop("slot", "is_tied", "tie_break", "position")
     )
 
 

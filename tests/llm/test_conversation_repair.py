@@ -155,6 +155,36 @@ def test_one_huge_conversation_is_parsed_in_all_tasks(spark):
     assert max(size for _, size in task_sizes) < 40_000 / 4
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 10_000])
+def test_ties_that_are_cut_into_blocks_keep_their_order(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(turn_blocks, "BLOCK_BITS", 1)
+    monkeypatch.setattr(turn_blocks, "MAX_ROWS_PER_TURN", 1)
+    monkeypatch.setattr(turn_blocks, "MAX_BROADCAST_TIES", max_broadcast)
+    rows = odd_conversations(3)
+    summaries = summarize_repairs(repair_turns(spark.createDataFrame(rows, SCHEMA)))
+    actual = {row.conv_id: tuple(row) for row in summaries.collect()}
+    assert actual == {row[0]: row for row in expected_summaries(rows)}
+
+
+def test_a_huge_conversation_with_few_turn_numbers_is_parsed_in_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up turns: 20,000 copies of one question without a number, then 20,000 different answers.
+    number = F.col("id")
+    question = F.struct(F.lit(None).cast("long"), F.lit("user"), F.lit("Why?"))
+    answer = F.struct(F.lit(3).cast("long"), F.lit("assistant"), F.format_string("%05d.", number))
+    row = F.when(number % 2 == 0, question).otherwise(answer).alias("row")
+    turns = session.range(40_000).select(F.lit(7).alias("id"), row).select("id", "row.*")
+    edits = repair_turns(turns.toDF("conv_id", "turn", "role", "text"))
+    (summary,) = summarize_repairs(edits).collect()
+    assert (summary.gaps, summary.duplicate) == (0, 19_999)
+    assert summary.audit == "K" + "D" * 19_999 + "DK" + "RK" * 9_999
+    texts = [row.text for row in edits.where("turn = 3").orderBy("step").collect()]
+    assert texts == sorted(texts)
+    task_sizes = edits.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in task_sizes) < 40_000 / 4
+
+
 def test_an_empty_table_and_free_edits(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert summarize_repairs(repair_turns(empty)).collect() == []

@@ -90,6 +90,12 @@ def test_routes_for_huge_conversations_and_groups(spark, monkeypatch, tiny_limit
     assert_right_trie(spark, *odd_tables())
 
 
+def test_ties_that_are_cut_into_blocks_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(turn_blocks, "BLOCK_BITS", 1)
+    monkeypatch.setattr(turn_blocks, "MAX_ROWS_PER_TURN", 1)
+    assert_right_trie(spark, *odd_tables())
+
+
 def test_colliding_fingerprints_are_noticed_and_made_longer(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie, "PRIME", 251)
     monkeypatch.setattr(prefix_trie, "N_LANES", 1)
