@@ -21,6 +21,11 @@ from tallyspark.workspace import ensure_checkpoint_dir, has_part_file
 MAX_LISTED_VERTICES = 1_000
 MAX_BROADCAST_VERTICES = 1_000_000
 
+# The stored edges of the largest vertices above this degree are only taken where they are needed.
+# Both numbers decide how much is shuffled, never the result.
+HUB_DEGREE = 1_000
+MAX_HUBS = 100_000
+
 END_SCHEMA = "vertex long, salt int, neighbor long, load_date date, batch_id long"
 
 
@@ -50,25 +55,60 @@ def store_edges(store: BucketedTable, edges: DataFrame, batch_id: int) -> None:
     )
 
 
-def edges_around(store: BucketedTable, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """Return the stored edges that share a vertex, and so maybe a triangle, with ``arrived``.
+def stored_at(store: BucketedTable, stored: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Keep those of the ``stored`` rows whose ``vertex`` is among ``vertices``.
 
     The store is never shuffled. A few vertices are pushed into its scan, which then reads only the
     Parquet pages that hold them. More are broadcast, and very many are sent to their buckets.
     """
+    vertices = vertices.distinct().checkpoint()
+    n_vertices = vertices.count()
+    if n_vertices <= MAX_LISTED_VERTICES:
+        return stored.where(F.col("vertex").isin([row.vertex for row in vertices.collect()]))
+    if n_vertices <= MAX_BROADCAST_VERTICES:
+        return stored.join(F.broadcast(vertices), "vertex", "left_semi")
+    salted = stored.where(F.col("salt") > 0).select(*store.keys).distinct()
+    wanted = vertices.withColumn("salt", F.lit(0)).union(salted.join(vertices, "vertex", "semi"))
+    strategy = join_strategy(n_vertices * BYTES_PER_ROW, store.n_buckets)
+    return stored.join(wanted.hint(strategy), list(store.keys), "left_semi")
+
+
+def spared_hubs(around: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Return each hub ``vertex`` of ``around`` that is the larger end of all its new edges."""
+    hubs = (
+        around.groupBy("vertex")
+        .agg(F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > HUB_DEGREE)
+        .orderBy(F.desc("n_rows"), "vertex")
+        .limit(MAX_HUBS)
+        .checkpoint()
+    )
+    smaller_end = F.when(F.col("u_rows") <= F.col("v_rows"), F.col("u")).otherwise(F.col("v"))
+    needed_whole = (
+        arrived.join(F.broadcast(hubs.toDF("u", "u_rows")), "u")
+        .join(F.broadcast(hubs.toDF("v", "v_rows")), "v")
+        .select(smaller_end.alias("vertex"))
+        .distinct()
+    )
+    return hubs.select("vertex").join(F.broadcast(needed_whole), "vertex", "left_anti").checkpoint()
+
+
+def edges_around(store: BucketedTable, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Return stored edges, among them all that repeat an ``arrived`` one or share its triangles.
+
+    Those at the two ends of each new edge would do, but nearly every batch touches the hubs. The
+    third vertex of a triangle is a neighbor of the smaller end too. So a hub gives only its edges
+    to such neighbors, and a new edge costs in proportion to the degree of its smaller end.
+    """
     # Leave out what an interrupted attempt at this batch has stored.
     stored = store.read(arrived.sparkSession).where(F.col("batch_id") < batch_id)
-    touched = arrived.select(F.explode(F.array("u", "v")).alias("vertex")).distinct().checkpoint()
-    n_touched = touched.count()
-    if n_touched <= MAX_LISTED_VERTICES:
-        around = stored.where(F.col("vertex").isin([row.vertex for row in touched.collect()]))
-    elif n_touched <= MAX_BROADCAST_VERTICES:
-        around = stored.join(F.broadcast(touched), "vertex", "left_semi")
-    else:
-        salted = stored.where(F.col("salt") > 0).select(*store.keys).distinct()
-        wanted = touched.withColumn("salt", F.lit(0)).union(salted.join(touched, "vertex", "semi"))
-        strategy = join_strategy(n_touched * BYTES_PER_ROW, store.n_buckets)
-        around = stored.join(wanted.hint(strategy), list(store.keys), "left_semi")
+    touched = arrived.select(F.explode(F.array("u", "v")).alias("vertex"))
+    around = stored_at(store, stored, touched)
+    if not (hubs := spared_hubs(around, arrived)).isEmpty():
+        around = around.join(F.broadcast(hubs), "vertex", "left_anti").checkpoint()
+        to_hubs = stored.join(F.broadcast(hubs.toDF("neighbor")), "neighbor", "left_semi")
+        third_vertices = touched.union(around.select("neighbor"))
+        around = around.unionByName(stored_at(store, to_hubs, third_vertices))
     ends = ["vertex", "neighbor"]
     return around.select(F.least(*ends).alias("u"), F.greatest(*ends).alias("v"), "load_date")
 

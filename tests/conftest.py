@@ -89,7 +89,9 @@ def tiny_limits(monkeypatch):
         "plans.triangle_estimates.NEIGHBORS_PER_BLOCK": 5,
         "streaming.feeds.MAX_PUSHED_RANK": 0,
         "streaming.feeds.RANKING_SALTS": 3,
+        "streaming.triangles.HUB_DEGREE": 2,
         "streaming.triangles.MAX_BROADCAST_VERTICES": 0,
+        "streaming.triangles.MAX_HUBS": 20,
         "streaming.triangles.MAX_LISTED_VERTICES": 0,
     }
     for name, value in limits.items():

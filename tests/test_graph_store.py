@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,39 @@ def test_a_large_delivery_shuffles_no_stored_history(spark, tmp_path, monkeypatc
     assert work["shuffled"] < 2_000
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_a_delivery_at_hubs_leaves_their_edges_in_the_store(
+    spark, tmp_path, monkeypatch, work_done, is_huge
+):
+    if is_huge:
+        monkeypatch.setattr(edge_stream, "MAX_LISTED_VERTICES", 0)
+        monkeypatch.setattr(edge_stream, "MAX_BROADCAST_VERTICES", 0)
+        monkeypatch.setattr(skew, "ROWS_PER_SALT", 1_000)
+    # Two joined hubs follow the even and the odd vertices of a path.
+    rows = [(n, n + 1, day(3)) for n in range(40_000)] + [(-1, -2, day(3))]
+    rows += [(-1 - n % 2, n, day(3)) for n in range(40_000)]
+    data_dir, work_dir = deliver(tmp_path, "graph_edges", rows), str(tmp_path / "state")
+    edge_stream.stream_triangle_count(spark, data_dir, work_dir)
+
+    # Each link to the other hub closes three triangles, and a new vertex at both hubs one.
+    links = [(-2, n, day(4)) for n in range(10, 210, 10)] + [(-3, -1, day(4)), (-3, -2, day(4))]
+    deliver(tmp_path, "graph_edges", links)
+    with work_done() as work:
+        daily = edge_stream.stream_triangle_count(spark, data_dir, work_dir)
+    assert sorted(daily.collect()) == [(day(3), len(rows), 0, 0), (day(4), 22, 61, 61)]
+    assert work["shuffled"] < 2_000
+
+
+def test_spared_hubs_lose_no_triangle_of_late_and_repeated_edges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(edge_stream, "HUB_DEGREE", 4)
+    rng, job = random.Random(3), edge_stream.stream_triangle_count
+    for n_rows in (300, 25, 25):
+        ends = [rng.choices(range(60), [1 / n for n in range(1, 61)], k=2) for _ in range(n_rows)]
+        rows = [(u, v, day(rng.randint(3, 6))) for u, v in ends]
+        data_dir = deliver(tmp_path, "graph_edges", rows)
+        assert_matches_sql(job(spark, data_dir, str(tmp_path / "state")), job, data_dir)
+
+
 def test_adjacency_refuses_only_a_list_that_is_too_long(spark, tmp_path):
     rows = [(0, n, day(3)) for n in range(1, 21)] + [(1, 2, day(3))] * 100
     data_dir = deliver(tmp_path, "graph_edges", rows)
