@@ -11,7 +11,7 @@ work at any size.
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,27 +61,9 @@ def count_in_cells(rows: DataFrame, n_parts: int, rows_per_part: int) -> DataFra
     Parts are numbered from 0, and ``rows_per_part`` bounds their size. Null ends and self-loops are
     dropped, and repeated or reversed edges count once.
     """
-
-    def count(edges: pa.Table) -> int:
-        return count_cell(edges["u"].to_numpy(), edges["v"].to_numpy())
-
-    edges = rows.select("part", F.col("u").cast("long"), F.col("v").cast("long"))
-    return sum_over_cells(edges, n_parts, rows_per_part, colors_needed(rows_per_part), count)
-
-
-def sum_over_cells(
-    rows: DataFrame,
-    n_parts: int,
-    rows_per_part: int,
-    n_colors: int,
-    count: Callable[[pa.Table], int],
-) -> DataFrame:
-    """Do the same with at least ``n_colors``, and with any ``count`` that is a sum over triangles.
-
-    It gets a cell's rows with all their columns but ``part``.
-    """
+    rows = rows.select("part", F.col("u").cast("long"), F.col("v").cast("long"))
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_rows, columns = n_parts * rows_per_part, rows.drop("part").columns
+    n_rows, n_colors = n_parts * rows_per_part, colors_needed(rows_per_part)
     n_busy = min(n_partitions, n_rows // MIN_ROWS_PER_TASK)
     while n_parts * math.comb(n_colors + 2, 3) < n_busy and n_colors < MAX_COLORS:
         n_colors += 1
@@ -101,10 +83,10 @@ def sum_over_cells(
 
     def count_batches(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies are dropped as they arrive, since one repeated edge may be most of a cell.
-        tables = (pa.table(batch).group_by(columns, use_threads=False) for batch in batches)
+        tables = (pa.table(batch).group_by(["u", "v"], use_threads=False) for batch in batches)
         edges = pa.concat_tables(table.aggregate([]) for table in tables)
         part, number = divmod(key[0].as_py(), len(triples))
-        found = weights[triples[number]] * count(edges)
+        found = weights[triples[number]] * count_cell(edges["u"].to_numpy(), edges["v"].to_numpy())
         yield pa.record_batch({"part": [part], "triangles": [found]})
 
     u, v = F.col("u"), F.col("v")

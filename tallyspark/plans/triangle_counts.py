@@ -10,19 +10,22 @@ table of neighbor lists, which the first of them builds.
 
 import argparse
 import functools
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.coloring import COLOR_HASHES, affine_color
 from tallyspark.functions.parsing import WORD_SEPARATOR, parse_edge
 from tallyspark.operators.graph_store import load_graph
+from tallyspark.operators.overlap_products import (
+    LOOSE_BETWEEN,
+    LOOSE_FROM_PART,
+    SHARED_ORDER,
+    blocks_needed,
+    weigh_by_products,
+)
 from tallyspark.operators.skew import salted_join
-from tallyspark.operators.triangle_cells import colors_needed, sum_over_cells
 from tallyspark.operators.triangles import build_graph, count_triangles
 from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
 
@@ -33,14 +36,10 @@ MAX_BROADCAST_WORDS = 1_000
 # Pairs are only formed in baskets of about this size. An order with more rows is large.
 PARTS_PER_BLOCK = 200
 
-# The kinds of links in the graph that stands in for the cliques of large orders.
-SHARED_ORDER, LOOSE_BETWEEN, LOOSE_FROM_PART = 0, 1, 2
-
-# A cell's matrices have about this many rows. In them, so many steps cost as much as one triangle
-# that is listed. The number of cells is the cube of the colors, which bounds those.
-CLASSES_PER_CELL = 2_000
+# So many steps of a matrix product cost as much as one triangle that is listed. The number of cells
+# for the products is the cube of their blocks, which bounds those.
 PRODUCTS_PER_TRIANGLE = 1_000
-MAX_MATRIX_COLORS = 64
+MAX_MATRIX_BLOCKS = 64
 
 
 def triangle_count(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -281,7 +280,7 @@ def merge_twins(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge the parts of ``members`` that are in exactly the same orders into classes.
 
     Returns each ``part`` with its class ``twins``, a struct of an ``id`` and the ``n`` parts in it,
-    and the pairs ``u < v`` of classes that share an order.
+    and each ``order`` with the ``twins`` that it holds.
     """
     # A part's set of orders is known by 128 bits, so that even a huge set is never collected.
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "order")) for half in (0, 1)]
@@ -298,67 +297,68 @@ def merge_twins(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         parts.drop("n_rows"), classes.select("orders", "twins"), ["orders"], classes, "inner"
     )
 
-    # One part stands for each class. An order's classes are dealt into blocks, and every two blocks
-    # make a basket.
+    # One part stands for each class.
     held = salted_join(members, classes.select("part", "twins"), ["part"], parts, "inner")
-    held = held.checkpoint()
+    return class_of.select("part", "twins").checkpoint(), held.drop("part").checkpoint()
+
+
+def overlapping_classes(held: DataFrame) -> DataFrame:
+    """Return the pairs ``a < b`` of classes that share an order.
+
+    An order's classes are dealt into blocks, and every two blocks make a basket. Baskets are small
+    beside their pairs, so their partitions are fixed, lest Spark merge them into one task.
+    """
+    n_tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = held.groupBy("order").agg(F.count("*").alias("n_rows"))
     n_blocks = F.ceil(F.col("n_rows") / PARTS_PER_BLOCK)
+    block, other = F.col("block"), F.col("other_block")
+    member = F.struct("twins.id", "twins.n", F.signum(block - other).alias("side"))
     baskets = (
         salted_join(held, sizes, ["order"], sizes, "inner")
-        .withColumn("block", F.pmod(F.xxhash64("part"), n_blocks))
+        .withColumn("block", F.pmod(F.xxhash64("twins"), n_blocks))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .groupBy("order", F.least("block", "other_block"), F.greatest("block", "other_block"))
-        .agg(F.sort_array(F.collect_list("twins"), asc=False).alias("parts"))
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .repartition(n_tasks, "order", "low", "high")
+        .groupBy("order", "low", "high")
+        .agg(F.sort_array(F.collect_list(member), asc=False).alias("parts"))
     )
-    return class_of.select("part", "twins").checkpoint(), pairs_within(baskets).distinct()
-
-
-def weigh_by_products(links: pa.Table) -> int:
-    """Weigh all triangles of one cell by matrix products, without looking at any one of them."""
-    columns = ("u", "v", "n_u", "n_v", "kind", "weight")
-    u, v, n_u, n_v, kind, weight = (links[name].to_numpy() for name in columns)
-    from_part = kind == LOOSE_FROM_PART
-    classes = np.unique(np.append(u[~from_part], v))
-    a, b = np.searchsorted(classes, u).clip(max=len(classes) - 1), np.searchsorted(classes, v)
-    is_shared, n_parts = kind == SHARED_ORDER, np.zeros(len(classes))
-    n_parts[a[is_shared]], n_parts[b[is_shared]] = n_u[is_shared], n_v[is_shared]
-
-    # For every two classes, the ways between them through a third class, and through a loose part.
-    shared, through_part = np.zeros((2, len(classes), len(classes)))
-    shared[a[is_shared], b[is_shared]] = shared[b[is_shared], a[is_shared]] = 1
-    through_class = ((shared * n_parts) @ shared)[a, b].astype(np.int64)
-    rows = np.unique(u[from_part], return_inverse=True)[1]
-    for first in range(0, rows.max(initial=-1) + 1, CLASSES_PER_CELL):
-        some = (first <= rows) & (rows < first + CLASSES_PER_CELL)
-        loose = np.zeros((rows[some].max() - first + 1, len(classes)))
-        loose[rows[some] - first, b[from_part][some]] = weight[from_part][some]
-        through_part += loose.T @ loose
+    # Pairs within a block are left to its basket with itself. Flat columns are faster to compare.
+    classes = [F.struct(F.col(f"{x}_id").alias("id"), F.col(f"{x}_n").alias("n")) for x in "ab"]
     return (
-        (n_u * n_v * through_class)[is_shared].sum() // 3
-        + (weight * through_class)[kind == LOOSE_BETWEEN].sum()
-        + through_part[a[is_shared], b[is_shared]].astype(np.int64).sum()
+        pairs_within(baskets)
+        .where(F.col("u.side") + F.col("v.side") == 0)
+        .select("u.id", "u.n", "v.id", "v.n")
+        .toDF("a_id", "a_n", "b_id", "b_n")
+        .distinct()
+        .select(classes)
+        .toDF("a", "b")
     )
 
 
-def weigh_triangles(links: DataFrame, n_loose_parts: int) -> DataFrame:
-    """Return rows that add up to the ``triangles`` of parts which those of ``links`` stand for.
+def weigh_triangles(held: DataFrame, overlaps: DataFrame, loose_links: DataFrame) -> DataFrame:
+    """Return rows that add up to the ``triangles`` of parts which those of the links stand for.
 
     Large orders that overlap irregularly leave about a class per part, and nearly every two classes
     linked. Matrix products then cost far less than listing the triangles.
     """
-    n_links, n_shared, n_classes = links.agg(
-        F.count("*"),
-        F.count_if(F.col("kind") == SHARED_ORDER),
-        F.approx_count_distinct("v", 0.02),
+    a, b = F.col("a"), F.col("b")
+    n_held, n_orders, n_classes = held.agg(
+        F.count("*"), *[F.approx_count_distinct(name, 0.02) for name in ("order", "twins.id")]
     ).first()
-    n_colors = max(colors_needed(n_links), math.ceil(3 * n_classes / CLASSES_PER_CELL))
-    n_products = (n_classes + n_loose_parts) * n_classes**2
-    if n_products < PRODUCTS_PER_TRIANGLE * n_shared**1.5 and n_colors <= MAX_MATRIX_COLORS:
-        sizes = [F.col("a.n").alias("n_u"), F.col("b.n").alias("n_v")]
-        rows = links.select(F.lit(0).alias("part"), "u", "v", *sizes, "kind", "weight")
-        return sum_over_cells(rows, 1, n_links, n_colors, weigh_by_products).select("triangles")
-
+    n_loose_links, n_loose_parts = loose_links.agg(
+        F.count("*"), F.approx_count_distinct(F.when(F.col("kind") == LOOSE_FROM_PART, a["id"]))
+    ).first()
+    n_blocks = blocks_needed(n_classes, n_held, n_loose_links)
+    n_products = (n_classes + n_loose_parts + n_blocks * n_orders) * n_classes**2
+    is_dense = n_products < PRODUCTS_PER_TRIANGLE * overlaps.count() ** 1.5
+    if is_dense and n_blocks <= MAX_MATRIX_BLOCKS:
+        rows = loose_links.select(a["id"].alias("u"), b["id"].alias("v"), "kind", "weight")
+        memberships = held.select("order", "twins.id", F.lit(SHARED_ORDER), "twins.n")
+        return weigh_by_products(rows.union(memberships), n_blocks)
+
+    links = loose_links.union(overlaps.select(a, b, F.lit(SHARED_ORDER), F.lit(0))).withColumns(
+        {"u": a["id"], "v": b["id"], "n_parts": a["n"] + b["n"]}
+    )
     # Each side of a triangle knows the parts at its two ends, which gives those opposite it.
     kinds, weights, n_parts = F.sort_array("kind"), F.col("weight"), F.col("n_parts")
     in_all = F.shiftright(n_parts[0] + n_parts[1] + n_parts[2], 1)
@@ -386,8 +386,8 @@ def count_with_cliques(edges: DataFrame, members: DataFrame) -> DataFrame:
     whose links join two classes that share an order, two classes with ``weight`` loose edges
     between them, or a part and a class in which it has ``weight`` loose neighbors.
     """
-    class_of, overlaps = merge_twins(members)
-    overlaps = overlaps.toDF("a", "b").checkpoint()
+    class_of, held = merge_twins(members)
+    overlaps = overlapping_classes(held).checkpoint()
     a, b = F.col("a"), F.col("b")
 
     edges = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
@@ -418,11 +418,9 @@ def count_with_cliques(edges: DataFrame, members: DataFrame) -> DataFrame:
     centers = centers.withColumn("a", as_vertex).checkpoint()
     from_parts = salted_join(tallies, centers.drop("n_rows"), ["part"], centers, "inner")
     bridges = loose.where(a != b).groupBy("a", "b").count()
-    links = (
-        overlaps.select("a", "b", F.lit(SHARED_ORDER).alias("kind"), F.lit(0).alias("weight"))
-        .union(bridges.select("a", "b", F.lit(LOOSE_BETWEEN), "count"))
+    loose_links = (
+        bridges.select("a", "b", F.lit(LOOSE_BETWEEN).alias("kind"), F.col("count").alias("weight"))
         .union(from_parts.select("a", "b", F.lit(LOOSE_FROM_PART), "weight"))
-        .withColumns({"u": a["id"], "v": b["id"], "n_parts": a["n"] + b["n"]})
         .checkpoint()
     )
 
@@ -432,7 +430,7 @@ def count_with_cliques(edges: DataFrame, members: DataFrame) -> DataFrame:
         class_of.select("twins.*").distinct().select(n * (n - 1) / 2, n * (n - 1) * (n - 2) / 6),
         overlaps.select(n_pairs, F.shiftright(n_pairs * (a["n"] + b["n"] - 2), 1)),
         tallies.select(F.lit(0), F.shiftright(weights * (weights - 1), 1)),
-        weigh_triangles(links, centers.count()).select(F.lit(0), "triangles"),
+        weigh_triangles(held, overlaps, loose_links).select(F.lit(0), "triangles"),
     ]
     return functools.reduce(DataFrame.union, terms).agg(
         *[F.sum(name).cast("long").alias(name) for name in ("n_edges", "triangles")]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.operators import triangle_cells
+from tallyspark.operators import overlap_products, triangle_cells
 from tallyspark.plans import triangle_counts, triangle_estimates
 from tests import brute_force
 from tests.tables import deliver
@@ -52,7 +52,7 @@ def test_irregular_large_orders_by_products_and_by_listing(
     spark, tmp_path, monkeypatch, products_per_triangle
 ):
     monkeypatch.setattr(triangle_counts, "PRODUCTS_PER_TRIANGLE", products_per_triangle)
-    monkeypatch.setattr(triangle_counts, "CLASSES_PER_CELL", 50)
+    monkeypatch.setattr(overlap_products, "CLASSES_PER_BLOCK", 17)
     monkeypatch.setattr(triangle_counts, "PARTS_PER_BLOCK", 20)
     rng, joined = random.Random(1), np.zeros((300, 300), dtype=np.int64)
     orders = [rng.sample(range(300), size) for size in [70] * 7 + [2, 3, 9] * 60]
@@ -65,6 +65,20 @@ def test_irregular_large_orders_by_products_and_by_listing(
     ]
 
 
+def test_products_send_orders_instead_of_their_pairs(spark, work_done):
+    is_held = np.random.default_rng(2).random((8, 900)) < 0.3
+    sizes = 1 + np.arange(900) % 3
+    orders, classes = is_held.nonzero()
+    memberships = np.column_stack([orders, classes, 0 * orders, sizes[classes]]).tolist()
+    rows = spark.createDataFrame(memberships, "u long, v long, kind int, weight long")
+    with work_done() as work:
+        (triangles,) = overlap_products.weigh_by_products(rows, 3).first()
+    links = (is_held.T @ is_held) & ~np.eye(900, dtype=bool)
+    weighted = links * sizes.astype(float)
+    assert triangles == int(np.trace(weighted @ weighted @ weighted)) // 6
+    assert work["shuffled"] < links.sum() / 10
+
+
 def test_cells_stay_bounded_around_a_hub(spark, monkeypatch):
     monkeypatch.setattr(triangle_cells, "EDGES_PER_CELL", 10_000)
     monkeypatch.setattr(triangle_cells, "count_cell", lambda u, v: len(u))
