@@ -19,7 +19,21 @@ Members = Sequence[Sequence[str]]
 ENDS = (("u",), ("v",))
 
 LINKS_PER_BUCKET = 200_000
-ARROW_BATCHES_PER_SLICE = 100
+ROWS_PER_SLICE = 200_000
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup ``batches`` of any size into tables of at most ``ROWS_PER_SLICE`` rows."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            waiting.append(batch.slice(0, ROWS_PER_SLICE - n_rows))
+            batch, n_rows = batch.slice(waiting[-1].num_rows), n_rows + waiting[-1].num_rows
+            if n_rows == ROWS_PER_SLICE:
+                yield pa.Table.from_batches(waiting)
+                waiting, n_rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def connected_components(groups: DataFrame, members: Members) -> DataFrame:
@@ -73,8 +87,8 @@ def connected_components(groups: DataFrame, members: Members) -> DataFrame:
         return pa.table(columns, names=[*node, *root, "settled", "active"])
 
     def contract_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while batch_slice := list(itertools.islice(batches, ARROW_BATCHES_PER_SLICE)):
-            yield from contract(pa.Table.from_batches(batch_slice), members).to_batches()
+        for table in slices(batches):
+            yield from contract(table, members).to_batches()
 
     # Contracting before the first shuffle leaves even a hub with only one link per slice.
     groups.mapInArrow(contract_slices, schema).write.parquet(f"{work_dir}/links-0")

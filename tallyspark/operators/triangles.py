@@ -10,10 +10,11 @@ repetitions of an estimate. They go with the vertex into every shuffle, so all g
 together and none has to fit in a task.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import skew
@@ -22,13 +23,16 @@ from tallyspark.workspace import ensure_checkpoint_dir
 # Vertices up to this degree have short lists in any order, so they rank by id alone. That leaves
 # most vertices out of the degree table.
 LOW_DEGREE = 32
+# In a larger graph that degree rises until no more vertices than this are above it. It is then a
+# millionth of the edges' ends, which is below sqrt(2m) up to half a trillion edges.
+MAX_RANKED_VERTICES = 1_000_000
 
 # Scanning a list up to this length is faster than building the hash set of array_intersect.
 SHORT_LIST = 100
 
 # Limits for hash tables, whose sizes are estimated from counted rows and values.
 MAX_BROADCAST_BYTES = 64 * 2**20
-MAX_TASK_BYTES = 64 * 2**20
+MAX_TASK_BYTES = 128 * 2**20
 BYTES_PER_ROW = 64
 BYTES_PER_VALUE = 8
 
@@ -71,7 +75,7 @@ def build_graph(
     if size.get["bytes"] <= MAX_BROADCAST_BYTES:
         at_u, at_v, meeting = each_neighbor(lists), F.broadcast(lists), ["v", *keys]
     else:
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = buckets_needed(rows.sparkSession, size.get["bytes"])
         at_u, at_v = meet_in_buckets(lists, keys, n_tasks)
         at_v, meeting = at_v.hint(join_strategy(size.get["bytes"], n_tasks)), ["bucket", "v", *keys]
     return Graph(
@@ -85,6 +89,15 @@ def list_bytes(n_arrays: int) -> Column:
     return F.size("neighbors") * (BYTES_PER_VALUE * n_arrays) + BYTES_PER_ROW
 
 
+def buckets_needed(spark: SparkSession, n_bytes: int) -> int:
+    """Return the fewest buckets that keep all cores busy and each hold their lists in memory.
+
+    Every further bucket costs another copy of most long lists.
+    """
+    n_buckets = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / MAX_TASK_BYTES))
+    return min(n_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def n_salts(n_rows: Column, n_buckets: int) -> Column:
     """Return the number of buckets over which a vertex with so many rows is spread."""
     return F.least(F.floor(n_rows / skew.ROWS_PER_SALT) + 1, F.lit(n_buckets))
@@ -169,20 +182,21 @@ def meet_in_buckets(
         return ((F.pmod(F.xxhash64(vertex, *keys), n_buckets) + salt) % n_buckets).cast("int")
 
     def route(neighbor: Column, n_rows: Column) -> Column:
-        return bucket_of(neighbor, F.pmod(F.xxhash64("u"), n_salts(n_rows, n_buckets)))
+        bucket = bucket_of(neighbor, F.pmod(F.xxhash64("u"), n_salts(n_rows, n_buckets)))
+        return bucket.cast("byte" if n_buckets <= 2**7 else "int")
 
     arrays = lists.drop(*keys, "u", "n_rows", "neighbor_rows").columns
     routes = F.slice(F.zip_with("neighbors", "neighbor_rows", route), 1, F.size("neighbors") - 1)
-    first = F.array_position("routes", F.col("bucket")).cast("int")
-    from_end = F.array_position(F.reverse("routes"), F.col("bucket")).cast("int")
+    first = F.array_position("routes", F.col("route")).cast("int")
+    from_end = F.array_position(F.reverse("routes"), F.col("route")).cast("int")
     # Partitions assigned by id let Spark join on the bucket and more keys without shuffling again.
     visitors = (
         lists.withColumn("routes", routes)
-        .withColumn("bucket", F.explode(F.array_distinct("routes")))
+        .withColumn("route", F.explode(F.array_distinct("routes")))
         .select(
             *keys,
             "u",
-            "bucket",
+            F.col("route").cast("int").alias("bucket"),
             F.slice("routes", first, F.size("routes") + 2 - first - from_end).alias("routes"),
             *[F.slice(name, first, F.size(name)).alias(name) for name in arrays],
         )
@@ -205,7 +219,7 @@ def forward_neighbors(
 ) -> DataFrame:
     """Return each vertex ``u`` with its higher-ranked ``neighbors``, in rank order.
 
-    ``n_rows`` is the degree used for ranking, repeats included, or 0 up to ``LOW_DEGREE``. The
+    ``n_rows`` is the degree used for ranking, repeats included, or 0 where that is low. The
     neighbors' own, as ``neighbor_rows``, and the columns in ``carry`` become arrays parallel to
     ``neighbors``. With ``edge_group``, so do the edges' ``groups``, which lead the order.
     """
@@ -214,24 +228,19 @@ def forward_neighbors(
     # Degrees are kept by hash, which makes them small and quick to join. Two vertices that share a
     # hash only share a degree, and the triangles are the same under any ranking.
     end_hashes = {end: F.xxhash64(end, *keys) for end in ("u", "v")}
-    size = Observation()
+    size, n_ends = Observation(), F.zeroifnull(F.sum("n_rows"))
     degrees = (
         edges.select(F.explode(F.array(*end_hashes.values())).alias("hash"))
         .groupBy("hash")
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > LOW_DEGREE)
-        .observe(size, (F.count("*") * BYTES_PER_ROW).alias("bytes"))
+        .observe(size, F.count("*").alias("n_vertices"), n_ends.alias("n_ends"))
         .checkpoint()
     )
-    fits_broadcast = size.get["bytes"] <= MAX_BROADCAST_BYTES
-    if not fits_broadcast:
-        edges = edges.distinct()
+    if size.get["n_vertices"] > MAX_RANKED_VERTICES:
+        degrees = degrees.where(F.col("n_rows") > size.get["n_ends"] // MAX_RANKED_VERTICES)
     for end, end_hash in end_hashes.items():
-        edges = edges.withColumn("hash", end_hash)
-        if fits_broadcast:
-            edges = edges.join(F.broadcast(degrees), "hash", "left")
-        else:
-            edges = skew.salted_join(edges, degrees, ["hash"], degrees, "left")
+        edges = edges.withColumn("hash", end_hash).join(F.broadcast(degrees), "hash", "left")
         edges = edges.withColumnRenamed("n_rows", f"{end}_rows").drop("hash")
 
     u_rows, v_rows = F.col("u_rows"), F.col("v_rows")

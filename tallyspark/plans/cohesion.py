@@ -10,6 +10,7 @@ shared with other triangle jobs.
 
 import argparse
 import itertools
+import math
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -30,6 +31,9 @@ SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
 MAX_BROADCAST_ROWS = 1_000_000
 # Peeling that is still going after this many rounds is probably following long chains.
 ROUNDS_PER_CASCADE = 10
+# A larger graph takes more rounds even without a chain, and its cascade costs far more of them. It
+# gets that many rounds again for each factor of four by which it exceeds this number of members.
+MEMBERS_OF_SMALL_GRAPH = 250_000
 ROWS_PER_PIECE = 300_000
 # A wave that wakes more buckets, at once or on average, is cheaper to follow in plain rounds.
 MAX_WOKEN_BUCKETS = 1_000
@@ -210,6 +214,10 @@ def cascade(
     return removed.distinct().checkpoint()
 
 
+def rounds_before_cascade(n_members: int) -> int:
+    return ROUNDS_PER_CASCADE * (1 + int(math.log(max(n_members / MEMBERS_OF_SMALL_GRAPH, 1), 4)))
+
+
 def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFrame, DataFrame]:
     """Remove members that are in too few groups, and their groups, until no such member is left.
 
@@ -225,7 +233,7 @@ def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFra
     is_weak = F.col("support") < min_support
     # A member takes fewer than min_support groups with it, so this bounds the losses as well.
     max_removed = MAX_BROADCAST_ROWS // (min_support * len(members))
-    rounds_left, slack = ROUNDS_PER_CASCADE, min_support
+    slack = min_support
 
     for wave in itertools.count():
         groups.write.parquet(f"{work_dir}/groups-{wave}")
@@ -235,10 +243,11 @@ def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFra
         supports = spark.read.schema(supports.schema).parquet(f"{work_dir}/supports-{wave}")
         if wave == 0:
             initial_supports = supports
+            rounds_left = patience = rounds_before_cascade(supports.count())
         removed = supports.where(is_weak).select(key)
         if rounds_left <= 0:
             removed = cascade(groups, supports, members, min_support, slack)
-            rounds_left, slack = ROUNDS_PER_CASCADE, slack + min_support
+            rounds_left, slack = patience, slack + min_support
         n_removed = removed.count()
         rounds_left -= 1
 
