@@ -15,7 +15,6 @@ import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
@@ -26,12 +25,11 @@ from xxhash import xxh3_64_intdigest
 
 from tallyspark.operators.components import ENDS, connected_components
 from tallyspark.operators.skew import salted_join
-from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir, stored
+from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir, shuffles_released, stored
 
 MEMBERS_PER_BLOCK = 512
 # A text counts as one more member for every so many bytes, which bounds a block's bytes too.
 BYTES_PER_MEMBER = 8 << 10
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A signature keeps one byte of each minimum, and is compared one batch at a time.
@@ -385,23 +383,6 @@ def link_texts(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame
     return links.union(compare(still_apart(members, links, shared)))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each step inside as soon as the step has ended.
-
-    Otherwise those of all steps fill the executors' disks until the driver collects its garbage.
-    A setting that the session already has is respected, and the session is left as it was.
-    """
-    is_ours = spark.conf.get(SHUFFLE_CLEANUP, None) is None
-    if is_ours:
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-
-
 def group_similar_texts(
     docs: DataFrame,
     shingle_words: int = 5,
