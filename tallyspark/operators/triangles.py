@@ -36,6 +36,8 @@ MAX_TASK_BYTES = 128 * 2**20
 BYTES_PER_ROW = 64
 BYTES_PER_VALUE = 8
 
+TRIANGLES_PER_TASK = 500_000
+
 EdgeGroup = Callable[[Column, Column], Column]
 
 
@@ -84,6 +86,19 @@ def build_graph(
     )
 
 
+def by_first_vertex(triangles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal stored ``triangles`` to tasks of bounded size, with those of one ``u`` side by side.
+
+    They are found in a few large tasks, where an aggregate over their sides would keep a table that
+    grows with the graph. Those of one first vertex share most sides, which then merge early.
+    """
+    n_tasks = max(
+        triangles.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(triangles.count() / TRIANGLES_PER_TASK),
+    )
+    return triangles.repartition(n_tasks, *keys, "u").sortWithinPartitions(*keys, "u")
+
+
 def list_bytes(n_arrays: int) -> Column:
     """Estimate what a list takes in a hash table, with so many arrays as long as ``neighbors``."""
     return F.size("neighbors") * (BYTES_PER_VALUE * n_arrays) + BYTES_PER_ROW

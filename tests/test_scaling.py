@@ -78,6 +78,14 @@ def test_the_lists_that_name_a_hub_are_spread_over_buckets(spark, monkeypatch):
     assert sum(sizes) == 2000 and max(sizes) < 400
 
 
+def test_triangles_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(triangles, "TRIANGLES_PER_TASK", 500)
+    found = spark.range(20_000, numPartitions=1).selectExpr("id % 4000 u", "id v", "-id w")
+    tasks = triangles.by_first_vertex(found).groupBy(F.spark_partition_id())
+    _, sizes, n_firsts = zip(*tasks.agg(F.count("*"), F.count_distinct("u")).collect())
+    assert sum(sizes) == 20_000 and max(sizes) < 750 and sum(n_firsts) == 4_000
+
+
 def test_a_feeds_top_items_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
     assert "row_number(), 20, Partial" in plan_of(feeds.top_k_report(spark, awkward_dir), capsys)
 
