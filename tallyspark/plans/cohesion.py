@@ -23,6 +23,7 @@ from tallyspark.operators.components import ENDS, Members, connected_components
 from tallyspark.operators.graph_store import load_graph
 from tallyspark.operators.pieces import cut_into_pieces
 from tallyspark.operators.skew import salted_join
+from tallyspark.operators.triangles import by_first_vertex
 from tallyspark.workspace import new_work_dir, stored
 
 # Triangles list their vertices in rank order, so an edge looks the same in all of its triangles.
@@ -362,7 +363,7 @@ def triangle_communities(
     ends = F.stack(F.lit(2), low, high, "triangles", high, null, null)
     root = ["root_u", "root_v"]
     return (
-        connected_components(triangles, SIDES)
+        connected_components(by_first_vertex(triangles), SIDES)
         .join(at_first_side, ["u", "v"], "left")
         .select(*root, ends.alias("u", "v", "triangles"))
         .groupBy(*root, "u")

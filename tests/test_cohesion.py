@@ -158,3 +158,15 @@ def test_components_of_long_paths_and_a_star_scattered_over_tasks(spark, tiny_li
     found = labels.groupBy("root_u").agg(F.sort_array(F.collect_list("u")))
     expected = sorted(sorted(component) for component in brute_force.components(pairs))
     assert sorted(nodes for _, nodes in found.collect()) == expected
+
+
+def test_communities_contract_the_triangles_of_a_vertex_together(
+    spark, tmp_path, tiny_limits, monkeypatch
+):
+    contract = Mock(wraps=connected_components)
+    monkeypatch.setattr(cohesion, "connected_components", contract)
+    clique = [(u, v, day(3)) for u, v in itertools.combinations(range(12), 2)]
+    result = cohesion.triangle_communities(spark, deliver(tmp_path, "graph_edges", clique))
+    assert result.collect() == [(0, 1, 12, 66, 220)]
+    places = contract.call_args.args[0].select("u", F.spark_partition_id()).distinct()
+    assert places.count() == 10
