@@ -10,6 +10,7 @@ repetitions of an estimate. They go with the vertex into every shuffle, so all g
 together and none has to fit in a task.
 """
 
+import functools
 import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -36,6 +37,10 @@ MAX_TASK_BYTES = 128 * 2**20
 BYTES_PER_ROW = 64
 BYTES_PER_VALUE = 8
 
+# Every bucket costs another copy of most long lists, while a pass only reads the same copy again.
+MIN_BUCKETS = 4
+MAX_PASSES = 16
+
 TRIANGLES_PER_TASK = 500_000
 
 EdgeGroup = Callable[[Column, Column], Column]
@@ -75,14 +80,19 @@ def build_graph(
     )
 
     if size.get["bytes"] <= MAX_BROADCAST_BYTES:
-        at_u, at_v, meeting = each_neighbor(lists), F.broadcast(lists), ["v", *keys]
+        passes, meeting = [(each_neighbor(lists), F.broadcast(lists))], ["v", *keys]
     else:
-        n_tasks = buckets_needed(rows.sparkSession, size.get["bytes"])
-        at_u, at_v = meet_in_buckets(lists, keys, n_tasks)
-        at_v, meeting = at_v.hint(join_strategy(size.get["bytes"], n_tasks)), ["bucket", "v", *keys]
+        n_buckets, n_passes = buckets_and_passes(rows.sparkSession, size.get["bytes"])
+        at_u, at_v = meet_in_buckets(lists, keys, n_buckets, n_passes)
+        strategy = join_strategy(size.get["bytes"], n_buckets * n_passes)
+        # The passes run side by side, and Spark lets them share the one shuffle of ``at_u``.
+        route, meeting = F.col("route"), ["bucket", "v", *keys]
+        shares = [route.between(n * n_buckets, (n + 1) * n_buckets - 1) for n in range(n_passes)]
+        passes = [(at_u.where(share), at_v.where(share).hint(strategy)) for share in shares]
+    found = [close_triangles(*sides, meeting, keys, carry, edge_group) for sides in passes]
     return Graph(
         edges=lists.select(*keys, "u", F.explode("neighbors").alias("v")),
-        triangles=close_triangles(at_u, at_v, meeting, keys, carry, edge_group),
+        triangles=functools.reduce(DataFrame.union, found),
     )
 
 
@@ -104,13 +114,16 @@ def list_bytes(n_arrays: int) -> Column:
     return F.size("neighbors") * (BYTES_PER_VALUE * n_arrays) + BYTES_PER_ROW
 
 
-def buckets_needed(spark: SparkSession, n_bytes: int) -> int:
-    """Return the fewest buckets that keep all cores busy and each hold their lists in memory.
+def buckets_and_passes(spark: SparkSession, n_bytes: int) -> tuple[int, int]:
+    """Return the numbers of buckets and of passes over each, for lists of this size.
 
-    Every further bucket costs another copy of most long lists.
+    There is a task per bucket and pass: enough to keep all cores busy and hold their lists in
+    memory. Passes are added before buckets, so that the shuffle stays in proportion to the lists.
     """
-    n_buckets = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / MAX_TASK_BYTES))
-    return min(n_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / MAX_TASK_BYTES))
+    n_buckets = max(MIN_BUCKETS, math.ceil(n_tasks / MAX_PASSES))
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return n_buckets, min(math.ceil(n_tasks / n_buckets), MAX_PASSES)
 
 
 def n_salts(n_rows: Column, n_buckets: int) -> Column:
@@ -181,7 +194,7 @@ def close_triangles(
 
 
 def meet_in_buckets(
-    lists: DataFrame, keys: Sequence[str], n_buckets: int
+    lists: DataFrame, keys: Sequence[str], n_buckets: int, n_passes: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Shuffle the result of ``forward_neighbors`` so that every list meets those of its neighbors.
 
@@ -189,41 +202,48 @@ def meet_in_buckets(
     ``v`` but the last, at its ``position``, and then with a row in each bucket of their own vertex.
 
     A list crosses the network once per bucket that holds any of its neighbors, from the first of
-    these on, and only then becomes a row per edge. A hub has several buckets, among which the
-    lists that name it are divided.
+    these on, and only then becomes a row per edge. A bucket has ``n_passes`` routes, and rows that
+    must meet have the same ``route``. A hub has several, among which the lists that name it are
+    divided.
     """
+    n_routes = n_buckets * n_passes
 
-    def bucket_of(vertex: Column, salt: Column) -> Column:
-        return ((F.pmod(F.xxhash64(vertex, *keys), n_buckets) + salt) % n_buckets).cast("int")
+    def route_of(vertex: Column, salt: Column) -> Column:
+        number = (F.pmod(F.xxhash64(vertex, *keys), n_routes) + salt) % n_routes
+        return number.cast("byte" if n_routes <= 2**7 else "int")
 
     def route(neighbor: Column, n_rows: Column) -> Column:
-        bucket = bucket_of(neighbor, F.pmod(F.xxhash64("u"), n_salts(n_rows, n_buckets)))
-        return bucket.cast("byte" if n_buckets <= 2**7 else "int")
+        return route_of(neighbor, F.pmod(F.xxhash64("u"), n_salts(n_rows, n_routes)))
+
+    def bucket_of(number: Column) -> Column:
+        return number.cast("int") % n_buckets
 
     arrays = lists.drop(*keys, "u", "n_rows", "neighbor_rows").columns
     routes = F.slice(F.zip_with("neighbors", "neighbor_rows", route), 1, F.size("neighbors") - 1)
-    first = F.array_position("routes", F.col("route")).cast("int")
-    from_end = F.array_position(F.reverse("routes"), F.col("route")).cast("int")
+    first = F.array_position("buckets", F.col("bucket")).cast("int")
+    from_end = F.array_position(F.reverse("buckets"), F.col("bucket")).cast("int")
     # Partitions assigned by id let Spark join on the bucket and more keys without shuffling again.
     visitors = (
         lists.withColumn("routes", routes)
-        .withColumn("route", F.explode(F.array_distinct("routes")))
+        .withColumn("buckets", F.transform("routes", bucket_of))
+        .withColumn("bucket", F.explode(F.array_distinct("buckets")))
         .select(
             *keys,
             "u",
-            F.col("route").cast("int").alias("bucket"),
+            "bucket",
             F.slice("routes", first, F.size("routes") + 2 - first - from_end).alias("routes"),
             *[F.slice(name, first, F.size(name)).alias(name) for name in arrays],
         )
         .repartitionById(n_buckets, "bucket")
         .select("*", F.posexplode("routes").alias("position", "route"))
-        .where(F.col("route") == F.col("bucket"))
+        .where(bucket_of(F.col("route")) == F.col("bucket"))
         .withColumn("v", F.col("neighbors")[F.col("position")])
     )
-    last_salt = n_salts(F.col("n_rows"), n_buckets) - 1
+    last_salt = n_salts(F.col("n_rows"), n_routes) - 1
     residents = (
         lists.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        .select(*keys, "u", bucket_of(F.col("u"), F.col("salt")).alias("bucket"), *arrays)
+        .withColumn("route", route_of(F.col("u"), F.col("salt")))
+        .select(*keys, "u", "route", bucket_of(F.col("route")).alias("bucket"), *arrays)
         .repartitionById(n_buckets, "bucket")
     )
     return visitors, residents

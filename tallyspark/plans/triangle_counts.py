@@ -27,7 +27,7 @@ from tallyspark.operators.overlap_products import (
 )
 from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import build_graph, count_triangles
-from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir
+from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir, tasks_for
 
 # Word ids are hashes of this width. Words that need another id are broadcast up to this number.
 WORD_HASH_BITS = 62
@@ -260,6 +260,7 @@ def ordered_together_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
         members = marked.where(F.col("n_rows").isNotNull()).drop("n_rows")
         rows = marked.where(F.col("n_rows").isNull())
 
+    rows = rows.repartition(tasks_for(spark, rows.count()), "order")
     baskets = rows.groupBy("order").agg(F.collect_set("part").alias("parts"))
     baskets = baskets.where(F.size("parts") > 1).select("parts").checkpoint()
     vertices = baskets.select(F.explode("parts").alias("part"))

@@ -1,5 +1,6 @@
 """The shared folder in which jobs keep checkpoints, stream state and intermediate tables."""
 
+import math
 import os
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Sorting or grouping this many short rows takes about 200 MB.
+ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 20_000
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable and return the shared folder behind it.
@@ -59,6 +64,12 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(SHUFFLE_CLEANUP)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Return how many tasks group so many short rows without spilling, on all cores if it pays."""
+    n_busy = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
+    return max(math.ceil(n_rows / ROWS_PER_TASK), n_busy, 1)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return ``path`` with the file system and working folder that Spark's readers would assume."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -147,3 +147,12 @@ def test_a_cluster_must_name_its_shared_folder(monkeypatch):
         ensure_checkpoint_dir(SimpleNamespace(sparkContext=context, conf=local_warehouse))
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [ensure_checkpoint_dir(cluster)] == chosen == ["hdfs:///shared"]
+
+
+def test_more_tasks_need_no_more_copies_of_the_lists(spark, monkeypatch, work_done):
+    monkeypatch.setattr(triangles, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(triangles, "MAX_TASK_BYTES", 10_000)
+    graph = triangles.build_graph(spark.range(200**2).selectExpr("id div 200 u", "id % 200 v"))
+    with work_done() as work:
+        assert graph.triangles.count() == math.comb(200, 3)
+    assert work["shuffled"] < 200 * 6
