@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import skew
-from tallyspark.workspace import ensure_checkpoint_dir
+from tallyspark.workspace import ensure_checkpoint_dir, tasks_for
 
 # Vertices up to this degree have short lists in any order, so they rank by id alone. That leaves
 # most vertices out of the degree table.
@@ -61,9 +61,9 @@ def build_graph(
 ) -> Graph:
     """Return the edges and triangles of ``rows``, with integer ends ``u`` and ``v``.
 
-    ``rows`` is read twice. Null ends and self-loops are dropped, and repeated or reversed edges
-    count once. Each column in ``carry`` must have one fixed-width value per edge; a triangle gets
-    an array of its three.
+    ``rows`` is read up to three times. Null ends and self-loops are dropped, and repeated or
+    reversed edges count once. Each column in ``carry`` must have one fixed-width value per edge; a
+    triangle gets an array of its three.
 
     ``edge_group`` computes a group from an edge's two ends, in either order. Only triangles within
     a group are then looked for. Unlike a key, it leaves every vertex with one degree and one list.
@@ -263,13 +263,20 @@ def forward_neighbors(
     # Degrees are kept by hash, which makes them small and quick to join. Two vertices that share a
     # hash only share a degree, and the triangles are the same under any ranking.
     end_hashes = {end: F.xxhash64(end, *keys) for end in ("u", "v")}
-    size, n_ends = Observation(), F.zeroifnull(F.sum("n_rows"))
+    size, is_ranked = Observation(), F.col("n_rows") > LOW_DEGREE
+    is_hub = F.col("n_rows") > skew.ROWS_PER_SALT
     degrees = (
         edges.select(F.explode(F.array(*end_hashes.values())).alias("hash"))
         .groupBy("hash")
         .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > LOW_DEGREE)
-        .observe(size, F.count("*").alias("n_vertices"), n_ends.alias("n_ends"))
+        .observe(
+            size,
+            F.count_if(is_ranked).alias("n_vertices"),
+            F.count_if(is_hub).alias("n_hubs"),
+            F.zeroifnull(F.sum(F.when(is_ranked, F.col("n_rows")))).alias("n_ends"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_all_ends"),
+        )
+        .where(is_ranked)
         .checkpoint()
     )
     if size.get["n_vertices"] > MAX_RANKED_VERTICES:
@@ -287,16 +294,23 @@ def forward_neighbors(
     arrays = ["neighbors", "neighbor_rows", *carry]
     if edge_group:
         fields, arrays = [edge_group(u, v).alias("groups"), *fields], [*arrays, "groups"]
-    higher_end = F.struct(*fields, *carry)
+    lower_end = [
+        F.when(u_is_lower, u).otherwise(v).alias("u"),
+        F.least(u_rows, v_rows).alias("n_rows"),
+    ]
     # The ids hold no nulls by now. Filling them says so in the schema, which spares every scan of
     # a list its null checks.
+    arcs = edges.fillna(0, ["u_rows", "v_rows", "u", "v"])
+    arcs = arcs.select(*keys, *lower_end, *fields, *carry)
+    if size.get["n_hubs"] > 1:
+        # Only an edge between two hubs can have enough copies to swamp a task.
+        arcs = arcs.where(~is_hub).union(arcs.where(is_hub).distinct())
+    higher_end = F.struct(*arcs.drop(*keys, "u", "n_rows").columns)
+    # Collecting sorts all rows of a task, so they are first dealt to tasks of bounded size.
     return (
-        edges.fillna(0, ["u_rows", "v_rows", "u", "v"])
-        .groupBy(F.when(u_is_lower, u).otherwise(v).alias("u"), *keys)
-        .agg(
-            F.max(F.least(u_rows, v_rows)).alias("n_rows"),
-            F.sort_array(F.collect_set(higher_end)).alias("ends"),
-        )
+        arcs.repartition(tasks_for(rows.sparkSession, size.get["n_all_ends"] // 2), "u", *keys)
+        .groupBy("u", *keys)
+        .agg(F.max("n_rows").alias("n_rows"), F.sort_array(F.collect_set(higher_end)).alias("ends"))
         .select(*keys, "u", "n_rows", *[f"ends.{name}" for name in arrays])
     )
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark import workspace
 from tallyspark.operators import skew, triangles
 from tallyspark.plans import frequencies, graphs, sketches, triangle_counts, words
 from tallyspark.streaming import feeds
@@ -156,3 +157,12 @@ def test_more_tasks_need_no_more_copies_of_the_lists(spark, monkeypatch, work_do
     with work_done() as work:
         assert graph.triangles.count() == math.comb(200, 3)
     assert work["shuffled"] < 200 * 6
+
+
+def test_neighbor_lists_are_gathered_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 500)
+    ensure_checkpoint_dir(spark)
+    path = spark.range(10_000, numPartitions=1).selectExpr("id u", "id + 1 v")
+    tasks = triangles.forward_neighbors(path, [], []).groupBy(F.spark_partition_id())
+    sizes = [size for _, size in tasks.agg(F.sum(F.size("neighbors"))).collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 750
