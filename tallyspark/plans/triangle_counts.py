@@ -27,7 +27,7 @@ from tallyspark.operators.overlap_products import (
 )
 from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import build_graph, count_triangles
-from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir, tasks_for
+from tallyspark.workspace import ensure_checkpoint_dir, new_work_dir, sized_tasks, tasks_for
 
 # Word ids are hashes of this width. Words that need another id are broadcast up to this number.
 WORD_HASH_BITS = 62
@@ -204,8 +204,10 @@ def word_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("place", F.row_number().over(same_hash))
         .where(F.col("place") > 1)
         .select("word", -1 - F.monotonically_increasing_id())
-        .checkpoint()
     )
+    (n_words,) = texts.agg(F.zeroifnull(F.sum(F.size(words)))).first()
+    with sized_tasks(spark, n_words):
+        renumbered = renumbered.checkpoint()
     few_renumbered = renumbered.count() <= MAX_BROADCAST_WORDS
     for end in ("u", "v"):
         ids = renumbered.toDF(f"{end}_word", end)
@@ -214,12 +216,13 @@ def word_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs = pairs.withColumn(end, F.coalesce(end, word_hash))
 
     edges_dir = new_work_dir(spark, "word_graph")
-    (
-        pairs.where(F.col("u") != F.col("v"))
-        .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-        .distinct()
-        .write.parquet(edges_dir)
-    )
+    with sized_tasks(spark, n_words):
+        (
+            pairs.where(F.col("u") != F.col("v"))
+            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+            .distinct()
+            .write.parquet(edges_dir)
+        )
     edges = spark.read.parquet(edges_dir)
     vertices = edges.select(F.explode(F.array("u", "v")).alias("word_id"))
     n_vertices = vertices.agg(F.count_distinct("word_id")).scalar()

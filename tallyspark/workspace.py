@@ -70,6 +70,32 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(math.ceil(n_rows / ROWS_PER_TASK), n_busy, 1)
 
 
+@contextmanager
+def sized_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Give the scans and shuffles that run inside enough tasks for so many short rows.
+
+    Unlike ``repartition``, this lets an aggregate merge a hot key's rows before its shuffle. A
+    session that has enough tasks keeps its numbers, and any other is left as it was.
+    """
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+    }
+    before = {key: spark.conf.get(key, None) for key in defaults}
+    raised = [key for key in defaults if int(before[key] or defaults[key]) < n_tasks]
+    for key in raised:
+        spark.conf.set(key, n_tasks)
+    try:
+        yield
+    finally:
+        for key in raised:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return ``path`` with the file system and working folder that Spark's readers would assume."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

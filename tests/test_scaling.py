@@ -2,6 +2,7 @@
 
 import math
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +167,18 @@ def test_neighbor_lists_are_gathered_in_tasks_of_bounded_size(spark, monkeypatch
     tasks = triangles.forward_neighbors(path, [], []).groupBy(F.spark_partition_id())
     sizes = [size for _, size in tasks.agg(F.sum(F.size("neighbors"))).collect()]
     assert sum(sizes) == 10_000 and max(sizes) < 750
+
+
+def test_word_pairs_are_merged_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 500)
+    counting = Mock(wraps=triangles.count_triangles)
+    monkeypatch.setattr(triangle_counts, "count_triangles", counting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = session.range(2_000).selectExpr("concat_ws(' ', id, -1 - id, 'the', id) text")
+    texts.write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    before = session.conf.getAll
+    result = triangle_counts.word_graph_triangles(session, str(tmp_path))
+    assert result.collect() == [(4_001, 6_000, 2_000)] and session.conf.getAll == before
+    files = counting.call_args.args[0].groupBy("_metadata.file_name").count()
+    assert max(size for _, size in files.collect()) < 500
