@@ -16,22 +16,21 @@ import argparse
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import WORD_SEPARATOR
 from tallyspark.streaming import ITEM_SCHEMA
-from tallyspark.streaming.state import (
-    claim_work_dir,
-    first_occurrences,
-    open_stream,
-    state_off_heap,
-)
-from tallyspark.workspace import ensure_checkpoint_dir
+from tallyspark.streaming.state import claim_work_dir, default_settings, open_stream
+from tallyspark.workspace import ensure_checkpoint_dir, sized_tasks
 
 # A segment is left alone once it covers more than this many times the rows of the new one.
 SEGMENT_RATIO = 2
 
+MAX_BROADCAST_IDS = 500_000
+# A stream's files are split before its rows can be counted. Such a split has a few million records.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 LOG_SCHEMA = """
     version int, segments array<struct<name: string, n_rows: long>>, totals map<string, string>,
     deliveries array<string>, checksums array<string>
@@ -138,6 +137,20 @@ def edge_store_upsert(edges: DataFrame, table_dir: str) -> None:
     merge_deliveries(received, pairs, table_dir, totals)
 
 
+def unknown_records(records: DataFrame, known: DataFrame, extent: Row) -> DataFrame:
+    """Drop the ``records`` whose id is ``known``. A null id is an id like any other.
+
+    ``extent`` has the records' ``n_rows`` and their ``lowest`` and ``highest`` id. Known ids beyond
+    those are skipped by their files' statistics, and few records shuffle only the ids they repeat.
+    """
+    known_id = F.col("known_id")
+    known = known.where(known_id.between(extent.lowest, extent.highest) | known_id.isNull())
+    is_known = known_id.eqNullSafe(F.col("record_id"))
+    if extent.n_rows <= MAX_BROADCAST_IDS:
+        known = known.join(F.broadcast(records.select("record_id")), is_known, "left_semi")
+    return records.join(known, is_known, "left_anti")
+
+
 def item_frequencies_exactly_once(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -147,27 +160,43 @@ def item_frequencies_exactly_once(
     arrive. Each micro-batch merges its unknown records as one delivery, so a batch replayed after a
     crash is harmless. Run again with the same ``work_dir`` to take the files that have arrived
     since.
+
+    The ids of earlier batches are kept as a table and joined in bulk, which costs far less than a
+    lookup and an update in a state store for every record.
     """
     ensure_checkpoint_dir(spark)
-    work_dir = claim_work_dir(spark, work_dir, "item_frequencies_exactly_once")
+    work_dir = claim_work_dir(spark, work_dir, "item_frequencies_exactly_once", known_ids="table")
+    ids_dir = f"{work_dir}/known_ids"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads its input twice, and the state store should see the records once. Only
-        # their totals are saved for that, which a replayed batch reproduces.
-        rows = batch.select(
+        extent = batch.agg(
+            F.count("*").alias("n_rows"),
+            F.min("record_id").alias("lowest"),
+            F.max("record_id").alias("highest"),
+        ).first()
+        records = batch.dropDuplicates(["record_id"])
+        if batch_id > 0:
+            # A replayed batch must not meet its own ids, or it would not reproduce its totals.
+            known = batch.sparkSession.read.schema("known_id long, batch long").parquet(ids_dir)
+            records = unknown_records(records, known.where(F.col("batch") < batch_id), extent)
+        rows = records.select(
             "port",
             "item",
             F.lit(1).cast("long").alias("freq"),
             F.col("batch_time").alias("last_batch_time"),
         )
         totals = {"freq": "sum", "last_batch_time": "max"}
-        received = combine(rows, totals).withColumn("delivery", F.lit(batch_id)).checkpoint()
-        merge_deliveries(received, received, work_dir, totals)
+        ids = batch.select(F.col("record_id").alias("known_id")).distinct()
+        with sized_tasks(batch.sparkSession, extent.n_rows):
+            # The merge reads its input twice, so the totals are saved first.
+            received = combine(rows, totals).withColumn("delivery", F.lit(batch_id)).checkpoint()
+            merge_deliveries(received, received, work_dir, totals)
+            ids.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(ids_dir, "append")
 
     items = open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-    with state_off_heap(spark):
+    with default_settings(spark, SMALL_SPLITS):
         (
-            first_occurrences(items.where(F.col("item").isNotNull()), "record_id")
+            items.where(F.col("item").isNotNull())
             .writeStream.foreachBatch(merge_batch)
             .option("checkpointLocation", f"{work_dir}/checkpoint")
             .trigger(availableNow=True)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.sources import upserts
-from tests.tables import day
+from tests.tables import day, deliver, second
 
 WORD_CASE = (
     upserts.word_count_upsert,
@@ -74,3 +74,19 @@ def test_small_deliveries_leave_a_large_table_alone(spark, tmp_path, work_done):
     table = upserts.read_table(spark, str(tmp_path))
     assert 0 < max(work.values()) < 200 and len(latest.segments) <= 3
     assert (table.count(), table.orderBy("u").first()) == (50_000, (0, 1, 5, day(1), day(5)))
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_known_records_are_dropped_without_a_state_store(
+    spark, tmp_path, monkeypatch, crash_after_write, max_broadcast
+):
+    def receive(*ids):
+        deliver(tmp_path, "stream_items", [(record_id, 1, second(0), 5) for record_id in ids])
+        return upserts.item_frequencies_exactly_once(spark, str(tmp_path), f"{tmp_path}/table")
+
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_IDS", max_broadcast)
+    receive(1, 1, None, 9)
+    with crash_after_write(4):
+        receive(9, 2, 2, None)
+    assert receive(1, 2, 3).select("port", "item", "freq").collect() == [(1, 5, 5)]
+    assert not list(tmp_path.glob("table/checkpoint/state/*"))
