@@ -9,14 +9,16 @@ shared with other triangle jobs.
 """
 
 import argparse
+import functools
 import itertools
 import math
+import operator
 from collections import defaultdict
 from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.components import ENDS, Members, connected_components
@@ -24,7 +26,7 @@ from tallyspark.operators.graph_store import load_graph
 from tallyspark.operators.pieces import cut_into_pieces
 from tallyspark.operators.skew import salted_join
 from tallyspark.operators.triangles import by_first_vertex
-from tallyspark.workspace import new_work_dir, stored
+from tallyspark.workspace import ROWS_PER_TASK, new_work_dir, sized_tasks, stored
 
 # Triangles list their vertices in rank order, so an edge looks the same in all of its triangles.
 SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
@@ -61,6 +63,55 @@ def groups_with(few: DataFrame, groups: DataFrame, members: Members) -> DataFram
     return groups.dropna(how="all", subset=marks)
 
 
+def mark_suspects(groups: DataFrame, members: Members, many: DataFrame, n_many: int) -> DataFrame:
+    """Add a flag per member, which is true for all of ``many`` members and for a few others.
+
+    The flags come from a Bloom filter of bounded size, in which a member sets bits of one word.
+    """
+    n_words = max(min(n_many // 2, MAX_BROADCAST_ROWS), 1)
+
+    def place(member: Iterable[str]) -> tuple[Column, Column]:
+        code, one = F.xxhash64(*member), F.lit(1).cast("long")
+        shifts = [F.shiftright(code, n).bitwiseAND(63).cast("int") for n in (40, 46, 52)]
+        bits = [F.call_function("shiftleft", one, shift) for shift in shifts]
+        return F.pmod(code, n_words), functools.reduce(Column.bitwiseOR, bits)
+
+    word, bits = place(many.columns)
+    words = F.broadcast(many.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    for number, member in enumerate(members):
+        word, bits = place(member)
+        groups = (
+            groups.withColumn("word", word)
+            .join(words, "word", "left")
+            .withColumn(f"suspect_{number}", F.col("bits").bitwiseAND(bits).eqNullSafe(bits))
+            .drop("word", "bits")
+        )
+    return groups
+
+
+def split_groups(
+    groups: DataFrame, supports: DataFrame, members: Members, removed: DataFrame, n_removed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return the groups without any ``removed`` member, and those with one.
+
+    Only the groups that are suspected of holding one are shuffled, for the exact comparison.
+    """
+    work_dir, columns = new_work_dir(groups.sparkSession, "split"), groups.columns
+    flags = [f"suspect_{number}" for number in range(len(members))]
+    is_suspect = functools.reduce(operator.or_, map(F.col, flags))
+    marked = mark_suspects(groups, members, removed, n_removed)
+    suspects = stored(marked.where(is_suspect), f"{work_dir}/suspects")
+
+    key = [f"member_{name}" for name in members[0]]
+    flagged = [name for member, flag in zip(members, flags) for name in (*member, flag)]
+    each_member = F.stack(F.lit(len(members)), *flagged).alias(*key, "is_suspect")
+    asked = suspects.select(*columns, each_member).where("is_suspect").drop("is_suspect")
+    hits = salted_join(asked, removed.toDF(*key), key, supports.toDF(*key, "n_rows"), "left_semi")
+    lost = stored(hits.select(columns).distinct(), f"{work_dir}/lost")
+    cleared = suspects.select(columns).join(lost, columns, "left_anti")
+    return marked.where(~is_suspect).select(columns).union(cleared), lost
+
+
 def crumbling_regions(
     groups: DataFrame, supports: DataFrame, members: Members, min_support: int, slack: int
 ) -> DataFrame:
@@ -224,6 +275,7 @@ def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFra
 
     Returns the members' supports before and after peeling.
 
+    Supports are counted once, and from then on only lowered by the groups that are lost.
     A large wave of removals rewrites the groups. Once the waves are small, which they soon are,
     the groups stay put and only the growing list of removed members is passed around. A round
     takes only one link off each chain of removals, so every few rounds whole chains are cascaded.
@@ -234,17 +286,18 @@ def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFra
     is_weak = F.col("support") < min_support
     # A member takes fewer than min_support groups with it, so this bounds the losses as well.
     max_removed = MAX_BROADCAST_ROWS // (min_support * len(members))
+    lowered = (F.col("support") - F.zeroifnull("n_lost")).alias("support")
     slack = min_support
 
+    # Small files bound the table that a task keeps while it counts.
+    groups.write.option("maxRecordsPerFile", ROWS_PER_TASK).parquet(f"{work_dir}/groups")
+    groups = spark.read.schema(groups.schema).parquet(f"{work_dir}/groups")
+    with sized_tasks(spark, groups.count()):
+        supports = stored(count_supports(groups, members), f"{work_dir}/supports")
+    initial_supports = supports
+    rounds_left = patience = rounds_before_cascade(supports.count())
+
     for wave in itertools.count():
-        groups.write.parquet(f"{work_dir}/groups-{wave}")
-        groups = spark.read.schema(groups.schema).parquet(f"{work_dir}/groups-{wave}")
-        supports = count_supports(groups, members)
-        supports.write.parquet(f"{work_dir}/supports-{wave}")
-        supports = spark.read.schema(supports.schema).parquet(f"{work_dir}/supports-{wave}")
-        if wave == 0:
-            initial_supports = supports
-            rounds_left = patience = rounds_before_cascade(supports.count())
         removed = supports.where(is_weak).select(key)
         if rounds_left <= 0:
             removed = cascade(groups, supports, members, min_support, slack)
@@ -255,9 +308,8 @@ def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFra
         while n_removed <= max_removed and (rounds_left > 0 or n_removed == 0):
             rounds_left -= 1
             losses = count_supports(groups_with(removed, groups, members), members)
-            remaining = supports.join(F.broadcast(losses.toDF(*key, "n_lost")), key, "left").select(
-                *key, (F.col("support") - F.zeroifnull("n_lost")).alias("support")
-            )
+            losses = F.broadcast(losses.toDF(*key, "n_lost"))
+            remaining = supports.join(losses, key, "left").select(*key, lowered)
             # A table rather than checkpoint(), which would keep the planner's size estimate; that
             # is multiplied by every join and overflows after a few dozen rounds.
             size, removed_dir = Observation(), f"{work_dir}/removed-{wave}-after-{n_removed}"
@@ -268,12 +320,11 @@ def peel(groups: DataFrame, members: Members, min_support: int) -> tuple[DataFra
                 return initial_supports, remaining.where(~is_weak)
             n_removed = size.get["n"]
 
-        for member in members:
-            lost, sizes = removed.toDF(*member), supports.toDF(*member, "n_rows")
-            if n_removed <= MAX_BROADCAST_ROWS:
-                groups = groups.join(F.broadcast(lost), list(member), "left_anti")
-            else:
-                groups = salted_join(groups, lost, member, sizes, "left_anti")
+        kept, lost = split_groups(groups, supports, members, removed, n_removed)
+        groups = stored(kept, f"{work_dir}/groups-{wave}")
+        losses = count_supports(lost, members).toDF(*key, "n_lost")
+        remaining = supports.join(losses, key, "left").select(*key, lowered)
+        supports = stored(remaining.where(F.col("support") > 0), f"{work_dir}/supports-{wave}")
 
 
 def k_core(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:

@@ -170,3 +170,14 @@ def test_communities_contract_the_triangles_of_a_vertex_together(
     assert result.collect() == [(0, 1, 12, 66, 220)]
     places = contract.call_args.args[0].select("u", F.spark_partition_id()).distinct()
     assert places.count() == 10
+
+
+def test_a_large_wave_counts_only_the_triangles_that_it_takes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohesion, "MAX_BROADCAST_ROWS", 20)
+    pairs = list(itertools.combinations(range(30), 2))
+    pairs += [(end, tip) for tip in range(100, 200) for end in (tip % 30, (tip + 1) % 30)]
+    data_dir = deliver(tmp_path, "graph_edges", [(u, v, day(3)) for u, v in pairs])
+    scans = Mock(wraps=cohesion.count_supports)
+    monkeypatch.setattr(cohesion, "count_supports", scans)
+    assert sorted(cohesion.k_truss(spark, data_dir).collect()) == sorted(truss(pairs))
+    assert [call.args[0].count() for call in scans.call_args_list] == [4_160, 100, 0]
