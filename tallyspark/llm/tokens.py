@@ -129,33 +129,45 @@ class Encoder:
     def __init__(self, model: bytes, is_sentencepiece: bool) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.is_sentencepiece = is_sentencepiece
+        self.model, self.is_sentencepiece = model, is_sentencepiece
         if is_sentencepiece:
-            self.tokenizer = SentencePieceProcessor(model_proto=model, num_threads=1)
             self.n_ids = self.tokenizer.vocab_size()
             # Most models put a space before every text. They must not put one before every word.
             self.separating = SentencePieceProcessor(model_proto=model + NO_PREFIX, num_threads=1)
             self.prefix = "" if self.tokenizer.encode("a") == self.separating.encode("a") else " "
             pieces = self.tokenizer.id_to_piece(list(range(self.n_ids)))
             spans_words = any(map(SPANS_WORDS.search, pieces))
+            (whole,) = self.encode_batch(self.tokenizer, ["".join(PROBE_WORDS)])
         else:
-            self.tokenizer = Tokenizer.from_buffer(model)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
-            self.n_ids = self.tokenizer.get_vocab_size()
-            self.separating = Tokenizer.from_str(self.tokenizer.to_str())
+            self.separating = self.load()
+            self.n_ids = self.separating.get_vocab_size()
+            spans_words = not stays_within_words(json.loads(self.separating.to_str()))
+            (whole,) = self.encode_batch(self.separating, ["".join(PROBE_WORDS)])
             self.separating.add_special_tokens([SEPARATOR])
             self.prefix = ""
-            spans_words = not stays_within_words(json.loads(self.tokenizer.to_str()))
         self.cache: dict[str, bytes] = {}
-        (whole,) = self.encode_batch(self.tokenizer, ["".join(PROBE_WORDS)])
         parts = self.encode_batch(self.separating, [self.prefix + PROBE_WORDS[0], *PROBE_WORDS[1:]])
         self.can_cut = not spans_words and whole == list(itertools.chain(*parts))
 
+    def load(self) -> Tokenizer | SentencePieceProcessor:
+        """Return a new copy of the tokenizer, which neither truncates nor pads."""
+        if self.is_sentencepiece:
+            return SentencePieceProcessor(model_proto=self.model, num_threads=1)
+        tokenizer = Tokenizer.from_buffer(self.model)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer | SentencePieceProcessor:
+        """The unchanged tokenizer: a second copy of the vocabulary, which few texts need."""
+        return self.load()
+
     @functools.cached_property
     def ends_sentence(self) -> np.ndarray:
         """For every id, whether its token closes a sentence or a line."""
-        tokens = (self.tokenizer.decode([token_id]) for token_id in range(self.n_ids))
+        decoder = self.tokenizer if self.is_sentencepiece else self.separating
+        tokens = (decoder.decode([token_id]) for token_id in range(self.n_ids))
         return np.array([token.endswith(SENTENCE_ENDS) for token in tokens])
 
     def encode_batch(
@@ -242,6 +254,12 @@ def load_encoder(model: bytes, is_sentencepiece: bool) -> Encoder:
     return LATEST_ENCODER[model]
 
 
+def release_freed_memory() -> None:
+    """Hand back what this worker's allocators have kept. Spark reuses workers from job to job."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``: the number of tokens in each row's whole ``text``.
 
@@ -388,6 +406,7 @@ def pack_sequences(
     is_sentencepiece = tokenizer_path.endswith(".model")
 
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         n_sequences = 0
         for run in runs_of_documents(batches):
             encoder = load_encoder(model.value, is_sentencepiece)
@@ -422,6 +441,7 @@ def pack_sequences(
                 }
             )
             n_sequences += len(cuts) - 1
+        release_freed_memory()
 
     # The hash spreads equal ids over tasks, and gives them an order.
     doc_id = F.col("doc_id")

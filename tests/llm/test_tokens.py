@@ -184,3 +184,10 @@ def test_empty_tables_and_extra_columns(documents, tokenizer_dir, assert_columns
     assert_columns_pass_through(count, table, ["n_tokens"])
     wide = table.withColumns(dict.fromkeys(["text_hash", "id_range", "length"], table.text))
     assert tokens.pack_sequences(wide, path, end_id=1).first()[:4] == (1, 3, 0, 3)
+
+
+def test_ordinary_texts_need_one_copy_of_the_vocabulary(tokenizer_dir):
+    encoder = tokens.Encoder(Path(f"{tokenizer_dir}/byte_bpe_50k.json").read_bytes(), False)
+    ids, _ = encoder.encode(pa.array(["One sentence. And another."]))
+    assert encoder.ends_sentence[ids].sum() == 2
+    assert sum(isinstance(value, Tokenizer) for value in vars(encoder).values()) == 1
