Stop reshuffling triangles and edges in four_vertex_motifs

Symptom: four_vertex_motifs shuffled 693 MB for 14 MB of edge lines, because its later steps moved the same triangles and edges again.
Evidence: The clique search ranked and copied the lists of many tiny graphs as if they were one large one (197 MB), the cycle count joined both directions of every edge with their degrees (229 MB), and all edges were joined to their triangle counts (99 MB).
Fix: build_graph can now keep small graphs whole in a task and search them after one shuffle, cycles join only one direction of an edge and only ids, and tails are counted per vertex, which needs no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1760 -> 1610 s, shuffle 8.90 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 377 -> 235 MB; at 6 GB of input CPU 11653 -> 7852 s, shuffle 55.00 -> 37.99 GB, spill 2.77 -> 2.77 GB, read 0.62 -> 0.62 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 705 -> 856 MB; with hot keys, at 1 GB of input CPU 2321 -> 1522 s, shuffle 8.90 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 377 -> 235 MB.

@@ -42,6 +42,8 @@ MIN_BUCKETS = 4
 MAX_PASSES = 16
 
 TRIANGLES_PER_TASK = 500_000
+# A task with whole graphs both gathers their lists and joins them.
+WHOLE_GRAPH_ROWS_PER_TASK = 500_000
 
 EdgeGroup = Callable[[Column, Column], Column]
 
@@ -58,6 +60,7 @@ def build_graph(
     keys: Sequence[str] = (),
     carry: Sequence[str] = (),
     edge_group: EdgeGroup | None = None,
+    small_graphs: bool = False,
 ) -> Graph:
     """Return the edges and triangles of ``rows``, with integer ends ``u`` and ``v``.
 
@@ -67,7 +70,20 @@ def build_graph(
 
     ``edge_group`` computes a group from an edge's two ends, in either order. Only triangles within
     a group are then looked for. Unlike a key, it leaves every vertex with one degree and one list.
+
+    ``small_graphs`` promises that ``keys`` split the rows into graphs that each fit a task. Their
+    vertices then rank by id, and one shuffle is enough, since no list has to leave its task.
     """
+    if small_graphs:
+        if not keys or carry or edge_group:
+            raise ValueError("small_graphs needs keys, and takes neither carry nor edge_group")
+        lists = neighbors_by_graph(rows, keys)
+        at_u, at_v = each_neighbor(lists), lists.hint("shuffle_hash")
+        return Graph(
+            edges=lists.select(*keys, "u", F.explode("neighbors").alias("v")),
+            triangles=close_triangles(at_u, at_v, ["bucket", "v", *keys], keys),
+        )
+
     ensure_checkpoint_dir(rows.sparkSession)
     size = Observation()
     # A checkpoint keeps the identity of its input's columns. Redefining the keys gives them a new
@@ -315,6 +331,28 @@ def forward_neighbors(
     )
 
 
+def neighbors_by_graph(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return each vertex ``u`` with its ``neighbors`` of higher id, a whole graph to a ``bucket``.
+
+    The lists are partitioned by that column, so they can be joined on it where they lie.
+    """
+    n_tasks = max(
+        rows.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(rows.count() / WHOLE_GRAPH_ROWS_PER_TASK),
+    )
+    u, v = F.col("u").cast("long"), F.col("v").cast("long")
+    # The ends hold no nulls. If the schema says so, both sides of the join can share one shuffle.
+    return (
+        rows.where(u != v)
+        .select(*keys, F.least(u, v).alias("u"), F.greatest(u, v).alias("v"))
+        .fillna(0, ["u", "v"])
+        .withColumn("bucket", F.pmod(F.hash(*keys), F.lit(n_tasks)))
+        .repartitionById(n_tasks, "bucket")
+        .groupBy("bucket", *keys, "u")
+        .agg(F.sort_array(F.collect_set("v")).alias("neighbors"))
+    )
+
+
 def count_triangles(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Return ``keys``, the distinct ``n_edges`` and the ``triangles`` of every graph with an edge.
 

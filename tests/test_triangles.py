@@ -40,6 +40,20 @@ def test_known_graphs_are_counted_side_by_side(spark):
     assert sorted(counts.collect()) == sorted((name, *known[name][1:]) for name in known)
 
 
+def test_small_graphs_are_searched_after_a_single_shuffle(spark, work_done):
+    pairs = clique(120) + [(2, 1), (3, 3), (None, 1), (MIN_LONG, 0), (1, MIN_LONG)]
+    rows = [(name, u, v) for name in "ab" for u, v in pairs] + [("c", *edge) for edge in wheel(50)]
+    edges = spark.createDataFrame(rows, "name string, u long, v long")
+    graph = build_graph(edges, ["name"], small_graphs=True)
+    with work_done() as work:
+        counts = graph.triangles.groupBy("name").count().collect()
+    assert dict(counts) == {"a": math.comb(120, 3) + 1, "b": math.comb(120, 3) + 1, "c": 50}
+    assert work["shuffled"] < len(rows) + 10
+    assert graph.edges.count() == 2 * (math.comb(120, 2) + 2) + 100
+    with pytest.raises(ValueError, match="needs keys"):
+        build_graph(edges, small_graphs=True)
+
+
 def test_counts_join_back_to_their_input_without_adaptive_execution(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
