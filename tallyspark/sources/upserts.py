@@ -16,7 +16,8 @@ import argparse
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import WORD_SEPARATOR
@@ -30,6 +31,10 @@ SEGMENT_RATIO = 2
 MAX_BROADCAST_IDS = 500_000
 # A stream's files are split before its rows can be counted. Such a split has a few million records.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+# A record's own id takes about this much of a file, however well its other columns compress.
+MIN_BYTES_PER_RECORD = 4
+# Without this, a small batch would be kept, and its ids written, in a piece per shuffle partition.
+MERGED_PIECES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 LOG_SCHEMA = """
     version int, segments array<struct<name: string, n_rows: long>>, totals map<string, string>,
@@ -151,6 +156,12 @@ def unknown_records(records: DataFrame, known: DataFrame, extent: Row) -> DataFr
     return records.join(known, is_known, "left_anti")
 
 
+def most_records(batch: DataFrame) -> int:
+    """Estimate from its splits how many records a ``batch`` can hold, without reading it."""
+    split_bytes = batch.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return batch.rdd.getNumPartitions() * split_bytes // MIN_BYTES_PER_RECORD
+
+
 def item_frequencies_exactly_once(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -162,22 +173,28 @@ def item_frequencies_exactly_once(
     since.
 
     The ids of earlier batches are kept as a table and joined in bulk, which costs far less than a
-    lookup and an update in a state store for every record.
+    lookup and an update in a state store for every record. A batch's files are read once, and its
+    distinct records wait on the executors' disks until their ids and totals are stored.
     """
     ensure_checkpoint_dir(spark)
     work_dir = claim_work_dir(spark, work_dir, "item_frequencies_exactly_once", known_ids="table")
     ids_dir = f"{work_dir}/known_ids"
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        extent = batch.agg(
+    def store_ids(records: DataFrame, batch_id: int) -> Row:
+        extent = Observation()
+        ids = records.select(F.col("record_id").alias("known_id")).observe(
+            extent,
             F.count("*").alias("n_rows"),
-            F.min("record_id").alias("lowest"),
-            F.max("record_id").alias("highest"),
-        ).first()
-        records = batch.dropDuplicates(["record_id"])
+            F.min("known_id").alias("lowest"),
+            F.max("known_id").alias("highest"),
+        )
+        ids.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(ids_dir, "append")
+        return Row(**extent.get)
+
+    def merge_totals(records: DataFrame, batch_id: int, extent: Row) -> None:
         if batch_id > 0:
-            # A replayed batch must not meet its own ids, or it would not reproduce its totals.
-            known = batch.sparkSession.read.schema("known_id long, batch long").parquet(ids_dir)
+            # A batch must not meet its own ids, from this attempt or from one before a crash.
+            known = records.sparkSession.read.schema("known_id long, batch long").parquet(ids_dir)
             records = unknown_records(records, known.where(F.col("batch") < batch_id), extent)
         rows = records.select(
             "port",
@@ -186,15 +203,22 @@ def item_frequencies_exactly_once(
             F.col("batch_time").alias("last_batch_time"),
         )
         totals = {"freq": "sum", "last_batch_time": "max"}
-        ids = batch.select(F.col("record_id").alias("known_id")).distinct()
-        with sized_tasks(batch.sparkSession, extent.n_rows):
+        with sized_tasks(records.sparkSession, extent.n_rows):
             # The merge reads its input twice, so the totals are saved first.
             received = combine(rows, totals).withColumn("delivery", F.lit(batch_id)).checkpoint()
             merge_deliveries(received, received, work_dir, totals)
-            ids.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(ids_dir, "append")
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        records = batch.dropDuplicates(["record_id"])
+        try:
+            with sized_tasks(batch.sparkSession, most_records(batch)):
+                extent = store_ids(records.persist(StorageLevel.DISK_ONLY), batch_id)
+            merge_totals(records, batch_id, extent)
+        finally:
+            records.unpersist()
 
     items = open_stream(spark, f"{data_dir}/stream_items.parquet", ITEM_SCHEMA)
-    with default_settings(spark, SMALL_SPLITS):
+    with default_settings(spark, SMALL_SPLITS | MERGED_PIECES):
         (
             items.where(F.col("item").isNotNull())
             .writeStream.foreachBatch(merge_batch)

@@ -90,3 +90,34 @@ def test_known_records_are_dropped_without_a_state_store(
         receive(9, 2, 2, None)
     assert receive(1, 2, 3).select("port", "item", "freq").collect() == [(1, 5, 5)]
     assert not list(tmp_path.glob("table/checkpoint/state/*"))
+
+
+def test_a_batch_is_read_once_and_then_released(spark, tmp_path, work_done):
+    def n_cached():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    n_records, cached_before = 20_000, n_cached()
+    for first in (0, n_records):
+        rows = [(first + n, 1, second(0), n % 3) for n in range(n_records)]
+        data_dir = deliver(tmp_path, "stream_items", rows)
+        with work_done() as work:
+            table = upserts.item_frequencies_exactly_once(spark, data_dir, f"{tmp_path}/table")
+        assert n_records <= work["read"] < 1.1 * n_records
+    assert table.agg(F.sum("freq")).first()[0] == 2 * n_records
+    assert n_cached() <= cached_before
+    assert len(list(tmp_path.glob("table/known_ids/part-*"))) == 2
+
+
+def test_batches_with_nulls_with_no_item_and_with_nothing_new(spark, tmp_path):
+    def receive(*rows):
+        data_dir = deliver(tmp_path, "stream_items", list(rows))
+        table = upserts.item_frequencies_exactly_once(spark, data_dir, f"{tmp_path}/table")
+        return set(table.select("port", "item", "freq").collect())
+
+    no_item, no_id = (1, 1, second(0), None), (None, 1, second(0), 5)
+    no_port, no_time = (2, None, second(0), 5), (3, 1, None, 5)
+    assert receive(no_item) == set()
+    assert receive(no_id, no_id, no_port, no_port, no_time) == {(1, 5, 2), (None, 5, 1)}
+    assert receive(no_id) == receive(no_item) == {(1, 5, 2), (None, 5, 1)}
+    # A row without an item does not use up its id.
+    assert receive(no_port, (1, 1, second(0), 5)) == {(1, 5, 3), (None, 5, 1)}
