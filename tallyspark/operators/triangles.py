@@ -225,35 +225,40 @@ def meet_in_buckets(
     n_routes = n_buckets * n_passes
 
     def route_of(vertex: Column, salt: Column) -> Column:
-        number = (F.pmod(F.xxhash64(vertex, *keys), n_routes) + salt) % n_routes
-        return number.cast("byte" if n_routes <= 2**7 else "int")
+        return ((F.pmod(F.xxhash64(vertex, *keys), n_routes) + salt) % n_routes).cast("int")
 
-    def route(neighbor: Column, n_rows: Column) -> Column:
-        return route_of(neighbor, F.pmod(F.xxhash64("u"), n_salts(n_rows, n_routes)))
+    def salt_at(n_rows: Column) -> Column:
+        salt = F.pmod(F.xxhash64("u"), n_salts(n_rows, n_routes))
+        return salt.cast("byte" if n_routes <= 2**7 else "int")
 
     def bucket_of(number: Column) -> Column:
-        return number.cast("int") % n_buckets
+        return number % n_buckets
+
+    def bucket_at(salt: Column, position: Column) -> Column:
+        return bucket_of(route_of(F.col("neighbors")[position], salt))
 
     arrays = lists.drop(*keys, "u", "n_rows", "neighbor_rows").columns
-    routes = F.slice(F.zip_with("neighbors", "neighbor_rows", route), 1, F.size("neighbors") - 1)
+    # Salts travel instead of routes. They are 0 but for hubs, and compress to almost nothing.
+    salts = F.transform(F.slice("neighbor_rows", 1, F.size("neighbors") - 1), salt_at)
     first = F.array_position("buckets", F.col("bucket")).cast("int")
     from_end = F.array_position(F.reverse("buckets"), F.col("bucket")).cast("int")
     # Partitions assigned by id let Spark join on the bucket and more keys without shuffling again.
     visitors = (
-        lists.withColumn("routes", routes)
-        .withColumn("buckets", F.transform("routes", bucket_of))
+        lists.withColumn("salts", salts)
+        .withColumn("buckets", F.transform("salts", bucket_at))
         .withColumn("bucket", F.explode(F.array_distinct("buckets")))
         .select(
             *keys,
             "u",
             "bucket",
-            F.slice("routes", first, F.size("routes") + 2 - first - from_end).alias("routes"),
+            F.slice("salts", first, F.size("salts") + 2 - first - from_end).alias("salts"),
             *[F.slice(name, first, F.size(name)).alias(name) for name in arrays],
         )
         .repartitionById(n_buckets, "bucket")
-        .select("*", F.posexplode("routes").alias("position", "route"))
-        .where(bucket_of(F.col("route")) == F.col("bucket"))
+        .select("*", F.posexplode("salts").alias("position", "salt"))
         .withColumn("v", F.col("neighbors")[F.col("position")])
+        .withColumn("route", route_of(F.col("v"), F.col("salt")))
+        .where(bucket_of(F.col("route")) == F.col("bucket"))
     )
     last_salt = n_salts(F.col("n_rows"), n_routes) - 1
     residents = (
@@ -278,11 +283,11 @@ def forward_neighbors(
     edges = rows.where(u != v).select(*keys, u.cast("long"), v.cast("long"), *carry)
     # Degrees are kept by hash, which makes them small and quick to join. Two vertices that share a
     # hash only share a degree, and the triangles are the same under any ranking.
-    end_hashes = {end: F.xxhash64(end, *keys) for end in ("u", "v")}
+    end_hashes = [F.xxhash64(end, *keys) for end in ("u", "v")]
     size, is_ranked = Observation(), F.col("n_rows") > LOW_DEGREE
     is_hub = F.col("n_rows") > skew.ROWS_PER_SALT
     degrees = (
-        edges.select(F.explode(F.array(*end_hashes.values())).alias("hash"))
+        edges.select(F.explode(F.array(*end_hashes)).alias("hash"))
         .groupBy("hash")
         .agg(F.count("*").alias("n_rows"))
         .observe(
@@ -297,37 +302,46 @@ def forward_neighbors(
     )
     if size.get["n_vertices"] > MAX_RANKED_VERTICES:
         degrees = degrees.where(F.col("n_rows") > size.get["n_ends"] // MAX_RANKED_VERTICES)
-    for end, end_hash in end_hashes.items():
-        edges = edges.withColumn("hash", end_hash).join(F.broadcast(degrees), "hash", "left")
-        edges = edges.withColumnRenamed("n_rows", f"{end}_rows").drop("hash")
+
+    def with_degree(table: DataFrame, vertex: str, name: str) -> DataFrame:
+        table = table.withColumn("hash", F.xxhash64(vertex, *keys))
+        table = table.join(F.broadcast(degrees.withColumnRenamed("n_rows", name)), "hash", "left")
+        return table.drop("hash").fillna(0, [name])
 
     u_rows, v_rows = F.col("u_rows"), F.col("v_rows")
     u_is_lower = (u_rows < v_rows) | ((u_rows == v_rows) & (u < v))
-    fields = [
-        F.greatest(u_rows, v_rows).alias("neighbor_rows"),
-        F.when(u_is_lower, v).otherwise(u).alias("neighbors"),
-    ]
-    arrays = ["neighbors", "neighbor_rows", *carry]
-    if edge_group:
-        fields, arrays = [edge_group(u, v).alias("groups"), *fields], [*arrays, "groups"]
-    lower_end = [
-        F.when(u_is_lower, u).otherwise(v).alias("u"),
-        F.least(u_rows, v_rows).alias("n_rows"),
-    ]
     # The ids hold no nulls by now. Filling them says so in the schema, which spares every scan of
     # a list its null checks.
-    arcs = edges.fillna(0, ["u_rows", "v_rows", "u", "v"])
-    arcs = arcs.select(*keys, *lower_end, *fields, *carry)
+    arcs = (
+        with_degree(with_degree(edges, "u", "u_rows"), "v", "v_rows")
+        .fillna(0, ["u", "v"])
+        .select(
+            *keys,
+            F.when(u_is_lower, u).otherwise(v).alias("u"),
+            F.when(u_is_lower, v).otherwise(u).alias("neighbors"),
+            F.least(u_rows, v_rows).alias("n_rows"),
+            *carry,
+        )
+    )
     if size.get["n_hubs"] > 1:
         # Only an edge between two hubs can have enough copies to swamp a task.
         arcs = arcs.where(~is_hub).union(arcs.where(is_hub).distinct())
-    higher_end = F.struct(*arcs.drop(*keys, "u", "n_rows").columns)
-    # Collecting sorts all rows of a task, so they are first dealt to tasks of bounded size.
-    return (
-        arcs.repartition(tasks_for(rows.sparkSession, size.get["n_all_ends"] // 2), "u", *keys)
+    # Collecting sorts all rows of a task, so they are first dealt to tasks of bounded size. The
+    # degrees are on every executor, and are looked up again rather than sent with each edge.
+    n_tasks = tasks_for(rows.sparkSession, size.get["n_all_ends"] // 2)
+    arcs = arcs.drop("n_rows").repartition(n_tasks, "u", *keys)
+
+    fields, arrays = ["neighbor_rows", "neighbors", *carry], ["neighbors", "neighbor_rows", *carry]
+    if edge_group:
+        groups = edge_group(u, F.col("neighbors")).alias("groups")
+        fields, arrays = [groups, *fields], [*arrays, "groups"]
+    lists = (
+        with_degree(arcs, "neighbors", "neighbor_rows")
         .groupBy("u", *keys)
-        .agg(F.max("n_rows").alias("n_rows"), F.sort_array(F.collect_set(higher_end)).alias("ends"))
-        .select(*keys, "u", "n_rows", *[f"ends.{name}" for name in arrays])
+        .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("ends"))
+    )
+    return with_degree(lists, "u", "u_rows").select(
+        *keys, "u", u_rows.alias("n_rows"), *[f"ends.{name}" for name in arrays]
     )
 
 

@@ -1,6 +1,7 @@
 """Properties that do not show in small results but decide whether a job survives a large input."""
 
 import math
+import re
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -69,6 +70,20 @@ def test_neighbor_lists_are_shuffled_once_per_bucket(spark, monkeypatch, work_do
     assert work["shuffled"] <= n_vertices * (n_buckets + 1)
 
 
+def shuffled_columns(result, capsys):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(result, capsys))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_neither_degrees_nor_routes_are_shuffled_with_the_neighbors(spark, capsys):
+    ensure_checkpoint_dir(spark)
+    lists = triangles.forward_neighbors(spark.range(900).selectExpr("id u", "id % 9 v"), [], [])
+    assert shuffled_columns(lists, capsys) == [{"u", "neighbors"}]
+    visitors, _ = triangles.meet_in_buckets(lists.checkpoint(), [], 4)
+    assert shuffled_columns(visitors, capsys) == [{"u", "bucket", "salts", "neighbors"}]
+    assert visitors.where("salt != 0").isEmpty()
+
+
 def test_the_lists_that_name_a_hub_are_spread_over_buckets(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     ensure_checkpoint_dir(spark)

@@ -100,6 +100,17 @@ def test_large_orders_are_counted_without_listing_their_pairs(spark, tmp_path):
     assert result.collect() == [(90_001, edges + 3, triangles + 10_000 + 1)]
 
 
+def test_orders_with_null_keys_and_repeated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyspark.operators.skew.ROWS_PER_SALT", 2)
+    monkeypatch.setattr("tallyspark.operators.triangles.LOW_DEGREE", 1)
+    monkeypatch.setattr("tallyspark.operators.triangles.MAX_BROADCAST_BYTES", 0)
+    rows = [(order, part) for order in (1, 2, 2) for part in (MIN_LONG, 0, MAX_LONG, None)]
+    # Rows without an order form one together.
+    rows += [(None, 0), (None, 5), (3, 5), (3, MAX_LONG), (4, 6), (4, 6), (5, None)]
+    result = triangle_counts.ordered_together_triangles(spark, deliver(tmp_path, "lineitem", rows))
+    assert result.collect() == [(4, 5, 2)]
+
+
 def test_thirty_large_orders_with_overlaps(spark, tmp_path):
     # The first twenty form a chain in which neighbors share a thousand parts.
     starts = [4000 * n for n in range(20)] + [10**6 * n for n in range(1, 11)]
